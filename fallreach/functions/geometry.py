@@ -71,6 +71,12 @@ def last_vertex(geom: str = "geom") -> Column:
     return F.expr(f"try_element_at({_vertices(geom)}, -1)")
 
 
+def line_ends(geom: str = "geom") -> list[Column]:
+    """The columns `start_x`, `start_y`, `end_x` and `end_y` of a line."""
+    ends = {"start": first_vertex(geom), "end": last_vertex(geom)}
+    return [vertex[axis].alias(f"{end}_{axis}") for end, vertex in ends.items() for axis in "xy"]
+
+
 def box(xmin: str, ymin: str, xmax: str, ymax: str, margin: float | str = 0.0) -> Column:
     """A `struct<xmin, ymin, xmax, ymax>`, grown by `margin` on every side."""
     grow = f"double({margin})"

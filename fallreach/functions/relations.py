@@ -29,6 +29,13 @@ def _boxes_meet(a, i, b, j) -> np.ndarray:
     return (a[0][i] <= b[2][j]) & (b[0][j] <= a[2][i]) & (a[1][i] <= b[3][j]) & (b[1][j] <= a[3][i])
 
 
+def _contact(e: Edges, f: Edges) -> np.ndarray:
+    """For edges whose boxes meet: negative if they cross, 0 if they touch, else positive."""
+    return np.maximum(
+        e.side(f.x1, f.y1) * e.side(f.x2, f.y2), f.side(e.x1, e.y1) * f.side(e.x2, e.y2)
+    )
+
+
 def _enclosed(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each position, whether it is inside or on the rings of its batch row."""
     crossings, on_border = np.zeros(len(row), int), np.zeros(len(row), bool)
@@ -53,9 +60,7 @@ def _meeting(a: Shapes, a_edges: Edges, b: Shapes, b_edges: Edges) -> np.ndarray
     for i, j in same_row_pairs(p.row, q.row):
         close = np.flatnonzero(_boxes_meet(p_box, i, q_box, j))
         e, f = p.take(i[close]), q.take(j[close])
-        f_spans_e = e.side(f.x1, f.y1) * e.side(f.x2, f.y2) <= 0
-        e_spans_f = f.side(e.x1, e.y1) * f.side(e.x2, e.y2) <= 0
-        met[e.row[f_spans_e & e_spans_f]] = True
+        met[e.row[_contact(e, f) <= 0]] = True
 
     # Where no edges meet, each ring lies wholly inside the other shape or wholly outside it.
     for inner, outer, edges, box in ((a, b, b_edges, b_box), (b, a, a_edges, a_box)):
@@ -90,6 +95,31 @@ def holds(polygon: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(_enclosed(shapes.edges(), np.arange(shapes.size), numbers(x), numbers(y)))
 
 
+def _self_contacts(shapes: Shapes) -> np.ndarray:
+    """The least `_contact` between two edges of one ring that do not follow one another."""
+    edges, least = shapes.edges(), np.ones(shapes.size)
+    boxes, last = edges.boxes(), np.bincount(edges.ring)[edges.ring] - 1
+    for i, j in same_row_pairs(edges.ring, edges.ring):
+        close = np.flatnonzero((j - i > 1) & (j - i < last[i]) & _boxes_meet(boxes, i, boxes, j))
+        e, f = edges.take(i[close]), edges.take(j[close])
+        np.minimum.at(least, e.row, _contact(e, f))
+    return least
+
+
+@F.arrow_udf(BooleanType())
+def crosses_itself(polygon: pa.Array) -> pa.Array:
+    """True if two edges of one ring cross at a single point that is interior to both."""
+    return pa.array(_self_contacts(Shapes(polygon)) < 0)
+
+
+@F.arrow_udf(BooleanType())
+def is_simple_ring(polygon: pa.Array) -> pa.Array:
+    """True for a polygon of one ring that neither crosses nor touches itself."""
+    shapes = Shapes(polygon)
+    single = np.bincount(shapes.ring_row, minlength=shapes.size) == 1
+    return pa.array(single & (_self_contacts(shapes) > 0))
+
+
 @F.arrow_udf(DoubleType())
 def distance(first: pa.Array, second: pa.Array) -> pa.Array:
     """The least distance between two shapes: 0 if they meet, null if either has no geometry."""

@@ -52,7 +52,7 @@ def solve_blocks(
 ) -> DataFrame:
     """Call `solve` with each block's links and with its rows of `vertices`."""
     both = links.groupBy("block").cogroup(vertices.toDF(*vertices.columns).groupBy("block"))
-    return both.applyInArrow(solve, schema)
+    return both.applyInArrow(lambda first, second: solve(first, second), schema)
 
 
 def positions(rows: pa.Table, x: str = "x", y: str = "y") -> np.ndarray:

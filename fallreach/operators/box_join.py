@@ -5,7 +5,6 @@ cell that holds the south-west corner of the two boxes' overlap (Dittrich and Se
 only on the grid level of the larger box, so it appears once and no `distinct` is needed.
 """
 
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +38,14 @@ class Boxed:
         self.columns = rows.columns
         self.cell_size = cell_size
         self._rows, self._box = rows, box
+        self._census = None
 
-    @cached_property
-    def census(self) -> _Census:
-        """The stored rows with their cell ranges, the levels in use and the size in all cells."""
+    def prepare(self) -> _Census:
+        """Store and measure the rows now, unless that is done already."""
+        self._census = self._census or self._take_census()
+        return self._census
+
+    def _take_census(self) -> _Census:
         ranges = (
             f"{grid.cell_number(f'_box.{edge}', self.cell_size)} AS {name}"
             for name, edge in _EDGES.items()
@@ -65,7 +68,7 @@ class Boxed:
     @property
     def rows(self) -> DataFrame:
         """All the rows, read from the checkpoint."""
-        return self.census.rows.drop("_box", "_own", *_EDGES)
+        return self.prepare().rows.drop("_box", "_own", *_EDGES)
 
 
 def _coarser_shifts(side: _Census, other: _Census) -> list[int]:
@@ -97,7 +100,7 @@ def box_join(left: Boxed, right: Boxed) -> DataFrame:
     """
     if left.cell_size != right.cell_size:
         raise ValueError("both sides of a box join need the same cell size")
-    a, b = concurrently(left.spark, lambda: left.census, lambda: right.census)
+    a, b = concurrently(left.spark, left.prepare, right.prepare)
     left_cells = _cells(a, b, "_left", left.columns)
     right_cells = _cells(b, a, "_right", right.columns)
     left_size = a.size * (1 + len(_coarser_shifts(a, b)))

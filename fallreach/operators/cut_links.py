@@ -20,7 +20,7 @@ from fallreach.operators.blocks import (
     solve_blocks,
 )
 from fallreach.operators.components import lowest_connected
-from fallreach.session import checkpoint, checkpoint_counted, checkpoint_observed
+from fallreach.session import checkpoint_counted, checkpoint_observed
 
 # What a block says about a link: it is critical, it shares the fate of its `leader`, or it goes
 # on into the smaller network.

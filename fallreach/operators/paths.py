@@ -3,6 +3,7 @@
 Links are rows with ends `x1`, `y1` and `x2`, `y2`; equal coordinates are one vertex.
 """
 
+from functools import partial
 from itertools import count as steps
 
 import numpy as np
@@ -23,7 +24,9 @@ from fallreach.operators.blocks import (
 from fallreach.session import checkpoint_counted, checkpoint_observed, reset_estimates
 
 
-def _relax(tail: np.ndarray, head: np.ndarray, cost: np.ndarray, distance: np.ndarray) -> None:
+def _relax(
+    tail: np.ndarray, head: np.ndarray, cost: np.ndarray, distance: np.ndarray, extend: np.ufunc
+) -> None:
     """Lower `distance` along arcs, from the vertices improved last, until none improves."""
     order = np.argsort(tail, kind="stable")
     degree = np.bincount(tail, minlength=len(distance))
@@ -32,29 +35,29 @@ def _relax(tail: np.ndarray, head: np.ndarray, cost: np.ndarray, distance: np.nd
     while len(frontier):
         owner, offset = counting(degree[frontier])
         arc = order[first[frontier[owner]] + offset]
-        offer = distance[tail[arc]] + cost[arc]
+        offer = extend(distance[tail[arc]], cost[arc])
         better = offer < distance[head[arc]]
         np.minimum.at(distance, head[arc[better]], offer[better])
         frontier = np.unique(head[arc[better]])
 
 
-def _block_distances(links: pa.Table, gates: pa.Table) -> tuple[np.ndarray, ...]:
+def _block_distances(extend: np.ufunc, links: pa.Table, gates: pa.Table) -> tuple[np.ndarray, ...]:
     """Distances within one block: at its gates, and at the first and second ends of its links."""
     vertices, a, b = numbered_ends(links)
     gate = np.searchsorted(vertices, positions(gates))
     distance = np.full(len(vertices), np.inf)
     distance[gate] = gates["distance"].to_numpy()
-    _relax(np.append(a, b), np.append(b, a), np.tile(links["cost"].to_numpy(), 2), distance)
+    _relax(np.append(a, b), np.append(b, a), np.tile(links["cost"].to_numpy(), 2), distance, extend)
     return distance[gate], distance[a], distance[b]
 
 
-def _gate_distances(links: pa.Table, gates: pa.Table) -> pa.Table:
+def _gate_distances(extend: np.ufunc, links: pa.Table, gates: pa.Table) -> pa.Table:
     columns = {name: gates[name] for name in ("block", "x", "y")}
-    return pa.table(columns | {"distance": _block_distances(links, gates)[0]})
+    return pa.table(columns | {"distance": _block_distances(extend, links, gates)[0]})
 
 
-def _link_distances(links: pa.Table, gates: pa.Table) -> pa.Table:
-    _, first, second = (pa.array(at, mask=np.isinf(at)) for at in _block_distances(links, gates))
+def _link_distances(extend: np.ufunc, links: pa.Table, gates: pa.Table) -> pa.Table:
+    _, first, second = (pa.array(at, mask=np.isinf(at)) for at in _block_distances(extend, links, gates))
     return pa.table([*links.columns, first, second], [*links.column_names, "distance1", "distance2"])
 
 
@@ -65,7 +68,7 @@ def _in_blocks(links: DataFrame) -> tuple[DataFrame, int, str]:
     return links, count, ", ".join(f"`{name}` {kind}" for name, kind in links.dtypes)
 
 
-def _settled_gates(links: DataFrame, gates: DataFrame) -> DataFrame:
+def _settled_gates(links: DataFrame, gates: DataFrame, extend: np.ufunc) -> DataFrame:
     """Pass distances between blocks, solving again only those whose gates have improved."""
     gates = gates.withColumn("improved", F.expr("distance = 0"))
     for step in steps():
@@ -77,7 +80,7 @@ def _settled_gates(links: DataFrame, gates: DataFrame) -> DataFrame:
         solved = solve_blocks(
             links.where(stale),
             gates.where(stale),
-            _gate_distances,
+            partial(_gate_distances, extend),
             "block int, x double, y double, distance double",
         )
         best = F.min("distance").over(Window.partitionBy("x", "y"))
@@ -87,11 +90,12 @@ def _settled_gates(links: DataFrame, gates: DataFrame) -> DataFrame:
     return gates
 
 
-def with_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
+def with_distances(links: DataFrame, starts: DataFrame, extend: np.ufunc = np.add) -> DataFrame:
     """Add `distance1` and `distance2`: the cheapest way from any start to each end of a link.
 
     Links are travelled both ways at their `cost`; an infinite cost closes a link. `starts` holds
-    vertices `x`, `y`. A distance is null where no path exists.
+    vertices `x`, `y`. A distance is null where no path exists. With `extend=np.maximum` a path
+    costs as much as its dearest link, rather than the sum of them all.
     """
     links, count, columns = _in_blocks(links)
     starts = starts.selectExpr("x", "y", "0D AS distance").distinct()
@@ -102,16 +106,16 @@ def with_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         .selectExpr("block", "x", "y", "coalesce(distance, double('inf')) AS distance")
     )
     if count > 1:
-        gates = _settled_gates(links.select("block", *ENDS, "cost"), gates)
+        gates = _settled_gates(links.select("block", *ENDS, "cost"), gates, extend)
     schema = f"{columns}, distance1 double, distance2 double"
-    return solve_blocks(links, gates, _link_distances, schema).drop("block")
+    return solve_blocks(links, gates, partial(_link_distances, extend), schema).drop("block")
 
 
 def _carried(links: pa.Table, entering: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The trips on each link of a block, and whether the route leaves the block after it."""
     vertices, tail, head = numbered_ends(links)
     outside = len(vertices)
-    trips = np.zeros(outside + 1, np.int64)
+    trips = np.zeros(outside + 1)
     trips[tail] = links["own_trips"].to_numpy()
     np.add.at(trips, np.searchsorted(vertices, positions(entering)), entering["trips"].to_numpy())
     ahead = np.full(outside + 1, outside)
@@ -139,7 +143,7 @@ def _entering_trips(links: DataFrame, entering: DataFrame) -> DataFrame:
     doors = links.selectExpr("block", "x1 AS x", "y1 AS y")
     moving, pending = links, entering
     for step in steps():
-        leaving = solve_blocks(moving, pending, _leaving_trips, "x double, y double, trips bigint")
+        leaving = solve_blocks(moving, pending, _leaving_trips, "x double, y double, trips double")
         arrived = leaving.groupBy("x", "y").agg(F.expr("sum(trips) AS trips")).join(doors, ["x", "y"])
         both, seen = checkpoint_observed(
             entering.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True))),
@@ -150,18 +154,18 @@ def _entering_trips(links: DataFrame, entering: DataFrame) -> DataFrame:
         if not seen["blocks"]:
             break
         reached = f"block IN ({', '.join(map(str, seen['blocks']))})"
-        moving = links.where(reached).withColumn("own_trips", F.lit(0))
+        moving = links.where(reached).withColumn("own_trips", F.lit(0.0))
     return entering
 
 
 def with_trips(next_links: DataFrame) -> DataFrame:
-    """Add `trips`: how many routes use each link, when every vertex sends one along its route.
+    """Add `trips`: the traffic on each link, when its first end sends `own_trips` along its route.
 
     Each vertex is the first end of at most one link, and following the links never runs in circles.
     """
-    links, count, columns = _in_blocks(next_links.withColumn("own_trips", F.lit(1)))
-    entering = links.selectExpr("block", "x1 AS x", "y1 AS y", "0L AS trips").limit(0)
+    links, count, columns = _in_blocks(next_links)
+    entering = links.selectExpr("block", "x1 AS x", "y1 AS y", "0D AS trips").limit(0)
     if count > 1:
         entering = _entering_trips(links.select("block", *ENDS, "own_trips"), entering)
-    loaded = solve_blocks(links, entering, _link_trips, f"{columns}, trips bigint")
-    return loaded.drop("block", "own_trips")
+    loaded = solve_blocks(links, entering, _link_trips, f"{columns}, trips double")
+    return loaded.drop("block")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fallreach.operators.skew import crowded_keys, with_group_totals
 from fallreach.session import checkpoint
 
 
@@ -20,6 +21,11 @@ def top_k(
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
+def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Keep each key's greatest row by the SQL expressions in `version`; null is lowest."""
+    return top_k(rows, keys, [F.expr(part).desc() for part in version], 1, "_rank").drop("_rank")
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,3 +79,20 @@ def scan_in_order(
         | {name: F.expr(f"if(_first, _carry.{name}, {name})") for name in previous}
         | {name: F.expr(f"if(_last, _carry.{name}, {name})") for name in following}
     ).select(*rows.columns, *values)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame:
+    """Each group's `count` and `median`, where a row stands for `copies` equal values.
+
+    Spark's own percentile holds a group's distinct values in memory, so it is used only if no
+    group has many. Otherwise the middle values are found by their running count.
+    """
+    counts = checkpoint(rows.groupBy(*keys, value).agg(F.sum(copies).alias("_copies")))
+    if not crowded_keys(counts, keys):
+        median = F.expr(f"percentile({value}, 0.5, _copies) AS median")
+        return counts.groupBy(*keys).agg(F.expr("sum(_copies) AS count"), median)
+    totalled = with_group_totals(counts, keys, F.expr("sum(_copies) AS count"))
+    middle = scan_in_order(totalled, keys, [value], running={"_upto": F.col("_copies")}).where(
+        "2 * _upto >= count AND 2 * (_upto - _copies) <= count"
+    )
+    return middle.groupBy(*keys, "count").agg(F.avg(value).alias("median"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import relations
 from fallreach.functions.outlines import centre_of_area
+from fallreach.operators.skew import join_lookup
 
 # Lines are joined in stretches of at most this many edges; see `line_stretches`.
 STRETCH_EDGES = 8
@@ -85,6 +86,16 @@ def distinct_outlines(layer: DataFrame, *aggregates: Column) -> DataFrame:
     return layer.where(G.has_geometry()).groupBy("geom").agg(F.expr("count(*) AS copies"), *aggregates)
 
 
+def with_outline(layer: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Replace the shape of each row that has one by its `outline`: the lowest `id` with that shape.
+
+    `outlines` are the layer's stored `distinct_outlines`, with that id as their `outline`.
+    """
+    shared = outlines.where("copies > 1").select("geom", "outline")
+    named = join_lookup(layer.where(G.has_geometry()), shared, ["geom"], "left")
+    return named.withColumn("outline", F.coalesce("outline", "id")).drop("geom")
+
+
 def line_stretches(lines: DataFrame) -> DataFrame:
     """Cut lines into short runs of edges, numbered by `stretch_no`; most lines stay whole.
 
@@ -103,12 +114,13 @@ def line_stretches(lines: DataFrame) -> DataFrame:
 
 
 def line_edges(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per edge of positive length: `columns` and its ends `x1`, `y1`, `x2`, `y2`."""
-    ends = {"x1": "_path[_no - 1].x", "y1": "_path[_no - 1].y", "x2": "_end.x", "y2": "_end.y"}
+    """One row per edge: `columns`, `edge_no`, its ends `x1`, `y1`, `x2`, `y2` and its `length`."""
+    edges = "greatest(size(_path) - 1, 0)"
+    ends = f"posexplode(slice(_path, 2, {edges})) AS (edge_no, _end)"
     return (
-        lines.withColumn("_path", G.vertices())
-        .select("*", F.posexplode("_path").alias("_no", "_end"))
-        .withColumns({name: F.expr(f"if(_no > 0, {end}, null)") for name, end in ends.items()})
-        .where("x1 != x2 OR y1 != y2")
-        .select(*columns, *ends)
+        lines.select(*columns, G.vertices().alias("_path"))
+        .selectExpr("*", ends)
+        .selectExpr("*", "_path[edge_no].x AS x1", "_path[edge_no].y AS y1", "_end.x AS x2", "_end.y AS y2")
+        .withColumn("length", G.point_distance("x1", "y1", "x2", "y2"))
+        .drop("_path", "_end")
     )

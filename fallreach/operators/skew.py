@@ -49,8 +49,10 @@ def row_bytes(rows: DataFrame) -> Column:
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each crowded key to the number of tasks that it should spread over.
 
-    A sample is enough, since the answer steers only where rows go.
+    A sample is enough, since the answer steers only where rows go. A stream cannot be sampled.
     """
+    if rows.isStreaming:
+        return {}
     limit = setting(rows.sparkSession, ROWS_PER_KEY)
     fraction = min(1.0, 100 / limit)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()

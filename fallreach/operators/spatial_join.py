@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.operators.box_join import Boxed, box_join
-from fallreach.operators.shapes import distinct_outlines, with_distance
+from fallreach.operators.shapes import distinct_outlines, with_distance, with_value
 
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 _CELL_SIZE = grid.CELL_SIZE[G.WEB_MERCATOR]
@@ -19,9 +19,9 @@ def as_other(layer: DataFrame, cell_size: float = _CELL_SIZE) -> Boxed:
     return Boxed(layer.withColumnRenamed("geom", "other_geom"), G.bounds("other_geom"), cell_size)
 
 
-def obstacles(layer: DataFrame, cell_size: float = _CELL_SIZE) -> Boxed:
+def obstacles(layer: DataFrame | Boxed, cell_size: float = _CELL_SIZE) -> Boxed:
     """Prepare a layer for joins that ask only whether, or how often, a shape meets it."""
-    return as_other(distinct_outlines(layer), cell_size)
+    return layer if isinstance(layer, Boxed) else as_other(distinct_outlines(layer), cell_size)
 
 
 def meeting_pairs(left: DataFrame, right: Boxed) -> DataFrame:
@@ -65,6 +65,17 @@ def distance_join(
     return with_distance(pairs, "geom", "other_geom").where(f"distance <= {radius}")
 
 
+def overlapping_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair polygons that share area, adding `other_geom`, `other_area` and `common_area`.
+
+    Both layers need their `area`; the common area never exceeds either.
+    """
+    others = as_other(right.where("area > 0").withColumnRenamed("area", "other_area"))
+    pairs = box_join(Boxed(left.where("area > 0"), G.bounds()), others)
+    shared = F.least(relations.common_area("geom", "other_geom"), "area", "other_area")
+    return with_value(pairs, "common_area", shared).where("common_area > 0")
+
+
 def update_from(
     target: DataFrame, values: DataFrame, key: str | Sequence[str], reset: bool = False
 ) -> DataFrame:
@@ -88,8 +99,7 @@ def flag_overlap(
     layer: DataFrame, other: DataFrame | Boxed, flag: str = "osm", key: str = "id"
 ) -> DataFrame:
     """Add `flag`: true if the row meets any feature of `other`, a layer or its `obstacles`."""
-    prepared = other if isinstance(other, Boxed) else obstacles(other)
-    met = meeting_pairs(layer.select(key, "geom"), prepared).select(key).distinct()
+    met = meeting_pairs(layer.select(key, "geom"), obstacles(other)).select(key).distinct()
     flagged = layer.drop(flag).join(met.withColumn(flag, F.lit(True)), key, "left")
     return flagged.fillna({flag: False})
 

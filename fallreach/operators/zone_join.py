@@ -21,14 +21,15 @@ class ZoneIndex:
     """A polygon layer prepared for any number of joins, all in the coordinate system `srid`.
 
     Results hold the columns of the features and those of the zones other than `geom`, so pass
-    only the zone columns that are needed.
+    only the zone columns that are needed. Cells are `coarseness` street blocks wide; joins are
+    fastest if most features are somewhat smaller than that.
     """
 
-    def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR):
+    def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR, coarseness: int = 2):
         zones = with_value(zones, "geom", G.projected("geom", srid))
         self._columns = [name for name in zones.columns if name != "geom"]
-        self._margin = 1.5 * grid.CELL_SIZE[srid]
-        self._cell_size = 2 * grid.CELL_SIZE[srid]
+        self._cell_size = coarseness * grid.CELL_SIZE[srid]
+        self._margin = 0.75 * self._cell_size
         self._whole = Boxed(
             zones.withColumnRenamed("geom", "zone_geom"), G.bounds("zone_geom"), 4 * self._cell_size
         )
@@ -62,8 +63,7 @@ class ZoneIndex:
         if self._is_small:
             pairs = keyed.join(F.broadcast(self._cells), "_cell")
         else:
-            crowded = {} if keyed.isStreaming else crowded_keys(keyed, ["_cell"])
-            pairs = salted_join(keyed, self._cells, ["_cell"], crowded, {})
+            pairs = salted_join(keyed, self._cells, ["_cell"], crowded_keys(keyed, ["_cell"]), {})
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:

@@ -3,7 +3,9 @@
 All layers are in EPSG:3857, and heights are compared with its units unscaled.
 """
 
+import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import line_stretches, with_centroid, with_fields, with_start_xy
 from fallreach.operators.spatial_join import as_other, meeting_pairs, obstacles, update_from
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
+from fallreach.session import checkpoint, checkpoint_counted, concurrently
+from fallreach.sources.layers import Layer
+from fallreach.sources.tables import Tables
+
+log = logging.getLogger(__name__)
 
 PAIR = ["building_id", "road_id"]
 ROADS_PER_BUILDING = 2
@@ -109,6 +116,11 @@ def road_profile(roads: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def profile_values(profile: DataFrame) -> DataFrame:
+    """A road profile reduced to `road_id` and its four computed columns."""
+    return profile.selectExpr("id AS road_id", "point_count", "avg_height", "avg_distance", "exposure")
+
+
 def floor_road_distance(roads: DataFrame, floor: float = DISTANCE_FLOOR) -> DataFrame:
     """Raise each `avg_distance` below `floor` to it; null stays null."""
     return roads.withColumn("avg_distance", floored("avg_distance", floor))
@@ -119,7 +131,7 @@ def connector_lines(points: DataFrame) -> DataFrame:
     return points.select(*PAIR, G.segment("x", "y", "centroid_x", "centroid_y").alias("geom"))
 
 
-def blocked_lines(lines: DataFrame, buildings: DataFrame) -> DataFrame:
+def blocked_lines(lines: DataFrame, buildings: DataFrame | Boxed) -> DataFrame:
     """The sight lines that meet more than one building of any height, with `building_count`."""
     met = meeting_pairs(lines, obstacles(buildings))
     counts = met.groupBy(lines.columns).agg(F.expr("sum(copies) AS building_count"))
@@ -143,3 +155,65 @@ def prune_points(points: DataFrame, blocked: DataFrame, match: str = "coordinate
         return points.join(blocked.select(PAIR), PAIR, "anti")
     starts = with_start_xy(blocked).select("x", "y").distinct()
     return points.join(starts, ["x", "y"], "anti").select(points.columns)
+
+
+def unobstructed_points(
+    points: DataFrame, buildings: DataFrame | Boxed, match: str = "coordinates"
+) -> DataFrame:
+    """The road points that no other building shields. `points` is read twice."""
+    return prune_points(points, blocked_lines(connector_lines(points), buildings), match)
+
+
+def remove_shielded(points: Layer, lines: Layer, buildings: DataFrame | Boxed) -> int:
+    """Take blocked lines and shielded points out of their stored layers; count the blocked lines.
+
+    The points go first: if the job stops in between, the lines still show what is left to do.
+    """
+    blocked, count = checkpoint_counted(blocked_lines(lines.read(), buildings))
+    if count:
+        points.write(prune_points(points.read(), blocked), "replace")
+        lines.write(prune_lines(lines.read(), blocked), "replace")
+    log.info("removed %d blocked lines", count)
+    return count
+
+
+class Exposure:
+    """The analysis of one building layer against one road layer, each stage computed once."""
+
+    def __init__(
+        self,
+        buildings: DataFrame,
+        roads: DataFrame,
+        excluded: Sequence[str] = AS_WRITTEN,
+        match: str = "coordinates",
+    ):
+        self.buildings, self.roads = buildings, roads
+        self.obstacles = obstacles(buildings)
+        self._excluded, self._match = excluded, match
+
+    @classmethod
+    def of(cls, tables: Tables) -> "Exposure":
+        """The standard analysis of a folder's buildings and roads."""
+        return cls(tables.buildings, tables.roads)
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """All road points, shielded or not."""
+        return checkpoint(road_points(self.buildings, self.roads, excluded=self._excluded))
+
+    @property
+    def profile(self) -> DataFrame:
+        """Every segment with the averages of all its points."""
+        return road_profile(self.roads, self.points)
+
+    @property
+    def lines(self) -> DataFrame:
+        """The sight lines. The obstacles that they are tested against are prepared meanwhile."""
+        concurrently(self.roads.sparkSession, lambda: self.points, self.obstacles.prepare)
+        return connector_lines(self.points)
+
+    @cached_property
+    def unobstructed(self) -> DataFrame:
+        """The unshielded road points, with their `ratio`."""
+        blocked = blocked_lines(self.lines, self.obstacles)
+        return checkpoint(exposure_ratio(prune_points(self.points, blocked, self._match)))

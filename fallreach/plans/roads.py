@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fallreach.functions import geometry as G
+from fallreach.operators.ids import assign_ids
+from fallreach.operators.shapes import line_edges, with_length
+from fallreach.operators.skew import join_lookup
+from fallreach.session import checkpoint
+
 # Values of `highway` for ways that vehicles cannot use.
 PATHS = ("cycleway", "footway", "pedestrian", "steps")
 
@@ -19,6 +25,8 @@ MAIN_ROADS = ("trunk", "primary", "secondary")
 # The Turkish word for tunnel in any case: some tunnels are known only by their name.
 TUNNEL_NAME = "(?iu)tünel"
 
+PIECE_LENGTH = 50.0
+
 
 def _requirements(excluded: Sequence[str]) -> dict[str, Column]:
     """What an open-air street must satisfy, under the name of the reason for failing."""
@@ -37,3 +45,90 @@ def filter_roads(roads: DataFrame, excluded: Sequence[str] = AS_WRITTEN) -> Data
     for requirement in _requirements(excluded).values():
         roads = roads.where(requirement)
     return roads
+
+
+def drivable_roads(roads: DataFrame) -> DataFrame:
+    """Keep the segments that vehicles can use, tunnels and bridges included."""
+    usable = F.expr("class = 'highway'") & ~F.col("highway").isin("", *PATHS)
+    return roads.where(usable & G.has_geometry())
+
+
+def road_filter_audit(roads: DataFrame) -> DataFrame:
+    """Count the segments, ways and length under the first `reason` for dropping or keeping them."""
+    reason = F.coalesce(
+        *(F.when(~test.eqNullSafe(True), name) for name, test in _requirements(AS_WRITTEN).items()),
+        F.when(F.col("highway").isin(*PATHS), "kept_path").otherwise("kept_road"),
+    )
+    judged = roads.select(reason.alias("reason"), "way_id", G.length().alias("length"))
+    return judged.groupBy("reason").agg(
+        F.expr("count(*) AS segments"),
+        F.expr("count(DISTINCT way_id) AS ways"),
+        F.expr("coalesce(sum(length), 0D) AS total_length"),
+    )
+
+
+def _as_road_layer(pieces: DataFrame) -> DataFrame:
+    """Turn rows with a `path` into segments with ids of their own; the old id becomes `road_id`."""
+    lines = pieces.withColumn("geom", G.line("path")).drop("path")
+    return assign_ids(lines.withColumnRenamed("id", "road_id"))
+
+
+def split_at_junctions(roads: DataFrame) -> DataFrame:
+    """Cut each line at its inner vertices that another segment shares, into numbered pieces."""
+    paths = roads.where(G.has_geometry()).withColumn("path", G.vertices()).drop("geom")
+    paths = checkpoint(paths.withColumn("path", F.expr(G.without_repeats("path"))))
+    corners = paths.selectExpr("id", "size(path) - 1 AS last", "posexplode(path) AS (at, v)")
+    corners = corners.select("id", "last", "at", "v.*")
+    junctions = corners.groupBy("x", "y").agg(F.expr("min(id) != max(id) AS shared")).where("shared")
+    cuts = (
+        join_lookup(corners.where("at > 0 AND at < last"), junctions, ["x", "y"])
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(at)) AS cuts"))
+    )
+    return (
+        paths.join(cuts, "id", "left")
+        .withColumn("cuts", F.expr("coalesce(cuts, array()) || array(size(path) - 1)"))
+        .selectExpr("*", "posexplode(cuts) AS (piece_no, stop)")
+        .withColumn("start", F.expr("coalesce(get(cuts, piece_no - 1), 0)"))
+        .withColumns(
+            {"path": F.expr("slice(path, start + 1, stop - start + 1)"), "piece_no": F.expr("piece_no + 1")}
+        )
+        .drop("cuts", "start", "stop")
+        .transform(_as_road_layer)
+    )
+
+
+def split_by_length(roads: DataFrame, limit: float = PIECE_LENGTH) -> DataFrame:
+    """Cut each line into the fewest equal pieces no longer than `limit`, keeping its bends."""
+    measured = with_length(roads).selectExpr(
+        "id", "geom", "length AS total", f"greatest(ceil(round(length, 6) / {limit}D), 1) AS pieces"
+    )
+    along = Window.partitionBy("id").orderBy("edge_no")
+    edges = (
+        line_edges(measured, "id", "total", "pieces")
+        .withColumn("stop", F.sum("length").over(along))
+        .withColumn("start", F.lag("stop", default=0.0).over(along))
+    )
+
+    def piece_at(distance: str) -> str:
+        return f"least(coalesce(floor(try_divide({distance} * pieces, total)), 0) + 1, pieces)"
+
+    def cut(number: str) -> str:
+        share = f"(total * {number} / pieces - start) / length"
+        return f"struct(x1 + (x2 - x1) * {share} AS x, y1 + (y2 - y1) * {share} AS y)"
+
+    parts = (
+        edges.selectExpr("*", f"{piece_at('start')} AS first", f"{piece_at('stop')} AS last")
+        .selectExpr("*", "explode(sequence(int(first), int(last))) AS piece_no")
+        .selectExpr(
+            "*",
+            f"if(piece_no = first, struct(x1 AS x, y1 AS y), {cut('(piece_no - 1)')}) AS tail",
+            f"if(piece_no = last, struct(x2 AS x, y2 AS y), {cut('piece_no')}) AS head",
+        )
+        .groupBy("id", "piece_no")
+        .agg(F.expr("sort_array(collect_list(struct(edge_no, tail, head))) AS parts"))
+        .selectExpr("id", "piece_no", "array(parts[0].tail) || parts.head AS path")
+        .withColumn("path", F.expr(G.without_repeats("path")))
+        .withColumn("path", F.expr("if(size(path) > 1, path, path || path)"))
+    )
+    return _as_road_layer(roads.drop("geom").join(parts, "id"))

@@ -2,11 +2,16 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = _hadoop_path(spark, path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -26,3 +31,17 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     file_system, path = _resolve(spark, pattern)
     found = file_system.globStatus(path) or []
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at `path`, or the visible files in the folder there; none if it is absent."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return []
+    found = (status.getPath().toString() for status in file_system.listStatus(hadoop_path))
+    return sorted(name for name in found if not name.rpartition("/")[2].startswith(("_", ".")))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A full path in the form in which Spark reports a row's source file."""
+    return _hadoop_path(spark, path).toUri().toString()

@@ -8,6 +8,7 @@ nothing is ever deleted. One job at a time may write to a layer.
 
 import logging
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,12 +84,15 @@ class Layer:
         self._schema = rows.schema
         return rows
 
-    def write(self, rows: DataFrame, mode: str = "create", label: str = "") -> int | None:
+    def write(
+        self, rows: DataFrame, mode: str = "create", label: str = "", partition_by: Sequence[str] = ()
+    ) -> int | None:
         """Store `rows`, wholly or not at all, and return how many were written.
 
         `create` refuses an existing layer and `create_if_absent` skips the write; `append` and
         `replace` create the layer if need be. A write whose `label` has completed before is
         skipped too, which makes a repeated step harmless. A skipped write returns None.
+        A layer that is written with `partition_by` folders cannot be appended to.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -109,7 +113,7 @@ class Layer:
         (
             rows.observe(counter, F.expr("count(*) AS rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{'-'.join(filter(None, parts))}", self._format)
+            .save(f"{self.path}/{'-'.join(filter(None, parts))}", self._format, partitionBy=list(partition_by) or None)
         )
         self._schema = rows.schema
         written = counter.get["rows"]

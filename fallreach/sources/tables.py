@@ -74,15 +74,22 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def scan(self, name: str) -> DataFrame:
-        """A table exactly as stored."""
+        """A table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """A table as stored, dealt out over the cores if it has too few splits to occupy them."""
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         size = files.total_bytes(self.spark, self.path(name))
         tasks = min(self.spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
         splits = 1 + size // BYTES_PER_SPLIT
-        return self.scan(name).repartition(tasks) if tasks >= 2 * splits else self.scan(name)
+        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+    def spread(self, name: str) -> DataFrame:
+        """A table, dealt out over the cores if it has too few splits to occupy them."""
+        return self._spread(name, self.scan(name))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A spread table with the columns that its files really have."""
+        return self._spread(name, self.spark.read.parquet(self.path(name)))
 
     def layer(self, name: str) -> DataFrame:
         """A table with geometry, labelled with its true coordinate system."""
