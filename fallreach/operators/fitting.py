@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallreach.session import checkpoint
+from fallreach.session import checkpoint_observed
 
 # A line is accepted once its error is proven to be within this share of the least possible.
 LINE_TOLERANCE = 0.002
@@ -35,12 +35,14 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> Colu
     return sum(terms, F.lit(means[-1]))
 
 
-def _best_lines(points: DataFrame, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each slope, the best intercept, which is the median residual, and the error with it."""
+def _best_lines(points: DataFrame, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each slope: the best intercept, which is the median residual, the mean error, and a typical error."""
     residuals = [f"y - ({slope!r}D) * x" for slope in slopes.tolist()]
-    medians = points.selectExpr(*(f"percentile_approx({residual}, 0.5)" for residual in residuals)).first()
-    errors = (f"sum(abs({residual} - ({median!r}D)))" for residual, median in zip(residuals, medians))
-    return np.array(medians), np.array(points.selectExpr(*errors).first())
+    quartiles = (f"percentile_approx({residual}, array(0.25, 0.5, 0.75))" for residual in residuals)
+    lower, medians, upper = np.array(points.selectExpr(*quartiles).first()).T
+    errors = (f"avg(abs({residual} - ({median!r}D)))" for residual, median in zip(residuals, medians.tolist()))
+    errors = np.array(points.selectExpr(*errors).first())
+    return medians, errors, np.minimum(errors, (upper - lower) / 2)
 
 
 def least_absolute_line(rows: DataFrame, x: str, y: str) -> tuple[float, float] | None:
@@ -48,25 +50,24 @@ def least_absolute_line(rows: DataFrame, x: str, y: str) -> tuple[float, float]
 
     The error is convex in the slope. Each pass tries an even fan of slopes, then widens it if the
     best is at its rim and narrows it otherwise, until convexity bounds what could still be gained.
+    That gain is weighed against the typical error, since wild values inflate the mean one.
     """
-    points = checkpoint(rows.selectExpr(f"{x} AS x", f"{y} AS y"))
-    centre = points.selectExpr("if(min(x) < max(x), regr_slope(y, x), null)").first()[0]
-    if centre is None:
+    points, seen = checkpoint_observed(rows.selectExpr(f"{x} AS x", f"{y} AS y"), varies=F.expr("min(x) < max(x)"))
+    if not seen["varies"]:
         return None
-    centre, width = (centre if np.isfinite(centre) else 0.0), 1.0
+    centre, width = 1.0, 1.0
     for _ in range(_MOST_PASSES):
         slopes = centre + width * np.linspace(-1, 1, _SLOPES_PER_PASS)
-        intercepts, errors = _best_lines(points, slopes)
+        intercepts, errors, typical = _best_lines(points, slopes)
         best = 1 + errors[1:-1].argmin()
         centre = slopes[best]
         if errors.min() < errors[best]:
             width *= 8
-        elif max(errors[best - 1], errors[best + 1]) <= errors[best] * (1 + LINE_TOLERANCE):
+            continue
+        width = slopes[best + 1] - centre
+        possible_gain = max(errors[best - 1], errors[best + 1]) - errors[best]
+        if possible_gain <= LINE_TOLERANCE * typical[best] or width < 1e-14 * max(abs(centre), 1e-3):
             break
-        elif errors[best] == 0 or width < 1e-13 * max(abs(centre), 1e-3):
-            break
-        else:
-            width = slopes[best + 1] - centre
     return float(intercepts[best]), float(centre)
 
 

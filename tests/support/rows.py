@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -27,6 +29,13 @@ def frame(spark, columns, rows):
     return spark.createDataFrame(stored, columns.replace(" shape", f" {GEOMETRY}"))
 
 
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:

@@ -52,7 +52,7 @@ def _lonlat(shape, srid=4326):
     return shape.mapped(in_degrees).stored(srid) if isinstance(shape, Shape) else shape
 
 
-def _star(x, y, radius, corners, dent=0.9):
+def star(x, y, radius, corners, dent=0.9):
     reaches = (radius * (dent if n % 2 else 1) for n in range(corners))
     turns = ((reach, 2 * math.pi * n / corners) for n, reach in enumerate(reaches))
     return polygon(*((x + round(r * math.cos(a) * 64) / 64, y + round(r * math.sin(a) * 64) / 64) for r, a in turns))
@@ -117,7 +117,7 @@ def _outlines(chance):
         box(295, 450, 305, 462),
         box(-22, -22, -6, -6),
         box(-44, -44, -28, -28),
-        _star(640, 320, 30, 120),
+        star(640, 320, 30, 120),
     ]
     return houses + terrace + odd + [houses[3]] * 12 + [houses[40].mapped(lambda x, y: (x + 2, y + 1))]
 
@@ -169,7 +169,7 @@ def _zones(chance):
     quarters[0] = Shape([[quarters[0].rings[0], enclave], [ring(900, 880, 990, 990)]])
     quarters += [Shape([[enclave]]), cell(0, 480, 2400, 640), box(100, 100, 260, 220), box(2000, -900, 2200, -700)]
     zones = [(f"Mahalle {n}", 10, chance.choice([None, 0.0, *map(float, range(100, 900, 70))]), shape) for n, shape in enumerate(quarters)]
-    city = _star(300, 300, 420, 400, dent=0.97)
+    city = star(300, 300, 420, 400, dent=0.97)
     zones += [
         (None, 10, 50.0, polygon((0, 55), (80, 55), (30, 55))),
         ("Nowhere", 10, 70.0, None),
@@ -181,7 +181,7 @@ def _zones(chance):
         ("Old", 6, None, box(200, 30, 450, 250)),
         ("Far", 6, 1.0, box(5000, 5000, 5100, 5100)),
         ("Lost", 6, 1.0, None),
-        ("Country", 2, 1e6, _star(0, 0, 9e5, 90)),
+        ("Country", 2, 1e6, star(0, 0, 9e5, 90)),
         ("Unranked", None, 5.0, box(0, 0, 150, 150)),
     ]
     chance.shuffle(zones)
