@@ -16,6 +16,7 @@ EARTH_RADIUS = 6378137.0
 
 COORDS = "array<array<array<struct<x:double,y:double>>>>"
 GEOMETRY = f"struct<kind:tinyint,srid:int,coords:{COORDS}>"
+BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
 
 
 def _vertices(geom: str) -> str:
@@ -116,27 +117,26 @@ def _sum(values: str) -> str:
     return f"aggregate({values}, 0D, (total, part) -> total + part)"
 
 
-def _sum_over_edges(ring: str, term: str) -> str:
-    """Sum a SQL term in `a` and `b` over the consecutive vertices of a ring."""
-    edges = f"greatest(size({ring}) - 1, 0)"
-    return _sum(f"zip_with(slice({ring}, 1, {edges}), slice({ring}, 2, {edges}), (a, b) -> {term})")
+def _sum_along_ring(term: str, last: str) -> str:
+    """Sum a SQL term over the vertex numbers `i` from 1 to `last`."""
+    return f"if({last} < 1, 0D, aggregate(sequence(1, {last}), 0D, (total, i) -> total + {term}))"
 
 
 def length(geom: str = "geom") -> Column:
     """The length of a line, or of all the rings of a polygon."""
-    edge = "sqrt((b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y))"
-    rings = f"transform(flatten({geom}.coords), ring -> {_sum_over_edges('ring', edge)})"
+    edge = "sqrt(pow(ring[i].x - ring[i - 1].x, 2) + pow(ring[i].y - ring[i - 1].y, 2))"
+    rings = f"transform(flatten({geom}.coords), ring -> {_sum_along_ring(edge, 'size(ring) - 1')})"
     return F.when(has_geometry(geom), F.expr(_sum(rings)))
 
 
 def area(geom: str = "geom") -> Column:
     """The planar area of a polygon in its own units: shells minus holes.
 
-    The shoelace sum runs over offsets from each ring's first vertex. Products of raw map
-    coordinates are near 1e13 and would cancel away the digits that matter.
+    The shoelace sum multiplies only differences of coordinates. Products of raw map coordinates
+    are near 1e13 and would cancel away the digits that matter.
     """
-    cross = "(a.x - ring[0].x) * (b.y - ring[0].y) - (b.x - ring[0].x) * (a.y - ring[0].y)"
-    ring = f"if(ring_no = 0, 0.5D, -0.5D) * abs({_sum_over_edges('ring', cross)})"
+    strip = "(ring[i].x - ring[0].x) * (ring[i + 1].y - ring[i - 1].y)"
+    ring = f"if(ring_no = 0, 0.5D, -0.5D) * abs({_sum_along_ring(strip, 'size(ring) - 2')})"
     rings = f"flatten(transform({geom}.coords, m -> transform(m, (ring, ring_no) -> {ring})))"
     return F.when(has_geometry(geom), F.expr(_sum(rings)))
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid
-from fallreach.operators.skew import crowded_keys, fits_broadcast, row_bytes, salted_join
-from fallreach.session import checkpoint_observed, concurrently
+from fallreach.operators.skew import checkpoint_sized, crowded_keys, fits_broadcast, salted_join
+from fallreach.session import Once, concurrently
 
 _EDGES = {"_west": "xmin", "_south": "ymin", "_east": "xmax", "_north": "ymax"}
 
@@ -27,8 +27,8 @@ class _Census(NamedTuple):
 class Boxed:
     """One side of a box join: rows, and a box for each. Rows with a null box match nothing.
 
-    On first use the rows are checkpointed, and that same pass finds the grid levels they occupy
-    and their size. Keep the object to join it again. `cell_size` affects only the speed.
+    On first use, or on `prepare()`, the rows are checkpointed; that same pass finds the grid levels
+    they occupy and their size. Keep the object to join it again. `cell_size` affects only the speed.
     """
 
     def __init__(
@@ -38,12 +38,7 @@ class Boxed:
         self.columns = rows.columns
         self.cell_size = cell_size
         self._rows, self._box = rows, box
-        self._census = None
-
-    def prepare(self) -> _Census:
-        """Store and measure the rows now, unless that is done already."""
-        self._census = self._census or self._take_census()
-        return self._census
+        self.prepare = Once(self._take_census)
 
     def _take_census(self) -> _Census:
         ranges = (
@@ -56,14 +51,12 @@ class Boxed:
             .selectExpr("*", *ranges)
             .selectExpr("*", f"if(_box.xmin <= _box.xmax AND _box.ymin <= _box.ymax, {own}, null) AS _own")
         )
-        cells = F.expr(
+        cells = (
             "(shiftright(_east, _own) - shiftright(_west, _own) + 1)"
             " * (shiftright(_north, _own) - shiftright(_south, _own) + 1)"
         )
-        stored, seen = checkpoint_observed(
-            placed, levels=grid.levels_in_use("_own"), size=F.sum(cells * row_bytes(placed))
-        )
-        return _Census(stored, grid.shifts_of(seen["levels"]), seen["size"] or 0)
+        stored, seen = checkpoint_sized(placed, cells, levels=grid.levels_in_use("_own"))
+        return _Census(stored, grid.shifts_of(seen["levels"]), seen["size"])
 
     @property
     def rows(self) -> DataFrame:

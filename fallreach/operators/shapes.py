@@ -18,7 +18,7 @@ def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter and join condition that mentions it.
     It does not look through a generator, so the value passes through a one-element one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:
@@ -81,7 +81,8 @@ def snap_to_line(pairs: DataFrame, line: str, x: str, y: str) -> DataFrame:
 def distinct_outlines(layer: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per different shape, with its number of `copies` and any further aggregates.
 
-    Joining outlines instead of rows keeps a pile of n copies from making n * n pairs.
+    Joining outlines instead of rows keeps a pile of n copies from making n * n pairs. The
+    aggregates should be plain numbers: with any other, Spark sorts the shapes instead of hashing them.
     """
     return layer.where(G.has_geometry()).groupBy("geom").agg(F.expr("count(*) AS copies"), *aggregates)
 

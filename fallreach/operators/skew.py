@@ -19,9 +19,9 @@ SALTED_KEYS = 256
 MOST_SALTS = 4096
 
 
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Tell whether a side of `size` bytes may be sent to every executor."""
-    return (size or 0) <= setting(spark, BROADCAST_BYTES)
+    return size <= setting(spark, BROADCAST_BYTES)
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
@@ -40,12 +40,19 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     return elements
 
 
-def row_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> Column:
     """About how many bytes each row takes in memory, vertices and text included."""
     sizes = (_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     return F.expr(" + ".join(["16L", *sizes]))
 
 
+def checkpoint_sized(rows: DataFrame, copies: str = "1", **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, finding any `metrics` and their `size` in bytes, with each counted `copies` times."""
+    sized = rows.withColumn("_bytes", F.expr(copies) * _row_bytes(rows))
+    stored, seen = checkpoint_observed(sized, size=F.expr("coalesce(sum(_bytes), 0)"), **metrics)
+    return stored.drop("_bytes"), seen
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each crowded key to the number of tasks that it should spread over.
 
@@ -104,7 +111,7 @@ def join_lookup(
 
     `rows` may be read twice, so it should be a scan or a checkpoint.
     """
-    lookup, seen = checkpoint_observed(lookup, size=F.sum(row_bytes(lookup)))
+    lookup, seen = checkpoint_sized(lookup)
     if fits_broadcast(rows.sparkSession, seen["size"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, crowded_keys(rows, keys), {}, how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.operators.box_join import Boxed, box_join
-from fallreach.operators.shapes import distinct_outlines, with_distance, with_value
+from fallreach.operators.shapes import distinct_outlines, reproject, with_distance, with_value
 
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 _CELL_SIZE = grid.CELL_SIZE[G.WEB_MERCATOR]
@@ -95,32 +95,22 @@ def update_from(
     return joined.withColumns({name: updated(name) for name in names}).drop("_new")
 
 
-def flag_overlap(
-    layer: DataFrame, other: DataFrame | Boxed, flag: str = "osm", key: str = "id"
-) -> DataFrame:
-    """Add `flag`: true if the row meets any feature of `other`, a layer or its `obstacles`."""
-    met = meeting_pairs(layer.select(key, "geom"), obstacles(other)).select(key).distinct()
+def flag_overlap(layer: DataFrame, other: DataFrame | Boxed, flag: str = "osm", key: str = "id") -> DataFrame:
+    """Add `flag`: whether the row meets, in EPSG:3857, any feature of a layer or of its `obstacles`."""
+    probe = reproject(layer.select(key, "geom"), G.WEB_MERCATOR)
+    met = meeting_pairs(probe, obstacles(other)).select(key).distinct()
     flagged = layer.drop(flag).join(met.withColumn(flag, F.lit(True)), key, "left")
     return flagged.fillna({flag: False})
 
 
 def transfer_attribute(
-    target: DataFrame,
-    source: DataFrame,
-    column: str = "height",
-    key: str = "id",
-    srid: int = G.WEB_MERCATOR,
+    target: DataFrame, source: DataFrame, column: str = "height", key: str = "id", srid: int = G.WEB_MERCATOR
 ) -> DataFrame:
     """Overwrite `column` from the source feature with the lowest `key` that meets the row.
 
     A null source value is taken too. The test is made in `srid`; unmatched rows keep their value.
     """
-    donors = distinct_outlines(source, F.min(F.struct(key, column)).alias("donor"))
-    shapes = G.projected("geom", srid)
-    pairs = spatial_join(
-        target.select(key, F.explode(F.array(shapes)).alias("geom")),
-        donors.select("donor", F.explode(F.array(shapes)).alias("geom")),
-        cell_size=grid.CELL_SIZE[srid],
-    )
-    chosen = pairs.groupBy(key).agg(F.min_by(f"donor.{column}", f"donor.{key}").alias(column))
-    return update_from(target, chosen, key)
+    donors = distinct_outlines(source, F.min(key).alias("donor"), F.min_by(column, key).alias(column))
+    sides = (reproject(side, srid) for side in (target.select(key, "geom"), donors))
+    pairs = spatial_join(*sides, cell_size=grid.CELL_SIZE[srid])
+    return update_from(target, pairs.groupBy(key).agg(F.min_by(column, "donor").alias(column)), key)

@@ -5,65 +5,75 @@ south-west corner, so it is never copied to several cells, and a zone that holds
 features is as many join keys as it has cells.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
 from fallreach.operators.box_join import Boxed, box_join
-from fallreach.operators.shapes import with_value
-from fallreach.operators.skew import crowded_keys, fits_broadcast, row_bytes, salted_join
-from fallreach.session import checkpoint_observed
+from fallreach.operators.shapes import reproject, with_value
+from fallreach.operators.skew import checkpoint_sized, crowded_keys, fits_broadcast, salted_join
+from fallreach.session import Once, checkpoint_observed
+
+
+class _Patches(NamedTuple):
+    rows: DataFrame
+    shifts: list[int]
+    size: int
+    envelope: Column
 
 
 class ZoneIndex:
-    """A polygon layer prepared for any number of joins, all in the coordinate system `srid`.
+    """A polygon layer for any number of joins, all in the coordinate system `srid`.
 
     Results hold the columns of the features and those of the zones other than `geom`, so pass
     only the zone columns that are needed. Cells are `coarseness` street blocks wide; joins are
-    fastest if most features are somewhat smaller than that.
+    fastest if most features are somewhat smaller than that. The zones are cut on first use, or
+    earlier by calling `prepare()`.
     """
 
     def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR, coarseness: int = 2):
-        zones = with_value(zones, "geom", G.projected("geom", srid))
+        self._zones = reproject(zones, srid).withColumnRenamed("geom", "zone_geom")
         self._columns = [name for name in zones.columns if name != "geom"]
         self._cell_size = coarseness * grid.CELL_SIZE[srid]
         self._margin = 0.75 * self._cell_size
-        self._whole = Boxed(
-            zones.withColumnRenamed("geom", "zone_geom"), G.bounds("zone_geom"), 4 * self._cell_size
-        )
-        cut = zones.select(
-            *self._columns,
-            G.bounds().alias("_zone_box"),
-            patches("geom", self._cell_size, self._margin).alias("_patches"),
-        )
-        cells = cut.select(*self._columns, "_zone_box", F.explode_outer("_patches").alias("_cut"))
-        cells = cells.where("_cut IS NOT NULL").select(
-            *self._columns,
-            "_zone_box",
-            F.expr("_cut.patch AS zone_geom"),
-            F.expr("int(_cut.shift) AS _level"),
-            F.expr(grid.cell_key("_cut.shift", "_cut.i", "_cut.j")).alias("_cell"),
-        )
-        self._cells, seen = checkpoint_observed(
-            cells, size=F.sum(row_bytes(cells)), levels=grid.levels_in_use("_level")
+        self._whole = Boxed(self._zones, G.bounds("zone_geom"), 4 * self._cell_size)
+        self.prepare = Once(self._cut_zones)
+
+    def _cut_zones(self) -> _Patches:
+        cut = F.explode_outer(patches("zone_geom", self._cell_size, self._margin))
+        cells = (
+            self._zones.select(*self._columns, G.bounds("zone_geom").alias("_zone_box"), "zone_geom")
+            .withColumn("_cut", cut)
+            .where("_cut IS NOT NULL")
+            .selectExpr(
+                *self._columns,
+                "_zone_box",
+                "_cut.patch AS zone_geom",
+                "int(_cut.shift) AS _level",
+                f"{grid.cell_key('_cut.shift', '_cut.i', '_cut.j')} AS _cell",
+            )
         )
-        self._shifts = grid.shifts_of(seen["levels"])
-        self._is_small = fits_broadcast(zones.sparkSession, seen["size"])
+        extremes = {edge: F.expr(f"coalesce({edge[1:]}(_zone_box.{edge}), 0D)") for edge in G.BOX_FIELDS}
+        rows, seen = checkpoint_sized(cells, levels=grid.levels_in_use("_level"), **extremes)
+        envelope = F.struct(*(F.lit(seen[edge]).alias(edge) for edge in G.BOX_FIELDS))
+        return _Patches(rows, grid.shifts_of(seen["levels"]), seen["size"], envelope)
 
     def _look_up(self, boxed: DataFrame) -> DataFrame:
         """Pair rows, whose `_box` is no larger than the margin, with the patches around them."""
+        index = self.prepare()
         column, row = (
-            f"shiftright({grid.cell_number(corner, self._cell_size)}, _shift)"
-            for corner in ("_box.xmin", "_box.ymin")
+            f"shiftright({grid.cell_number(corner, self._cell_size)}, _shift)" for corner in ("_box.xmin", "_box.ymin")
         )
-        levels = boxed.withColumn("_shift", F.explode(F.lit(self._shifts)))
+        levels = boxed.withColumn("_shift", F.explode(F.lit(index.shifts)))
         keyed = levels.selectExpr("*", f"{grid.cell_key('_shift', column, row)} AS _cell")
-        if self._is_small:
-            pairs = keyed.join(F.broadcast(self._cells), "_cell")
+        if fits_broadcast(boxed.sparkSession, index.size):
+            pairs = keyed.join(F.broadcast(index.rows), "_cell")
         else:
-            pairs = salted_join(keyed, self._cells, ["_cell"], crowded_keys(keyed, ["_cell"]), {})
+            pairs = salted_join(keyed, index.rows, ["_cell"], crowded_keys(keyed, ["_cell"]), {})
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -76,20 +86,18 @@ class ZoneIndex:
         """One row per feature and zone that it might meet.
 
         `zone_geom` equals the zone all over the feature's box, so it can stand in for the zone in
-        any test or measure of what the two have in common.
+        any test or measure of what the two have in common. The few features that are too large for
+        a patch are joined to the whole zones instead.
         """
-        extent = F.expr("greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin)")
-        boxed, seen = checkpoint_observed(
-            features.withColumn("_box", G.bounds()), sprawling=F.count_if(extent > self._margin)
-        )
-        compact = self._look_up(boxed.where(extent <= self._margin))
-        compact = compact.select(*features.columns, *self._columns, "zone_geom")
+        boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self.prepare().envelope)
+        nearby = boxed.where(G.boxes_meet("_box", "_envelope")).drop("_envelope")
+        sprawls = F.expr(f"greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin) > {self._margin}D")
+        nearby, seen = checkpoint_observed(nearby, sprawling=F.count_if(sprawls))
+        compact = self._look_up(nearby.where(~sprawls)).select(*features.columns, *self._columns, "zone_geom")
         if not seen["sprawling"]:
             return compact
-        sprawling = boxed.where(extent > self._margin).drop("_box")
-        return compact.unionByName(
-            box_join(Boxed(sprawling, G.bounds(), self._whole.cell_size), self._whole)
-        )
+        sprawling = Boxed(nearby.where(sprawls).drop("_box"), G.bounds(), self._whole.cell_size)
+        return compact.unionByName(box_join(sprawling, self._whole))
 
     def join(self, features: DataFrame) -> DataFrame:
         """One row per feature and zone that meet, touching included."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids
 from fallreach.operators.shapes import set_crs
+from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, exposure, hexagons
 from fallreach.plans.zones import select_zones, zone_report
 from fallreach.session import concurrently
@@ -83,7 +84,7 @@ class CityRun:
     def conflate(self) -> DataFrame:
         """Store and return the merged buildings. The overlap flags are stored before the merge."""
         _, buildings, heights = self.extract()
-        flagged = self._stage("flagged_heights", lambda: conflation.flag_mapped(heights, buildings))
+        flagged = self._stage("flagged_heights", lambda: flag_overlap(heights, buildings))
         return self._stage("merged_buildings", lambda: conflation.conflate_buildings(buildings, flagged))
 
     def run(self) -> DataFrame:

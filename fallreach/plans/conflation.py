@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids, next_id
+from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import reproject, with_area
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import flag_overlap, obstacles, spatial_join, transfer_attribute
@@ -16,8 +17,8 @@ from fallreach.sources.geojson import numeric_property, parse_footprints
 
 def extract_region(layer: DataFrame, zones: DataFrame, name: str, srid: int = WEB_MERCATOR) -> DataFrame:
     """Keep, whole and once, the features of a layer in `srid` that meet any zone of this name."""
-    inside = zone_index(select_zones(zones, name), None, srid=srid).join(layer.select("id", "geom"))
-    return layer.join(inside.select("id"), "id", "semi")
+    inside = zone_index(select_zones(zones, name), None, srid=srid).join(layer)
+    return top_k(inside, ["id"], ["fid"], 1, "_first").select(layer.columns)
 
 
 def unmatched_footprints(candidates: DataFrame, base: DataFrame, key: str = "id") -> DataFrame:
@@ -25,12 +26,6 @@ def unmatched_footprints(candidates: DataFrame, base: DataFrame, key: str = "id"
     return spatial_join(checkpoint(reproject(candidates, WEB_MERCATOR)), base, "anti", key)
 
 
-def flag_mapped(footprints: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Add `osm` to EPSG:4326 footprints: whether they meet a mapped building in EPSG:3857."""
-    flags = flag_overlap(reproject(footprints.select("id", "geom"), WEB_MERCATOR), buildings)
-    return footprints.join(flags.select("id", "osm"), "id")
-
-
 def append_unmatched(base: DataFrame, added: DataFrame, source: str) -> DataFrame:
     """Append footprints with their `height`, under new ids above all those of the base layer."""
     rows = reproject(added, WEB_MERCATOR).select(
@@ -40,7 +35,7 @@ def append_unmatched(base: DataFrame, added: DataFrame, source: str) -> DataFram
 
 
 def conflate_buildings(buildings: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Merge mapped buildings with the height footprints that `flag_mapped` has flagged.
+    """Merge mapped buildings with the height footprints that `flag_overlap` has flagged.
 
     A building takes the height of the lowest-numbered footprint that meets it in EPSG:4326, even a
     null one. Footprints that meet no building are added. `source` and `source_id` tell the origin.

@@ -37,9 +37,9 @@ def best_matches(buildings: DataFrame, footprints: DataFrame, least_iou: float =
     Besides `iou` and both heights, a match has the ratio of the two areas and the step `dx`, `dy`
     from the footprint's centroid to the building's.
     """
-    outlines = distinct_outlines(footprints, F.expr("min(struct(ogc_fid, height)) AS first"))
+    outlines = distinct_outlines(footprints, F.expr("min(ogc_fid) AS ogc_fid"), F.expr("min_by(height, ogc_fid) AS height"))
     right = with_centroid(reproject(outlines, G.WEB_MERCATOR)).selectExpr(
-        "first.ogc_fid", "first.height AS footprint_height", "centroid_x AS x", "centroid_y AS y", "area", "geom"
+        "ogc_fid", "height AS footprint_height", "centroid_x AS x", "centroid_y AS y", "area", "geom"
     )
     left = with_centroid(buildings.selectExpr("id AS building_id", "height AS building_height", "geom"))
     pairs = overlapping_pairs(left, right).selectExpr(

@@ -5,8 +5,9 @@ are in EPSG:3857 units, which overstate ground area away from the equator; the s
 tuned to those units.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,26 +116,48 @@ def zone_building_count(index: ZoneIndex, buildings: DataFrame) -> DataFrame:
     return located.groupBy("fid").agg(F.expr("count(*) AS num_buildings"))
 
 
-def _indicators(zones: DataFrame, buildings: DataFrame, profile: DataFrame, points: DataFrame) -> DataFrame:
-    """The five indicators that need a spatial join, for the neighbourhoods that have any."""
-    spark = zones.sparkSession
-    sized = with_zone_area(select_zones(zones, admin_level=NEIGHBOURHOOD))
-    index, lonlat_index, measured = concurrently(
-        spark,
-        lambda: zone_index(sized, None, "zone_area", G.area().alias("square_degrees")),
-        lambda: zone_index(zones, NEIGHBOURHOOD, srid=G.LON_LAT),
-        lambda: checkpoint(with_centroid(buildings.select("geom"))),
-    )
-    parts = concurrently(
-        spark,
-        lambda: checkpoint(zone_area_ratio(index, measured)),
-        lambda: checkpoint(zone_height_width(index, profile)),
-        lambda: checkpoint(zone_point_density(index, points)),
-        lambda: checkpoint(zone_point_count(lonlat_index, points)),
-        lambda: checkpoint(zone_building_count(index, measured)),
-    )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy("fid").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+class _Indicators:
+    """Works out the indicators that need a spatial join, side by side and on shared indexes."""
+
+    def __init__(self, zones: DataFrame):
+        self._zones = zones
+        sized = with_zone_area(select_zones(zones, admin_level=NEIGHBOURHOOD))
+        self._index = zone_index(sized, None, "zone_area", G.area().alias("square_degrees"))
+        self._lonlat_index = zone_index(zones, NEIGHBOURHOOD, srid=G.LON_LAT)
+
+    def of_buildings(self, buildings: DataFrame) -> list[DataFrame]:
+        measured, *_ = concurrently(
+            buildings.sparkSession,
+            lambda: checkpoint(with_centroid(buildings.select("geom"))),
+            self._index.prepare,
+            self._lonlat_index.prepare,
+        )
+        return concurrently(
+            buildings.sparkSession,
+            lambda: checkpoint(zone_area_ratio(self._index, measured)),
+            lambda: checkpoint(zone_building_count(self._index, measured)),
+        )
+
+    def of_streets(self, profile: DataFrame, points: DataFrame) -> list[DataFrame]:
+        return concurrently(
+            points.sparkSession,
+            lambda: checkpoint(zone_height_width(self._index, profile)),
+            lambda: checkpoint(zone_point_density(self._index, points)),
+            lambda: checkpoint(zone_point_count(self._lonlat_index, points)),
+        )
+
+    def report(self, weights: Mapping[str, float], *steps: Callable[[], list[DataFrame]]) -> DataFrame:
+        parts = chain(*concurrently(self._zones.sparkSession, *steps))
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        found = stacked.groupBy("fid").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+        report = update_from(zone_area_km2(population_density(self._zones)), found, "fid", reset=True)
+        zero = F.expr(f"if(admin_level = {NEIGHBOURHOOD}, 0L, null)")
+        filled = {
+            "points_area": F.coalesce("points_area", F.try_divide(zero, G.area())),
+            "num_of_points": F.coalesce("num_of_points", zero),
+            "num_buildings": F.coalesce("num_buildings", zero),
+        }
+        return weighted_score(report.withColumns(filled), weights)
 
 
 def zone_report(
@@ -148,21 +171,20 @@ def zone_report(
 
     `profile` holds the segments' averages over all road points, `points` only the unshielded ones.
     """
-    measured = zone_area_km2(population_density(zones))
-    report = update_from(measured, _indicators(zones, buildings, profile, points), "fid", reset=True)
-    zero = F.expr(f"if(admin_level = {NEIGHBOURHOOD}, 0L, null)")
-    filled = {
-        "points_area": F.coalesce("points_area", F.try_divide(zero, G.area())),
-        "num_of_points": F.coalesce("num_of_points", zero),
-        "num_buildings": F.coalesce("num_buildings", zero),
-    }
-    return weighted_score(report.withColumns(filled), weights)
-
-
-def report_zones(zones: DataFrame, exposure: Exposure) -> DataFrame:
-    """The `zone_report` of an analysis."""
-    points = exposure.unobstructed
-    return zone_report(zones, exposure.buildings, exposure.profile, points)
+    indicators = _Indicators(zones)
+    return indicators.report(
+        weights, lambda: indicators.of_buildings(buildings), lambda: indicators.of_streets(profile, points)
+    )
+
+
+def report_zones(zones: DataFrame, exposure: Exposure, weights: Mapping[str, float] = TWO_FACTOR) -> DataFrame:
+    """The `zone_report` of an analysis, whose stages run while the buildings are being counted."""
+    indicators = _Indicators(zones)
+    return indicators.report(
+        weights,
+        lambda: indicators.of_buildings(exposure.buildings),
+        lambda: indicators.of_streets(points=exposure.unobstructed, profile=exposure.profile),
+    )
 
 
 def preview_indicators(report: DataFrame, n: int = 5) -> DataFrame:

@@ -3,3 +3,10 @@
 A job that stores layers puts them at fresh paths in the shared folder and returns what it reads
 back. To choose the targets or the parameters, call the functions that it is made of.
 """
+
+from importlib.resources import files
+
+
+def duckdb_sql(name: str) -> str:
+    """One of the `.sql` files beside the jobs, which state some of their results in DuckDB's SQL."""
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

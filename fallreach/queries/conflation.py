@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions.well_known import to_wkt
 from fallreach.operators.shapes import with_area
+from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, matching, repair
 from fallreach.plans.city import STUDY_CITY, CityRun
 from fallreach.plans.zones import REPORT_COLUMNS
@@ -50,6 +51,19 @@ def city_exposure_run(spark: SparkSession, folder: str) -> DataFrame:
     return _city_run(Tables(spark, folder)).run().select(*REPORT_COLUMNS)
 
 
+def city_hexagons(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole analysis for the city, and return its exposure hexagons with their outlines."""
+    run = _city_run(Tables(spark, folder))
+    run.run()
+    return run.layer("hexagons").read().select("hex", "point_count", "sum_height_width", to_wkt().alias("wkt"))
+
+
+def flag_mapped_footprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every height footprint whether the base layer has a building there."""
+    tables = Tables(spark, folder)
+    return flag_overlap(tables.height_footprints, tables.buildings, key="ogc_fid").drop("geom")
+
+
 def unmatched_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """Store the height footprints that the base layer lacks."""
     tables = Tables(spark, folder)

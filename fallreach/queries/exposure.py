@@ -8,7 +8,7 @@ from fallreach.plans import debris, exposure, streets
 from fallreach.plans.exposure import PAIR, Exposure
 from fallreach.plans.roads import VEHICLE_ONLY
 from fallreach.session import concurrently
-from fallreach.sources.layers import fresh_layer
+from fallreach.sources.layers import Layer, fresh_layer
 from fallreach.sources.tables import Tables
 
 _POINT = ("x", "y", "height", "distance_to_road")
@@ -52,16 +52,27 @@ def blocked_lines(spark: SparkSession, folder: str) -> DataFrame:
     return fresh_layer(spark, "blocked-lines").replace(blocked).select(*PAIR, "building_count", *G.line_ends()[:2])
 
 
-def unobstructed_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the road points and sight lines, then remove those that another building shields."""
-    analysis = Exposure.of(Tables(spark, folder))
+def _pruned_layers(tables: Tables) -> tuple[Layer, Layer]:
+    spark, analysis = tables.spark, Exposure.of(tables)
     points, lines = fresh_layer(spark, "road-points"), fresh_layer(spark, "connector-lines")
     sight_lines = analysis.lines
     concurrently(spark, lambda: points.write(analysis.points), lambda: lines.write(sight_lines))
     exposure.remove_shielded(points, lines, analysis.obstacles)
+    return points, lines
+
+
+def unobstructed_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the road points and sight lines, remove the shielded ones, and list the points left."""
+    points, _ = _pruned_layers(Tables(spark, folder))
     return points.read().select(*PAIR, *_POINT)
 
 
+def unobstructed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the road points and sight lines, remove the shielded ones, and list the lines left."""
+    _, lines = _pruned_layers(Tables(spark, folder))
+    return lines.read().select(*PAIR, *G.line_ends())
+
+
 def vehicle_road_points(spark: SparkSession, folder: str) -> DataFrame:
     """Find the points on roads for vehicles whose own sight line is clear."""
     tables = Tables(spark, folder)

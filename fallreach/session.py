@@ -1,9 +1,11 @@
 """The Spark session, and the shared folder that holds checkpoints and working tables."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,6 +49,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+class Once:
+    """A step that runs when first called, by whichever thread, and then keeps its result."""
+
+    def __init__(self, step: Callable[[], object]):
+        self._step, self._lock = cache(step), threading.Lock()
+
+    def __call__(self):
+        with self._lock:
+            return self._step()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -8,7 +8,7 @@ import pytest
 from fallreach.queries import conflation as jobs
 from tests.support.city import valid
 from tests.support.formats import read_wkt
-from tests.support.planar import Scan, cross
+from tests.support.planar import Scan, cross, to_lonlat
 from tests.support.rows import assert_same, grouped, mean, ratio
 from tests.support.town import CITY
 
@@ -48,6 +48,20 @@ def test_city_exposure_run(run, city):
     assert_same(run(jobs.city_exposure_run), [vars(row).values() for row in city.merged.report.values()])
 
 
+def test_city_hexagons(run, city):
+    rows, points = run(jobs.city_hexagons), city.merged.clear
+    assert sum(row.point_count for row in rows) == len(points)
+    assert sum(row.sum_height_width for row in rows) == pytest.approx(sum(point.ratio for point in points))
+    busiest = max(rows, key=lambda row: row.point_count)
+    outline = read_wkt(busiest.wkt)
+    assert sum(outline.holds(to_lonlat(*point.at)) for point in points) == busiest.point_count
+
+
+def test_flag_mapped_footprints(run, city):
+    expected = [(f.ogc_fid, f.height, bool(city.built.meeting(f.shape))) for f in city.heights]
+    assert_same(run(jobs.flag_mapped_footprints), expected)
+
+
 def test_unmatched_footprints(run, city):
     expected = [(f.ogc_fid, f.height, f.shape and f.shape.area) for f in city.heights if not city.built.meeting(f.shape)]
     assert_same(run(jobs.unmatched_footprints), expected)

@@ -45,6 +45,11 @@ def test_unobstructed_points(run, city):
     assert_same(run(jobs.unobstructed_points), [(*point.key, *values(point)) for point in city.clear])
 
 
+def test_unobstructed_lines(run, city):
+    clear = (point for point in city.points if len(city.in_sight[point.key]) <= 1)
+    assert_same(run(jobs.unobstructed_lines), [(*p.key, *p.at, *p.building.shape.centroid) for p in clear])
+
+
 def test_vehicle_road_points(run, city):
     roads = Scan(road for road in city.eligible.rows if road.highway not in PATHS)
     expected = [
