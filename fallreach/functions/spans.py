@@ -88,18 +88,28 @@ def _spans(line: pa.Array, polygon: pa.Array, radius: np.ndarray) -> _Spans:
     before -= np.maximum.accumulate(np.where(run_starts(legs.row), before, 0))
     real = stop - start > 1e-12 * size[i]
     i = i[real]
-    return _united(legs.row[i], before[i] + start[real], before[i] + stop[real])
+    return legs.row[i], before[i] + start[real], before[i] + stop[real]
+
+
+def united_spans(piece: np.ndarray, line: pa.Array, polygon: pa.Array, radius: pa.Array) -> _Spans:
+    """Like `spans_within`, but merged over all rows that are of the same `piece` of line.
+
+    Returns, per span, the first row of its piece, its start and its stop.
+    """
+    _, first_row, number = np.unique(piece, return_index=True, return_inverse=True)
+    row, start, stop = _spans(line, polygon, numbers(radius))
+    return _united(first_row[number[row]], start, stop)
 
 
 @F.arrow_udf(SPANS)
 def spans_within(line: pa.Array, polygon: pa.Array, radius: pa.Array) -> pa.Array:
     """The disjoint spans of a line that are in a polygon or at most `radius` from it."""
-    row, start, stop = _spans(line, polygon, numbers(radius))
+    row, start, stop = _united(*_spans(line, polygon, numbers(radius)))
     return nest(record(start=start, stop=stop), row, len(line))
 
 
 @F.arrow_udf(DoubleType())
 def inside_length(line: pa.Array, polygon: pa.Array) -> pa.Array:
     """The length of a line that runs in a polygon or along its border."""
-    row, start, stop = _spans(line, polygon, np.zeros(len(line)))
+    row, start, stop = _united(*_spans(line, polygon, np.zeros(len(line))))
     return pa.array(np.bincount(row, stop - start, len(line)), pa.float64())

@@ -27,17 +27,18 @@ class _Census(NamedTuple):
 class Boxed:
     """One side of a box join: rows, and a box for each. Rows with a null box match nothing.
 
+    `box` is an expression, or the name of a column that serves only as the box.
     On first use, or on `prepare()`, the rows are checkpointed; that same pass finds the grid levels
     they occupy and their size. Keep the object to join it again. `cell_size` affects only the speed.
     """
 
     def __init__(
-        self, rows: DataFrame, box: Column, cell_size: float = grid.CELL_SIZE[G.WEB_MERCATOR]
+        self, rows: DataFrame, box: Column | str, cell_size: float = grid.CELL_SIZE[G.WEB_MERCATOR]
     ):
         self.spark = rows.sparkSession
-        self.columns = rows.columns
         self.cell_size = cell_size
-        self._rows, self._box = rows, box
+        self._rows = rows.withColumnRenamed(box, "_box") if isinstance(box, str) else rows.withColumn("_box", box)
+        self.columns = [name for name in self._rows.columns if name != "_box"]
         self.prepare = Once(self._take_census)
 
     def _take_census(self) -> _Census:
@@ -47,8 +48,7 @@ class Boxed:
         )
         own = grid.own_shift("greatest(_east - _west, _north - _south)")
         placed = (
-            self._rows.withColumn("_box", self._box)
-            .selectExpr("*", *ranges)
+            self._rows.selectExpr("*", *ranges)
             .selectExpr("*", f"if(_box.xmin <= _box.xmax AND _box.ymin <= _box.ymax, {own}, null) AS _own")
         )
         cells = (

@@ -1,10 +1,13 @@
 """How much of a line, or of a polygon, lies within reach of any of many shapes."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.functions.spans import spans_within
+from fallreach.functions.spans import spans_within, united_spans
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.shapes import distinct_outlines, with_fields
 from fallreach.operators.zone_join import ZoneIndex
@@ -13,11 +16,14 @@ from fallreach.session import checkpoint
 # Lines are measured in straight pieces of at most this length.
 PIECE_LENGTH = 128.0
 
-# A polygon is crossed by east-west transects this far apart, but by no fewer than LEAST_ROWS
+# A polygon is crossed by transects this far apart, but by no fewer than LEAST_ROWS
 # rows of them. A very large one needs no more than about ENOUGH_TRANSECTS for the same accuracy.
 TRANSECT_SPACING = 5.0
 LEAST_ROWS = 64
 ENOUGH_TRANSECTS = 50_000
+
+# A transect climbs this many rows over one piece.
+_RISE = 3
 _GOLDEN = (5**0.5 - 1) / 2
 
 
@@ -33,35 +39,41 @@ def straight_pieces(edges: DataFrame) -> DataFrame:
     return cut.withColumns(ends).drop("_n", "_k")
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, start, stop = united_spans(batch["_piece"].to_numpy(), batch["_line"], batch["geom"], batch["radius"])
+        owners = batch.drop_columns(["_line", "geom", "radius"]).take(row)
+        yield owners.append_column("start", pa.array(start)).append_column("stop", pa.array(stop))
+
+
 def covered_lengths(pieces: DataFrame, shapes: DataFrame) -> DataFrame:
     """For each straight piece that anything reaches: its other columns and its `covered` length.
 
     Pieces have ends `x1`, `y1`, `x2`, `y2`. A position is covered if it is in one of the polygons
     or at most that polygon's `radius` from it; overlaps count once. The rows of one piece add up.
+    Spans are merged batch by batch before the shuffle, so a piece that many shapes reach sends few.
     """
     columns = [name for name in pieces.columns if name not in ("x1", "y1", "x2", "y2")]
     numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
     piece_box = G.box("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
     outlines = distinct_outlines(shapes, F.expr("max(radius) AS radius")).drop("copies")
     pairs = box_join(Boxed(numbered, piece_box), Boxed(outlines, G.bounds(margin="radius")))
-    spans = spans_within(G.segment("x1", "y1", "x2", "y2"), "geom", "radius")
+    pairs = pairs.select(*columns, "_piece", G.segment("x1", "y1", "x2", "y2").alias("_line"), "geom", "radius")
+    spans = pairs.mapInArrow(_merge_spans, pairs.selectExpr(*columns, "_piece", "radius start", "radius stop").schema)
     earlier = Window.partitionBy("_piece").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     added = F.col("stop") - F.greatest("start", F.max("stop").over(earlier))
-    return (
-        pairs.select(*columns, "_piece", F.inline(spans))
-        .select(*columns, added.alias("covered"))
-        .where("covered > 0")
-    )
+    return spans.select(*columns, added.alias("covered")).where("covered > 0")
 
 
 def transects(polygons: DataFrame, key: str) -> DataFrame:
-    """East-west pieces of line that fill each polygon evenly, each with the `width` it stands for.
+    """Pieces of line that fill each polygon evenly, each with the `width` of ground that it stands for.
 
-    Every column of transects is offset by its own golden-ratio share of the spacing, so that rows
-    of houses cannot fall between the lines all along a street. Thin polygons get closer lines.
+    Transects rise slightly, and every column of them is offset by its own golden-ratio share of the
+    spacing, so that a row of houses cannot fall between two of them all along a street. Thin
+    polygons get closer lines.
     """
-    members = polygons.select(key, F.posexplode("geom.coords").alias("member", "rings"))
-    members = members.select(key, "member", G.shape(G.POLYGON, G.WEB_MERCATOR, "array(rings)").alias("geom"))
+    member = G.shape(G.POLYGON, G.WEB_MERCATOR, "array(rings)").alias("geom")
+    members = polygons.selectExpr(key, "posexplode(geom.coords) AS (member, rings)").select(key, "member", member)
     measures = F.struct(G.area().alias("area"), G.length().alias("border"), G.bounds().alias("box"))
     members = checkpoint(with_fields(members, measures).where("area > 0"))
     spacing = f"""least(
@@ -69,26 +81,24 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
         greatest(
             least({TRANSECT_SPACING}D, area / border / 16),
             greatest(area / {PIECE_LENGTH}D, box.ymax - box.ymin, border / 16) / {ENOUGH_TRANSECTS}))"""
-    last_column = f"floor((box.xmax - box.xmin) / {PIECE_LENGTH}D)"
     lines = (
-        members.selectExpr(
-            f"struct({key}, member) AS owner",
-            "box",
-            f"{spacing} AS width",
-            f"explode(sequence(0, {last_column})) AS column",
-        )
-        .repartition("owner", "column")
-        .selectExpr("*", "explode(sequence(0, floor((box.ymax - box.ymin) / width))) AS row")
+        members.selectExpr(f"struct({key}, member) AS owner", "box", f"{spacing} AS spacing")
+        .selectExpr("*", f"explode(sequence(0, floor((box.xmax - box.xmin) / {PIECE_LENGTH}D))) AS column")
+        .repartition(polygons.sparkSession.sparkContext.defaultParallelism, "owner", "column")
+        .selectExpr("*", f"explode(sequence(-{_RISE}, floor((box.ymax - box.ymin) / spacing))) AS row")
         .selectExpr(
             "owner",
-            "width",
+            "spacing",
             f"box.xmin + column * {PIECE_LENGTH}D AS x",
-            f"box.ymin + (row + (0.5D + column * {_GOLDEN}D) % 1) * width AS y",
+            f"box.ymin + (row + (0.5D + column * {_GOLDEN}D) % 1) * spacing AS y",
+            f"{PIECE_LENGTH}D AS dx",
+            f"{_RISE} * spacing AS dy",
         )
-        .withColumn("geom", G.segment("x", "y", f"x + {PIECE_LENGTH}D", "y"))
+        .withColumn("geom", G.segment("x", "y", "x + dx", "y + dy"))
     )
     crossing = ZoneIndex(members.select(key, "member", "geom")).candidates(lines)
     inside = crossing.where(f"owner = struct({key}, member)").select(
-        key, "width", "x", "y", F.inline(spans_within("geom", "zone_geom", F.lit(0.0)))
+        key, "spacing", "x", "y", "dx", "dy", F.inline(spans_within("geom", "zone_geom", F.lit(0.0)))
     )
-    return inside.selectExpr(key, "width", "x + start AS x1", "y AS y1", "x + stop AS x2", "y AS y2")
+    ends = (f"{v} + d{v} * {at} / hypot(dx, dy) AS {v}{end}" for end, at in ((1, "start"), (2, "stop")) for v in "xy")
+    return inside.selectExpr(key, "spacing * dx / hypot(dx, dy) AS width", *ends)

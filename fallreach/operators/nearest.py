@@ -7,9 +7,9 @@ from fallreach.functions import geometry as G
 from fallreach.functions.values import rounded
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.ranking import top_k
-from fallreach.operators.shapes import line_stretches, snap_to_line
+from fallreach.operators.shapes import first_copies, snap_to_line
 from fallreach.operators.skew import join_lookup
-from fallreach.operators.spatial_join import as_other
+from fallreach.operators.spatial_join import as_stretches
 from fallreach.session import checkpoint, checkpoint_counted
 
 # Points search together in square tiles of this width.
@@ -92,7 +92,7 @@ def with_nearest_line(points: DataFrame, lines: DataFrame, key: str, limit: floa
     """
     points = checkpoint(points)
     spots = points.select("x", "y").distinct()
-    stretches = as_other(line_stretches(lines.select(key, "geom")))
+    stretches = as_stretches(first_copies(lines.select(key, "geom"), key, 1))
     close_by = limit / 8
     settled = _snaps_within(spots, stretches, key, close_by)
     settled = checkpoint(settled.where(f"distance < {close_by}D - 1e-5"))

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import relations
 from fallreach.functions.outlines import centre_of_area
+from fallreach.operators.ranking import top_k
 from fallreach.operators.skew import join_lookup
 
-# Lines are joined in stretches of at most this many edges; see `line_stretches`.
+# Lines are joined in stretches of at most this many edges, whose box is at most this wide on its
+# shorter side. An edge too long for that in MOST_BOXES boxes gets wider ones.
 STRETCH_EDGES = 8
+STRETCH_WIDTH = 128.0
+MOST_BOXES = 4096
 
 
 def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -87,6 +91,12 @@ def distinct_outlines(layer: DataFrame, *aggregates: Column) -> DataFrame:
     return layer.where(G.has_geometry()).groupBy("geom").agg(F.expr("count(*) AS copies"), *aggregates)
 
 
+def first_copies(layer: DataFrame, key: str, k: int) -> DataFrame:
+    """Keep the `k` lowest keys of each shape: enough for a search whose ties go to the lower key."""
+    hashed = layer.where(G.has_geometry()).withColumn("_hash", F.xxhash64("geom"))
+    return top_k(hashed, ["_hash", "geom"], [key], k, "_copy").drop("_hash", "_copy")
+
+
 def with_outline(layer: DataFrame, outlines: DataFrame) -> DataFrame:
     """Replace the shape of each row that has one by its `outline`: the lowest `id` with that shape.
 
@@ -98,19 +108,37 @@ def with_outline(layer: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def line_stretches(lines: DataFrame) -> DataFrame:
-    """Cut lines into short runs of edges, numbered by `stretch_no`; most lines stay whole.
+    """Cover each line with tight boxes: rows of `box`, the edges there as `geom`, and `stretch_no`.
 
-    The box of a long slanted line covers far more ground than the line does. Its stretches have
-    tight boxes, and each pair in a join then carries only a few vertices.
+    The box of a long slanted line covers far more ground than the line does. So a line is cut into
+    short runs of edges, a run that is still wide into single edges, and a wide edge comes once for
+    each of several boxes along it. No vertex is added, and most lines stay one row.
     """
-    last = f"greatest(size(_path) - 2, 0) DIV {STRETCH_EDGES}"
-    path = f"slice(_path, int(stretch_no) * {STRETCH_EDGES} + 1, {STRETCH_EDGES + 1})"
+
+    def spread(path: str) -> str:
+        return f"least({', '.join(f'array_max({path}.{axis}) - array_min({path}.{axis})' for axis in 'xy')})"
+
+    def runs(path: str, edges: str) -> str:
+        return f"explode(sequence(0, greatest(size({path}) - 2, 0), {edges}))"
+
+    def extreme(axis: str, end: str, slack: str) -> str:
+        start, stop = f"_edges[0].{axis}", f"_edges[1].{axis}"
+        ends = ", ".join(f"{start} + ({stop} - {start}) * {part} / _parts" for part in ("(_part - 1)", "_part"))
+        return f"if(_parts = 1, array_{end}(_edges.{axis}), array_{end}(array({ends})) {slack})"
+
+    box = G.box(*(extreme(axis, end, slack) for end, slack in (("min", "- 1e-6"), ("max", "+ 1e-6")) for axis in "xy"))
     return (
         lines.withColumn("_path", G.vertices())
         .where("size(_path) > 0")
-        .withColumn("stretch_no", F.expr(f"explode(sequence(0, {last}))"))
-        .withColumn("geom", G.line(path, "geom.srid"))
-        .drop("_path")
+        .selectExpr("*", f"{runs('_path', STRETCH_EDGES)} AS _start")
+        .selectExpr("*", f"slice(_path, _start + 1, {STRETCH_EDGES + 1}) AS _run")
+        .selectExpr("*", f"if({spread('_run')} > {STRETCH_WIDTH}D, 1, {STRETCH_EDGES}) AS _step")
+        .selectExpr("*", f"{runs('_run', '_step')} AS _offset")
+        .selectExpr("*", "slice(_run, _offset + 1, _step + 1) AS _edges")
+        .selectExpr("*", f"1 + floor(least({spread('_edges')} / {STRETCH_WIDTH}D, {MOST_BOXES - 1})) AS _parts")
+        .selectExpr("*", "explode(sequence(1, _parts)) AS _part")
+        .withColumns({"geom": G.line("_edges", "geom.srid"), "stretch_no": F.expr("_start + _offset"), "box": box})
+        .select(*lines.columns, "stretch_no", "box")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.operators.box_join import Boxed, box_join
-from fallreach.operators.shapes import distinct_outlines, reproject, with_distance, with_value
+from fallreach.operators.shapes import distinct_outlines, line_stretches, reproject, with_distance, with_value
 
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 _CELL_SIZE = grid.CELL_SIZE[G.WEB_MERCATOR]
@@ -24,6 +24,11 @@ def obstacles(layer: DataFrame | Boxed, cell_size: float = _CELL_SIZE) -> Boxed:
     return layer if isinstance(layer, Boxed) else as_other(distinct_outlines(layer), cell_size)
 
 
+def as_stretches(lines: DataFrame) -> Boxed:
+    """Prepare lines for joins that look for a least distance; see `line_stretches`."""
+    return Boxed(line_stretches(lines).withColumnRenamed("geom", "other_geom"), "box")
+
+
 def meeting_pairs(left: DataFrame, right: Boxed) -> DataFrame:
     """One row per shape of `left` and prepared shape of `right` that share a point."""
     candidates = box_join(Boxed(left, G.bounds(), right.cell_size), right)

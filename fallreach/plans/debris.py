@@ -32,7 +32,7 @@ def safe_ground(zones: DataFrame, buildings: DataFrame) -> DataFrame:
     lines = checkpoint(transects(flat, "fid"))
     falling = buildings.select(F.coalesce(valid_height(), F.lit(0.0)).alias("radius"), "geom")
     unsafe = covered_lengths(lines, falling).selectExpr("fid", "covered * width AS unsafe", "0D AS ground")
-    ground = lines.selectExpr("fid", "0D AS unsafe", "(x2 - x1) * width AS ground")
+    ground = lines.selectExpr("fid", "0D AS unsafe", "hypot(x2 - x1, y2 - y1) * width AS ground")
     shares = unsafe.union(ground).groupBy("fid").agg(F.expr("try_divide(sum(unsafe), sum(ground)) AS share"))
     return with_area(flat).where("area > 0").join(shares, "fid", "left").selectExpr(
         "fid", "area AS zone_area", "greatest(1 - coalesce(share, 0D), 0D) AS safe_share"

@@ -53,8 +53,9 @@ def estimate_population(zones: DataFrame, buildings: DataFrame) -> DataFrame:
 def neighbourhood_typology(report: DataFrame, types: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the neighbourhoods of a zone report by their standardised density and exposure."""
     sized = select_zones(report, admin_level=NEIGHBOURHOOD).where("area > 0")
+    features = (F.when(is_finite(raw), F.col(raw)).otherwise(0.0).alias(name) for name, raw in TYPE_FEATURES.items())
     rows, seen = checkpoint_observed(
-        sized.selectExpr("fid", *(f"coalesce({source}, 0D) AS {name}" for name, source in TYPE_FEATURES.items())),
+        sized.select("fid", *features),
         **{f"mean_{name}": F.avg(name) for name in TYPE_FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in TYPE_FEATURES},
     )

@@ -4,8 +4,9 @@ All layers are in EPSG:3857, and heights are compared with its units unscaled.
 """
 
 import logging
+import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from fallreach.functions import relations
 from fallreach.functions.values import DISTANCE_FLOOR, floored, height_ratio, is_valid_height
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.ranking import top_k
-from fallreach.operators.shapes import line_stretches, with_centroid, with_fields, with_start_xy
-from fallreach.operators.spatial_join import as_other, meeting_pairs, obstacles, update_from
+from fallreach.operators.shapes import first_copies, with_centroid, with_fields, with_start_xy
+from fallreach.operators.spatial_join import as_stretches, meeting_pairs, obstacles, update_from
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
-from fallreach.session import checkpoint, checkpoint_counted, concurrently
+from fallreach.session import checkpoint, checkpoint_counted, checkpoint_observed, concurrently
 from fallreach.sources.layers import Layer
 from fallreach.sources.tables import Tables
 
@@ -27,42 +28,43 @@ log = logging.getLogger(__name__)
 PAIR = ["building_id", "road_id"]
 ROADS_PER_BUILDING = 2
 
+# How far from its centroid a building looks for its nearest roads, attempt by attempt.
+HORIZONS = (192.0, 2048.0, 32768.0, math.inf)
 
-def road_stretches(roads: DataFrame) -> Boxed:
-    """Prepare roads for matching; one result serves any number of calls to `match_roads`."""
-    return as_other(line_stretches(roads.selectExpr("id AS road_id", "geom")))
+_BUILDING = ("building_id", "height", "centroid_x", "centroid_y")
 
 
-def match_roads(buildings: DataFrame, stretches: Boxed, reach: str = "height") -> DataFrame:
-    """One row per building and road that are at most `reach` apart.
+def _searching(buildings: DataFrame, reach: str, horizon: float) -> Boxed:
+    """The buildings that can fall, each with the box around its centroid that it has to `search`.
 
-    `reach` is a SQL expression over `height`, `centroid_x` and `centroid_y`; buildings without a
-    valid height reach nothing. Besides those three, the result has `distance_to_road` from the
-    footprint, and the road's point `x`, `y` nearest the centroid with its `centroid_distance` and
-    the `side` of the road that the centroid is on.
+    With the footprint within `extent` of the centroid, a road within reach passes the centroid at
+    no more than reach + extent. If that is beyond the `horizon`, the search is `narrowed` to the
+    roads that pass within the horizon, and to as much of them as could be nearest the footprint.
     """
     standing = buildings.where(is_valid_height()).selectExpr("id AS building_id", "height", "geom")
-
-    # Of a road within reach, the point nearest the centroid lies no farther from it than this.
-    search = f"""{reach} + 1e-6 + hypot(
+    extent = """1e-6 + hypot(
         greatest(box.xmax - centroid_x, centroid_x - box.xmin),
         greatest(box.ymax - centroid_y, centroid_y - box.ymin))"""
-    building = ["building_id", "height", "centroid_x", "centroid_y"]
+    full, near = f"{reach} + extent", f"double('{horizon}') + 2 * extent"
     searching = (
         with_centroid(standing)
         .withColumn("box", G.bounds())
-        .selectExpr(*building, "geom", f"{search} AS search")
+        .selectExpr("*", f"{extent} AS extent")
+        .selectExpr(*_BUILDING, "geom", f"least({full}, {near}) AS search", f"{full} > {near} AS narrowed")
     )
-    pairs = box_join(Boxed(searching, G.box_around("centroid_x", "centroid_y", "search")), stretches)
+    return Boxed(searching, G.box_around("centroid_x", "centroid_y", "search"))
+
+
+def _matches(searching: Boxed, stretches: Boxed, reach: str) -> DataFrame:
     measures = F.struct(
         relations.distance("geom", "other_geom").alias("gap"),
         relations.closest_point("other_geom", "centroid_x", "centroid_y").alias("snap"),
     )
     nearest = "struct(snap.distance AS centroid_distance, stretch_no, snap.x, snap.y, snap.side)"
     return (
-        with_fields(pairs, measures)
+        with_fields(box_join(searching, stretches), measures)
         .where("snap.distance <= search")
-        .groupBy(*building, "road_id")
+        .groupBy(*_BUILDING, "narrowed", "road_id")
         .agg(F.expr("min(gap) AS distance_to_road"), F.expr(f"min({nearest}) AS nearest"))
         .where(f"distance_to_road <= {reach}")
         .selectExpr("*", "nearest.*")
@@ -71,8 +73,15 @@ def match_roads(buildings: DataFrame, stretches: Boxed, reach: str = "height") -
 
 
 def roads_within_reach(buildings: DataFrame, roads: DataFrame, reach: str = "height") -> DataFrame:
-    """Pair each building with every road that it could reach; see `match_roads`."""
-    return match_roads(buildings, road_stretches(roads), reach)
+    """One row per building and road that are at most `reach` apart.
+
+    `reach` is a SQL expression over `height`, `centroid_x` and `centroid_y`; buildings without a
+    valid height reach nothing. Besides those three, the result has `distance_to_road` from the
+    footprint, and the road's point `x`, `y` nearest the centroid with its `centroid_distance` and
+    the `side` of the road that the centroid is on.
+    """
+    stretches = as_stretches(roads.selectExpr("id AS road_id", "geom"))
+    return _matches(_searching(buildings, reach, math.inf), stretches, reach).drop("narrowed")
 
 
 def nearest_k(pairs: DataFrame, k: int = ROADS_PER_BUILDING) -> DataFrame:
@@ -80,6 +89,39 @@ def nearest_k(pairs: DataFrame, k: int = ROADS_PER_BUILDING) -> DataFrame:
     return top_k(pairs, ["building_id"], ["centroid_distance", "road_id"], k, "road_rank")
 
 
+class StreetMatcher:
+    """The eligible streets, prepared once for matching any number of building layers to them."""
+
+    def __init__(self, roads: DataFrame, k: int = ROADS_PER_BUILDING, excluded: Sequence[str] = AS_WRITTEN):
+        streets = filter_roads(roads, excluded).selectExpr("id AS road_id", "geom")
+        self._k, self._stretches = k, as_stretches(first_copies(streets, "road_id", k))
+
+    def points(self, buildings: DataFrame, reach: str = "height") -> DataFrame:
+        """The `nearest_k` of each building's `roads_within_reach`, checkpointed.
+
+        A wild height would pair a building with a whole region's roads only to keep two. So the
+        search widens step by step, each time for the buildings that have not found enough yet.
+        """
+        settled = []
+        for horizon in HORIZONS:
+            searching = _searching(buildings, reach, horizon)
+            pairs = _matches(searching, self._stretches, reach)
+            nearest = nearest_k(pairs.where(~F.col("narrowed") | (F.col("centroid_distance") <= horizon)), self._k)
+            has_enough = F.expr(f"narrowed AND road_rank = {self._k}")
+            narrowed = searching.rows.where("narrowed")
+            (found, seen), narrowed_count = concurrently(
+                buildings.sparkSession,
+                partial(checkpoint_observed, nearest, satisfied=F.count_if(has_enough)),
+                narrowed.count,
+            )
+            if seen["satisfied"] == narrowed_count:
+                break
+            wanting = narrowed.join(found.where(has_enough), "building_id", "anti")
+            buildings = checkpoint(wanting.selectExpr("building_id AS id", "height", "geom"))
+            settled.append(found.join(buildings.selectExpr("id AS building_id"), "building_id", "anti"))
+        return reduce(DataFrame.unionByName, settled, found).drop("narrowed")
+
+
 def road_points(
     buildings: DataFrame,
     roads: DataFrame,
@@ -88,7 +130,7 @@ def road_points(
     reach: str = "height",
 ) -> DataFrame:
     """A point on each of the `k` nearest streets that a building could reach if it fell."""
-    return nearest_k(roads_within_reach(buildings, filter_roads(roads, excluded), reach), k)
+    return StreetMatcher(roads, k, excluded).points(buildings, reach)
 
 
 def exposure_ratio(points: DataFrame, floor: float = DISTANCE_FLOOR) -> DataFrame:
@@ -199,7 +241,7 @@ class Exposure:
     @cached_property
     def points(self) -> DataFrame:
         """All road points, shielded or not."""
-        return checkpoint(road_points(self.buildings, self.roads, excluded=self._excluded))
+        return road_points(self.buildings, self.roads, excluded=self._excluded)
 
     @property
     def profile(self) -> DataFrame:

@@ -6,6 +6,7 @@ are predicted by the model trained on all labels, which is the one that is store
 """
 
 import logging
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -99,10 +100,7 @@ def _cross_fit(
 ) -> DataFrame:
     """Train one model per held-out fold and a final one, side by side, and predict every row."""
     rows = rows.withColumn("fold", F.expr(f"if({label} IS NULL, {NO_FOLD}, fold)"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, seen = checkpoint_observed(
-        rows.repartition(partitions, "id").sortWithinPartitions("id"), folds=F.collect_set("fold")
-    )
+    rows, seen = checkpoint_observed(rows, folds=F.collect_set("fold"))
 
     def predict(fold: int) -> DataFrame:
         described = features(rows, fold)
@@ -222,7 +220,11 @@ def _fit_use_model(seed: int, training: DataFrame) -> PipelineModel:
 
 def classify_use(buildings: DataFrame, places: DataFrame, model_path: str, seed: int = 0) -> Learnt:
     """Predict every building's type. The model stored at `model_path` reads `use_features`."""
-    rows, seen = checkpoint_observed(use_features(buildings, places, seed), any_type=F.min("known_type"))
+    features = use_features(buildings, places, seed)
+    rows, seen = checkpoint_observed(features, any_type=F.min("known_type"), count=F.count("*"))
+
+    # A forest samples by partition and position, so both are made to depend on the rows alone.
+    rows = rows.repartition(1 + math.isqrt(seen["count"] // 5000), "id").sortWithinPartitions("id")
     confidence = F.least(F.round(F.array_max(vector_to_array("probability")), 6), F.lit(1.0))
     predictions = _cross_fit(
         rows,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fallreach.functions.geometry import EARTH_RADIUS
 from fallreach.functions.values import folded, height_ratio, rounded, valid_height
 from fallreach.operators.ranking import scan_in_order, top_k
-from fallreach.operators.shapes import distinct_outlines, with_length, with_outline
+from fallreach.operators.shapes import distinct_outlines, first_copies, with_length, with_outline
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import as_other, meeting_pairs
 from fallreach.plans.exposure import (
@@ -36,7 +36,8 @@ def reach_sensitivity(
     scenario = ["reach_factor", "road_limit"]
     each_factor = F.explode(F.lit([float(factor) for factor in factors]))
     each_limit = F.explode(F.lit(list(limits)))
-    pairs = roads_within_reach(buildings, filter_roads(roads), f"{max(factors)}D * height")
+    streets = first_copies(filter_roads(roads).select("id", "geom"), "id", max(limits))
+    pairs = roads_within_reach(buildings, streets, f"{max(factors)}D * height")
     pairs = pairs.withColumn("reach_factor", each_factor).where("distance_to_road <= reach_factor * height")
     ranked = top_k(pairs, ["building_id", "reach_factor"], ["centroid_distance", "road_id"], max(limits))
     totals = (

@@ -9,8 +9,7 @@ from fallreach.operators.ranking import latest, scan_in_order
 from fallreach.operators.shapes import set_crs, with_centroid
 from fallreach.operators.skew import join_lookup
 from fallreach.plans.edits import EDIT_ORDER, edit_events, snapshot_events
-from fallreach.plans.exposure import exposure_ratio, match_roads, nearest_k, road_stretches
-from fallreach.plans.roads import filter_roads
+from fallreach.plans.exposure import StreetMatcher, exposure_ratio
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones, zone_index
 from fallreach.session import checkpoint
 from fallreach.sources.keyed_layers import KeyedLayer
@@ -26,14 +25,14 @@ class ExposureAlerts(StreamJob):
     def __init__(self, roads: DataFrame, folder: str, least_ratio: float = ALERT_RATIO):
         super().__init__(roads.sparkSession, folder)
         self._alerts = self.layer("alerts")
-        self._stretches, self._least_ratio = road_stretches(filter_roads(roads)), least_ratio
+        self._matcher, self._least_ratio = StreetMatcher(roads), least_ratio
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return set_crs(feed.where("edit_type != 'delete'"), WEB_MERCATOR).dropDuplicates(["edit_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         edits = checkpoint(batch)
-        points = nearest_k(match_roads(edits.selectExpr("edit_id AS id", "height", "geom"), self._stretches))
+        points = self._matcher.points(edits.selectExpr("edit_id AS id", "height", "geom"))
         alarming = exposure_ratio(points).where(rounded("ratio") >= self._least_ratio)
         alerts = alarming.withColumnRenamed("building_id", "edit_id").join(edits, "edit_id")
         columns = ("edit_id", "road_id", "building_id", "edited_at", "distance_to_road", "ratio")

@@ -1,5 +1,9 @@
 """Eight buildings, ten roads and three zones, small enough to work out by hand."""
 
+import random
+from itertools import product
+from types import SimpleNamespace as Record
+
 import pytest
 
 from fallreach.functions.geometry import LON_LAT
@@ -8,7 +12,8 @@ from fallreach.plans import exposure
 from fallreach.plans.roads import VEHICLE_ONLY, filter_roads
 from fallreach.plans.zones import report_zones
 from fallreach.sources.layers import Layer
-from tests.support.planar import Shape
+from tests.support.city import reached_roads
+from tests.support.planar import Scan, Shape
 from tests.support.rows import assert_same, box, frame
 
 BESIDE = Shape.line((0, -1), (100, -1))
@@ -106,3 +111,19 @@ def test_the_nearest_point_may_lie_on_a_stretch_that_is_out_of_reach(spark):
     buildings = frame(spark, BUILDING_COLUMNS, [(1, 2.0, box(0, -1, 100, 1)), (2, 1e300, box(-9, -9, -7, -7))])
     found = exposure.roads_within_reach(buildings, roads).select("building_id", "x", "y", "distance_to_road")
     assert_same(found.collect(), [(1, 50, 30, 1), (2, 40, 30, (47**2 + 37**2) ** 0.5)])
+
+
+def test_the_widening_search_finds_what_a_full_one_does(any_scale):
+    chance = random.Random(6)
+    lines = [Shape.line((-9000, -7000), (8000, 9000), (8100, 9000))] * 4
+    lines += [Shape.line(*((x + 40 * n, y + 9 * (n % 2)) for n in range(12))) for x, y in product((0, 700), (0, 300))]
+    spots = [(chance.gauss(0, spread), chance.gauss(0, spread)) for spread in (300, 3000, 3e5) * 20]
+    outlines = (box(x, y, x + chance.choice([10, 500]), y + 10) for x, y in spots)
+    roads = [Record(id=n, shape=line) for n, line in enumerate(lines)]
+    buildings = [Record(id=n, height=chance.choice([20.0, 999.0, 5e4, 1e9]), shape=s) for n, s in enumerate(outlines)]
+    points = exposure.road_points(
+        frame(any_scale, BUILDING_COLUMNS, [vars(building).values() for building in buildings]),
+        frame(any_scale, ROAD_COLUMNS, [(road.id, "highway", "service", 0, 0, "", road.shape) for road in roads]),
+    )
+    expected = [(*p.key, *p.at, p.distance) for b in buildings for p in reached_roads(b, Scan(roads))[:2]]
+    assert_same(points.select(*exposure.PAIR, "x", "y", "distance_to_road").collect(), expected)
