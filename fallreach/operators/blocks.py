@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from fallreach.functions.grid import z_order
 from fallreach.session import ROWS_PER_BLOCK, checkpoint, setting
 
-# Idle cores are used only for blocks at least this large; smaller ones cost more than they save.
-LEAST_ROWS_PER_BLOCK = 50_000
+# A graph is always divided at least this often. Beyond that, idle cores are used only for blocks
+# of a certain size, since smaller ones cost more than they save.
+FEWEST_BLOCKS = 2
+LEAST_ROWS_PER_BLOCK = 10_000
 
 ENDS = ["x1", "y1", "x2", "y2"]
 
 
+def needed_blocks(spark: SparkSession, rows: int) -> int:
+    """The fewest blocks that so many links fit in: enough for what is left of a contracted graph."""
+    return max(math.ceil(rows / setting(spark, ROWS_PER_BLOCK)), 1)
+
+
 def block_count(spark: SparkSession, rows: int) -> int:
-    """How many blocks to make of so many links."""
-    needed = math.ceil(rows / setting(spark, ROWS_PER_BLOCK))
+    """How many blocks to make of a whole graph with so many links."""
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_BLOCK))
-    return max(needed, useful, 1)
+    return max(needed_blocks(spark, rows), useful, FEWEST_BLOCKS)
 
 
 def in_blocks(links: DataFrame, count: int, *order: Column | str) -> DataFrame:
@@ -55,6 +61,11 @@ def solve_blocks(
     return both.applyInArrow(lambda first, second: solve(first, second), schema)
 
 
+def schema_with(rows: DataFrame, more: str) -> str:
+    """The schema of `rows` followed by some more columns, as text."""
+    return ", ".join([*(f"`{name}` {kind}" for name, kind in rows.dtypes), more])
+
+
 def positions(rows: pa.Table, x: str = "x", y: str = "y") -> np.ndarray:
     """Two coordinate columns as complex numbers, which sort and compare as pairs."""
     return rows[x].to_numpy() + 1j * rows[y].to_numpy()

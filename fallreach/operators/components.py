@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallreach.operators.blocks import block_count, in_blocks
+from fallreach.operators.blocks import block_count, in_blocks, needed_blocks
 from fallreach.operators.skew import join_lookup, with_group_totals
 from fallreach.session import checkpoint, checkpoint_counted
 
@@ -42,7 +42,7 @@ def _contract(links: pa.Table) -> pa.Table:
 
 def _representatives(links: DataFrame, depth: int) -> DataFrame:
     links, size = checkpoint_counted(links)
-    count = block_count(links.sparkSession, size)
+    count = (needed_blocks if depth else block_count)(links.sparkSession, size)
     kind = dict(links.dtypes)["a"]
     labels = (
         in_blocks(links, count, "place", "a", "b")

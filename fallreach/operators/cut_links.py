@@ -15,6 +15,7 @@ from fallreach.operators.blocks import (
     block_count,
     block_vertices,
     in_blocks,
+    needed_blocks,
     numbered_ends,
     positions,
     solve_blocks,
@@ -101,7 +102,7 @@ def _reduce_block(links: pa.Table, shared: pa.Table) -> pa.Table:
 
 def _critical(links: DataFrame, count: int) -> DataFrame:
     links = in_blocks(links, count)
-    shared = block_vertices(links).where(F.col("shared") & F.lit(count > 1))
+    shared = block_vertices(links).where("shared")
     verdicts, seen = checkpoint_observed(
         solve_blocks(links, shared, _reduce_block, _VERDICTS),
         remaining=F.expr(f"count_if(role = {_REMAINS})"),
@@ -109,7 +110,7 @@ def _critical(links: DataFrame, count: int) -> DataFrame:
     critical = verdicts.where(f"role = {_CRITICAL}").select("link")
     if not seen["remaining"]:
         return critical
-    fewer = min(block_count(links.sparkSession, seen["remaining"]), count // 2)
+    fewer = min(needed_blocks(links.sparkSession, seen["remaining"]), count // 2)
     leaders = _critical(verdicts.where(f"role = {_REMAINS}").select("link", *ENDS), fewer)
     followers = verdicts.where(f"role = {_FOLLOWS}").join(leaders.toDF("leader"), "leader", "semi")
     return critical.union(followers.select("link"))

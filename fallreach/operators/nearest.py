@@ -29,6 +29,10 @@ def _squares_around(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(0, {_DOUBLINGS})) AS level").selectExpr("*", *cells)
 
 
+def _farthest_corner(box: str) -> str:
+    return f"hypot(greatest(x - {box}.xmin, {box}.xmax - x), greatest(y - {box}.ymin, {box}.ymax - y))"
+
+
 def _search_radii(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """For each tile, a `radius` around its centre that certainly holds `k` sites."""
     square = ["level", "i", "j"]
@@ -38,9 +42,8 @@ def _search_radii(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
         .agg(F.expr("count(*) AS sites"), G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box"))
         .where(f"sites >= {k}")
     )
-    corner = "hypot(greatest(x - box.xmin, box.xmax - x), greatest(y - box.ymin, box.ymax - y))"
     around = join_lookup(_squares_around(tiles), stocked, square)
-    return around.groupBy("x", "y").agg(F.expr(f"min({corner}) AS radius"))
+    return around.groupBy("x", "y").agg(F.expr(f"min({_farthest_corner('box')}) AS radius"))
 
 
 def nearest_sites(
@@ -65,12 +68,14 @@ def nearest_sites(
         Boxed(sites.toDF(site_key, "site_x", "site_y"), G.box_around("site_x", "site_y")),
     ).withColumn("apart", G.point_distance(*tile, "site_x", "site_y"))
     found = checkpoint(found.where(f"apart <= radius + {_TILE_DIAGONAL}"))
-    kth = top_k(found, tile, ["apart"], k).groupBy(tile).agg(F.expr("max(apart) AS kth"))
+    kth = top_k(found, tile, ["apart"], k).groupBy(tile).agg(
+        F.expr("max(apart) AS kth"), G.box("min(site_x)", "min(site_y)", "max(site_x)", "max(site_y)").alias("first_k")
+    )
     shortlists = join_lookup(found, kth, tile).where(f"apart <= kth + {_TILE_DIAGONAL}")
 
-    pairs = join_lookup(points, shortlists.select(*tile, site_key, "site_x", "site_y"), tile)
-    distance = G.point_distance("x", "y", "site_x", "site_y")
-    pairs = pairs.select(point_key, site_key, distance.alias("distance"))
+    pairs = join_lookup(points, shortlists.select(*tile, site_key, "site_x", "site_y", "first_k"), tile)
+    pairs = pairs.withColumn("distance", G.point_distance("x", "y", "site_x", "site_y"))
+    pairs = pairs.where(f"distance <= {_farthest_corner('first_k')} + 1e-3").select(point_key, site_key, "distance")
     return top_k(pairs, [point_key], [rounded("distance"), site_key], k, "nearness")
 
 

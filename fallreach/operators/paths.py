@@ -1,4 +1,4 @@
-"""Shortest paths from many starts, and the traffic on the resulting routes.
+"""Shortest paths from many starts.
 
 Links are rows with ends `x1`, `y1` and `x2`, `y2`; equal coordinates are one vertex.
 """
@@ -19,6 +19,7 @@ from fallreach.operators.blocks import (
     in_blocks,
     numbered_ends,
     positions,
+    schema_with,
     solve_blocks,
 )
 from fallreach.session import checkpoint_counted, checkpoint_observed, reset_estimates
@@ -61,13 +62,6 @@ def _link_distances(extend: np.ufunc, links: pa.Table, gates: pa.Table) -> pa.Ta
     return pa.table([*links.columns, first, second], [*links.column_names, "distance1", "distance2"])
 
 
-def _in_blocks(links: DataFrame) -> tuple[DataFrame, int, str]:
-    links, size = checkpoint_counted(links)
-    count = block_count(links.sparkSession, size)
-    links = in_blocks(links, count)
-    return links, count, ", ".join(f"`{name}` {kind}" for name, kind in links.dtypes)
-
-
 def _settled_gates(links: DataFrame, gates: DataFrame, extend: np.ufunc) -> DataFrame:
     """Pass distances between blocks, solving again only those whose gates have improved."""
     gates = gates.withColumn("improved", F.expr("distance = 0"))
@@ -97,7 +91,8 @@ def with_distances(links: DataFrame, starts: DataFrame, extend: np.ufunc = np.ad
     vertices `x`, `y`. A distance is null where no path exists. With `extend=np.maximum` a path
     costs as much as its dearest link, rather than the sum of them all.
     """
-    links, count, columns = _in_blocks(links)
+    links, size = checkpoint_counted(links)
+    links = in_blocks(links, block_count(links.sparkSession, size))
     starts = starts.selectExpr("x", "y", "0D AS distance").distinct()
     gates = (
         block_vertices(links)
@@ -105,67 +100,6 @@ def with_distances(links: DataFrame, starts: DataFrame, extend: np.ufunc = np.ad
         .where("shared OR distance = 0")
         .selectExpr("block", "x", "y", "coalesce(distance, double('inf')) AS distance")
     )
-    if count > 1:
-        gates = _settled_gates(links.select("block", *ENDS, "cost"), gates, extend)
-    schema = f"{columns}, distance1 double, distance2 double"
+    gates = _settled_gates(links.select("block", *ENDS, "cost"), gates, extend)
+    schema = schema_with(links, "distance1 double, distance2 double")
     return solve_blocks(links, gates, partial(_link_distances, extend), schema).drop("block")
-
-
-def _carried(links: pa.Table, entering: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The trips on each link of a block, and whether the route leaves the block after it."""
-    vertices, tail, head = numbered_ends(links)
-    outside = len(vertices)
-    trips = np.zeros(outside + 1)
-    trips[tail] = links["own_trips"].to_numpy()
-    np.add.at(trips, np.searchsorted(vertices, positions(entering)), entering["trips"].to_numpy())
-    ahead = np.full(outside + 1, outside)
-    ahead[tail] = head
-    leaves = ahead[head] == outside
-
-    # Each doubling adds the trips that start between one and two strides behind a vertex.
-    for _ in range(outside.bit_length()):
-        np.add.at(trips, ahead[ahead < outside], trips[ahead < outside])
-        ahead = ahead[ahead]
-    return trips[tail], leaves
-
-
-def _leaving_trips(links: pa.Table, entering: pa.Table) -> pa.Table:
-    trips, leaves = _carried(links, entering)
-    return pa.table({"x": links["x2"], "y": links["y2"], "trips": trips}).filter(leaves & (trips > 0))
-
-
-def _link_trips(links: pa.Table, entering: pa.Table) -> pa.Table:
-    return pa.table([*links.columns, _carried(links, entering)[0]], [*links.column_names, "trips"])
-
-
-def _entering_trips(links: DataFrame, entering: DataFrame) -> DataFrame:
-    """Follow the trips from block to block, and total them at every vertex where they enter one."""
-    doors = links.selectExpr("block", "x1 AS x", "y1 AS y")
-    moving, pending = links, entering
-    for step in steps():
-        leaving = solve_blocks(moving, pending, _leaving_trips, "x double, y double, trips double")
-        arrived = leaving.groupBy("x", "y").agg(F.expr("sum(trips) AS trips")).join(doors, ["x", "y"])
-        both, seen = checkpoint_observed(
-            entering.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True))),
-            blocks=F.expr("collect_set(if(new, block, null))"),
-        )
-        both = reset_estimates(both, step)
-        entering, pending = both.drop("new").hint("rebalance"), both.where("new").drop("new")
-        if not seen["blocks"]:
-            break
-        reached = f"block IN ({', '.join(map(str, seen['blocks']))})"
-        moving = links.where(reached).withColumn("own_trips", F.lit(0.0))
-    return entering
-
-
-def with_trips(next_links: DataFrame) -> DataFrame:
-    """Add `trips`: the traffic on each link, when its first end sends `own_trips` along its route.
-
-    Each vertex is the first end of at most one link, and following the links never runs in circles.
-    """
-    links, count, columns = _in_blocks(next_links)
-    entering = links.selectExpr("block", "x1 AS x", "y1 AS y", "0D AS trips").limit(0)
-    if count > 1:
-        entering = _entering_trips(links.select("block", *ENDS, "own_trips"), entering)
-    loaded = solve_blocks(links, entering, _link_trips, f"{columns}, trips double")
-    return loaded.drop("block")

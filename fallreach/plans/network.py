@@ -3,22 +3,21 @@
 Segments connect where they share a vertex, at an end or not, and are travelled both ways.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions.grid import z_order
-from fallreach.functions.values import is_finite, rounded
+from fallreach.functions.values import rounded
 from fallreach.operators.blocks import ENDS
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.components import with_components
 from fallreach.operators.cut_links import cut_links
-from fallreach.operators.nearest import nearest_sites
-from fallreach.operators.paths import with_distances, with_trips
-from fallreach.operators.ranking import scan_in_order, top_k
+from fallreach.operators.paths import with_distances
+from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import line_edges
 from fallreach.operators.skew import join_lookup
+from fallreach.operators.traffic import with_trips
 from fallreach.plans.roads import MAIN_ROADS, drivable_roads
 from fallreach.session import checkpoint, concurrently
 
@@ -28,10 +27,6 @@ CLOSING_EXPOSURE = 3.0
 # A facility joins the network at its nearest vertex, if that is at most this far away.
 SNAP_DISTANCE = 200.0
 
-# When routes are chosen by clearing work, a unit of open road counts as this much work. That only
-# breaks ties, in favour of the shorter drive.
-_DRIVING_EFFORT = 1e-4
-
 
 def with_closures(profile: DataFrame, exposure: float = CLOSING_EXPOSURE) -> DataFrame:
     """The drivable segments of a road profile, each marked `closed` or not."""
@@ -100,7 +95,7 @@ def facility_access(profile: DataFrame, facilities: DataFrame) -> DataFrame:
     return before.join(after, "road_id")
 
 
-def _next_links(links: DataFrame, starts: DataFrame) -> DataFrame:
+def next_links(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Each vertex's first link on a cheapest path to any start, with that path's `distance`.
 
     The link is turned to leave from `x1`, `y1`. Ties go to the lowest segment, then next vertex.
@@ -118,7 +113,7 @@ def route_load(roads: DataFrame, stations: DataFrame) -> DataFrame:
     segments = drivable_roads(roads)
     links = line_edges(segments, F.expr("id AS road_id")).where("length > 0")
     links = links.selectExpr("road_id", *ENDS, "double(ceil(length)) AS cost")
-    routes = _next_links(links, entrances(stations, segments)).withColumn("own_trips", F.lit(1.0))
+    routes = next_links(links, entrances(stations, segments)).withColumn("own_trips", F.lit(1.0))
     peaks = with_trips(routes).groupBy("road_id").agg(F.expr("bigint(max(trips)) AS peak_trips"))
     return segments.selectExpr("id AS road_id").join(peaks, "road_id", "left").fillna(0)
 
@@ -129,48 +124,3 @@ def single_access_roads(roads: DataFrame) -> DataFrame:
     return cut_links(links).groupBy("road_id").agg(
         F.expr("count(*) AS critical_links"), F.expr("sum(length) AS critical_length")
     )
-
-
-def _residents_at_vertices(residents: DataFrame, segments: DataFrame) -> DataFrame:
-    """Bring `residents` from their positions `x`, `y` to the nearest vertex `x1`, `y1`."""
-    homes = residents.where(is_finite("residents") & (F.col("residents") > 0)).groupBy("x", "y")
-    homes = homes.agg(F.expr("sum(residents) AS residents")).selectExpr("struct(*) AS home", "x", "y")
-    corners = _vertices(segments).selectExpr("struct(x AS x1, y AS y1) AS corner", "x", "y")
-    nearest = nearest_sites(homes, "home", corners, "corner", 1)
-    return checkpoint(nearest.groupBy("corner.x1", "corner.y1").agg(F.expr("sum(home.residents) AS residents")))
-
-
-def plan_road_clearing(profile: DataFrame, residents: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Order the closed segments that must be cleared for all residents to reach a hospital again.
-
-    A segment's `work` is its length times its exposure. Everyone is routed along the path with the
-    least work. Segments on those paths are then taken by the residents behind them per unit of work
-    up to and including them, which never puts one before those that lead to it. Finally the plan is
-    replayed on the network, so `residents_regained` is exactly what each `step` achieves.
-    """
-    spark = profile.sparkSession
-    segments = checkpoint(with_closures(profile).select("id", "closed", "exposure", "geom"))
-    starts, homes = concurrently(
-        spark, lambda: entrances(hospitals, segments), lambda: _residents_at_vertices(residents, segments)
-    )
-    links = line_edges(segments, F.expr("id AS road_id"), "closed", "exposure").where("length > 0")
-    effort = f"length * if(closed, exposure, {_DRIVING_EFFORT}D) AS cost"
-    routes = _next_links(links.selectExpr("road_id", *ENDS, effort), starts).join(homes, ["x1", "y1"], "left")
-    loads = with_trips(routes.withColumnRenamed("residents", "own_trips").fillna({"own_trips": 0.0}))
-    yields = loads.where("trips > 0").groupBy("road_id").agg(F.expr("max(trips / distance) AS yield"))
-    closed = segments.where("closed").select(F.expr("id AS road_id"), (G.length() * F.col("exposure")).alias("work"))
-    steps = scan_in_order(
-        checkpoint(closed.join(yields, "road_id")),
-        keys=[],
-        order=[F.expr("float(yield)").desc(), "road_id"],
-        running={"step": F.lit(1), "total_work": F.col("work")},
-    )
-
-    opens_at = "if(closed, coalesce(double(step), double('inf')), 0D) AS cost"
-    replay = with_distances(links.join(steps, "road_id", "left").selectExpr(*ENDS, opens_at), starts, np.maximum)
-    ends = "inline(array(struct(x1, y1, distance1 AS step), struct(x2 AS x1, y2 AS y1, distance2 AS step)))"
-    regained = replay.selectExpr(ends).where("step > 0").distinct().join(homes, ["x1", "y1"])
-    regained = regained.groupBy(F.expr("bigint(step) AS step")).agg(F.expr("sum(residents) AS residents_regained"))
-    outcome = checkpoint(steps.join(regained, "step", "left").fillna({"residents_regained": 0.0}))
-    totalled = scan_in_order(outcome, [], ["step"], running={"total_regained": F.col("residents_regained")})
-    return totalled.select("step", "road_id", "work", "residents_regained", "total_work", "total_regained")

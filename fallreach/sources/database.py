@@ -5,6 +5,7 @@ spatial or array support is needed. The database's JDBC jar must be on Spark's c
 """
 
 import logging
+import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -87,7 +88,7 @@ def embedded_database(spark: SparkSession) -> Database:
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return Database(spark, f"jdbc:derby:{tempfile.mkdtemp(prefix='fallreach-')}/database;create=true")
 
 
 def configured_database(spark: SparkSession) -> Database:

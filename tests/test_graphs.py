@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fallreach.operators.components import with_components
 from fallreach.operators.cut_links import cut_links
-from fallreach.operators.paths import with_distances, with_trips
+from fallreach.operators.paths import with_distances
+from fallreach.operators.traffic import with_trips
 from tests.support.graphs import distances, without_way_round
 from tests.support.rows import assert_same, components
 
