@@ -100,6 +100,12 @@ def bounds(geom: str = "geom", margin: float | str = 0.0) -> Column:
     )
 
 
+def envelope(boxes: str) -> dict[str, Column]:
+    """Aggregates for the four sides of the box around all boxes; they are 0 if there are none."""
+    extremes = zip(BOX_FIELDS, (F.min, F.min, F.max, F.max))
+    return {side: F.coalesce(extreme(f"{boxes}.{side}"), F.lit(0.0)) for side, extreme in extremes}
+
+
 def boxes_meet(a: str, b: str) -> Column:
     """True if two boxes share a point."""
     return F.expr(

@@ -92,9 +92,11 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Ge
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     """A row's nearest centre as `struct<gap, number>`, with the squared distance first."""
-    gaps = (" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(features, centre)) for centre in centres.tolist())
-    choices = ", ".join(f"struct({gap} AS gap, {number} AS number)" for number, gap in enumerate(gaps, 1))
-    return F.expr(f"array_min(array({choices}))")
+    choices = []
+    for number, centre in enumerate(centres.tolist(), 1):
+        gap = " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(features, centre))
+        choices.append(F.expr(f"struct({gap} AS gap, {number} AS number)"))
+    return F.array_min(F.array(*choices))
 
 
 def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Column:

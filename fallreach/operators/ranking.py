@@ -1,6 +1,7 @@
 """Rankings and running totals in which no group has to fit one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,51 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return top_k(rows, keys, [F.expr(part).desc() for part in version], 1, "_rank").drop("_rank")
 
 
+class _Scan(NamedTuple):
+    """The names of an ordered scan's results. The value behind result NAME is in column _NAME."""
+
+    running: list[str]
+    previous: list[str]
+    following: list[str]
+
+    def within_ranges(self, ranged: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """The results as if each range stood alone, marking a group's `_first` and `_last` row there."""
+        window = Window.partitionBy("_range", "_group").orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return ranged.select(
+            "*",
+            *(F.sum(f"_{name}").over(so_far).alias(name) for name in self.running),
+            *(F.lag(f"_{name}").over(window).alias(name) for name in self.previous),
+            *(F.lead(f"_{name}").over(window).alias(name) for name in self.following),
+            F.lag("_range").over(window).isNull().alias("_first"),
+            F.lead("_range").over(window).isNull().alias("_last"),
+        )
+
+    def carries(self, local: DataFrame) -> DataFrame:
+        """For the groups that span several ranges, the `_carry` that each range takes from the others."""
+        ends = local.where("_first OR _last").groupBy("_range", "_group").agg(
+            *(F.expr(f"max(if(_last, {name}, null)) AS {name}") for name in self.running),
+            *(F.expr(f"max(if(_last, _{name}, null)) AS {name}") for name in self.previous),
+            *(F.expr(f"max(if(_first, _{name}, null)) AS {name}") for name in self.following),
+        )
+        window = Window.partitionBy("_group").orderBy("_range")
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(
+            *(F.sum(name).over(earlier).alias(name) for name in self.running),
+            *(F.lag(name).over(window).alias(name) for name in self.previous),
+            *(F.lead(name).over(window).alias(name) for name in self.following),
+        )
+        spans_ranges = F.count("*").over(Window.partitionBy("_group")) > 1
+        return ends.select("_range", "_group", carry.alias("_carry"), spans_ranges.alias("_spans")).where("_spans")
+
+    def corrected(self, carried: DataFrame) -> DataFrame:
+        return carried.withColumns(
+            {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in self.running}
+            | {name: F.expr(f"if(_first, _carry.{name}, {name})") for name in self.previous}
+            | {name: F.expr(f"if(_last, _carry.{name}, {name})") for name in self.following}
+        )
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,49 +82,23 @@ def scan_in_order(
 ) -> DataFrame:
     """Window functions for groups of any size, or for the whole table if `keys` is empty.
 
-    Adds the `running` sums up to and including each row, and the values of the `previous` and
-    `following` row. `order` must have no ties within a group.
+    Adds the `running` sums of non-null values up to and including each row, and the values of the
+    `previous` and `following` row. `order` must have no ties within a group.
 
     The rows are cut into sorted ranges of about equal size, and the windows run inside a range.
     Only a range's first and last group can continue in another, so what has to be carried across
     is at most two rows per range, and is broadcast.
     """
-    running, previous, following = running or {}, previous or {}, following or {}
-    values = running | previous | following
+    kinds = [running or {}, previous or {}, following or {}]
+    scan, values = _Scan(*map(list, kinds)), {name: value for kind in kinds for name, value in kind.items()}
     ranged = checkpoint(
         rows.withColumns({f"_{name}": value for name, value in values.items()})
         .repartitionByRange(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *keys)})
     )
-    inside = Window.partitionBy("_range", "_group").orderBy(*order)
-    local = ranged.withColumns(
-        {name: F.sum(f"_{name}").over(inside.rowsBetween(Window.unboundedPreceding, 0)) for name in running}
-        | {name: F.lag(f"_{name}").over(inside) for name in previous}
-        | {name: F.lead(f"_{name}").over(inside) for name in following}
-        | {"_first": F.lag("_range").over(inside).isNull(), "_last": F.lead("_range").over(inside).isNull()}
-    )
-    local = checkpoint(local)
-
-    parts = local.where("_first OR _last").groupBy("_range", "_group").agg(
-        *(F.expr(f"max(if(_last, {name}, null)) AS {name}") for name in running),
-        *(F.expr(f"max(if(_last, _{name}, null)) AS {name}") for name in previous),
-        *(F.expr(f"max(if(_first, _{name}, null)) AS {name}") for name in following),
-    )
-    across = Window.partitionBy("_group").orderBy("_range")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *(F.sum(name).over(before).alias(name) for name in running),
-        *(F.lag(name).over(across).alias(name) for name in previous),
-        *(F.lead(name).over(across).alias(name) for name in following),
-    )
-    ranges = F.count("*").over(Window.partitionBy("_group"))
-    carry = parts.select("_range", "_group", carried.alias("_carry"), ranges.alias("_ranges"))
-    joined = local.join(F.broadcast(carry.where("_ranges > 1")), ["_range", "_group"], "left")
-    return joined.withColumns(
-        {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in running}
-        | {name: F.expr(f"if(_first, _carry.{name}, {name})") for name in previous}
-        | {name: F.expr(f"if(_last, _carry.{name}, {name})") for name in following}
-    ).select(*rows.columns, *values)
+    local = checkpoint(scan.within_ranges(ranged, order))
+    carried = local.join(F.broadcast(scan.carries(local)), ["_range", "_group"], "left")
+    return scan.corrected(carried).select(*rows.columns, *values)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame:

@@ -107,6 +107,20 @@ def with_outline(layer: DataFrame, outlines: DataFrame) -> DataFrame:
     return named.withColumn("outline", F.coalesce("outline", "id")).drop("geom")
 
 
+def _in_runs(lines: DataFrame, edges: str) -> DataFrame:
+    """Cut each `_path` into runs of so many edges, advancing `stretch_no` to a run's first vertex."""
+    starts = f"explode(sequence(0, greatest(size(_path) - 2, 0), _edges)) AS _start"
+    runs = {"_path": F.expr("slice(_path, _start + 1, _edges + 1)"), "stretch_no": F.expr("stretch_no + _start")}
+    return lines.withColumn("_edges", F.expr(edges)).selectExpr("*", starts).withColumns(runs).drop("_start")
+
+
+def _part_extent(axis: str) -> Column:
+    """Coordinates that span one `_part` of a `_path`. A path with several parts is one edge."""
+    start, step = f"_path[0].{axis}", f"(_path[1].{axis} - _path[0].{axis}) / _parts"
+    overlapping_ends = f"array({start} + {step} * (_part - 1.000001D), {start} + {step} * (_part + 0.000001D))"
+    return F.expr(f"if(_parts = 1, _path.{axis}, {overlapping_ends})")
+
+
 def line_stretches(lines: DataFrame) -> DataFrame:
     """Cover each line with tight boxes: rows of `box`, the edges there as `geom`, and `stretch_no`.
 
@@ -114,30 +128,14 @@ def line_stretches(lines: DataFrame) -> DataFrame:
     short runs of edges, a run that is still wide into single edges, and a wide edge comes once for
     each of several boxes along it. No vertex is added, and most lines stay one row.
     """
-
-    def spread(path: str) -> str:
-        return f"least({', '.join(f'array_max({path}.{axis}) - array_min({path}.{axis})' for axis in 'xy')})"
-
-    def runs(path: str, edges: str) -> str:
-        return f"explode(sequence(0, greatest(size({path}) - 2, 0), {edges}))"
-
-    def extreme(axis: str, end: str, slack: str) -> str:
-        start, stop = f"_edges[0].{axis}", f"_edges[1].{axis}"
-        ends = ", ".join(f"{start} + ({stop} - {start}) * {part} / _parts" for part in ("(_part - 1)", "_part"))
-        return f"if(_parts = 1, array_{end}(_edges.{axis}), array_{end}(array({ends})) {slack})"
-
-    box = G.box(*(extreme(axis, end, slack) for end, slack in (("min", "- 1e-6"), ("max", "+ 1e-6")) for axis in "xy"))
+    width = "least(array_max(_path.x) - array_min(_path.x), array_max(_path.y) - array_min(_path.y))"
+    paths = lines.withColumns({"_path": G.vertices(), "stretch_no": F.lit(0)}).where("size(_path) > 0")
+    runs = _in_runs(_in_runs(paths, str(STRETCH_EDGES)), f"if({width} < {STRETCH_WIDTH}D, {STRETCH_EDGES}, 1)")
     return (
-        lines.withColumn("_path", G.vertices())
-        .where("size(_path) > 0")
-        .selectExpr("*", f"{runs('_path', STRETCH_EDGES)} AS _start")
-        .selectExpr("*", f"slice(_path, _start + 1, {STRETCH_EDGES + 1}) AS _run")
-        .selectExpr("*", f"if({spread('_run')} > {STRETCH_WIDTH}D, 1, {STRETCH_EDGES}) AS _step")
-        .selectExpr("*", f"{runs('_run', '_step')} AS _offset")
-        .selectExpr("*", "slice(_run, _offset + 1, _step + 1) AS _edges")
-        .selectExpr("*", f"1 + floor(least({spread('_edges')} / {STRETCH_WIDTH}D, {MOST_BOXES - 1})) AS _parts")
+        runs.selectExpr("*", f"1 + floor(least({width} / {STRETCH_WIDTH}D, {MOST_BOXES - 1})) AS _parts")
         .selectExpr("*", "explode(sequence(1, _parts)) AS _part")
-        .withColumns({"geom": G.line("_edges", "geom.srid"), "stretch_no": F.expr("_start + _offset"), "box": box})
+        .withColumns({"_xs": _part_extent("x"), "_ys": _part_extent("y"), "geom": G.line("_path", "geom.srid")})
+        .withColumn("box", G.box("array_min(_xs)", "array_min(_ys)", "array_max(_xs)", "array_max(_ys)"))
         .select(*lines.columns, "stretch_no", "box")
     )
 

@@ -57,8 +57,7 @@ class ZoneIndex:
                 f"{grid.cell_key('_cut.shift', '_cut.i', '_cut.j')} AS _cell",
             )
         )
-        extremes = {edge: F.expr(f"coalesce({edge[1:]}(_zone_box.{edge}), 0D)") for edge in G.BOX_FIELDS}
-        rows, seen = checkpoint_sized(cells, levels=grid.levels_in_use("_level"), **extremes)
+        rows, seen = checkpoint_sized(cells, levels=grid.levels_in_use("_level"), **G.envelope("_zone_box"))
         envelope = F.struct(*(F.lit(seen[edge]).alias(edge) for edge in G.BOX_FIELDS))
         return _Patches(rows, grid.shifts_of(seen["levels"]), seen["size"], envelope)
 

@@ -132,10 +132,9 @@ def fill_heights(buildings: DataFrame, radius: float = 10.0) -> DataFrame:
     )
 
 
-def window_totals(windows: DataFrame, stored: DataFrame) -> DataFrame:
+def window_totals(windows: DataFrame, stored: DataFrame, cell_size: float = 512.0) -> DataFrame:
     """Per window (`fid`, `box`): the stored buildings whose bounding box meets it, and the tallest."""
-    corners = ("xmin", "ymin", "xmax", "ymax")
-    boxes = stored.select(valid_height().alias("height"), *corners)
-    pairs = box_join(Boxed(boxes, G.box(*corners), 512.0), Boxed(windows, F.col("box"), 512.0))
+    boxes = stored.select(valid_height().alias("height"), G.box(*G.BOX_FIELDS).alias("box"))
+    pairs = box_join(Boxed(boxes, "box", cell_size), Boxed(windows, "box", cell_size))
     totals = pairs.groupBy("fid").agg(F.expr("count(*) AS building_count"), F.expr("max(height) AS max_height"))
     return windows.select("fid").join(totals, "fid", "left").fillna({"building_count": 0})

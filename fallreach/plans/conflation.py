@@ -53,8 +53,9 @@ def listed_lines(tile_lines: DataFrame, manifest: DataFrame, location: str = STU
 def detected_footprints(lines: DataFrame) -> DataFrame:
     """The good lines as an EPSG:3857 layer keyed by line, with `height` and `confidence` if known."""
     good = reproject(parse_footprints(lines).where("fault IS NULL"), WEB_MERCATOR)
-    known = (F.nullif(F.greatest(numeric_property(name), F.lit(0.0)), F.lit(0.0)).alias(name) for name in ("height", "confidence"))
-    return good.select(F.expr("line_id AS id"), *known, "geom")
+    values = {name: numeric_property(name) for name in ("height", "confidence")}
+    known = (F.when(F.col(name) > 0, F.col(name)).alias(name) for name in values)
+    return good.withColumns(values).select(F.expr("line_id AS id"), *known, "geom")
 
 
 def add_detected(merged: DataFrame, lines: DataFrame, zones: DataFrame, city: str) -> DataFrame:

@@ -35,17 +35,16 @@ def best_matches(buildings: DataFrame, footprints: DataFrame, least_iou: float =
     """Each building's best footprint by intersection over union, ties to the lowest `ogc_fid`.
 
     Besides `iou` and both heights, a match has the ratio of the two areas and the step `dx`, `dy`
-    from the footprint's centroid to the building's.
+    from the footprint's centroid `x`, `y` to the building's.
     """
-    outlines = distinct_outlines(footprints, F.expr("min(ogc_fid) AS ogc_fid"), F.expr("min_by(height, ogc_fid) AS height"))
-    right = with_centroid(reproject(outlines, G.WEB_MERCATOR)).selectExpr(
-        "ogc_fid", "height AS footprint_height", "centroid_x AS x", "centroid_y AS y", "area", "geom"
-    )
+    lowest = F.expr("min(ogc_fid) AS ogc_fid"), F.expr("min_by(height, ogc_fid) AS footprint_height")
+    outlines = with_centroid(reproject(distinct_outlines(footprints, *lowest), G.WEB_MERCATOR))
+    right = outlines.withColumnsRenamed({"centroid_x": "x", "centroid_y": "y"})
     left = with_centroid(buildings.selectExpr("id AS building_id", "height AS building_height", "geom"))
     pairs = overlapping_pairs(left, right).selectExpr(
         "building_id",
         "ogc_fid",
-        "common_area / (area + other_area - common_area) AS iou",
+        "least(common_area / (area + other_area - common_area), 1D) AS iou",
         "building_height",
         "footprint_height",
         "other_area / area AS area_ratio",
@@ -53,7 +52,7 @@ def best_matches(buildings: DataFrame, footprints: DataFrame, least_iou: float =
         "centroid_y - y AS dy",
         "x",
         "y",
-    ).withColumn("iou", F.least("iou", F.lit(1.0)))
+    )
     good = pairs.where(rounded("iou") >= least_iou)
     return top_k(good, ["building_id"], [rounded("iou").desc(), "ogc_fid"], 1).drop("rank")
 

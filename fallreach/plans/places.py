@@ -134,7 +134,8 @@ def select_assembly_sites(
     A pick lowers only the gains of candidates within twice the radius, so one count of the gains
     yields picks until the next best candidate is that near to one of them.
     """
-    candidates = open_spaces(places).groupBy(F.expr("x AS site_x"), F.expr("y AS site_y")).agg(F.min(PLACE).alias(PLACE))
+    spots = open_spaces(places).groupBy(F.expr("x AS site_x"), F.expr("y AS site_y"))
+    candidates = spots.agg(F.min(PLACE).alias(PLACE))
     pairs = box_join(
         Boxed(centroids(buildings).groupBy("x", "y").count(), G.box_around("x", "y"), radius),
         Boxed(candidates, G.box_around("site_x", "site_y", radius), radius),

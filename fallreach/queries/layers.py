@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.functions import well_known
 from fallreach.functions.outlines import simplified
+from fallreach.functions.well_known import geometry_type
 from fallreach.operators.shapes import reproject
 from fallreach.plans import quality
 from fallreach.plans.buildings import window_totals
@@ -15,7 +15,7 @@ from fallreach.plans.exposure import Exposure, blocked_lines, prune_points
 from fallreach.plans.roads import filter_roads
 from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, report_zones, select_zones
 from fallreach.session import checkpoint, checkpoint_observed, concurrently, fresh_folder
-from fallreach.sources import geojson, window_store
+from fallreach.sources import exchange, geojson, window_store
 from fallreach.sources.layers import LayerExistsError, fresh_layer
 from fallreach.sources.places import clean_places
 from fallreach.sources.tables import COORDINATE_SYSTEMS, LAYER_KEYS, Tables
@@ -93,25 +93,20 @@ def building_window_reads(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Tables(spark, folder), fresh_layer(spark, "buildings-by-location")
     window_store.write_by_location(tables.scan("buildings"), store)
     districts = reproject(select_zones(tables.zones, admin_level=DISTRICT), G.WEB_MERCATOR)
-    windows, envelope = checkpoint_observed(
-        districts.where(G.has_geometry()).select("fid", G.bounds().alias("box")),
-        **{edge: F.expr(f"coalesce({edge[1:]}(box.{edge}), 0D)") for edge in ("xmin", "ymin", "xmax", "ymax")},
-    )
+    windows = districts.where(G.has_geometry()).select("fid", G.bounds().alias("box"))
+    windows, envelope = checkpoint_observed(windows, **G.envelope("box"))
     return window_totals(windows, window_store.read_window(store, **envelope))
 
 
 def geometry_exchange_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Store the footprints as well-known text and binary, and check that both read back exactly."""
-    encoded = Tables(spark, folder).buildings.select(
-        "id", well_known.to_wkt().alias("wkt"), well_known.to_wkb("geom").alias("wkb"), F.xxhash64("geom.coords").alias("digest")
-    )
-    decoded = fresh_layer(spark, "exchange").replace(encoded).withColumns(
-        {"geom": well_known.from_wkt("wkt", G.WEB_MERCATOR), "twin": well_known.from_wkb("wkb", G.WEB_MERCATOR)}
-    )
-    intact = F.expr("geom <=> twin AND xxhash64(geom.coords) = digest")
-    vertex_count = F.when(intact, F.array_size(G.vertices())).otherwise(F.raise_error("a shape did not read back"))
-    return decoded.select(
-        "id", well_known.geometry_type().alias("geometry_type"), F.hex("wkb").alias("wkb_hex"), "wkt", vertex_count.alias("vertex_count")
+    stored = fresh_layer(spark, "exchange").replace(exchange.encode_layer(Tables(spark, folder).buildings))
+    return exchange.decode_layer(stored, G.WEB_MERCATOR).select(
+        "id",
+        geometry_type().alias("geometry_type"),
+        F.hex("wkb").alias("wkb_hex"),
+        "wkt",
+        F.array_size(G.vertices()).alias("vertex_count"),
     )
 
 

@@ -6,48 +6,40 @@ from fallreach.session import fresh_folder
 from fallreach.sources.tables import Tables
 from fallreach.streaming.edits import ExposureAlerts, HeightJumps, ZoneBuildingStock
 from fallreach.streaming.footprints import FootprintTiles
-from fallreach.streaming.jobs import replay
 from fallreach.streaming.zone_counts import EditActivity, PlaceZoneCounts
 
 
-def _edit_feed(tables: Tables) -> DataFrame:
-    return replay(tables, "building_edits", "published_at", "edit_id")
-
-
 def stream_footprint_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Load footprint lines as they arrive, flag them and keep totals per file."""
     tables = Tables(spark, folder)
-    job = FootprintTiles(tables.manifest, tables.buildings, fresh_folder(spark, "footprint-tiles"))
-    return job.catch_up(replay(tables, "tile_lines", "line_id"))
+    return FootprintTiles(tables.manifest, tables.buildings, fresh_folder(spark, "footprint-tiles")).replay(tables)
 
 
 def stream_place_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live count of distinct places per neighbourhood."""
     tables = Tables(spark, folder)
-    job = PlaceZoneCounts(tables.zones, fresh_folder(spark, "place-counts"))
-    return job.catch_up(replay(tables, "places", "date_refreshed", "fsq_place_id"))
+    return PlaceZoneCounts(tables.zones, fresh_folder(spark, "place-counts")).replay(tables)
 
 
 def stream_exposure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever an edit leaves a tall building very close to a road."""
     tables = Tables(spark, folder)
-    return ExposureAlerts(tables.roads, fresh_folder(spark, "alerts")).catch_up(_edit_feed(tables))
+    return ExposureAlerts(tables.roads, fresh_folder(spark, "alerts")).replay(tables)
 
 
 def stream_zone_building_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each neighbourhood's building count and mean height current under edits."""
     tables = Tables(spark, folder)
-    job = ZoneBuildingStock(tables.zones, tables.buildings, fresh_folder(spark, "building-stock"))
-    return job.catch_up(_edit_feed(tables))
+    return ZoneBuildingStock(tables.zones, tables.buildings, fresh_folder(spark, "building-stock")).replay(tables)
 
 
 def stream_edit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Count the map edits per district and day."""
     tables = Tables(spark, folder)
-    return EditActivity(tables.zones, fresh_folder(spark, "activity")).catch_up(_edit_feed(tables))
+    return EditActivity(tables.zones, fresh_folder(spark, "activity")).replay(tables)
 
 
 def stream_height_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Spot the edits that double or halve a building's height, in whatever order they arrive."""
     tables = Tables(spark, folder)
-    return HeightJumps(tables.buildings, fresh_folder(spark, "jumps")).catch_up(_edit_feed(tables))
+    return HeightJumps(tables.buildings, fresh_folder(spark, "jumps")).replay(tables)

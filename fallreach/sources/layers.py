@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fallreach.operators.shapes import set_crs
+from fallreach.functions.well_known import from_wkb, from_wkt
+from fallreach.operators.shapes import set_crs, with_value
 from fallreach.session import fresh_folder
 from fallreach.sources import files
 
@@ -145,9 +146,15 @@ def read_layer(
 ) -> DataFrame:
     """Read a stored layer or plain Parquet files, naming the key `id` and the shape `geom`.
 
-    `srid`, if given, overrides the stored coordinate system label.
+    `srid`, if given, overrides the stored coordinate system label. It is required if the shapes are
+    stored as well-known text or binary, as in GeoParquet files and database exports.
     """
     layer = Layer(spark, source)
     rows = layer.read() if layer.exists() else spark.read.parquet(source)
     rows = rows.withColumnsRenamed({geom_col: "geom", id_col: "id"})
-    return rows if srid is None else set_crs(rows, srid)
+    decode = {"string": from_wkt, "binary": from_wkb}.get(dict(rows.dtypes).get("geom"))
+    if decode is None:
+        return rows if srid is None else set_crs(rows, srid)
+    if srid is None:
+        raise ValueError(f"give the srid of the encoded shapes in {source}")
+    return with_value(rows, "geom", decode("geom", srid))

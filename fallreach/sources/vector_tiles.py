@@ -19,6 +19,9 @@ WORLD_WIDTH = 2 * math.pi * G.EARTH_RADIUS
 # A tile's layer with more features than this is encoded in several parts, by several tasks.
 FEATURES_PER_PART = 50_000
 
+# Values are rounded, so that unchanged data gives tiles that are equal byte for byte.
+VALUE_DECIMALS = 3
+
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
 _SCHEMA = "zoom bigint, tile_x bigint, tile_y bigint, layer string, part bigint, features bigint, data binary"
 
@@ -38,7 +41,7 @@ def _at_zooms(layer: TileLayer) -> DataFrame:
         F.lit(layer.name).alias("layer"),
         F.lit(layer.value).alias("key"),
         "id",
-        F.col(layer.value).cast("double").alias("value"),
+        F.round(F.col(layer.value).cast("double"), VALUE_DECIMALS).alias("value"),
         "geom",
         G.bounds().alias("box"),
         F.expr(f"sequence({layer.min_zoom}, {layer.max_zoom}) AS zooms"),

@@ -22,6 +22,8 @@ JUMP_FACTOR = 2.0
 class ExposureAlerts(StreamJob):
     """Raise an alert, once, for each edit that leaves a tall building very close to a road."""
 
+    table = "building_edits"
+
     def __init__(self, roads: DataFrame, folder: str, least_ratio: float = ALERT_RATIO):
         super().__init__(roads.sparkSession, folder)
         self._alerts = self.layer("alerts")
@@ -49,6 +51,8 @@ class ZoneBuildingStock(StreamJob):
     stored zones and height rather than adjusted, so no rounding error builds up.
     """
 
+    table = "building_edits"
+
     def __init__(self, zones: DataFrame, buildings: DataFrame, folder: str):
         super().__init__(zones.sparkSession, folder)
         self._stock = KeyedLayer(self.layer("stock"), ["id"], EDIT_ORDER)
@@ -89,6 +93,8 @@ class HeightJumps(StreamJob):
     that a batch touches are judged again from theirs.
     """
 
+    table = "building_edits"
+
     def __init__(self, buildings: DataFrame, folder: str, factor: float = JUMP_FACTOR):
         super().__init__(buildings.sparkSession, folder)
         self._readings, self._suspects = self.layer("readings"), self.layer("suspects")

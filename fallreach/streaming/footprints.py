@@ -19,6 +19,8 @@ class FootprintTiles(StreamJob):
     Good lines go to the layer `footprints` and bad ones to `rejected`.
     """
 
+    table = "tile_lines"
+
     def __init__(self, manifest: DataFrame, buildings: DataFrame, folder: str, location: str = STUDY_LOCATION):
         super().__init__(manifest.sparkSession, folder)
         self.footprints, self.rejected = self.layer("footprints"), self.layer("rejected")
@@ -29,14 +31,24 @@ class FootprintTiles(StreamJob):
         parsed = parse_footprints(join_lookup(feed, self._urls, ["url"]))
         return sorted_out(reproject(parsed, G.WEB_MERCATOR), "line_id AS id")
 
+    def _totals_after(self, good: DataFrame, bad: DataFrame) -> DataFrame:
+        lines = good.unionByName(bad, allowMissingColumns=True)
+        parts = lines.select(
+            "url",
+            F.expr("bigint(fault IS NULL) AS footprints"),
+            F.expr("bigint(fault IS NOT NULL) AS rejected"),
+            F.expr("bigint(osm IS TRUE) AS mapped"),
+            F.coalesce(G.area(), F.lit(0.0)).alias("total_area"),
+        )
+        if self._totals.exists():
+            parts = parts.union(self._totals.read())
+        return parts.groupBy("url").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
     def store(self, batch: DataFrame, number: int) -> None:
         lines = checkpoint(batch)
         good = checkpoint(flag_overlap(lines.where("fault IS NULL").select("id", "url", "geom"), self._mapped))
         bad = lines.where("fault IS NOT NULL").drop("geom")
-        parts = good.select("url", F.expr("1L AS footprints"), F.expr("0L AS rejected"), F.expr("bigint(osm) AS mapped"), G.area().alias("total_area"))
-        parts = parts.union(bad.selectExpr("url", "0L", "1L", "0L", "0D"))
-        parts = parts.union(self._totals.read()) if self._totals.exists() else parts
-        totals = parts.groupBy("url").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        totals = self._totals_after(good, bad)
         concurrently(
             self.spark,
             lambda: self.footprints.write(good, "append", str(number)),

@@ -6,25 +6,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fallreach.session import fresh_folder
 from fallreach.sources import files
 from fallreach.sources.layers import Layer
 from fallreach.sources.tables import BYTES_PER_SPLIT, BYTES_WORTH_A_TASK, SCHEMAS, Tables
 
+# The columns by which the rows of a stored table are taken to have arrived.
+ARRIVAL_ORDER = {
+    "building_edits": ("published_at", "edit_id"),
+    "places": ("date_refreshed", "fsq_place_id"),
+    "tile_lines": ("line_id",),
+}
 
-def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder`, with the declared schema of `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def replay(tables: Tables, table: str, *order: str, batches: int = 3) -> DataFrame:
-    """Stream a whole stored table in several batches, each a share of it by the `order` columns."""
-    spark, folder = tables.spark, fresh_folder(tables.spark, f"{table}-feed")
-    size = files.total_bytes(spark, tables.path(table)) / batches
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_WORTH_A_TASK))
-    files_per_batch = max(busy, math.ceil(size / BYTES_PER_SPLIT), 1)
-    tables.scan(table).repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
-    return read_feed(spark, table, folder, files_per_batch)
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -34,6 +27,7 @@ class StreamJob(ABC):
     with its batch and a layer skips labels that it has, so no row is lost or doubled.
     """
 
+    table: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,6 +37,11 @@ class StreamJob(ABC):
         """One of the job's stored layers."""
         return Layer(self.spark, f"{self.folder}/{name}")
 
+    def read_feed(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
+        """Stream the Parquet files that arrive in a folder, with the declared schema of `table`."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.table])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -55,13 +54,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job, or continue it where it stopped; `trigger` is as in `writeStream`."""
+    def start(self, feed: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job, or continue it where it stopped; `trigger` is as in `writeStream`.
+
+        A job keeps the `state_partitions` of its first start, by default the session's number of
+        shuffle partitions.
+        """
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
-
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(feed, availableNow=True).awaitTermination()
+        self.start(feed, state_partitions, availableNow=True).awaitTermination()
         return self.result()
+
+    def replay(self, tables: Tables, batches: int = 3) -> DataFrame:
+        """Feed the job its whole stored table, in several batches by order of arrival."""
+        folder = f"{self.folder}/replayed"
+        batch_bytes = files.total_bytes(self.spark, tables.path(self.table)) / batches
+        busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / BYTES_WORTH_A_TASK))
+        tasks = max(busy, math.ceil(batch_bytes / BYTES_PER_SPLIT), 1)
+        tables.scan(self.table).repartitionByRange(batches * tasks, *ARRIVAL_ORDER[self.table]).write.parquet(folder)
+        return self.catch_up(self.read_feed(folder, tasks), batches * tasks)

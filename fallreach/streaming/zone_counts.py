@@ -17,10 +17,8 @@ from fallreach.sources.keyed_layers import KeyedLayer
 from fallreach.sources.places import identified_places
 from fallreach.streaming.jobs import StreamJob
 
-_DAY = 24 * 3600 * 10**6
-
-# An edit is late if it is published more than this many microseconds after it was made.
-LATE_AFTER = _DAY
+# An edit is late if it is published more than this many hours after it was made.
+LATE_AFTER_HOURS = 24
 
 
 class _ZoneCounts(StreamJob):
@@ -44,6 +42,7 @@ class _ZoneCounts(StreamJob):
 class PlaceZoneCounts(_ZoneCounts):
     """Distinct and closed places per neighbourhood, from a feed of raw place records."""
 
+    table = "places"
     keys = ("fid",)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -63,14 +62,16 @@ class PlaceZoneCounts(_ZoneCounts):
 class EditActivity(_ZoneCounts):
     """Edits, edited buildings and editors per district and UTC day; late edits are counted apart."""
 
+    table = "building_edits"
     keys = ("fid", "edit_day")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         subjects = {"edits": "edit_id", "building_count": "building_id", "editors": "editor_id"}
         timely = ", ".join(f"struct('{fact}' AS fact, {subject} AS subject)" for fact, subject in subjects.items())
-        facts = f"""if(unix_micros(published_at) - unix_micros(edited_at) > {LATE_AFTER},
-            array(struct('late_edits' AS fact, edit_id AS subject)), array({timely})) AS facts"""
-        day = f"date_from_unix_date(int((unix_micros(edited_at) - pmod(unix_micros(edited_at), {_DAY})) DIV {_DAY})) AS edit_day"
-        located = zone_index(self._zones, DISTRICT).locate(centroids(feed, F.expr(day), F.expr(facts)))
+        is_late = f"unix_micros(published_at) - unix_micros(edited_at) > {LATE_AFTER_HOURS} * 3600000000"
+        facts = F.expr(f"if({is_late}, array(struct('late_edits' AS fact, edit_id AS subject)), array({timely}))")
+        utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400)))")
+        edits = centroids(feed, utc_day.alias("edit_day"), facts.alias("facts"))
+        located = zone_index(self._zones, DISTRICT).locate(edits)
         counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in (*subjects, "late_edits"))
         return located.selectExpr(*self.keys, "inline(facts)").dropDuplicates().groupBy(*self.keys).agg(*counts)

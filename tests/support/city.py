@@ -249,9 +249,13 @@ class City:
         for building in self.cut.buildings:
             met = estimates.meeting(building.shape.mapped(to_lonlat))
             height = min(met, key=lambda footprint: footprint.ogc_fid, default=building).height
-            rows.append(Record(source="base", source_id=building.id, id=building.id, height=height, shape=building.shape))
+            rows.append(
+                Record(source="base", source_id=building.id, id=building.id, height=height, shape=building.shape)
+            )
         for new in (footprint for footprint in self.cut.heights if not self.cut.built.meeting(footprint.shape)):
-            rows.append(Record(source="heights", source_id=new.ogc_fid, id=-1 - len(rows), height=new.height, shape=new.shape))
+            rows.append(
+                Record(source="heights", source_id=new.ogc_fid, id=-1 - len(rows), height=new.height, shape=new.shape)
+            )
         return replace(self.cut, buildings=rows)
 
     @cached_property

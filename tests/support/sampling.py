@@ -28,6 +28,8 @@ def in_reach(buildings, x, y, needs_height=False):
         if valid(building.height) or not needs_height:
             radius = building.height if valid(building.height) else 0
             west, south, east, north = building.shape.box
-            close = ~reached & (x >= west - radius) & (x <= east + radius) & (y >= south - radius) & (y <= north + radius)
+            close = ~reached & (x >= west - radius) & (x <= east + radius) & (y >= south - radius) & (
+                y <= north + radius
+            )
             reached[close] = within(building.shape, x[close], y[close], radius)
     return reached

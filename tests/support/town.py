@@ -70,8 +70,14 @@ def _roads(chance):
         for step in range(BLOCKS):
             for axis in (1, -1):
                 bend = chance.choice([0, 0, 3.5, -2.75])
-                path = [(step * BLOCK, line * BLOCK), (step * BLOCK + 50, line * BLOCK + bend), (step * BLOCK + 100, line * BLOCK)]
-                kind = "primary" if line == 1 else chance.choice(["residential"] * 6 + ["footway", "Footway", "service"])
+                path = [
+                    (step * BLOCK, line * BLOCK),
+                    (step * BLOCK + 50, line * BLOCK + bend),
+                    (step * BLOCK + 100, line * BLOCK),
+                ]
+                kind = "primary" if line == 1 else chance.choice(
+                    ["residential"] * 6 + ["footway", "Footway", "service"]
+                )
                 name = chance.choice(["Irmak Sokak", " IRMAK  sokak\t", "İnci Yolu", "ınci yolu", ""])
                 streets.append((10 * line + axis, "highway", kind, 0, 0, name, Shape.line(*(p[::axis] for p in path))))
     stub = Shape.line((20, 310), (80, 310))
@@ -103,7 +109,13 @@ def _roads(chance):
 
 
 def _outlines(chance):
-    plots = [(i * BLOCK + dx, j * BLOCK + dy) for i in range(BLOCKS) for j in range(BLOCKS) for dx in (4, 38, 72) for dy in (4, 30, 74)]
+    plots = [
+        (i * BLOCK + dx, j * BLOCK + dy)
+        for i in range(BLOCKS)
+        for j in range(BLOCKS)
+        for dx in (4, 38, 72)
+        for dy in (4, 30, 74)
+    ]
     houses = [_house(chance, x, y) for x, y in plots if chance.random() < 0.6]
     terrace = [box(610 + 10 * n, 104, 620 + 10 * n, 116) for n in range(9)]
     odd = [
@@ -150,9 +162,14 @@ def _height_footprints(chance, outlines, buildings):
             estimate = round(0.8 * (height or 7) + chance.uniform(0, 3), 2) if (height or 0) < 100 else 30.0
             rows.append((chance.choice([estimate] * 9 + [None, -1.0, 0.0, 150.0]), _seen(chance, shape)))
     strays = [_house(chance, 10 + 45 * n, -40) for n in range(12)]
-    rows += [(15.0, shape) for shape in [*strays, *strays[:1] * 8, box(-53, 217, -48, 222), box(9e4, 9e4, 9e4 + 9, 9e4 + 9), None]]
+    rows += [
+        (15.0, shape)
+        for shape in [*strays, *strays[:1] * 8, box(-53, 217, -48, 222), box(9e4, 9e4, 9e4 + 9, 9e4 + 9), None]
+    ]
     chance.shuffle(rows)
-    return [(n + 1, height, _lonlat(shape, chance.choice([0, 0, None, 4326]))) for n, (height, shape) in enumerate(rows)]
+    return [
+        (n + 1, height, _lonlat(shape, chance.choice([0, 0, None, 4326]))) for n, (height, shape) in enumerate(rows)
+    ]
 
 
 def _zones(chance):
@@ -168,7 +185,10 @@ def _zones(chance):
     enclave = ring(40, 40, 90, 90)
     quarters[0] = Shape([[quarters[0].rings[0], enclave], [ring(900, 880, 990, 990)]])
     quarters += [Shape([[enclave]]), cell(0, 480, 2400, 640), box(100, 100, 260, 220), box(2000, -900, 2200, -700)]
-    zones = [(f"Mahalle {n}", 10, chance.choice([None, 0.0, *map(float, range(100, 900, 70))]), shape) for n, shape in enumerate(quarters)]
+    zones = [
+        (f"Mahalle {n}", 10, chance.choice([None, 0.0, *map(float, range(100, 900, 70))]), shape)
+        for n, shape in enumerate(quarters)
+    ]
     city = star(300, 300, 420, 400, dent=0.97)
     zones += [
         (None, 10, 50.0, polygon((0, 55), (80, 55), (30, 55))),
@@ -197,19 +217,33 @@ def _edits(chance, buildings):
         kind = chance.choice(["create", "modify", "modify", "Delete", "delete"])
         shape = chance.choice([_house(chance, chance.randint(0, SIDE), chance.randint(0, SIDE))] * 9 + [None])
         state = ("house", chance.choice([None, -1.0, math.nan, 6.0, 12.0, 18.0, 24.0, 120.0]), _flat(shape))
-        rows.append((edit_id, building, kind, chance.randint(1, 4), made, published, *((None,) * 3 if kind == "delete" else state)))
+        rows.append(
+            (
+                edit_id,
+                building,
+                kind,
+                chance.randint(1, 4),
+                made,
+                published,
+                *((None,) * 3 if kind == "delete" else state),
+            )
+        )
     return rows + chance.sample(rows, 25)
 
 
 def feature(coordinates, kind="Polygon", **properties):
-    return json.dumps({"type": "Feature", "properties": properties, "geometry": {"type": kind, "coordinates": coordinates}})
+    return json.dumps(
+        {"type": "Feature", "properties": properties, "geometry": {"type": kind, "coordinates": coordinates}}
+    )
 
 
 def _tile_lines(chance, outlines):
     def detected(shape, **changes):
         members = shape.mapped(in_degrees).members
         properties = {"height": chance.choice([-1, 0, 9.5, 12, "12", None]), "confidence": chance.random(), **changes}
-        return feature(members[0], **properties) if len(members) == 1 else feature(members, "MultiPolygon", **properties)
+        return feature(members[0], **properties) if len(members) == 1 else feature(
+            members, "MultiPolygon", **properties
+        )
 
     lines = [detected(_seen(chance, shape)) for shape in outlines if chance.random() < 0.8]
     lines += [detected(_house(chance, 5 + 16 * n, 612)) for n in range(30)]
@@ -234,18 +268,24 @@ def _tile_lines(chance, outlines):
 def _manifest():
     listed = {"a": "Turkey", "b,1": "Turkey", "c": "Turkey", "absent": "Turkey", "foreign": "Turkey "}
     rows = [(f"https://tiles.example/{name}.geojsonl", location, date(2024, 5, 1)) for name, location in listed.items()]
-    return [*rows, rows[0], (rows[2][0], 'Oskaria, "Republic" of', None), (None, "Turkey", None), (rows[4][0], None, None)]
+    return [
+        *rows, rows[0], (rows[2][0], 'Oskaria, "Republic" of', None), (None, "Turkey", None), (rows[4][0], None, None)
+    ]
 
 
 def _places(chance):
     labels = ["Outdoors > Park", "Food > Eatery > Grill", "Food > Bakery", "Shops", "outdoors > Pond", None]
     records = []
     for n in range(260):
-        longitude, latitude = in_degrees(*((250, 250) if n % 9 == 0 else (chance.uniform(-80, 700), chance.uniform(-80, 700))))
+        longitude, latitude = in_degrees(
+            *((250, 250) if n % 9 == 0 else (chance.uniform(-80, 700), chance.uniform(-80, 700)))
+        )
         records.append(
             {
                 "fsq_place_id": chance.choice([f"p{n}"] * 8 + [f"p{n // 2}", f"Ü{n}", "", None]),
-                "name": chance.choice(["Işık Fırın", " IŞIK  FIRIN", "Çay Evi", "", " ", None, f"It's \"no.\"\n{n} \U0001f375"]),
+                "name": chance.choice(
+                    ["Işık Fırın", " IŞIK  FIRIN", "Çay Evi", "", " ", None, f"It's \"no.\"\n{n} \U0001f375"]
+                ),
                 "latitude": latitude,
                 "longitude": longitude,
                 "address": chance.choice(["", " ", None, "1 Örnek Sokak"]),
@@ -253,15 +293,36 @@ def _places(chance):
                 "date_refreshed": chance.choice([None, date(2023, 1, 1), date(2024, 2, 2)]),
                 "date_closed": chance.choice([None] * 6 + [date(2022, 3, 3)]),
                 "fsq_category_ids": chance.choice([None, [], ["a", "a"]]),
-                "fsq_category_labels": chance.choice([None, *(chance.choices(labels, k=size) for size in (0, 1, 1, 2, 3))]),
+                "fsq_category_labels": chance.choice(
+                    [None, *(chance.choices(labels, k=size) for size in (0, 1, 1, 2, 3))]
+                ),
             }
         )
     landmarks = [(110, 95, "Health > Hospital"), (930, 910, "Health > Hospital"), (5000, 0, "Health > Hospital")]
-    landmarks += [(480, 510, "Safety > Fire Station"), (5, 190, "Safety > Fire Station"), (90_000, 40_000, "Outdoors > Park")]
+    landmarks += [
+        (480, 510, "Safety > Fire Station"), (5, 190, "Safety > Fire Station"), (90_000, 40_000, "Outdoors > Park")
+    ]
     for n, (x, y, label) in enumerate(landmarks):
         longitude, latitude = in_degrees(x, y)
-        records.append({"fsq_place_id": f"l{n}", "name": "Uzun " * 9000, "latitude": latitude, "longitude": longitude, "fsq_category_labels": [label]})
-    spots = [(None, 28.0), (math.nan, 28.0), (0.0, 28.0), (28.3, 39.4), (95.0, 28.0), (90.0, 180.0), (-33.25, -73.5), (STUDY_BOX.south, STUDY_BOX.east)]
+        records.append(
+            {
+                "fsq_place_id": f"l{n}",
+                "name": "Uzun " * 9000,
+                "latitude": latitude,
+                "longitude": longitude,
+                "fsq_category_labels": [label],
+            }
+        )
+    spots = [
+        (None, 28.0),
+        (math.nan, 28.0),
+        (0.0, 28.0),
+        (28.3, 39.4),
+        (95.0, 28.0),
+        (90.0, 180.0),
+        (-33.25, -73.5),
+        (STUDY_BOX.south, STUDY_BOX.east),
+    ]
     records += [{"fsq_place_id": f"s{n}", "latitude": spot[0], "longitude": spot[1]} for n, spot in enumerate(spots)]
     return [[record.get(name) for name in ATTRIBUTES] for record in records + records[:20]]
 
@@ -283,7 +344,9 @@ def write_town(folder: Path, seed: int = 1) -> Path:
         "admin_zones": ("fid bigint, name string, admin_level int, population double, geom shape", _zones(chance)),
         "road_segments": (f"{road}, geom shape", _roads(chance)),
         "buildings": (f"id bigint, {state}", buildings),
-        "height_footprints": ("ogc_fid bigint, height double, geom shape", _height_footprints(chance, outlines, buildings)),
+        "height_footprints": (
+            "ogc_fid bigint, height double, geom shape", _height_footprints(chance, outlines, buildings)
+        ),
         "building_edits": (f"{edit}, edited_at timestamp, published_at timestamp, {state}", _edits(chance, buildings)),
         "tile_manifest": ("url string, location string, upload_date date", _manifest()),
         "tile_lines": ("line_id bigint, url string, line string", _tile_lines(chance, outlines)),

@@ -15,10 +15,19 @@ def test_list_and_run_a_job(spark, city, tmp_path, capsys):
 
 def test_load_footprints_from_a_mirror(spark, city, tmp_path, capsys):
     # The manifest and its file, with one broken line, are made up for the test.
-    (tmp_path / "links.csv").write_text("Location,Key,Url\nOskaria,1,https://tiles.example/a\nOskaria,2,https://tiles.example/b\n")
+    (tmp_path / "links.csv").write_text(
+        "Location,Key,Url\nOskaria,1,https://tiles.example/a\nOskaria,2,https://tiles.example/b\n"
+    )
     (tmp_path / "a").write_text(f"{feature([ring(1, 1, 2, 2)])}\r\nbroken\r\n")
     options = {"--location": "Oskaria", "--buildings": city.folder / "buildings.parquet", "--output": tmp_path / "out"}
     mirror = ["--mirror", "https://tiles.example", str(tmp_path)]
-    main(["load-footprints", str(tmp_path / "links.csv"), *mirror, *(f"{name}={value}" for name, value in options.items())])
+    main(
+        [
+            "load-footprints",
+            str(tmp_path / "links.csv"),
+            *mirror,
+            *(f"{name}={value}" for name, value in options.items()),
+        ]
+    )
     assert capsys.readouterr().out == "1 footprints written, 1 lines rejected\n"
     assert read_layer(spark, str(tmp_path / "out")).columns == ["id", "geom", "osm"]

@@ -63,7 +63,9 @@ def test_flag_mapped_footprints(run, city):
 
 
 def test_unmatched_footprints(run, city):
-    expected = [(f.ogc_fid, f.height, f.shape and f.shape.area) for f in city.heights if not city.built.meeting(f.shape)]
+    expected = [
+        (f.ogc_fid, f.height, f.shape and f.shape.area) for f in city.heights if not city.built.meeting(f.shape)
+    ]
     assert_same(run(jobs.unmatched_footprints), expected)
 
 

@@ -1,15 +1,19 @@
 """GeoJSON, well-known text and binary, vector tiles, and outline repair."""
 
+import struct
+
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import SparkRuntimeException
 
 from fallreach.functions import well_known
 from fallreach.plans.repair import repair_footprints
+from fallreach.sources.exchange import encode_layer
 from fallreach.sources.geojson import numeric_property, parse_footprints, with_verdicts
+from fallreach.sources.layers import read_layer
 from fallreach.sources.vector_tiles import WORLD_WIDTH, TileLayer, vector_tiles
 from tests.support.formats import read_tile, write_wkb
 from tests.support.planar import Shape
-from tests.support.rows import assert_same, box, frame, grouped, polygon, ring
+from tests.support.rows import box, frame, grouped, polygon, ring
 from tests.support.town import feature
 
 SQUARE = [list(corner) for corner in ring(1, 1, 2, 2)]
@@ -23,16 +27,28 @@ def with_corner(position):
 # These lines are made up for the test, and most are deliberately damaged.
 LINES = {
     "blank": [None, "", " \t "],
-    "bad_json": [GOOD[:-1], GOOD + "}", GOOD + " x", f"{GOOD},{GOOD}", GOOD * 2, f"[{GOOD}]", f"{GOOD}]", "null", "7", '"text"'],
-    "not_polygon": ["{}", '{"geometry": null}', '{"geometry": 5}', feature([SQUARE], "polygon"), feature([SQUARE], None)],
-    "bad_coordinates": [feature(shape) for shape in (None, [], [[]], SQUARE, [[SQUARE]], [SQUARE, []], [SQUARE[:2]], "x")],
+    "bad_json": [
+        GOOD[:-1], GOOD + "}", GOOD + " x", f"{GOOD},{GOOD}", GOOD * 2, f"[{GOOD}]", f"{GOOD}]", "null", "7", '"text"'
+    ],
+    "not_polygon": [
+        "{}", '{"geometry": null}', '{"geometry": 5}', feature([SQUARE], "polygon"), feature([SQUARE], None)
+    ],
+    "bad_coordinates": [
+        feature(shape) for shape in (None, [], [[]], SQUARE, [[SQUARE]], [SQUARE, []], [SQUARE[:2]], "x")
+    ],
     "self_crossing": [feature([[[0, 0], [2, 2], [2, 0], [0, 2]]]), feature([[[0, 0], [2, 0], [0, 2], [2, 2]]])],
     "open_ring": [feature([SQUARE[:3]]), feature([[SQUARE], [SQUARE[:-1]]], "MultiPolygon")],
-    "ok": [GOOD, f" {GOOD}\t", feature([[SQUARE]], "MultiPolygon"), feature([[SQUARE[0]] * 4]), GOOD.replace("{}", "[1]")],
+    "ok": [
+        GOOD, f" {GOOD}\t", feature([[SQUARE]], "MultiPolygon"), feature([[SQUARE[0]] * 4]), GOOD.replace("{}", "[1]")
+    ],
 }
-LINES["bad_json"] += [GOOD.replace('"', "'"), with_corner([float("nan"), 1]), GOOD.replace("[2, 1]", "[2, 1,]"), f"{GOOD},"]
+LINES["bad_json"] += [
+    GOOD.replace('"', "'"), with_corner([float("nan"), 1]), GOOD.replace("[2, 1]", "[2, 1,]"), f"{GOOD},"
+]
 LINES["not_polygon"] += ['{"geometry": "{\\"type\\": \\"Polygon\\"}"}', GOOD.replace("geometry", "Geometry")]
-LINES["bad_coordinates"] += map(with_corner, ([2], [], None, [2, None], ["2", 1], [2, True], [181, 1], [2, -90], [[2], 1]))
+LINES["bad_coordinates"] += map(
+    with_corner, ([2], [], None, [2, None], ["2", 1], [2, True], [181, 1], [2, -90], [[2], 1])
+)
 LINES["bad_coordinates"] += [feature([SQUARE], "MultiPolygon"), feature([[SQUARE[0], SQUARE[1], SQUARE[0]]])]
 LINES["ok"] += map(with_corner, ([2, 1, 30], [2, 1, None], [2, 1, "high"], [180, -89.9], [2e0, 1e-3]))
 
@@ -49,17 +65,30 @@ def test_only_json_numbers_are_numeric_properties(spark):
     assert [height for (height,) in parsed.select(numeric_property("height")).collect()] == [7, 2.5, *[None] * 5]
 
 
-def test_well_known_text_of_every_kind_reads_back(spark):
-    shapes = [Shape.line((1e-9, -2e7)), Shape.line((0.1, 0.2), (1 / 3, 4)), Shape([[ring(0, 0, 9, 9), ring(1, 1, 2, 2)]] * 2)]
-    texts = frame(spark, "geom shape", [(shape,) for shape in shapes]).withColumn("wkt", well_known.to_wkt())
-    assert [row.wkt.split(" (")[0] for row in texts.collect()] == ["POINT", "LINESTRING", "MULTIPOLYGON"]
-    assert texts.where(well_known.from_wkt("wkt", 3857) == F.col("geom")).count() == len(shapes)
+def test_every_kind_of_shape_reads_back_from_plain_files(spark, tmp_path):
+    yards = Shape([[ring(0, 0, 9, 9), ring(1, 1, 2, 2)]] * 2)
+    shapes = [Shape.line((1e-9, -2e7)), Shape.line((0.1, 0.2), (1 / 3, 4)), yards, None]
+    layer = frame(spark, "id bigint, geom shape", enumerate(shapes))
+    encode_layer(layer).write.parquet(str(tmp_path / "encoded"))
+    for form in ("wkt", "wkb"):
+        read = read_layer(spark, str(tmp_path / "encoded"), geom_col=form, srid=3857)
+        assert sorted(read.select(layer.columns).collect()) == layer.collect()
+    point, line, *_ = encode_layer(layer).collect()
+    assert point.wkb == struct.pack("<BIdd", 1, 1, 1e-9, -2e7)
+    assert line.wkt == "LINESTRING (0.1 0.2, 0.3333333333333333 4.0)"
+
+
+def test_unsupported_text_is_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="unsupported well-known text: POINT Z"):
+        spark.createDataFrame([("POINT Z (1 2 3)",)], "wkt string").select(well_known.from_wkt("wkt", 3857)).collect()
 
 
 def test_foreign_spellings_of_text_and_binary_are_read(spark):
     triangle = polygon((0, 0), (1, 0), (0.5, 10))
     rows = [("polygon( ( 0 0 ,+1  0,.5 1e1, 0 0 ) )", write_wkb(triangle, ">")), ("POLYGON EMPTY", None)]
-    read = spark.createDataFrame(rows, "wkt string, wkb binary").select(well_known.from_wkt("wkt", 3857), well_known.from_wkb("wkb", 3857))
+    read = spark.createDataFrame(rows, "wkt string, wkb binary").select(
+        well_known.from_wkt("wkt", 3857), well_known.from_wkb("wkb", 3857)
+    )
     assert [list(row.asDict(True).values()) for row in read.collect()] == [[triangle.stored()] * 2, [None] * 2]
 
 
@@ -73,9 +102,14 @@ def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
 
     columns = "id bigint, height double, geom shape"
     yard = Shape([[ring(100, 100, 400, 400)[::-1], ring(200, 200, 300, 300)], [ring(500, 100, 510, 110)]])
-    areas = [(1, 9.5, pixels(yard)), (2, None, pixels(box(4000, 900, 4400, 1000))), (3, 1.0, pixels(box(99, 99, 99.1, 99.1)))]
+    areas = [
+        (1, 9.5, pixels(yard)), (2, None, pixels(box(4000, 900, 4400, 1000))), (3, 1.0, pixels(box(99, 99, 99.1, 99.1)))
+    ]
     lines = [(2**40 + n, 2.0, pixels(Shape.line((100, 200), (300, 150 + n), (700, 900)))) for n in range(12)]
-    layers = [TileLayer(name, frame(spark, columns, rows), "height", 10, 10) for name, rows in (("areas", areas), ("lines", lines))]
+    layers = [
+        TileLayer(name, frame(spark, columns, rows), "height", 10, 10)
+        for name, rows in (("areas", areas), ("lines", lines))
+    ]
     parts = grouped(vector_tiles(layers, features_per_part=5).collect(), lambda row: (row.tile_x, row.tile_y))
     tiles = {tile: read_tile(b"".join(row.data for row in rows)) for tile, rows in parts.items()}
 
@@ -104,7 +138,9 @@ def test_repair_by_hand(spark):
         (0.5, box(140, 0, 144, 40), "kept", 160),
         (0.5, box(132, 18, 152, 22), "trimmed", 64),
     ]
-    footprints = frame(spark, "id bigint, confidence double, geom shape", [(n, *case[:2]) for n, case in enumerate(cases)])
+    footprints = frame(
+        spark, "id bigint, confidence double, geom shape", [(n, *case[:2]) for n, case in enumerate(cases)]
+    )
     repaired = sorted(repair_footprints(footprints).collect())
     assert [(row.status, row.area_after) for row in repaired] == [case[2:] for case in cases]
     assert Shape.of(repaired[6].geom).box == (50, 0, 60, 10)

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException, SparkRuntimeException
-from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import relations, spans
@@ -94,7 +93,9 @@ def test_inside_length(pairs):
 
 def test_spans_within_a_distance():
     road = Shape.line((-20, -3), (30, -3), (30, 5), (-20, 5))
-    found = call(spans.spans_within, [(road, box(0, 0, 10, 10), 5), (road, box(0, 0, 10, 10), 1), (road, box(0, 90, 1, 91), 9)])
+    found = call(
+        spans.spans_within, [(road, box(0, 0, 10, 10), 5), (road, box(0, 0, 10, 10), 1), (road, box(0, 90, 1, 91), 9)]
+    )
     assert [[tuple(span.values()) for span in row] for row in found] == [[(16, 34), (73, 93)], [(77, 89)], []]
 
 

@@ -43,7 +43,9 @@ def test_hex_resolution_rollup(run, city):
         for digits, cells in grouped(fine, lambda cell: f"{cell % 2**52:018o}"[: 3 + resolution]).items():
             name = f"8{resolution}{int(digits.ljust(18, '7'), 8):013x}"
             sums = [sum(point.ratio for point in fine[cell]) for cell in cells]
-            expected.append((name, resolution, len(cells), sum(len(fine[cell]) for cell in cells), sum(sums), max(sums)))
+            expected.append(
+                (name, resolution, len(cells), sum(len(fine[cell]) for cell in cells), sum(sums), max(sums))
+            )
     assert_same(run(jobs.hex_resolution_rollup), expected)
 
 
@@ -100,7 +102,9 @@ def test_exposure_heat_map(run, city):
 def test_exposure_clusters(run, city):
     exposed = Scan(point for point in city.clear if round(point.ratio, 6) >= 3)
     near = {
-        point.key: [other.key for other in exposed.near(point.shape, 31) if round(math.dist(point.at, other.at), 6) <= 30]
+        point.key: [
+            other.key for other in exposed.near(point.shape, 31) if round(math.dist(point.at, other.at), 6) <= 30
+        ]
         for point in exposed.rows
     }
     cores = {key for key in near if len(near[key]) >= 4}

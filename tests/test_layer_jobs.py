@@ -75,7 +75,9 @@ def test_layer_quality_report(run, city):
 
 def test_building_window_reads(run, city):
     windows = ((zone.fid, city.built.near(zone.shape)) for zone in city.level(6) if zone.shape)
-    expected = [(fid, len(seen), max((b.height for b in seen if valid(b.height)), default=None)) for fid, seen in windows]
+    expected = [
+        (fid, len(seen), max((b.height for b in seen if valid(b.height)), default=None)) for fid, seen in windows
+    ]
     assert_same(run(jobs.building_window_reads), expected)
 
 

@@ -33,7 +33,14 @@ def sloping_skyline(spark):
     for i, j in product(range(40), repeat=2):
         kind, scale = chance.choice([("house", 0.5), ("apartments", 1.5), (None, 1.0)])
         height = (4 + i / 2) * scale * chance.uniform(0.7, 1.3)
-        rows.append((40 * i + j, kind, chance.choice([height] * 20 + [None, -1.0, 999.0]), box(30 * i, 30 * j, 30 * i + 12, 30 * j + 9)))
+        rows.append(
+            (
+                40 * i + j,
+                kind,
+                chance.choice([height] * 20 + [None, -1.0, 999.0]),
+                box(30 * i, 30 * j, 30 * i + 12, 30 * j + 9),
+            )
+        )
     rows += [(-1, "house", 12.0, box(500, 15, 510, 25)), (-2, "house", 12.0, None)]
     return frame(spark, "id bigint, building_type string, height double, geom shape", rows)
 
@@ -62,13 +69,17 @@ def test_classify_building_use(run, city):
 def test_a_height_prediction_ignores_the_own_height(sloping_skyline, tmp_path):
     buildings, chosen = sloping_skyline, F.col("id") == -1
     altered = buildings.withColumn("height", F.when(chosen, 290.0).otherwise(F.col("height")))
-    first, second = (learning.predict_heights(rows, str(tmp_path / name)) for name, rows in (("a", buildings), ("b", altered)))
+    first, second = (
+        learning.predict_heights(rows, str(tmp_path / name)) for name, rows in (("a", buildings), ("b", altered))
+    )
     assert first.predictions.where(chosen).first()[2] == second.predictions.where(chosen).first()[2]
     share = error_against_the_median(first.predictions.collect())
     assert first.report["held_out_error"] / first.report["median_error"] == pytest.approx(share) and share <= 0.8
 
     unlabelled = learning.height_features(learning.height_inputs(buildings)).where("known_height IS NULL")
-    again = PipelineModel.load(str(tmp_path / "a")).transform(unlabelled).select("id", "known_height", F.exp("prediction"))
+    again = PipelineModel.load(str(tmp_path / "a")).transform(unlabelled).select(
+        "id", "known_height", F.exp("prediction")
+    )
     assert_same(first.predictions.where("known_height IS NULL").collect(), again.collect(), tolerance=0.006)
 
 

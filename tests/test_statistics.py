@@ -15,7 +15,9 @@ from tests.support.rows import assert_same, grouped, plan_of
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_scan_in_order_equals_a_plain_window(any_scale, keys):
-    rows = any_scale.range(500).selectExpr("id", "nullif(if(id % 3 > 0, 5, id % 11), 0) AS key", "nullif(id % 4, 0) AS v")
+    rows = any_scale.range(500).selectExpr(
+        "id", "nullif(if(id % 3 > 0, 5, id % 11), 0) AS key", "nullif(id % 4, 0) AS v"
+    )
     order = [F.desc("v"), "id"]
     found = scan_in_order(rows, keys, order, {"total": F.col("id")}, {"before": F.col("v")}, {"after": F.col("v")})
     window = Window.partitionBy(*keys).orderBy(*order)

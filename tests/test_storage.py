@@ -66,7 +66,9 @@ def test_merges_commute_repeat_and_compact(spark, tmp_path, monkeypatch):
 
 def test_places_are_filtered_in_the_scan_and_appended_under_new_ids(spark, tables, city, tmp_path):
     assert "GreaterThanOrEqual(latitude,35.71" in plan_of(places.clean_places(tables.places)).split("PushedFilters")[1]
-    counts = [places.ingest_places(spark, f"{city.folder}/pla*.parquet", places.STUDY_BOX, str(tmp_path)) for _ in range(2)]
+    counts = [
+        places.ingest_places(spark, f"{city.folder}/pla*.parquet", places.STUDY_BOX, str(tmp_path)) for _ in range(2)
+    ]
     stored = Layer(spark, tmp_path).read()
     assert counts == [len(city.clean_records)] * 2
     assert stored.select("id").distinct().count() == sum(counts)
@@ -87,7 +89,12 @@ def test_a_refused_database_write_fails_the_job(spark):
 
 
 def test_a_manifest_keeps_odd_text(spark, tmp_path):
-    rows = [(" a,\"b\"", "X, \"Y\"", date(2024, 1, 1)), ("", "X, \"Y\"", None), ("c", "X, \"Y\" ", None), (None, "X, \"Y\"", None)]
+    rows = [
+        (" a,\"b\"", "X, \"Y\"", date(2024, 1, 1)),
+        ("", "X, \"Y\"", None),
+        ("c", "X, \"Y\" ", None),
+        (None, "X, \"Y\"", None),
+    ]
     manifest = spark.createDataFrame(rows, "url string, location string, upload_date date")
     mirror = footprints.Mirror(str(tmp_path)).unpack(manifest, spark.createDataFrame([], "url string, line string"))
     assert footprints.select_manifest(spark, mirror.manifest, 'X, "Y"') == ["", ' a,"b"']
@@ -116,7 +123,9 @@ def test_a_footprint_load_survives_bad_files_and_a_stop(spark, tmp_path, monkeyp
 
 
 def test_a_window_read_opens_only_nearby_regions(spark, tmp_path):
-    shapes = [(n, box(40_000 * n, 16_380, 40_000 * n + 9, 16_390)) for n in range(6)] + [(6, box(0, 0, 2e5, 2e4)), (7, None)]
+    shapes = [
+        (n, box(40_000 * n, 16_380, 40_000 * n + 9, 16_390)) for n in range(6)
+    ] + [(6, box(0, 0, 2e5, 2e4)), (7, None)]
     store = Layer(spark, tmp_path)
     assert window_store.write_by_location(frame(spark, "id bigint, geom shape", shapes), store) == 8
     for far in tmp_path.glob("*/region_x=12/*/*.parquet"):
@@ -126,7 +135,9 @@ def test_a_window_read_opens_only_nearby_regions(spark, tmp_path):
 
 def test_a_city_run_fails_early(tables, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns height"):
-        CityRun(tables.zones, tables.roads, tables.buildings.drop("height"), tables.height_footprints, CITY, str(tmp_path))
+        CityRun(
+            tables.zones, tables.roads, tables.buildings.drop("height"), tables.height_footprints, CITY, str(tmp_path)
+        )
     with pytest.raises(ValueError, match="no zone is named"):
         CityRun.of(tables, "Atlantis", str(tmp_path)).run()
     assert not list(tmp_path.iterdir())
@@ -138,7 +149,9 @@ def test_a_city_run_continues_after_a_stop_and_never_doubles(tables, city, tmp_p
         CityRun.of(tables, CITY, str(tmp_path)).run()
     resumed, repeated = (CityRun.of(tables, CITY, str(tmp_path)) for _ in range(2))
     for run in (resumed, repeated):
-        assert_same(run.run().select("fid", "calc").collect(), [(row.fid, row.calc) for row in city.merged.report.values()])
+        assert_same(
+            run.run().select("fid", "calc").collect(), [(row.fid, row.calc) for row in city.merged.report.values()]
+        )
     assert resumed.row_counts == repeated.row_counts
     assert resumed.row_counts["unobstructed_points"] == len(city.merged.clear)
     assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == len(resumed.row_counts)

@@ -10,7 +10,6 @@ from fallreach.queries import streams as jobs
 from fallreach.sources.tables import Tables
 from fallreach.streaming.edits import ExposureAlerts, HeightJumps, ZoneBuildingStock
 from fallreach.streaming.footprints import FootprintTiles
-from fallreach.streaming.jobs import read_feed
 from fallreach.streaming.zone_counts import EditActivity, PlaceZoneCounts
 from tests.support.city import reached_roads, valid
 from tests.support.planar import Scan
@@ -84,17 +83,17 @@ def test_replayed_stream(run, city, job, expected):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "inputs", "table", "expected"),
+    ("job_class", "inputs", "expected"),
     [
-        (FootprintTiles, ["manifest", "buildings"], "tile_lines", footprint_totals),
-        (PlaceZoneCounts, ["zones"], "places", place_counts),
-        (ExposureAlerts, ["roads"], "building_edits", alerts),
-        (ZoneBuildingStock, ["zones", "buildings"], "building_edits", building_stock),
-        (EditActivity, ["zones"], "building_edits", edit_activity),
-        (HeightJumps, ["buildings"], "building_edits", height_jumps),
+        (FootprintTiles, ["manifest", "buildings"], footprint_totals),
+        (PlaceZoneCounts, ["zones"], place_counts),
+        (ExposureAlerts, ["roads"], alerts),
+        (ZoneBuildingStock, ["zones", "buildings"], building_stock),
+        (EditActivity, ["zones"], edit_activity),
+        (HeightJumps, ["buildings"], height_jumps),
     ],
 )
-def test_restart_after_a_crash_with_shuffled_arrival(spark, city, tmp_path, job_class, inputs, table, expected):
+def test_restart_after_a_crash_with_shuffled_arrival(spark, city, tmp_path, job_class, inputs, expected):
     class Crashing(job_class):
         """Stops after storing its second batch, but before Spark has noted that."""
 
@@ -104,12 +103,12 @@ def test_restart_after_a_crash_with_shuffled_arrival(spark, city, tmp_path, job_
                 raise RuntimeError("made-up crash")
 
     tables = Tables(spark, str(city.folder))
-    tables.scan(table).repartition(2).write.parquet(str(tmp_path / "feed"))
-    feed = read_feed(spark, table, str(tmp_path / "feed"), files_per_batch=1)
+    tables.scan(job_class.table).repartition(2).write.parquet(str(tmp_path / "feed"))
     arguments = *(getattr(tables, name) for name in inputs), str(tmp_path / "job")
+    job = job_class(*arguments)
+    feed = job.read_feed(str(tmp_path / "feed"), files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         Crashing(*arguments).catch_up(feed)
-    job = job_class(*arguments)
     assert_same(job.catch_up(feed).collect(), expected(city), tolerance=1e-4)
     if job_class is FootprintTiles:
         assert job.footprints.read().count() + job.rejected.read().count() == len(city.listed_lines)

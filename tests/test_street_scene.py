@@ -58,7 +58,9 @@ def test_footways_count_unless_only_vehicle_roads_are_wanted(scene):
 
 
 def test_points_rank_by_centroid_but_measure_from_the_footprint(scene):
-    found = scene.points.select("building_id", "road_id", "road_rank", "x", "y", "distance_to_road", "centroid_distance")
+    found = scene.points.select(
+        "building_id", "road_id", "road_rank", "x", "y", "distance_to_road", "centroid_distance"
+    )
     expected = [
         (1, 1, 1, 45, 0, 2, 7),
         (2, 3, 1, 45, 40, 14, 19),

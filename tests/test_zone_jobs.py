@@ -38,14 +38,17 @@ def test_preview_zone_indicators(run, city):
     expected = []
     for zone in sorted(city.level(10), key=lambda zone: zone.fid)[:5]:
         row = city.report[zone.fid]
-        expected.append((zone.fid, zone.name, *(v or 0 for v in (row.population_area, row.points_area, row.exposure, row.built))))
+        expected.append(
+            (zone.fid, zone.name, *(v or 0 for v in (row.population_area, row.points_area, row.exposure, row.built)))
+        )
     assert_same(run(jobs.preview_zone_indicators), expected)
 
 
 def test_district_rollup(run, city):
     districts = Scan(city.level(6))
     members = grouped(
-        city.neighbourhoods.rows, lambda zone: min((d.fid for d in districts.holding(zone.shape.centroid)), default=None)
+        city.neighbourhoods.rows,
+        lambda zone: min((d.fid for d in districts.holding(zone.shape.centroid)), default=None),
     )
     expected = []
     for district in city.level(6):
@@ -140,7 +143,9 @@ def test_zone_distinct_exposed_ways(run, city):
     zones, ways = Scan(city.zones), {}
     for point in city.clear:
         holders = zones.holding(point.at)
-        scopes = {("zone", z.fid) for z in holders} | {("all_neighbourhoods", None) for z in holders if z.admin_level == 10}
+        scopes = {("zone", z.fid) for z in holders} | {
+            ("all_neighbourhoods", None) for z in holders if z.admin_level == 10
+        }
         for scope in scopes:
             ways.setdefault(scope, []).append(point.road.way_id)
     rows = run(jobs.zone_distinct_exposed_ways)
@@ -160,4 +165,6 @@ def test_inspection_sample(run, city):
     for fid, drawn in sample.items():
         size = len(strata[fid])
         assert sorted(row.draw_no for row in drawn) == list(range(1, min(size, 20) + 1))
-        assert_same([row[2:] for row in drawn], {(size, row.building_id, strata[fid][row.building_id]) for row in drawn})
+        assert_same(
+            [row[2:] for row in drawn], {(size, row.building_id, strata[fid][row.building_id]) for row in drawn}
+        )
