@@ -1,11 +1,11 @@
 """The whole analysis for one city, as stages that are stored and picked up again after a stop."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids
@@ -59,33 +59,35 @@ class CityRun:
         return Layer(self.spark, f"{self.folder}/{stage}")
 
     def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        layer = self.layer(name)
+        layer, label = self.layer(name), hashlib.sha256(self.city.encode()).hexdigest()[:12]
         reused = layer.exists()
-        self.row_counts[name] = layer.read().count() if reused else layer.write(compute())
+        if reused and label not in layer.labels():
+            raise ValueError(f"{layer.path} belongs to the analysis of another city")
+        self.row_counts[name] = layer.read().count() if reused else layer.write(compute(), label=label)
         log.info("%s: %d rows%s", name, self.row_counts[name], " (reused)" if reused else "")
         return layer.read()
 
     def _stages(self, **stages: Callable[[], DataFrame]) -> list[DataFrame]:
-        steps = (partial(self._stage, *stage) for stage in stages.items())
-        return concurrently(self.spark, *steps)
+        """Carry out stages that do not depend on one another side by side."""
+        return concurrently(self.spark, *(partial(self._stage, *stage) for stage in stages.items()))
 
     def extract(self) -> list[DataFrame]:
         """Store and return the city's roads, buildings and height footprints."""
-        outline = select_zones(self._zones, self.city)
-        stored = self._stage("city_zones", lambda: outline)
-        if not stored.where(F.col("name") != self.city).isEmpty():
-            raise ValueError(f"{self.folder} holds the analysis of another city")
         return self._stages(
-            roads=lambda: conflation.extract_region(self._roads, outline, self.city),
-            buildings=lambda: conflation.extract_region(self._buildings, outline, self.city),
-            heights=lambda: conflation.extract_region(self._heights, outline, self.city, LON_LAT),
+            roads=lambda: conflation.extract_region(self._roads, self._zones, self.city),
+            buildings=lambda: conflation.extract_region(self._buildings, self._zones, self.city),
+            heights=lambda: conflation.extract_region(self._heights, self._zones, self.city, LON_LAT),
         )
 
     def conflate(self) -> DataFrame:
-        """Store and return the merged buildings. The overlap flags are stored before the merge."""
+        """Store and return the merged buildings. The overlap flags are stored before anything is added."""
         _, buildings, heights = self.extract()
-        flagged = self._stage("flagged_heights", lambda: flag_overlap(heights, buildings))
-        return self._stage("merged_buildings", lambda: conflation.conflate_buildings(buildings, flagged))
+        flagged, updated = self._stages(
+            flagged_heights=lambda: flag_overlap(heights, buildings),
+            updated_buildings=lambda: conflation.take_heights(buildings, heights),
+        )
+        unmatched = flagged.where("NOT osm")
+        return self._stage("merged_buildings", lambda: conflation.append_unmatched(updated, unmatched, "heights"))
 
     def run(self) -> DataFrame:
         """Carry out every stage and return the stored zone report; `row_counts` is then filled."""
@@ -93,11 +95,11 @@ class CityRun:
             raise ValueError(f"no zone is named {self.city!r}")
         buildings, roads = self.conflate(), self.layer("roads").read()
         points = self._stage("road_points", lambda: exposure.road_points(buildings, roads))
-        lines, profile = self._stages(
+        lines, blocked, profile = self._stages(
             connector_lines=lambda: assign_ids(exposure.connector_lines(points), "line_id"),
+            blocked_lines=lambda: exposure.blocked_lines(exposure.connector_lines(points), buildings),
             profiled_roads=lambda: exposure.floor_road_distance(exposure.road_profile(roads, points)),
         )
-        blocked = self._stage("blocked_lines", lambda: exposure.blocked_lines(lines, buildings))
         clear, _ = self._stages(
             unobstructed_points=lambda: exposure.prune_points(points, blocked),
             unobstructed_lines=lambda: exposure.prune_lines(lines, blocked),

@@ -34,15 +34,23 @@ def append_unmatched(base: DataFrame, added: DataFrame, source: str) -> DataFram
     return base.unionByName(assign_ids(rows, start=next_id(base)), allowMissingColumns=True)
 
 
-def conflate_buildings(buildings: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Merge mapped buildings with the height footprints that `flag_overlap` has flagged.
+def take_heights(buildings: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Give each building the height, even a null one, of the lowest-numbered footprint that meets it.
 
-    A building takes the height of the lowest-numbered footprint that meets it in EPSG:4326, even a
-    null one. Footprints that meet no building are added. `source` and `source_id` tell the origin.
+    The test is made in EPSG:4326. The rows are marked with the `source` "base" and their `source_id`.
     """
-    updated = transfer_attribute(buildings, flagged, "height", srid=LON_LAT)
-    base = checkpoint(updated.selectExpr("*", "'base' AS source", "id AS source_id"))
-    return append_unmatched(base, flagged.where("NOT osm"), "heights")
+    updated = transfer_attribute(buildings, footprints, "height", srid=LON_LAT)
+    return updated.selectExpr("*", "'base' AS source", "id AS source_id")
+
+
+def conflate_buildings(buildings: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Merge two sources keyed by `id`: buildings `take_heights`, and footprints that meet none are added."""
+    base, unmatched = concurrently(
+        buildings.sparkSession,
+        lambda: checkpoint(take_heights(buildings, footprints)),
+        lambda: unmatched_footprints(footprints, buildings),
+    )
+    return append_unmatched(base, unmatched, "heights")
 
 
 def listed_lines(tile_lines: DataFrame, manifest: DataFrame, location: str = STUDY_LOCATION) -> DataFrame:
@@ -58,12 +66,15 @@ def detected_footprints(lines: DataFrame) -> DataFrame:
     return good.withColumns(values).select(F.expr("line_id AS id"), *known, "geom")
 
 
-def add_detected(merged: DataFrame, lines: DataFrame, zones: DataFrame, city: str) -> DataFrame:
-    """Complete merged city buildings with the detections that meet none; repeats count once."""
+def city_detections(lines: DataFrame, zones: DataFrame, city: str) -> DataFrame:
+    """The detected footprints that meet a city, checkpointed; of equal lines only the first counts."""
     distinct = lines.groupBy("line").agg(F.expr("min(line_id) AS line_id"))
-    detected = checkpoint(detected_footprints(distinct).drop("confidence"))
-    new = checkpoint(spatial_join(detected, merged, "anti"))
-    return append_unmatched(merged, extract_region(new, zones, city), "tiles")
+    return checkpoint(extract_region(detected_footprints(distinct).drop("confidence"), zones, city))
+
+
+def add_detected(merged: DataFrame, detected: DataFrame) -> DataFrame:
+    """Complete merged buildings with the detected footprints that meet none of them."""
+    return append_unmatched(merged, spatial_join(detected, merged, "anti"), "tiles")
 
 
 def mapping_completeness(zones: DataFrame, buildings: DataFrame, detected: DataFrame) -> DataFrame:

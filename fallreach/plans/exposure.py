@@ -17,6 +17,7 @@ from fallreach.functions.values import DISTANCE_FLOOR, floored, height_ratio, is
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import first_copies, with_centroid, with_fields, with_start_xy
+from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import as_stretches, meeting_pairs, obstacles, update_from
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
 from fallreach.session import checkpoint, checkpoint_counted, checkpoint_observed, concurrently
@@ -130,7 +131,7 @@ def road_points(
     reach: str = "height",
 ) -> DataFrame:
     """A point on each of the `k` nearest streets that a building could reach if it fell."""
-    return StreetMatcher(roads, k, excluded).points(buildings, reach)
+    return StreetMatcher(roads, k, excluded).points(buildings, reach).withColumn("geom", G.point("x", "y"))
 
 
 def exposure_ratio(points: DataFrame, floor: float = DISTANCE_FLOOR) -> DataFrame:
@@ -196,7 +197,7 @@ def prune_points(points: DataFrame, blocked: DataFrame, match: str = "coordinate
     if match == "key":
         return points.join(blocked.select(PAIR), PAIR, "anti")
     starts = with_start_xy(blocked).select("x", "y").distinct()
-    return points.join(starts, ["x", "y"], "anti").select(points.columns)
+    return join_lookup(points, starts, ["x", "y"], "anti").select(points.columns)
 
 
 def unobstructed_points(

@@ -12,7 +12,7 @@ from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, matching, repair
 from fallreach.plans.city import STUDY_CITY, CityRun
 from fallreach.plans.zones import REPORT_COLUMNS
-from fallreach.session import fresh_folder
+from fallreach.session import concurrently, fresh_folder
 from fallreach.sources.layers import fresh_layer
 from fallreach.sources.tables import Tables
 
@@ -41,8 +41,10 @@ def conflate_three_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Store the merged city buildings, completed with the detections that both sources lack."""
     tables = Tables(spark, folder)
     lines = conflation.listed_lines(tables.scan("tile_lines"), tables.manifest)
-    merged = conflation.add_detected(_city_run(tables).conflate(), lines, tables.zones, STUDY_CITY)
-    stored = fresh_layer(spark, "three-sources").replace(merged)
+    merged, detected = concurrently(
+        spark, _city_run(tables).conflate, lambda: conflation.city_detections(lines, tables.zones, STUDY_CITY)
+    )
+    stored = fresh_layer(spark, "three-sources").replace(conflation.add_detected(merged, detected))
     return with_area(stored).select("source", "source_id", "height", "area")
 
 

@@ -27,7 +27,7 @@ def roads_within_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_points(spark: SparkSession, folder: str) -> DataFrame:
     """Store a point on each of the two nearest streets that a building could fall on."""
-    points = _points(Tables(spark, folder)).withColumn("geom", G.point("x", "y"))
+    points = _points(Tables(spark, folder))
     return fresh_layer(spark, "road-points").replace(points).select(*PAIR, *_POINT)
 
 

@@ -5,11 +5,12 @@ from itertools import combinations
 
 import pytest
 
+from fallreach.plans.conflation import conflate_buildings
 from fallreach.queries import conflation as jobs
 from tests.support.city import valid
 from tests.support.formats import read_wkt
 from tests.support.planar import Scan, cross, to_lonlat
-from tests.support.rows import assert_same, grouped, mean, ratio
+from tests.support.rows import assert_same, box, frame, grouped, mean, ratio
 from tests.support.town import CITY
 
 
@@ -33,6 +34,15 @@ def test_conflate_buildings(run, city):
     assert len({row.id for row in rows}) == len(rows)
 
 
+def test_conflating_two_frames_by_hand(spark):
+    columns = "id bigint, height double, geom shape"
+    mapped = [(10, 6.0, box(0, 0, 10, 10)), (11, 9.0, box(20, 0, 30, 10)), (12, 3.0, box(40, 0, 50, 10))]
+    estimated = [(1, None, box(1, 1, 4, 4)), (2, 15.0, box(5, 1, 25, 9)), (3, 12.0, box(60, 0, 70, 10))]
+    merged = conflate_buildings(frame(spark, columns, mapped), frame(spark, columns, estimated))
+    expected = [(10, None, "base", 10), (11, 15, "base", 11), (12, 3, "base", 12), (13, 12, "heights", 3)]
+    assert_same(merged.drop("geom").collect(), expected)
+
+
 def test_conflate_three_sources(run, city):
     outline, expected = Scan(zone for zone in city.zones if zone.name == CITY), merged_rows(city)
     for repeats in grouped(city.listed_lines, lambda row: row.line).values():
