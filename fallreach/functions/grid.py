@@ -50,11 +50,14 @@ def shifts_of(levels: int | None) -> list[int]:
     return [shift for shift in range(63) if (levels or 1) >> shift & 1]
 
 
-def z_order(x: str, y: str) -> Column:
-    """A sort key under which nearby EPSG:3857 positions mostly stay together."""
+def _spaced_bits(coordinate: str) -> str:
+    """SQL for a coordinate as 21 bits, in steps of 32 units, with a zero put before each bit."""
+    steps = f"int(least(greatest({coordinate} / 32 + {1 << 20}, 0), {(1 << 21) - 1}))"
+    spaced = ", ".join(f"{int(format(number, 'b'), 4)}L" for number in range(8))
+    parts = (f"shiftleft(array({spaced})[shiftright({steps}, {bit}) & 7], {2 * bit})" for bit in range(0, 21, 3))
+    return " | ".join(parts)
 
-    def spaced_bits(coordinate: str) -> str:
-        whole = f"bigint(least(greatest({coordinate} + {1 << 25}, 0), {(1 << 26) - 1}))"
-        return f"bigint(conv(bin({whole}), 4, 10))"
 
-    return F.expr(f"{spaced_bits(x)} + 2 * {spaced_bits(y)}")
+def z_order(x: str, y: str) -> Column:
+    """A sort key under which nearby EPSG:3857 positions mostly stay together."""
+    return F.expr(f"({_spaced_bits(x)}) | shiftleft({_spaced_bits(y)}, 1)")

@@ -1,5 +1,6 @@
 """Buildings on their own and among their neighbours."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from fallreach.operators.components import with_components
 from fallreach.operators.shapes import distinct_outlines, with_area, with_centroid, with_outline
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import distance_join, overlapping_pairs, spatial_join
-from fallreach.session import checkpoint, checkpoint_observed, concurrently, reset_estimates
+from fallreach.session import checkpoint, checkpoint_counted, concurrently, reset_estimates
 
 # Distances are compared at six decimals, so joins search this much farther.
 _ROUNDING_SLACK = 1e-6
@@ -86,28 +87,31 @@ def building_blocks(buildings: DataFrame) -> DataFrame:
     ).drop("outline", "height")
 
 
-def _spread_heights(neighbours: DataFrame, known: DataFrame) -> DataFrame:
+def _spread_heights(neighbours: DataFrame, giving: DataFrame) -> DataFrame:
     """Pass heights from outline to outline in waves; return each reached outline's `filled` height.
 
-    `known` holds each outline's `total` of heights and their number, `givers`. An outline first
-    reached in some wave has no giving neighbour from before the last, so only that one is joined.
+    `giving` holds each outline's `total` of heights and their number, `givers`. Only the last wave
+    can give to the next, and it can run back only into the last two. So a wave reads little but the
+    `neighbours`, and those of filled outlines are dropped after waves 8, 16, 32 and so on.
     """
-    filled = None
+    finished, recent = [], []
     for wave in count(1):
         reached = (
-            neighbours.join(known, "neighbour")
+            neighbours.join(giving, "neighbour")
             .groupBy("outline", "takers")
             .agg(F.expr("sum(total) / sum(givers) AS filled"), F.lit(wave).alias("wave"))
         )
-        if filled is not None:
-            reached = filled.union(reached.join(filled, "outline", "anti")).hint("rebalance")
-        filled, seen = checkpoint_observed(reached, new=F.expr(f"count_if(wave = {wave})"))
-        filled = reset_estimates(filled, wave)
-        if not seen["new"]:
-            return filled
-        known = filled.where(f"wave = {wave}").selectExpr(
-            "outline AS neighbour", "filled * takers AS total", "takers AS givers"
-        )
+        if recent:
+            reached = reached.join(reduce(DataFrame.union, recent), "outline", "anti")
+        reached, size = checkpoint_counted(reached)
+        if not size:
+            return reduce(DataFrame.union, finished, reached)
+        reached = reset_estimates(reached, wave)
+        finished, recent = [*finished, reached], [*recent[-1:], reached]
+        giving = reached.selectExpr("outline AS neighbour", "filled * takers AS total", "takers AS givers")
+        if wave >= 8 and wave.bit_count() == 1:
+            finished = [checkpoint(reduce(DataFrame.union, finished).hint("rebalance"))]
+            neighbours = checkpoint(neighbours.join(finished[0], "outline", "anti"))
 
 
 def fill_heights(buildings: DataFrame, radius: float = 10.0) -> DataFrame:

@@ -1,25 +1,29 @@
 """Decide in which order to clear blocked roads, so that residents can reach a hospital again.
 
 A segment's `work` is its length times its exposure. Everyone is routed along the path with the
-least work. The closed segments on those paths are ranked by the residents behind them per unit of
-work up to and including them, which puts each after those that lead to it. Finally the plan is
-replayed on the whole network, so the gain reported for each step is exact.
+least work. The closed segments on those paths are ranked, block by block, by the most residents
+per unit of work that they open the way to. Finally the plan is replayed on the whole network, so
+the gain reported for each step is exact.
 """
 
+import heapq
+from collections import defaultdict
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions.values import is_finite
-from fallreach.operators.blocks import ENDS
+from fallreach.operators.blocks import ENDS, block_count, in_blocks, numbered_ends
 from fallreach.operators.nearest import nearest_sites
 from fallreach.operators.paths import with_distances
 from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.shapes import line_edges
 from fallreach.operators.traffic import with_trips
 from fallreach.plans.network import entrances, next_links, with_closures
-from fallreach.session import Once, checkpoint, concurrently
+from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently
 
 # A unit of open road counts as this much work, which only breaks ties for the shorter drive.
 DRIVING_EFFORT = 1e-4
@@ -36,18 +40,52 @@ def _residents_at_vertices(residents: DataFrame, segments: DataFrame) -> DataFra
     return checkpoint(nearest.groupBy("corner.x1", "corner.y1").agg(F.expr("sum(home.residents) AS residents")))
 
 
+def _yields(links: pa.Table) -> pa.Table:
+    """The best residents per unit of work that each link of a block's routes is a step towards.
+
+    From the far ends inwards, a link takes in the bundles of links behind it for as long as that
+    raises its own ratio (Horn, 1972). Then no link may rank above one that leads to it.
+    """
+    links = links.sort_by("distance")
+    vertices, tail, head = numbered_ends(links)
+    leaving = np.full(len(vertices), len(links))
+    leaving[tail] = np.arange(len(links))
+    ahead, road = leaving[head], links["road_id"].to_numpy()
+    enters_segment = (ahead == len(links)) | (road.take(ahead, mode="clip") != road)
+    work = (links["work"].to_numpy() * enters_segment + DRIVING_EFFORT).tolist()
+    residents = links["own_trips"].to_pylist()
+    behind = defaultdict(list)
+    for link in reversed(range(len(links))):
+        bundles = behind.pop(link, [])
+        while bundles and -bundles[0][0] > residents[link] / work[link]:
+            _, taken = heapq.heappop(bundles)
+            residents[link] += residents[taken]
+            work[link] += work[taken]
+        fewer, behind[ahead[link]] = sorted((bundles, behind[ahead[link]]), key=len)
+        for bundle in (*fewer, (-residents[link] / work[link], link)):
+            heapq.heappush(behind[ahead[link]], bundle)
+    ratio = np.append(np.divide(residents, work), np.inf)
+    for link in range(len(links)):
+        ratio[link] = min(ratio[link], ratio[ahead[link]])
+    return pa.table({name: links[name] for name in ("road_id", "work", "distance")} | {"yield": ratio[:-1]})
+
+
 def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame) -> DataFrame:
     """The closed segments that some resident's route uses, with `step`, `work` and `total_work`."""
     sending = routes.join(homes, _VERTEX, "left").selectExpr(*routes.columns, "coalesce(residents, 0D) AS own_trips")
-    yields = with_trips(sending).where("trips > 0").groupBy("road_id").agg(F.expr("max(trips / distance) AS yield"))
-    work = (G.length() * F.col("exposure")).alias("work")
-    closed = segments.where("closed").select(F.expr("id AS road_id"), work)
-    return scan_in_order(
-        checkpoint(closed.join(yields, "road_id")),
-        keys=[],
-        order=[F.expr("float(yield)").desc(), "road_id"],
-        running={"step": F.lit(1), "total_work": F.col("work")},
+    work = F.when(F.col("closed"), G.length() * F.col("exposure")).otherwise(0.0)
+    works = segments.select(F.expr("id AS road_id"), work.alias("work"))
+    used, size = checkpoint_counted(with_trips(sending).where("trips > 0").join(works, "road_id"))
+    yields = (
+        in_blocks(used, block_count(used.sparkSession, size))
+        .groupBy("block")
+        .applyInArrow(_yields, "road_id bigint, work double, distance double, yield double")
+        .where("work > 0")
+        .groupBy("road_id", "work")
+        .agg(F.expr("float(max(yield)) AS yield"), F.expr("min(distance) AS distance"))
     )
+    running = {"step": F.lit(1), "total_work": F.col("work")}
+    return scan_in_order(yields, [], [F.desc("yield"), "distance", "road_id"], running)
 
 
 def _regained(links: DataFrame, steps: DataFrame, starts: DataFrame, homes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Sizes that steer how work is divided. None of them changes a result.
+# Sizes that steer how work is divided.
 BROADCAST_BYTES = "spark.fallreach.broadcastBytes"
 ROWS_PER_KEY = "spark.fallreach.rowsPerKey"
 ROWS_PER_BLOCK = "spark.fallreach.rowsPerBlock"

@@ -67,13 +67,20 @@ class Database:
                 statement = f'CREATE TABLE "{table}" ("id" BIGINT PRIMARY KEY, {declared})'
                 connection.createStatement().executeUpdate(statement)
 
-    def last_id(self, table: str) -> int:
-        """The greatest key in a table; 0 if it is empty."""
+    def _number(self, query: str) -> int:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f'SELECT MAX("id") FROM "{table}"')
+            result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
 
+    def last_id(self, table: str) -> int:
+        """The greatest key in a table; 0 if it is empty."""
+        return self._number(f'SELECT MAX("id") FROM "{table}"')
+
+    def count(self, table: str, after_id: int = 0) -> int:
+        """The number of rows with keys above `after_id`."""
+        return self._number(f'SELECT COUNT(*) FROM "{table}" WHERE "id" > {after_id}')
+
     def read(self, table: str, after_id: int = 0) -> DataFrame:
         """The rows of a table with keys above `after_id`, read in parallel by key range."""
         bounds = (after_id, self.last_id(table) + 1, self.connections)
@@ -128,7 +135,7 @@ def write_layer_jdbc(
                 raise
             log.warning("writing to %s failed; trying the missing rows again", table)
             missing = rows.join(checkpoint(database.read(table, last_id).select("id")), "id", "anti")
-    written = database.last_id(table) - last_id
+    written = database.count(table, last_id)
     log.info("wrote %d rows to %s", written, table)
     return written
 

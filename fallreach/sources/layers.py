@@ -22,7 +22,9 @@ from fallreach.sources import files
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("create", "create_if_absent", "append", "replace")
-_COMPLETE = "_SUCCESS"
+
+# A write's folder is named NUMBER-KIND-TOKEN or NUMBER-KIND-TOKEN-LABEL.
+_COMPLETE_WRITES = "[0-9]*-{base,more}-*/_SUCCESS"
 
 
 class LayerExistsError(FileExistsError):
@@ -47,7 +49,7 @@ class Layer:
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for marker in files.matching(self.spark, f"{files.literal(self.path)}/*-*-*/{_COMPLETE}"):
+        for marker in files.matching(self.spark, f"{files.literal(self.path)}/{_COMPLETE_WRITES}"):
             name = marker.split("/")[-2]
             number, kind, _, *label = name.split("-", 3)
             writes.append(_Write(int(number), kind == "base", "".join(label), f"{self.path}/{name}"))

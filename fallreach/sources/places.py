@@ -22,6 +22,7 @@ class Box(NamedTuple):
     north: float
 
 
+# The study country, as the western, southern, eastern and northern limit in degrees.
 STUDY_BOX = Box(25.283581252371732, 35.71056077182571, 45.21968507382431, 42.237869676245595)
 WORLD = Box(-180.0, -90.0, 180.0, 90.0)
 

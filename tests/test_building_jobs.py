@@ -2,10 +2,11 @@
 
 from datetime import UTC
 
+from fallreach.plans.buildings import fill_heights
 from fallreach.queries import buildings as jobs
 from tests.support.city import valid
 from tests.support.planar import Shape
-from tests.support.rows import assert_same, components, mean
+from tests.support.rows import assert_same, box, components, frame, mean
 
 
 def test_building_measures(run, city):
@@ -65,6 +66,12 @@ def test_fill_heights_from_neighbours(run, city):
     assert_same(run(jobs.fill_heights_from_neighbours), expected)
 
 
+def test_heights_spread_along_a_long_terrace_from_both_ends(spark):
+    houses = [(n, {0: 6.0, 40: 18.0}.get(n), box(15 * n, 0, 15 * n + 15, 9)) for n in range(41)]
+    filled = fill_heights(frame(spark, "id bigint, height double, geom shape", houses))
+    assert_same(filled.collect(), [(n, 6 if n < 20 else 12 if n == 20 else 18, min(n, 40 - n)) for n in range(41)])
+
+
 def test_apply_building_edits(run, city):
     expected = [(b.id, b.building_type, b.height, b.shape and b.shape.area, b.edit_id) for b in city.edited.buildings]
     assert_same(run(jobs.apply_building_edits), expected)

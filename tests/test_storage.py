@@ -82,6 +82,21 @@ def test_every_attribute_survives_the_database(spark, tables):
     assert_same(database.read_layer_jdbc(target, "places", places.LISTS).drop("id").collect(), rows * 2, tolerance=0)
 
 
+def test_a_database_write_that_breaks_off_is_completed_without_doubles(spark, monkeypatch):
+    layer = spark.range(0, 40, 1, 4).selectExpr("id AS number", f"cast(null AS {GEOMETRY}) AS geom")
+    target, number_rows = database.embedded_database(spark), database.assign_ids
+
+    def commit_some_early(rows, start):
+        """Leave what a lost executor would: rows that are committed, but that Spark will send again."""
+        numbered = number_rows(rows, start=start)
+        numbered.where("number < 15").write.jdbc(target.url, '"numbers"', "append")
+        return numbered
+
+    monkeypatch.setattr(database, "assign_ids", commit_some_early)
+    assert database.write_layer_jdbc(layer, target, "numbers") == 40
+    assert sorted(row.number for row in target.read("numbers").collect()) == list(range(40))
+
+
 def test_a_refused_database_write_fails_the_job(spark):
     layer = spark.createDataFrame([(float("nan"), None)], f"height double, geom {GEOMETRY}")
     with pytest.raises(Py4JJavaError):
