@@ -10,6 +10,7 @@ from fallreach.functions import geometry as G
 from fallreach.functions.spans import spans_within, united_spans
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.shapes import distinct_outlines, with_fields
+from fallreach.operators.skew import dealt_out
 from fallreach.operators.zone_join import ZoneIndex
 from fallreach.session import checkpoint
 
@@ -84,7 +85,7 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
     lines = (
         members.selectExpr(f"struct({key}, member) AS owner", "box", f"{spacing} AS spacing")
         .selectExpr("*", f"explode(sequence(0, floor((box.xmax - box.xmin) / {PIECE_LENGTH}D))) AS column")
-        .repartition(polygons.sparkSession.sparkContext.defaultParallelism, "owner", "column")
+        .transform(dealt_out, "owner", "column")
         .selectExpr("*", f"explode(sequence(-{_RISE}, floor((box.ymax - box.ymin) / spacing))) AS row")
         .selectExpr(
             "owner",

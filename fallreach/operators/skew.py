@@ -53,6 +53,11 @@ def checkpoint_sized(rows: DataFrame, copies: str = "1", **metrics: Column) -> t
     return stored.drop("_bytes"), seen
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply over all cores, however few they are yet."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each crowded key to the number of tasks that it should spread over.
 

@@ -1,6 +1,6 @@
 """Buildings on their own and among their neighbours."""
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from fallreach.functions.values import is_valid_height, rounded, valid_height
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.components import with_components
 from fallreach.operators.shapes import distinct_outlines, with_area, with_centroid, with_outline
-from fallreach.operators.skew import join_lookup
+from fallreach.operators.skew import dealt_out, join_lookup
 from fallreach.operators.spatial_join import distance_join, overlapping_pairs, spatial_join
 from fallreach.session import checkpoint, checkpoint_counted, concurrently, reset_estimates
 
@@ -38,37 +38,53 @@ def building_measures(buildings: DataFrame) -> DataFrame:
     )
 
 
+class _Kinds:
+    """Buildings grouped by some columns, so that a search pairs each `kind` rather than each copy."""
+
+    def __init__(self, buildings: DataFrame, *columns: str):
+        self._buildings, self._columns = buildings.where(G.has_geometry()).select("id", *columns), columns
+        alike = self._buildings.groupBy(*columns)
+        self.rows = checkpoint(alike.agg(F.expr("min(id) AS kind"), F.expr("count(*) AS copies")))
+
+    def expand(self, pairs: DataFrame, *roles: str) -> DataFrame:
+        """Turn pairs of kinds, in the columns `roles`, into the pairs of buildings that they stand for."""
+        copied = join_lookup(self._buildings, self.rows.where("copies > 1"), self._columns).select("kind", "id")
+        pairs, copied = concurrently(pairs.sparkSession, partial(checkpoint, pairs), partial(checkpoint, copied))
+        for number, role in enumerate(roles):
+            if number:
+                pairs = checkpoint(dealt_out(pairs, f"{roles[0]}_id"))
+            pairs = join_lookup(pairs, copied.toDF(role, "id"), [role], "left")
+            pairs = pairs.withColumn(f"{role}_id", F.coalesce("id", role)).drop("id")
+        return pairs
+
+
 def duplicate_buildings(buildings: DataFrame, least_share: float = 0.5) -> DataFrame:
     """The pairs of buildings that share more than `least_share` of the smaller one's area."""
-    measured = checkpoint(with_area(buildings.select("id", "geom")))
-    pairs = overlapping_pairs(
-        measured.withColumnRenamed("id", "keep_id"), measured.withColumnRenamed("id", "drop_id")
+    kinds = _Kinds(buildings, "geom")
+    measured = with_area(kinds.rows)
+    left, right = measured.withColumnRenamed("kind", "a"), measured.selectExpr("kind AS b", "area", "geom")
+    shares = (
+        overlapping_pairs(left, right)
+        .where("a < b OR (a = b AND copies > 1)")
+        .selectExpr("a", "b", "common_area AS overlap_area", "common_area / least(area, other_area) AS overlap_share")
     )
-    shares = pairs.where("keep_id < drop_id").selectExpr(
-        "keep_id", "drop_id", "common_area AS overlap_area", "common_area / least(area, other_area) AS overlap_share"
+    pairs = kinds.expand(shares.where(rounded("overlap_share") > least_share), "a", "b")
+    return pairs.where("a < b OR a_id < b_id").selectExpr(
+        "least(a_id, b_id) AS keep_id", "greatest(a_id, b_id) AS drop_id", "overlap_area", "overlap_share"
     )
-    return shares.where(rounded("overlap_share") > least_share)
 
 
 def adjoining_height_gaps(buildings: DataFrame, gap: float = 1.0, difference: float = 6.0) -> DataFrame:
-    """The pairs of buildings at most `gap` apart whose heights differ by at least `difference`.
-
-    The search runs on one row per outline and height, so copies are paired only in the result.
-    """
-    buildings = buildings.where(is_valid_height() & G.has_geometry()).select("id", "height", "geom")
-    kinds = buildings.groupBy("geom", "height").agg(F.expr("min(id) AS kind"), F.expr("count(*) AS copies"))
-    kinds = checkpoint(kinds)
-    pairs = distance_join(
-        kinds.where(f"height >= {difference - _ROUNDING_SLACK}").selectExpr("kind AS taller", "height", "geom"),
-        kinds.selectExpr("kind AS lower", "height AS low", "geom"),
-        gap + _ROUNDING_SLACK,
-    ).selectExpr("taller", "lower", "distance AS gap", "height - low AS height_difference")
-    pairs = checkpoint(pairs.where((rounded("gap") <= gap) & (rounded("height_difference") >= difference)))
-    copies = checkpoint(join_lookup(buildings, kinds.where("copies > 1"), ["geom", "height"]).select("kind", "id"))
-    for role in ("taller", "lower"):
-        pairs = pairs.join(copies.toDF(role, "id"), role, "left")
-        pairs = pairs.withColumn(f"{role}_id", F.coalesce("id", role)).drop("id")
-    return pairs.select("taller_id", "lower_id", "gap", "height_difference")
+    """The pairs of buildings at most `gap` apart whose heights differ by at least `difference`."""
+    kinds = _Kinds(buildings.where(is_valid_height()), "geom", "height")
+    taller = kinds.rows.selectExpr("kind AS taller", "height", "geom")
+    lower = kinds.rows.selectExpr("kind AS lower", "height AS low", "geom")
+    steps = (
+        distance_join(taller, lower, gap + _ROUNDING_SLACK)
+        .selectExpr("taller", "lower", "distance AS gap", "height - low AS height_difference")
+        .where((rounded("gap") <= gap) & (rounded("height_difference") >= difference))
+    )
+    return kinds.expand(steps, "taller", "lower").select("taller_id", "lower_id", "gap", "height_difference")
 
 
 def building_blocks(buildings: DataFrame) -> DataFrame:

@@ -79,13 +79,9 @@ def add_detected(merged: DataFrame, detected: DataFrame) -> DataFrame:
 
 def mapping_completeness(zones: DataFrame, buildings: DataFrame, detected: DataFrame) -> DataFrame:
     """Per neighbourhood, how many of the detected footprints the hand-made map already has."""
-    mapped = obstacles(buildings)
-    detected, index, _ = concurrently(
-        zones.sparkSession,
-        lambda: checkpoint(with_area(detected.select("id", "geom"))),
-        lambda: zone_index(zones, NEIGHBOURHOOD),
-        mapped.prepare,
-    )
+    mapped, index = obstacles(buildings), zone_index(zones, NEIGHBOURHOOD)
+    measured = with_area(detected.select("id", "geom"))
+    detected, *_ = concurrently(zones.sparkSession, lambda: checkpoint(measured), index.prepare, mapped.prepare)
     totals = index.join(flag_overlap(detected, mapped)).groupBy("fid").agg(
         F.expr("count(*) AS detected"),
         F.expr("count_if(osm) AS mapped"),

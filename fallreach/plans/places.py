@@ -50,11 +50,9 @@ def main_categories() -> Column:
 
 def places_in_zones(places: DataFrame, zones: DataFrame) -> DataFrame:
     """Each place's lowest-numbered province, district and neighbourhood, and its `zone_count`."""
-    places, index = concurrently(
-        places.sparkSession,
-        lambda: checkpoint(places.select(PLACE, "longitude", "latitude")),
-        lambda: zone_index(zones, None, "admin_level", srid=G.LON_LAT),
-    )
+    index = zone_index(zones, None, "admin_level", srid=G.LON_LAT)
+    located = places.select(PLACE, "longitude", "latitude")
+    places, _ = concurrently(places.sparkSession, lambda: checkpoint(located), index.prepare)
     levels = {"province": PROVINCE, "district": DISTRICT, "neighbourhood": NEIGHBOURHOOD}
     tags = index.locate(places, "longitude", "latitude").groupBy(PLACE).agg(
         *(F.expr(f"min(if(admin_level = {level}, fid, null)) AS {name}_fid") for name, level in levels.items()),
