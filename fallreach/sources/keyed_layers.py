@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.operators.ranking import latest
+from fallreach.operators.skew import join_lookup
+from fallreach.session import checkpoint
 from fallreach.sources.layers import Layer
 
 # The layer is rewritten in one piece once it has this many sets of changes.
 MOST_CHANGE_SETS = 16
 
 
+def in_periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """Divide a stored feed into deliveries for equal, consecutive periods; undated rows come first."""
+    moment = F.expr(f"unix_seconds(timestamp({time}))")
+    first, last = (end or 0 for end in rows.agg(F.min(moment), F.max(moment)).first())
+    period = F.coalesce(F.floor((moment - first) * count / (last + 1 - first)), F.lit(0))
+    return [rows.where(period == number) for number in range(count)]
+
+
 class KeyedLayer:
     """Of the rows with equal `keys`, the one that is greatest by the `version` columns counts.
 
@@ -37,14 +47,14 @@ class KeyedLayer:
     def merge(self, rows: DataFrame) -> int:
         """Insert new keys and update outdated ones; return how many rows that changed."""
         winners = latest(rows, self._keys, self._version)
-        if self.layer.exists():
-            version = f"struct({', '.join(self._version)})"
-            stored = self.layer.read().selectExpr(
-                *(f"{key} AS _stored_{key}" for key in self._keys), f"{version} AS _stored"
-            )
-            same_key = " AND ".join(f"{key} = _stored_{key}" for key in self._keys)
-            winners = winners.join(stored, F.expr(f"{same_key} AND {version} <= _stored"), "anti")
-        return self.put(winners)
+        return self.put(self._newer_than_stored(checkpoint(winners)) if self.layer.exists() else winners)
+
+    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
+        """The stored rows are first narrowed to the given keys, so a small merge shuffles little."""
+        version = F.expr(f"struct({', '.join(self._version)})")
+        rivals = join_lookup(self.layer.read(), rows.select(self._keys), self._keys)
+        rivals = rivals.select(F.struct(*self._keys).alias("_key"), version.alias("_version"))
+        return rows.join(rivals, (F.struct(*self._keys) == F.col("_key")) & (version <= F.col("_version")), "anti")
 
     def put(self, rows: DataFrame, label: str = "") -> int:
         """Store rows, one per key, that are known to be newer than the stored ones."""

@@ -64,6 +64,14 @@ def test_merges_commute_repeat_and_compact(spark, tmp_path, monkeypatch):
     assert len(table.layer.folders()) <= 2
 
 
+def test_place_deliveries_may_come_in_any_order_and_twice(spark, tables, tmp_path):
+    at_once, in_turn = (places.place_table(spark, str(tmp_path / name)) for name in ("a", "b"))
+    places.upsert_places(at_once, tables.places)
+    old, new = keyed_layers.in_periods(tables.places, "date_refreshed", 2)
+    assert [places.upsert_places(in_turn, delivery) > 0 for delivery in (new, old, new)] == [True, True, False]
+    assert_same(in_turn.read().collect(), at_once.read().collect(), tolerance=0)
+
+
 def test_places_are_filtered_in_the_scan_and_appended_under_new_ids(spark, tables, city, tmp_path):
     assert "GreaterThanOrEqual(latitude,35.71" in plan_of(places.clean_places(tables.places)).split("PushedFilters")[1]
     counts = [
@@ -177,7 +185,7 @@ def test_a_city_run_continues_after_a_stop_and_never_doubles(tables, city, tmp_p
 def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path):
     stored = edits.StoredProfile(tables.roads, str(tmp_path))
     stored.start_from(tables.buildings)
-    early, late = edits.by_publication(tables.edits, 2)
+    early, late = keyed_layers.in_periods(tables.edits, "published_at", 2)
     for batch in (late, early, late):
         stored.refresh(batch)
     expected = [(road, *values) for road, values in city.edited.profile.items()]
