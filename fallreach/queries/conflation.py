@@ -22,7 +22,11 @@ def _city_run(tables: Tables) -> CityRun:
 
 
 def extract_city_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the city's roads, buildings and height footprints, and list them."""
+    """Store the city's roads, buildings and height footprints, and list them.
+
+    One row per feature that meets any zone with the city's exact name. Features are kept whole, so that
+    a building on the border keeps its true shape.
+    """
     layers = zip(("roads", "buildings", "heights"), _city_run(Tables(spark, folder)).extract())
     listed = (
         rows.select(F.lit(name).alias("layer"), F.expr("id AS feature_id"), G.vertex_count().alias("vertex_count"))
@@ -32,13 +36,21 @@ def extract_city_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflate_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the city's two building sources as one layer."""
+    """Store the city's two building sources as one layer.
+
+    Mapped buildings (`source` base) take the estimated height of a footprint that meets them, and
+    footprints that meet none are added (`source` heights) under new ids.
+    """
     merged = _city_run(Tables(spark, folder)).conflate()
     return with_area(merged).select("source", "source_id", "id", "height", "area")
 
 
 def conflate_three_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the merged city buildings, completed with the detections that both sources lack."""
+    """Store the merged city buildings, completed with the detections that both sources lack.
+
+    Added rows have the `source` tiles and their line's id. The hand-made map is trusted most and the
+    detections least, so a detection enters only where nothing else stands.
+    """
     tables = Tables(spark, folder)
     lines = conflation.listed_lines(tables.scan("tile_lines"), tables.manifest)
     merged, detected = concurrently(
@@ -49,65 +61,102 @@ def conflate_three_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_exposure_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole analysis for the city, from raw layers to zone scores and hexagons."""
+    """Run the whole analysis for the city, from raw layers to zone scores and hexagons.
+
+    Returns the zone report, computed from the city's own segments and its merged buildings. Every stage
+    is stored; `CityRun` continues a stopped run from them.
+    """
     return _city_run(Tables(spark, folder)).run().select(*REPORT_COLUMNS)
 
 
 def city_hexagons(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole analysis for the city, and return its exposure hexagons with their outlines."""
+    """Run the whole analysis for the city, and return its exposure hexagons with their outlines.
+
+    One row per H3 cell of resolution 10 with any unshielded point, ready to be drawn on a map.
+    """
     run = _city_run(Tables(spark, folder))
     run.run()
     return run.layer("hexagons").read().select("hex", "point_count", "sum_height_width", to_wkt().alias("wkt"))
 
 
 def flag_mapped_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for every height footprint whether the base layer has a building there."""
+    """Tell for every height footprint whether the base layer has a building there.
+
+    One row per footprint. `osm` is true if it meets any building, touching included, and never null.
+    """
     tables = Tables(spark, folder)
     return flag_overlap(tables.height_footprints, tables.buildings, key="ogc_fid").drop("geom")
 
 
 def unmatched_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the height footprints that the base layer lacks."""
+    """Store the height footprints that the base layer lacks.
+
+    One row per footprint that meets no building, anywhere: a to-do list for mappers. One without
+    geometry meets nothing and is listed with a null area.
+    """
     tables = Tables(spark, folder)
     unmatched = conflation.unmatched_footprints(tables.height_footprints, tables.buildings, "ogc_fid")
     return with_area(fresh_layer(spark, "unmatched").replace(unmatched)).select("ogc_fid", "height", "area")
 
 
 def building_footprint_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Join buildings to the height footprints they meet, keeping those that meet none."""
+    """Join buildings to the height footprints they meet, keeping those that meet none.
+
+    One row per meeting pair with both heights, or one row with nulls for a building without a partner.
+    This is the raw material for comparing the two sources.
+    """
     tables = Tables(spark, folder)
     return matching.building_footprint_pairs(tables.buildings, tables.height_footprints)
 
 
 def footprint_best_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Match each building to the height footprint that fits it best."""
+    """Match each building to the height footprint that fits it best.
+
+    Fit is intersection over union and must reach 0.3, so a neighbour's footprint that merely touches is
+    not taken for the building's own. Buildings without a match are left out.
+    """
     tables = Tables(spark, folder)
     matches = matching.best_matches(tables.buildings, tables.height_footprints)
     return matches.select("building_id", "ogc_fid", "iou", "building_height", "footprint_height")
 
 
 def height_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the buildings whose mapped height disagrees with the second source."""
+    """List the buildings whose mapped height disagrees with the second source.
+
+    A conflict is a gap of more than 6 metres, about two storeys, between a valid mapped height and the
+    median of the footprints that meet the building.
+    """
     tables = Tables(spark, folder)
     return matching.height_conflicts(tables.buildings, tables.height_footprints)
 
 
 def mapping_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate per neighbourhood how many detected buildings the hand-made map already has."""
+    """Estimate per neighbourhood how many detected buildings the hand-made map already has.
+
+    One row per neighbourhood, with the area of the detections that are missing from the map. Where
+    completeness is low, the exposure scores are too low as well.
+    """
     tables = Tables(spark, folder)
     detected = conflation.detected_footprints(conflation.listed_lines(tables.tile_lines, tables.manifest))
     return conflation.mapping_completeness(tables.zones, tables.buildings, detected)
 
 
 def repair_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the detected footprints as valid, separate polygons, and say what became of each."""
+    """Store the detected footprints as valid, separate polygons, and say what became of each.
+
+    One row per good line, with its `status` and the repaired outline; see `plans.repair`.
+    """
     repaired = repair.repair_footprints(conflation.detected_footprints(Tables(spark, folder).tile_lines))
     stored = fresh_layer(spark, "repaired-footprints").replace(repaired)
     return stored.select(F.expr("id AS line_id"), "status", "area_before", "area_after", to_wkt().alias("wkt"))
 
 
 def align_footprint_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the height footprints shifted onto the base map, and show each one's shift."""
+    """Store the height footprints shifted onto the base map, and show each one's shift.
+
+    One row per footprint. It moves by the median displacement of the matched footprints around it (its
+    `anchors`), and stays put where they show none.
+    """
     tables = Tables(spark, folder)
     aligned = matching.align_footprints(tables.buildings, tables.height_footprints)
     return fresh_layer(spark, "aligned-footprints").replace(aligned).withColumn("wkt", to_wkt()).drop("geom")

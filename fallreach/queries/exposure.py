@@ -19,34 +19,54 @@ def _points(tables: Tables) -> DataFrame:
 
 
 def roads_within_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair each building with every road or railway no farther away than it is tall."""
+    """Pair each building with every road or railway no farther away than it is tall.
+
+    No segment is filtered out and none is ranked. `distance` is from the footprint and
+    `centroid_distance` from its centroid.
+    """
     tables = Tables(spark, folder)
     pairs = exposure.roads_within_reach(tables.buildings, tables.roads)
     return pairs.selectExpr(*PAIR, "distance_to_road AS distance", "centroid_distance")
 
 
 def road_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a point on each of the two nearest streets that a building could fall on."""
+    """Store a point on each of the two nearest streets that a building could fall on.
+
+    One row per building and street. The point is where the street passes nearest the centroid, and
+    `distance_to_road` is the setback of the footprint. All other exposure figures start here.
+    """
     points = _points(Tables(spark, folder))
     return fresh_layer(spark, "road-points").replace(points).select(*PAIR, *_POINT)
 
 
 def connector_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the numbered sight line from each road point to its building."""
+    """Store the numbered sight line from each road point to its building.
+
+    One row per road point. The line ends at the building's centroid and stands for the path of its
+    debris.
+    """
     lines = assign_ids(exposure.connector_lines(_points(Tables(spark, folder))), "line_id")
     stored = fresh_layer(spark, "connector-lines").replace(lines)
     return stored.select(*PAIR, "line_id", *G.line_ends(), G.length().alias("length"))
 
 
 def road_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every segment with the mean height and setback of the buildings that could reach it."""
+    """Store every segment with the mean height and setback of the buildings that could reach it.
+
+    One row per segment, with nulls where no building reaches it. `exposure` is mean height over mean
+    setback, the latter counted as at least 3. Shielded buildings are included.
+    """
     tables = Tables(spark, folder)
     profile = exposure.road_profile(tables.roads, _points(tables))
     return exposure.profile_values(fresh_layer(spark, "road-profile").replace(profile))
 
 
 def blocked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the sight lines that pass through more than one building."""
+    """Store the sight lines that pass through more than one building.
+
+    `building_count` counts every building that the line meets, whatever its height, normally including
+    the line's own.
+    """
     analysis = Exposure.of(Tables(spark, folder))
     blocked = exposure.blocked_lines(analysis.lines, analysis.obstacles)
     return fresh_layer(spark, "blocked-lines").replace(blocked).select(*PAIR, "building_count", *G.line_ends()[:2])
@@ -62,66 +82,108 @@ def _pruned_layers(tables: Tables) -> tuple[Layer, Layer]:
 
 
 def unobstructed_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the road points and sight lines, remove the shielded ones, and list the points left."""
+    """Store the road points and sight lines, remove the shielded ones, and list the points left.
+
+    A point goes if any blocked line starts exactly where it lies. Zone counts and hexagons use the
+    points that remain.
+    """
     points, _ = _pruned_layers(Tables(spark, folder))
     return points.read().select(*PAIR, *_POINT)
 
 
 def unobstructed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the road points and sight lines, remove the shielded ones, and list the lines left."""
+    """Store the road points and sight lines, remove the shielded ones, and list the lines left.
+
+    Only blocked lines go, so a clear line stays even where its point was removed for sharing a spot.
+    """
     _, lines = _pruned_layers(Tables(spark, folder))
     return lines.read().select(*PAIR, *G.line_ends())
 
 
 def vehicle_road_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the points on roads for vehicles whose own sight line is clear."""
+    """Find the points on roads for vehicles whose own sight line is clear.
+
+    Footways, cycleways, pedestrian streets and steps are left out before the nearest two are chosen.
+    This is the view that matters to rescue vehicles.
+    """
     tables = Tables(spark, folder)
     analysis = Exposure(tables.buildings, tables.roads, VEHICLE_ONLY, match="key")
     return analysis.unobstructed.select(*PAIR, "road_rank", *_POINT)
 
 
 def shielding_by_height(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each road point by whether a building at least as tall stands in its sight line."""
+    """Judge each road point by whether a building at least as tall stands in its sight line.
+
+    One row per road point, with the number of other buildings in the way and the tallest of them.
+    Unlike the standard rule, this does not let a shed shield a tower.
+    """
     tables = Tables(spark, folder)
     return streets.shielding_by_height(exposure.connector_lines(_points(tables)), tables.buildings)
 
 
 def reach_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how the totals change with the assumed reach and the number of roads per building."""
+    """Show how the totals change with the assumed reach and the number of roads per building.
+
+    Twelve rows: reaches of 0.5 to 2 times the height, each with one to three roads. Shielding is
+    ignored. They show how much the findings owe to those two assumptions.
+    """
     tables = Tables(spark, folder)
     return streets.reach_sensitivity(tables.buildings, tables.roads)
 
 
 def ground_metre_road_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the roads with distances in ground metres."""
+    """Profile the roads with distances in ground metres.
+
+    Map units are shorter than metres away from the equator, so the standard profile understates how far
+    buildings reach. This one can be compared between latitudes.
+    """
     tables = Tables(spark, folder)
     return exposure.profile_values(streets.ground_metre_road_profile(tables.buildings, tables.roads))
 
 
 def street_canyons(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure the height-to-width ratio of the streets with buildings on both sides."""
+    """Measure the height-to-width ratio of the streets with buildings on both sides.
+
+    One row per segment with unshielded points on its left and its right. Such a street can be buried
+    from both sides at once.
+    """
     return streets.street_canyons(Exposure.of(Tables(spark, folder)).unobstructed)
 
 
 def street_exposure_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine segments into named streets per district, with their length-weighted exposure."""
+    """Combine segments into named streets per district, with their length-weighted exposure.
+
+    Names are compared without case or padding, and a segment counts whole in each district it meets.
+    People know streets by name, not by segment.
+    """
     tables = Tables(spark, folder)
     return streets.street_exposure_by_name(tables.zones, Exposure.of(tables).profile)
 
 
 def worst_roads_per_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    """List each neighbourhood's five most exposed segments."""
+    """List each neighbourhood's five most exposed segments.
+
+    Ranks count from 1, with ties to the lower segment id. A segment on a border can appear twice.
+    """
     tables = Tables(spark, folder)
     return streets.worst_roads_per_neighbourhood(tables.zones, Exposure.of(tables).profile)
 
 
 def retrofit_priority_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the buildings that threaten main roads."""
+    """Rank the buildings that threaten main roads.
+
+    `threat` sums a building's exposure on trunk, primary and secondary roads. `cumulative_share` tells
+    how much of all threat is gone once the buildings up to it are strengthened.
+    """
     tables = Tables(spark, folder)
     return streets.retrofit_priorities(Exposure.of(tables).unobstructed, tables.roads)
 
 
 def road_length_in_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much of each street lies within falling reach of any building."""
+    """Measure how much of each street lies within falling reach of any building.
+
+    One row per eligible segment of positive length. Every building counts, shielded or not, and a
+    stretch that several reach counts once.
+    """
     tables = Tables(spark, folder)
     return debris.road_length_in_reach(tables.buildings, tables.roads)

@@ -15,7 +15,11 @@ def _unobstructed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hex_exposure_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the exposure of unshielded road points per H3 cell, with the cells' outlines."""
+    """Store the exposure of unshielded road points per H3 cell, with the cells' outlines.
+
+    One row per cell of resolution 10, about 130 metres across, that holds a point; `west` to `north`
+    bound its outline. Equal cells show what uneven neighbourhoods hide.
+    """
     target = fresh_layer(spark, "hexagons")
     hexagons.append_hexagons(_unobstructed(spark, folder), target)
     bounds = ("xmin AS west", "ymin AS south", "xmax AS east", "ymax AS north")
@@ -23,30 +27,54 @@ def hex_exposure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hex_resolution_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll the exposure hexagons up to coarser H3 resolutions."""
+    """Roll the exposure hexagons up to coarser H3 resolutions.
+
+    One row per ancestor cell at resolutions 6 to 9, for zoomed-out maps. `peak` is its worst fine cell,
+    which a sum alone would hide.
+    """
     return hexagons.resolution_rollup(hexagons.hex_totals(_unobstructed(spark, folder)))
 
 
 def place_hex_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the places of the whole world per H3 cell."""
+    """Count the places of the whole world per H3 cell.
+
+    One row per cell of resolution 10, with its records, distinct ids and centre. A cell with very many
+    often marks a source's default coordinate.
+    """
     return hexagons.place_hex_cells(Tables(spark, folder).places)
 
 
 def zone_hex_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread the neighbourhoods' populations over the H3 cells that cover them."""
+    """Spread the neighbourhoods' populations over the H3 cells that cover them.
+
+    One row per neighbourhood and cell whose centre it holds, each with an equal share. Joined on `hex`,
+    this sets residents beside exposure.
+    """
     return hexagons.zone_hex_population(Tables(spark, folder).zones)
 
 
 def planar_hex_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum exposure on a flat hexagon grid, and smooth it over adjacent cells."""
+    """Sum exposure on a flat hexagon grid, and smooth it over adjacent cells.
+
+    One row per hexagon `q`, `r` with sides of 100 map units that holds a point or adjoins one that
+    does. Smoothing keeps the total.
+    """
     return surfaces.planar_hex_exposure(_unobstructed(spark, folder))
 
 
 def exposure_heat_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the road points into a smooth exposure surface on a square grid."""
+    """Turn the road points into a smooth exposure surface on a square grid.
+
+    One row per 50-unit cell that holds a point or adjoins one that does. `heat` is the
+    Gaussian-weighted exposure around its centre.
+    """
     return surfaces.heat_map(_unobstructed(spark, folder))
 
 
 def exposure_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Find dense clusters of highly exposed road points."""
+    """Find dense clusters of highly exposed road points.
+
+    One row per unshielded point whose building is at least three times as tall as its setback. Each is
+    the `core` or `border` of a cluster, or `noise`; clusters mark stretches likely to close.
+    """
     return surfaces.exposure_clusters(_unobstructed(spark, folder))

@@ -23,7 +23,11 @@ from fallreach.sources.vector_tiles import TileLayer, vector_tiles
 
 
 def standardize_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the four map layers in one common form in EPSG:3857, and describe every feature."""
+    """Store the four map layers in one common form in EPSG:3857, and describe every feature.
+
+    One row per feature, with its box. `relabelled` marks those whose stored coordinate system was wrong
+    or unset.
+    """
 
     def standardize(name: str) -> DataFrame:
         raw = Tables(spark, folder).spread(name)
@@ -40,7 +44,11 @@ def standardize_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_write_modes(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the buildings to one target in each mode in turn, and describe it after each step."""
+    """Write the buildings to one target in each mode in turn, and describe it after each step.
+
+    Five rows: a create, a refused second create, a skipped create-if-absent, an append and a replace.
+    Use it to check that a storage system behaves as the layers need.
+    """
     buildings, target = Tables(spark, folder).scan("buildings"), fresh_layer(spark, "buildings")
     steps = []
     for number, mode in enumerate(("create", "create", "create_if_absent", "append", "replace"), 1):
@@ -62,7 +70,10 @@ def layer_write_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the rows of each stage, to check a run at a glance."""
+    """Count the rows of each stage, to check a run at a glance.
+
+    Seven rows, from the places read to the unshielded points, also where a count is 0.
+    """
     tables = Tables(spark, folder)
     exposure = Exposure.of(tables)
     blocked = checkpoint(blocked_lines(exposure.lines, exposure.obstacles))
@@ -80,7 +91,11 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the faults of each stored map layer."""
+    """Count the faults of each stored map layer.
+
+    One row per layer and kind of fault, also where there are none: missing, flat or copied shapes,
+    repeated vertices, unset coordinate systems and unusable heights.
+    """
     reports = (
         quality.layer_faults(Tables(spark, folder).scan(name)).select(F.lit(name).alias("layer"), "*")
         for name in LAYER_KEYS
@@ -89,7 +104,11 @@ def layer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def building_window_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the buildings by location, and read each district's bounding box from that store."""
+    """Store the buildings by location, and read each district's bounding box from that store.
+
+    One row per district, with the number and greatest height of the buildings whose box meets the
+    window. `sources.window_store.read_window` reads one window and skips distant data.
+    """
     tables, store = Tables(spark, folder), fresh_layer(spark, "buildings-by-location")
     window_store.write_by_location(tables.scan("buildings"), store)
     districts = reproject(select_zones(tables.zones, admin_level=DISTRICT), G.WEB_MERCATOR)
@@ -99,7 +118,11 @@ def building_window_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geometry_exchange_formats(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the footprints as well-known text and binary, and check that both read back exactly."""
+    """Store the footprints as well-known text and binary, and check that both read back exactly.
+
+    One row per building, with nulls for no geometry. Nothing is repaired or reordered, so a spatial
+    database receives exactly what is stored.
+    """
     stored = fresh_layer(spark, "exchange").replace(exchange.encode_layer(Tables(spark, folder).buildings))
     return exchange.decode_layer(stored, G.WEB_MERCATOR).select(
         "id",
@@ -111,7 +134,11 @@ def geometry_exchange_formats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simplify_zone_borders(spark: SparkSession, folder: str, tolerance: float = 10.0) -> DataFrame:
-    """Store the zones with thinned outlines for overview maps, and show what that changed."""
+    """Store the zones with thinned outlines for overview maps, and show what that changed.
+
+    One row per zone with geometry: vertices and EPSG:3857 area before and after. No dropped vertex is
+    farther than `tolerance` from the new outline.
+    """
     zones = reproject(Tables(spark, folder).zones.where(G.has_geometry()), G.WEB_MERCATOR)
     thinned = zones.withColumns(
         {"vertices_before": G.vertex_count(), "area_before": G.area(), "geom": simplified("geom", tolerance)}
@@ -122,7 +149,11 @@ def simplify_zone_borders(spark: SparkSession, folder: str, tolerance: float = 1
 
 
 def export_road_geojson(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the exposed segments as newline-delimited GeoJSON, and describe what reads back."""
+    """Publish the exposed segments as newline-delimited GeoJSON, and describe what reads back.
+
+    One row per feature. The files hold longitude and latitude, which web maps and desktop GIS open
+    directly.
+    """
     tables = Tables(spark, folder)
     exposed = Exposure.of(tables).profile.where("exposure IS NOT NULL")
     published = geojson.write_road_features(exposed, fresh_folder(spark, "road-geojson"))
@@ -136,7 +167,11 @@ def export_road_geojson(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_vector_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish zone scores, exposed roads and buildings as vector tiles, and list the tiles."""
+    """Publish zone scores, exposed roads and buildings as vector tiles, and list the tiles.
+
+    One row per tile, layer and part, with its feature count, size and digest. Zones appear from zoom 8,
+    roads from 12 and buildings from 14, all up to 15.
+    """
     tables = Tables(spark, folder)
     exposure = Exposure.of(tables)
     scores = select_zones(report_zones(tables.zones, exposure), admin_level=NEIGHBOURHOOD)

@@ -8,41 +8,69 @@ from fallreach.sources.tables import Tables
 
 
 def places_in_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Tag every place with its province, district and neighbourhood."""
+    """Tag every place with its province, district and neighbourhood.
+
+    One row per current place, by position rather than by address. Where zones of a level overlap, the
+    lowest id is taken.
+    """
     tables = Tables(spark, folder)
     return places.places_in_zones(current_places(tables.places), tables.zones)
 
 
 def zone_category_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each neighbourhood's open places by main category."""
+    """Count each neighbourhood's open places by main category.
+
+    `share` is the category's part of the neighbourhood, and `concentration` that share relative to its
+    part everywhere: above 1 means over-represented.
+    """
     tables = Tables(spark, folder)
     return places.category_mix(current_places(tables.places), tables.zones)
 
 
 def snap_places_to_roads(spark: SparkSession, folder: str) -> DataFrame:
-    """Snap every place to the nearest point of the nearest street."""
+    """Snap every place to the nearest point of the nearest street.
+
+    One row per current place, with nulls if no street is within 500 units. This ties a place to the
+    segment whose blockage would cut it off.
+    """
     tables = Tables(spark, folder)
     return places.snap_to_roads(current_places(tables.places), tables.roads)
 
 
 def places_within_fall_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each open place's building, and the other buildings that could fall on it."""
+    """Find each open place's building, and the other buildings that could fall on it.
+
+    One row per open place: its host, if any, and the number, greatest height and least distance of the
+    buildings that reach it.
+    """
     tables = Tables(spark, folder)
     return places.within_fall_reach(current_places(tables.places), tables.buildings)
 
 
 def nearest_open_spaces(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the three nearest open spaces of every building."""
+    """Find the three nearest open spaces of every building.
+
+    Up to three rows per building, by straight distance from its centroid and without a limit, so that
+    buildings far from any refuge stand out.
+    """
     tables = Tables(spark, folder)
     return places.nearest_open_spaces(tables.buildings, current_places(tables.places))
 
 
 def assembly_site_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose ten open spaces as assembly sites, so that many buildings have one close by."""
+    """Choose ten open spaces as assembly sites, so that many buildings have one close by.
+
+    One row per pick. Each is the site within 300 units of the most buildings that no earlier pick
+    covers.
+    """
     tables = Tables(spark, folder)
     return places.select_assembly_sites(tables.buildings, current_places(tables.places))
 
 
 def duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the places that describe one venue under different ids."""
+    """Group the places that describe one venue under different ids.
+
+    One row per current place. Places with the same name, case and padding aside, that a chain of steps
+    up to 50 units joins are one venue, named by its least id.
+    """
     return places.duplicate_places(current_places(Tables(spark, folder).places))

@@ -14,7 +14,11 @@ def _report(tables: Tables) -> DataFrame:
 
 
 def zone_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every zone with its density and exposure indicators and its score."""
+    """Store every zone with its density and exposure indicators and its score.
+
+    One row per zone. Population density is given at every level, the building, street and point
+    indicators only for neighbourhoods. `calc` is the two-factor score.
+    """
     tables = Tables(spark, folder)
     exposure = Exposure.of(tables)
     report = zones.report_zones(tables.zones, exposure)
@@ -27,70 +31,116 @@ def zone_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def four_factor_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Score and rank the neighbourhoods by the four-factor and the two-factor formula."""
+    """Score and rank the neighbourhoods by the four-factor and the two-factor formula.
+
+    One row per neighbourhood. Setting the two ranks side by side shows where counting residents and
+    built-up ground changes the priority.
+    """
     return zone_scores.ranked_scores(_report(Tables(spark, folder)))
 
 
 def preview_zone_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the four score inputs of five neighbourhoods, for choosing weights."""
+    """Show the four score inputs of five neighbourhoods, for choosing weights.
+
+    The five with the lowest ids are taken, and null is shown as 0, as the score counts it.
+    """
     return zones.preview_indicators(_report(Tables(spark, folder)))
 
 
 def district_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll the neighbourhood indicators up to districts."""
+    """Roll the neighbourhood indicators up to districts.
+
+    One row per district. A neighbourhood belongs to the district that holds its centroid. The score is
+    averaged by population, and `worst_fid` names the highest-scoring member.
+    """
     return zone_scores.district_rollup(_report(Tables(spark, folder)))
 
 
 def zone_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """List the pairs of neighbourhoods that border on or overlap each other."""
+    """List the pairs of neighbourhoods that border on or overlap each other.
+
+    Each pair comes once, the lower id first. A single shared corner is enough.
+    """
     return zone_scores.zone_neighbours(Tables(spark, folder).zones)
 
 
 def zone_score_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """Find where high scores cluster, and which neighbourhoods differ from their surroundings."""
+    """Find where high scores cluster, and which neighbourhoods differ from their surroundings.
+
+    One row per neighbourhood with geometry: its standardised score, its neighbours' mean, their product
+    and a `pattern` such as `high_high` for a cluster or `high_low` for an outlier.
+    """
     tables = Tables(spark, folder)
     inputs = concurrently(spark, lambda: _report(tables), lambda: zone_scores.zone_neighbours(tables.zones))
     return zone_scores.score_hot_spots(*inputs)
 
 
 def roads_in_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Join segments to the neighbourhoods they run through, with the length inside each."""
+    """Join segments to the neighbourhoods they run through, with the length inside each.
+
+    One row per neighbourhood and segment that meet. A stretch along the border counts as inside, and a
+    mere touch gives length 0.
+    """
     tables = Tables(spark, folder)
     return zone_contents.roads_in_zones(tables.zones, tables.roads)
 
 
 def zone_building_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much of each neighbourhood is built on."""
+    """Measure how much of each neighbourhood is built on.
+
+    Footprints are cut at the border, so unlike in the zone report a building that straddles two
+    neighbourhoods is shared rather than counted twice.
+    """
     tables = Tables(spark, folder)
     return zone_contents.building_coverage(tables.zones, tables.buildings)
 
 
 def building_residents(spark: SparkSession, folder: str) -> DataFrame:
-    """Share each neighbourhood's population among its buildings by volume."""
+    """Share each neighbourhood's population among its buildings by volume.
+
+    One row per neighbourhood and building centred in it. A building without a usable height counts as
+    one storey. This says where people are, for planning routes and shelters.
+    """
     tables = Tables(spark, folder)
     return zone_contents.building_residents(tables.zones, tables.buildings).drop("x", "y")
 
 
 def zone_safe_ground(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the share of each neighbourhood that no falling building could reach."""
+    """Estimate the share of each neighbourhood that no falling building could reach.
+
+    One row per neighbourhood with area. Buildings across the border count too. The share is right to
+    about 0.01.
+    """
     tables = Tables(spark, folder)
     return debris.safe_ground(tables.zones, tables.buildings)
 
 
 def zone_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Give approximate height percentiles for the zones of every level."""
+    """Give approximate height percentiles for the zones of every level.
+
+    One row per zone that holds the centroid of a building with a valid height. The count is exact, and
+    each percentile is a height that occurs.
+    """
     tables = Tables(spark, folder)
     return zone_contents.height_quantiles(tables.zones, tables.buildings)
 
 
 def zone_distinct_exposed_ways(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each zone's exposed ways, and estimate their numbers from the sketches."""
+    """Store a sketch of each zone's exposed ways, and estimate their numbers from the sketches.
+
+    One row per zone with unshielded points, and one for all neighbourhoods together. Sketches can be
+    merged for any set of zones without counting a long way twice.
+    """
     tables = Tables(spark, folder)
     summaries = zone_contents.exposed_way_summaries(tables.zones, Exposure.of(tables).unobstructed, tables.roads)
     return zone_contents.distinct_exposed_ways(fresh_layer(spark, "way-summaries").replace(summaries))
 
 
 def inspection_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw a repeatable sample of buildings per neighbourhood, favouring the most exposed."""
+    """Draw a repeatable sample of buildings per neighbourhood, favouring the most exposed.
+
+    Up to 20 draws per neighbourhood, without replacement and in proportion to each building's summed
+    exposure.
+    """
     tables = Tables(spark, folder)
     return zone_contents.inspection_sample(tables.zones, Exposure.of(tables).unobstructed)
