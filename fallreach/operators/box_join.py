@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid
-from fallreach.operators.skew import checkpoint_sized, crowded_keys, fits_broadcast, salted_join
+from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded
 from fallreach.session import Once, concurrently
 
 _EDGES = {"_west": "xmin", "_south": "ymin", "_east": "xmax", "_north": "ymax"}
@@ -99,12 +99,7 @@ def box_join(left: Boxed, right: Boxed) -> DataFrame:
     left_size = a.size * (1 + len(_coarser_shifts(a, b)))
     right_size = b.size * (1 + len(_coarser_shifts(b, a)))
     if not fits_broadcast(left.spark, min(left_size, right_size)):
-        crowded = concurrently(
-            left.spark,
-            lambda: crowded_keys(left_cells, ["_cell"]),
-            lambda: crowded_keys(right_cells, ["_cell"]),
-        )
-        pairs = salted_join(left_cells, right_cells, ["_cell"], *crowded)
+        pairs = join_crowded(left_cells, right_cells, ["_cell"])
     elif right_size <= left_size:
         pairs = left_cells.join(F.broadcast(right_cells), "_cell")
     else:

@@ -2,10 +2,11 @@
 
 Cells are small enough for all their points to be linked, so the graph is built on cells and a
 pile of points costs no more than one (Gan and Tao, 2015). Two nearby cells are mostly decided by
-their bounding boxes and one point of each; only the rest look at their points.
+their bounding boxes and one point of each; the rest are divided finer until they are decided too.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from fallreach.functions import geometry as G
 from fallreach.functions.grid import z_order
 from fallreach.operators.components import with_components
 from fallreach.operators.skew import join_lookup
-from fallreach.session import checkpoint
+from fallreach.session import checkpoint, checkpoint_observed
 
 # The cells up to two steps away, in one half plane so that each pair of cells comes once.
 _OFFSETS = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)]
 
+# A doubtful box is divided this often each way.
+_REFINEMENT = 16
+
 
 def _cell_name(keys: Sequence[str], column: str, row: str) -> Column:
     return F.to_json(F.struct(F.expr(f"{column} AS _i"), F.expr(f"{row} AS _j"), *keys))
@@ -30,16 +34,13 @@ def _gap(a: str, b: str) -> Column:
     return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
 
-def _nearby_cells(points: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    """Pairs of cells `a`, `b` that may hold close points; `linked` if that is certain."""
-    cells = points.groupBy("_cell", "_i", "_j", *keys).agg(
-        G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box"), F.expr("min(struct(x, y)) AS at")
-    )
-    offsets = ", ".join(f"struct({i} AS _di, {j} AS _dj)" for i, j in _OFFSETS)
-    around = cells.selectExpr("*", f"inline(array({offsets}))").select(
-        F.expr("_cell AS a"), _cell_name(keys, "_i + _di", "_j + _dj").alias("b"), "box", "at"
-    )
-    pairs = around.join(cells.selectExpr("_cell AS b", "box AS b_box", "at AS b_at"), "b")
+def _summary() -> list[Column]:
+    """Aggregates that describe some points by their `box` and by one of them, `at`."""
+    return [G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box"), F.expr("struct(min(x) x, min_by(y, x) y) at")]
+
+
+def _compared(pairs: DataFrame, radius: float) -> DataFrame:
+    """Keep the pairs of summaries that may have close points; `linked` if that is certain."""
     return pairs.where(_gap("box", "b_box") <= radius).select(
         "a",
         "b",
@@ -50,20 +51,41 @@ def _nearby_cells(points: DataFrame, keys: Sequence[str], radius: float) -> Data
     )
 
 
-def _confirmed(doubtful: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """The pairs of cells in which some point of one is close to a point of the other."""
-    sides = "struct(a AS _cell, b_box AS facing), struct(b AS _cell, a_box AS facing)"
-    wanted = doubtful.selectExpr("a", "b", "place", f"inline(array({sides}))")
-    facing = (
+def _nearby_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The summaries of each two cells `a` and `b` that are near enough to be linked."""
+    cells = points.groupBy("_cell", "_i", "_j", *keys).agg(*_summary())
+    offsets = ", ".join(f"struct({i} AS _di, {j} AS _dj)" for i, j in _OFFSETS)
+    around = cells.selectExpr("*", f"inline(array({offsets}))").select(
+        F.expr("_cell AS a"), _cell_name(keys, "_i + _di", "_j + _dj").alias("b"), "box", "at"
+    )
+    return around.join(cells.selectExpr("_cell AS b", "box AS b_box", "at AS b_at"), "b")
+
+
+def _closer_look(doubtful: DataFrame, points: DataFrame, side: float) -> DataFrame:
+    """Summarise the points of both boxes of each doubtful pair anew, in squares of a smaller `side`."""
+    halves = "inline(array(struct(a AS _cell, a_box AS own), struct(b AS _cell, b_box AS own)))"
+    wanted = doubtful.selectExpr("struct(a, b, a_box, b_box) AS doubt", halves)
+    parts = (
         join_lookup(points.select("_cell", "x", "y"), wanted, ["_cell"])
-        .withColumn("at", G.box_around("x", "y"))
-        .where(_gap("at", "facing") <= radius)
-        .selectExpr("a", "b", "place", "_cell = a AS in_a", "x", "y")
-        .distinct()
+        .where("x BETWEEN own.xmin AND own.xmax AND y BETWEEN own.ymin AND own.ymax")
+        .groupBy("doubt", "_cell", *(F.expr(f"floor(({v} - own.{v}min) / {side}D)") for v in "xy"))
+        .agg(*_summary())
     )
-    others = facing.where("NOT in_a").selectExpr("a AS a2", "b AS b2", "x AS x2", "y AS y2")
-    close = F.expr("a = a2 AND b = b2") & (G.point_distance("x", "y", "x2", "y2") <= radius)
-    return facing.where("in_a").join(others, close, "semi").select("a", "b", "place").distinct()
+    first = parts.where("_cell = doubt.a").selectExpr("doubt", "_cell AS a", "box", "at")
+    second = parts.where("_cell = doubt.b").selectExpr("doubt", "_cell AS b", "box AS b_box", "at AS b_at")
+    return first.join(second, "doubt")
+
+
+def _cell_links(points: DataFrame, keys: Sequence[str], radius: float, side: float) -> DataFrame:
+    """The pairs of cells with points at most `radius` apart. Doubt ends at single points, if not before."""
+    pairs, links = _nearby_cells(points, keys), []
+    while True:
+        compared, seen = checkpoint_observed(_compared(pairs, radius), doubts=F.expr("count_if(NOT linked)"))
+        links.append(compared.where("linked").select("a", "b", "place"))
+        if not seen["doubts"]:
+            return reduce(DataFrame.union, links)
+        side /= _REFINEMENT
+        pairs = _closer_look(compared.where("NOT linked").join(links[-1], ["a", "b"], "anti"), points, side)
 
 
 def with_proximity_groups(
@@ -77,7 +99,5 @@ def with_proximity_groups(
     side = radius / 1.5
     placed = points.selectExpr("*", f"floor(x / {side}D) AS _i", f"floor(y / {side}D) AS _j")
     placed = checkpoint(placed.withColumn("_cell", _cell_name(keys, "_i", "_j")))
-    nearby = checkpoint(_nearby_cells(placed, keys, radius))
-    links = nearby.where("linked").select("a", "b", "place")
-    links = links.union(_confirmed(nearby.where("NOT linked"), placed, radius))
+    links = _cell_links(placed, keys, radius, side)
     return with_components(placed, "_cell", links, *totals).drop("_cell", "_i", "_j")

@@ -109,7 +109,7 @@ def with_outline(layer: DataFrame, outlines: DataFrame) -> DataFrame:
 
 def _in_runs(lines: DataFrame, edges: str) -> DataFrame:
     """Cut each `_path` into runs of so many edges, advancing `stretch_no` to a run's first vertex."""
-    starts = f"explode(sequence(0, greatest(size(_path) - 2, 0), _edges)) AS _start"
+    starts = "explode(sequence(0, greatest(size(_path) - 2, 0), _edges)) AS _start"
     runs = {"_path": F.expr("slice(_path, _start + 1, _edges + 1)"), "stretch_no": F.expr("stretch_no + _start")}
     return lines.withColumn("_edges", F.expr(edges)).selectExpr("*", starts).withColumns(runs).drop("_start")
 

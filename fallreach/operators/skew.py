@@ -6,12 +6,13 @@ the rows of crowded keys are salted so that they spread over many tasks.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fallreach.session import BROADCAST_BYTES, ROWS_PER_KEY, checkpoint_observed, setting
+from fallreach.session import BROADCAST_BYTES, ROWS_PER_KEY, checkpoint_observed, concurrently, setting
 
 # Only the most crowded keys are salted. Any other holds under 1/256 of the rows and is left to
 # Spark's adaptive skew handling; the result is the same either way.
@@ -88,7 +89,7 @@ def _salted(rows: DataFrame, own: str, own_salts: Column, other: str, salts: Col
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def salted_join(
+def _salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
@@ -109,6 +110,12 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner shuffle join of two large tables, either of which may have crowded keys. Both are read twice."""
+    crowded = concurrently(left.sparkSession, *(partial(crowded_keys, side, keys) for side in (left, right)))
+    return _salted_join(left, right, keys, *crowded)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -119,7 +126,7 @@ def join_lookup(
     lookup, seen = checkpoint_sized(lookup)
     if fits_broadcast(rows.sparkSession, seen["size"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, crowded_keys(rows, keys), {}, how)
+    return _salted_join(rows, lookup, keys, crowded_keys(rows, keys), {}, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

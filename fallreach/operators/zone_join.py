@@ -1,10 +1,12 @@
 """Join points and shapes to zones, which may be country-sized and have very long borders.
 
-Zones are cut once into patches of a few vertices each. A feature then looks up the cell of its
-south-west corner, so it is never copied to several cells, and a zone that holds a third of all
-features is as many join keys as it has cells.
+Zones are cut once into patches of a few vertices each, which are true to the zone on their cell and
+for a margin beyond it. A feature then looks up only the cell of its south-west corner, so it is not
+copied to the cells it covers, and a zone that holds a third of all features is as many join keys as
+it has cells. Features too large for the margin use a coarser tier of patches, cut when first needed.
 """
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
-from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.shapes import reproject, with_value
-from fallreach.operators.skew import checkpoint_sized, crowded_keys, fits_broadcast, salted_join
-from fallreach.session import Once, checkpoint_observed
+from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded
+from fallreach.session import Once, checkpoint_observed, concurrently
+
+# A tier is named by a bit shift, like a grid level: its cells and margin are 2**tier times the first's.
+_TIERS = range(0, 46, grid.LEVEL_BITS)
 
 
 class _Patches(NamedTuple):
@@ -29,55 +33,61 @@ class _Patches(NamedTuple):
 class ZoneIndex:
     """A polygon layer for any number of joins, all in the coordinate system `srid`.
 
-    Results hold the columns of the features and those of the zones other than `geom`, so pass
-    only the zone columns that are needed. Cells are `coarseness` street blocks wide; joins are
-    fastest if most features are somewhat smaller than that. The zones are cut on first use, or
-    earlier by calling `prepare()`.
+    Results hold the columns of the features and those of the zones other than `geom`, so pass only
+    the zone columns that are needed.
     """
 
-    def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR, coarseness: int = 2):
-        self._zones = reproject(zones, srid).withColumnRenamed("geom", "zone_geom")
+    def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR):
+        self._zones = reproject(zones, srid)
         self._columns = [name for name in zones.columns if name != "geom"]
-        self._cell_size = coarseness * grid.CELL_SIZE[srid]
+        self._cell_size = 2 * grid.CELL_SIZE[srid]
         self._margin = 0.75 * self._cell_size
-        self._whole = Boxed(self._zones, G.bounds("zone_geom"), 4 * self._cell_size)
-        self.prepare = Once(self._cut_zones)
+        self._tiers = {tier: Once(partial(self._cut_zones, tier)) for tier in _TIERS}
+
+    def prepare(self) -> None:
+        """Cut the zones now rather than on first use."""
+        self._tiers[0]()
 
-    def _cut_zones(self) -> _Patches:
-        cut = F.explode_outer(patches("zone_geom", self._cell_size, self._margin))
+    def _cut_zones(self, tier: int) -> _Patches:
+        cut = patches("geom", self._cell_size * 2**tier, self._margin * 2**tier)
         cells = (
-            self._zones.select(*self._columns, G.bounds("zone_geom").alias("_zone_box"), "zone_geom")
-            .withColumn("_cut", cut)
+            self._zones.withColumn("_zone_box", G.bounds())
+            .withColumn("_cut", F.explode_outer(cut))
             .where("_cut IS NOT NULL")
             .selectExpr(
                 *self._columns,
                 "_zone_box",
                 "_cut.patch AS zone_geom",
+                f"{tier} AS _tier",
                 "int(_cut.shift) AS _level",
                 f"{grid.cell_key('_cut.shift', '_cut.i', '_cut.j')} AS _cell",
             )
         )
         rows, seen = checkpoint_sized(cells, levels=grid.levels_in_use("_level"), **G.envelope("_zone_box"))
-        envelope = F.struct(*(F.lit(seen[edge]).alias(edge) for edge in G.BOX_FIELDS))
+        envelope = F.struct(*(F.lit(seen[side]).alias(side) for side in G.BOX_FIELDS))
         return _Patches(rows, grid.shifts_of(seen["levels"]), seen["size"], envelope)
 
-    def _look_up(self, boxed: DataFrame) -> DataFrame:
-        """Pair rows, whose `_box` is no larger than the margin, with the patches around them."""
-        index = self.prepare()
+    def _look_up(self, boxed: DataFrame, tiers: list[int]) -> DataFrame:
+        """Pair rows that have a `_box` and a `_tier` with that tier's patches around them."""
+        spark = boxed.sparkSession
+        cuts = concurrently(spark, *(self._tiers[tier] for tier in tiers))
+        shifts = F.coalesce(*(F.when(F.col("_tier") == tier, F.lit(cut.shifts)) for tier, cut in zip(tiers, cuts)))
         column, row = (
-            f"shiftright({grid.cell_number(corner, self._cell_size)}, _shift)" for corner in ("_box.xmin", "_box.ymin")
+            f"shiftright({grid.cell_number(corner, self._cell_size)}, _tier + _shift)"
+            for corner in ("_box.xmin", "_box.ymin")
         )
-        levels = boxed.withColumn("_shift", F.explode(F.lit(index.shifts)))
-        keyed = levels.selectExpr("*", f"{grid.cell_key('_shift', column, row)} AS _cell")
-        if fits_broadcast(boxed.sparkSession, index.size):
-            pairs = keyed.join(F.broadcast(index.rows), "_cell")
+        keyed = boxed.withColumn("_shift", F.explode(shifts))
+        keyed = keyed.selectExpr("*", f"{grid.cell_key('_shift', column, row)} AS _cell")
+        index, keys = reduce(DataFrame.union, (cut.rows for cut in cuts)), ["_tier", "_cell"]
+        if fits_broadcast(spark, sum(cut.size for cut in cuts)):
+            pairs = keyed.join(F.broadcast(index), keys)
         else:
-            pairs = salted_join(keyed, index.rows, ["_cell"], crowded_keys(keyed, ["_cell"]), {})
+            pairs = join_crowded(keyed, index, keys)
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and zone that holds it, border included. `points` may be a stream."""
-        pairs = self._look_up(points.withColumn("_box", G.box_around(x, y)))
+        pairs = self._look_up(points.withColumns({"_box": G.box_around(x, y), "_tier": F.lit(0)}), [0])
         inside = pairs.where(relations.holds("zone_geom", x, y))
         return inside.select(*points.columns, *self._columns)
 
@@ -85,18 +95,15 @@ class ZoneIndex:
         """One row per feature and zone that it might meet.
 
         `zone_geom` equals the zone all over the feature's box, so it can stand in for the zone in
-        any test or measure of what the two have in common. The few features that are too large for
-        a patch are joined to the whole zones instead.
+        any test or measure of what the two have in common.
         """
-        boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self.prepare().envelope)
+        boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self._tiers[0]().envelope)
         nearby = boxed.where(G.boxes_meet("_box", "_envelope")).drop("_envelope")
-        sprawls = F.expr(f"greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin) > {self._margin}D")
-        nearby, seen = checkpoint_observed(nearby, sprawling=F.count_if(sprawls))
-        compact = self._look_up(nearby.where(~sprawls)).select(*features.columns, *self._columns, "zone_geom")
-        if not seen["sprawling"]:
-            return compact
-        sprawling = Boxed(nearby.where(sprawls).drop("_box"), G.bounds(), self._whole.cell_size)
-        return compact.unionByName(box_join(sprawling, self._whole))
+        excess = f"log2(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin, {self._margin}D) / {self._margin}D)"
+        tier = F.expr(f"int({grid.LEVEL_BITS} * ceil(least({excess}, {_TIERS[-1]}) / {grid.LEVEL_BITS}))")
+        tiered, seen = checkpoint_observed(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"))
+        pairs = self._look_up(tiered, grid.shifts_of(seen["tiers"]))
+        return pairs.select(*features.columns, *self._columns, "zone_geom")
 
     def join(self, features: DataFrame) -> DataFrame:
         """One row per feature and zone that meet, touching included."""

@@ -83,7 +83,7 @@ def zone_neighbours(zones: DataFrame) -> DataFrame:
     centred = with_value(neighbourhoods, "centre", centre_of_area(G.projected("geom", G.WEB_MERCATOR)))
     zone = F.struct(G.vertex_count().alias("vertices"), "fid", "centre.centroid_x", "centre.centroid_y")
     described = checkpoint(centred.select(zone.alias("a"), "geom"))
-    index = ZoneIndex(described.toDF("b", "geom"), G.LON_LAT, coarseness=8)
+    index = ZoneIndex(described.toDF("b", "geom"), G.LON_LAT)
     pairs = index.candidates(described).where("a < b").where(relations.meets("geom", "zone_geom"))
     apart = G.point_distance("a.centroid_x", "a.centroid_y", "b.centroid_x", "b.centroid_y")
     return pairs.select(
