@@ -9,6 +9,7 @@ from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.shapes import distinct_outlines, line_stretches, reproject, with_distance, with_value
+from fallreach.session import checkpoint
 
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 _CELL_SIZE = grid.CELL_SIZE[G.WEB_MERCATOR]
@@ -44,8 +45,8 @@ def spatial_join(
 ) -> DataFrame:
     """Join two layers on their shapes sharing a point.
 
-    The right layer's shape is returned as `other_geom`; all other names must differ. Joins other
-    than `inner` need the left layer's unique `key`. For zones, `ZoneIndex` is faster.
+    Column names other than `geom` must differ. An `inner` join also returns the right layer's shape,
+    as `other_geom`; the others need the left layer's unique `key`. For zones, `ZoneIndex` is faster.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -53,7 +54,10 @@ def spatial_join(
         return meeting_pairs(left, as_other(right, cell_size))
     probe = left.select(key, "geom")
     if how == "left":
-        return left.join(meeting_pairs(probe, as_other(right, cell_size)).drop("geom"), key, how)
+        # Spark can split a key with very many matches in an inner join, but not in an outer one.
+        matches = checkpoint(meeting_pairs(probe, as_other(right, cell_size)).drop("geom", "other_geom"))
+        alone = left.join(matches.select(key).distinct(), key, "anti")
+        return left.join(matches, key).unionByName(alone, allowMissingColumns=True)
     met = meeting_pairs(probe, obstacles(right, cell_size))
     return left.join(met.select(key).distinct(), key, how)
 

@@ -91,7 +91,8 @@ def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame) ->
 def _regained(links: DataFrame, steps: DataFrame, starts: DataFrame, homes: DataFrame) -> DataFrame:
     """The residents who get a route back at each `step`: that of the last clearing on their best path."""
     opens_at = "if(closed, coalesce(double(step), double('inf')), 0D) AS cost"
-    replay = with_distances(links.join(steps, "road_id", "left").selectExpr(*ENDS, opens_at), starts, np.maximum)
+    scheduled = links.join(steps, "road_id", "left").selectExpr("road_id", *ENDS, opens_at)
+    replay = with_distances(scheduled, starts, np.maximum)
     ends = "inline(array(struct(x1, y1, distance1 AS step), struct(x2 AS x1, y2 AS y1, distance2 AS step)))"
     reopened = replay.selectExpr(ends).where("step > 0").distinct().join(homes, _VERTEX)
     return reopened.groupBy(F.expr("bigint(step) AS step")).agg(F.expr("sum(residents) AS residents_regained"))

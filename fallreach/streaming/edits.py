@@ -13,7 +13,7 @@ from fallreach.plans.exposure import StreetMatcher, exposure_ratio
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones, zone_index
 from fallreach.session import checkpoint
 from fallreach.sources.keyed_layers import KeyedLayer
-from fallreach.streaming.jobs import StreamJob
+from fallreach.streaming.jobs import StreamJob, first_sightings
 
 ALERT_RATIO = 5.0
 JUMP_FACTOR = 2.0
@@ -30,7 +30,7 @@ class ExposureAlerts(StreamJob):
         self._matcher, self._least_ratio = StreetMatcher(roads), least_ratio
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return set_crs(feed.where("edit_type != 'delete'"), WEB_MERCATOR).dropDuplicates(["edit_id"])
+        return first_sightings(set_crs(feed.where("edit_type != 'delete'"), WEB_MERCATOR), "edit_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
         edits = checkpoint(batch)
@@ -103,7 +103,7 @@ class HeightJumps(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         readings = feed.where(F.expr("edit_type != 'delete'") & is_positive_height())
-        return readings.select("building_id", *EDIT_ORDER, "editor_id", "height").dropDuplicates(["edit_id"])
+        return first_sightings(readings.select("building_id", *EDIT_ORDER, "editor_id", "height"), "edit_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
         new = checkpoint(batch)

@@ -2,7 +2,10 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +23,22 @@ ARRIVAL_ORDER = {
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def first_sightings(feed: DataFrame, *keys: str) -> DataFrame:
+    """Keep only the first row of a stream with each value of `keys`, however late its repeats come.
+
+    Spark's streaming de-duplication shuffles every row, so repeats are first dropped within each
+    Arrow batch; otherwise a much repeated key would send all its rows to one task.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return feed.mapInArrow(without_repeats, feed.schema).dropDuplicates(list(keys))
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its layers in `folder`, on shared storage.
 
@@ -80,5 +99,6 @@ class StreamJob(ABC):
         batch_bytes = files.total_bytes(self.spark, tables.path(self.table)) / batches
         busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / BYTES_WORTH_A_TASK))
         tasks = max(busy, math.ceil(batch_bytes / BYTES_PER_SPLIT), 1)
-        tables.scan(self.table).repartitionByRange(batches * tasks, *ARRIVAL_ORDER[self.table]).write.parquet(folder)
+        order = *ARRIVAL_ORDER[self.table], "_metadata.row_index"
+        tables.scan(self.table).repartitionByRange(batches * tasks, *order).write.parquet(folder)
         return self.catch_up(self.read_feed(folder, tasks), batches * tasks)

@@ -6,7 +6,7 @@ fact, not by zone, so a busy zone is spread over all partitions. There is no wat
 repeat or a late row counts the same however long after it comes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT
@@ -15,7 +15,7 @@ from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, zone_index
 from fallreach.session import checkpoint
 from fallreach.sources.keyed_layers import KeyedLayer
 from fallreach.sources.places import identified_places
-from fallreach.streaming.jobs import StreamJob
+from fallreach.streaming.jobs import StreamJob, first_sightings
 
 # An edit is late if it is published more than this many hours after it was made.
 LATE_AFTER_HOURS = 24
@@ -32,6 +32,11 @@ class _ZoneCounts(StreamJob):
         self._zones = zones
         self._counts = KeyedLayer(self.layer("counts"), self.keys, ["batch"])
 
+    def _new_facts(self, located: DataFrame, facts: str) -> GroupedData:
+        """The elements of each row's array of `facts` that are new for its keys, grouped by those."""
+        rows = located.selectExpr(*self.keys, f"inline({facts})")
+        return first_sightings(rows, *rows.columns).groupBy(*self.keys)
+
     def store(self, batch: DataFrame, number: int) -> None:
         self._counts.put(checkpoint(batch).withColumn("batch", F.lit(number).cast("bigint")), str(number))
 
@@ -47,12 +52,12 @@ class PlaceZoneCounts(_ZoneCounts):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         index = zone_index(self._zones, NEIGHBOURHOOD, srid=LON_LAT)
-        facts = """inline(array(
+        facts = """array(
             struct('seen' AS fact, fsq_place_id AS place, date(null) AS day),
             struct('closed' AS fact, if(date_closed IS NULL, null, fsq_place_id) AS place, date(null) AS day),
-            struct('refreshed' AS fact, string(null) AS place, date_refreshed AS day)))"""
+            struct('refreshed' AS fact, string(null) AS place, date_refreshed AS day))"""
         located = index.locate(identified_places(feed), "longitude", "latitude")
-        return located.selectExpr("fid", facts).dropDuplicates().groupBy("fid").agg(
+        return self._new_facts(located, facts).agg(
             F.expr("count(place) FILTER (WHERE fact = 'seen') AS place_count"),
             F.expr("count(place) FILTER (WHERE fact = 'closed') AS closed_count"),
             F.expr("max(day) AS last_refreshed"),
@@ -74,4 +79,4 @@ class EditActivity(_ZoneCounts):
         edits = centroids(feed, utc_day.alias("edit_day"), facts.alias("facts"))
         located = zone_index(self._zones, DISTRICT).locate(edits)
         counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in (*subjects, "late_edits"))
-        return located.selectExpr(*self.keys, "inline(facts)").dropDuplicates().groupBy(*self.keys).agg(*counts)
+        return self._new_facts(located, "facts").agg(*counts)
