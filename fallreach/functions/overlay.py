@@ -91,7 +91,8 @@ def _loops(onward: dict[_Point, list[_Point]]) -> Iterator[list[_Point]]:
             a, b = b, max(onward.get(b, [b]), key=lambda c: turn(a, b, c))
 
 
-def _rebuild(polygons: list[list]) -> list:
+def rebuild(polygons: list[list]) -> list:
+    """The `coords` of the first polygon less all the others."""
     origin = polygons[0][0][0][0]
     walls = defaultdict(int)
     for number, coords in enumerate(polygons):
@@ -118,6 +119,6 @@ def rebuilt(geom: str, cutters: str) -> Column:
 
     @F.arrow_udf(COORDS)
     def rebuild_outline(polygons: pa.Array) -> pa.Array:
-        return pa.array(map(_rebuild, polygons.to_pylist()), polygons.type.value_type)
+        return pa.array(map(rebuild, polygons.to_pylist()), polygons.type.value_type)
 
     return F.col(geom).withField("coords", rebuild_outline(F.expr(f"array({geom}.coords) || {cutters}")))

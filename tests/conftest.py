@@ -16,6 +16,7 @@ from tests.support.town import write_town
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder of input tables, relative to TEST_DATA_DIR")
+    parser.addoption("--town", type=int, default=1, help="the seed of the made-up town")
     parser.addoption("--scaled-out", action="store_true", help="use the large-data paths in all tests")
 
 
@@ -71,7 +72,7 @@ def city(request, tmp_path_factory) -> City:
     chosen = request.config.getoption("--tables")
     if chosen:
         return City.read(request.getfixturevalue("data_dir") / chosen)
-    return City.read(write_town(tmp_path_factory.mktemp("town")))
+    return City.read(write_town(tmp_path_factory.mktemp("town"), request.config.getoption("--town")))
 
 
 @pytest.fixture

@@ -24,8 +24,9 @@ def exact(point):
 
 def turn(a, b, c):
     """The exact sign of the turn a -> b -> c."""
-    value = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
-    if value == 0:
+    product_term = (b[0] - a[0]) * (c[1] - a[1])
+    value = product_term - (b[1] - a[1]) * (c[0] - a[0])
+    if abs(value) <= 1e-12 * abs(product_term):
         a, b, c = exact(a), exact(b), exact(c)
         value = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
     return (value > 0) - (value < 0)

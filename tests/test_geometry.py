@@ -1,7 +1,9 @@
 """Measures of single shapes and relations between two, by hand and against plain geometry."""
 
 import math
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from fallreach.functions import geometry as G
-from fallreach.functions import relations, spans
+from fallreach.functions import overlay, relations, spans
 from fallreach.functions.outlines import centre_of_area
 from fallreach.operators import shapes
-from tests.support.planar import Shape
+from tests.support.planar import Shape, cross
 from tests.support.rows import assert_same, box, frame, polygon, ring
+from tests.support.sampling import inside
 from tests.support.town import EMPTY, GEOMETRY, on_map
 
 COURTYARD = Shape([[ring(0, 0, 10, 10), ring(2, 2, 4, 4)]])
@@ -33,6 +36,7 @@ polygons = st.one_of(
         st.sampled_from([1, -1]),
     ),
 )
+tangles = st.lists(positions, min_size=3, max_size=9).map(lambda corners: polygon(*corners))
 thorough = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -91,6 +95,20 @@ def test_inside_length(pairs):
     assert call(spans.inside_length, pairs) == pytest.approx([a.length_inside(b) for a, b in pairs], abs=1e-9)
 
 
+@thorough
+@given(tangles, st.lists(polygons | tangles, max_size=2))
+def test_rebuilt_outlines_are_valid_and_cover_exactly_what_is_left(subject, cutters):
+    coords = overlay.rebuild([shape.stored()["coords"] for shape in (subject, *cutters)])
+    rebuilt = Shape.of({"kind": 3, "coords": coords})
+    x, y = np.random.default_rng(0).uniform(-2, 12, (2, 3000))
+    left = inside(subject, x, y) & ~np.any([inside(cutter, x, y) for cutter in cutters], axis=0)
+    assert (left == (rebuilt is not None and inside(rebuilt, x, y))).all()
+    if rebuilt:
+        assert rebuilt.area == pytest.approx(rebuilt.common_area(rebuilt))
+        assert all(len(set(ring)) == len(ring) - 1 for ring in rebuilt.rings)
+        assert not any(cross(*e, *f) for e, f in combinations(rebuilt.edges, 2))
+
+
 def test_spans_within_a_distance():
     road = Shape.line((-20, -3), (30, -3), (30, 5), (-20, 5))
     found = call(
