@@ -5,11 +5,11 @@ spatial or array support is needed. The database's JDBC jar must be on Spark's c
 """
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fallreach.functions.well_known import from_wkt, to_wkt
 from fallreach.operators.ids import assign_ids
-from fallreach.session import checkpoint, is_local
+from fallreach.session import checkpoint, fresh_folder, is_local
 
 log = logging.getLogger(__name__)
 
@@ -91,11 +91,16 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A fresh Derby database inside this process, which only a local session's tasks can reach."""
+    """A fresh Derby database inside this process, which only a local session's tasks can reach.
+
+    It is kept in the shared folder if that is on a plain file system, and otherwise in memory.
+    """
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:{tempfile.mkdtemp(prefix='fallreach-')}/database;create=true")
+    folder = urlparse(fresh_folder(spark, "database"))
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    return Database(spark, f"jdbc:derby:{medium}:{folder.path};create=true")
 
 
 def configured_database(spark: SparkSession) -> Database:

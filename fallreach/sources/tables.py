@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import GEOMETRY, LON_LAT, WEB_MERCATOR
 from fallreach.operators.shapes import set_crs
@@ -54,6 +55,9 @@ LAYER_KEYS = {
 BYTES_WORTH_A_TASK = 400 << 10
 BYTES_PER_SPLIT = 128 << 20
 
+# A smaller table is taken to be one row group; a larger one is asked how many splits hold rows.
+_BYTES_WORTH_A_LOOK = 16 << 20
+
 
 def require_columns(rows: DataFrame, name: str, columns: tuple[str, ...]) -> None:
     """Fail with a clear message, before any work is done, if a table lacks columns."""
@@ -78,10 +82,12 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        size = files.total_bytes(self.spark, self.path(name))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-        splits = 1 + size // BYTES_PER_SPLIT
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+        size, cores = files.total_bytes(self.spark, self.path(name)), self.spark.sparkContext.defaultParallelism
+        if size > cores * BYTES_PER_SPLIT:
+            return rows
+        tasks = min(cores, size // BYTES_WORTH_A_TASK)
+        splits = 1 if size < _BYTES_WORTH_A_LOOK else rows.select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(tasks) if tasks >= 2 * max(splits, 1) else rows
 
     def spread(self, name: str) -> DataFrame:
         """A table, dealt out over the cores if it has too few splits to occupy them."""
