@@ -8,16 +8,23 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fallreach.session import BROADCAST_BYTES, ROWS_PER_KEY, checkpoint_observed, concurrently, setting
+from fallreach.session import (
+    BROADCAST_BYTES,
+    ROWS_PER_KEY,
+    checkpoint_observed,
+    concurrently,
+    setting,
+    shuffle_partitions,
+)
 
-# Only the most crowded keys are salted. Any other holds under 1/256 of the rows and is left to
-# Spark's adaptive skew handling; the result is the same either way.
-SALTED_KEYS = 256
-MOST_SALTS = 4096
+# So many keys for each shuffle partition may be salted, each over as many salts. Whatever is left
+# in one piece then holds under an eighth of a task's share of the rows.
+SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -67,26 +74,27 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if rows.isStreaming:
         return {}
     limit = setting(rows.sparkSession, ROWS_PER_KEY)
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, 100 / limit)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()
     crowded = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return {
-        key: min(math.ceil(count / fraction / limit), MOST_SALTS)
-        for key, count in crowded.limit(SALTED_KEYS).collect()
-    }
-
-
-def _salts(crowded: dict[int, int], keys: Sequence[str]) -> Column:
-    if not crowded:
-        return F.lit(1)
-    table = ", ".join(f"{key}L, {salts}" for key, salts in crowded.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({table})"), F.xxhash64(*keys)), F.lit(1))
+    return {key: min(math.ceil(count / fraction / limit), most) for key, count in crowded.limit(most).collect()}
 
 
-def _salted(rows: DataFrame, own: str, own_salts: Column, other: str, salts: Column) -> DataFrame:
-    """Give each row one salt of its own side, by content, and every salt of the other side."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_salts).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+def _with_salts(rows: DataFrame, keys: Sequence[str], own: dict[int, int], other: dict[int, int]) -> DataFrame:
+    """Give each row one salt of its `_own` side, by content, and a copy for every salt of the `_other`."""
+    hashes = sorted(own.keys() | other.keys())
+    counts = {
+        "_key": hashes,
+        "_own": [own.get(key, 1) for key in hashes],
+        "_other": [other.get(key, 1) for key in hashes],
+    }
+    table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(counts)))
+    return rows.withColumn("_key", F.xxhash64(*keys)).join(table, "_key", "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_own, 1)")).alias("_own"),
+        F.expr("explode(sequence(0L, coalesce(_other, 1) - 1)) AS _other"),
+    )
 
 
 def _salted_join(
@@ -103,13 +111,20 @@ def _salted_join(
     """
     if not left_crowded and not right_crowded:
         return left.join(right.hint("merge"), list(keys), how)
-    left_salts, right_salts = _salts(left_crowded, keys), _salts(right_crowded, keys)
-    left = _salted(left, "_left_salt", left_salts, "_right_salt", right_salts)
-    right = _salted(right, "_right_salt", right_salts, "_left_salt", left_salts)
     salts = ["_left_salt", "_right_salt"]
+    left = _with_salts(left, keys, left_crowded, right_crowded).toDF(*left.columns, *salts)
+    right = _with_salts(right, keys, right_crowded, left_crowded).toDF(*right.columns, *reversed(salts))
     return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join of `rows`, whose keys may be crowded, to a large table with few rows per key.
+
+    `rows` is read twice, so it should be a scan or a checkpoint.
+    """
+    return _salted_join(rows, lookup, keys, crowded_keys(rows, keys), {}, how)
+
+
 def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner shuffle join of two large tables, either of which may have crowded keys. Both are read twice."""
     crowded = concurrently(left.sparkSession, *(partial(crowded_keys, side, keys) for side in (left, right)))
@@ -119,14 +134,11 @@ def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, whose keys may be crowded, to a table with one row or a few per key.
-
-    `rows` may be read twice, so it should be a scan or a checkpoint.
-    """
+    """Like `join_salted`, but the lookup is measured first, and broadcast if it is small."""
     lookup, seen = checkpoint_sized(lookup)
     if fits_broadcast(rows.sparkSession, seen["size"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, crowded_keys(rows, keys), {}, how)
+    return join_salted(rows, lookup, keys, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -42,6 +42,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(TUNING[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     shared_folder(spark)
@@ -107,14 +112,20 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["count"]
 
 
+def working_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write `rows` as Parquet to the shared folder and read them back.
+
+    Unlike a checkpoint, the table is compact, has a true size and can be read column by column.
+    """
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def reset_estimates(rows: DataFrame, step: int) -> DataFrame:
     """Pass the state of a loop through a written table on every sixth step.
 
     A checkpoint inherits its plan's size estimate and every join multiplies those, so in a long
     loop the arithmetic on them would outgrow the real work. A table has a true size.
     """
-    if step % 6 != 5:
-        return rows
-    folder = fresh_folder(rows.sparkSession, "state")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return working_table(rows, "state") if step % 6 == 5 else rows
