@@ -87,6 +87,12 @@ class Words(NamedTuple):
         encoded = (flat if present.all() else flat.filter(present)).dictionary_encode()
         return cls(encoded.dictionary, to_numpy(encoded.indices), run_sums(present, to_numpy(pieces.value_lengths())))
 
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each distinct word of each text: the text, the word's code, and how often it is there."""
+        width = max(len(self.vocabulary), 1)
+        keys, times = np.unique(owners(self.counts) * width + self.codes, return_counts=True)
+        return *np.divmod(keys, width), times
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts without nulls into slices of at most `limit` bytes, or of one longer text."""

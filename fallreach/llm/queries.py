@@ -5,7 +5,19 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallreach.llm import chat, exact_dedup, line_dedup, mixing, packing, token_counts
+from fallreach.llm import (
+    chat,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    pivot_index,
+    quality,
+    token_counts,
+    toxicity,
+)
+from fallreach.llm.sampling import in_fold
 from fallreach.llm.tokenizing import vocabulary_path
 from fallreach.sources.tables import Tables
 
@@ -13,6 +25,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 COUNTING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# For each label, the fold that is never learnt from, so that it can measure the model, and the number of folds.
+HELD_OUT = {"toxic": (0, 5), "quality": (1, 3)}
+
 
 def duckdb_sql(name: str) -> str:
     """One of the `.sql` files beside the jobs, which state some of their results in DuckDB's SQL."""
@@ -23,17 +38,26 @@ def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFra
     return Tables(spark, folder).as_stored(name)
 
 
-def sequence_manifest(sequences: DataFrame) -> DataFrame:
-    """Packed sequences with a checksum in place of their tokens. Each piece fills its sequence from offset 0."""
-    return sequences.selectExpr(
-        "doc_id", "start", "length", "crc32(tokens) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "bucket", "batch"
-    )
+def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The `doc_id` and one of the labels, as `label`, outside that label's held-out fold."""
+    return _table(spark, folder, "labels").where(~in_fold(*HELD_OUT[name])).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scores: DataFrame, name: str) -> DataFrame:
+    held_out = in_fold(*HELD_OUT[name]).alias("held_out")
+    return scores.select("doc_id", held_out, "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def with_checksums(sequences: DataFrame) -> DataFrame:
+    """Packed sequences with `ids_crc32` of their tokens. Each piece fills its sequence from `offset` 0."""
+    piece = ["doc_id", "start", "length", "crc32(tokens) AS ids_crc32", "doc_tokens"]
+    return sequences.selectExpr(*piece, "sequence_id", "0L AS offset", "bucket", "batch", "tokens")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per training sequence of up to 4096 tokens: where it lies in its document, and its batch."""
     tokenizer = vocabulary_path(PACKING_TOKENIZER)
-    return sequence_manifest(packing.pack_sequences(_table(spark, folder), tokenizer, END_OF_DOCUMENT))
+    return with_checksums(packing.pack_sequences(_table(spark, folder), tokenizer, END_OF_DOCUMENT)).drop("tokens")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +87,27 @@ def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document's lead sentence and for each paragraph, with its share of the tokens."""
     vocabulary = vocabulary_path(COUNTING_VOCABULARY)
     return token_counts.attribute_tokens(_table(spark, folder), token_counts.lead_and_paragraphs(), vocabulary)
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per embedding: its links to others of its label at a cosine of 0.98, and its component."""
+    return pivot_index.near_duplicate_vectors(_table(spark, folder, "embeddings"), within="label")
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: its links to others that share 0.8 of their five-word shingles, and its class."""
+    return jaccard_join.jaccard_classes(_table(spark, folder))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: the chance that it is toxic, and whether its label was held out of training."""
+    documents = _table(spark, folder)
+    model = toxicity.fit_toxicity(documents, training_labels(spark, folder, "toxic"))
+    return _predictions(toxicity.score_toxicity(documents, model), "toxic")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: the chance that it is good, and whether its label was held out of training."""
+    documents = _table(spark, folder)
+    model = quality.fit_quality(documents, training_labels(spark, folder, "quality"))
+    return _predictions(quality.score_quality(documents, model), "quality")
