@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from fallreach.llm.arrays import Words, chunks, offsets, owners, ranges, run_sums, scramble, text_slices
+from fallreach.llm.arrays import Words, chunks, offsets, owners, ranges, run_sums, scramble, text_slices, to_numpy
 
 SHINGLE_WORDS = 5
 
@@ -23,7 +23,7 @@ _CELLS_PER_PAIR = 500
 def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's sorted distinct shingles, end to end, and how many it has."""
     words = Words.of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
-    spelt = words.vocabulary.cast(pa.large_binary()).to_pylist()
+    spelt = to_numpy(words.vocabulary.cast(pa.large_binary()))
     padded = np.maximum(words.counts, width)
     starts, counts = offsets(padded)[:-1], padded - width + 1
     laid_out = np.zeros(padded.sum(), np.uint64)
