@@ -48,29 +48,42 @@ class LabelModel:
     opinions: np.ndarray
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, opinions: np.ndarray, charge: float) -> "LabelModel":
+    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, opinions: np.ndarray, charges: np.ndarray) -> "LabelModel":
         counts = np.array([_pair_counts(votes, of_class) for of_class in weights])
         unrelated = counts.sum(3, keepdims=True) * counts.sum(4, keepdims=True) / counts.sum((3, 4), keepdims=True)
         gains = (counts * np.log(counts / unrelated)).sum((0, 3, 4))
-        return cls(counts, weights.sum(axis=1) + _PSEUDO_COUNT, _strongest_forest(gains - charge), opinions)
+        return cls(counts, weights.sum(axis=1) + _PSEUDO_COUNT, _strongest_forest(gains - charges), opinions)
 
     @classmethod
     def fit(cls, votes: np.ndarray, documents: np.ndarray, labels: np.ndarray, opinions: np.ndarray) -> "LabelModel":
         """Fit rows of `votes` that stand for so many `documents`. `labels` is NaN where the class is hidden.
 
         `opinions` is true for the voters that vote for class 1. The fit starts from the majority, and
-        each dependence has to earn its two parameters under the Bayesian information criterion.
+        each dependence has to earn its two parameters under the Bayesian information criterion. A
+        false one can sustain itself through the hidden classes, so the fit is also tried without each.
         """
-        hidden, total, reached = np.isnan(labels), documents.sum() + 2, -math.inf
-        chance = np.where(hidden, votes @ np.where(opinions, 1, -1) > 0, labels)
-        while True:
-            model = cls._estimate(votes, documents * np.array([1 - chance, chance]), opinions, math.log(total))
-            clean, marked = model._log_likelihoods(votes)
-            explained = np.where(hidden, np.logaddexp(clean, marked), np.where(labels == 1, marked, clean))
-            merit = (documents @ explained - len(model.dependencies()) * math.log(total)) / total
-            if merit < reached + _SETTLED:
-                return model
-            chance, reached = np.where(hidden, sigmoid(marked - clean), labels), merit
+        hidden, total = np.isnan(labels), documents.sum() + 2
+
+        def converge(chance: np.ndarray, charges: np.ndarray) -> tuple[float, "LabelModel"]:
+            reached = -math.inf
+            while True:
+                chance = np.where(hidden, chance, labels)
+                model = cls._estimate(votes, documents * np.array([1 - chance, chance]), opinions, charges)
+                clean, marked = model._log_likelihoods(votes)
+                explained = np.where(hidden, np.logaddexp(clean, marked), np.where(labels == 1, marked, clean))
+                merit = (documents @ explained - len(model.dependencies()) * math.log(total)) / total
+                if merit < reached + _SETTLED:
+                    return merit, model
+                chance, reached = sigmoid(marked - clean), merit
+
+        charges = np.full((len(opinions), len(opinions)), math.log(total))
+        merit, model = converge(votes @ np.where(opinions, 1, -1) > 0, charges)
+        for pair in model.dependencies():
+            stricter = charges.copy()
+            stricter[pair] = stricter[pair[::-1]] = math.inf
+            if (without := converge(model.posterior(votes), stricter))[0] > merit:
+                (merit, model), charges = without, stricter
+        return model
 
     def _log_likelihoods(self, votes: np.ndarray) -> np.ndarray:
         """The log of the joint probability of each row of votes, with class 0 and with class 1."""
