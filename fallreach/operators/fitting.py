@@ -11,11 +11,13 @@ from fallreach.session import checkpoint_observed
 # A line is accepted once its error is proven to be within this share of the least possible.
 LINE_TOLERANCE = 0.002
 _SLOPES_PER_PASS = 17
-_MOST_PASSES = 100
 
-# Clustering starts from the best of this many trials on a summary of at most this many grid cells.
+# Clustering starts from the best of this many trials on a fixed grid of about this many cells.
 _TRIALS = 40
-_SUMMARY_CELLS = 20_000
+_GRID_CELLS = 1 << 19
+
+# The grid is even in asinh(asinh(z)) up to this value, which is 200,000 standard deviations.
+_GRID_REACH = 3.25
 
 
 def least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> Column:
@@ -56,7 +58,7 @@ def least_absolute_line(rows: DataFrame, x: str, y: str) -> tuple[float, float]
     if not seen["varies"]:
         return None
     centre, width = 1.0, 1.0
-    for _ in range(_MOST_PASSES):
+    while True:
         slopes = centre + width * np.linspace(-1, 1, _SLOPES_PER_PASS)
         intercepts, errors, typical = _best_lines(points, slopes)
         best = 1 + errors[1:-1].argmin()
@@ -67,27 +69,25 @@ def least_absolute_line(rows: DataFrame, x: str, y: str) -> tuple[float, float]
         width = slopes[best + 1] - centre
         possible_gain = max(errors[best - 1], errors[best + 1]) - errors[best]
         if possible_gain <= LINE_TOLERANCE * typical[best] or width < 1e-14 * max(abs(centre), 1e-3):
-            break
-    return float(intercepts[best]), float(centre)
+            return float(intercepts[best]), float(centre)
 
 
 def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
     """One k-means++ trial (Arthur and Vassilvitskii, 2007) on weighted points: cost and centres."""
 
     def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(-1)
+        return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T)).T
 
     centres, chance = points[:0], weights
     while len(centres) < k and chance.sum() > 0:
         centres = np.vstack([centres, points[random.choice(len(points), p=chance / chance.sum())]])
         chance = weights * squared(centres).min(1)
-    for _ in range(_MOST_PASSES):
-        shares = weights * (squared(centres).argmin(1) == np.arange(len(centres))[:, None])
+    cost = np.inf
+    while (lower := weights @ (gaps := squared(centres)).min(1)) < cost:
+        shares = weights * (gaps.argmin(1) == np.arange(len(centres))[:, None])
         shares = shares[shares.any(1)]
-        previous, centres = centres, shares @ points / shares.sum(1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ squared(centres).min(1), centres
+        cost, centres = lower, shares @ points / shares.sum(1, keepdims=True)
+    return cost, centres
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
@@ -99,23 +99,27 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*choices))
 
 
+def grid_summary(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """The number of rows and their means in every occupied cell of a grid that widens away from 0."""
+    half = int(_GRID_CELLS ** (1 / len(features)) / 2) or 1
+    steps = (f"least(greatest(floor(asinh(asinh({name})) * {half / _GRID_REACH}D), -{half}), {half - 1})" for name in features)
+    cells = rows.groupBy(F.expr(f"array({', '.join(steps)})")).agg(F.count("*"), *map(F.avg, features))
+    return np.array([row[1:] for row in sorted(cells.collect())], float)
+
+
 def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Column:
-    """The cluster number, from 1, of rows with standardised features. `rows` is read many times.
+    """The cluster number, from 1, of rows with a few standardised features. `rows` is read many times.
 
-    Many trials run on a coarse grid summary of the rows, whose cells widen away from the mean.
-    The best is then refined on the rows themselves until no centre moves by more than 0.002.
+    Many trials run on the `grid_summary`, in which every row counts. The best is then refined on
+    the rows themselves until no centre moves by more than 0.002.
     """
-    means = [F.avg(name).alias(name) for name in features]
-    cells = rows.groupBy(F.array(*(F.floor(12 * F.asinh(name)) for name in features)).alias("cell"))
-    importance = F.expr(f"weight * (1 + {' + '.join(f'{name} * {name}' for name in features)})")
-    summary = cells.agg(F.expr("count(*) AS weight"), *means).orderBy(importance.desc(), "cell")
-    table = np.array([row[1:] for row in sorted(summary.take(_SUMMARY_CELLS))], float)
+    means, table = [F.avg(name).alias(name) for name in features], grid_summary(rows, features)
     if not len(table):
         return F.lit(1)
     random = np.random.default_rng(seed)
     trials = (_lloyd(table[:, 1:].round(9), table[:, 0], k, random) for _ in range(_TRIALS))
     centres = min(trials, key=lambda trial: trial[0])[1]
-    for _ in range(_MOST_PASSES):
+    while True:
         centres = np.unique(centres, axis=0)
         nearest = _nearest(features, centres)
         found = sorted(rows.groupBy(nearest["number"]).agg(*means).collect())
@@ -124,6 +128,5 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) ->
             gap, *farthest = rows.agg(F.max(F.struct(nearest["gap"], *features))).first()[0]
             moved = np.vstack([moved, farthest]) if gap > 1e-16 else moved
         if moved.shape == centres.shape and np.linalg.norm(moved - centres, axis=1).max() <= 0.002:
-            break
+            return nearest["number"]
         centres = moved
-    return nearest["number"]

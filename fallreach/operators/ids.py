@@ -11,15 +11,16 @@ from fallreach.session import checkpoint
 _PLACE_BITS = 33
 
 
-def assign_ids(rows: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
+def assign_ids(rows: DataFrame, name: str = "id", start: int = 1, where: str = "true") -> DataFrame:
     """Number the rows from `start` without gaps, in no particular order and without a shuffle.
 
     The rows are checkpointed with their place in their partition, so equal rows get different
     numbers and a retried task gives the same ones. Only one count per partition is collected.
+    Rows that fail the SQL condition `where` stay, with a null number.
     """
-    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(rows.withColumn(name, F.when(F.expr(where), F.monotonically_increasing_id())))
     partition = F.expr(f"int(shiftright({name}, {_PLACE_BITS}))")
-    counts = dict(placed.groupBy(partition).count().collect())
+    counts = dict(placed.dropna(subset=name).groupBy(partition).count().collect())
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
     firsts = F.expr(f"array({', '.join(f'{first}L' for first in accumulate(sizes, initial=start))})")
     return placed.withColumn(name, F.get(firsts, partition) + F.col(name) % (1 << _PLACE_BITS))

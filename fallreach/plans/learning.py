@@ -6,7 +6,6 @@ are predicted by the model trained on all labels, which is the one that is store
 """
 
 import logging
-import math
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -28,6 +27,7 @@ from fallreach.session import checkpoint, checkpoint_observed, concurrently
 log = logging.getLogger(__name__)
 
 FOLDS = 3
+ROWS_PER_TASK = 20_000
 NO_FOLD = -1
 
 # Heights above this are taken for mistakes; the default stands in when nothing can be learnt.
@@ -212,7 +212,9 @@ def _fit_use_model(seed: int, training: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     stages = [
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        RandomForestClassifier(numTrees=10, maxDepth=7, featureSubsetStrategy="0.6", minInstancesPerNode=5, seed=seed),
+        RandomForestClassifier(
+            numTrees=10, maxDepth=7, featureSubsetStrategy="0.6", minInstancesPerNode=5, bootstrap=False, seed=seed
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))
@@ -223,8 +225,9 @@ def classify_use(buildings: DataFrame, places: DataFrame, model_path: str, seed:
     features = use_features(buildings, places, seed)
     rows, seen = checkpoint_observed(features, any_type=F.min("known_type"), count=F.count("*"))
 
-    # A forest samples by partition and position, so both are made to depend on the rows alone.
-    rows = rows.repartition(1 + math.isqrt(seen["count"] // 5000), "id").sortWithinPartitions("id")
+    # Every tree sees all rows. Spark still samples its candidate thresholds by partition and position,
+    # so both follow from the ids alone.
+    rows = rows.repartition(1 + seen["count"] // ROWS_PER_TASK, "id").sortWithinPartitions("id")
     confidence = F.least(F.round(F.array_max(vector_to_array("probability")), 6), F.lit(1.0))
     predictions = _cross_fit(
         rows,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fallreach.operators.fitting import k_means, least_absolute_line, least_squares
+from fallreach.operators.fitting import grid_summary, k_means, least_absolute_line, least_squares
 from fallreach.operators.ids import assign_ids
 from fallreach.operators.ranking import exact_medians, scan_in_order, top_k
 from tests.support.rows import assert_same, grouped, plan_of
@@ -60,3 +60,19 @@ def test_fits_without_a_unique_answer(spark):
 def test_k_means_makes_as_many_clusters_as_it_can(spark, values, clusters):
     rows = spark.createDataFrame([(float(value),) for value in values], "z double")
     assert {number for (number,) in rows.select(k_means(rows, ["z"], 4)).collect()} == set(range(1, clusters + 1))
+
+
+def test_k_means_counts_every_row_of_a_scattered_table(spark):
+    features = ["a", "b", "c"]
+    offsets = ["4 * (id % 2) - 2", "4 * (id DIV 2 % 2) - 2", "0"]
+    noise = [f"{offset} + 0.7 * randn({seed}) AS {name}" for seed, (offset, name) in enumerate(zip(offsets, features))]
+    rows = spark.range(0, 300_000, 1, 1).selectExpr("id % 4 AS blob", *noise)
+    summary = grid_summary(rows, features)
+    assert len(summary) > 20_000 and summary[:, 0].sum() == 300_000
+    found = rows.groupBy("blob", k_means(rows, features, 4).alias("cluster")).count().where("count > 74000").collect()
+    assert len({row.blob for row in found}) == len({row.cluster for row in found}) == 4
+
+
+def test_only_the_chosen_rows_are_numbered(spark):
+    numbered = assign_ids(spark.range(0, 30, 1, 4).toDF("n"), where="n % 3 = 1").collect()
+    assert [row.id for row in sorted(numbered)] == [n // 3 + 1 if n % 3 == 1 else None for n in range(30)]
