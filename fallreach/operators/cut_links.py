@@ -3,8 +3,11 @@
 Most links are decided inside their block: one on a local loop is safe, and one that leads only to
 a local dead end is critical. What remains of a block is a small tree between its shared vertices.
 Those trees form a much smaller network with the same answer, which is solved the same way.
+A network whose links jump about on the map does not shrink like that, and is finished by joins alone.
 """
 
+from itertools import count as levels
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +24,9 @@ from fallreach.operators.blocks import (
     solve_blocks,
 )
 from fallreach.operators.components import lowest_connected
-from fallreach.session import checkpoint_counted, checkpoint_observed
+from fallreach.operators.ranking import top_k
+from fallreach.operators.skew import join_salted
+from fallreach.session import checkpoint, checkpoint_counted, checkpoint_observed, reset_estimates
 
 # What a block says about a link: it is critical, it shares the fate of its `leader`, or it goes
 # on into the smaller network.
@@ -100,6 +105,47 @@ def _reduce_block(links: pa.Table, shared: pa.Table) -> pa.Table:
     )
 
 
+def _merge_stars(ends: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+    """Move a random half of the vertices onto neighbours in the other half, each along one `chosen` link.
+
+    Takes both `vertex` ends of each `edge`, with the `other` one. Returns the ends at the vertices that
+    moved, and the ends of the links that still join two vertices.
+    """
+    possible = ends.where(f"xxhash64({level}, vertex) < 0 AND xxhash64({level}, other) >= 0")
+    moves = top_k(possible, ["vertex"], ["edge"], 1).selectExpr("vertex", "edge AS chosen", "other AS target")
+    moved = join_salted(ends, moves, ["vertex"], "left")
+    moved = checkpoint(moved.selectExpr("edge", "chosen", "coalesce(target, vertex) AS vertex"))
+    left = moved.groupBy("edge").agg(F.expr("min(vertex) AS a"), F.expr("max(vertex) AS b"))
+    return moved.where("chosen IS NOT NULL"), _both_ends(left)
+
+
+def _both_ends(links: DataFrame) -> DataFrame:
+    ends = "inline(array(struct(a AS vertex, b AS other), struct(b AS vertex, a AS other)))"
+    return links.where("a != b").selectExpr("edge", ends)
+
+
+def _critical_by_marks(links: DataFrame) -> DataFrame:
+    """The critical links of any network, in a logarithmic number of joins (Pritchard and Thurimella, 2011).
+
+    Merging stars picks a spanning forest. Every other link gets a random 64-bit mark, and each link of
+    the forest the one that makes the marks at its vertex cancel. That is 0 just for the links on no loop.
+    """
+    links = checkpoint(links.withColumn("edge", F.monotonically_increasing_id()))
+    ends, merges = _both_ends(links.selectExpr("edge", "array(x1, y1) AS a", "array(x2, y2) AS b")), []
+    for level in levels():
+        ends, left = checkpoint_counted(ends)
+        if not left:
+            break
+        moved, ends = _merge_stars(reset_estimates(ends, level), level)
+        merges.append(moved)
+    marks = links.selectExpr("edge", "0L AS mark").limit(0)
+    for step, moved in enumerate(reversed(merges)):
+        balance = F.expr("bit_xor(if(edge = chosen, 0, coalesce(mark, xxhash64(edge))))")
+        found = moved.join(marks, "edge", "left").groupBy("chosen").agg(balance)
+        marks = reset_estimates(checkpoint(marks.union(found)), step)
+    return links.join(marks.where("mark = 0"), "edge").select("link")
+
+
 def _critical(links: DataFrame, count: int) -> DataFrame:
     links = in_blocks(links, count)
     shared = block_vertices(links).where("shared")
@@ -110,8 +156,9 @@ def _critical(links: DataFrame, count: int) -> DataFrame:
     critical = verdicts.where(f"role = {_CRITICAL}").select("link")
     if not seen["remaining"]:
         return critical
-    fewer = min(needed_blocks(links.sparkSession, seen["remaining"]), count // 2)
-    leaders = _critical(verdicts.where(f"role = {_REMAINS}").select("link", *ENDS), fewer)
+    rest = verdicts.where(f"role = {_REMAINS}").select("link", *ENDS)
+    needed = needed_blocks(links.sparkSession, seen["remaining"])
+    leaders = _critical(rest, needed) if 4 * needed <= 3 * count else _critical_by_marks(rest)
     followers = verdicts.where(f"role = {_FOLLOWS}").join(leaders.toDF("leader"), "leader", "semi")
     return critical.union(followers.select("link"))
 

@@ -2,11 +2,12 @@
 
 Each block reports where routes that enter it leave it again. Those shortcuts form a much smaller
 set of routes, solved the same way, which tells every block how many trips enter it and where.
+Routes that jump about on the map do not shrink that way, and are divided by a fresh hash instead.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.operators.blocks import (
@@ -20,7 +21,7 @@ from fallreach.operators.blocks import (
     schema_with,
     solve_blocks,
 )
-from fallreach.session import checkpoint_counted
+from fallreach.session import checkpoint_counted, reset_estimates
 
 
 def _routes(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +57,12 @@ def _loaded_links(links: pa.Table, entering: pa.Table) -> pa.Table:
     return pa.table([*links.columns, trips[tail]], [*links.column_names, "trips"])
 
 
-def _entering(links: DataFrame, count: int) -> DataFrame:
+def _around_random_vertices(depth: int) -> list[Column | str]:
+    """An order that brings all the links together at about a third of the vertices along any route."""
+    return [F.least(*(F.xxhash64(F.lit(depth), *end) for end in (ENDS[:2], ENDS[2:]))), *ENDS]
+
+
+def _entering(links: DataFrame, count: int, depth: int) -> DataFrame:
     """The `trips` that come into each `block` at its vertices `x1`, `y1` from other blocks."""
     doors = links.select("block", "x1", "y1")
     if count == 1:
@@ -67,13 +73,14 @@ def _entering(links: DataFrame, count: int) -> DataFrame:
     exits = (F.expr(f"max({axis}) FILTER (WHERE x1 != x2 OR y1 != y2) AS {axis}") for axis in ("x2", "y2"))
     shortcuts = gates.agg(*exits, F.expr("sum(own_trips) AS own_trips")).where("x2 IS NOT NULL")
     shortcuts, size = checkpoint_counted(shortcuts)
-    fewer = min(needed_blocks(links.sparkSession, size), count // 2)
-    return doors.join(_with_trips(shortcuts, fewer), ["x1", "y1"])
+    needed = needed_blocks(links.sparkSession, size)
+    order = [] if 2 * needed <= count else _around_random_vertices(depth)
+    return doors.join(_with_trips(shortcuts, needed, depth + 1, *order), ["x1", "y1"])
 
 
-def _with_trips(links: DataFrame, count: int) -> DataFrame:
-    links = in_blocks(links, count)
-    loaded = solve_blocks(links, _entering(links, count), _loaded_links, schema_with(links, "trips double"))
+def _with_trips(links: DataFrame, count: int, depth: int, *order: Column | str) -> DataFrame:
+    links = in_blocks(reset_estimates(links, depth), count, *order)
+    loaded = solve_blocks(links, _entering(links, count, depth), _loaded_links, schema_with(links, "trips double"))
     return loaded.drop("block")
 
 
@@ -84,4 +91,4 @@ def with_trips(next_links: DataFrame) -> DataFrame:
     following the links never runs in circles.
     """
     links, size = checkpoint_counted(next_links)
-    return _with_trips(links, block_count(links.sparkSession, size))
+    return _with_trips(links, block_count(links.sparkSession, size), 0)

@@ -1,13 +1,14 @@
 """Decide in which order to clear blocked roads, so that residents can reach a hospital again.
 
 A segment's `work` is its length times its exposure. Everyone is routed along the path with the
-least work. The closed segments on those paths are ranked, block by block, by the most residents
-per unit of work that they open the way to. Finally the plan is replayed on the whole network, so
-the gain reported for each step is exact.
+least work. The closed segments on those paths are ranked by their yield: the most residents per unit
+of work that they open the way to. Finally the plan is replayed on the whole network, so the gain
+reported for each step is exact.
 """
 
 import heapq
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,28 @@ from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions.values import is_finite
-from fallreach.operators.blocks import ENDS, block_count, in_blocks, numbered_ends
+from fallreach.operators.blocks import ENDS, in_blocks, needed_blocks, numbered_ends, positions, solve_blocks
 from fallreach.operators.nearest import nearest_sites
 from fallreach.operators.paths import with_distances
 from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.shapes import line_edges
 from fallreach.operators.traffic import with_trips
 from fallreach.plans.network import entrances, next_links, with_closures
-from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently
+from fallreach.session import Once, checkpoint, checkpoint_counted, checkpoint_observed, concurrently, reset_estimates
 
 # A unit of open road counts as this much work, which only breaks ties for the shorter drive.
 DRIVING_EFFORT = 1e-4
 
 _VERTEX = ["x1", "y1"]
 
+# Yields are compared on a ladder whose rungs are about 1% apart, and lie at no round number.
+_RUNG = "floor(100 * ln(yield) + 0.5)"
+
+# A bundle is a set of links that are best cleared together: their residents, work and number.
+_BUNDLE = ["residents", "effort", "links"]
+_PLACE = ["road_id", "work", "distance", *ENDS]
+_YIELDS = ", ".join(["road_id bigint", *(f"{name} double" for name in (*_PLACE[1:], "yield", *_BUNDLE))])
+
 
 def _residents_at_vertices(residents: DataFrame, segments: DataFrame) -> DataFrame:
     """Bring `residents` from their positions `x`, `y` to the nearest vertex `x1`, `y1`."""
@@ -40,52 +49,76 @@ def _residents_at_vertices(residents: DataFrame, segments: DataFrame) -> DataFra
     return checkpoint(nearest.groupBy("corner.x1", "corner.y1").agg(F.expr("sum(home.residents) AS residents")))
 
 
-def _yields(links: pa.Table) -> pa.Table:
-    """The best residents per unit of work that each link of a block's routes is a step towards.
+def _bundle_block(links: pa.Table, arriving: pa.Table) -> pa.Table:
+    """Each link of a block's routes with its best `yield`, then the bundles that leave the block.
 
-    From the far ends inwards, a link takes in the bundles of links behind it for as long as that
-    raises its own ratio (Horn, 1972). Then no link may rank above one that leads to it.
+    From the far ends inwards, a link takes in the bundles behind it, the best first, for as long
+    as that raises its own ratio of residents to work (Horn, 1972).
     """
-    links = links.sort_by("distance")
+
+    def bundles_of(rows: pa.Table) -> zip:
+        return zip(*(rows[name].to_pylist() for name in _BUNDLE))
+
+    links = links.sort_by([("distance", "descending")])
     vertices, tail, head = numbered_ends(links)
-    leaving = np.full(len(vertices), len(links))
-    leaving[tail] = np.arange(len(links))
-    ahead, road = leaving[head], links["road_id"].to_numpy()
-    enters_segment = (ahead == len(links)) | (road.take(ahead, mode="clip") != road)
-    work = (links["work"].to_numpy() * enters_segment + DRIVING_EFFORT).tolist()
-    residents = links["own_trips"].to_pylist()
-    behind = defaultdict(list)
-    for link in reversed(range(len(links))):
-        bundles = behind.pop(link, [])
-        while bundles and -bundles[0][0] > residents[link] / work[link]:
-            _, taken = heapq.heappop(bundles)
-            residents[link] += residents[taken]
-            work[link] += work[taken]
-        fewer, behind[ahead[link]] = sorted((bundles, behind[ahead[link]]), key=len)
-        for bundle in (*fewer, (-residents[link] / work[link], link)):
-            heapq.heappush(behind[ahead[link]], bundle)
-    ratio = np.append(np.divide(residents, work), np.inf)
-    for link in range(len(links)):
-        ratio[link] = min(ratio[link], ratio[ahead[link]])
-    return pa.table({name: links[name] for name in ("road_id", "work", "distance")} | {"yield": ratio[:-1]})
-
-
-def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame) -> DataFrame:
-    """The closed segments that some resident's route uses, with `step`, `work` and `total_work`."""
+    behind, yields = defaultdict(list), []
+    for vertex, bundle in zip(np.searchsorted(vertices, positions(arriving, *_VERTEX)), bundles_of(arriving)):
+        heapq.heappush(behind[vertex], (-bundle[0] / bundle[1], *bundle))
+    for start, end, own in zip(tail, head, bundles_of(links)):
+        bundles = behind.pop(start, [])
+        while bundles and -bundles[0][0] > own[0] / own[1]:
+            own = [total + part for total, part in zip(own, heapq.heappop(bundles)[1:])]
+        yields.append(own[0] / own[1])
+        fewer, behind[end] = sorted((bundles, behind[end]), key=len)
+        for bundle in (*fewer, (-yields[-1], *own)):
+            heapq.heappush(behind[end], bundle)
+    leaving = [(vertices[at].real, vertices[at].imag, -rank, *rest) for at in behind for rank, *rest in behind[at]]
+    parts = links.select(_PLACE).append_column("yield", [yields]), pa.table(list(zip(*leaving)), [*_VERTEX, "yield", *_BUNDLE])
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def best_yields(routes: DataFrame) -> DataFrame:
+    """Add the `rung` of the best yield among the sets of links that begin with each link of some routes.
+
+    A link has the `residents` who set out on it and its segment's `work`, which is due where the
+    segment is entered. Blocks pass their bundles on towards the hospitals until no more links turn up.
+    Those on one rung travel as one, which changes no rung, so the blocks' borders leave no trace.
+    """
+    ahead = routes.selectExpr("x1 AS x2", "y1 AS y2", "road_id", "0D AS paid")
+    efforts = routes.join(ahead, ["x2", "y2", "road_id"], "left").selectExpr(
+        *_PLACE, "residents", f"coalesce(paid, work) + {DRIVING_EFFORT}D AS effort", "1D AS links"
+    )
+    links, size = checkpoint_counted(efforts)
+    links = in_blocks(links, needed_blocks(links.sparkSession, size))
+    arriving, accounted = links.select("block", *_VERTEX, *_BUNDLE).limit(0), None
+    for step in count():
+        solved = checkpoint(solve_blocks(links, arriving, _bundle_block, _YIELDS)).withColumn("rung", F.expr(_RUNG))
+        passed = solved.where("links > 0").groupBy(*_VERTEX, "rung").agg(*(F.sum(name).alias(name) for name in _BUNDLE))
+        arriving, seen = checkpoint_observed(passed.join(links.select("block", *_VERTEX), _VERTEX), links=F.sum("links"))
+        if seen["links"] == accounted:
+            break
+        arriving, accounted = reset_estimates(arriving, step), seen["links"]
+    return solved.where("links IS NULL").select(*_PLACE, "rung")
+
+
+def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame, starts: DataFrame) -> DataFrame:
+    """The closed segments that some resident's route uses, with `step`, `work` and `total_work`.
+
+    No link may rank above one that leads to it, so each takes the lowest rung on its way.
+    """
     sending = routes.join(homes, _VERTEX, "left").selectExpr(*routes.columns, "coalesce(residents, 0D) AS own_trips")
     work = F.when(F.col("closed"), G.length() * F.col("exposure")).otherwise(0.0)
     works = segments.select(F.expr("id AS road_id"), work.alias("work"))
-    used, size = checkpoint_counted(with_trips(sending).where("trips > 0").join(works, "road_id"))
-    yields = (
-        in_blocks(used, block_count(used.sparkSession, size))
-        .groupBy("block")
-        .applyInArrow(_yields, "road_id bigint, work double, distance double, yield double")
+    used = with_trips(sending).where("trips > 0").join(works, "road_id").withColumnRenamed("own_trips", "residents")
+    ranked = best_yields(checkpoint(used)).withColumn("cost", F.expr("1e6D - rung"))
+    closed = (
+        with_distances(ranked, starts, np.maximum)
         .where("work > 0")
         .groupBy("road_id", "work")
-        .agg(F.expr("float(max(yield)) AS yield"), F.expr("min(distance) AS distance"))
+        .agg(F.expr("min(distance1) AS rank"), F.expr("min(distance) AS distance"))
     )
     running = {"step": F.lit(1), "total_work": F.col("work")}
-    return scan_in_order(yields, [], [F.desc("yield"), "distance", "road_id"], running)
+    return scan_in_order(closed, [], ["rank", "distance", "road_id"], running)
 
 
 def _regained(links: DataFrame, steps: DataFrame, starts: DataFrame, homes: DataFrame) -> DataFrame:
@@ -109,7 +142,7 @@ def plan_road_clearing(profile: DataFrame, residents: DataFrame, hospitals: Data
         lambda: checkpoint(next_links(efforts, starts())),
         lambda: _residents_at_vertices(residents, segments),
     )
-    steps = checkpoint(_ordered_steps(segments, routes, homes))
+    steps = checkpoint(_ordered_steps(segments, routes, homes, starts()))
     outcome = steps.join(_regained(links, steps, starts(), homes), "step", "left").fillna({"residents_regained": 0.0})
     totalled = scan_in_order(checkpoint(outcome), [], ["step"], running={"total_regained": F.col("residents_regained")})
     return totalled.select("step", "road_id", "work", "residents_regained", "total_work", "total_regained")

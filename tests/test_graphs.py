@@ -8,10 +8,13 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from fallreach import session
+from fallreach.operators.blocks import in_blocks
 from fallreach.operators.components import with_components
 from fallreach.operators.cut_links import cut_links
 from fallreach.operators.paths import with_distances
 from fallreach.operators.traffic import with_trips
+from fallreach.plans.clearing import DRIVING_EFFORT, best_yields
 from tests.support.graphs import distances, without_way_round
 from tests.support.rows import assert_same, components
 
@@ -69,3 +72,51 @@ def test_links_without_a_way_round(any_scale, seed):
     links = street_grid(seed)
     found = cut_links(link_rows(any_scale, links, "cost"))
     assert sorted(row.number for row in found.collect()) == without_way_round(links)
+
+
+def scattered_tree(size):
+    """Links from each vertex to an earlier one, at positions that say nothing about the links."""
+    chance = random.Random(6)
+    spots = [(chance.uniform(-1e6, 1e6), chance.uniform(-1e6, 1e6)) for _ in range(size)]
+    return [(spots[n], spots[max(n - chance.randint(1, 30), 0)], 1.0) for n in range(1, size)]
+
+
+def test_blocks_stay_small_on_a_graph_without_locality(scaled_out, monkeypatch):
+    scaled_out.conf.set(session.ROWS_PER_BLOCK, "100")
+    largest, tree = [], scattered_tree(400)
+
+    def measured(*arguments):
+        links = in_blocks(*arguments)
+        largest.append(max(Counter(links.select("block").collect()).values(), default=0))
+        return links
+
+    for module in ("traffic", "cut_links"):
+        monkeypatch.setattr(f"fallreach.operators.{module}.in_blocks", measured)
+    trips = Counter(start for start, _, _ in tree)
+    for start, end, _ in reversed(tree):
+        trips[end] += trips[start]
+    found = with_trips(link_rows(scaled_out, tree, "own_trips")).select("x1", "y1", "trips")
+    assert_same(found.collect(), [(*start, trips[start]) for start, _, _ in tree])
+
+    meshed = tree + [(tree[n][0], tree[7 * n % 399][0], 1.0) for n in range(150)]
+    found = cut_links(link_rows(scaled_out, meshed, "cost"))
+    assert sorted(row.number for row in found.collect()) == without_way_round(meshed)
+    assert max(largest) <= 125
+
+
+def test_yields_are_carried_across_block_borders(any_scale):
+    chance, tree = random.Random(7), scattered_tree(110)
+    rows = [(n, chance.choice([0.0, 5.0, 90.0]), n + 1.0, *a, *b, chance.uniform(1, 50)) for n, (a, b, _) in enumerate(tree)]
+    schema = "road_id long, work double, distance double, x1 double, y1 double, x2 double, y2 double, residents double"
+
+    def reaches(road, rung):
+        """Whether some links that begin with this one serve enough residents for the rung."""
+        surplus = Counter()
+        for _, work, _, x1, y1, x2, y2, residents in reversed(rows[road:]):
+            surplus[x1, y1] += residents - math.exp((rung - 0.5) / 100) * (work + DRIVING_EFFORT)
+            surplus[x2, y2] += max(surplus[x1, y1], 0)
+        return surplus[tree[road][0]] >= 0
+
+    found = best_yields(any_scale.createDataFrame(rows, schema)).collect()
+    assert sorted(row.road_id for row in found) == list(range(len(rows)))
+    assert all(reaches(row.road_id, row.rung) and not reaches(row.road_id, row.rung + 1) for row in found)
