@@ -1,6 +1,8 @@
 """Nearest-neighbour joins. Distances are compared at six decimals, with ties to the lower key."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
@@ -10,40 +12,73 @@ from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import first_copies, snap_to_line
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import as_stretches
-from fallreach.session import checkpoint, checkpoint_counted
+from fallreach.session import checkpoint, checkpoint_observed, concurrently
 
 # Points search together in square tiles of this width.
 TILE_SIZE = 128.0
 
-# Doubling the tile this often gives a square that holds the whole map.
-_DOUBLINGS = 20
-_TILE_DIAGONAL = TILE_SIZE * 2**0.5 + 1e-3
+# Sites are summed up in squares of 2**shift tiles a side. The first of these holds the whole map.
+_SHIFTS = range(21, -1, -3)
+_SQUARES_PER_STEP = 64
 
+_TILE = ["tile_x", "tile_y"]
 
-def _squares_around(rows: DataFrame) -> DataFrame:
-    """Copy each row `x`, `y` to the ever larger squares that hold it; the last holds everything."""
-    cells = (
-        f"if(level = {_DOUBLINGS}, 0, shiftright(floor({axis} / {TILE_SIZE}D), level)) AS {name}"
-        for axis, name in (("x", "i"), ("y", "j"))
-    )
-    return rows.selectExpr("*", f"explode(sequence(0, {_DOUBLINGS})) AS level").selectExpr("*", *cells)
+# Sites this much farther than another may still tie with it after rounding.
+_SLACK = "1e-3D"
+
+
+def _square(shift: int | str, x: str, y: str) -> str:
+    """SQL for the square that holds a position."""
+    i, j = (f"if({shift} = {_SHIFTS[0]}, 0, shiftright(floor({axis} / {TILE_SIZE}D), {shift}))" for axis in (x, y))
+    return f"struct({i} AS i, {j} AS j)"
 
 
-def _farthest_corner(box: str) -> str:
-    return f"hypot(greatest(x - {box}.xmin, {box}.xmax - x), greatest(y - {box}.ymin, {box}.ymax - y))"
+def _farthest_corner(box: str, x: str, y: str) -> str:
+    return f"hypot(greatest({x} - {box}.xmin, {box}.xmax - {x}), greatest({y} - {box}.ymin, {box}.ymax - {y}))"
 
 
-def _search_radii(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """For each tile, a `radius` around its centre that certainly holds `k` sites."""
-    square = ["level", "i", "j"]
-    stocked = (
-        _squares_around(sites)
-        .groupBy(square)
-        .agg(F.expr("count(*) AS sites"), G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box"))
-        .where(f"sites >= {k}")
+def _promising(pairs: DataFrame, k: int) -> DataFrame:
+    """Of each tile's candidates, with a `box` of some `sites`, keep those that can matter to one of its points.
+
+    The best ones, in the box `first_k`, put k sites within a `bound` of the tile's centre. Away from the
+    centre, the difference of the squared distances to two sites changes by at most the tile's width
+    times their own distance along the axes. So a remote tile keeps no more than a near one does.
+    """
+    by_tile = Window.partitionBy(_TILE).orderBy("farthest")
+    before = F.sum("sites").over(by_tile.rowsBetween(Window.unboundedPreceding, 0)) - F.col("sites")
+
+    def of_best(extreme, value: str):
+        return extreme(F.when(F.col("best"), F.col(value))).over(Window.partitionBy(_TILE))
+
+    sides = (of_best(F.min if "min" in side else F.max, f"box.{side}").alias(side) for side in G.BOX_FIELDS)
+    gaps = (f"greatest(box.{v}min - tile_{v}, tile_{v} - box.{v}max, 0)" for v in "xy")
+    apart = " + ".join(f"greatest(box.{v}max - first_k.{v}min, first_k.{v}max - box.{v}min)" for v in "xy")
+    return (
+        pairs.selectExpr("*", f"hypot({', '.join(gaps)}) AS gap", f"{_farthest_corner('box', *_TILE)} + {_SLACK} AS farthest")
+        .withColumn("best", before < k)
+        .withColumns({"bound": of_best(F.max, "farthest"), "first_k": F.struct(*sides)})
+        .where(f"gap <= bound + {TILE_SIZE * 2**0.5}D AND (gap - bound) * (gap + bound) <= {TILE_SIZE}D * ({apart})")
     )
-    around = join_lookup(_squares_around(tiles), stocked, square)
-    return around.groupBy("x", "y").agg(F.expr(f"min({_farthest_corner('box')}) AS radius"))
+
+
+def shortlists(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Pair tile centres `tile_x`, `tile_y` with the `site` rows that can be among the `k` nearest anywhere in them.
+
+    The search goes down through ever smaller squares of sites, and opens only the promising ones.
+    """
+    around = sites.selectExpr("x", "y", f"explode(array{tuple(_SHIFTS)}) AS shift")
+    stocked = around.groupBy("shift", F.expr(f"{_square('shift', 'x', 'y')} AS square")).agg(
+        F.expr("count(*) AS sites"), G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box")
+    )
+    stocked, seen = checkpoint_observed(stocked, **{str(shift): F.expr(f"count_if(shift = {shift})") for shift in _SHIFTS})
+    first = min(shift for shift in _SHIFTS if seen[str(shift)] <= _SQUARES_PER_STEP)
+    opened = tiles.selectExpr(*_TILE, f"{_square(_SHIFTS[0], *_TILE)} AS parent")
+    for above, shift in pairwise([_SHIFTS[0], *(shift for shift in _SHIFTS[1:] if shift <= first)]):
+        inside = stocked.where(f"shift = {shift}").selectExpr("*", f"{_square(above, 'box.xmin', 'box.ymin')} AS parent")
+        opened = _promising(join_lookup(checkpoint(opened), inside, ["parent"]), k).selectExpr(*_TILE, "square AS parent")
+    singles = sites.selectExpr("struct(*) AS site", "1L AS sites", f"{_square(0, 'x', 'y')} AS parent")
+    pairs = join_lookup(checkpoint(opened), singles, ["parent"]).withColumn("box", G.box_around("site.x", "site.y"))
+    return _promising(pairs, k).select(*_TILE, "site", "first_k")
 
 
 def nearest_sites(
@@ -51,31 +86,21 @@ def nearest_sites(
 ) -> DataFrame:
     """The `k` sites nearest each point, however far: both keys, `nearness` from 1 and `distance`.
 
-    Both tables have `x`, `y`. Each occupied tile gets a shortlist: the sites no farther from its
-    centre than the k-th nearest one plus the tile's diagonal. No other site can matter to any of
-    its points, so those are compared with the shortlist only.
+    Both tables have `x`, `y`. A point is compared only with the `shortlists` entries of its tile.
     """
+    centres = [f"(floor({v} / {TILE_SIZE}D) + 0.5D) * {TILE_SIZE}D AS tile_{v}" for v in "xy"]
     # Of the sites on one spot only the first k can ever be chosen.
-    sites = top_k(sites.select(site_key, "x", "y"), ["x", "y"], [site_key], k).drop("rank")
-    sites, site_count = checkpoint_counted(sites)
-    tile = ["tile_x", "tile_y"]
-    centres = (f"(floor({v} / {TILE_SIZE}D) + 0.5D) * {TILE_SIZE}D AS tile_{v}" for v in "xy")
-    points = checkpoint(points.selectExpr(point_key, "x", "y", *centres))
-    tiles = points.selectExpr("tile_x AS x", "tile_y AS y").distinct()
-    searching = _search_radii(tiles, sites, min(k, site_count)).toDF(*tile, "radius")
-    found = box_join(
-        Boxed(searching, G.box_around(*tile, f"radius + {_TILE_DIAGONAL}")),
-        Boxed(sites.toDF(site_key, "site_x", "site_y"), G.box_around("site_x", "site_y")),
-    ).withColumn("apart", G.point_distance(*tile, "site_x", "site_y"))
-    found = checkpoint(found.where(f"apart <= radius + {_TILE_DIAGONAL}"))
-    kth = top_k(found, tile, ["apart"], k).groupBy(tile).agg(
-        F.expr("max(apart) AS kth"), G.box("min(site_x)", "min(site_y)", "max(site_x)", "max(site_y)").alias("first_k")
+    tiled, choosable = concurrently(
+        points.sparkSession,
+        lambda: checkpoint(points.selectExpr(point_key, "x", "y", *centres)),
+        lambda: checkpoint(top_k(sites.select(site_key, "x", "y"), ["x", "y"], [site_key], k).drop("rank")),
+    )
+    pairs = (
+        join_lookup(tiled, shortlists(tiled.select(_TILE).distinct(), choosable, k), _TILE)
+        .withColumn("distance", G.point_distance("x", "y", "site.x", "site.y"))
+        .where(f"distance <= {_farthest_corner('first_k', 'x', 'y')} + {_SLACK}")
+        .select(point_key, f"site.{site_key}", "distance")
     )
-    shortlists = join_lookup(found, kth, tile).where(f"apart <= kth + {_TILE_DIAGONAL}")
-
-    pairs = join_lookup(points, shortlists.select(*tile, site_key, "site_x", "site_y", "first_k"), tile)
-    pairs = pairs.withColumn("distance", G.point_distance("x", "y", "site_x", "site_y"))
-    pairs = pairs.where(f"distance <= {_farthest_corner('first_k')} + 1e-3").select(point_key, site_key, "distance")
     return top_k(pairs, [point_key], [rounded("distance"), site_key], k, "nearness")
 
 
