@@ -46,19 +46,22 @@ def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, list(fields))
 
 
-def same_row_pairs(a_row: np.ndarray, b_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, in bounded steps, the indexes (i, j) with `a_row[i] == b_row[j]`; `b_row` is sorted."""
-    if not len(a_row) or not len(b_row):
-        return
-    per_row = np.bincount(b_row, minlength=a_row.max() + 1)
-    first, counts = (np.cumsum(per_row) - per_row)[a_row], per_row[a_row]
+def range_pairs(first: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, in bounded steps, each index i with the `counts[i]` indexes j from `first[i]` on."""
     cuts = np.flatnonzero(run_starts(np.cumsum(counts) // PAIRS_PER_STEP))
-    for start, stop in zip(cuts, [*cuts[1:], len(a_row)]):
+    for start, stop in zip(cuts, [*cuts[1:], len(first)]):
         i, offset = counting(counts[start:stop])
         i += start
         yield i, first[i] + offset
 
 
+def same_row_pairs(a_row: np.ndarray, b_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, in bounded steps, the indexes (i, j) with `a_row[i] == b_row[j]`; `b_row` is sorted."""
+    if len(a_row) and len(b_row):
+        per_row = np.bincount(b_row, minlength=a_row.max() + 1)
+        yield from range_pairs((np.cumsum(per_row) - per_row)[a_row], per_row[a_row])
+
+
 class Edges(NamedTuple):
     """Straight edges, each with the batch row and the ring it belongs to."""
 

@@ -1,117 +1,147 @@
-"""Rebuild a polygon as valid rings, less the ground that some other polygons take.
+"""Rebuild polygons as valid rings, less the ground that some other polygons take, a batch at a time.
 
-This runs row by row, and only for the few footprints that Spark has found to need it. Vertices
-must lie on the SNAP grid, which makes every crossing test exact integer arithmetic.
+Vertices must lie on the SNAP grid, which makes every crossing test exact. Each edge carries the tags
+of the polygons that it bounds, combined by exclusive or, so the tags met on any ray from a position
+tell which polygons hold it.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import combinations, pairwise
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from fallreach.functions.batches import Edges, Shapes, counting, nest, numbers, range_pairs, record, run_starts
 from fallreach.functions.geometry import COORDS
+from fallreach.functions.relations import close_edges, self_contacts
 
 # Grid steps per map unit.
 SNAP = 1024
 
-_Point = tuple[float, float]
-_Edge = tuple[_Point, _Point]
-
-
-def _side(a: _Point, b: _Point, p: _Point) -> float:
-    return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
-
-
-def _area(ring: list[_Point]) -> float:
-    return sum(_side(ring[0], a, b) for a, b in pairwise(ring)) / 2
-
-
-def _passes_over(edge: _Edge, p: _Point) -> bool:
-    """Whether a ray north from just west of `p` crosses an edge whose ends are sorted."""
-    return edge[0][0] < p[0] <= edge[1][0] and _side(*edge, p) < 0
-
-
-def _middle(a: _Point, b: _Point) -> _Point:
-    return (a[0] + b[0]) / 2, (a[1] + b[1]) / 2
-
-
-def _noded(walls: dict[_Edge, int]) -> dict[_Edge, int]:
-    """Split walls wherever they meet. Values are bit sets of the polygons that a wall bounds."""
-    stops = {edge: set(edge) for edge in walls}
-    for (a, b), (c, d) in combinations(walls, 2):
-        if b[0] < c[0] or d[0] < a[0]:
-            continue
-        from_a, from_b = _side(c, d, a), _side(c, d, b)
-        if from_a * from_b < 0 and _side(a, b, c) * _side(a, b, d) < 0:
-            at = tuple((q * from_a - p * from_b) / (from_a - from_b) for p, q in zip(a, b))
-            stops[a, b].add(at)
-            stops[c, d].add(at)
-        stops[a, b].update(p for p in (c, d) if a < p < b and _side(a, b, p) == 0)
-        stops[c, d].update(p for p in (a, b) if c < p < d and _side(c, d, p) == 0)
-    pieces = defaultdict(int)
-    for edge, owners in walls.items():
-        for piece in pairwise(sorted(stops[edge])):
-            pieces[piece] ^= owners
-    return pieces
-
-
-def _border(pieces: dict[_Edge, int]) -> dict[_Point, list[_Point]]:
-    """The ways on from each corner that have the first polygon, and no other, on their left."""
-    onward = defaultdict(list)
-    for (a, b), owners in pieces.items():
-        left, middle = 0, _middle(a, b)
-        for other, others in pieces.items():
-            if other != (a, b) and _passes_over(other, middle):
-                left ^= others
-        if (left == 1) != (left ^ owners == 1):
-            onward[a if left == 1 else b].append(b if left == 1 else a)
-    return onward
-
-
-def _loops(onward: dict[_Point, list[_Point]]) -> Iterator[list[_Point]]:
-    """Walk the border, always turning as far left as possible, and close a loop at every return."""
-
-    def turn(a: _Point, b: _Point, c: _Point) -> float:
-        return math.atan2(_side(a, b, c), (b[0] - a[0]) * (c[0] - b[0]) + (b[1] - a[1]) * (c[1] - b[1]))
-
-    unused = {(a, b): None for a in sorted(onward) for b in onward[a]}
-    while unused:
-        a, b = next(iter(unused))
-        path = [a]
-        while (a, b) in unused:
-            del unused[a, b]
-            if b in path:
-                yield [*path[path.index(b) :], b]
-                del path[path.index(b) :]
-            path.append(b)
-            a, b = b, max(onward.get(b, [b]), key=lambda c: turn(a, b, c))
-
-
-def rebuild(polygons: list[list]) -> list:
-    """The `coords` of the first polygon less all the others."""
-    origin = polygons[0][0][0][0]
-    walls = defaultdict(int)
-    for number, coords in enumerate(polygons):
-        for ring in (ring for member in coords for ring in member):
-            corners = [tuple(round((v[k] - origin[k]) * SNAP) for k in "xy") for v in ring]
-            for a, b in pairwise(corners):
-                walls[min(a, b), max(a, b)] ^= (a != b) << number
-    loops = list(_loops(_border(_noded({edge: owners for edge, owners in walls.items() if owners}))))
-    members = [[shell] for shell in sorted(loops, key=_area) if _area(shell) >= 1]
-    for hole in (loop for loop in loops if _area(loop) <= -1):
-        probe = _middle(*hole[:2])
-        for member in members:
-            if sum(_passes_over(sorted(edge), probe) for edge in pairwise(member[0])) % 2:
-                member.append(hole)
-                break
-    return [
-        [[{"x": origin["x"] + x / SNAP, "y": origin["y"] + y / SNAP} for x, y in ring] for ring in member]
-        for member in reversed(members)
-    ]
+
+def _tags(count: int) -> np.ndarray:
+    return np.random.default_rng(0).integers(1, 2**63, count)
+
+
+def _passing_over(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray):
+    """Yield the positions, and the eastward edges of their row, that a ray north from just west of them meets."""
+    order = np.lexsort((x, row))
+    first, last = (np.searchsorted((row + 1j * x)[order], edges.row + 1j * end, "right") for end in (edges.x1, edges.x2))
+    for edge, place in range_pairs(first, last - first):
+        below = edges.take(edge).side(x[order[place]], y[order[place]]) < 0
+        yield order[place[below]], edge[below]
+
+
+def _merged(edges: Edges) -> Edges:
+    """Equal eastward edges as one, with their tags, kept in `ring`, combined. Those that bound nothing go."""
+    edges = edges.take(np.lexsort((*edges[:1:-1], edges.row)))
+    first = np.flatnonzero(np.any([run_starts(values) for values in (edges.row, *edges[2:])], axis=0))
+    edges = edges.take(first)._replace(ring=np.bitwise_xor.reduceat(edges.ring, first))
+    return edges.take((edges.ring != 0) & (edges.lengths() > 0))
+
+
+def _crossings(e: Edges, f: Edges) -> list[np.ndarray]:
+    """Where edges cross. Unbounded integers make all lines through one point agree on it."""
+    e, f = (Edges(*edges[:2], *np.array(edges[2:], np.int64).astype(object)) for edges in (e, f))
+    start, end = f.side(e.x1, e.y1), f.side(e.x2, e.y2)
+    return [((q * start - p * end) / (start - end)).astype(float) for p, q in ((e.x1, e.x2), (e.y1, e.y2))]
+
+
+def _noded(walls: Edges) -> Edges:
+    """Split eastward walls wherever they meet."""
+    each = np.arange(len(walls.row))
+    stops = [(each, walls.x1, walls.y1), (each, walls.x2, walls.y2)]
+    for i, j in close_edges(walls, walls.row):
+        e, f = walls.take(i), walls.take(j)
+        cross = (e.side(f.x1, f.y1) * e.side(f.x2, f.y2) < 0) & (f.side(e.x1, e.y1) * f.side(e.x2, e.y2) < 0)
+        at = _crossings(e.take(cross), f.take(cross))
+        for index, own, other in ((i, e, f), (j, f, e)):
+            stops.append((index[cross], *at))
+            for x, y in (other[2:4], other[4:]):
+                on = (own.side(x, y) == 0) & ((x - own.x1) * (x - own.x2) + (y - own.y1) * (y - own.y2) < 0)
+                stops.append((index[on], x[on], y[on]))
+    wall, x, y = map(np.concatenate, zip(*stops))
+    order = np.lexsort((y, x, wall))
+    a, b = (ends[wall[order[:-1]] == wall[order[1:]]] for ends in (order[:-1], order[1:]))
+    return _merged(Edges(walls.row[wall[a]], walls.ring[wall[a]], x[a], y[a], x[b], y[b]))
+
+
+def _border(pieces: Edges, subject: int) -> Edges:
+    """The pieces that have the `subject`, and no other polygon, on one side, turned to have it on their left."""
+    left = np.zeros_like(pieces.ring)
+    for piece, above in _passing_over(pieces, pieces.row, (pieces.x1 + pieces.x2) / 2, (pieces.y1 + pieces.y2) / 2):
+        np.bitwise_xor.at(left, piece, pieces.ring[above] * (piece != above))
+    ends = np.where(left == subject, pieces[2:], [pieces.x2, pieces.y2, pieces.x1, pieces.y1])
+    return Edges(*pieces[:2], *ends).take((left == subject) | (left ^ pieces.ring == subject))
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By pointer doubling, the lowest edge that each leads to, and in how many steps."""
+    lowest, steps = np.arange(len(following)), np.zeros(len(following), int)
+    for stride in 1 << np.arange(len(following).bit_length()):
+        better = lowest[following] < lowest
+        lowest, steps = np.where(better, [lowest[following], steps[following] + stride], [lowest, steps])
+        following = following[following]
+    return lowest, steps
+
+
+def _in_loops(border: Edges) -> Edges:
+    """Order a border into rings that touch no corner twice, numbered in `ring`.
+
+    Turning as far left as possible walks round one face. Where that walk passes a corner twice, turning
+    right instead parts it into a shell and a hole.
+    """
+    size, corners = len(border.row), np.hstack([[border.row, *border[2:4]], [border.row, *border[4:]]])
+    start, end = np.split(np.unique(corners + 0.0, axis=1, return_inverse=True)[1].ravel(), 2)
+    leaving, degree = np.argsort(start), np.bincount(start, minlength=2 * size)
+    edge, nth = counting(degree[end])
+    onward = leaving[(np.cumsum(degree) - degree)[end[edge]] + nth]
+    heading = border.x2 - border.x1 + 1j * (border.y2 - border.y1)
+    turn = np.angle(heading[onward] / heading[edge])
+
+    def choosing(cost: np.ndarray) -> np.ndarray:
+        following, best = np.arange(size), np.lexsort((cost, edge))[nth == 0]
+        following[edge[best]] = onward[best]
+        return following
+
+    face = _cycles(choosing(-turn))[0]
+    loop, steps = _cycles(choosing(np.where(face[edge] == face[onward], turn, np.inf)))
+    order = np.lexsort((-steps, loop))
+    return border.take(order)._replace(ring=np.cumsum(run_starts(loop[order])) - 1)
+
+
+def _shells(loops: Edges, area: np.ndarray) -> np.ndarray:
+    """For each ring, itself if it is a shell, the smallest shell around it if it is a hole, and else -1."""
+    shell, holes = np.where(area >= 1, np.arange(len(area)), -1), loops.take(run_starts(loops.ring)).take(area <= -1)
+    walls, met = loops.take(area[loops.ring] >= 1).eastward(), [np.zeros(0, int)]
+    for hole, wall in _passing_over(walls, holes.row, (holes.x1 + holes.x2) / 2, (holes.y1 + holes.y2) / 2):
+        met.append(holes.ring[hole] * len(area) + walls.ring[wall])
+    pairs, times = np.unique(np.concatenate(met), return_counts=True)
+    hole, around = np.divmod(pairs[times % 2 == 1], len(area))
+    smallest = np.lexsort((area[around], hole))[run_starts(hole)]
+    shell[hole[smallest]] = around[smallest]
+    return shell
+
+
+def rebuild(polygons: pa.ListArray) -> pa.ListArray:
+    """For each row, which lists the `coords` of some polygons, those of the first less all the others."""
+    row, number = counting(numbers(polygons.value_lengths()))
+    shapes, tags = Shapes(record(kind=number, srid=number, coords=polygons.flatten())), _tags(number.max() + 1)
+    edges, origin = shapes.edges().eastward(), shapes.boxes()[:2, number == 0]
+    ends = np.rint((edges[2:] - np.tile(origin, (2, 1))[:, row[edges.row]]) * SNAP)
+    loops = _in_loops(_border(_noded(_merged(Edges(row[edges.row], tags[number[edges.row]], *ends))), tags[0]))
+
+    first, sizes = np.flatnonzero(run_starts(loops.ring)), np.bincount(loops.ring)
+    area = np.bincount(loops.ring, loops.side(loops.x1[first][loops.ring], loops.y1[first][loops.ring])) / 2
+    shell = _shells(loops, area)
+    rings = np.lexsort((-area, shell, -area[shell], loops.row[first]))
+    rings = rings[shell[rings] >= 0]
+    ring, position = counting(sizes[rings] + 1)
+    corners = loops.take(first[rings][ring] + position % sizes[rings][ring])
+    x, y = origin[:, corners.row] + np.array(corners[2:4]) / SNAP
+    is_shell = shell[rings] == rings
+    members = nest(nest(record(x=x, y=y), ring, len(rings)), np.cumsum(is_shell) - 1, is_shell.sum())
+    return nest(members, loops.row[first[rings[is_shell]]], len(polygons))
 
 
 def rebuilt(geom: str, cutters: str) -> Column:
@@ -119,6 +149,18 @@ def rebuilt(geom: str, cutters: str) -> Column:
 
     @F.arrow_udf(COORDS)
     def rebuild_outline(polygons: pa.Array) -> pa.Array:
-        return pa.array(map(rebuild, polygons.to_pylist()), polygons.type.value_type)
+        return rebuild(polygons)
 
     return F.col(geom).withField("coords", rebuild_outline(F.expr(f"array({geom}.coords) || {cutters}")))
+
+
+@F.arrow_udf(BooleanType())
+def is_plainly_valid(polygon: pa.Array) -> pa.Array:
+    """True if no two edges meet but at a shared corner, and only holes lie within a ring, their own shell."""
+    shapes = Shapes(polygon)
+    edges, tags = shapes.edges().eastward(), _tags(len(shapes.ring_row))
+    unexpected = np.where(shapes.ring_is_shell, 0, tags[shapes.ring_is_shell][np.cumsum(shapes.ring_is_shell) - 1])
+    for ring, edge in _passing_over(edges, shapes.ring_row, *shapes.ring_origins()):
+        np.bitwise_xor.at(unexpected, ring, tags[edges.ring[edge]] * (edges.ring[edge] != ring))
+    misplaced = np.bincount(shapes.ring_row, unexpected != 0, shapes.size) > 0
+    return pa.array(~misplaced & (self_contacts(shapes, across_rings=True) > 0))

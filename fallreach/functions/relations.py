@@ -5,6 +5,8 @@ lambdas, so this one step runs on Arrow batches instead, after a grid join has f
 Touching counts as meeting, a border belongs to its polygon, and inside follows the even-odd rule.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from fallreach.functions.batches import (
     Edges,
     Shapes,
     numbers,
+    range_pairs,
     record,
     run_starts,
     same_row_pairs,
@@ -88,6 +91,14 @@ def meets(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(_meeting(a, a.edges(), b, b.edges()))
 
 
+@F.arrow_udf(BooleanType())
+def meets_any(shape: pa.Array, others: pa.Array) -> pa.Array:
+    """True if a shape shares a point with any in an array of others; never null."""
+    row = np.repeat(np.arange(len(others)), numbers(others.value_lengths().fill_null(0)))
+    a, b = shape_pair(shape.take(row), others.flatten())
+    return pa.array(np.bincount(row, _meeting(a, a.edges(), b, b.edges()), len(others)) > 0)
+
+
 @F.arrow_udf(BooleanType())
 def holds(polygon: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     """True if the position is in the polygon or on its border; never null."""
@@ -95,13 +106,24 @@ def holds(polygon: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(_enclosed(shapes.edges(), np.arange(shapes.size), numbers(x), numbers(y)))
 
 
-def _self_contacts(shapes: Shapes) -> np.ndarray:
-    """The least `_contact` between two edges of one ring that do not follow one another."""
+def close_edges(edges: Edges, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield every two edges of a group whose boxes meet, once, by a sweep from west to east."""
+    boxes = edges.boxes()
+    order = np.lexsort((boxes[0], group))
+    west, east = ((group + 1j * side)[order] for side in boxes[::2])
+    first = np.arange(len(order)) + 1
+    for i, j in range_pairs(first, np.searchsorted(west, east, "right") - first):
+        close = _boxes_meet(boxes, order[i], boxes, order[j])
+        yield order[i[close]], order[j[close]]
+
+
+def self_contacts(shapes: Shapes, across_rings: bool = False) -> np.ndarray:
+    """The least `_contact` between two edges of a ring, or of a whole shape, that do not follow one another."""
     edges, least = shapes.edges(), np.ones(shapes.size)
-    boxes, last = edges.boxes(), np.bincount(edges.ring)[edges.ring] - 1
-    for i, j in same_row_pairs(edges.ring, edges.ring):
-        close = np.flatnonzero((j - i > 1) & (j - i < last[i]) & _boxes_meet(boxes, i, boxes, j))
-        e, f = edges.take(i[close]), edges.take(j[close])
+    last = np.bincount(edges.ring)[edges.ring] - 1
+    for i, j in close_edges(edges, edges.row if across_rings else edges.ring):
+        apart = (edges.ring[i] != edges.ring[j]) | ((abs(j - i) > 1) & (abs(j - i) < last[i]))
+        e, f = edges.take(i[apart]), edges.take(j[apart])
         np.minimum.at(least, e.row, _contact(e, f))
     return least
 
@@ -109,15 +131,7 @@ def _self_contacts(shapes: Shapes) -> np.ndarray:
 @F.arrow_udf(BooleanType())
 def crosses_itself(polygon: pa.Array) -> pa.Array:
     """True if two edges of one ring cross at a single point that is interior to both."""
-    return pa.array(_self_contacts(Shapes(polygon)) < 0)
-
-
-@F.arrow_udf(BooleanType())
-def is_simple_ring(polygon: pa.Array) -> pa.Array:
-    """True for a polygon of one ring that neither crosses nor touches itself."""
-    shapes = Shapes(polygon)
-    single = np.bincount(shapes.ring_row, minlength=shapes.size) == 1
-    return pa.array(single & (_self_contacts(shapes) > 0))
+    return pa.array(self_contacts(Shapes(polygon)) < 0)
 
 
 @F.arrow_udf(DoubleType())

@@ -29,14 +29,19 @@ class Boxed:
 
     `box` is an expression, or the name of a column that serves only as the box.
     On first use, or on `prepare()`, the rows are checkpointed; that same pass finds the grid levels
-    they occupy and their size. Keep the object to join it again. `cell_size` affects only the speed.
+    they occupy and their size. Rows that are `stored`, as a table or a checkpoint, are only measured.
+    Keep the object to join it again. `cell_size` affects only the speed.
     """
 
     def __init__(
-        self, rows: DataFrame, box: Column | str, cell_size: float = grid.CELL_SIZE[G.WEB_MERCATOR]
+        self,
+        rows: DataFrame,
+        box: Column | str,
+        cell_size: float = grid.CELL_SIZE[G.WEB_MERCATOR],
+        stored: bool = False,
     ):
         self.spark = rows.sparkSession
-        self.cell_size = cell_size
+        self.cell_size, self._stored = cell_size, stored
         self._rows = rows.withColumnRenamed(box, "_box") if isinstance(box, str) else rows.withColumn("_box", box)
         self.columns = [name for name in self._rows.columns if name != "_box"]
         self.prepare = Once(self._take_census)
@@ -55,12 +60,12 @@ class Boxed:
             "(shiftright(_east, _own) - shiftright(_west, _own) + 1)"
             " * (shiftright(_north, _own) - shiftright(_south, _own) + 1)"
         )
-        stored, seen = checkpoint_sized(placed, cells, levels=grid.levels_in_use("_own"))
+        stored, seen = checkpoint_sized(placed, cells, self._stored, levels=grid.levels_in_use("_own"))
         return _Census(stored, grid.shifts_of(seen["levels"]), seen["size"])
 
     @property
     def rows(self) -> DataFrame:
-        """All the rows, read from the checkpoint."""
+        """All the rows, read from storage."""
         return self.prepare().rows.drop("_box", "_own", *_EDGES)
 
 

@@ -18,6 +18,7 @@ from fallreach.session import (
     ROWS_PER_KEY,
     checkpoint_observed,
     concurrently,
+    observed,
     setting,
     shuffle_partitions,
 )
@@ -54,11 +55,16 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(["16L", *sizes]))
 
 
-def checkpoint_sized(rows: DataFrame, copies: str = "1", **metrics: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint rows, finding any `metrics` and their `size` in bytes, with each counted `copies` times."""
-    sized = rows.withColumn("_bytes", F.expr(copies) * _row_bytes(rows))
-    stored, seen = checkpoint_observed(sized, size=F.expr("coalesce(sum(_bytes), 0)"), **metrics)
-    return stored.drop("_bytes"), seen
+def checkpoint_sized(
+    rows: DataFrame, copies: str = "1", stored: bool = False, **metrics: Column
+) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, finding any `metrics` and their `size` in bytes, with each counted `copies` times.
+
+    Rows that are `stored` already are only measured.
+    """
+    sized, measure = rows.withColumn("_bytes", F.expr(copies) * _row_bytes(rows)), observed if stored else checkpoint_observed
+    kept, seen = measure(sized, size=F.expr("coalesce(sum(_bytes), 0)"), **metrics)
+    return kept.drop("_bytes"), seen
 
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:

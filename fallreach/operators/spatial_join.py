@@ -30,9 +30,9 @@ def as_stretches(lines: DataFrame) -> Boxed:
     return Boxed(line_stretches(lines).withColumnRenamed("geom", "other_geom"), "box")
 
 
-def meeting_pairs(left: DataFrame, right: Boxed) -> DataFrame:
-    """One row per shape of `left` and prepared shape of `right` that share a point."""
-    candidates = box_join(Boxed(left, G.bounds(), right.cell_size), right)
+def meeting_pairs(left: DataFrame, right: Boxed, stored: bool = False) -> DataFrame:
+    """One row per shape of `left`, which may be `stored` already, and prepared shape of `right` that share a point."""
+    candidates = box_join(Boxed(left, G.bounds(), right.cell_size, stored), right)
     return candidates.where(relations.meets("geom", "other_geom"))
 
 
@@ -46,7 +46,8 @@ def spatial_join(
     """Join two layers on their shapes sharing a point.
 
     Column names other than `geom` must differ. An `inner` join also returns the right layer's shape,
-    as `other_geom`; the others need the left layer's unique `key`. For zones, `ZoneIndex` is faster.
+    as `other_geom`; the others need the left layer's unique `key`, and read that layer more than once.
+    For zones, `ZoneIndex` is faster.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -58,7 +59,7 @@ def spatial_join(
         matches = checkpoint(meeting_pairs(probe, as_other(right, cell_size)).drop("geom", "other_geom"))
         alone = left.join(matches.select(key).distinct(), key, "anti")
         return left.join(matches, key).unionByName(alone, allowMissingColumns=True)
-    met = meeting_pairs(probe, obstacles(right, cell_size))
+    met = meeting_pairs(probe, obstacles(right, cell_size), stored=True)
     return left.join(met.select(key).distinct(), key, how)
 
 
@@ -105,9 +106,12 @@ def update_from(
 
 
 def flag_overlap(layer: DataFrame, other: DataFrame | Boxed, flag: str = "osm", key: str = "id") -> DataFrame:
-    """Add `flag`: whether the row meets, in EPSG:3857, any feature of a layer or of its `obstacles`."""
+    """Add `flag`: whether the row meets, in EPSG:3857, any feature of a layer or of its `obstacles`.
+
+    `layer` is read more than once, so it should be a scan or a checkpoint.
+    """
     probe = reproject(layer.select(key, "geom"), G.WEB_MERCATOR)
-    met = meeting_pairs(probe, obstacles(other)).select(key).distinct()
+    met = meeting_pairs(probe, obstacles(other), stored=True).select(key).distinct()
     flagged = layer.drop(flag).join(met.withColumn(flag, F.lit(True)), key, "left")
     return flagged.fillna({flag: False})
 
@@ -118,8 +122,9 @@ def transfer_attribute(
     """Overwrite `column` from the source feature with the lowest `key` that meets the row.
 
     A null source value is taken too. The test is made in `srid`; unmatched rows keep their value.
+    `target` is read more than once, so it should be a scan or a checkpoint.
     """
     donors = distinct_outlines(source, F.min(key).alias("donor"), F.min_by(column, key).alias(column))
-    sides = (reproject(side, srid) for side in (target.select(key, "geom"), donors))
-    pairs = spatial_join(*sides, cell_size=grid.CELL_SIZE[srid])
+    probe, donors = (reproject(side, srid) for side in (target.select(key, "geom"), donors))
+    pairs = meeting_pairs(probe, as_other(donors, grid.CELL_SIZE[srid]), stored=True)
     return update_from(target, pairs.groupBy(key).agg(F.min_by(column, "donor").alias(column)), key)

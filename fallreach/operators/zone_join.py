@@ -16,8 +16,8 @@ from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
 from fallreach.operators.shapes import reproject, with_value
-from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded
-from fallreach.session import Once, checkpoint_observed, concurrently
+from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded, join_salted
+from fallreach.session import Once, checkpoint, checkpoint_observed, concurrently, observed
 
 # A tier is named by a bit shift, like a grid level: its cells and margin are 2**tier times the first's.
 _TIERS = range(0, 46, grid.LEVEL_BITS)
@@ -67,17 +67,20 @@ class ZoneIndex:
         envelope = F.struct(*(F.lit(seen[side]).alias(side) for side in G.BOX_FIELDS))
         return _Patches(rows, grid.shifts_of(seen["levels"]), seen["size"], envelope)
 
+    def _cell(self, shift: int | str) -> Column:
+        """The cell of a `_box`'s south-west corner, on one level of its `_tier`."""
+        column, row = (
+            f"shiftright({grid.cell_number(corner, self._cell_size)}, _tier + {shift})"
+            for corner in ("_box.xmin", "_box.ymin")
+        )
+        return F.expr(grid.cell_key(shift, column, row))
+
     def _look_up(self, boxed: DataFrame, tiers: list[int]) -> DataFrame:
         """Pair rows that have a `_box` and a `_tier` with that tier's patches around them."""
         spark = boxed.sparkSession
         cuts = concurrently(spark, *(self._tiers[tier] for tier in tiers))
         shifts = F.coalesce(*(F.when(F.col("_tier") == tier, F.lit(cut.shifts)) for tier, cut in zip(tiers, cuts)))
-        column, row = (
-            f"shiftright({grid.cell_number(corner, self._cell_size)}, _tier + _shift)"
-            for corner in ("_box.xmin", "_box.ymin")
-        )
-        keyed = boxed.withColumn("_shift", F.explode(shifts))
-        keyed = keyed.selectExpr("*", f"{grid.cell_key('_shift', column, row)} AS _cell")
+        keyed = boxed.withColumn("_shift", F.explode(shifts)).withColumn("_cell", self._cell("_shift"))
         index, keys = reduce(DataFrame.union, (cut.rows for cut in cuts)), ["_tier", "_cell"]
         if fits_broadcast(spark, sum(cut.size for cut in cuts)):
             pairs = keyed.join(F.broadcast(index), keys)
@@ -86,25 +89,44 @@ class ZoneIndex:
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-        """One row per point and zone that holds it, border included. `points` may be a stream."""
+        """One row per point and zone that holds it, border included."""
         pairs = self._look_up(points.withColumns({"_box": G.box_around(x, y), "_tier": F.lit(0)}), [0])
         inside = pairs.where(relations.holds("zone_geom", x, y))
         return inside.select(*points.columns, *self._columns)
 
-    def candidates(self, features: DataFrame) -> DataFrame:
-        """One row per feature and zone that it might meet.
-
-        `zone_geom` equals the zone all over the feature's box, so it can stand in for the zone in
-        any test or measure of what the two have in common.
-        """
+    def _tiered(self, features: DataFrame, stored: bool) -> tuple[DataFrame, list[int]]:
+        """The features near the zones, with their `_box` and `_tier`, and the tiers that occur."""
         boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self._tiers[0]().envelope)
         nearby = boxed.where(G.boxes_meet("_box", "_envelope")).drop("_envelope")
         excess = f"log2(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin, {self._margin}D) / {self._margin}D)"
         tier = F.expr(f"int({grid.LEVEL_BITS} * ceil(least({excess}, {_TIERS[-1]}) / {grid.LEVEL_BITS}))")
-        tiered, seen = checkpoint_observed(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"))
-        pairs = self._look_up(tiered, grid.shifts_of(seen["tiers"]))
-        return pairs.select(*features.columns, *self._columns, "zone_geom")
+        measure = observed if stored else checkpoint_observed
+        tiered, seen = measure(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"))
+        return tiered, grid.shifts_of(seen["tiers"])
+
+    def candidates(self, features: DataFrame, stored: bool = False) -> DataFrame:
+        """One row per feature and zone that it might meet. Features are checkpointed unless `stored` already.
 
-    def join(self, features: DataFrame) -> DataFrame:
+        `zone_geom` equals the zone all over the feature's box, so it can stand in for the zone in
+        any test or measure of what the two have in common.
+        """
+        return self._look_up(*self._tiered(features, stored)).select(*features.columns, *self._columns, "zone_geom")
+
+    def join(self, features: DataFrame, stored: bool = False) -> DataFrame:
         """One row per feature and zone that meet, touching included."""
-        return self.candidates(features).where(relations.meets("geom", "zone_geom"))
+        return self.candidates(features, stored).where(relations.meets("geom", "zone_geom"))
+
+    def keep_meeting(self, features: DataFrame, stored: bool = False) -> DataFrame:
+        """The features that meet any zone, each once. A cell's patches are gathered, so no repeat arises."""
+        spark, keys, (rows, tiers) = features.sparkSession, ["_tier", "_cell"], self._tiered(features, stored)
+        cuts = concurrently(spark, *(self._tiers[tier] for tier in tiers))
+        index = reduce(DataFrame.union, (cut.rows for cut in cuts)).groupBy(keys).agg(F.collect_list("zone_geom"))
+        found = {shift: f"_patches_{shift}" for cut in cuts for shift in cut.shifts}
+        for shift, name in found.items():
+            keyed, gathered = rows.withColumn("_cell", self._cell(shift)), index.toDF(*keys, name)
+            if fits_broadcast(spark, sum(cut.size for cut in cuts)):
+                rows = keyed.join(F.broadcast(gathered), keys, "left")
+            else:
+                rows = join_salted(checkpoint(keyed), gathered, keys, "left")
+        around = F.flatten(F.array_compact(F.array(*found.values())))
+        return rows.where(relations.meets_any("geom", around)).select(features.columns)

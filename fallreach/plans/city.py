@@ -73,10 +73,11 @@ class CityRun:
 
     def extract(self) -> list[DataFrame]:
         """Store and return the city's roads, buildings and height footprints."""
+        flat, lonlat = (conflation.region_index(self._zones, self.city, srid) for srid in (WEB_MERCATOR, LON_LAT))
         return self._stages(
-            roads=lambda: conflation.extract_region(self._roads, self._zones, self.city),
-            buildings=lambda: conflation.extract_region(self._buildings, self._zones, self.city),
-            heights=lambda: conflation.extract_region(self._heights, self._zones, self.city, LON_LAT),
+            roads=lambda: flat.keep_meeting(self._roads, stored=True),
+            buildings=lambda: flat.keep_meeting(self._buildings, stored=True),
+            heights=lambda: lonlat.keep_meeting(self._heights, stored=True),
         )
 
     def conflate(self) -> DataFrame:

@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids, next_id
-from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import reproject, with_area
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import flag_overlap, obstacles, spatial_join, transfer_attribute
+from fallreach.operators.zone_join import ZoneIndex
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones, zone_index
 from fallreach.session import checkpoint, concurrently
 from fallreach.sources.footprints import STUDY_LOCATION, listed_urls
 from fallreach.sources.geojson import numeric_property, parse_footprints
 
 
+def region_index(zones: DataFrame, name: str, srid: int = WEB_MERCATOR) -> ZoneIndex:
+    """Prepare the zones of one name for cutting any number of layers in `srid` down to them."""
+    return zone_index(select_zones(zones, name), None, srid=srid)
+
+
 def extract_region(layer: DataFrame, zones: DataFrame, name: str, srid: int = WEB_MERCATOR) -> DataFrame:
     """Keep, whole and once, the features of a layer in `srid` that meet any zone of this name."""
-    inside = zone_index(select_zones(zones, name), None, srid=srid).join(layer)
-    return top_k(inside, ["id"], ["fid"], 1, "_first").select(layer.columns)
+    return region_index(zones, name, srid).keep_meeting(layer)
 
 
 def unmatched_footprints(candidates: DataFrame, base: DataFrame, key: str = "id") -> DataFrame:

@@ -20,7 +20,7 @@ from fallreach.operators.shapes import first_copies, with_centroid, with_fields,
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import as_stretches, meeting_pairs, obstacles, update_from
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
-from fallreach.session import checkpoint, checkpoint_counted, checkpoint_observed, concurrently
+from fallreach.session import Once, checkpoint, checkpoint_counted, checkpoint_observed, concurrently
 from fallreach.sources.layers import Layer
 from fallreach.sources.tables import Tables
 
@@ -175,10 +175,14 @@ def connector_lines(points: DataFrame) -> DataFrame:
 
 
 def blocked_lines(lines: DataFrame, buildings: DataFrame | Boxed) -> DataFrame:
-    """The sight lines that meet more than one building of any height, with `building_count`."""
-    met = meeting_pairs(lines, obstacles(buildings))
-    counts = met.groupBy(lines.columns).agg(F.expr("sum(copies) AS building_count"))
-    return counts.where("building_count > 1")
+    """The sight lines that meet more than one building of any height, with `building_count`.
+
+    `lines` is read more than once. Only their ids and four coordinates are shuffled.
+    """
+    met = meeting_pairs(lines, obstacles(buildings), stored=True)
+    counts = met.groupBy(*lines.drop("geom").columns, *G.line_ends()).agg(F.expr("sum(copies) AS building_count"))
+    blocked = counts.where("building_count > 1").withColumn("geom", G.segment("start_x", "start_y", "end_x", "end_y"))
+    return blocked.select(*lines.columns, "building_count")
 
 
 def prune_lines(lines: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -232,17 +236,17 @@ class Exposure:
     ):
         self.buildings, self.roads = buildings, roads
         self.obstacles = obstacles(buildings)
-        self._excluded, self._match = excluded, match
+        self._points, self._match = Once(partial(road_points, buildings, roads, excluded=excluded)), match
 
     @classmethod
     def of(cls, tables: Tables) -> "Exposure":
         """The standard analysis of a folder's buildings and roads."""
         return cls(tables.buildings, tables.roads)
 
-    @cached_property
+    @property
     def points(self) -> DataFrame:
         """All road points, shielded or not."""
-        return road_points(self.buildings, self.roads, excluded=self._excluded)
+        return self._points()
 
     @property
     def profile(self) -> DataFrame:
@@ -252,7 +256,7 @@ class Exposure:
     @property
     def lines(self) -> DataFrame:
         """The sight lines. The obstacles that they are tested against are prepared meanwhile."""
-        concurrently(self.roads.sparkSession, lambda: self.points, self.obstacles.prepare)
+        concurrently(self.roads.sparkSession, self._points, self.obstacles.prepare)
         return connector_lines(self.points)
 
     @cached_property

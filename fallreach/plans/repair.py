@@ -1,15 +1,17 @@
 """Turn raw detected footprints into valid polygons that do not overlap one another."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.functions.overlay import SNAP, rebuilt
-from fallreach.functions.relations import is_simple_ring
+from fallreach.functions.overlay import SNAP, is_plainly_valid, rebuilt
 from fallreach.operators.ranking import latest
 from fallreach.operators.shapes import with_centroid, with_fields, with_value
 from fallreach.operators.spatial_join import overlapping_pairs
-from fallreach.session import checkpoint
+from fallreach.session import checkpoint, checkpoint_counted, reset_estimates
 
 # Less area than this, in square map units, is not a building.
 LEAST_AREA = 1.0
@@ -19,11 +21,11 @@ SAME_BUILDING = 0.5
 
 
 def _untangled(footprints: DataFrame) -> DataFrame:
-    """Make each footprint valid on its own. Only those that are not one simple ring are redrawn."""
+    """Make each footprint valid on its own. Those that plainly are, with holes or not, stay as they are."""
     on_grid = G.map_vertices("geom", *(f"rint(v.{axis} * {SNAP}) / {SNAP}" for axis in "xy"))
     thinned = f"transform(geom.coords, m -> transform(m, ring -> {G.without_repeats('ring')}))"
     snapped = footprints.withColumn("geom", on_grid).withColumn("geom", G.shape(G.POLYGON, G.WEB_MERCATOR, thinned))
-    judged = checkpoint(with_value(snapped, "simple", is_simple_ring("geom")).withColumn("area_before", G.area()))
+    judged = checkpoint(with_value(snapped, "simple", is_plainly_valid("geom")).withColumn("area_before", G.area()))
     redrawn = judged.where("NOT simple").withColumn("geom", rebuilt("geom", "array()"))
     return checkpoint(with_centroid(judged.where("simple").union(redrawn)).drop("simple"))
 
@@ -38,6 +40,19 @@ def _without_piles(valid: DataFrame) -> DataFrame:
     return latest(described, ["likeness"], ["trust"]).select("id", "trust", "area", "geom")
 
 
+def _eliminated(conflicts: DataFrame) -> DataFrame:
+    """The `id` of each `loser` whose `winner` survives. Those that nothing beats any more are settled first."""
+    fallen = [conflicts.select("loser").limit(0)]
+    for step in count():
+        conflicts, left = checkpoint_counted(reset_estimates(conflicts, step))
+        if not left:
+            break
+        decided = conflicts.join(conflicts.selectExpr("loser AS winner").distinct(), "winner", "anti")
+        fallen.append(checkpoint(decided.select("loser").distinct()))
+        conflicts = conflicts.join(fallen[-1], "loser", "anti").join(fallen[-1].toDF("winner"), "winner", "anti")
+    return reduce(DataFrame.union, fallen).toDF("id")
+
+
 def _separated(valid: DataFrame) -> DataFrame:
     """Drop the less trusted of two views of a building; where others overlap, trim the smaller.
 
@@ -47,9 +62,8 @@ def _separated(valid: DataFrame) -> DataFrame:
     others = singles.selectExpr("id AS other_id", "trust AS other_trust", "area", "geom")
     overlaps = overlapping_pairs(singles, others).where("(area, id) < (other_area AS area, other_id AS id)")
     overlaps = checkpoint(overlaps.drop("geom"))
-    doubles = overlaps.where(f"common_area > {SAME_BUILDING} * area").selectExpr(
-        "if(trust < other_trust, id, other_id) AS id"
-    ).distinct()
+    sides = ("if(trust < other_trust, id, other_id) AS loser", "if(trust < other_trust, other_id, id) AS winner")
+    doubles = _eliminated(overlaps.where(f"common_area > {SAME_BUILDING} * area").selectExpr(*sides))
     cutters = (
         overlaps.join(doubles.toDF("other_id"), "other_id", "anti")
         .groupBy("id")
@@ -65,7 +79,7 @@ def repair_footprints(footprints: DataFrame) -> DataFrame:
     """Repair EPSG:3857 footprints that have an `id` and a `confidence`; every row is returned.
 
     `status` is `kept`, `untangled` or `trimmed` for the rows of the clean layer. Rows that are
-    `collapsed`, or a `duplicate` of a more confident detection, have no geometry.
+    `collapsed`, or a `duplicate` of a detection that stays, have no geometry.
     """
     trusted = footprints.selectExpr("id", "struct(confidence, -id AS age) AS trust", "geom")
     valid = _untangled(trusted)

@@ -7,13 +7,12 @@ tuned to those units.
 
 from collections.abc import Callable, Mapping
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.operators.shapes import with_centroid, with_value
+from fallreach.operators.shapes import centroids, with_area, with_value
 from fallreach.operators.spatial_join import update_from
 from fallreach.operators.zone_join import ZoneIndex
 from fallreach.plans.exposure import Exposure, floor_road_distance
@@ -86,16 +85,16 @@ def weighted_score(
 
 
 def zone_area_ratio(index: ZoneIndex, buildings: DataFrame) -> DataFrame:
-    """The index's `zone_area` over the summed whole `area` of the buildings that meet the zone."""
+    """The index's `zone_area` over the summed whole area of the buildings that meet the zone."""
     ratio = F.expr("try_divide(first(zone_area), sum(area)) AS building_area_area")
-    return index.join(buildings.select("area", "geom")).groupBy("fid").agg(ratio)
+    return with_area(index.join(buildings.select("geom"), stored=True)).groupBy("fid").agg(ratio)
 
 
 def zone_height_width(index: ZoneIndex, profile: DataFrame) -> DataFrame:
     """The plain mean exposure of the profiled segments that meet each zone."""
     exposed = floor_road_distance(profile.where("avg_height IS NOT NULL AND avg_distance IS NOT NULL"))
     ratios = exposed.selectExpr("avg_height / avg_distance AS ratio", "geom")
-    return index.join(ratios).groupBy("fid").agg(F.expr("avg(ratio) AS building_height_width"))
+    return index.join(ratios, stored=True).groupBy("fid").agg(F.expr("avg(ratio) AS building_height_width"))
 
 
 def zone_point_density(index: ZoneIndex, points: DataFrame) -> DataFrame:
@@ -111,13 +110,19 @@ def zone_point_count(lonlat_index: ZoneIndex, points: DataFrame) -> DataFrame:
 
 
 def zone_building_count(index: ZoneIndex, buildings: DataFrame) -> DataFrame:
-    """The buildings whose `centroid_x`, `centroid_y` is in each zone."""
-    located = index.locate(buildings.select("centroid_x", "centroid_y"), "centroid_x", "centroid_y")
-    return located.groupBy("fid").agg(F.expr("count(*) AS num_buildings"))
+    """The buildings whose centroid is in each zone."""
+    return index.locate(centroids(buildings)).groupBy("fid").agg(F.expr("count(*) AS num_buildings"))
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 class _Indicators:
-    """Works out the indicators that need a spatial join, side by side and on shared indexes."""
+    """Works out the indicators that need a spatial join, side by side and on shared indexes.
+
+    The layers are read more than once, so they should be scans or checkpoints.
+    """
 
     def __init__(self, zones: DataFrame):
         self._zones = zones
@@ -125,30 +130,18 @@ class _Indicators:
         self._index = zone_index(sized, None, "zone_area", G.area().alias("square_degrees"))
         self._lonlat_index = zone_index(zones, NEIGHBOURHOOD, srid=G.LON_LAT)
 
-    def of_buildings(self, buildings: DataFrame) -> list[DataFrame]:
-        measured, *_ = concurrently(
-            buildings.sparkSession,
-            lambda: checkpoint(with_centroid(buildings.select("geom"))),
-            self._index.prepare,
-            self._lonlat_index.prepare,
-        )
-        return concurrently(
-            buildings.sparkSession,
-            lambda: checkpoint(zone_area_ratio(self._index, measured)),
-            lambda: checkpoint(zone_building_count(self._index, measured)),
-        )
-
-    def of_streets(self, profile: DataFrame, points: DataFrame) -> list[DataFrame]:
-        return concurrently(
-            points.sparkSession,
-            lambda: checkpoint(zone_height_width(self._index, profile)),
-            lambda: checkpoint(zone_point_density(self._index, points)),
-            lambda: checkpoint(zone_point_count(self._lonlat_index, points)),
-        )
-
-    def report(self, weights: Mapping[str, float], *steps: Callable[[], list[DataFrame]]) -> DataFrame:
-        parts = chain(*concurrently(self._zones.sparkSession, *steps))
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    def of_buildings(self, buildings: DataFrame) -> DataFrame:
+        concurrently(buildings.sparkSession, self._index.prepare, self._lonlat_index.prepare)
+        return _stacked(zone_area_ratio(self._index, buildings), zone_building_count(self._index, buildings))
+
+    def of_streets(self, profile: DataFrame) -> DataFrame:
+        return zone_height_width(self._index, profile)
+
+    def of_points(self, points: DataFrame) -> DataFrame:
+        return _stacked(zone_point_density(self._index, points), zone_point_count(self._lonlat_index, points))
+
+    def report(self, weights: Mapping[str, float], *steps: Callable[[], DataFrame]) -> DataFrame:
+        stacked = _stacked(*concurrently(self._zones.sparkSession, *steps))
         found = stacked.groupBy("fid").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
         report = update_from(zone_area_km2(population_density(self._zones)), found, "fid", reset=True)
         zero = F.expr(f"if(admin_level = {NEIGHBOURHOOD}, 0L, null)")
@@ -173,17 +166,21 @@ def zone_report(
     """
     indicators = _Indicators(zones)
     return indicators.report(
-        weights, lambda: indicators.of_buildings(buildings), lambda: indicators.of_streets(profile, points)
+        weights,
+        lambda: indicators.of_buildings(buildings),
+        lambda: indicators.of_streets(profile),
+        lambda: indicators.of_points(points),
     )
 
 
 def report_zones(zones: DataFrame, exposure: Exposure, weights: Mapping[str, float] = TWO_FACTOR) -> DataFrame:
     """The `zone_report` of an analysis, whose stages run while the buildings are being counted."""
-    indicators = _Indicators(zones)
+    indicators, averages = _Indicators(zones), ("avg_height", "avg_distance", "geom")
     return indicators.report(
         weights,
-        lambda: indicators.of_buildings(exposure.buildings),
-        lambda: indicators.of_streets(points=exposure.unobstructed, profile=exposure.profile),
+        lambda: checkpoint(indicators.of_buildings(exposure.buildings)),
+        lambda: checkpoint(indicators.of_streets(checkpoint(exposure.profile.select(*averages)))),
+        lambda: checkpoint(indicators.of_points(exposure.unobstructed)),
     )
 
 

@@ -99,6 +99,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Compute some aggregates over rows that are as cheap to read again as a checkpoint would be."""
+    return rows, rows.agg(*(metric.alias(name) for name, metric in metrics.items())).collect()[0].asDict()
+
+
 def checkpoint_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint `rows` and compute some aggregates over them in the same pass."""
     observation = Observation()

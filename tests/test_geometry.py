@@ -1,6 +1,7 @@
 """Measures of single shapes and relations between two, by hand and against plain geometry."""
 
 import math
+import time
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from fallreach.operators import shapes
 from tests.support.planar import Shape, cross
 from tests.support.rows import assert_same, box, frame, polygon, ring
 from tests.support.sampling import inside
-from tests.support.town import EMPTY, GEOMETRY, on_map
+from tests.support.town import EMPTY, GEOMETRY, on_map, star
 
 COURTYARD = Shape([[ring(0, 0, 10, 10), ring(2, 2, 4, 4)]])
 U_SHAPE = polygon((0, 0), (6, 0), (6, 6), (4, 6), (4, 2), (2, 2), (2, 6), (0, 6))
@@ -95,18 +96,36 @@ def test_inside_length(pairs):
     assert call(spans.inside_length, pairs) == pytest.approx([a.length_inside(b) for a, b in pairs], abs=1e-9)
 
 
+def rebuild(rows):
+    coords = pa.array([[shape.stored()["coords"] for shape in row] for row in rows], pa.list_(GEOMETRY["coords"].type))
+    return [Shape.of({"kind": 3, "coords": members}) for members in overlay.rebuild(coords).to_pylist()]
+
+
 @thorough
-@given(tangles, st.lists(polygons | tangles, max_size=2))
-def test_rebuilt_outlines_are_valid_and_cover_exactly_what_is_left(subject, cutters):
-    coords = overlay.rebuild([shape.stored()["coords"] for shape in (subject, *cutters)])
-    rebuilt = Shape.of({"kind": 3, "coords": coords})
+@given(batches_of(tangles | polygons, st.lists(polygons | tangles, max_size=2)))
+def test_rebuilt_outlines_are_valid_and_cover_exactly_what_is_left(rows):
     x, y = np.random.default_rng(0).uniform(-2, 12, (2, 3000))
-    left = inside(subject, x, y) & ~np.any([inside(cutter, x, y) for cutter in cutters], axis=0)
-    assert (left == (rebuilt is not None and inside(rebuilt, x, y))).all()
-    if rebuilt:
-        assert rebuilt.area == pytest.approx(rebuilt.common_area(rebuilt))
-        assert all(len(set(ring)) == len(ring) - 1 for ring in rebuilt.rings)
-        assert not any(cross(*e, *f) for e, f in combinations(rebuilt.edges, 2))
+    for (subject, cutters), rebuilt in zip(rows, rebuild([subject, *cutters] for subject, cutters in rows), strict=True):
+        left = inside(subject, x, y) & ~np.any([inside(cutter, x, y) for cutter in cutters], axis=0)
+        assert (left == (rebuilt is not None and inside(rebuilt, x, y))).all()
+        if rebuilt:
+            assert rebuilt.area == pytest.approx(rebuilt.common_area(rebuilt))
+            assert all(len(set(ring)) == len(ring) - 1 for ring in rebuilt.rings)
+            assert not any(cross(*e, *f) for e, f in combinations(rebuilt.edges, 2))
+
+
+def test_a_long_outline_is_rebuilt_quickly():
+    outline, started = star(0, 0, 900, 4000, dent=0.99), time.thread_time()
+    (rebuilt,) = rebuild([[outline, box(-10, -10, 10, 10)]])
+    assert time.thread_time() - started < 1
+    assert list(map(len, rebuilt.rings)) == [4001, 5] and rebuilt.area == pytest.approx(outline.area - 400)
+
+
+def test_valid_shapes_with_holes_and_members_need_no_rebuilding():
+    shell, small = ring(0, 0, 10, 10), ring(2, 2, 4, 4)
+    faulty = [[[shell, ring(12, 2, 14, 4)]], [[shell], [small]], [[shell, ring(0, 2, 4, 4)]], [[shell, ring(1, 1, 8, 8), small]]]
+    shapes = [COURTYARD, TWO_PIECES, U_SHAPE, *map(Shape, faulty), polygon((0, 0), (2, 2), (2, 0), (0, 2))]
+    assert call(overlay.is_plainly_valid, [(shape,) for shape in shapes]) == [True] * 3 + [False] * 5
 
 
 def test_spans_within_a_distance():
