@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from fallreach.functions.batches import Edges, Shapes, numbers, run_starts
 from fallreach.functions.binary import fixed_width, from_sizes, gathered, joined
@@ -83,16 +85,17 @@ def _drawing(shapes: Shapes, closed: bool) -> pa.Array:
     return gathered(_varints(words), edges.row[np.nonzero(used)[0]], shapes.size)
 
 
-def encode_layer(name: str, key: str, features: pa.Table) -> tuple[bytes, int]:
+def encode_features(features: pa.Table, first_value: int) -> tuple[bytes, int]:
     """Encode rows of `id`, `value` and `geom` in tile coordinates; also count the drawn ones.
 
-    `value` becomes the property `key`. Layers with different names concatenate into one tile.
+    The bytes are a part of a layer's body. They end with the part's distinct values, which are numbered
+    from `first_value`, so the parts of a layer can be encoded apart and concatenated.
     """
     shapes = Shapes(features["geom"].combine_chunks())
     closed = bool(shapes.is_polygon().any())
     drawing = _drawing(shapes, closed)
     values = features["value"].combine_chunks().dictionary_encode()
-    tags = joined(b"\0", _varints(numbers(values.indices.fill_null(0))))
+    tags = joined(b"\0", _varints(numbers(values.indices.fill_null(0)) + first_value))
     encoded = joined(
         _number_field(_FEATURE_ID, features["id"].to_numpy()),
         _bytes_field(_FEATURE_TAGS, pc.if_else(values.is_valid(), tags, b"")),
@@ -100,13 +103,17 @@ def encode_layer(name: str, key: str, features: pa.Table) -> tuple[bytes, int]:
         _bytes_field(_FEATURE_GEOMETRY, drawing),
     ).filter(numbers(pc.binary_length(drawing)) > 0)
     doubles = fixed_width(numbers(values.dictionary).astype("<f8"))
-    fields = [
-        _number_field(_LAYER_VERSION, [2]),
-        _bytes_field(_LAYER_NAME, pa.array([name.encode()])),
-        _bytes_field(_LAYER_FEATURE, encoded),
-        _bytes_field(_LAYER_KEY, pa.array([key.encode()])),
-        _bytes_field(_LAYER_VALUE, joined(bytes([_VALUE_DOUBLE << 3 | 1]), doubles)),
-        _number_field(_LAYER_EXTENT, [EXTENT]),
-    ]
-    layer = b"".join(pa.concat_arrays(fields).to_pylist())
-    return _bytes_field(_TILE_LAYER, pa.array([layer]))[0].as_py(), len(encoded)
+    listed = _bytes_field(_LAYER_VALUE, joined(bytes([_VALUE_DOUBLE << 3 | 1]), doubles))
+    return b"".join(pa.concat_arrays([_bytes_field(_LAYER_FEATURE, encoded), listed]).to_pylist()), len(encoded)
+
+
+@F.arrow_udf(BinaryType())
+def layer_head(name: pa.Array, key: pa.Array, body_bytes: pa.Array) -> pa.Array:
+    """What precedes the body of a layer whose values are the property `key`. Layers concatenate into a tile."""
+    fields = joined(
+        _number_field(_LAYER_VERSION, np.full(len(name), 2)),
+        _bytes_field(_LAYER_NAME, name.cast(pa.binary())),
+        _bytes_field(_LAYER_KEY, key.cast(pa.binary())),
+        _number_field(_LAYER_EXTENT, np.full(len(name), EXTENT)),
+    )
+    return joined(bytes([_TILE_LAYER << 3 | 2]), _varints(numbers(pc.binary_length(fields)) + numbers(body_bytes)), fields)

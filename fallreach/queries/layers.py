@@ -56,16 +56,15 @@ def layer_write_modes(spark: SparkSession, folder: str) -> DataFrame:
             outcome = "skipped" if target.write(buildings, mode) is None else "written"
         except LayerExistsError:
             outcome = "refused"
-        steps.append(
-            target.read().agg(
-                F.lit(number).alias("step_no"),
-                F.lit(mode).alias("mode"),
-                F.lit(outcome).alias("outcome"),
-                F.expr("count(*) AS row_count"),
-                F.expr("count(DISTINCT id) AS distinct_ids"),
-                F.coalesce(F.sum(G.vertex_count()), F.lit(0)).alias("vertex_count"),
-            )
+        described = target.read().agg(
+            F.lit(number).alias("step_no"),
+            F.lit(mode).alias("mode"),
+            F.lit(outcome).alias("outcome"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT id) AS distinct_ids"),
+            F.coalesce(F.sum(G.vertex_count()), F.lit(0)).alias("vertex_count"),
         )
+        steps.append(checkpoint(described))
     return reduce(DataFrame.union, steps)
 
 
@@ -156,7 +155,8 @@ def export_road_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     exposed = Exposure.of(tables).profile.where("exposure IS NOT NULL")
-    published = geojson.write_road_features(exposed, fresh_folder(spark, "road-geojson"))
+    published = fresh_folder(spark, "road-geojson")
+    geojson.write_road_features(exposed, published)
     ends = {
         f"{end}_{name}": vertex[axis]
         for end, vertex in (("start", G.first_vertex()), ("end", G.last_vertex()))

@@ -1,7 +1,8 @@
 """Append layers to a relational database over JDBC, and read them back.
 
 Shapes are stored as well-known text beside their coordinate system, and lists as JSON text, so no
-spatial or array support is needed. The database's JDBC jar must be on Spark's class path.
+spatial or array support is needed. A PostGIS database gets true geometry and array columns instead.
+The database's JDBC jar must be on Spark's class path.
 """
 
 import logging
@@ -13,16 +14,18 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallreach.functions.well_known import from_wkt, to_wkt
+from fallreach.functions.geometry import POINT, has_geometry
+from fallreach.functions.well_known import from_wkb, from_wkt, to_wkt
 from fallreach.operators.ids import assign_ids
 from fallreach.session import checkpoint, fresh_folder, is_local
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.fallreach.jdbcUrl"
+POSTGIS_SETTING = "spark.fallreach.jdbcPostgis"
 BATCH_SIZE = 5000
 WRITE_ATTEMPTS = 3
 
@@ -39,12 +42,13 @@ _COLUMN_TYPES = {
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC url with its connection properties, and how many connections it may be given."""
+    """A JDBC url with its connection properties, how many connections it may be given, and its kind."""
 
     spark: SparkSession
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    postgis: bool = False
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -58,14 +62,11 @@ class Database:
         finally:
             connection.close()
 
-    def create_if_absent(self, table: str, columns: list[tuple[str, str]]) -> None:
-        """Create a table with the primary key `id` and columns of the given Spark types."""
-        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        declared = ", ".join(f'"{name}" {_COLUMN_TYPES.get(kind, text)}' for name, kind in columns)
+    def create_if_absent(self, table: str, layer: DataFrame) -> None:
+        """Create a table for a layer, by `table_definition`."""
         with self._connection() as connection:
             if not connection.getMetaData().getTables(None, connection.getSchema(), table, None).next():
-                statement = f'CREATE TABLE "{table}" ("id" BIGINT PRIMARY KEY, {declared})'
-                connection.createStatement().executeUpdate(statement)
+                connection.createStatement().executeUpdate(table_definition(self, table, layer))
 
     def _number(self, query: str) -> int:
         with self._connection() as connection:
@@ -105,8 +106,8 @@ def embedded_database(spark: SparkSession) -> Database:
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name, or else an embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
-    return Database(spark, url) if url else embedded_database(spark)
+    url, postgis = spark.conf.get(URL_SETTING, None), spark.conf.get(POSTGIS_SETTING, "false") == "true"
+    return Database(spark, url, postgis=postgis) if url else embedded_database(spark)
 
 
 def fresh_table_name(name: str) -> str:
@@ -114,6 +115,43 @@ def fresh_table_name(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:12]}"
 
 
+def _geometry_column(layer: DataFrame) -> str:
+    """The narrowest PostGIS type that later deliveries of such a layer will fit too."""
+    found = layer.where(has_geometry()).select("geom.kind", "geom.srid").distinct().take(2)
+    if len(found) != 1:
+        return "GEOMETRY"
+    return f"GEOMETRY({'Point' if found[0].kind == POINT else 'Geometry'}, {found[0].srid})"
+
+
+def _array_literal(name: str) -> Column:
+    def element(value: Column) -> Column:
+        return F.coalesce(F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"')), F.lit("NULL"))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.col(name).cast("array<string>"), element), ","), F.lit("}"))
+
+
+def database_rows(database: Database, layer: DataFrame) -> DataFrame:
+    """A layer as it is sent, with shapes and lists as text and any `id` renamed to `source_id`."""
+    lists = [name for name, kind in layer.dtypes if kind.startswith("array")]
+    if database.postgis:
+        labelled = F.concat(F.format_string("SRID=%d;", "geom.srid"), to_wkt())
+        encoded = {name: _array_literal(name) for name in lists} | {"geom": labelled}
+    else:
+        encoded = {name: F.to_json(name) for name in lists} | {"geom": to_wkt(), "srid": F.col("geom.srid")}
+    return layer.withColumnRenamed("id", "source_id").withColumns(encoded)
+
+
+def table_definition(database: Database, table: str, layer: DataFrame) -> str:
+    """The statement that creates a table for a layer's `database_rows`, with the primary key `id`."""
+    text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
+    types = {name: _COLUMN_TYPES.get(kind, text) for name, kind in database_rows(database, layer).dtypes}
+    if database.postgis:
+        types |= {name: "TEXT[]" for name, kind in layer.dtypes if kind.startswith("array")}
+        types["geom"] = _geometry_column(layer)
+    declared = ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+    return f'CREATE TABLE "{table}" ("id" BIGINT PRIMARY KEY, {declared})'
+
+
 def write_layer_jdbc(
     layer: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE
 ) -> int:
@@ -123,14 +161,13 @@ def write_layer_jdbc(
     runs into the primary key, so a failed write is repeated for the rows that are still missing.
     If it keeps failing, the job fails.
     """
-    lists = {name: F.to_json(name) for name, kind in layer.dtypes if kind.startswith("array")}
-    rows = layer.withColumnRenamed("id", "source_id").withColumns(
-        {**lists, "geom": to_wkt(), "srid": F.col("geom.srid")}
-    )
-    database.create_if_absent(table, rows.dtypes)
+    database.create_if_absent(table, layer)
     last_id = database.last_id(table)
-    rows = missing = assign_ids(rows, start=last_id + 1)
+    rows = missing = assign_ids(database_rows(database, layer), start=last_id + 1)
     options = {"batchsize": batch_size, "numPartitions": database.connections}
+    if database.postgis:
+        # Lets the server read text as the type of its column.
+        options["stringtype"] = "unspecified"
     for attempt in range(1, WRITE_ATTEMPTS + 1):
         try:
             missing.write.options(**options).jdbc(database.url, f'"{table}"', "append", database.properties)
@@ -147,5 +184,7 @@ def write_layer_jdbc(
 
 def read_layer_jdbc(database: Database, table: str, lists: Sequence[str] = ()) -> DataFrame:
     """Read a layer that `write_layer_jdbc` stored; `lists` names its columns of text lists."""
+    if database.postgis:
+        return database.read(table).withColumn("geom", F.unhex("geom")).withColumn("geom", from_wkb("geom"))
     decoded = {name: F.from_json(name, "array<string>") for name in lists}
     return database.read(table).withColumns({**decoded, "geom": from_wkt("geom", "srid")}).drop("srid")

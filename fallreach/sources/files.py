@@ -1,9 +1,10 @@
-"""List files on whatever file system Spark reads: local, HDFS or an object store."""
+"""List and publish files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -20,10 +21,16 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted full paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether what exists at `path` is a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
 def total_bytes(spark: SparkSession, pattern: str) -> int:
@@ -45,3 +52,25 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 def uri(spark: SparkSession, path: str) -> str:
     """A full path in the form in which Spark reports a row's source file."""
     return _hadoop_path(spark, path).toUri().toString()
+
+
+def publish_lines(lines: DataFrame, folder: str, name: str) -> None:
+    """Write a column of text as files in `folder`, named by the pattern `name` with a number for its `{}`.
+
+    The files are finished out of sight and then replace those of an earlier call one by one, each at
+    once. If the earlier ones were more, the rest become empty. Nothing else in the folder is touched.
+    """
+    spark, staging = lines.sparkSession, f"{folder}/_staging-{uuid.uuid4().hex}"
+    lines.write.text(staging)
+    file_system, staged = _resolve(spark, staging)
+    parts = data_files(spark, staging)
+    while exists(spark, f"{folder}/{name.format(len(parts))}"):
+        parts.append(f"{staging}/{len(parts)}")
+        file_system.create(_hadoop_path(spark, parts[-1])).close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    for number, part in enumerate(parts):
+        context.rename(_hadoop_path(spark, part), _hadoop_path(spark, f"{folder}/{name.format(number)}"), replacing)
+    file_system.delete(staged, True)

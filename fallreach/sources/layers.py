@@ -3,12 +3,15 @@
 Every write goes to a new numbered subfolder and counts only once Spark has marked it complete.
 The layer is its last complete `base` folder plus the `more` folders after it. So a write that
 fails leaves the earlier layer readable, a job may replace the layer that it is reading, and
-nothing is ever deleted. One job at a time may write to a layer.
+nothing is ever deleted. Parquet files that another tool has left at the path count as the first
+base. One job at a time may write to a layer.
 """
 
 import logging
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +27,10 @@ log = logging.getLogger(__name__)
 WRITE_MODES = ("create", "create_if_absent", "append", "replace")
 
 # A write's folder is named NUMBER-KIND-TOKEN or NUMBER-KIND-TOKEN-LABEL.
-_COMPLETE_WRITES = "[0-9]*-{base,more}-*/_SUCCESS"
+_WRITE_NAME = re.compile(r"(\d+)-(base|more)-\w+-?(.*)")
+
+# What a source begins with if it names a table or view of the catalog rather than a path.
+TABLE_PREFIX = "table:"
 
 
 class LayerExistsError(FileExistsError):
@@ -41,28 +47,45 @@ class _Write(NamedTuple):
 class Layer:
     """The layer stored at `path`."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
         self._schema = None
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.matching(self.spark, f"{files.literal(self.path)}/{_COMPLETE_WRITES}"):
-            name = marker.split("/")[-2]
-            number, kind, _, *label = name.split("-", 3)
-            writes.append(_Write(int(number), kind == "base", "".join(label), f"{self.path}/{name}"))
-        return sorted(writes)
+    def _listing(self) -> tuple[list[_Write], list[str]]:
+        """The writes that were begun, the latest first, and the paths of any other data."""
+        begun, foreign = [], []
+        for path in files.data_files(self.spark, self.path):
+            if parts := _WRITE_NAME.fullmatch(name := path.rpartition("/")[2]):
+                begun.append(_Write(int(parts[1]), parts[2] == "base", parts[3], f"{self.path}/{name}"))
+            else:
+                foreign.append(path)
+        return sorted(begun, reverse=True), foreign
+
+    def _writes(self, label: str | None = None) -> Iterator[_Write]:
+        """The complete writes, the latest first. A folder is looked into only when its turn comes."""
+        begun, foreign = self._listing()
+        for write in begun:
+            if label in (None, write.label) and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
+                yield write
+        if foreign and label is None:
+            yield _Write(0, True, "", self.path)
 
     def _current(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((write.number for write in writes if write.is_base), default=0)
-        return [write for write in writes if write.number >= start]
+        current = []
+        for write in self._writes():
+            current.append(write)
+            if write.is_base:
+                break
+        return current[::-1]
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
-        return bool(self._writes())
+        return any(self._writes())
+
+    def revision(self) -> int:
+        """A number that rises with every completed write."""
+        return next((write.number for write in self._writes()), 0)
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
@@ -82,10 +105,24 @@ class Layer:
         folders = folders or self.folders()
         if not folders:
             raise FileNotFoundError(f"no layer is stored at {self.path}")
-        paths = [files.literal(folder) for folder in folders]
-        rows = self.spark.read.load(paths, self._format, self._schema)
-        self._schema = rows.schema
-        return rows
+        parts = []
+        if self.path in folders:
+            foreign = map(files.literal, self._listing()[1])
+            inside = {"basePath": self.path} if files.is_folder(self.spark, self.path) else {}
+            parts.append(self.spark.read.options(**inside).parquet(*foreign))
+        if own := [files.literal(folder) for folder in folders if folder != self.path]:
+            parts.append(self.spark.read.load(own, "parquet", self._schema))
+            self._schema = parts[-1].schema
+        return reduce(DataFrame.unionByName, parts)
+
+    def publish(self, view: str) -> None:
+        """Point a view of the catalog at the layer as it is now, so that SQL users can read it by name."""
+        folders = self.folders()
+        if self.path in folders or not folders:
+            raise ValueError(f"replace the layer at {self.path} before publishing it")
+        names = ",".join(files.literal(folder.rpartition("/")[2]) for folder in folders)
+        pattern = f"{files.literal(self.path)}/{{{names}}}".replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{pattern}`")
 
     def write(
         self, rows: DataFrame, mode: str = "create", label: str = "", partition_by: Sequence[str] = ()
@@ -99,24 +136,22 @@ class Layer:
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-        writes = self._writes()
-        if writes and mode == "create":
+        last = next(self._writes(), None)
+        if last and mode == "create":
             raise LayerExistsError(f"a layer is already stored at {self.path}")
-        if writes and mode == "create_if_absent":
-            return None
-        if label and any(write.label == label for write in writes):
+        if last and mode == "create_if_absent" or label and any(self._writes(label)):
             return None
-        appending = bool(writes) and mode == "append"
-        if appending and sorted(rows.dtypes) != sorted(self.read([writes[-1].folder]).dtypes):
+        appending = bool(last) and mode == "append"
+        if appending and sorted(rows.dtypes) != sorted(self.read([last.folder]).dtypes):
             raise ValueError(f"the columns differ from those of the layer at {self.path}")
 
-        number = writes[-1].number + 1 if writes else 1
+        number = last.number + 1 if last else 1
         parts = (f"{number:06d}", "more" if appending else "base", uuid.uuid4().hex[:8], label)
         counter = Observation()
         (
             rows.observe(counter, F.expr("count(*) AS rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{'-'.join(filter(None, parts))}", self._format, partitionBy=list(partition_by) or None)
+            .parquet(f"{self.path}/{'-'.join(filter(None, parts))}", partitionBy=list(partition_by) or None)
         )
         self._schema = rows.schema
         written = counter.get["rows"]
@@ -129,14 +164,18 @@ class Layer:
         return self.read()
 
 
-def fresh_layer(spark: SparkSession, name: str, file_format: str = "parquet") -> Layer:
+def fresh_layer(spark: SparkSession, name: str) -> Layer:
     """A layer at an unused path in the shared folder."""
-    return Layer(spark, fresh_folder(spark, name), file_format)
+    return Layer(spark, fresh_folder(spark, name))
 
 
-def write_layer(rows: DataFrame, target: str, mode: str = "create") -> int | None:
-    """Store `rows` at `target`; see `Layer.write`."""
-    return Layer(rows.sparkSession, target).write(rows, mode)
+def write_layer(rows: DataFrame, target: str, mode: str = "create", view: str | None = None) -> int | None:
+    """Store `rows` at `target`, and publish the layer under the name `view` if given; see `Layer.write`."""
+    layer = Layer(rows.sparkSession, target)
+    written = layer.write(rows, mode)
+    if view:
+        layer.publish(view)
+    return written
 
 
 def read_layer(
@@ -146,13 +185,15 @@ def read_layer(
     id_col: str = "id",
     srid: int | None = None,
 ) -> DataFrame:
-    """Read a stored layer or plain Parquet files, naming the key `id` and the shape `geom`.
+    """Read a stored layer, plain Parquet files or `table:NAME`, naming the key `id` and the shape `geom`.
 
     `srid`, if given, overrides the stored coordinate system label. It is required if the shapes are
     stored as well-known text or binary, as in GeoParquet files and database exports.
     """
-    layer = Layer(spark, source)
-    rows = layer.read() if layer.exists() else spark.read.parquet(source)
+    if source.startswith(TABLE_PREFIX):
+        rows = spark.table(source.removeprefix(TABLE_PREFIX))
+    else:
+        rows = layer.read() if (layer := Layer(spark, source)).exists() else spark.read.parquet(source)
     rows = rows.withColumnsRenamed({geom_col: "geom", id_col: "id"})
     decode = {"string": from_wkt, "binary": from_wkb}.get(dict(rows.dtypes).get("geom"))
     if decode is None:

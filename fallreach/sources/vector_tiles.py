@@ -6,12 +6,12 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.functions.tile_encoding import BUFFER, EXTENT, encode_layer
-from fallreach.operators.skew import join_lookup
+from fallreach.functions.tile_encoding import BUFFER, EXTENT, encode_features, layer_head
+from fallreach.operators.skew import join_lookup, with_group_totals
 from fallreach.session import checkpoint
 
 WORLD_WIDTH = 2 * math.pi * G.EARTH_RADIUS
@@ -23,7 +23,7 @@ FEATURES_PER_PART = 50_000
 VALUE_DECIMALS = 3
 
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
-_SCHEMA = "zoom bigint, tile_x bigint, tile_y bigint, layer string, part bigint, features bigint, data binary"
+_SCHEMA = "zoom bigint, tile_x bigint, tile_y bigint, layer string, key string, part bigint, features bigint, data binary"
 
 
 class TileLayer(NamedTuple):
@@ -41,7 +41,7 @@ def _at_zooms(layer: TileLayer) -> DataFrame:
         F.lit(layer.name).alias("layer"),
         F.lit(layer.value).alias("key"),
         "id",
-        F.round(F.col(layer.value).cast("double"), VALUE_DECIMALS).alias("value"),
+        F.nanvl(F.round(F.col(layer.value).cast("double"), VALUE_DECIMALS), F.lit(None)).alias("value"),
         "geom",
         G.bounds().alias("box"),
         F.expr(f"sequence({layer.min_zoom}, {layer.max_zoom}) AS zooms"),
@@ -77,24 +77,30 @@ def _in_tiles(features: DataFrame) -> DataFrame:
 
 
 def _encode_part(features: pa.Table) -> pa.Table:
-    (tile,) = features.select([*_TILE, "part"]).slice(0, 1).to_pylist()
-    name = f"{tile['layer']}_{tile['part']}" if tile["part"] else tile["layer"]
-    data, drawn = encode_layer(name, features["key"][0].as_py(), features.sort_by("id"))
+    (tile,) = features.select([*_TILE, "key", "part"]).slice(0, 1).to_pylist()
+    data, drawn = encode_features(features.sort_by("id"), features["first_value"][0].as_py() or 0)
     return pa.Table.from_pylist([tile | {"features": drawn, "data": data}])
 
 
+def _in_parts(placed: DataFrame, features_per_part: int) -> DataFrame:
+    """Give each feature its `part`, and in a crowded layer the number of that part's `first_value`."""
+    sizes = placed.groupBy(_TILE).agg(F.expr(f"ceil(count(*) / {features_per_part}) AS parts"))
+    dealt = join_lookup(placed, sizes.where("parts > 1"), _TILE, "left")
+    dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))"))
+    values = dealt.where("parts > 1").groupBy(*_TILE, "part").agg(F.expr("count(DISTINCT value) AS own"))
+    earlier = F.sum("own").over(Window.partitionBy(_TILE).orderBy("part")) - F.col("own")
+    return join_lookup(dealt, values.select(*_TILE, "part", earlier.alias("first_value")), [*_TILE, "part"], "left")
+
+
 def vector_tiles(layers: Sequence[TileLayer], features_per_part: int = FEATURES_PER_PART) -> DataFrame:
     """One row per tile, layer and part, with its number of `features` and its encoded `data`.
 
-    A tile file is the concatenation of the `data` of its rows. Parts after the first are named
-    `LAYER_1`, `LAYER_2` and so on. A shape smaller than a tile's pixel is not drawn at that zoom.
+    A tile file is the `data` of its rows, concatenated in order of layer and part; the parts of a
+    layer are byte ranges of that one layer. A shape smaller than a pixel is not drawn at that zoom.
     """
     placed = _in_tiles(checkpoint(reduce(DataFrame.union, map(_at_zooms, layers))))
-    parts = placed.groupBy(_TILE).agg(F.expr(f"ceil(count(*) / {features_per_part}) AS parts"))
-    return (
-        join_lookup(placed, parts.where("parts > 1"), _TILE, "left")
-        .withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))"))
-        .groupBy(*_TILE, "part")
-        .applyInArrow(_encode_part, _SCHEMA)
-        .where("features > 0")
-    )
+    bodies = checkpoint(_in_parts(placed, features_per_part).groupBy(*_TILE, "part").applyInArrow(_encode_part, _SCHEMA))
+    whole = ("min(part) AS first_part", "sum(features) AS drawn", "sum(octet_length(data)) AS body_bytes")
+    headed = F.when(F.expr("part = first_part"), F.concat(layer_head("layer", "key", "body_bytes"), "data"))
+    parts = with_group_totals(bodies, _TILE, *map(F.expr, whole)).where("drawn > 0")
+    return parts.select(*_TILE, "part", "features", F.coalesce(headed, "data").alias("data"))

@@ -127,6 +127,8 @@ def test_repair_footprints(run, city):
         assert all(other is line or shape.common_area(other.repaired) < 1e-6 for other in clean.near(shape))
     assert {row.status for row in rows.values()} >= {"kept", "untangled", "trimmed", "duplicate"}
     assert len(clean.rows) > 0.75 * len(usable)
+    for shape in (line.shape for line in usable if rows[line.line_id].status == "duplicate"):
+        assert any(shape.common_area(other.repaired) > 0 for other in clean.near(shape))
 
 
 def test_align_footprint_sources(run, city):

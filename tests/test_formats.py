@@ -3,12 +3,18 @@
 import struct
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from fallreach.functions import well_known
 from fallreach.plans.repair import repair_footprints
 from fallreach.sources.exchange import encode_layer
-from fallreach.sources.geojson import numeric_property, parse_footprints, with_verdicts
+from fallreach.sources.geojson import (
+    numeric_property,
+    parse_footprints,
+    read_road_features,
+    with_verdicts,
+    write_road_features,
+)
 from fallreach.sources.layers import read_layer
 from fallreach.sources.vector_tiles import WORLD_WIDTH, TileLayer, vector_tiles
 from tests.support.formats import read_tile, write_wkb
@@ -51,6 +57,10 @@ LINES["bad_coordinates"] += map(
 )
 LINES["bad_coordinates"] += [feature([SQUARE], "MultiPolygon"), feature([[SQUARE[0], SQUARE[1], SQUARE[0]]])]
 LINES["ok"] += map(with_corner, ([2, 1, 30], [2, 1, None], [2, 1, "high"], [180, -89.9], [2e0, 1e-3]))
+LINES["bad_json"] += [f'{GOOD}],"x":[1', f'{GOOD}], "complete": true}} junk', f'{GOOD}], "items": [{GOOD}']
+LINES["ok"] += [with_corner([2, 1, ["t"]]), with_corner([2, 1, {"f": [True]}])]
+LINES["ok"] += [feature([[SQUARE]], "MultiPolygon").replace('"coordinates"', '"bbox": [1], "bbox": [2], "coordinates"')]
+LINES["bad_coordinates"] += [feature(str([SQUARE])), feature([str(SQUARE)]), with_corner({"x": 2, "y": 1})]
 
 
 def test_verdicts_on_odd_lines(spark):
@@ -68,6 +78,7 @@ def test_only_json_numbers_are_numeric_properties(spark):
 def test_every_kind_of_shape_reads_back_from_plain_files(spark, tmp_path):
     yards = Shape([[ring(0, 0, 9, 9), ring(1, 1, 2, 2)]] * 2)
     shapes = [Shape.line((1e-9, -2e7)), Shape.line((0.1, 0.2), (1 / 3, 4)), yards, None]
+    shapes.append(Shape([[[(0, 0), (1, 1)]], [[(5, 5), (6, 7), (8, 9)]]]).stored() | {"kind": 2})
     layer = frame(spark, "id bigint, geom shape", enumerate(shapes))
     encode_layer(layer).write.parquet(str(tmp_path / "encoded"))
     for form in ("wkt", "wkb"):
@@ -92,6 +103,28 @@ def test_foreign_spellings_of_text_and_binary_are_read(spark):
     assert [list(row.asDict(True).values()) for row in read.collect()] == [[triangle.stored()] * 2, [None] * 2]
 
 
+def test_binary_may_name_its_coordinate_system_but_not_be_cut_short(spark):
+    point = struct.pack(">BIIdd", 0, 0x20000001, 4326, 29.0, 41.0)
+
+    def read(blob):
+        return spark.createDataFrame([(blob,)], "wkb binary").select(well_known.from_wkb("wkb")).collect()
+
+    assert read(point) == [((1, 4326, [[[(29.0, 41.0)]]]),)]
+    with pytest.raises(PythonException, match="cut short"):
+        read(point[:-1])
+
+
+def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
+    (tmp_path / "_notes").write_text("kept")
+    rows = [(n, "Main Street", 1.5, Shape.line((0, 0), (9, n))) for n in range(9)]
+    for wanted, parts in ((rows, 3), (rows[7:], 1)):
+        roads = frame(spark, "id bigint, name string, exposure double, geom shape", wanted)
+        write_road_features(roads.repartition(parts), str(tmp_path))
+    assert sorted(row.road_id for row in read_road_features(spark, str(tmp_path)).collect()) == [7, 8]
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == 2
+    assert [path.read_text() for path in tmp_path.glob("_*")] == ["kept"]
+
+
 def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
     def pixels(shape):
         """From the pixels of the zoom 10 tile south-east of the origin to map units."""
@@ -105,12 +138,12 @@ def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
     areas = [
         (1, 9.5, pixels(yard)), (2, None, pixels(box(4000, 900, 4400, 1000))), (3, 1.0, pixels(box(99, 99, 99.1, 99.1)))
     ]
-    lines = [(2**40 + n, 2.0, pixels(Shape.line((100, 200), (300, 150 + n), (700, 900)))) for n in range(12)]
+    lines = [(2**40 + n, n % 5 / 2, pixels(Shape.line((100, 200), (300, 150 + n), (700, 900)))) for n in range(12)]
     layers = [
         TileLayer(name, frame(spark, columns, rows), "height", 10, 10)
         for name, rows in (("areas", areas), ("lines", lines))
     ]
-    parts = grouped(vector_tiles(layers, features_per_part=5).collect(), lambda row: (row.tile_x, row.tile_y))
+    parts = grouped(sorted(vector_tiles(layers, features_per_part=5).collect()), lambda row: (row.tile_x, row.tile_y))
     tiles = {tile: read_tile(b"".join(row.data for row in rows)) for tile, rows in parts.items()}
 
     def drawn(tile):
@@ -118,8 +151,9 @@ def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
 
     assert drawn((512, 512)) == [(1, {"height": 9.5}, [90_000, -10_000, 100]), (2, {}, [160 * 100])]
     assert drawn((513, 512)) == [(2, {}, [368 * 100])]
-    assert tiles[512, 512].keys() == {"lines", "lines_1", "lines_2"} and len(tiles) == 2
-    expected = [(2**40 + n, {"height": 2.0}, [[(100, 200), (300, 150 + n), (700, 900)]]) for n in range(12)]
+    assert tiles[512, 512].keys() == {"lines"} and len(tiles) == 2
+    assert [row.part for row in parts[512, 512] if row.layer == "lines"] == [0, 1, 2]
+    expected = [(2**40 + n, {"height": n % 5 / 2}, [[(100, 200), (300, 150 + n), (700, 900)]]) for n in range(12)]
     assert sorted(sum(tiles[512, 512].values(), [])) == expected
 
 
@@ -137,6 +171,9 @@ def test_repair_by_hand(spark):
         (0.5, Shape([[ring(100, 0, 130, 30), ring(110, 10, 120, 20)]]), "kept", 800),
         (0.5, box(140, 0, 144, 40), "kept", 160),
         (0.5, box(132, 18, 152, 22), "trimmed", 64),
+        (0.7, box(200, 0, 210, 10), "kept", 100),
+        (0.8, box(200, 0, 222, 10), "duplicate", None),
+        (0.9, box(212, 0, 222, 10), "kept", 100),
     ]
     footprints = frame(
         spark, "id bigint, confidence double, geom shape", [(n, *case[:2]) for n, case in enumerate(cases)]
