@@ -2,17 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.operators.ranking import latest
 from fallreach.operators.skew import join_lookup
-from fallreach.session import checkpoint
+from fallreach.session import checkpoint, checkpoint_observed
 from fallreach.sources.layers import Layer
 
 # The layer is rewritten in one piece once it has this many sets of changes.
 MOST_CHANGE_SETS = 16
 
+BUCKETS = 1024
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(BUCKETS))
+
+
+def in_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows for writing by a `_bucket` of their keys, so that `rows_with_keys` can skip the others."""
+    return rows.withColumn("_bucket", _bucket(keys)).hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, stored `in_buckets`, that have any of the `keys`. The scan is given the buckets to look for."""
+    wanted, seen = checkpoint_observed(keys.distinct(), buckets=F.collect_set(_bucket(keys.columns)))
+    narrowed = stored.where(f"_bucket IN ({', '.join(map(str, [-1, *seen['buckets']]))})")
+    return join_lookup(narrowed, wanted, keys.columns).drop("_bucket")
+
 
 def in_periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Divide a stored feed into deliveries for equal, consecutive periods; undated rows come first."""
@@ -39,26 +57,51 @@ class KeyedLayer:
         folders = self.layer.folders()
         stored = self.layer.read(folders[:1])
         if len(folders) == 1:
-            return stored
+            return stored.drop("_bucket")
         changes = self.layer.read(folders[1:])
         unchanged = stored.join(changes.select(self._keys), self._keys, "anti")
-        return latest(changes, self._keys, self._version).unionByName(unchanged)
+        return latest(changes, self._keys, self._version).unionByName(unchanged).drop("_bucket")
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of some others. A few keys read little and shuffle less."""
+        return latest(rows_with_keys(self.layer.read(), rows.select(self._keys)), self._keys, self._version)
 
     def merge(self, rows: DataFrame) -> int:
         """Insert new keys and update outdated ones; return how many rows that changed."""
         winners = latest(rows, self._keys, self._version)
-        return self.put(self._newer_than_stored(checkpoint(winners)) if self.layer.exists() else winners)
+        if self.layer.exists():
+            winners = checkpoint(winners)
+            winners = self.newer(winners, self.look_up(winners))
+        return self.put(winners)
 
-    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        """The stored rows are first narrowed to the given keys, so a small merge shuffles little."""
+    def newer(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The rows that no rival with the same keys equals or beats."""
         version = F.expr(f"struct({', '.join(self._version)})")
-        rivals = join_lookup(self.layer.read(), rows.select(self._keys), self._keys)
         rivals = rivals.select(F.struct(*self._keys).alias("_key"), version.alias("_version"))
         return rows.join(rivals, (F.struct(*self._keys) == F.col("_key")) & (version <= F.col("_version")), "anti")
 
     def put(self, rows: DataFrame, label: str = "") -> int:
         """Store rows, one per key, that are known to be newer than the stored ones."""
-        written = self.layer.write(rows, "append", label) or 0
+        written = self.layer.write(in_buckets(rows, self._keys), "append", label) or 0
         if len(self.layer.folders()) > MOST_CHANGE_SETS:
-            self.layer.write(self.read(), "replace")
+            self.layer.write(in_buckets(self.read(), self._keys), "replace")
         return written
+
+
+class RevisedLayer:
+    """A keyed layer in which the row that was stored last counts."""
+
+    def __init__(self, layer: Layer, keys: Sequence[str]):
+        self.layer, self._rows = layer, KeyedLayer(layer, keys, ["_revision"])
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows.read().drop("_revision")
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of some others."""
+        return self._rows.look_up(rows).drop("_revision")
+
+    def put(self, rows: DataFrame, label: str = "") -> int:
+        """Store rows, one per key, in place of those with the same keys."""
+        return self._rows.put(rows.withColumn("_revision", F.lit(self.layer.revision()).cast("bigint")), label)

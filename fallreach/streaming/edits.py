@@ -7,12 +7,11 @@ from fallreach.functions.geometry import WEB_MERCATOR
 from fallreach.functions.values import is_positive_height, rounded, valid_height
 from fallreach.operators.ranking import latest, scan_in_order
 from fallreach.operators.shapes import set_crs, with_centroid
-from fallreach.operators.skew import join_lookup
 from fallreach.plans.edits import EDIT_ORDER, edit_events, snapshot_events
 from fallreach.plans.exposure import StreetMatcher, exposure_ratio
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones, zone_index
 from fallreach.session import checkpoint
-from fallreach.sources.keyed_layers import KeyedLayer
+from fallreach.sources.keyed_layers import KeyedLayer, RevisedLayer, in_buckets, rows_with_keys
 from fallreach.streaming.jobs import StreamJob, first_sightings
 
 ALERT_RATIO = 5.0
@@ -47,8 +46,9 @@ class ExposureAlerts(StreamJob):
 class ZoneBuildingStock(StreamJob):
     """Keep each neighbourhood's building count and mean height current.
 
-    Only edited buildings are located again. The totals are summed afresh from each building's
-    stored zones and height rather than adjusted, so no rounding error builds up.
+    Only edited buildings are located again, and only the totals of the zones that they leave or enter
+    are adjusted. Heights are summed as decimals, apart for each `magnitude` of 65,536, so no rounding
+    error builds up and no wild height overflows.
     """
 
     table = "building_edits"
@@ -56,7 +56,7 @@ class ZoneBuildingStock(StreamJob):
     def __init__(self, zones: DataFrame, buildings: DataFrame, folder: str):
         super().__init__(zones.sparkSession, folder)
         self._stock = KeyedLayer(self.layer("stock"), ["id"], EDIT_ORDER)
-        self._totals = self.layer("totals")
+        self.totals = RevisedLayer(self.layer("totals"), ["fid", "magnitude"])
         self._buildings, self._index = buildings, zone_index(zones, NEIGHBOURHOOD)
         self._neighbourhoods = select_zones(zones, admin_level=NEIGHBOURHOOD).select("fid")
 
@@ -69,35 +69,56 @@ class ZoneBuildingStock(StreamJob):
         every = centred.unionByName(located, allowMissingColumns=True)
         return every.groupBy(state).agg(F.expr("collect_list(fid) AS fids"))
 
+    def _adjust(self, entering: DataFrame, leaving: DataFrame, label: str) -> None:
+        """Store new states. The totals go first, while the states that leave can still be looked up."""
+        moves = entering.selectExpr("fids", "height", "1 AS sign").union(leaving.selectExpr("fids", "height", "-1"))
+        magnitude = "int(log(65536, greatest(height, 1))) AS magnitude"
+        parts = moves.selectExpr("explode(fids) AS fid", magnitude, "sign", "height").selectExpr(
+            "fid",
+            "magnitude",
+            "sign AS buildings",
+            "if(height IS NULL, 0, sign) AS measured",
+            "cast(sign * height * pow(65536, -magnitude) AS decimal(38, 18)) AS heights",
+        )
+        sums = [F.sum(name).alias(name) for name in parts.columns[2:]]
+        changes = checkpoint(parts.groupBy("fid", "magnitude").agg(*sums))
+        if self.totals.layer.exists():
+            changes = changes.unionByName(self.totals.look_up(changes)).groupBy("fid", "magnitude").agg(*sums)
+        self.totals.put(changes, label)
+        self._stock.put(entering, label)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         if not self._stock.layer.exists():
-            self._stock.put(self._placed(snapshot_events(self._buildings)))
+            snapshot = checkpoint(self._placed(snapshot_events(self._buildings)))
+            self._adjust(snapshot, snapshot.limit(0), "snapshot")
         return edit_events(feed)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._stock.merge(self._placed(latest(batch, ["id"], EDIT_ORDER)))
-        members = self._stock.read().selectExpr("explode(fids) AS fid", "id", "height")
-        totals = self._neighbourhoods.unionByName(members, allowMissingColumns=True).groupBy("fid").agg(
-            F.expr("count(id) AS num_buildings"), F.expr("avg(height) AS avg_height")
-        )
-        self._totals.write(totals, "replace", str(number))
+        edited = checkpoint(self._placed(latest(batch, ["id"], EDIT_ORDER)))
+        before = checkpoint(self._stock.look_up(edited))
+        entering = self._stock.newer(edited, before)
+        self._adjust(entering, before.join(entering, "id", "semi"), str(number))
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        totals = self._neighbourhoods.unionByName(self.totals.read().where("buildings > 0"), allowMissingColumns=True)
+        return totals.groupBy("fid").agg(
+            F.expr("coalesce(sum(buildings), 0) AS num_buildings"),
+            F.expr("try_divide(sum(heights * pow(65536, magnitude)), sum(measured)) AS avg_height"),
+        )
 
 
 class HeightJumps(StreamJob):
     """Keep a list of the edits that at least double or halve a building's previous height.
 
-    A late edit can fall between any two earlier ones, so all readings are stored, and the buildings
-    that a batch touches are judged again from theirs.
+    A late edit can fall between any two earlier ones, so all readings are stored, in buckets by building.
+    A batch stores verdicts only on its own readings and on those that now follow one of them.
     """
 
     table = "building_edits"
 
     def __init__(self, buildings: DataFrame, folder: str, factor: float = JUMP_FACTOR):
         super().__init__(buildings.sparkSession, folder)
-        self._readings, self._suspects = self.layer("readings"), self.layer("suspects")
+        self._readings, self.verdicts = self.layer("readings"), RevisedLayer(self.layer("verdicts"), ["edit_id"])
         self._first_readings = buildings.where(is_positive_height()).selectExpr("id AS building_id", "height")
         self._is_jump = f"height >= {factor}D * previous_height OR {factor}D * height <= previous_height"
 
@@ -106,21 +127,18 @@ class HeightJumps(StreamJob):
         return first_sightings(readings.select("building_id", *EDIT_ORDER, "editor_id", "height"), "edit_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = checkpoint(batch)
-        self._readings.write(new, "append", str(number))
-        touched = new.select("building_id").distinct()
-        readings = self._readings.read().unionByName(self._first_readings, allowMissingColumns=True)
+        new = checkpoint(batch).withColumn("batch", F.lit(number).cast("bigint"))
+        arrived = new if number else new.unionByName(self._first_readings, allowMissingColumns=True)
+        self._readings.write(in_buckets(arrived, ["building_id"]), "append", str(number))
         compared = scan_in_order(
-            checkpoint(join_lookup(readings, touched, ["building_id"])),
+            checkpoint(rows_with_keys(self._readings.read(), new.select("building_id"))),
             ["building_id"],
             EDIT_ORDER,
-            previous={"previous_height": F.col("height")},
-        )
-        columns = ("edit_id", "building_id", "editor_id", "previous_height", "height")
-        suspects = compared.where(self._is_jump).select(*columns)
-        if self._suspects.exists():
-            suspects = suspects.unionByName(join_lookup(self._suspects.read(), touched, ["building_id"], "anti"))
-        self._suspects.write(suspects, "replace", str(number))
+            previous={"previous_height": F.col("height"), "previous_batch": F.col("batch")},
+        ).withColumn("suspect", F.expr(self._is_jump))
+        changed = compared.where(f"if(batch = {number}, suspect, previous_batch = {number})")
+        columns = ("edit_id", "building_id", "editor_id", "previous_height", "height", "suspect")
+        self.verdicts.put(changed.select(*columns), str(number))
 
     def result(self) -> DataFrame:
-        return self._suspects.read()
+        return self.verdicts.read().where("suspect").drop("suspect")

@@ -3,11 +3,12 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fallreach.sources import files
 from fallreach.sources.layers import Layer
@@ -22,6 +23,31 @@ ARRIVAL_ORDER = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A repeat may come at any time, so state is never dropped. It is kept on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change some of the session's settings for a while. A query keeps those that it starts with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def first_sightings(feed: DataFrame, *keys: str) -> DataFrame:
     """Keep only the first row of a stream with each value of `keys`, however late its repeats come.
@@ -47,7 +73,6 @@ class StreamJob(ABC):
     """
 
     table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -79,14 +104,12 @@ class StreamJob(ABC):
         A job keeps the `state_partitions` of its first start, by default the session's number of
         shuffle partitions.
         """
-        writer = self.transform(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        return self._launch(self.transform(feed).writeStream.foreachBatch(self.store), "progress", state_partitions, trigger)
+
+    def _launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None, trigger: dict) -> StreamingQuery:
         writer = writer.trigger(**trigger) if trigger else writer
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, state_partitions or usual)
-        try:
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
+        with _configured(self.spark, _STATE_SETTINGS | ({_PARTITIONS: state_partitions} if state_partitions else {})):
+            return writer.start(checkpointLocation=f"{self.folder}/{name}")
 
     def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

@@ -4,16 +4,25 @@ Each row is turned into facts such as "this editor was active in this district o
 state store drops the facts that it has seen, and the new ones are counted. The state is keyed by
 fact, not by zone, so a busy zone is spread over all partitions. There is no watermark, because a
 repeat or a late row counts the same however long after it comes.
+
+Rows are located by a query of its own, inside each batch, because only a batch can be measured and
+have its crowded cells salted. The counting query follows the facts that the first one stores.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from abc import abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fallreach.functions.geometry import LON_LAT
+from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.shapes import centroids
 from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, zone_index
 from fallreach.session import checkpoint
-from fallreach.sources.keyed_layers import KeyedLayer
+from fallreach.sources import files
+from fallreach.sources.keyed_layers import RevisedLayer
 from fallreach.sources.places import identified_places
 from fallreach.streaming.jobs import StreamJob, first_sightings
 
@@ -21,62 +30,99 @@ from fallreach.streaming.jobs import StreamJob, first_sightings
 LATE_AFTER_HOURS = 24
 
 
+class ChainedQueries(NamedTuple):
+    """The two running queries of a job, which are waited for and stopped as one."""
+
+    locating: StreamingQuery
+    counting: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until both have ended. If either fails, the other is stopped."""
+        try:
+            while not all([query.awaitTermination(1) for query in self]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
+
 class _ZoneCounts(StreamJob):
-    """Stores the rows of a streaming aggregate that each batch changes."""
+    """Keeps `totals` over the distinct facts with the same `keys`, storing the rows that each batch changes."""
 
-    output_mode = "update"
-    keys: tuple[str, ...]
+    admin_level: int
+    srid = WEB_MERCATOR
+    fact_schema: str
+    keys: Sequence[str]
+    totals: Sequence[str]
 
     def __init__(self, zones: DataFrame, folder: str):
         super().__init__(zones.sparkSession, folder)
-        self._zones = zones
-        self._counts = KeyedLayer(self.layer("counts"), self.keys, ["batch"])
+        self._index = zone_index(zones, self.admin_level, srid=self.srid)
+        self._facts, self._counts = self.layer("facts"), RevisedLayer(self.layer("counts"), self.keys)
+
+    @abstractmethod
+    def facts(self, batch: DataFrame) -> DataFrame:
+        """What some rows of the feed say about the zones, as rows of `fact_schema`."""
 
-    def _new_facts(self, located: DataFrame, facts: str) -> GroupedData:
-        """The elements of each row's array of `facts` that are new for its keys, grouped by those."""
-        rows = located.selectExpr(*self.keys, f"inline({facts})")
-        return first_sightings(rows, *rows.columns).groupBy(*self.keys)
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return feed
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._counts.put(checkpoint(batch).withColumn("batch", F.lit(number).cast("bigint")), str(number))
+        self._facts.write(self.facts(batch), "append", str(number))
+
+    def store_counts(self, changed: DataFrame, number: int) -> None:
+        """Store the totals that one batch of facts has changed."""
+        self._counts.put(checkpoint(changed), str(number))
+
+    def start(self, feed: DataFrame, state_partitions: int | None = None, **trigger) -> ChainedQueries:
+        locating = super().start(feed, **trigger)
+        if trigger.get("availableNow"):
+            locating.awaitTermination()
+        # Facts that a failed write has left behind are true as well, and count only once.
+        facts = self.spark.readStream.schema(self.fact_schema).parquet(f"{files.literal(self._facts.path)}/*")
+        counts = first_sightings(facts, *facts.columns).groupBy(*self.keys).agg(*map(F.expr, self.totals))
+        writer = counts.writeStream.outputMode("update").foreachBatch(self.store_counts)
+        return ChainedQueries(locating, self._launch(writer, "counting", state_partitions, trigger))
 
     def result(self) -> DataFrame:
-        return self._counts.read().drop("batch")
+        return self._counts.read()
 
 
 class PlaceZoneCounts(_ZoneCounts):
     """Distinct and closed places per neighbourhood, from a feed of raw place records."""
 
-    table = "places"
-    keys = ("fid",)
+    table, admin_level, srid, keys = "places", NEIGHBOURHOOD, LON_LAT, ("fid",)
+    fact_schema = "fid bigint, fact string, place string, day date"
+    totals = (
+        "count(place) FILTER (WHERE fact = 'seen') AS place_count",
+        "count(place) FILTER (WHERE fact = 'closed') AS closed_count",
+        "max(day) AS last_refreshed",
+    )
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        index = zone_index(self._zones, NEIGHBOURHOOD, srid=LON_LAT)
-        facts = """array(
+    def facts(self, batch: DataFrame) -> DataFrame:
+        facts = """inline(array(
             struct('seen' AS fact, fsq_place_id AS place, date(null) AS day),
             struct('closed' AS fact, if(date_closed IS NULL, null, fsq_place_id) AS place, date(null) AS day),
-            struct('refreshed' AS fact, string(null) AS place, date_refreshed AS day))"""
-        located = index.locate(identified_places(feed), "longitude", "latitude")
-        return self._new_facts(located, facts).agg(
-            F.expr("count(place) FILTER (WHERE fact = 'seen') AS place_count"),
-            F.expr("count(place) FILTER (WHERE fact = 'closed') AS closed_count"),
-            F.expr("max(day) AS last_refreshed"),
-        )
+            struct('refreshed' AS fact, string(null) AS place, date_refreshed AS day)))"""
+        located = self._index.locate(identified_places(batch), "longitude", "latitude")
+        return located.selectExpr("bigint(fid) AS fid", facts)
 
 
 class EditActivity(_ZoneCounts):
     """Edits, edited buildings and editors per district and UTC day; late edits are counted apart."""
 
-    table = "building_edits"
-    keys = ("fid", "edit_day")
+    table, admin_level, keys = "building_edits", DISTRICT, ("fid", "edit_day")
+    fact_schema = "fid bigint, edit_day date, fact string, subject bigint"
+    subjects = {"edits": "edit_id", "building_count": "building_id", "editors": "editor_id"}
+    totals = [f"count_if(fact = '{fact}') AS {fact}" for fact in (*subjects, "late_edits")]
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        subjects = {"edits": "edit_id", "building_count": "building_id", "editors": "editor_id"}
-        timely = ", ".join(f"struct('{fact}' AS fact, {subject} AS subject)" for fact, subject in subjects.items())
+    def facts(self, batch: DataFrame) -> DataFrame:
+        timely = ", ".join(f"struct('{fact}' AS fact, {subject} AS subject)" for fact, subject in self.subjects.items())
         is_late = f"unix_micros(published_at) - unix_micros(edited_at) > {LATE_AFTER_HOURS} * 3600000000"
         facts = F.expr(f"if({is_late}, array(struct('late_edits' AS fact, edit_id AS subject)), array({timely}))")
         utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400)))")
-        edits = centroids(feed, utc_day.alias("edit_day"), facts.alias("facts"))
-        located = zone_index(self._zones, DISTRICT).locate(edits)
-        counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}") for fact in (*subjects, "late_edits"))
-        return self._new_facts(located, "facts").agg(*counts)
+        edits = centroids(batch, utc_day.alias("edit_day"), facts.alias("facts"))
+        return self._index.locate(edits).selectExpr("bigint(fid) AS fid", "edit_day", "inline(facts)")

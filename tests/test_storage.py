@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fallreach import session
 from fallreach.functions.geometry import GEOMETRY
 from fallreach.operators.shapes import points_from_lonlat
-from fallreach.plans import edits, exposure
+from fallreach.plans import conflation, edits, exposure
 from fallreach.plans.city import CityRun
 from fallreach.sources import database, footprints, keyed_layers, places, window_store
-from fallreach.sources.layers import Layer, read_layer, write_layer
+from fallreach.sources.layers import Layer, LayerExistsError, read_layer, write_layer
 from fallreach.sources.tables import Tables
 from tests.support.rows import assert_same, box, frame, plan_of, ring
 from tests.support.town import CITY, feature
@@ -55,6 +55,26 @@ def test_read_layer_settles_names_and_coordinate_system(spark, tmp_path):
         assert read.select("id", "geom.srid").collect() == [(4, 4326)]
 
 
+@pytest.mark.parametrize("partitions", [None, "kind"])
+def test_plain_parquet_files_count_as_an_existing_layer(spark, tmp_path, partitions):
+    old, new = (spark.range(count).withColumn("kind", F.lit("house")) for count in (320, 3))
+    target = str(tmp_path / "plain")
+    old.write.parquet(target, partitionBy=partitions)
+    with pytest.raises(LayerExistsError):
+        write_layer(new, target, "create")
+    steps = {"create_if_absent": (None, 320), "append": (3, 323), "replace": (3, 3)}
+    assert {mode: (write_layer(new, target, mode), read_layer(spark, target).count()) for mode in steps} == steps
+    assert Layer(spark, target).superseded_folders()[-1] == target
+
+
+def test_a_layer_can_be_published_and_read_by_name(spark, tmp_path):
+    counts = []
+    for mode in ("create", "append", "replace"):
+        write_layer(spark.range(4), str(tmp_path), mode, view="published_layer")
+        counts.append(read_layer(spark, "table:published_layer").count())
+    assert counts == [4, 8, 4]
+
+
 def test_merges_commute_repeat_and_compact(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_layers, "MOST_CHANGE_SETS", 2)
     table = keyed_layers.KeyedLayer(Layer(spark, tmp_path), ["key"], ["version"])
@@ -105,6 +125,19 @@ def test_a_database_write_that_breaks_off_is_completed_without_doubles(spark, mo
     assert sorted(row.number for row in target.read("numbers").collect()) == list(range(40))
 
 
+def test_postgis_gets_geometry_and_array_columns(spark):
+    target = database.Database(spark, "jdbc:postgresql://made-up.invalid/maps", postgis=True)
+    rows = [(["a,b", 'say "hi" \\', None], 29.0, 41.5), ([], 1.0, 2.0), (None, 1.0, 2.0)]
+    layer = points_from_lonlat(spark.createDataFrame(rows, "tags array<string>, x double, y double"), "x", "y").drop("y")
+    assert database.table_definition(target, "places", layer) == (
+        'CREATE TABLE "places" ("id" BIGINT PRIMARY KEY, "tags" TEXT[], "x" DOUBLE PRECISION,'
+        ' "geom" GEOMETRY(Point, 4326))'
+    )
+    sent = database.database_rows(target, layer).collect()
+    assert [row.tags for row in sent] == [r'{"a,b","say \"hi\" \\",NULL}', "{}", None]
+    assert sent[0].geom == "SRID=4326;POINT (29.0 41.5)"
+
+
 def test_a_refused_database_write_fails_the_job(spark):
     layer = spark.createDataFrame([(float("nan"), None)], f"height double, geom {GEOMETRY}")
     with pytest.raises(Py4JJavaError):
@@ -182,6 +215,17 @@ def test_a_city_run_continues_after_a_stop_and_never_doubles(tables, city, tmp_p
         CityRun.of(tables, "Ilvaren", str(tmp_path)).run()
 
 
+def test_a_city_run_without_any_broadcast(scaled_out, tables, city, tmp_path):
+    report = CityRun.of(tables, CITY, str(tmp_path)).run().select("fid", "calc", "num_buildings")
+    assert_same(report.collect(), [(row.fid, row.calc, row.buildings) for row in city.merged.report.values()])
+
+
+def test_cutting_out_a_region_shuffles_only_its_outline(tables):
+    plan = plan_of(conflation.extract_region(tables.buildings, tables.zones, CITY))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" not in plan and all("_cell" in line for line in shuffles)
+
+
 def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path):
     stored = edits.StoredProfile(tables.roads, str(tmp_path))
     stored.start_from(tables.buildings)
@@ -191,6 +235,12 @@ def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path
     expected = [(road, *values) for road, values in city.edited.profile.items()]
     assert_same(exposure.profile_values(stored.profile.read()).collect(), expected)
 
+    reaching = stored.points.read().where("size(points) = 2").first().building_id
+    last = {"building_id": F.lit(reaching).cast("bigint"), "edited_at": F.expr("timestamp'2100'"), "edit_type": F.lit("delete")}
+    stored.refresh(late.limit(1).withColumns(last))
+    written = (rows.layer.read(rows.layer.folders()[-1:]).count() for rows in (stored.points, stored.profile))
+    assert list(written) == [1, 2]
+
 
 def test_history_gives_the_layer_at_any_moment(tables, city):
     history = edits.building_history(tables.buildings, tables.edits)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fallreach.queries import streams as jobs
 from fallreach.sources.tables import Tables
@@ -112,3 +113,43 @@ def test_restart_after_a_crash_with_shuffled_arrival(spark, city, tmp_path, job_
     assert_same(job.catch_up(feed).collect(), expected(city), tolerance=1e-4)
     if job_class is FootprintTiles:
         assert job.footprints.read().count() + job.rejected.read().count() == len(city.listed_lines)
+
+
+def test_live_counts_continue_after_a_crash_while_counting(spark, city, tmp_path):
+    class Crashing(PlaceZoneCounts):
+        def store_counts(self, changed, number):
+            super().store_counts(changed, number)
+            raise RuntimeError("made-up crash")
+
+    tables, folder = Tables(spark, str(city.folder)), str(tmp_path / "feed")
+    job = PlaceZoneCounts(tables.zones, str(tmp_path / "job"))
+    tables.places.sample(0.5, 1).write.parquet(folder)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        Crashing(tables.zones, job.folder).start(job.read_feed(folder), 2).awaitTermination()
+    tables.places.write.parquet(folder, "append")
+    running = job.start(job.read_feed(folder))
+    for query in running:
+        query.processAllAvailable()
+    running.stop()
+    assert_same(job.result().collect(), place_counts(city))
+
+
+def test_a_stream_without_any_broadcast(scaled_out, run, city):
+    assert_same(run(jobs.stream_place_zone_counts), place_counts(city))
+
+
+def test_one_edit_writes_only_what_it_touches(spark, city, tmp_path):
+    tables = Tables(spark, str(city.folder))
+    building = next(one for zone in city.level(10) for one in city.centred_in[zone.fid] if valid(one.height) and one.height)
+    edit = tables.buildings.where(F.col("id") == building.id).selectExpr(
+        "1L AS edit_id", "id AS building_id", "'modify' AS edit_type", "now() AS edited_at", "3 * height AS height", "geom"
+    )
+    edit.repartition(1).write.parquet(str(tmp_path / "feed"))
+    stock = ZoneBuildingStock(tables.zones, tables.buildings, str(tmp_path / "stock"))
+    jumps = HeightJumps(tables.buildings, str(tmp_path / "jumps"))
+    for job in (stock, jumps):
+        job.catch_up(job.read_feed(str(tmp_path / "feed")), state_partitions=2)
+    zones, verdicts = (rows.layer.read(rows.layer.folders()[-1:]).collect() for rows in (stock.totals, jumps.verdicts))
+    assert_same([(row.fid,) for row in zones], [(zone.fid,) for zone in city.level(10) if building in city.centred_in[zone.fid]])
+    assert [row.edit_id for row in verdicts] == [1]
+    assert list(tmp_path.glob("jumps/progress/state/**/*.changelog")), "the state is not kept in RocksDB"
