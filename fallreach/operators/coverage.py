@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
+from fallreach.functions.relations import common_area
 from fallreach.functions.spans import spans_within, united_spans
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.shapes import distinct_outlines, with_fields
-from fallreach.operators.skew import dealt_out
-from fallreach.operators.zone_join import ZoneIndex
+from fallreach.operators.squares import squares_meeting
 from fallreach.session import checkpoint
 
 # Lines are measured in straight pieces of at most this length.
 PIECE_LENGTH = 128.0
 
-# A polygon is crossed by transects this far apart, but by no fewer than LEAST_ROWS
-# rows of them. A very large one needs no more than about ENOUGH_TRANSECTS for the same accuracy.
+# Transects are never farther apart than this, however large a polygon is. They are closer in a thin
+# one, down to CLOSEST_SPACING, and in any case make LEAST_ROWS rows.
 TRANSECT_SPACING = 5.0
+CLOSEST_SPACING = 1 / 16
 LEAST_ROWS = 64
-ENOUGH_TRANSECTS = 50_000
 
 # A transect climbs this many rows over one piece.
 _RISE = 3
@@ -47,18 +47,22 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield owners.append_column("start", pa.array(start)).append_column("stop", pa.array(stop))
 
 
-def covered_lengths(pieces: DataFrame, shapes: DataFrame) -> DataFrame:
+def reaching(shapes: DataFrame) -> Boxed:
+    """Prepare polygons that cover their own ground and all that is at most their `radius` from it."""
+    return Boxed(distinct_outlines(shapes, F.expr("max(radius) AS radius")).drop("copies"), G.bounds(margin="radius"))
+
+
+def covered_lengths(pieces: DataFrame, shapes: Boxed) -> DataFrame:
     """For each straight piece that anything reaches: its other columns and its `covered` length.
 
-    Pieces have ends `x1`, `y1`, `x2`, `y2`. A position is covered if it is in one of the polygons
-    or at most that polygon's `radius` from it; overlaps count once. The rows of one piece add up.
+    Pieces have ends `x1`, `y1`, `x2`, `y2`. What several of the `reaching` shapes cover counts once.
+    The rows of one piece add up.
     Spans are merged batch by batch before the shuffle, so a piece that many shapes reach sends few.
     """
     columns = [name for name in pieces.columns if name not in ("x1", "y1", "x2", "y2")]
     numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
     piece_box = G.box("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
-    outlines = distinct_outlines(shapes, F.expr("max(radius) AS radius")).drop("copies")
-    pairs = box_join(Boxed(numbered, piece_box), Boxed(outlines, G.bounds(margin="radius")))
+    pairs = box_join(Boxed(numbered, piece_box), shapes)
     pairs = pairs.select(*columns, "_piece", G.segment("x1", "y1", "x2", "y2").alias("_line"), "geom", "radius")
     spans = pairs.mapInArrow(_merge_spans, pairs.selectExpr(*columns, "_piece", "radius start", "radius stop").schema)
     earlier = Window.partitionBy("_piece").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,40 +70,51 @@ def covered_lengths(pieces: DataFrame, shapes: DataFrame) -> DataFrame:
     return spans.select(*columns, added.alias("covered")).where("covered > 0")
 
 
-def transects(polygons: DataFrame, key: str) -> DataFrame:
-    """Pieces of line that fill each polygon evenly, each with the `width` of ground that it stands for.
+def _transects(squares: DataFrame, key: str) -> DataFrame:
+    """Pieces of line that fill a polygon's part of each square, each with the `width` that it stands for.
 
-    Transects rise slightly, and every column of them is offset by its own golden-ratio share of the
-    spacing, so that a row of houses cannot fall between two of them all along a street. Thin
-    polygons get closer lines.
+    Transects rise slightly, and every column of squares is offset by its own golden-ratio share of the
+    spacing, so that a row of houses cannot fall between two of them all along a street.
     """
-    member = G.shape(G.POLYGON, G.WEB_MERCATOR, "array(rings)").alias("geom")
-    members = polygons.selectExpr(key, "posexplode(geom.coords) AS (member, rings)").select(key, "member", member)
-    measures = F.struct(G.area().alias("area"), G.length().alias("border"), G.bounds().alias("box"))
-    members = checkpoint(with_fields(members, measures).where("area > 0"))
-    spacing = f"""least(
-        (box.ymax - box.ymin) / {LEAST_ROWS},
-        greatest(
-            least({TRANSECT_SPACING}D, area / border / 16),
-            greatest(area / {PIECE_LENGTH}D, box.ymax - box.ymin, border / 16) / {ENOUGH_TRANSECTS}))"""
+    side = f"{PIECE_LENGTH}D"
+    lowest = f"floor((greatest(j * {side}, box.ymin) - box.ymin) / spacing) - {_RISE}"
+    highest = f"floor((least((j + 1) * {side}, box.ymax) - box.ymin) / spacing)"
     lines = (
-        members.selectExpr(f"struct({key}, member) AS owner", "box", f"{spacing} AS spacing")
-        .selectExpr("*", f"explode(sequence(0, floor((box.xmax - box.xmin) / {PIECE_LENGTH}D))) AS column")
-        .transform(dealt_out, "owner", "column")
-        .selectExpr("*", f"explode(sequence(-{_RISE}, floor((box.ymax - box.ymin) / spacing))) AS row")
+        squares.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS row")
         .selectExpr(
-            "owner",
-            "spacing",
-            f"box.xmin + column * {PIECE_LENGTH}D AS x",
-            f"box.ymin + (row + (0.5D + column * {_GOLDEN}D) % 1) * spacing AS y",
-            f"{PIECE_LENGTH}D AS dx",
+            "*",
+            f"i * {side} AS x",
+            f"box.ymin + (row + pmod(0.5D + i * {_GOLDEN}D, 1)) * spacing AS y",
+            f"{side} AS dx",
             f"{_RISE} * spacing AS dy",
         )
         .withColumn("geom", G.segment("x", "y", "x + dx", "y + dy"))
     )
-    crossing = ZoneIndex(members.select(key, "member", "geom")).candidates(lines)
-    inside = crossing.where(f"owner = struct({key}, member)").select(
-        key, "spacing", "x", "y", "dx", "dy", F.inline(spans_within("geom", "zone_geom", F.lit(0.0)))
+    inside = lines.select("*", F.inline(spans_within("geom", "zone_geom", F.lit(0.0)))).selectExpr(
+        "*",
+        f"greatest(start / hypot(dx, dy), (j * {side} - y) / dy) AS share1",
+        f"least(stop / hypot(dx, dy), ((j + 1) * {side} - y) / dy) AS share2",
     )
-    ends = (f"{v} + d{v} * {at} / hypot(dx, dy) AS {v}{end}" for end, at in ((1, "start"), (2, "stop")) for v in "xy")
-    return inside.selectExpr(key, "spacing * dx / hypot(dx, dy) AS width", *ends)
+    ends = (f"{v} + d{v} * share{end} AS {v}{end}" for end in (1, 2) for v in "xy")
+    return inside.where("share1 < share2").selectExpr(key, "spacing * dx / hypot(dx, dy) AS width", *ends)
+
+
+def covered_areas(polygons: DataFrame, key: str, shapes: Boxed) -> DataFrame:
+    """The `covered_area` of each polygon that any of the `reaching` shapes comes near, by its `key`.
+
+    Cover is solved exactly along transects. They are laid only in the grid squares that a shape can
+    reach, whose area is known exactly, so empty ground costs nothing and adds no error.
+    """
+    member = G.shape(G.POLYGON, G.WEB_MERCATOR, "array(rings)").alias("geom")
+    measures = F.struct(G.area().alias("area"), G.length().alias("border"), G.bounds().alias("box"))
+    members = with_fields(polygons.selectExpr(key, "explode(geom.coords) AS rings").select(key, member), measures)
+    thin = f"greatest(area / border / 16, {CLOSEST_SPACING}D)"
+    spacing = f"least({TRANSECT_SPACING}D, {thin}, (box.ymax - box.ymin) / {LEAST_ROWS}) AS spacing"
+    spaced = checkpoint(members.where("area > 0").selectExpr(key, "box", spacing, "geom"))
+    squares = squares_meeting(spaced, PIECE_LENGTH, near=shapes)
+    lines = checkpoint(_transects(squares, key))
+    covered = covered_lengths(lines, shapes).selectExpr(key, "covered * width AS covered", "0D AS crossed", "0D AS ground")
+    crossed = lines.selectExpr(key, "0D", "hypot(x2 - x1, y2 - y1) * width", "0D")
+    ground = squares.select(key, F.lit(0.0), F.lit(0.0), common_area("geom", "zone_geom"))
+    estimate = F.expr("try_divide(sum(covered), sum(crossed)) * sum(ground) AS covered_area")
+    return covered.union(crossed).union(ground).groupBy(key).agg(estimate)

@@ -126,10 +126,14 @@ def line_stretches(lines: DataFrame) -> DataFrame:
 
     The box of a long slanted line covers far more ground than the line does. So a line is cut into
     short runs of edges, a run that is still wide into single edges, and a wide edge comes once for
-    each of several boxes along it. No vertex is added, and most lines stay one row.
+    each of several boxes along it. No vertex is added, and most lines stay one row. Repeated vertices
+    are merged, so only a line without length has a stretch without length.
     """
     width = "least(array_max(_path.x) - array_min(_path.x), array_max(_path.y) - array_min(_path.y))"
-    paths = lines.withColumns({"_path": G.vertices(), "stretch_no": F.lit(0)}).where("size(_path) > 0")
+    members = lines.selectExpr("*", "posexplode(flatten(geom.coords)) AS (_member, _path)").where("size(_path) > 0")
+    paths = members.withColumns(
+        {"_path": F.expr(G.without_repeats("_path")), "stretch_no": F.expr("shiftleft(bigint(_member), 32)")}
+    )
     runs = _in_runs(_in_runs(paths, str(STRETCH_EDGES)), f"if({width} < {STRETCH_WIDTH}D, {STRETCH_EDGES}, 1)")
     return (
         runs.selectExpr("*", f"1 + floor(least({width} / {STRETCH_WIDTH}D, {MOST_BOXES - 1})) AS _parts")
@@ -141,13 +145,16 @@ def line_stretches(lines: DataFrame) -> DataFrame:
 
 
 def line_edges(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per edge: `columns`, `edge_no`, its ends `x1`, `y1`, `x2`, `y2` and its `length`."""
-    edges = "greatest(size(_path) - 1, 0)"
-    ends = f"posexplode(slice(_path, 2, {edges})) AS (edge_no, _end)"
+    """One row per edge: `columns`, a rising `edge_no`, its ends `x1`, `y1`, `x2`, `y2` and its `length`.
+
+    No edge leads from one member of a line to the next.
+    """
+    separated = F.expr("flatten(transform(flatten(geom.coords), path -> path || array(null))) AS _path")
     return (
-        lines.select(*columns, G.vertices().alias("_path"))
-        .selectExpr("*", ends)
+        lines.select(*columns, separated)
+        .selectExpr("*", "posexplode(slice(_path, 2, greatest(size(_path) - 2, 0))) AS (edge_no, _end)")
         .selectExpr("*", "_path[edge_no].x AS x1", "_path[edge_no].y AS y1", "_end.x AS x2", "_end.y AS y2")
+        .where("x1 IS NOT NULL AND x2 IS NOT NULL")
         .withColumn("length", G.point_distance("x1", "y1", "x2", "y2"))
         .drop("_path", "_end")
     )

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import WEB_MERCATOR
 from fallreach.functions.values import is_valid_height, valid_height
-from fallreach.operators.coverage import covered_lengths, straight_pieces, transects
+from fallreach.operators.coverage import covered_areas, covered_lengths, reaching, straight_pieces
 from fallreach.operators.shapes import line_edges, reproject, with_area, with_length
 from fallreach.plans.roads import filter_roads
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones
-from fallreach.session import checkpoint
 
 
 def road_length_in_reach(buildings: DataFrame, roads: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def road_length_in_reach(buildings: DataFrame, roads: DataFrame) -> DataFrame:
     measured = with_length(filter_roads(roads).selectExpr("id AS road_id", "geom")).where("length > 0")
     edges = line_edges(measured, "road_id").where("length > 0").drop("edge_no", "length")
     falling = buildings.where(is_valid_height()).selectExpr("height AS radius", "geom")
-    covered = covered_lengths(straight_pieces(edges), falling).groupBy("road_id")
+    covered = covered_lengths(straight_pieces(edges), reaching(falling)).groupBy("road_id")
     return measured.join(covered.agg(F.expr("sum(covered) AS covered")), "road_id", "left").selectExpr(
         "road_id", "length", "least(coalesce(covered, 0D), length) AS covered_length"
     )
@@ -29,11 +28,8 @@ def safe_ground(zones: DataFrame, buildings: DataFrame) -> DataFrame:
     Reach is solved exactly along closely spaced transects, which puts the share within 0.01.
     """
     flat = reproject(select_zones(zones, admin_level=NEIGHBOURHOOD).select("fid", "geom"), WEB_MERCATOR)
-    lines = checkpoint(transects(flat, "fid"))
     falling = buildings.select(F.coalesce(valid_height(), F.lit(0.0)).alias("radius"), "geom")
-    unsafe = covered_lengths(lines, falling).selectExpr("fid", "covered * width AS unsafe", "0D AS ground")
-    ground = lines.selectExpr("fid", "0D AS unsafe", "hypot(x2 - x1, y2 - y1) * width AS ground")
-    shares = unsafe.union(ground).groupBy("fid").agg(F.expr("try_divide(sum(unsafe), sum(ground)) AS share"))
-    return with_area(flat).where("area > 0").join(shares, "fid", "left").selectExpr(
-        "fid", "area AS zone_area", "greatest(1 - coalesce(share, 0D), 0D) AS safe_share"
+    unsafe = covered_areas(flat, "fid", reaching(falling))
+    return with_area(flat).where("area > 0").join(unsafe, "fid", "left").selectExpr(
+        "fid", "area AS zone_area", "greatest(1 - coalesce(covered_area, 0D) / area, 0D) AS safe_share"
     )

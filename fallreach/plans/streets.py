@@ -1,6 +1,7 @@
 """Street-level views of exposure, and variants of the analysis under other assumptions."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +9,13 @@ from pyspark.sql import functions as F
 from fallreach.functions.geometry import EARTH_RADIUS
 from fallreach.functions.values import folded, height_ratio, rounded, valid_height
 from fallreach.operators.ranking import scan_in_order, top_k
-from fallreach.operators.shapes import distinct_outlines, first_copies, with_length, with_outline
+from fallreach.operators.shapes import distinct_outlines, with_length, with_outline
 from fallreach.operators.skew import join_lookup
 from fallreach.operators.spatial_join import as_other, meeting_pairs
-from fallreach.plans.exposure import (
-    PAIR,
-    exposure_ratio,
-    road_points,
-    road_profile,
-    roads_within_reach,
-)
+from fallreach.plans.exposure import PAIR, StreetMatcher, exposure_ratio, road_points, road_profile
 from fallreach.plans.roads import MAIN_ROADS, filter_roads
 from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, zone_index
-from fallreach.session import checkpoint, checkpoint_observed
+from fallreach.session import checkpoint, checkpoint_observed, concurrently
 
 REACH_FACTORS = (0.5, 1.0, 1.5, 2.0)
 ROAD_LIMITS = (1, 2, 3)
@@ -32,22 +27,24 @@ def reach_sensitivity(
     factors: Sequence[float] = REACH_FACTORS,
     limits: Sequence[int] = ROAD_LIMITS,
 ) -> DataFrame:
-    """Exposure totals for every reach factor and road limit, from one join at the widest reach."""
+    """Exposure totals for every reach factor and road limit. Each factor is one search of the same streets."""
     scenario = ["reach_factor", "road_limit"]
     each_factor = F.explode(F.lit([float(factor) for factor in factors]))
     each_limit = F.explode(F.lit(list(limits)))
-    streets = first_copies(filter_roads(roads).select("id", "geom"), "id", max(limits))
-    pairs = roads_within_reach(buildings, streets, f"{max(factors)}D * height")
-    pairs = pairs.withColumn("reach_factor", each_factor).where("distance_to_road <= reach_factor * height")
-    ranked = top_k(pairs, ["building_id", "reach_factor"], ["centroid_distance", "road_id"], max(limits))
+    matcher = StreetMatcher(roads, max(limits))
+
+    def points(factor: float) -> DataFrame:
+        return matcher.points(buildings, f"{factor}D * height").withColumn("reach_factor", F.lit(float(factor)))
+
+    ranked = reduce(DataFrame.union, concurrently(roads.sparkSession, *(partial(points, factor) for factor in factors)))
     totals = (
         exposure_ratio(ranked)
         .withColumn("road_limit", each_limit)
-        .where("rank <= road_limit")
+        .where("road_rank <= road_limit")
         .groupBy(scenario)
         .agg(
             F.expr("count(*) AS points"),
-            F.expr("count_if(rank = 1) AS building_count"),
+            F.expr("count_if(road_rank = 1) AS building_count"),
             F.expr("count(DISTINCT road_id) AS road_count"),
             F.expr("sum(ratio) AS sum_height_width"),
         )
