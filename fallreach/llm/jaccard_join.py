@@ -9,12 +9,13 @@ This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 4. The surviving pairs are verified exactly, on their texts.
 
 Survivors are passed on as clusters rather than as pairs, so only the texts of likely near copies are
-ever shuffled, and a crowd of them never turns into a row per pair.
+ever shuffled, and a crowd of them never turns into a row per pair. Jaccard distance obeys the triangle
+inequality, so texts within half the allowed distance of one central text are certain to be linked.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_texts
 from fallreach.llm.columns import doc_id, keyed_rows, row_key, whole_text
 from fallreach.llm.shingles import SHINGLE_WORDS, ShingleSets
-from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_in_tiles, linked_classes, spanning_links
+from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_around_cores, linked_classes, spanning_links
 from fallreach.operators.components import with_components
 from fallreach.operators.ranking import top_k
 from fallreach.operators.skew import join_lookup
@@ -139,42 +140,52 @@ def _by_texts(search: JaccardSearch, pruner: Pruner, batch: pa.RecordBatch) -> C
         found = pruner.survivors(signatures[left], signatures[right])
         if found.any():
             shared = sets[left].overlaps(sets[right])[found]
-            found[found] = shared / (np.add.outer(sets.sizes[left], sets.sizes[right])[found] - shared) >= search.threshold
+            either = np.add.outer(sets.sizes[left], sets.sizes[right])[found] - shared
+            found[found] = shared / either >= search.threshold
         return found
 
     return linked
 
 
-def _candidate_buckets(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The nodes in each `bucket` of several that agree in a band. Buckets with the same nodes count once."""
+def _survivors(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Prune the pairs in each bucket of nodes that agree in a band. Buckets with the same nodes count once."""
     width = 2 * search.band_width
     bands = nodes.selectExpr("node", "signature", f"explode(sequence(0, {search.bands - 1})) AS band")
     bands = bands.selectExpr("node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
     shared = (
         bands.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(*map(F.expr, ("count(*) AS size", "min(node) AS leader", "bit_xor(xxhash64(node)) AS checksum")))
         .where("size > 1")
-        .groupBy("size", "members")
+        .groupBy("size", "leader", "checksum")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("size") / search.members_per_chunk).alias("chunks"))
+        .select("bucket", "leader", F.ceil(F.col("size") / search.members_per_chunk).alias("chunks"))
     )
-    return join_lookup(bands, shared, ["bucket"]).join(nodes.select("node", "copies", "signature").hint("merge"), "node")
+    signed = nodes.select("node", "copies", "signature").hint("merge")
+    prune = partial(_by_signatures, Pruner(search))
+    return compare_around_cores(join_lookup(bands, shared, ["bucket"]).join(signed, "node"), ["bucket"], prune, prune)
 
 
-def _surviving_clusters(documents: DataFrame, nodes: DataFrame, survivors: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The nodes that survivors connect, each with its `cluster` and one of its texts."""
-    suspects = checkpoint(nodes.join(survivors.select("node").distinct().hint("merge"), "node"))
+def _verified(documents: DataFrame, nodes: DataFrame, survivors: DataFrame, search: JaccardSearch) -> DataFrame:
+    """The true links within each cluster that survivors connect. Its best-connected node leads it."""
+    partners = survivors.groupBy("node").agg(F.sum("links").alias("links"))
     load = F.greatest(F.count("*") / search.members_per_chunk, F.sum("shingles") / SHINGLES_PER_CHUNK)
-    per_cluster = F.min("node").alias("cluster"), F.least(F.ceil(load), F.count("*")).alias("chunks")
-    clustered = with_components(suspects, "node", spanning_links(survivors), *per_cluster)
-    wanted = clustered.select("keeper.row_key", "node", "copies", "signature", "cluster", "chunks")
-    texts = join_lookup(documents.select(row_key(), whole_text()), wanted, ["row_key"])
-    return texts.drop("row_key").dropDuplicates(["node"])
+    clustered = with_components(
+        checkpoint(nodes.join(partners.hint("merge"), "node")),
+        "node",
+        spanning_links(survivors),
+        F.max_by("node", "links").alias("leader"),
+        F.least(F.ceil(load), F.count("*")).alias("chunks"),
+    )
+    wanted = clustered.select("keeper.row_key", "node", "copies", "signature", "leader", "chunks")
+    texts = join_lookup(documents.select(row_key(), whole_text()), wanted, ["row_key"]).drop("row_key")
+    halfway = replace(search, threshold=(1 + search.threshold) / 2)
+    tests = (partial(_by_texts, rule, Pruner(rule)) for rule in (search, halfway))
+    return compare_around_cores(texts.dropDuplicates(["node"]), ["leader"], *tests)
 
 
 def _classified(documents: DataFrame, search: JaccardSearch) -> DataFrame:
     """Each document's `row_key` and the columns of `jaccard_classes`."""
-    texts, pruner = documents.select(doc_id(), row_key(), whole_text()), Pruner(search)
+    texts = documents.select(doc_id(), row_key(), whole_text())
     schema = "doc_id long, row_key binary, digest binary, shingles long, signature binary"
     sketches = checkpoint(map_texts(texts, partial(_sketch, search), schema))
     distinct = sketches.groupBy("digest").agg(
@@ -183,9 +194,7 @@ def _classified(documents: DataFrame, search: JaccardSearch) -> DataFrame:
         *(F.first(name).alias(name) for name in ("shingles", "signature")),
     )
     nodes = checkpoint(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
-    survivors = compare_in_tiles(_candidate_buckets(nodes, search), ["bucket"], partial(_by_signatures, pruner))
-    clusters = _surviving_clusters(documents, nodes, survivors, search)
-    classes = linked_classes(nodes, compare_in_tiles(clusters, ["cluster"], partial(_by_texts, search, pruner)))
+    classes = linked_classes(nodes, _verified(documents, nodes, _survivors(nodes, search), search))
     return join_lookup(sketches.select("doc_id", "row_key", "digest"), classes, ["digest"], "left").selectExpr(
         "row_key",
         "doc_id",
@@ -217,5 +226,6 @@ def drop_near_duplicates(documents: DataFrame, search: JaccardSearch = JaccardSe
     affected = checkpoint(in_classes.where("NOT kept OR count > 1").drop("count"))
     rows = keyed_rows(documents)
     untouched = join_lookup(rows, affected, ["row_key"], "left").where("kept IS NULL")
-    repeated = top_k(join_lookup(rows, affected.where("kept"), ["row_key"]), ["row_key"], [F.col("row").cast("string")], 1)
-    return untouched.select("row").union(repeated.select("row")).select("row.*")
+    repeated = join_lookup(rows, affected.where("kept"), ["row_key"])
+    once = top_k(repeated, ["row_key"], [F.col("row").cast("string")], 1)
+    return untouched.select("row").union(once.select("row")).select("row.*")

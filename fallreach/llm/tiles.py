@@ -3,6 +3,9 @@
 A group is dealt into chunks of bounded size, and every two chunks form a tile: one small matrix in
 some task. A tile reports only how many links each member has in it and to which member those lead,
 so a group of any size spreads over the cluster and its output stays as small as its input.
+
+The number of tiles still grows with the square of a group's size. So a crowded group may first have
+its core set apart: the members so close to its leader that they need no comparing with each other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from fallreach.llm.arrays import Columns, group_starts, map_partitions, to_numpy, whole_groups
 from fallreach.operators.components import lowest_connected, with_components
-from fallreach.session import checkpoint, shuffle_partitions
+from fallreach.operators.skew import with_group_totals
+from fallreach.session import checkpoint, checkpoint_observed, shuffle_partitions
 
 MEMBERS_PER_CHUNK = 1500
 
@@ -43,6 +47,27 @@ def _compare(comparison: Comparison, tile_keys: Sequence[str], batches: Iterator
         yield {"node": node[links > 0], "root": node[root[links > 0]], "links": links[links > 0]}
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, F.expr(order))
+
+
+def _in_tiles(members: DataFrame, keys: Sequence[str], comparison: Comparison) -> DataFrame:
+    """Compare each member's `chunk` with the first `partners` chunks of its group."""
+    tile_keys = [*keys, "low", "high"]
+    tiled = (
+        members.where("partners > 0")
+        .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+        .drop("chunks", "partners", "partner")
+    )
+    compare = partial(_compare, comparison, tile_keys)
+    return map_partitions(_gathered(tiled, tile_keys, "chunk"), compare, "node long, root long, links long")
+
+
+def _dealt_evenly(members: DataFrame) -> DataFrame:
+    return members.selectExpr("*", "pmod(xxhash64(node), chunks) AS chunk", "chunks AS partners")
+
+
 def compare_in_tiles(members: DataFrame, keys: Sequence[str], comparison: Comparison) -> DataFrame:
     """Apply `comparison` once to every two members that have the same integer `keys`.
 
@@ -50,15 +75,50 @@ def compare_in_tiles(members: DataFrame, keys: Sequence[str], comparison: Compar
     for its group. Returns a row for each tile in which a `node` has links: `links`, the copies of its
     partners there, and `root`, a node that is the same for all that are connected there.
     """
-    tile_keys = [*keys, "low", "high"]
-    tiled = (
-        members.selectExpr("*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0L, chunks - 1)) AS partner")
-        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .drop("chunks", "partner")
-        .repartition(shuffle_partitions(members.sparkSession), *tile_keys)
-        .sortWithinPartitions(*tile_keys, "chunk")
+    return checkpoint(_in_tiles(_dealt_evenly(members), keys, comparison))
+
+
+def _with_core(members: DataFrame, keys: Sequence[str], in_core: Comparison) -> DataFrame:
+    """Mark the `core` of each group, in one pass that sends the leader to every chunk."""
+    chunk_keys, columns = [*keys, "visited"], members.columns
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, chunk_keys):
+            close, bounds = in_core(batch), pairwise([*group_starts(batch, chunk_keys), len(batch)])
+            core = np.concatenate([close(slice(start, start + 1), slice(start, end))[0] for start, end in bounds])
+            at_home = to_numpy(batch["chunk"]) == to_numpy(batch["visited"])
+            yield batch.select(columns).append_column("core", pa.array(core)).filter(at_home)
+
+    visits = F.expr("explode(if(node = leader, sequence(0L, chunks - 1), array(chunk)))")
+    led = _gathered(_dealt_evenly(members).withColumn("visited", visits), chunk_keys, "node != leader")
+    return checkpoint(led.mapInArrow(mark, members.withColumn("core", F.lit(True)).schema))
+
+
+def compare_around_cores(
+    members: DataFrame, keys: Sequence[str], comparison: Comparison, in_core: Comparison
+) -> DataFrame:
+    """Like `compare_in_tiles`, at a cost that grows only in step with a tight crowd.
+
+    Members also name their group's `leader`. Those of a crowded group that pass `in_core` against the
+    leader count as linked to each other, and are compared only with the rest, the fringe.
+    """
+    members, seen = checkpoint_observed(members, crowded=F.expr("count_if(chunks > 1)"))
+    if not seen["crowded"]:
+        return compare_in_tiles(members, keys, comparison)
+    sizes = (
+        "sum(if(core, copies, 0)) AS core_copies",
+        "ceil(avg(if(core, chunks, 0))) AS core_chunks",
+        "ceil(avg(if(core, 0, chunks))) AS fringe_chunks",
+    )
+    crowds = with_group_totals(_with_core(members.where("chunks > 1"), keys, in_core), keys, *map(F.expr, sizes))
+    dealt = crowds.selectExpr(
+        *members.columns,
+        "pmod(xxhash64(node), if(core, core_chunks, fringe_chunks)) + if(core, fringe_chunks, 0) AS chunk",
+        "fringe_chunks + if(core, 0, core_chunks) AS partners",
     )
-    return checkpoint(map_partitions(tiled, partial(_compare, comparison, tile_keys), "node long, root long, links long"))
+    compared = _in_tiles(_dealt_evenly(members.where("chunks = 1")).union(dealt), keys, comparison)
+    cores = crowds.where("core AND core_copies > copies").selectExpr("node", "leader", "core_copies - copies")
+    return checkpoint(compared.union(cores))
 
 
 def spanning_links(found: DataFrame) -> DataFrame:
