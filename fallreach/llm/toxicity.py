@@ -28,8 +28,12 @@ from fallreach.session import checkpoint
 
 MOST_TERMS = 1000
 
-# The label model reads one count for each combination of votes, so this bounds its input for any corpus.
-MOST_VOTERS = 20
+# Votes are kept as the bits of one number.
+MOST_VOTERS = 63
+
+# The label model reads one count for each combination of votes and label that occurs. No corpus has
+# more than these with up to 20 voters.
+MOST_COMBINATIONS = 3 << 20
 
 # Weights are added as whole multiples of this, so that their sum does not depend on their order.
 _WEIGHT_STEP = 2.0**-30
@@ -63,7 +67,9 @@ def _fit_label_model(documents: DataFrame, labels: DataFrame, voters: Sequence[V
     texts = documents.select(doc_id(), whole_text())
     voted = checkpoint(map_texts(texts, partial(_vote, voters), "doc_id long, votes long"))
     counts = join_salted(voted, known_labels(labels), ["doc_id"], "left").groupBy("votes", "label").count()
-    ordered = counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    ordered = counts.limit(MOST_COMBINATIONS + 1).toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    if len(ordered) > MOST_COMBINATIONS:
+        raise ValueError("the voters disagree in too many ways; merge some of them")
     bits, known, sizes = (column.to_numpy() for column in ordered.columns)
     votes = bits[:, None] >> np.arange(len(voters)) & 1 == 1
     return LabelModel.fit(votes, sizes, known, np.array([voter.toxic for voter in voters], bool))
@@ -117,8 +123,9 @@ def fit_toxicity(
         raise ValueError(f"there are {len(voters)} voters with the mined ones; merge them into {MOST_VOTERS} at most")
     label_model = _fit_label_model(documents, labels, voters)
     sample = training_examples(documents, labels, most_examples, unlabelled=True)
-    taught = map_texts(sample, partial(_posterior_labels, voters, label_model), "doc_id long, text string, label double")
-    return ToxicityModel(*_fit_classifier(checkpoint(taught), most_terms), voters, label_model)
+    teach = partial(_posterior_labels, voters, label_model)
+    taught = checkpoint(map_texts(sample, teach, "doc_id long, text string, label double"))
+    return ToxicityModel(*_fit_classifier(taught, most_terms), voters, label_model)
 
 
 def _score(intercept: float, weights: dict[str, float], batch: pa.RecordBatch) -> Columns:
