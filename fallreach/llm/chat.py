@@ -77,7 +77,8 @@ def _prefixes(messages: DataFrame) -> DataFrame:
     )
     lanes = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(28)") for lane in ("high", "low")}
     rolled = scan_in_order(numbered, ["conversation"], ["position"], running=lanes)
-    return rolled.selectExpr(*distinct.columns, "position", "struct(position, high, low) AS prefix", "more IS NULL AS last")
+    prefix = "struct(position, high, low) AS prefix"
+    return rolled.selectExpr(*distinct.columns, "position", prefix, "more IS NULL AS last")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def format_conversations(
         .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("place", F.hex("digest"), "place.role", "text"))).alias("messages"))
     )
-    wanted = _maximal(prefixes).selectExpr("*", f"explode(sequence(0L, (n_messages - 1) DIV {messages_per_part})) AS part")
+    each_part = f"explode(sequence(0L, (n_messages - 1) DIV {messages_per_part})) AS part"
+    wanted = _maximal(prefixes).selectExpr("*", each_part)
     return parts.join(wanted.hint("merge"), ["conversation", "part"]).select(
         "conversation.conv_id",
         "copies",

@@ -8,6 +8,7 @@ Expectation-maximisation finds rates and forest from how often each combination
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -48,14 +49,14 @@ class LabelModel:
     opinions: np.ndarray
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, opinions: np.ndarray, charges: np.ndarray) -> "LabelModel":
+    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, opinions: np.ndarray, charges: np.ndarray) -> Self:
         counts = np.array([_pair_counts(votes, of_class) for of_class in weights])
         unrelated = counts.sum(3, keepdims=True) * counts.sum(4, keepdims=True) / counts.sum((3, 4), keepdims=True)
         gains = (counts * np.log(counts / unrelated)).sum((0, 3, 4))
         return cls(counts, weights.sum(axis=1) + _PSEUDO_COUNT, _strongest_forest(gains - charges), opinions)
 
     @classmethod
-    def fit(cls, votes: np.ndarray, documents: np.ndarray, labels: np.ndarray, opinions: np.ndarray) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, documents: np.ndarray, labels: np.ndarray, opinions: np.ndarray) -> Self:
         """Fit rows of `votes` that stand for so many `documents`. `labels` is NaN where the class is hidden.
 
         `opinions` is true for the voters that vote for class 1. The fit starts from the majority, and
@@ -64,7 +65,7 @@ class LabelModel:
         """
         hidden, total = np.isnan(labels), documents.sum() + 2
 
-        def converge(chance: np.ndarray, charges: np.ndarray) -> tuple[float, "LabelModel"]:
+        def converge(chance: np.ndarray, charges: np.ndarray) -> tuple[float, Self]:
             reached = -math.inf
             while True:
                 chance = np.where(hidden, chance, labels)

@@ -142,12 +142,13 @@ class LineIndex:
         demand = checkpoint(probes.groupBy("shard").count())
         usual = min(demand.agg(F.avg("count")).first()[0] or 1, self.lines_per_task)
         copies = demand.select("shard", F.ceil(F.col("count") / (1.5 * usual)).alias("copies"))
-        shards = join_lookup(self.shards, copies, ["shard"]).selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
+        each_copy = "explode(sequence(0L, copies - 1)) AS copy"
+        shards = join_lookup(self.shards, copies, ["shard"]).selectExpr("*", each_copy)
         probes = join_lookup(probes, copies, ["shard"]).selectExpr("*", "pmod(xxhash64(row_key, line), copies) AS copy")
         return (
             shards.groupBy("shard", "copy")
             .cogroup(probes.drop("copies").groupBy("shard", "copy"))
-            .applyInArrow(lambda stored, asking: _probe_shard(min_documents, stored, asking), "row_key binary, line int")
+            .applyInArrow(lambda shard, asking: _probe_shard(min_documents, shard, asking), "row_key binary, line int")
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
         )
@@ -195,4 +196,5 @@ def cleaned_documents(cleaned: DataFrame) -> DataFrame:
     fields = cleaned.schema["row"].dataType
     if "n_chars" in fields.names:
         changed = changed.withField("n_chars", F.length("kept_text").cast(fields["n_chars"].dataType))
-    return cleaned.select(F.when(F.size("dropped_lines") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.size("dropped_lines") > 0, changed).otherwise(F.col("row"))
+    return cleaned.select(row.alias("row")).select("row.*")

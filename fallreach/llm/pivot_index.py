@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
 from fallreach.llm.sampling import bounded_sample
 from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_in_tiles, linked_classes
+from fallreach.operators.blocks import schema_with
 from fallreach.operators.skew import join_lookup
-from fallreach.session import checkpoint, checkpoint_observed
+from fallreach.session import checkpoint, checkpoint_counted
 
 # Pivots lie so many times as far apart as linked vectors can. Closer ones would split a crowd of
 # near copies at random.
 PIVOT_SPACING = 4
 
 _VECTORS_PER_STEP = 512
+_LIST = ["scope", "pivot", "second"]
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,12 @@ def spaced_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
     return pivots[:count]
 
 
+def _fit_pivots(nodes: DataFrame, search: PivotSearch) -> np.ndarray:
+    sample = bounded_sample(nodes, ["digest"], search.most_pivots).select("vector").toArrow()["vector"].combine_chunks()
+    dimension = int(np.median(to_numpy(sample.value_lengths()))) if len(sample) else 1
+    return spaced_pivots(_wrapped(sample, dimension), search.threshold)
+
+
 def nearest_pivots(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     """Each direction's `count` nearest pivots, in order. If pivots are too few, spare numbers follow them."""
     distance = np.pad(-(directions @ pivots.T), [(0, 0), (0, max(count - len(pivots), 0))], constant_values=np.inf)
@@ -101,6 +109,13 @@ def _describe(pivots: Broadcast, search: PivotSearch, batches: Iterator[pa.Recor
             }
 
 
+def _described(nodes: DataFrame, pivots: np.ndarray, search: PivotSearch) -> DataFrame:
+    """The vectors with their `description`, nearest pivot first, and its `head` in order of number."""
+    indexed = nodes.select("node", "copies", "scope", "vector")
+    describe = partial(_describe, nodes.sparkSession.sparkContext.broadcast(pivots), search)
+    return checkpoint(map_partitions(indexed, describe, schema_with(indexed, "description binary, head array<int>")))
+
+
 def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> DataFrame:
     """The vectors on each list of several, by `scope`, `pivot` and `second`.
 
@@ -113,9 +128,9 @@ def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> Da
         keys = [(f"head[{first}]", "-1") for first in range(search.head - 1)]
     lists = ", ".join(f"struct({pivot} AS pivot, {second} AS second)" for pivot, second in keys)
     posted = described.selectExpr("*", f"inline(array({lists}))").drop("head")
-    sizes = posted.groupBy("scope", "pivot", "second").count().where("count > 1")
+    sizes = posted.groupBy(_LIST).count().where("count > 1")
     chunked = sizes.withColumn("chunks", F.ceil(F.col("count") / search.members_per_chunk)).drop("count")
-    return join_lookup(posted, chunked, ["scope", "pivot", "second"])
+    return join_lookup(posted, chunked, _LIST)
 
 
 def _candidates(search: PivotSearch, left: np.ndarray, right: np.ndarray, pivot: int, second: int) -> np.ndarray:
@@ -184,15 +199,10 @@ def near_duplicate_vectors(
         F.count("*").alias("copies"), F.min("vec_id").alias("keeper"), F.first("vector").alias("vector")
     )
     numbered = distinct.sortWithinPartitions("digest", "scope").withColumn("node", F.monotonically_increasing_id())
-    nodes, seen = checkpoint_observed(numbered, count=F.count("*"))
-    sample = bounded_sample(nodes, ["digest"], search.most_pivots).select("vector").toArrow()["vector"].combine_chunks()
-    dimension = int(np.median(to_numpy(sample.value_lengths()))) if len(sample) else 1
-    pivots = spaced_pivots(_wrapped(sample, dimension), search.threshold)
-    indexed = nodes.select("node", "copies", "scope", "vector")
-    describe = partial(_describe, rows.sparkSession.sparkContext.broadcast(pivots), search)
-    schema = f"node long, copies long, scope long, vector {dict(rows.dtypes)['vector']}, description binary, head array<int>"
-    postings = _postings(checkpoint(map_partitions(indexed, describe, schema)), seen["count"] / max(len(pivots), 1), search)
-    classes = linked_classes(nodes, compare_in_tiles(postings, ["scope", "pivot", "second"], partial(_by_cosine, search)))
+    nodes, count = checkpoint_counted(numbered)
+    pivots = _fit_pivots(nodes, search)
+    postings = _postings(_described(nodes, pivots, search), count / max(len(pivots), 1), search)
+    classes = linked_classes(nodes, compare_in_tiles(postings, _LIST, partial(_by_cosine, search)))
     return (
         join_lookup(rows.select("vec_id", "digest"), classes, ["digest"], "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(keeper, vec_id) AS component_id")

@@ -104,7 +104,8 @@ class ShingleSets:
         pairs = own.counts[here] * their.counts[there]
         common = pairs * _CELLS_PER_PAIR >= shared.size
         for step in chunks(np.full(common.sum(), max(shared.shape)), _CELLS_PER_STEP):
-            rows, columns = own.matrix(here[common][step], len(shared)), their.matrix(there[common][step], len(shared.T))
+            rows = own.matrix(here[common][step], len(self.sizes))
+            columns = their.matrix(there[common][step], len(other.sizes))
             shared += (rows @ columns.T).astype(np.int32)
         here, there = here[~common], there[~common]
         for step in chunks(pairs[~common], _CELLS_PER_STEP):

@@ -57,7 +57,8 @@ def with_clashing_columns(rows):
 def table(spark, rows, schema):
     """A DataFrame of tuples, in a few partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(3)
 
 
 def documents(spark, rows, schema="doc_id long, text string"):

@@ -29,7 +29,8 @@ def with_abuse(chance, text, abuse):
 
 
 def as_junk(chance, text):
-    return chance.choice([text.upper(), text.replace(" ", " ## "), "buy now " * 40, " ".join(map(str, range(len(text))))])
+    numbers = " ".join(map(str, range(len(text))))
+    return chance.choice([text.upper(), text.replace(" ", " ## "), "buy now " * 40, numbers])
 
 
 def labelled_rows(count):
@@ -43,7 +44,8 @@ def labelled_rows(count):
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "fold", "folds"), [(queries.score_toxicity, "toxic", 0, 5), (queries.score_quality, "quality", 1, 3)]
+    ("job", "name", "fold", "folds"),
+    [(queries.score_toxicity, "toxic", 0, 5), (queries.score_quality, "quality", 1, 3)],
 )
 def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path, job, name, fold, folds):
     def held_out(doc_id):

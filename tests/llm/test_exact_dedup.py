@@ -51,7 +51,9 @@ def test_verdicts_equal_plain_grouping(any_scale):
 
 def test_false_hits_are_cleared_by_their_content(spark, monkeypatch):
     insert = DigestFilter.insert
-    monkeypatch.setattr(DigestFilter, "insert", lambda self, rows: (insert(self, rows)[0], rows.select("digest").distinct()))
+    monkeypatch.setattr(
+        DigestFilter, "insert", lambda self, rows: (insert(self, rows)[0], rows.select("digest").distinct())
+    )
     assert_rows(exact_duplicates(documents(spark, ODD_ROWS)).collect(), expected_verdicts(ODD_ROWS))
 
 

@@ -45,7 +45,8 @@ def related_rows():
     texts += [" ".join([passage, *words(chance, 45)]) for _ in range(40)]
     for name, kept in (("at", 84), ("under", 83)):
         texts += [" ".join(f"{name}{number}" for number in range(length)) for length in (104, kept)]
-    texts += [edited(chance, rows[0][1], 200), rows[0][1][: len(rows[0][1]) // 2], rows[1][1].upper().replace(" ", "\n ")]
+    (_, long), (_, short) = rows[:2]
+    texts += [edited(chance, long, 200), long[: len(long) // 2], short.upper().replace(" ", "\n\N{NO-BREAK SPACE}")]
     return rows + list(enumerate(chance.sample(texts, len(texts)), 100)) + ODD_ROWS
 
 
@@ -79,7 +80,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     shares = Counter()
     for _, class_id, _, size in expected_classes(rows):
         shares[class_id] += 1 / size
-    assert Counter(row.doc_id for row in kept.collect()) == {class_id: round(count) for class_id, count in shares.items()}
+    classes = {class_id: round(count) for class_id, count in shares.items()}
+    assert Counter(row.doc_id for row in kept.collect()) == classes
 
 
 def test_the_pruning_limits_are_those_of_the_posterior():
@@ -110,7 +112,8 @@ def test_skipping_settled_pairs_connects_the_same_texts():
     signatures = ShingleSets.of(pa.array(texts)).signatures(160)
     for start in range(100, 110):
         sides = signatures[:100], signatures[start:]
-        full, fewer = ((np.argwhere(test(*sides)) + [0, start]).tolist() for test in (pruner.survivors, pruner.connecting))
+        found = pruner.survivors(*sides), pruner.connecting(*sides)
+        full, fewer = ((np.argwhere(pairs) + [0, start]).tolist() for pairs in found)
         assert components(range(200), full) == components(range(200), fewer)
 
 

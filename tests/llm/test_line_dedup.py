@@ -46,11 +46,13 @@ def test_lines_go_as_plain_counting_says(any_scale):
     rows += [(doc_id, "three documents have only this\nthree documents have only this") for doc_id in (110, 112, 111)]
     rows += ODD_ROWS + ODD_ROWS
     found = drop_repeated_lines(documents(any_scale, rows), lines_per_task=100)
-    assert_rows(found.selectExpr("row.doc_id", "kept_text", "n_lines", "size(dropped_lines)").collect(), expected_texts(rows))
+    columns = "row.doc_id", "kept_text", "n_lines", "size(dropped_lines)"
+    assert_rows(found.selectExpr(*columns).collect(), expected_texts(rows))
 
 
 def test_a_later_delivery_is_cleaned_against_an_index_and_keeps_its_columns(spark):
-    index = LineIndex.of(documents(spark, [(doc_id, f"{text}\n{FOOTER}") for doc_id, text in plain_rows(5, longest=900)]))
+    earlier = [(doc_id, f"{text}\n{FOOTER}") for doc_id, text in plain_rows(5, longest=900)]
+    index = LineIndex.of(documents(spark, earlier))
     unseen = "\n".join(f"a line that the index never saw, number {number}" for number in range(2000))
     later = documents(spark, [(7, f"{FOOTER}\n{unseen}", 0), (8, None, None)], "doc_id long, text string, n_chars int")
     cleaned = cleaned_documents(index.clean(later))

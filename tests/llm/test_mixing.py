@@ -91,6 +91,7 @@ def test_the_ready_made_job(spark, data_dir):
     pieces = queries.mix_sources(spark, str(data_dir / "sf0.01")).collect()
     order = [source for _, source in sorted({(piece.slot, piece.source) for piece in pieces if piece.slot is not None})]
     assert {piece.slot for piece in pieces} == {None, *range(len(order))}
-    assert sum(piece.start == 0 for piece in pieces) == spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").count()
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    assert sum(piece.start == 0 for piece in pieces) == stored.count()
     for source, share in Counter(order).items():
         assert all(abs(order[:end].count(source) - share * end / len(order)) < 1 for end in range(len(order)))

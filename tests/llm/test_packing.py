@@ -72,5 +72,6 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
 def test_the_ready_made_job(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
-    found = queries.pack_documents(spark, folder).select("doc_id", "doc_tokens", "start", "length", "ids_crc32", "offset")
+    columns = "doc_id", "doc_tokens", "start", "length", "ids_crc32", "offset"
+    found = queries.pack_documents(spark, folder).select(*columns)
     assert_rows(found.collect(), [(*piece, zlib.crc32(ids), 0) for *piece, ids in expected_pieces(rows, 4096)])

@@ -17,7 +17,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_tables(spark, folder, rows, labels):
     chance = random.Random(0)
-    full = [(doc_id, text, None, chance.choice(["web"] * 8 + ["books", None]), text and len(text) or 0) for doc_id, text in rows]
+    sources = ["web"] * 8 + ["books", None]
+    full = [(doc_id, text, None, chance.choice(sources), len(text or "")) for doc_id, text in rows]
     documents(spark, full, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
 

@@ -35,7 +35,9 @@ def as_rows(vectors, labels):
     return list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
-@pytest.mark.parametrize("search", [PivotSearch(members_per_chunk=40), PivotSearch(most_pivots=40, members_per_chunk=50)])
+@pytest.mark.parametrize(
+    "search", [PivotSearch(members_per_chunk=40), PivotSearch(most_pivots=40, members_per_chunk=50)]
+)
 def test_crowds_chains_and_near_misses(any_scale, search):
     chance = np.random.default_rng(1)
     base = unit(chance.normal(size=(200, 24)))
@@ -43,7 +45,8 @@ def test_crowds_chains_and_near_misses(any_scale, search):
     for _ in range(12):
         chain.append(turned(chance, chain[-1], 0.985))
     crowd, copies = turned(chance, base[[0] * 150], 0.99), base[[2] * 60]
-    vectors = np.vstack([base, crowd, copies, chain, 7 * turned(chance, base[:40], 0.9801), turned(chance, base[:40], 0.9799)])
+    just_in, just_out = 7 * turned(chance, base[:40], 0.9801), turned(chance, base[:40], 0.9799)
+    vectors = np.vstack([base, crowd, copies, chain, just_in, just_out])
     labels = chance.choice([3, 3, 3, 4], len(vectors))
     found = near_duplicate_vectors(documents(any_scale, as_rows(vectors, labels), SCHEMA), "label", search)
     assert_rows(found.collect(), expected_rows(vectors, labels))

@@ -52,16 +52,19 @@ def test_tokens_are_shared_out_by_the_rule(spark, rule):
 
 def test_gaps_overlaps_and_unusable_sections(spark):
     text = "one two three four"
-    rows = [(1, text, [("late", 5, 99), ("early", 3, 7)]), (2, text, None), (3, None, []), (4, text, [("bad", 3, None)])]
+    overlapping = [("late", 5, 99), ("early", 3, 7)]
+    rows = [(1, text, overlapping), (2, text, None), (3, None, []), (4, text, [("bad", 3, None)])]
     found = count(documents(spark, rows, SCHEMA), F.col("spans")).select("doc_id", "name", "start", "end", "tokens")
-    expected = [(1, None, 0, 3, 1), (1, "early", 3, 7, 1), (1, "late", 7, 18, 2), (2, None, 0, 18, 4), (3, None, 0, 0, 0)]
+    expected = [(1, None, 0, 3, 1), (1, "early", 3, 7, 1), (1, "late", 7, 18, 2)]
+    expected += [(2, None, 0, 18, 4), (3, None, 0, 0, 0)]
     assert_rows(found.collect(), [*expected, (4, None, 0, 3, 1), (4, "bad", 3, 3, 0), (4, None, 3, 18, 3)])
 
 
 def test_fields_are_encoded_together(spark):
     records = documents(spark, [(1, "inter", None, "national")], "doc_id long, head string, middle string, tail string")
     found = count(join_fields(records, ["head", "middle", "tail"], ""), F.col("sections"))
-    assert_rows(found.select("name", "tokens", "crossing_tokens").collect(), [("head", 0, 1), ("middle", 0, 0), ("tail", 1, 1)])
+    expected = [("head", 0, 1), ("middle", 0, 0), ("tail", 1, 1)]
+    assert_rows(found.select("name", "tokens", "crossing_tokens").collect(), expected)
 
 
 def test_lead_and_paragraphs(spark):
