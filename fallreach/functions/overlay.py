@@ -26,7 +26,8 @@ def _tags(count: int) -> np.ndarray:
 def _passing_over(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray):
     """Yield the positions, and the eastward edges of their row, that a ray north from just west of them meets."""
     order = np.lexsort((x, row))
-    first, last = (np.searchsorted((row + 1j * x)[order], edges.row + 1j * end, "right") for end in (edges.x1, edges.x2))
+    places = (row + 1j * x)[order]
+    first, last = (np.searchsorted(places, edges.row + 1j * end, "right") for end in (edges.x1, edges.x2))
     for edge, place in range_pairs(first, last - first):
         below = edges.take(edge).side(x[order[place]], y[order[place]]) < 0
         yield order[place[below]], edge[below]

@@ -116,4 +116,5 @@ def layer_head(name: pa.Array, key: pa.Array, body_bytes: pa.Array) -> pa.Array:
         _bytes_field(_LAYER_KEY, key.cast(pa.binary())),
         _number_field(_LAYER_EXTENT, np.full(len(name), EXTENT)),
     )
-    return joined(bytes([_TILE_LAYER << 3 | 2]), _varints(numbers(pc.binary_length(fields)) + numbers(body_bytes)), fields)
+    size = numbers(pc.binary_length(fields)) + numbers(body_bytes)
+    return joined(bytes([_TILE_LAYER << 3 | 2]), _varints(size), fields)

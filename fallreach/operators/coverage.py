@@ -113,7 +113,8 @@ def covered_areas(polygons: DataFrame, key: str, shapes: Boxed) -> DataFrame:
     spaced = checkpoint(members.where("area > 0").selectExpr(key, "box", spacing, "geom"))
     squares = squares_meeting(spaced, PIECE_LENGTH, near=shapes)
     lines = checkpoint(_transects(squares, key))
-    covered = covered_lengths(lines, shapes).selectExpr(key, "covered * width AS covered", "0D AS crossed", "0D AS ground")
+    spans = covered_lengths(lines, shapes)
+    covered = spans.selectExpr(key, "covered * width AS covered", "0D AS crossed", "0D AS ground")
     crossed = lines.selectExpr(key, "0D", "hypot(x2 - x1, y2 - y1) * width", "0D")
     ground = squares.select(key, F.lit(0.0), F.lit(0.0), common_area("geom", "zone_geom"))
     estimate = F.expr("try_divide(sum(covered), sum(crossed)) * sum(ground) AS covered_area")

@@ -102,7 +102,8 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
 def grid_summary(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     """The number of rows and their means in every occupied cell of a grid that widens away from 0."""
     half = int(_GRID_CELLS ** (1 / len(features)) / 2) or 1
-    steps = (f"least(greatest(floor(asinh(asinh({name})) * {half / _GRID_REACH}D), -{half}), {half - 1})" for name in features)
+    scaled = (f"floor(asinh(asinh({name})) * {half / _GRID_REACH}D)" for name in features)
+    steps = (f"least(greatest({step}, -{half}), {half - 1})" for step in scaled)
     cells = rows.groupBy(F.expr(f"array({', '.join(steps)})")).agg(F.count("*"), *map(F.avg, features))
     return np.array([row[1:] for row in sorted(cells.collect())], float)
 

@@ -54,7 +54,8 @@ def _promising(pairs: DataFrame, k: int) -> DataFrame:
     gaps = (f"greatest(box.{v}min - tile_{v}, tile_{v} - box.{v}max, 0)" for v in "xy")
     apart = " + ".join(f"greatest(box.{v}max - first_k.{v}min, first_k.{v}max - box.{v}min)" for v in "xy")
     return (
-        pairs.selectExpr("*", f"hypot({', '.join(gaps)}) AS gap", f"{_farthest_corner('box', *_TILE)} + {_SLACK} AS farthest")
+        pairs.withColumn("gap", F.hypot(*map(F.expr, gaps)))
+        .withColumn("farthest", F.expr(f"{_farthest_corner('box', *_TILE)} + {_SLACK}"))
         .withColumn("best", before < k)
         .withColumns({"bound": of_best(F.max, "farthest"), "first_k": F.struct(*sides)})
         .where(f"gap <= bound + {TILE_SIZE * 2**0.5}D AND (gap - bound) * (gap + bound) <= {TILE_SIZE}D * ({apart})")
@@ -70,12 +71,14 @@ def shortlists(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     stocked = around.groupBy("shift", F.expr(f"{_square('shift', 'x', 'y')} AS square")).agg(
         F.expr("count(*) AS sites"), G.box("min(x)", "min(y)", "max(x)", "max(y)").alias("box")
     )
-    stocked, seen = checkpoint_observed(stocked, **{str(shift): F.expr(f"count_if(shift = {shift})") for shift in _SHIFTS})
+    counts = {str(shift): F.expr(f"count_if(shift = {shift})") for shift in _SHIFTS}
+    stocked, seen = checkpoint_observed(stocked, **counts)
     first = min(shift for shift in _SHIFTS if seen[str(shift)] <= _SQUARES_PER_STEP)
     opened = tiles.selectExpr(*_TILE, f"{_square(_SHIFTS[0], *_TILE)} AS parent")
     for above, shift in pairwise([_SHIFTS[0], *(shift for shift in _SHIFTS[1:] if shift <= first)]):
-        inside = stocked.where(f"shift = {shift}").selectExpr("*", f"{_square(above, 'box.xmin', 'box.ymin')} AS parent")
-        opened = _promising(join_lookup(checkpoint(opened), inside, ["parent"]), k).selectExpr(*_TILE, "square AS parent")
+        inside = stocked.where(f"shift = {shift}").withColumn("parent", F.expr(_square(above, "box.xmin", "box.ymin")))
+        pairs = join_lookup(checkpoint(opened), inside, ["parent"])
+        opened = _promising(pairs, k).selectExpr(*_TILE, "square AS parent")
     singles = sites.selectExpr("struct(*) AS site", "1L AS sites", f"{_square(0, 'x', 'y')} AS parent")
     pairs = join_lookup(checkpoint(opened), singles, ["parent"]).withColumn("box", G.box_around("site.x", "site.y"))
     return _promising(pairs, k).select(*_TILE, "site", "first_k")

@@ -33,7 +33,8 @@ def squares_meeting(
     A square has a column `i`, a row `j` and its `geom`. With `near`, it must also meet one of those
     boxes. The search starts from coarse squares and divides only the ones that pass.
     """
-    members = polygons.selectExpr("explode(geom.coords) AS rings").select(G.shape(G.POLYGON, srid, "array(rings)").alias("geom"))
+    member = G.shape(G.POLYGON, srid, "array(rings)").alias("geom")
+    members = polygons.selectExpr("explode(geom.coords) AS rings").select(member)
     level = F.expr(f"int(log({_SPLIT}, greatest(xmax - xmin, ymax - ymin, {width}D) / {width}D)) AS level")
     boxes = with_fields(members, G.bounds()).select(*G.BOX_FIELDS, level)
     (boxes, seen), index, divided = checkpoint_observed(boxes, top=F.max("level")), ZoneIndex(polygons, srid), None

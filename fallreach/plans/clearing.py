@@ -73,7 +73,8 @@ def _bundle_block(links: pa.Table, arriving: pa.Table) -> pa.Table:
         for bundle in (*fewer, (-yields[-1], *own)):
             heapq.heappush(behind[end], bundle)
     leaving = [(vertices[at].real, vertices[at].imag, -rank, *rest) for at in behind for rank, *rest in behind[at]]
-    parts = links.select(_PLACE).append_column("yield", [yields]), pa.table(list(zip(*leaving)), [*_VERTEX, "yield", *_BUNDLE])
+    passed_on = pa.table(list(zip(*leaving)), [*_VERTEX, "yield", *_BUNDLE])
+    parts = links.select(_PLACE).append_column("yield", [yields]), passed_on
     return pa.concat_tables(parts, promote_options="default")
 
 
@@ -94,7 +95,8 @@ def best_yields(routes: DataFrame) -> DataFrame:
     for step in count():
         solved = checkpoint(solve_blocks(links, arriving, _bundle_block, _YIELDS)).withColumn("rung", F.expr(_RUNG))
         passed = solved.where("links > 0").groupBy(*_VERTEX, "rung").agg(*(F.sum(name).alias(name) for name in _BUNDLE))
-        arriving, seen = checkpoint_observed(passed.join(links.select("block", *_VERTEX), _VERTEX), links=F.sum("links"))
+        received = passed.join(links.select("block", *_VERTEX), _VERTEX)
+        arriving, seen = checkpoint_observed(received, links=F.sum("links"))
         if seen["links"] == accounted:
             break
         arriving, accounted = reset_estimates(arriving, step), seen["links"]

@@ -23,7 +23,7 @@ FEATURES_PER_PART = 50_000
 VALUE_DECIMALS = 3
 
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
-_SCHEMA = "zoom bigint, tile_x bigint, tile_y bigint, layer string, key string, part bigint, features bigint, data binary"
+_SCHEMA = "zoom long, tile_x long, tile_y long, layer string, key string, part long, features long, data binary"
 
 
 class TileLayer(NamedTuple):
@@ -99,7 +99,8 @@ def vector_tiles(layers: Sequence[TileLayer], features_per_part: int = FEATURES_
     layer are byte ranges of that one layer. A shape smaller than a pixel is not drawn at that zoom.
     """
     placed = _in_tiles(checkpoint(reduce(DataFrame.union, map(_at_zooms, layers))))
-    bodies = checkpoint(_in_parts(placed, features_per_part).groupBy(*_TILE, "part").applyInArrow(_encode_part, _SCHEMA))
+    dealt = _in_parts(placed, features_per_part)
+    bodies = checkpoint(dealt.groupBy(*_TILE, "part").applyInArrow(_encode_part, _SCHEMA))
     whole = ("min(part) AS first_part", "sum(features) AS drawn", "sum(octet_length(data)) AS body_bytes")
     headed = F.when(F.expr("part = first_part"), F.concat(layer_head("layer", "key", "body_bytes"), "data"))
     parts = with_group_totals(bodies, _TILE, *map(F.expr, whole)).where("drawn > 0")

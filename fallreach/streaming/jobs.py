@@ -104,9 +104,12 @@ class StreamJob(ABC):
         A job keeps the `state_partitions` of its first start, by default the session's number of
         shuffle partitions.
         """
-        return self._launch(self.transform(feed).writeStream.foreachBatch(self.store), "progress", state_partitions, trigger)
+        writer = self.transform(feed).writeStream.foreachBatch(self.store)
+        return self._launch(writer, "progress", state_partitions, trigger)
 
-    def _launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None, trigger: dict) -> StreamingQuery:
+    def _launch(
+        self, writer: DataStreamWriter, name: str, state_partitions: int | None, trigger: dict
+    ) -> StreamingQuery:
         writer = writer.trigger(**trigger) if trigger else writer
         with _configured(self.spark, _STATE_SETTINGS | ({_PARTITIONS: state_partitions} if state_partitions else {})):
             return writer.start(checkpointLocation=f"{self.folder}/{name}")

@@ -16,7 +16,8 @@ BUILDINGS = "id bigint, height double, geom shape"
 
 
 def neighbourhoods(spark, *shapes):
-    return reproject(frame(spark, "fid bigint, geom shape", enumerate(shapes)), LON_LAT).withColumn("admin_level", F.lit(10))
+    zones = frame(spark, "fid bigint, geom shape", enumerate(shapes))
+    return reproject(zones, LON_LAT).withColumn("admin_level", F.lit(10))
 
 
 def street_layer(spark, lines):

@@ -105,7 +105,8 @@ def rebuild(rows):
 @given(batches_of(tangles | polygons, st.lists(polygons | tangles, max_size=2)))
 def test_rebuilt_outlines_are_valid_and_cover_exactly_what_is_left(rows):
     x, y = np.random.default_rng(0).uniform(-2, 12, (2, 3000))
-    for (subject, cutters), rebuilt in zip(rows, rebuild([subject, *cutters] for subject, cutters in rows), strict=True):
+    results = rebuild([subject, *cutters] for subject, cutters in rows)
+    for (subject, cutters), rebuilt in zip(rows, results, strict=True):
         left = inside(subject, x, y) & ~np.any([inside(cutter, x, y) for cutter in cutters], axis=0)
         assert (left == (rebuilt is not None and inside(rebuilt, x, y))).all()
         if rebuilt:
@@ -123,7 +124,8 @@ def test_a_long_outline_is_rebuilt_quickly():
 
 def test_valid_shapes_with_holes_and_members_need_no_rebuilding():
     shell, small = ring(0, 0, 10, 10), ring(2, 2, 4, 4)
-    faulty = [[[shell, ring(12, 2, 14, 4)]], [[shell], [small]], [[shell, ring(0, 2, 4, 4)]], [[shell, ring(1, 1, 8, 8), small]]]
+    faulty = [[[shell, ring(12, 2, 14, 4)]], [[shell], [small]], [[shell, ring(0, 2, 4, 4)]]]
+    faulty.append([[shell, ring(1, 1, 8, 8), small]])
     shapes = [COURTYARD, TWO_PIECES, U_SHAPE, *map(Shape, faulty), polygon((0, 0), (2, 2), (2, 0), (0, 2))]
     assert call(overlay.is_plainly_valid, [(shape,) for shape in shapes]) == [True] * 3 + [False] * 5
 

@@ -106,7 +106,8 @@ def test_blocks_stay_small_on_a_graph_without_locality(scaled_out, monkeypatch):
 
 def test_yields_are_carried_across_block_borders(any_scale):
     chance, tree = random.Random(7), scattered_tree(110)
-    rows = [(n, chance.choice([0.0, 5.0, 90.0]), n + 1.0, *a, *b, chance.uniform(1, 50)) for n, (a, b, _) in enumerate(tree)]
+    works = [0.0, 5.0, 90.0]
+    rows = [(n, chance.choice(works), n + 1.0, *a, *b, chance.uniform(1, 50)) for n, (a, b, _) in enumerate(tree)]
     schema = "road_id long, work double, distance double, x1 double, y1 double, x2 double, y2 double, residents double"
 
     def reaches(road, rung):

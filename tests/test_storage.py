@@ -128,7 +128,8 @@ def test_a_database_write_that_breaks_off_is_completed_without_doubles(spark, mo
 def test_postgis_gets_geometry_and_array_columns(spark):
     target = database.Database(spark, "jdbc:postgresql://made-up.invalid/maps", postgis=True)
     rows = [(["a,b", 'say "hi" \\', None], 29.0, 41.5), ([], 1.0, 2.0), (None, 1.0, 2.0)]
-    layer = points_from_lonlat(spark.createDataFrame(rows, "tags array<string>, x double, y double"), "x", "y").drop("y")
+    tagged = spark.createDataFrame(rows, "tags array<string>, x double, y double")
+    layer = points_from_lonlat(tagged, "x", "y").drop("y")
     assert database.table_definition(target, "places", layer) == (
         'CREATE TABLE "places" ("id" BIGINT PRIMARY KEY, "tags" TEXT[], "x" DOUBLE PRECISION,'
         ' "geom" GEOMETRY(Point, 4326))'
@@ -236,7 +237,11 @@ def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path
     assert_same(exposure.profile_values(stored.profile.read()).collect(), expected)
 
     reaching = stored.points.read().where("size(points) = 2").first().building_id
-    last = {"building_id": F.lit(reaching).cast("bigint"), "edited_at": F.expr("timestamp'2100'"), "edit_type": F.lit("delete")}
+    last = {
+        "building_id": F.lit(reaching).cast("bigint"),
+        "edited_at": F.expr("timestamp'2100'"),
+        "edit_type": F.lit("delete"),
+    }
     stored.refresh(late.limit(1).withColumns(last))
     written = (rows.layer.read(rows.layer.folders()[-1:]).count() for rows in (stored.points, stored.profile))
     assert list(written) == [1, 2]

@@ -140,9 +140,11 @@ def test_a_stream_without_any_broadcast(scaled_out, run, city):
 
 def test_one_edit_writes_only_what_it_touches(spark, city, tmp_path):
     tables = Tables(spark, str(city.folder))
-    building = next(one for zone in city.level(10) for one in city.centred_in[zone.fid] if valid(one.height) and one.height)
+    placed = (one for zone in city.level(10) for one in city.centred_in[zone.fid])
+    building = next(one for one in placed if valid(one.height) and one.height)
     edit = tables.buildings.where(F.col("id") == building.id).selectExpr(
-        "1L AS edit_id", "id AS building_id", "'modify' AS edit_type", "now() AS edited_at", "3 * height AS height", "geom"
+        *("1L AS edit_id", "id AS building_id", "'modify' AS edit_type", "now() AS edited_at"),
+        *("3 * height AS height", "geom"),
     )
     edit.repartition(1).write.parquet(str(tmp_path / "feed"))
     stock = ZoneBuildingStock(tables.zones, tables.buildings, str(tmp_path / "stock"))
@@ -150,6 +152,7 @@ def test_one_edit_writes_only_what_it_touches(spark, city, tmp_path):
     for job in (stock, jumps):
         job.catch_up(job.read_feed(str(tmp_path / "feed")), state_partitions=2)
     zones, verdicts = (rows.layer.read(rows.layer.folders()[-1:]).collect() for rows in (stock.totals, jumps.verdicts))
-    assert_same([(row.fid,) for row in zones], [(zone.fid,) for zone in city.level(10) if building in city.centred_in[zone.fid]])
+    holding = [(zone.fid,) for zone in city.level(10) if building in city.centred_in[zone.fid]]
+    assert_same([(row.fid,) for row in zones], holding)
     assert [row.edit_id for row in verdicts] == [1]
     assert list(tmp_path.glob("jumps/progress/state/**/*.changelog")), "the state is not kept in RocksDB"
