@@ -4,12 +4,14 @@ Every stage takes a session, the documents that the stage before has kept, and t
 tables. Its result is written as Parquet to the shared folder, and the next stage reads it from there.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fallreach.llm import jaccard_join, line_dedup, mixing, packing, quality
 from fallreach.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, training_labels, with_checksums
 from fallreach.llm.tokenizing import vocabulary_path
-from fallreach.session import working_table
+from fallreach.session import build_session, working_table
 from fallreach.sources.tables import Tables
 
 
@@ -54,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = working_table(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the sequences, with one subfolder for each length")
+    options = parser.parse_args()
+    packing.write_buckets(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
