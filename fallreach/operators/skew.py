@@ -60,7 +60,7 @@ def checkpoint_sized(
 ) -> tuple[DataFrame, dict]:
     """Checkpoint rows, finding any `metrics` and their `size` in bytes, with each counted `copies` times.
 
-    Rows that are `stored` already are only measured.
+    A metric may read a row's own `_bytes`. Rows that are `stored` already are only measured.
     """
     sized = rows.withColumn("_bytes", F.expr(copies) * _row_bytes(rows))
     measure = observed if stored else checkpoint_observed

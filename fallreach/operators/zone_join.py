@@ -6,7 +6,8 @@ copied to the cells it covers, and a zone that holds a third of all features is
 it has cells. Features too large for the margin use a coarser tier of patches, cut when first needed.
 """
 
-from functools import partial, reduce
+import threading
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,10 @@ from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
 from fallreach.operators.shapes import reproject, with_value
 from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded, join_salted
-from fallreach.session import Once, checkpoint, checkpoint_observed, concurrently, observed
+from fallreach.session import checkpoint, checkpoint_observed, observed
 
 # A tier is named by a bit shift, like a grid level: its cells and margin are 2**tier times the first's.
-_TIERS = range(0, 46, grid.LEVEL_BITS)
+_LAST_TIER = 45
 
 
 class _Patches(NamedTuple):
@@ -42,15 +43,15 @@ class ZoneIndex:
         self._columns = [name for name in zones.columns if name != "geom"]
         self._cell_size = 2 * grid.CELL_SIZE[srid]
         self._margin = 0.75 * self._cell_size
-        self._tiers = {tier: Once(partial(self._cut_zones, tier)) for tier in _TIERS}
+        self._tiers, self._cutting = {}, threading.Lock()
 
     def prepare(self) -> None:
         """Cut the zones now rather than on first use."""
-        self._tiers[0]()
+        self._cuts([0])
 
-    def _cut_zones(self, tier: int) -> _Patches:
+    def _cut_zones(self, tier: int) -> DataFrame:
         cut = patches("geom", self._cell_size * 2**tier, self._margin * 2**tier)
-        cells = (
+        return (
             self._zones.withColumn("_zone_box", G.bounds())
             .withColumn("_cut", F.explode_outer(cut))
             .where("_cut IS NOT NULL")
@@ -63,9 +64,21 @@ class ZoneIndex:
                 f"{grid.cell_key('_cut.shift', '_cut.i', '_cut.j')} AS _cell",
             )
         )
-        rows, seen = checkpoint_sized(cells, levels=grid.levels_in_use("_level"), **G.envelope("_zone_box"))
-        envelope = F.struct(*(F.lit(seen[side]).alias(side) for side in G.BOX_FIELDS))
-        return _Patches(rows, grid.shifts_of(seen["levels"]), seen["size"], envelope)
+
+    def _cuts(self, tiers: list[int]) -> list[_Patches]:
+        """The patches of some tiers. Those that are not cut yet are cut together."""
+        with self._cutting:
+            if missing := [tier for tier in tiers if tier not in self._tiers]:
+                metrics = G.envelope("_zone_box")
+                for tier in missing:
+                    metrics[f"levels_{tier}"] = grid.levels_in_use(f"if(_tier = {tier}, _level, null)")
+                    metrics[f"size_{tier}"] = F.expr(f"coalesce(sum(if(_tier = {tier}, _bytes, 0)), 0)")
+                rows, seen = checkpoint_sized(reduce(DataFrame.union, map(self._cut_zones, missing)), **metrics)
+                envelope = F.struct(*(F.lit(seen[side]).alias(side) for side in G.BOX_FIELDS))
+                for tier in missing:
+                    shifts = grid.shifts_of(seen[f"levels_{tier}"])
+                    self._tiers[tier] = _Patches(rows.where(f"_tier = {tier}"), shifts, seen[f"size_{tier}"], envelope)
+            return [self._tiers[tier] for tier in tiers]
 
     def _cell(self, shift: int | str) -> Column:
         """The cell of a `_box`'s south-west corner, on one level of its `_tier`."""
@@ -77,8 +90,7 @@ class ZoneIndex:
 
     def _look_up(self, boxed: DataFrame, tiers: list[int]) -> DataFrame:
         """Pair rows that have a `_box` and a `_tier` with that tier's patches around them."""
-        spark = boxed.sparkSession
-        cuts = concurrently(spark, *(self._tiers[tier] for tier in tiers))
+        spark, cuts = boxed.sparkSession, self._cuts(tiers)
         shifts = F.coalesce(*(F.when(F.col("_tier") == tier, F.lit(cut.shifts)) for tier, cut in zip(tiers, cuts)))
         keyed = boxed.withColumn("_shift", F.explode(shifts)).withColumn("_cell", self._cell("_shift"))
         index, keys = reduce(DataFrame.union, (cut.rows for cut in cuts)), ["_tier", "_cell"]
@@ -96,10 +108,10 @@ class ZoneIndex:
 
     def _tiered(self, features: DataFrame, stored: bool) -> tuple[DataFrame, list[int]]:
         """The features near the zones, with their `_box` and `_tier`, and the tiers that occur."""
-        boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self._tiers[0]().envelope)
+        boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self._cuts([0])[0].envelope)
         nearby = boxed.where(G.boxes_meet("_box", "_envelope")).drop("_envelope")
         excess = f"log2(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin, {self._margin}D) / {self._margin}D)"
-        tier = F.expr(f"int({grid.LEVEL_BITS} * ceil(least({excess}, {_TIERS[-1]}) / {grid.LEVEL_BITS}))")
+        tier = F.expr(f"int({grid.LEVEL_BITS} * ceil(least({excess}, {_LAST_TIER}) / {grid.LEVEL_BITS}))")
         measure = observed if stored else checkpoint_observed
         tiered, seen = measure(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"))
         return tiered, grid.shifts_of(seen["tiers"])
@@ -119,7 +131,7 @@ class ZoneIndex:
     def keep_meeting(self, features: DataFrame, stored: bool = False) -> DataFrame:
         """The features that meet any zone, each once. A cell's patches are gathered, so no repeat arises."""
         spark, keys, (rows, tiers) = features.sparkSession, ["_tier", "_cell"], self._tiered(features, stored)
-        cuts = concurrently(spark, *(self._tiers[tier] for tier in tiers))
+        cuts = self._cuts(tiers)
         index = reduce(DataFrame.union, (cut.rows for cut in cuts)).groupBy(keys).agg(F.collect_list("zone_geom"))
         found = {shift: f"_patches_{shift}" for cut in cuts for shift in cut.shifts}
         for shift, name in found.items():
