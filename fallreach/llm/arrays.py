@@ -124,6 +124,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     yield from unfinished
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak otherwise."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -133,6 +139,7 @@ def map_partitions(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.record_batch({name: columns[name] for name in wanted.names}).cast(wanted)
+        release_memory()
 
     return rows.mapInArrow(typed, schema)
 

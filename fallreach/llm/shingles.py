@@ -14,7 +14,7 @@ from fallreach.llm.arrays import Words, chunks, offsets, owners, ranges, run_sum
 SHINGLE_WORDS = 5
 
 # The most matrix cells, or listed pairs, that one step of counting overlaps holds.
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 19
 
 # Listing one pair of sets costs about as much as this many cells of a matrix product.
 _CELLS_PER_PAIR = 500

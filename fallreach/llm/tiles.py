@@ -28,6 +28,18 @@ MEMBERS_PER_CHUNK = 1500
 Comparison = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 
 
+def _roots(linked: np.ndarray, first_column: int) -> np.ndarray:
+    """The lowest member that each is connected to. Rows are members from 0, and columns from `first_column`.
+
+    One link for each row and column connects most of a dense tile, so that few others have to be listed.
+    """
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    a, b = np.append(rows, linked.argmax(axis=0)[columns]), np.append(linked.argmax(axis=1)[rows], columns)
+    root = lowest_connected(a, b + first_column, first_column + linked.shape[1])
+    a, b = np.nonzero(linked & (root[: len(linked), None] != root[first_column:]))
+    return lowest_connected(root[a], root[b + first_column], len(root))[root]
+
+
 def _compare(comparison: Comparison, tile_keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in whole_groups(batches, tile_keys):
         node, chunk, copies, low, high = (to_numpy(batch[name]) for name in ("node", "chunk", "copies", "low", "high"))
@@ -37,13 +49,11 @@ def _compare(comparison: Comparison, tile_keys: Sequence[str], batches: Iterator
             left, right = slice(start, middle), slice(start if within else middle, end)
             if middle == start or right.start == end:
                 continue
-            linked = linked_in(left, right)
-            a, b = np.nonzero(np.triu(linked, 1) if within else linked)
-            if len(a):
-                b += right.start - start
-                for one, other in ((a, b), (b, a)):
-                    np.add.at(links[start:end], one, copies[start:end][other])
-                root[start:end] = start + lowest_connected(a, b, end - start)
+            linked = np.triu(linked_in(left, right), 1) if within else linked_in(left, right)
+            if linked.any():
+                links[left] += np.einsum("ij,j->i", linked, copies[right])
+                links[right] += np.einsum("ij,i->j", linked, copies[left])
+                root[start:end] = start + _roots(linked, right.start - start)
         yield {"node": node[links > 0], "root": node[root[links > 0]], "links": links[links > 0]}
 
 
