@@ -74,38 +74,42 @@ def _as_road_layer(pieces: DataFrame) -> DataFrame:
 
 
 def split_at_junctions(roads: DataFrame) -> DataFrame:
-    """Cut each line at its inner vertices that another segment shares, into numbered pieces."""
-    paths = roads.where(G.has_geometry()).withColumn("path", G.vertices()).drop("geom")
-    paths = checkpoint(paths.withColumn("path", F.expr(G.without_repeats("path"))))
-    corners = paths.selectExpr("id", "size(path) - 1 AS last", "posexplode(path) AS (at, v)")
-    corners = corners.select("id", "last", "at", "v.*")
+    """Cut each line between its members and at inner vertices that another segment shares, into numbered pieces."""
+    members = F.expr(f"transform(flatten(geom.coords), part -> {G.without_repeats('part')})")
+    ends = F.expr("transform(_members, (part, n) -> size(flatten(slice(_members, 1, n + 1))) - 1)")
+    paths = roads.where(G.has_geometry()).withColumn("_members", members)
+    paths = checkpoint(paths.withColumns({"path": F.flatten("_members"), "_ends": ends}).drop("geom", "_members"))
+    corners = paths.selectExpr("id", "_ends", "posexplode(path) AS (at, v)").select("id", "_ends", "at", "v.*")
     junctions = corners.groupBy("x", "y").agg(F.expr("min(id) != max(id) AS shared")).where("shared")
     cuts = (
-        join_lookup(corners.where("at > 0 AND at < last"), junctions, ["x", "y"])
+        join_lookup(corners.where("at > 0 AND NOT arrays_overlap(_ends, array(at - 1, at))"), junctions, ["x", "y"])
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(at)) AS cuts"))
     )
     return (
         paths.join(cuts, "id", "left")
-        .withColumn("cuts", F.expr("coalesce(cuts, array()) || array(size(path) - 1)"))
+        .withColumn("cuts", F.expr("sort_array(coalesce(cuts, array()) || _ends)"))
         .selectExpr("*", "posexplode(cuts) AS (piece_no, stop)")
-        .withColumn("start", F.expr("coalesce(get(cuts, piece_no - 1), 0)"))
+        .withColumn("start", F.expr("get(cuts, piece_no - 1)"))
+        .withColumn("start", F.expr("coalesce(start + int(array_contains(_ends, start)), 0)"))
         .withColumns(
             {"path": F.expr("slice(path, start + 1, stop - start + 1)"), "piece_no": F.expr("piece_no + 1")}
         )
-        .drop("cuts", "start", "stop")
+        .drop("cuts", "start", "stop", "_ends")
         .transform(_as_road_layer)
     )
 
 
 def split_by_length(roads: DataFrame, limit: float = PIECE_LENGTH) -> DataFrame:
-    """Cut each line into the fewest equal pieces no longer than `limit`, keeping its bends."""
-    measured = with_length(roads).selectExpr(
-        "id", "geom", "length AS total", f"greatest(ceil(round(length, 6) / {limit}D), 1) AS pieces"
+    """Cut each member of each line into the fewest equal pieces no longer than `limit`, keeping its bends."""
+    members = roads.selectExpr("id", "posexplode(flatten(geom.coords)) AS (member, path)")
+    measured = with_length(members.withColumn("geom", G.line("path"))).selectExpr(
+        "id", "member", "geom", "length AS total", f"greatest(ceil(round(length, 6) / {limit}D), 1) AS pieces"
     )
-    along = Window.partitionBy("id").orderBy("edge_no")
+    earlier = F.sum("pieces").over(Window.partitionBy("id").orderBy("member")) - F.col("pieces")
+    along = Window.partitionBy("id", "earlier").orderBy("edge_no")
     edges = (
-        line_edges(measured, "id", "total", "pieces")
+        line_edges(measured.withColumn("earlier", earlier), "id", "earlier", "total", "pieces")
         .withColumn("stop", F.sum("length").over(along))
         .withColumn("start", F.lag("stop", default=0.0).over(along))
     )
@@ -125,7 +129,7 @@ def split_by_length(roads: DataFrame, limit: float = PIECE_LENGTH) -> DataFrame:
             f"if(piece_no = first, struct(x1 AS x, y1 AS y), {cut('(piece_no - 1)')}) AS tail",
             f"if(piece_no = last, struct(x2 AS x, y2 AS y), {cut('piece_no')}) AS head",
         )
-        .groupBy("id", "piece_no")
+        .groupBy("id", F.expr("int(earlier + piece_no) AS piece_no"))
         .agg(F.expr("sort_array(collect_list(struct(edge_no, tail, head))) AS parts"))
         .selectExpr("id", "piece_no", "array(parts[0].tail) || parts.head AS path")
         .withColumn("path", F.expr(G.without_repeats("path")))

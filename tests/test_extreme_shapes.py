@@ -9,6 +9,7 @@ from fallreach.functions.geometry import LON_LAT
 from fallreach.operators.shapes import line_edges, reproject
 from fallreach.plans import exposure, hexagons, streets
 from fallreach.plans.debris import safe_ground
+from fallreach.plans.roads import split_at_junctions, split_by_length
 from tests.support.planar import Shape
 from tests.support.rows import assert_same, box, frame, polygon
 
@@ -39,6 +40,11 @@ def test_no_edge_joins_the_members_of_a_line(spark):
     assert exposure.road_points(buildings, roads).select("building_id", "x").collect() == [(2, 95)]
     assert line_edges(roads).select("x1", "x2").collect() == [(0, 10), (90, 100)]
 
+    crossed = roads.union(street_layer(spark, [None, Shape.line((90, 0), (90, 9))]))
+    for pieces, expected in ((split_at_junctions(crossed), [0, 90]), (split_by_length(roads, 5), [0, 5, 90, 95])):
+        edges = line_edges(pieces.where("road_id = 0"), "piece_no").select("piece_no", "x1")
+        assert_same(edges.collect(), enumerate(expected, 1))
+
 
 def test_a_wild_height_is_paired_with_few_roads(spark, monkeypatch):
     roads = street_layer(spark, [Shape.line((100 * n, 0), (100 * n, 50)) for n in range(2000)])
