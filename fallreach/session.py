@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder that holds checkpoints and working tables."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -74,7 +76,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -83,6 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fallreach-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder

@@ -27,10 +27,6 @@ class FootprintTiles(StreamJob):
         self._totals = self.layer("totals")
         self._urls, self._mapped = listed_urls(manifest, location), obstacles(buildings)
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        parsed = parse_footprints(join_lookup(feed, self._urls, ["url"]))
-        return sorted_out(reproject(parsed, G.WEB_MERCATOR), "line_id AS id")
-
     def _totals_after(self, good: DataFrame, bad: DataFrame) -> DataFrame:
         lines = good.unionByName(bad, allowMissingColumns=True)
         parts = lines.select(
@@ -45,7 +41,8 @@ class FootprintTiles(StreamJob):
         return parts.groupBy("url").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        lines = checkpoint(batch)
+        parsed = parse_footprints(join_lookup(batch, self._urls, ["url"]))
+        lines = checkpoint(sorted_out(reproject(parsed, G.WEB_MERCATOR), "line_id AS id"))
         good = checkpoint(flag_overlap(lines.where("fault IS NULL").select("id", "url", "geom"), self._mapped))
         bad = lines.where("fault IS NOT NULL").drop("geom")
         totals = self._totals_after(good, bad)

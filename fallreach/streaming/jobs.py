@@ -86,9 +86,9 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. Joins belong in `store`, where crowded keys can be measured."""
+        return feed
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:

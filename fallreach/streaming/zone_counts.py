@@ -67,9 +67,6 @@ class _ZoneCounts(StreamJob):
     def facts(self, batch: DataFrame) -> DataFrame:
         """What some rows of the feed say about the zones, as rows of `fact_schema`."""
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return feed
-
     def store(self, batch: DataFrame, number: int) -> None:
         self._facts.write(self.facts(batch), "append", str(number))
 
