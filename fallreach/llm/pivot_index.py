@@ -6,6 +6,8 @@ Two vectors on a list are candidates if their heads share two pivots and their w
 share enough. Candidates are verified by their exact cosine.
 
 A pair belongs to the list of the lowest-numbered pivot that the heads share, so it is counted once.
+Where very many vectors have the same nearest pivot, those within half the allowed angle of one of
+them form a crowd, whose pairs are certain to be linked and are only counted.
 """
 
 import math
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
 from fallreach.llm.sampling import bounded_sample
-from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_in_tiles, linked_classes
+from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_in_tiles, core_links, linked_classes, with_core
 from fallreach.operators.blocks import schema_with
 from fallreach.operators.skew import join_lookup
 from fallreach.session import checkpoint, checkpoint_counted
@@ -105,19 +107,21 @@ def _describe(pivots: Broadcast, search: PivotSearch, batches: Iterator[pa.Recor
             nearest = nearest_pivots(_wrapped(rows["vector"], pivots.value.shape[1]), pivots.value, search.described_by)
             yield dict(zip(rows.schema.names, rows.columns)) | {
                 "description": binary_runs(nearest.astype("<u2"), np.full(len(rows), search.described_by)),
+                "nearest": nearest[:, 0],
                 "head": pa.FixedSizeListArray.from_arrays(np.sort(nearest[:, : search.head]).ravel(), search.head),
             }
 
 
 def _described(nodes: DataFrame, pivots: np.ndarray, search: PivotSearch) -> DataFrame:
-    """The vectors with their `description`, nearest pivot first, and its `head` in order of number."""
+    """The vectors with their `description`, its first or `nearest` pivot, and its `head` in order of number."""
     indexed = nodes.select("node", "copies", "scope", "vector")
     describe = partial(_describe, nodes.sparkSession.sparkContext.broadcast(pivots), search)
-    return checkpoint(map_partitions(indexed, describe, schema_with(indexed, "description binary, head array<int>")))
+    schema = schema_with(indexed, "description binary, nearest int, head array<int>")
+    return checkpoint(map_partitions(indexed, describe, schema))
 
 
 def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> DataFrame:
-    """The vectors on each list of several, by `scope`, `pivot` and `second`.
+    """The vectors on each list of several, by `scope`, `pivot` and `second`. Its largest `crowd` is its core.
 
     Candidates share two pivots of their heads, so the highest-numbered needs no list. Where lists
     would outgrow a chunk on average, they are subdivided by the second, which changes no result.
@@ -127,10 +131,19 @@ def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> Da
     else:
         keys = [(f"head[{first}]", "-1") for first in range(search.head - 1)]
     lists = ", ".join(f"struct({pivot} AS pivot, {second} AS second)" for pivot, second in keys)
-    posted = described.selectExpr("*", f"inline(array({lists}))").drop("head")
-    sizes = posted.groupBy(_LIST).count().where("count > 1")
-    chunked = sizes.withColumn("chunks", F.ceil(F.col("count") / search.members_per_chunk)).drop("count")
-    return join_lookup(posted, chunked, _LIST)
+    posted = described.selectExpr("*", f"inline(array({lists}))").drop("nearest", "head")
+    parts, chunk = posted.groupBy(*_LIST, "crowd").count(), search.members_per_chunk
+    sizes = parts.groupBy(_LIST).agg(
+        F.expr("sum(count) AS size"), F.expr("max(struct(if(crowd IS NULL, 0, count) AS size, crowd)) AS main")
+    )
+    chunked = sizes.where("size > 1").selectExpr(
+        *_LIST,
+        "main.crowd AS main",
+        f"ceil(main.size / {chunk}) AS core_chunks",
+        f"ceil((size - main.size) / {chunk}) AS fringe_chunks",
+    )
+    marks = {"core": F.expr("(crowd = main) IS TRUE"), "crowd": F.coalesce("crowd", "node")}
+    return join_lookup(posted, chunked, _LIST).withColumns(marks).drop("main")
 
 
 def _candidates(search: PivotSearch, left: np.ndarray, right: np.ndarray, pivot: int, second: int) -> np.ndarray:
@@ -147,26 +160,49 @@ def _candidates(search: PivotSearch, left: np.ndarray, right: np.ndarray, pivot:
     return belongs & (shared(rank < search.described_by) >= search.least_shared)
 
 
-def _by_cosine(search: PivotSearch, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
-    descriptions = flat_bytes(batch["description"])[0].view("<u2").reshape(len(batch), -1)
-    (values, sizes), pivot, second = _directions(batch["vector"]), to_numpy(batch["pivot"]), to_numpy(batch["second"])
+def _by_cosine(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+    values, sizes = _directions(batch["vector"])
     bounds = offsets(sizes)
 
     def directions(rows: slice) -> np.ndarray:
         return values[bounds[rows.start] : bounds[rows.stop]].reshape(-1, sizes[rows.start])
 
+    return lambda left, right: directions(left) @ directions(right).T >= threshold
+
+
+def _verified_candidates(search: PivotSearch, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+    descriptions = flat_bytes(batch["description"])[0].view("<u2").reshape(len(batch), -1)
+    pivot, second, crowd = (to_numpy(batch[name]) for name in ("pivot", "second", "crowd"))
+    verified = _by_cosine(search.threshold, batch)
+
     def linked(left: slice, right: slice) -> np.ndarray:
         found = _candidates(search, descriptions[left], descriptions[right], pivot[left.start], second[left.start])
-        if left == right:
-            np.fill_diagonal(found, False)
-        if found.any():
-            rows, columns = found.any(axis=1), found.any(axis=0)
-            found[np.ix_(rows, columns)] &= directions(left)[rows] @ directions(right)[columns].T >= search.threshold
-        return found
+        found &= crowd[left, None] != crowd[right]
+        return found & verified(left, right) if found.any() else found
 
     return linked
 
 
+def _links_in_crowds(described: DataFrame, search: PivotSearch) -> DataFrame:
+    keys, chunks = ["scope", "nearest"], F.ceil(F.count("*") / search.members_per_chunk).alias("chunks")
+    groups = described.groupBy(keys).agg(F.min("node").alias("leader"), chunks)
+    crowded, count = checkpoint_counted(groups.where("chunks > 1"))
+    if not count:
+        return described.selectExpr("node", "node AS root", "0L AS links").limit(0)
+    halfway = partial(_by_cosine, math.cos(math.acos(search.threshold) / 2))
+    members = join_lookup(described.select(*keys, "node", "copies", "vector"), crowded, keys)
+    return core_links(with_core(members, keys, halfway))
+
+
+def _links(nodes: DataFrame, count: int, search: PivotSearch) -> DataFrame:
+    pivots = _fit_pivots(nodes, search)
+    described = _described(nodes, pivots, search)
+    certain = _links_in_crowds(described, search)
+    marked = described.join(certain.selectExpr("node", "root AS crowd").hint("merge"), "node", "left")
+    postings = _postings(marked, count / max(len(pivots), 1), search)
+    return checkpoint(compare_in_tiles(postings, _LIST, partial(_verified_candidates, search)).union(certain))
+
+
 def _digested(embeddings: DataFrame, within: Column) -> DataFrame:
     """Each row's `vec_id` and `vector`; if it can link, a `digest` of it and a `scope` to compare it in."""
     single = dict(embeddings.select("embedding").dtypes)["embedding"] == "array<float>"
@@ -200,9 +236,7 @@ def near_duplicate_vectors(
     )
     numbered = distinct.sortWithinPartitions("digest", "scope").withColumn("node", F.monotonically_increasing_id())
     nodes, count = checkpoint_counted(numbered)
-    pivots = _fit_pivots(nodes, search)
-    postings = _postings(_described(nodes, pivots, search), count / max(len(pivots), 1), search)
-    classes = linked_classes(nodes, compare_in_tiles(postings, _LIST, partial(_by_cosine, search)))
+    classes = linked_classes(nodes, _links(nodes, count, search))
     return (
         join_lookup(rows.select("vec_id", "digest"), classes, ["digest"], "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(keeper, vec_id) AS component_id")

@@ -68,28 +68,32 @@ def _in_tiles(members: DataFrame, keys: Sequence[str], comparison: Comparison) -
         members.where("partners > 0")
         .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .drop("chunks", "partners", "partner")
+        .drop("partners", "partner")
     )
     compare = partial(_compare, comparison, tile_keys)
     return map_partitions(_gathered(tiled, tile_keys, "chunk"), compare, "node long, root long, links long")
 
 
-def _dealt_evenly(members: DataFrame) -> DataFrame:
-    return members.selectExpr("*", "pmod(xxhash64(node), chunks) AS chunk", "chunks AS partners")
-
-
 def compare_in_tiles(members: DataFrame, keys: Sequence[str], comparison: Comparison) -> DataFrame:
-    """Apply `comparison` once to every two members that have the same integer `keys`.
+    """Apply `comparison` once to every two members with the same integer `keys`, unless both are in the `core`.
 
-    A member has a long `node`, the number of `copies` that it stands for, and the number of `chunks`
-    for its group. Returns a row for each tile in which a `node` has links: `links`, the copies of its
-    partners there, and `root`, a node that is the same for all that are connected there.
+    A member has a long `node`, the number of `copies` that it stands for, and its group's numbers of
+    `core_chunks` and `fringe_chunks`. Returns a row for each tile in which a `node` has links: `links`,
+    the copies of its partners there, and `root`, a node that is the same for all that are connected there.
     """
-    return checkpoint(_in_tiles(_dealt_evenly(members), keys, comparison))
+    dealt = members.selectExpr(
+        "* EXCEPT (core, core_chunks, fringe_chunks)",
+        "pmod(xxhash64(node), if(core, core_chunks, fringe_chunks)) + if(core, fringe_chunks, 0) AS chunk",
+        "fringe_chunks + if(core, 0, core_chunks) AS partners",
+    )
+    return _in_tiles(dealt, keys, comparison)
+
 
+def with_core(members: DataFrame, keys: Sequence[str], in_core: Comparison) -> DataFrame:
+    """Mark as `core` the members that pass `in_core` against their `leader`, who visits all the group's `chunks`.
 
-def _with_core(members: DataFrame, keys: Sequence[str], in_core: Comparison) -> DataFrame:
-    """Mark the `core` of each group, in one pass that sends the leader to every chunk."""
+    Also adds the group's `core_copies`, and its chunks divided into `core_chunks` and `fringe_chunks`.
+    """
     chunk_keys, columns = [*keys, "visited"], members.columns
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,36 +103,35 @@ def _with_core(members: DataFrame, keys: Sequence[str], in_core: Comparison) ->
             at_home = to_numpy(batch["chunk"]) == to_numpy(batch["visited"])
             yield batch.select(columns).append_column("core", pa.array(core)).filter(at_home)
 
+    homes = members.withColumn("chunk", F.expr("pmod(xxhash64(node), chunks)"))
     visits = F.expr("explode(if(node = leader, sequence(0L, chunks - 1), array(chunk)))")
-    led = _gathered(_dealt_evenly(members).withColumn("visited", visits), chunk_keys, "node != leader")
-    return checkpoint(led.mapInArrow(mark, members.withColumn("core", F.lit(True)).schema))
+    led = _gathered(homes.withColumn("visited", visits), chunk_keys, "node != leader")
+    return with_group_totals(
+        checkpoint(led.mapInArrow(mark, members.withColumn("core", F.lit(True)).schema)),
+        keys,
+        F.expr("sum(if(core, copies, 0)) AS core_copies"),
+        F.expr("ceil(avg(if(core, chunks, 0))) AS core_chunks"),
+        F.expr("ceil(avg(if(core, 0, chunks))) AS fringe_chunks"),
+    )
+
+
+def core_links(marked: DataFrame) -> DataFrame:
+    """The links within the cores that `with_core` has marked, in the form of `compare_in_tiles`."""
+    linked = marked.where("core AND core_copies > copies")
+    return linked.selectExpr("node", "leader AS root", "core_copies - copies AS links")
 
 
 def compare_around_cores(
     members: DataFrame, keys: Sequence[str], comparison: Comparison, in_core: Comparison
 ) -> DataFrame:
-    """Like `compare_in_tiles`, at a cost that grows only in step with a tight crowd.
-
-    Members also name their group's `leader`. Those of a crowded group that pass `in_core` against the
-    leader count as linked to each other, and are compared only with the rest, the fringe.
-    """
+    """All the links in each group, checkpointed. Only groups of several `chunks` are searched for a core."""
     members, seen = checkpoint_observed(members, crowded=F.expr("count_if(chunks > 1)"))
+    small = members.where("chunks = 1").selectExpr("*", "false AS core", "0L AS core_chunks", "1L AS fringe_chunks")
     if not seen["crowded"]:
-        return compare_in_tiles(members, keys, comparison)
-    sizes = (
-        "sum(if(core, copies, 0)) AS core_copies",
-        "ceil(avg(if(core, chunks, 0))) AS core_chunks",
-        "ceil(avg(if(core, 0, chunks))) AS fringe_chunks",
-    )
-    crowds = with_group_totals(_with_core(members.where("chunks > 1"), keys, in_core), keys, *map(F.expr, sizes))
-    dealt = crowds.selectExpr(
-        *members.columns,
-        "pmod(xxhash64(node), if(core, core_chunks, fringe_chunks)) + if(core, fringe_chunks, 0) AS chunk",
-        "fringe_chunks + if(core, 0, core_chunks) AS partners",
-    )
-    compared = _in_tiles(_dealt_evenly(members.where("chunks = 1")).union(dealt), keys, comparison)
-    cores = crowds.where("core AND core_copies > copies").selectExpr("node", "leader", "core_copies - copies")
-    return checkpoint(compared.union(cores))
+        return checkpoint(compare_in_tiles(small, keys, comparison))
+    crowds = with_core(members.where("chunks > 1"), keys, in_core)
+    compared = compare_in_tiles(small.union(crowds.select(small.columns)), keys, comparison)
+    return checkpoint(compared.union(core_links(crowds)))
 
 
 def spanning_links(found: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fallreach.llm import queries, tiles
+from fallreach.llm import queries
 from fallreach.llm.jaccard_join import JaccardSearch, Pruner, drop_near_duplicates, jaccard_classes
 from fallreach.llm.shingles import ShingleSets
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, nulls_last, plain_rows, words
@@ -57,19 +57,12 @@ def test_links_and_classes_equal_brute_force(request, session, chunk):
     assert_rows(found.collect(), [(*row, row[0] == row[1]) for row in expected_classes(rows)])
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    chance, placed, in_tiles = random.Random(12), [], tiles._in_tiles
-    base = " ".join(words(chance, 400))
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_places):
+    base = " ".join(words(random.Random(12), 400))
     rows = [(number, f"{base} copy{number}") for number in range(3000)] + [(3000, base[: len(base) * 85 // 100])]
-
-    def counted(members, *rest):
-        placed.append(members.groupBy().sum("partners").first()[0])
-        return in_tiles(members, *rest)
-
-    monkeypatch.setattr(tiles, "_in_tiles", counted)
     found = jaccard_classes(documents(spark, rows), JaccardSearch(members_per_chunk=50))
     assert found.select("class_id", "n_links", "class_size").distinct().collect() == [(0, 3000, 3001)]
-    assert placed[-1] < 1.1 * len(rows)
+    assert tile_places[-1] < 1.1 * len(rows)
 
 
 def test_exactly_one_row_of_each_class_stays(spark):

@@ -46,7 +46,8 @@ def test_crowds_chains_and_near_misses(any_scale, search):
         chain.append(turned(chance, chain[-1], 0.985))
     crowd, copies = turned(chance, base[[0] * 150], 0.99), base[[2] * 60]
     just_in, just_out = 7 * turned(chance, base[:40], 0.9801), turned(chance, base[:40], 0.9799)
-    vectors = np.vstack([base, crowd, copies, chain, just_in, just_out])
+    tight = [turned(chance, base[[3] * 90], cosine) for cosine in (0.99999, 0.997, 0.985)]
+    vectors = np.vstack([base, crowd, *tight, copies, chain, just_in, just_out])
     labels = chance.choice([3, 3, 3, 4], len(vectors))
     found = near_duplicate_vectors(documents(any_scale, as_rows(vectors, labels), SCHEMA), "label", search)
     assert_rows(found.collect(), expected_rows(vectors, labels))
@@ -62,6 +63,15 @@ def test_recall_of_the_ready_made_job_right_at_the_threshold(spark, tmp_path):
     assert len(linked) / 6000 > 0.99
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_places):
+    chance = np.random.default_rng(3)
+    centre = unit(chance.normal(size=(1, 64)))
+    vectors = np.vstack([turned(chance, centre[[0] * 4000], 0.9999), unit(chance.normal(size=(100, 64)))])
+    found = near_duplicate_vectors(table(spark, as_rows(vectors, np.zeros(4100, int)), SCHEMA))
+    assert dict(found.groupBy("n_links").count().collect()) == {3999: 4000, 0: 100}
+    assert tile_places[-1] < 6 * len(vectors)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)] + [(20, [1.0, 0.0], None)] * 2
