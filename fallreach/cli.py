@@ -54,6 +54,11 @@ def _load_places(options: argparse.Namespace) -> None:
     print(f"{written:,} places written")
 
 
+def _dump_places(options: argparse.Namespace) -> None:
+    box = places.Box(*options.box)
+    print(f"{places.dump_places(build_session(), options.files, box, options.output, options.table):,} places written")
+
+
 def _load_footprints(options: argparse.Namespace) -> None:
     spark = build_session()
     buildings = read_layer(spark, options.buildings, srid=WEB_MERCATOR)
@@ -93,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--box", nargs=4, type=float, default=places.STUDY_BOX, metavar=("W", "S", "E", "N"))
     place.add_argument("--output", required=True, help="the layer to append to")
 
+    dump = command("dump-places", _dump_places, "turn place files into bulk-load files for PostGIS")
+    dump.add_argument("files", help="a pattern of Parquet files")
+    dump.add_argument("--box", nargs=4, type=float, default=places.STUDY_BOX, metavar=("W", "S", "E", "N"))
+    dump.add_argument("--table", default="places", help="the name of the database table")
+    dump.add_argument("--output", required=True, help="a new folder for the files")
+
     tile = command("load-footprints", _load_footprints, "append a country's footprint files to a layer")
     tile.add_argument("manifest", help="a CSV file with the columns Location and Url")
     tile.add_argument("--location", default=footprints.STUDY_LOCATION)

@@ -106,6 +106,11 @@ def envelope(boxes: str) -> dict[str, Column]:
     return {side: F.coalesce(extreme(f"{boxes}.{side}"), F.lit(0.0)) for side, extreme in extremes}
 
 
+def extent() -> list[Column]:
+    """Aggregates for the outermost of the columns `xmin`, `ymin`, `xmax` and `ymax`; null if there are none."""
+    return [extreme(side).alias(side) for side, extreme in zip(BOX_FIELDS, (F.min, F.min, F.max, F.max))]
+
+
 def boxes_meet(a: str, b: str) -> Column:
     """True if two boxes share a point."""
     return F.expr(

@@ -1,13 +1,13 @@
 """Append layers to a relational database over JDBC, and read them back.
 
-Shapes are stored as well-known text beside their coordinate system, and lists as JSON text, so no
+Shapes are stored as well-known text that names their coordinate system, and lists as JSON text, so no
 spatial or array support is needed. A PostGIS database gets true geometry and array columns instead.
 The database's JDBC jar must be on Spark's class path.
 """
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import POINT, has_geometry
-from fallreach.functions.well_known import from_wkb, from_wkt, to_wkt
+from fallreach.functions.well_known import from_ewkt, from_wkb, to_ewkt
 from fallreach.operators.ids import assign_ids
+from fallreach.operators.shapes import with_value
 from fallreach.session import checkpoint, fresh_folder, is_local
 
 log = logging.getLogger(__name__)
@@ -40,15 +41,36 @@ _COLUMN_TYPES = {
 }
 
 
+def quoted(*parts: str | None) -> str:
+    """A name in standard SQL, from those of its parts that are given."""
+    return ".".join('"' + part.replace('"', '""') + '"' for part in parts if part)
+
+
+def _lists(listing: JavaObject, **wanted: str) -> bool:
+    """Tell whether a JDBC listing has a row with exactly these values; its own search takes `_` for any letter."""
+    while listing.next():
+        if all(listing.getString(column) == value for column, value in wanted.items()):
+            return True
+    return False
+
+
 @dataclass(frozen=True)
 class Database:
-    """A JDBC url with its connection properties, how many connections it may be given, and its kind."""
+    """A JDBC url with its connection properties, how many connections it may be given, and its kind.
+
+    Tables are in `schema`, or else in the connection's default one.
+    """
 
     spark: SparkSession
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     postgis: bool = False
+    schema: str | None = None
+
+    def qualified(self, table: str) -> str:
+        """A table's name, as SQL needs it."""
+        return quoted(self.schema, table)
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -62,11 +84,14 @@ class Database:
         finally:
             connection.close()
 
-    def create_if_absent(self, table: str, layer: DataFrame) -> None:
-        """Create a table for a layer, by `table_definition`."""
+    def create_if_absent(self, table: str, layer: DataFrame, required: Sequence[str] = ()) -> None:
+        """Create a table for a layer, by `table_definition`, and its schema if need be."""
         with self._connection() as connection:
-            if not connection.getMetaData().getTables(None, connection.getSchema(), table, None).next():
-                connection.createStatement().executeUpdate(table_definition(self, table, layer))
+            known, schema = connection.getMetaData(), self.schema or connection.getSchema()
+            if self.schema and not _lists(known.getSchemas(), TABLE_SCHEM=schema):
+                connection.createStatement().executeUpdate(f"CREATE SCHEMA {quoted(schema)}")
+            if not _lists(known.getTables(None, schema, table, None), TABLE_SCHEM=schema, TABLE_NAME=table):
+                connection.createStatement().executeUpdate(table_definition(self, table, layer, required))
 
     def _number(self, query: str) -> int:
         with self._connection() as connection:
@@ -76,17 +101,17 @@ class Database:
 
     def last_id(self, table: str) -> int:
         """The greatest key in a table; 0 if it is empty."""
-        return self._number(f'SELECT MAX("id") FROM "{table}"')
+        return self._number(f'SELECT MAX("id") FROM {self.qualified(table)}')
 
     def count(self, table: str, after_id: int = 0) -> int:
         """The number of rows with keys above `after_id`."""
-        return self._number(f'SELECT COUNT(*) FROM "{table}" WHERE "id" > {after_id}')
+        return self._number(f'SELECT COUNT(*) FROM {self.qualified(table)} WHERE "id" > {after_id}')
 
     def read(self, table: str, after_id: int = 0) -> DataFrame:
         """The rows of a table with keys above `after_id`, read in parallel by key range."""
         bounds = (after_id, self.last_id(table) + 1, self.connections)
         rows = self.spark.read.option("fetchsize", BATCH_SIZE).jdbc(
-            self.url, f'"{table}"', "id", *bounds, properties=self.properties
+            self.url, self.qualified(table), "id", *bounds, properties=self.properties
         )
         return rows.where(F.col("id") > after_id)
 
@@ -123,7 +148,17 @@ def _geometry_column(layer: DataFrame) -> str:
     return f"GEOMETRY({'Point' if found[0].kind == POINT else 'Geometry'}, {found[0].srid})"
 
 
-def _array_literal(name: str) -> Column:
+def postgis_types(layer: DataFrame, geometry: str | None = None) -> dict[str, str]:
+    """The PostGIS type of each column. That of the shapes is `geometry`, or else the narrowest that fits."""
+    types = {
+        name: "TEXT[]" if kind.startswith("array") else _COLUMN_TYPES.get(kind, "TEXT") for name, kind in layer.dtypes
+    }
+    return types | {"geom": geometry or _geometry_column(layer)}
+
+
+def array_literal(name: str) -> Column:
+    """A list as PostgreSQL reads it, with every element but null in double quotes."""
+
     def element(value: Column) -> Column:
         return F.coalesce(F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"')), F.lit("NULL"))
 
@@ -132,37 +167,42 @@ def _array_literal(name: str) -> Column:
 
 def database_rows(database: Database, layer: DataFrame) -> DataFrame:
     """A layer as it is sent, with shapes and lists as text and any `id` renamed to `source_id`."""
-    lists = [name for name, kind in layer.dtypes if kind.startswith("array")]
-    if database.postgis:
-        labelled = F.concat(F.format_string("SRID=%d;", "geom.srid"), to_wkt())
-        encoded = {name: _array_literal(name) for name in lists} | {"geom": labelled}
-    else:
-        encoded = {name: F.to_json(name) for name in lists} | {"geom": to_wkt(), "srid": F.col("geom.srid")}
-    return layer.withColumnRenamed("id", "source_id").withColumns(encoded)
+    as_text = array_literal if database.postgis else F.to_json
+    lists = {name: as_text(name) for name, kind in layer.dtypes if kind.startswith("array")}
+    return layer.withColumnRenamed("id", "source_id").withColumns({**lists, "geom": to_ewkt()})
 
 
-def table_definition(database: Database, table: str, layer: DataFrame) -> str:
-    """The statement that creates a table for a layer's `database_rows`, with the primary key `id`."""
-    text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
-    types = {name: _COLUMN_TYPES.get(kind, text) for name, kind in database_rows(database, layer).dtypes}
+def table_definition(database: Database, table: str, layer: DataFrame, required: Sequence[str] = ()) -> str:
+    """The statement that creates a table for a layer's `database_rows`, with the primary key `id`.
+
+    The `required` columns refuse null.
+    """
+    layer = layer.withColumnRenamed("id", "source_id")
     if database.postgis:
-        types |= {name: "TEXT[]" for name, kind in layer.dtypes if kind.startswith("array")}
-        types["geom"] = _geometry_column(layer)
-    declared = ", ".join(f'"{name}" {kind}' for name, kind in types.items())
-    return f'CREATE TABLE "{table}" ("id" BIGINT PRIMARY KEY, {declared})'
+        types = postgis_types(layer)
+    else:
+        text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
+        types = {name: _COLUMN_TYPES.get(kind, text) for name, kind in layer.dtypes}
+    declared = (f"{quoted(name)} {kind}{' NOT NULL' if name in required else ''}" for name, kind in types.items())
+    return f'CREATE TABLE {database.qualified(table)} ("id" BIGINT PRIMARY KEY, {", ".join(declared)})'
 
 
 def write_layer_jdbc(
-    layer: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE
+    layer: DataFrame,
+    database: Database,
+    table: str,
+    batch_size: int = BATCH_SIZE,
+    required: Sequence[str] = (),
+    on_failure: Callable[[str], None] | None = None,
 ) -> int:
     """Append a layer to a table under new keys, creating it if absent; return the rows written.
 
     Each partition is one transaction. If an executor is lost just after committing, Spark's retry
     runs into the primary key, so a failed write is repeated for the rows that are still missing.
-    If it keeps failing, the job fails.
+    The reason for every failed write is logged and given to `on_failure`. If it keeps failing, the job fails.
     """
-    database.create_if_absent(table, layer)
-    last_id = database.last_id(table)
+    database.create_if_absent(table, layer, required)
+    name, last_id = database.qualified(table), database.last_id(table)
     rows = missing = assign_ids(database_rows(database, layer), start=last_id + 1)
     options = {"batchsize": batch_size, "numPartitions": database.connections}
     if database.postgis:
@@ -170,15 +210,18 @@ def write_layer_jdbc(
         options["stringtype"] = "unspecified"
     for attempt in range(1, WRITE_ATTEMPTS + 1):
         try:
-            missing.write.options(**options).jdbc(database.url, f'"{table}"', "append", database.properties)
+            missing.write.options(**options).jdbc(database.url, name, "append", database.properties)
             break
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            reason = error.java_exception.toString().partition("\n")[0]
+            log.warning("write %d of %d to %s failed: %s", attempt, WRITE_ATTEMPTS, name, reason)
+            if on_failure:
+                on_failure(reason)
             if attempt == WRITE_ATTEMPTS:
                 raise
-            log.warning("writing to %s failed; trying the missing rows again", table)
             missing = rows.join(checkpoint(database.read(table, last_id).select("id")), "id", "anti")
     written = database.count(table, last_id)
-    log.info("wrote %d rows to %s", written, table)
+    log.info("wrote %d rows to %s", written, name)
     return written
 
 
@@ -187,4 +230,4 @@ def read_layer_jdbc(database: Database, table: str, lists: Sequence[str] = ()) -
     if database.postgis:
         return database.read(table).withColumn("geom", F.unhex("geom")).withColumn("geom", from_wkb("geom"))
     decoded = {name: F.from_json(name, "array<string>") for name in lists}
-    return database.read(table).withColumns({**decoded, "geom": from_wkt("geom", "srid")}).drop("srid")
+    return with_value(database.read(table).withColumns(decoded), "geom", from_ewkt("geom"))

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return _hadoop_path(spark, path).toUri().toString()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a new file in UTF-8; an existing file is refused."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
 def publish_lines(lines: DataFrame, folder: str, name: str) -> None:
     """Write a column of text as files in `folder`, named by the pattern `name` with a number for its `{}`.
 

@@ -5,9 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallreach.functions.geometry import LON_LAT
 from fallreach.operators.ids import assign_ids, next_id
 from fallreach.operators.ranking import latest
 from fallreach.operators.shapes import points_from_lonlat
+from fallreach.sources.bulk_load import write_dump
 from fallreach.sources.keyed_layers import KeyedLayer
 from fallreach.sources.layers import Layer
 from fallreach.sources.tables import SCHEMAS
@@ -82,6 +84,12 @@ def ingest_places(spark: SparkSession, pattern: str, box: Box, target: str) -> i
     return layer.write(points_from_lonlat(keyed.select("id", *ATTRIBUTES)), "append")
 
 
+def dump_places(spark: SparkSession, pattern: str, box: Box, target: str, table: str = "places") -> int:
+    """Write the places in a box as bulk-load files for a PostGIS table, and return how many rows were written."""
+    points = points_from_lonlat(clean_places(read_places(spark, pattern), box))
+    return write_dump(points, target, table, f"GEOMETRY(Point, {LON_LAT})")
+
+
 def identified_places(places: DataFrame, box: Box = STUDY_BOX) -> DataFrame:
     """The clean records that name their place."""
     return clean_places(places.where("fsq_place_id != ''"), box)

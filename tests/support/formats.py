@@ -13,8 +13,21 @@ def read_wkt(text):
         return None
     name, body = text.split(" ", 1)
     nested = json.loads(re.sub(r"([^\s(),]+) ([^\s(),]+)", r"(\1,\2)", body).replace("(", "[").replace(")", "]"))
-    members = nested if name == "MULTIPOLYGON" else [nested]
-    return Shape([[[tuple(point) for point in ring] for ring in member] for member in members])
+    members, is_polygon = nested if name.startswith("MULTI") else [nested], name.endswith("POLYGON")
+    members = members if is_polygon else [[path] for path in members]
+    return Shape([[[tuple(point) for point in ring] for ring in member] for member in members], is_polygon)
+
+
+def copy_field(value):
+    escapes = str.maketrans({"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"})
+    return r"\N" if value is None else str(value).translate(escapes)
+
+
+def array_text(texts):
+    if texts is None:
+        return None
+    escapes = str.maketrans({"\\": r"\\", '"': r"\""})
+    return "{" + ",".join("NULL" if text is None else f'"{text.translate(escapes)}"' for text in texts) + "}"
 
 
 def write_wkb(shape, order="<"):

@@ -31,3 +31,9 @@ def test_load_footprints_from_a_mirror(spark, city, tmp_path, capsys):
     )
     assert capsys.readouterr().out == "1 footprints written, 1 lines rejected\n"
     assert read_layer(spark, str(tmp_path / "out")).columns == ["id", "geom", "osm"]
+
+
+def test_dump_places(spark, city, tmp_path, capsys):
+    main(["dump-places", str(city.folder / "places.parquet"), "--table", "venues", "--output", str(tmp_path)])
+    assert capsys.readouterr().out == f"{len(city.clean_records):,} places written\n"
+    assert '"venues"' in (tmp_path / "definition.sql").read_text()

@@ -1,5 +1,7 @@
 """Stored layers, loads and runs: repeated, stopped half way, or failing."""
 
+import math
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -121,10 +123,31 @@ def test_a_database_write_that_breaks_off_is_completed_without_doubles(spark, mo
         return numbered
 
     monkeypatch.setattr(database, "assign_ids", commit_some_early)
-    assert database.write_layer_jdbc(layer, target, "numbers") == 40
+    failures = []
+    assert database.write_layer_jdbc(layer, target, "numbers", on_failure=failures.append) == 40
+    assert "duplicate key" in failures[0]
     assert sorted(row.number for row in target.read("numbers").collect()) == list(range(40))
 
 
+def test_footprints_are_appended_to_a_table_in_a_schema(spark, tables, tmp_path):
+    # The manifest and its file, with a very detailed outline and a broken line, are made up for the test.
+    circle = [(math.cos(step / 1000), math.sin(step / 1000)) for step in [*range(6000), 0]]
+    (tmp_path / "a").write_text(f"{feature([circle, ring(0, 0, 0.1, 0.1)])}\nbroken\n")
+    (tmp_path / "links.csv").write_text(f"Location,Url\nOskaria,{tmp_path / 'a'}\n")
+    server = database.embedded_database(spark)
+    for location, report in (("Nowhere", (0, 0, [])), ("Oskaria", (1, 1, [])), ("Oskaria", (1, 1, []))):
+        arguments = str(tmp_path / "links.csv"), location, server, "open maps", "found", tables.buildings
+        assert footprints.ingest_footprints_jdbc(*arguments) == report
+
+    target = replace(server, schema="open maps")
+    stored = database.read_layer_jdbc(target, "found")
+    assert target.read("found").columns == ["id", "geom", "osm"]
+    shapes = [(row.id, row.geom.srid, [len(path) for path in row.geom.coords[0]]) for row in stored.collect()]
+    assert sorted(shapes) == [(1, 3857, [6001, 5]), (2, 3857, [6001, 5])]
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        database.write_layer_jdbc(stored.selectExpr("geom", "boolean(null) AS osm"), target, "found")
+
+
 def test_postgis_gets_geometry_and_array_columns(spark):
     target = database.Database(spark, "jdbc:postgresql://made-up.invalid/maps", postgis=True)
     rows = [(["a,b", 'say "hi" \\', None], 29.0, 41.5), ([], 1.0, 2.0), (None, 1.0, 2.0)]
