@@ -4,8 +4,9 @@ import hashlib
 import logging
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids
@@ -14,6 +15,7 @@ from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, exposure, hexagons
 from fallreach.plans.zones import select_zones, zone_report
 from fallreach.session import concurrently
+from fallreach.sources.catalog import Schema
 from fallreach.sources.layers import Layer
 from fallreach.sources.tables import Tables, require_columns
 
@@ -22,6 +24,44 @@ log = logging.getLogger(__name__)
 STUDY_CITY = "İlvaren"
 
 
+class InputTables(NamedTuple):
+    """The names of the four tables that a city is cut from."""
+
+    zones: str = "admin_zones"
+    roads: str = "road_segments"
+    buildings: str = "buildings"
+    height_footprints: str = "height_footprints"
+
+
+def _cuts(
+    zones: DataFrame, roads: DataFrame, buildings: DataFrame, height_footprints: DataFrame, city: str
+) -> dict[str, Callable[[], DataFrame]]:
+    """The steps that cut the stored roads, buildings and heights down to a city, each in its own coordinates."""
+    flat, lonlat = (conflation.region_index(set_crs(zones, LON_LAT), city, srid) for srid in (WEB_MERCATOR, LON_LAT))
+    heights = set_crs(height_footprints, LON_LAT).withColumnRenamed("ogc_fid", "id")
+    return {
+        "roads": lambda: flat.keep_meeting(set_crs(roads, WEB_MERCATOR), stored=True),
+        "buildings": lambda: flat.keep_meeting(set_crs(buildings, WEB_MERCATOR), stored=True),
+        "heights": lambda: lonlat.keep_meeting(heights, stored=True),
+    }
+
+
+def create_city_tables(spark: SparkSession, inputs: InputTables, city: str, schema: str, replace: bool = False) -> None:
+    """Cut a city out of catalog tables, as `city_roads`, `city_buildings` and `city_heights` in `schema`.
+
+    If any of the three exists, nothing is written unless `replace` is set.
+    """
+    target = Schema(spark, schema).create_if_absent()
+    cuts = {f"city_{name}": cut for name, cut in _cuts(*map(spark.table, inputs), city).items()}
+    if not replace:
+        target.require_absent(*cuts)
+
+    def store(table: str) -> None:
+        target.write(table, cuts[table](), replace)
+
+    concurrently(spark, *(partial(store, table) for table in cuts))
+
+
 class CityRun:
     """One city's analysis, with a stored layer per stage in `folder`.
 
@@ -44,15 +84,13 @@ class CityRun:
         require_columns(height_footprints, "height footprints", ("ogc_fid", "height", "geom"))
         self.spark, self.city, self.folder = zones.sparkSession, city, folder
         self.row_counts: dict[str, int] = {}
-        self._zones = set_crs(zones, LON_LAT)
-        self._roads, self._buildings = set_crs(roads, WEB_MERCATOR), set_crs(buildings, WEB_MERCATOR)
-        self._heights = set_crs(height_footprints, LON_LAT).withColumnRenamed("ogc_fid", "id")
+        self._zones, self._layers = set_crs(zones, LON_LAT), (roads, buildings, height_footprints)
 
     @classmethod
     def of(cls, tables: Tables, city: str, folder: str) -> "CityRun":
         """The run over a folder of input tables, whose stored columns are checked first."""
-        names = ("admin_zones", "road_segments", "buildings", "height_footprints")
-        return cls(*concurrently(tables.spark, *(partial(tables.as_stored, name) for name in names)), city, folder)
+        inputs = concurrently(tables.spark, *(partial(tables.as_stored, name) for name in InputTables()))
+        return cls(*inputs, city, folder)
 
     def layer(self, stage: str) -> Layer:
         """The stored result of a stage."""
@@ -73,12 +111,7 @@ class CityRun:
 
     def extract(self) -> list[DataFrame]:
         """Store and return the city's roads, buildings and height footprints."""
-        flat, lonlat = (conflation.region_index(self._zones, self.city, srid) for srid in (WEB_MERCATOR, LON_LAT))
-        return self._stages(
-            roads=lambda: flat.keep_meeting(self._roads, stored=True),
-            buildings=lambda: flat.keep_meeting(self._buildings, stored=True),
-            heights=lambda: lonlat.keep_meeting(self._heights, stored=True),
-        )
+        return self._stages(**_cuts(self._zones, *self._layers, self.city))
 
     def conflate(self) -> DataFrame:
         """Store and return the merged buildings. The overlap flags are stored before anything is added."""

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions.outlines import simplified
 from fallreach.functions.well_known import geometry_type
-from fallreach.operators.shapes import reproject
+from fallreach.operators.shapes import reproject, with_fields
 from fallreach.plans import quality
 from fallreach.plans.buildings import window_totals
+from fallreach.plans.city import STUDY_CITY, InputTables, create_city_tables
 from fallreach.plans.exposure import Exposure, blocked_lines, prune_points
 from fallreach.plans.roads import filter_roads
 from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, report_zones, select_zones
 from fallreach.session import checkpoint, checkpoint_observed, concurrently, fresh_folder
 from fallreach.sources import exchange, geojson, window_store
+from fallreach.sources.catalog import fresh_schema
 from fallreach.sources.layers import LayerExistsError, fresh_layer
 from fallreach.sources.places import clean_places
 from fallreach.sources.tables import COORDINATE_SYSTEMS, LAYER_KEYS, Tables
@@ -68,6 +70,31 @@ def layer_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, steps)
 
 
+def catalog_city_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the map layers as catalog tables, cut the city's tables from them by name, and list them all.
+
+    One row per table of the schema, empty ones included, with its rows, shapes, vertices and extent in
+    its own coordinates. Anyone with SQL can then read the layers, without this package.
+    """
+    tables, schema = Tables(spark, folder), fresh_schema(spark, "maps")
+
+    def store(name: str) -> None:
+        schema.write(name, tables.as_stored(name))
+
+    def described(name: str) -> DataFrame:
+        return with_fields(schema.read(name), G.bounds()).agg(
+            F.lit(name).alias("table_name"),
+            F.expr("count(*) AS row_count"),
+            F.count_if(G.has_geometry()).alias("geometry_count"),
+            F.coalesce(F.sum(G.vertex_count()), F.lit(0)).alias("vertex_count"),
+            *G.extent(),
+        )
+
+    concurrently(spark, *(partial(store, name) for name in InputTables()))
+    create_city_tables(spark, InputTables(*map(schema.qualified, InputTables())), STUDY_CITY, schema.name)
+    return reduce(DataFrame.union, map(described, schema.tables()))
+
+
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of each stage, to check a run at a glance.
 

@@ -43,6 +43,17 @@ def test_layer_write_modes(run, city):
     assert_same(run(jobs.layer_write_modes), expected)
 
 
+def test_catalog_city_tables(run, city):
+    tables = {name: rows for name, rows, *_ in map_layers(city)}
+    tables |= {"city_roads": city.cut.roads, "city_buildings": city.cut.buildings, "city_heights": city.cut.heights}
+    expected = []
+    for name, rows in tables.items():
+        points = [point for row in rows if row.stored for point in row.stored.points]
+        extent = (extreme((p[axis] for p in points), default=None) for extreme in (min, max) for axis in (0, 1))
+        expected.append((name, len(rows), sum(bool(row.stored) for row in rows), len(points), *extent))
+    assert_same(run(jobs.catalog_city_tables), expected, tolerance=0)
+
+
 def test_layer_counts(run, city):
     assert dict(run(jobs.layer_counts)) == {
         "places_read": len(city.records),
