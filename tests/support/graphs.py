@@ -2,6 +2,9 @@
 
 import heapq
 from collections import defaultdict, deque
+from itertools import pairwise
+
+from tests.support.rows import components, grouped
 
 
 def distances(links, starts):
@@ -34,3 +37,14 @@ def without_way_round(links):
             queue += heads
         critical += [number] * (b not in seen)
     return critical
+
+
+def undirected_edges(*paths):
+    return sorted(sorted(edge) for path in paths for edge in pairwise(path))
+
+
+def chained_edges(paths):
+    """The edges of each chain of paths, which join where exactly two ends meet."""
+    ends = grouped(((path[end], path) for path in paths for end in (0, -1)), lambda pair: pair[0])
+    chains = components(paths, ((met[0][1], met[1][1]) for met in ends.values() if len(met) == 2))
+    return sorted(undirected_edges(*chain) for chain in {id(chain): chain for chain in chains.values()}.values())

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fallreach import session
+from fallreach.functions.trials import Trials
 from fallreach.operators.blocks import in_blocks
 from fallreach.operators.components import with_components
 from fallreach.operators.cut_links import cut_links
 from fallreach.operators.paths import with_distances
+from fallreach.operators.reachability import with_reached
 from fallreach.operators.traffic import with_trips
 from fallreach.plans.clearing import DRIVING_EFFORT, best_yields
 from tests.support.graphs import distances, without_way_round
@@ -121,3 +123,20 @@ def test_yields_are_carried_across_block_borders(any_scale):
     found = best_yields(any_scale.createDataFrame(rows, schema)).collect()
     assert sorted(row.road_id for row in found) == list(range(len(rows)))
     assert all(reaches(row.road_id, row.rung) and not reaches(row.road_id, row.rung + 1) for row in found)
+
+
+def test_every_trial_reaches_what_its_own_search_does(any_scale):
+    links, starts, trials = street_grid(1), [(0.0, 0.0), (250.0, 250.0), (250.0, 250.0), (7.0, 7.0)], Trials(128)
+    drawn = link_rows(any_scale, links, "cost").withColumn("closed", trials.drawn("number", 0.15))
+    rows = drawn.withColumn("closed", F.expr("if(cost > 2, closed, null)"))
+
+    def members(words):
+        return {trial for trial in range(trials.count) if words and words[trial // 64] >> trial % 64 & 1}
+
+    closed = {row.number: members(row.closed) for row in rows.collect()}
+    searches = [distances([link for n, link in enumerate(links) if t not in closed[n]], starts) for t in range(128)]
+    found = with_reached(rows, any_scale.createDataFrame(starts, "x double, y double"), trials).collect()
+    assert sorted((row.number, members(row.reached)) for row in found) == [
+        (number, {trial for trial, seen in enumerate(searches) if a in seen or b in seen})
+        for number, (a, b, _) in enumerate(links)
+    ]
