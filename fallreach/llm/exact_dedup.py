@@ -65,8 +65,11 @@ class DuplicateIndex:
             .agg(F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size"))
         )
         verified = join_salted(suspects.selectExpr(*_TEXT, "keeper AS own"), groups, _TEXT)
-        missed = arrivals.join(hits.hint("merge"), "digest", "anti").withColumn("own", F.col("keeper"))
-        texts = self.texts.unionByName(records).join(hits.hint("merge"), "digest", "anti").unionByName(groups)
+        missed = join_salted(arrivals, hits, ["digest"], "anti").withColumn("own", F.col("keeper"))
+
+        # The keeper holds the document's id, so a crowd of copies does not meet in one task.
+        new = records.join(missed.hint("merge"), ["digest", "keeper"], "semi")
+        texts = self.texts.join(hits.hint("merge"), "digest", "anti").unionByName(new).unionByName(groups)
         return DuplicateIndex(digests, texts), _verdicts(missed).unionByName(_verdicts(verified))
 
     def delete(self, documents: DataFrame) -> "DuplicateIndex":

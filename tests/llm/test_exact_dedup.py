@@ -49,6 +49,13 @@ def test_verdicts_equal_plain_grouping(any_scale):
     assert_rows(exact_duplicates(documents(any_scale, rows)).collect(), expected_verdicts(rows))
 
 
+def test_the_index_holds_each_text_once_beside_a_crowd_of_copies(scaled_out):
+    rows = [*ODD_ROWS, (None, "only here"), *((doc_id, "a crowd of copies") for doc_id in range(300, 600))]
+    index, _ = DuplicateIndex.empty(scaled_out).insert(documents(scaled_out, rows))
+    live = index.texts.selectExpr("keeper.doc_id", "group_size", "lower(hex(digest))").collect()
+    assert_rows(live, {(keep_id, size, digest) for _, keep_id, size, _, digest in expected_verdicts(rows)})
+
+
 def test_false_hits_are_cleared_by_their_content(spark, monkeypatch):
     insert = DigestFilter.insert
     monkeypatch.setattr(
