@@ -11,6 +11,7 @@ This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 Survivors are passed on as clusters rather than as pairs, so only the texts of likely near copies are
 ever shuffled, and a crowd of them never turns into a row per pair. Jaccard distance obeys the triangle
 inequality, so texts within half the allowed distance of one central text are certain to be linked.
+Where only the classes are wanted, texts that link to that central one need no comparing with each other.
 """
 
 import math
@@ -165,8 +166,12 @@ def _survivors(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
     return compare_around_cores(join_lookup(bands, shared, ["bucket"]).join(signed, "node"), ["bucket"], prune, prune)
 
 
-def _verified(documents: DataFrame, nodes: DataFrame, survivors: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The true links within each cluster that survivors connect. Its best-connected node leads it."""
+def _verified(documents: DataFrame, nodes: DataFrame, search: JaccardSearch, core_similarity: float) -> DataFrame:
+    """The links within each cluster that survivors connect. Its best-connected node leads it.
+
+    Nodes that reach `core_similarity` with their leader count as linked with each other.
+    """
+    survivors = _survivors(nodes, search)
     partners = survivors.groupBy("node").agg(F.sum("links").alias("links"))
     load = F.greatest(F.count("*") / search.members_per_chunk, F.sum("shingles") / SHINGLES_PER_CHUNK)
     clustered = with_components(
@@ -178,13 +183,12 @@ def _verified(documents: DataFrame, nodes: DataFrame, survivors: DataFrame, sear
     )
     wanted = clustered.select("keeper.row_key", "node", "copies", "signature", "leader", "chunks")
     texts = join_lookup(documents.select(row_key(), whole_text()), wanted, ["row_key"]).drop("row_key")
-    halfway = replace(search, threshold=(1 + search.threshold) / 2)
-    tests = (partial(_by_texts, rule, Pruner(rule)) for rule in (search, halfway))
+    tests = (partial(_by_texts, rule, Pruner(rule)) for rule in (search, replace(search, threshold=core_similarity)))
     return compare_around_cores(texts.dropDuplicates(["node"]), ["leader"], *tests)
 
 
-def _classified(documents: DataFrame, search: JaccardSearch) -> DataFrame:
-    """Each document's `row_key` and the columns of `jaccard_classes`."""
+def _classified(documents: DataFrame, search: JaccardSearch, count_links: bool) -> DataFrame:
+    """Each document's `row_key` and the columns of `jaccard_classes`, of which `n_links` is optional."""
     texts = documents.select(doc_id(), row_key(), whole_text())
     schema = "doc_id long, row_key binary, digest binary, shingles long, signature binary"
     sketches = checkpoint(map_texts(texts, partial(_sketch, search), schema))
@@ -194,8 +198,9 @@ def _classified(documents: DataFrame, search: JaccardSearch) -> DataFrame:
         *(F.first(name).alias(name) for name in ("shingles", "signature")),
     )
     nodes = checkpoint(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
-    classes = linked_classes(nodes, _verified(documents, nodes, _survivors(nodes, search), search))
-    return join_lookup(sketches.select("doc_id", "row_key", "digest"), classes, ["digest"], "left").selectExpr(
+    core_similarity = (1 + search.threshold) / 2 if count_links else search.threshold
+    classes = linked_classes(nodes, _verified(documents, nodes, search, core_similarity))
+    rows = join_lookup(sketches.select("doc_id", "row_key", "digest"), classes, ["digest"], "left").selectExpr(
         "row_key",
         "doc_id",
         "coalesce(keeper.doc_id, doc_id) AS class_id",
@@ -203,6 +208,7 @@ def _classified(documents: DataFrame, search: JaccardSearch) -> DataFrame:
         "coalesce(class_size, 1) AS class_size",
         "coalesce(keeper.row_key = row_key, true) AS kept",
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
@@ -217,12 +223,13 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
     blank texts form one class. Every row counts as a document, and rows with the same id and text get
     the same result. A null id comes after all others. An empty table gives no rows.
     """
-    return _classified(documents, search).drop("row_key")
+    return _classified(documents, search, count_links=True).drop("row_key")
 
 
 def drop_near_duplicates(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each class of `jaccard_classes`."""
-    in_classes = _classified(documents, search).where("class_size > 1").groupBy("row_key", "kept").count()
+    classified = _classified(documents, search, count_links=False)
+    in_classes = classified.where("class_size > 1").groupBy("row_key", "kept").count()
     affected = checkpoint(in_classes.where("NOT kept OR count > 1").drop("count"))
     rows = keyed_rows(documents)
     untouched = join_lookup(rows, affected, ["row_key"], "left").where("kept IS NULL")

@@ -65,6 +65,21 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_places
     assert tile_places[-1] < 1.1 * len(rows)
 
 
+def test_a_loose_crowd_is_dropped_without_comparing_its_pairs(spark, tile_places):
+    chance = random.Random(13)
+    base = " ".join(words(chance, 400))
+    rows = list(enumerate([base, *(edited(chance, base, 6) for _ in range(1500))]))
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSearch(members_per_chunk=50))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert tile_places[-1] < 1.1 * len(rows)
+
+
+def test_crowds_with_a_fringe_keep_the_rows_that_brute_force_does(spark):
+    rows = related_rows()[: -len(ODD_ROWS)]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSearch(members_per_chunk=10))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in expected_classes(rows)})
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     rows = related_rows()
     table = documents(spark, rows)
