@@ -1,62 +1,52 @@
 """Interleave sources to target weights by Pfair scheduling (Baruah et al., 1996).
 
-Each source's documents are shuffled, laid end to end and cut into equal blocks. With weight w, its
-block j (from 0) is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot
-goes to the released block with the earliest deadline. After any number of slots t, each source has
-then had less than one block more or fewer than w * t, so training may stop anywhere.
+Each source's documents are shuffled, laid end to end and cut into equal blocks, and each slot of a
+`pfair.Schedule` takes one block. After any number of slots, each source has had less than one block
+more or fewer than its share, so training may stop anywhere.
 
-With whole-number shares the schedule repeats after their sum. Only that one cycle is worked out in
-sequence; every block of the corpus finds its slot from it by arithmetic.
+The slots are cut into windows that tasks schedule side by side, with the result of a single pass.
 """
 
-import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import cached_property
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fallreach.llm.columns import doc_id, keyed_rows, row_key, whole_text
+from fallreach.llm.pfair import SLOTS_PER_BATCH, Schedule
 from fallreach.operators.ranking import scan_in_order
-from fallreach.session import checkpoint
+from fallreach.session import ROWS_PER_KEY, checkpoint, setting, shuffle_partitions
 
-# Weights name every source and are broadcast with one cycle, so both have a limit.
+# Weights name every source and go to every task, so their number has a limit.
 MOST_SOURCES = 100_000
-LONGEST_CYCLE = 100_000
 
 Weights = Mapping[str | None, float]
 
+_SLOT_ROW = pa.struct(
+    {"name": pa.string()} | dict.fromkeys(["number", "epoch", "release", "deadline", "slot"], pa.int64())
+)
 
-def whole_shares(weights: Weights, longest_cycle: int = LONGEST_CYCLE) -> dict[str | None, int]:
-    """The positive weights as the smallest whole numbers in the same proportion, by source name.
 
-    If those add up to more than `longest_cycle`, they are rounded to so many parts, at least one each.
-    """
+def whole_shares(weights: Weights) -> dict[str | None, int]:
+    """The positive weights as the smallest whole numbers in the same proportion, by source name."""
     if any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     names = sorted((name for name in weights if weights[name]), key=lambda name: (name is not None, name))
     exact = [Fraction(str(weights[name])) for name in names]
     total = sum(exact)
-    parts = min(math.lcm(*((weight / total).denominator for weight in exact)), longest_cycle)
-    return {name: max(round(weight / total * parts), 1) for name, weight in zip(names, exact)}
+    parts = math.lcm(*((weight / total).denominator for weight in exact))
+    return {name: int(weight / total * parts) for name, weight in zip(names, exact)}
 
 
 def pfair_cycle(shares: list[int]) -> list[tuple[int, int]]:
     """The source, and the number of its block, for each slot of one cycle. Ties go to the earlier source."""
-    period, cycle = sum(shares), []
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        cycle.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return cycle
+    return [(source, block) for source, block, *_ in Schedule(shares).play(0, sum(shares))]
 
 
 def tempered_weights(sizes: Mapping[str | None, int], budget: float, exponent: float = 0.5) -> dict[str | None, int]:
@@ -115,9 +105,24 @@ class SourceBlocks:
             }
         )
 
-    def _broadcast(self, rows: list[tuple], **types: pa.DataType) -> DataFrame:
-        table = pa.Table.from_struct_array(pa.array(rows, pa.struct(types)))
-        return F.broadcast(self._measured.sparkSession.createDataFrame(table))
+    def _slots(self, schedule: Schedule, names: list[str | None], slots: int, epochs: int) -> DataFrame:
+        """One row for each slot that is filled, with the `name` of its source and the `number` of its block."""
+        spark, counts = self._measured.sparkSession, [self.counts[name] for name in names]
+        windows = min(-(-slots // setting(spark, ROWS_PER_KEY)), shuffle_partitions(spark)) if names else 0
+
+        def filled(window: int) -> Iterator[tuple]:
+            for source, turn, *times in schedule.play(slots * window // windows, slots * (window + 1) // windows):
+                epoch, block = divmod(turn, counts[source])
+                if epoch < epochs:
+                    yield names[source], block, epoch, *times
+
+        def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for window in batch["id"].to_pylist() for row in filled(window))
+            while some := list(islice(rows, SLOTS_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, _SLOT_ROW))
+
+        numbered = spark.range(0, windows, numPartitions=max(windows, 1))
+        return numbered.mapInArrow(play, from_arrow_schema(pa.schema(_SLOT_ROW)))
 
     def interleave(self, weights: Weights, slots: int | None = None, epochs: int = 1) -> DataFrame:
         """Give blocks their slots, so that each source's share of them follows `weights`.
@@ -134,35 +139,14 @@ class SourceBlocks:
         if epochs < 1:
             raise ValueError("epochs must be positive")
         shares = whole_shares({name: weight for name, weight in weights.items() if name in self.counts})
-        cycle = {turn: slot for slot, turn in enumerate(pfair_cycle(list(shares.values())))}
-        period, sources = len(cycle), [(*item, self.counts[item[0]]) for item in shares.items()]
+        schedule = Schedule(list(shares.values()))
         if slots is None:
-            spent = (divmod(count * epochs, share) for _, share, count in sources)
-            slots = min((laps * period + cycle[number, rest] for number, (laps, rest) in enumerate(spent)), default=0)
-        turns = [0] * len(sources)
-        for (number, _), slot in cycle.items():
-            turns[number] += max(-(-(slots - slot) // period), 0)
-        plan = self._broadcast(
-            [(number, *source, min(turns[number], source[2] * epochs)) for number, source in enumerate(sources)],
-            number=pa.int64(), name=pa.string(), share=pa.int64(), blocks=pa.int64(), turns=pa.int64(),
-        )
-        phases = self._broadcast(
-            [(*turn, slot) for turn, slot in cycle.items()], number=pa.int64(), phase=pa.int64(), step=pa.int64()
-        )
-        return (
-            self._pieces()
-            .join(plan, F.expr("source <=> name"), "left")
-            .withColumn("turn", F.expr("explode_outer(if(block < turns, sequence(block, turns - 1, blocks), null))"))
-            .withColumn("phase", F.expr("turn % share"))
-            .join(phases, ["number", "phase"], "left")
-            .selectExpr(
-                *("doc_id", "row_key", "source", "start", "length", "block", "offset"),
-                "turn DIV blocks AS epoch",
-                f"turn * {period} DIV share AS release",
-                f"((turn + 1) * {period} + share - 1) DIV share AS deadline",
-                f"turn DIV share * {period} + step AS slot",
-            )
-        )
+            slots = schedule.first_shortage([self.counts[name] * epochs for name in shares])
+        # Spark sizes the slots by their few windows, and would broadcast them without the hint.
+        filled = self._slots(schedule, list(shares), slots, epochs).hint("merge")
+        placed = self._pieces().join(filled, F.expr("source <=> name AND block = number"), "left")
+        piece = ["doc_id", "row_key", "source", "start", "length", "block", "offset"]
+        return placed.select(*piece, "epoch", "release", "deadline", "slot")
 
 
 def tempered_mix(documents: DataFrame, budget: float = 0.8, exponent: float = 0.5) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from fallreach.llm import queries
 from fallreach.llm.mixing import SourceBlocks, in_mix_order, pfair_cycle, tempered_mix, tempered_weights, whole_shares
+from fallreach.llm.pfair import Schedule
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, plain_rows
 from tests.support.rows import grouped
 
@@ -41,6 +42,28 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
         assert all(abs(had - Fraction(share * elapsed, sum(shares))) < 1 for had, share in zip(done, shares))
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8), st.sampled_from([1, 10**16, 10**20]))
+def test_a_schedule_can_begin_at_any_slot(shares, scale):
+    shares = [share * scale + number for number, share in enumerate(shares)]
+    planned = earliest_deadline_first({number: Fraction(share, sum(shares)) for number, share in enumerate(shares)}, 90)
+    for slot, source, block in planned:
+        assert next(Schedule(shares).play(slot, slot + 1))[:2] == (source, block)
+
+
+def test_a_long_mix_gives_every_source_exactly_its_blocks(spark):
+    sizes = {"web": 170_003, "books": 60_001, "letters": 43} | {f"site {n}": 1 + n % 3 for n in range(3000)}
+    rows = [(number, "x" * size, name) for number, (name, size) in enumerate(sizes.items())]
+    total, done = sum(sizes.values()), Counter()
+    mix = SourceBlocks(documents(spark, rows, SCHEMA), block_size=1).interleave(sizes, total)
+    placed = sorted(mix.where("slot IS NOT NULL").select("slot", "source", "block").collect())
+    assert Counter(source for _, source, _ in placed) == sizes
+    assert [slot for slot, _, _ in placed] == list(range(total))
+    for slot, source, block in placed:
+        assert block == done[source] and block * total // sizes[source] <= slot < (block + 1) * total / sizes[source]
+        done[source] += 1
+
+
 def test_blocks_get_the_slots_of_the_plain_schedule(any_scale):
     rows = sourced_rows()
     blocks = SourceBlocks(documents(any_scale, rows, SCHEMA), block_size=400)
