@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources, and order the documents so that every stretch follows the weights."""
+    """Order all documents so that every stretch follows the weights of the sources that have not run out."""
     return mixing.in_mix_order(docs, mixing.tempered_mix(docs))
 
 

@@ -124,6 +124,13 @@ class SourceBlocks:
         numbered = spark.range(0, windows, numPartitions=max(windows, 1))
         return numbered.mapInArrow(play, from_arrow_schema(pa.schema(_SLOT_ROW)))
 
+    def _placed(self, schedule: Schedule, names: list[str | None], slots: int, epochs: int = 1) -> DataFrame:
+        # Spark sizes the slots by their few windows, and would broadcast them without the hint.
+        filled = self._slots(schedule, names, slots, epochs).hint("merge")
+        placed = self._pieces().join(filled, F.expr("source <=> name AND block = number"), "left")
+        piece = ["doc_id", "row_key", "source", "start", "length", "block", "offset"]
+        return placed.select(*piece, "epoch", "release", "deadline", "slot")
+
     def interleave(self, weights: Weights, slots: int | None = None, epochs: int = 1) -> DataFrame:
         """Give blocks their slots, so that each source's share of them follows `weights`.
 
@@ -142,16 +149,29 @@ class SourceBlocks:
         schedule = Schedule(list(shares.values()))
         if slots is None:
             slots = schedule.first_shortage([self.counts[name] * epochs for name in shares])
-        # Spark sizes the slots by their few windows, and would broadcast them without the hint.
-        filled = self._slots(schedule, list(shares), slots, epochs).hint("merge")
-        placed = self._pieces().join(filled, F.expr("source <=> name AND block = number"), "left")
-        piece = ["doc_id", "row_key", "source", "start", "length", "block", "offset"]
-        return placed.select(*piece, "epoch", "release", "deadline", "slot")
+        return self._placed(schedule, list(shares), slots, epochs)
 
+    def interleave_all(self, weights: Weights) -> DataFrame:
+        """Like `interleave`, but every block of every source with a weight gets exactly one slot.
 
-def tempered_mix(documents: DataFrame, budget: float = 0.8, exponent: float = 0.5) -> DataFrame:
-    """Interleave the share `budget` of a corpus with `tempered_weights`, so that no source dominates."""
+        When a source runs out, the others take over its share in proportion to their weights. So the
+        mix follows `weights` up to there, and ends with the sources that have most to spare.
+        """
+        shares = whole_shares({name: weight for name, weight in weights.items() if name in self.counts})
+        supplies = [self.counts[name] for name in shares]
+        return self._placed(Schedule(list(shares.values()), supplies), list(shares), sum(supplies))
+
+
+def tempered_mix(documents: DataFrame, budget: float | None = None, exponent: float = 0.5) -> DataFrame:
+    """Interleave a whole corpus, weighing the sources that have not run out by their size ** exponent.
+
+    Given a `budget`, only that share of the blocks is mixed, as `tempered_weights` divides it.
+    """
+    if not 0 <= exponent <= 1:
+        raise ValueError("exponent must lie between 0 and 1")
     blocks = SourceBlocks(documents)
+    if budget is None:
+        return blocks.interleave_all({name: round(count**exponent, 6) for name, count in blocks.counts.items()})
     weights = tempered_weights(blocks.counts, budget * sum(blocks.counts.values()), exponent)
     return blocks.interleave(weights, sum(weights.values()))
 

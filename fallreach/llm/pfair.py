@@ -6,7 +6,7 @@ of slots t, each source has then had less than one turn more or fewer than w * t
 """
 
 import heapq
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -16,32 +16,61 @@ SLOTS_PER_BATCH = 1 << 16
 
 
 class Schedule:
-    """The turns of sources with positive whole-number `shares`. Ties go to the earlier source."""
-
-    def __init__(self, shares: list[int]):
-        self._shares, self._period = shares, sum(shares)
+    """The turns of sources with positive whole-number `shares`. Ties go to the earlier source.
+
+    Given `supplies`, the schedule has as many slots as their sum. A source leaves it once its share
+    has added up to its supply, and from there the others divide all slots in proportion to theirs.
+    """
+
+    def __init__(self, shares: list[int], supplies: list[int] | None = None):
+        self._shares, self._supplies, self._period = shares, supplies, sum(shares)
+        self._scale = max(shares, default=1) ** 2
+        # A phase lasts until a source leaves: the turns spent by those that have left, and the others' shares.
+        self._phases, self._ends, self._end_slots = [(0, self._period)], [], []
+        for source, supply in sorted(enumerate(supplies or []), key=lambda last: self._progress(*last))[:-1]:
+            spent, period = self._phases[-1]
+            self._ends.append(self._progress(source, supply))
+            self._end_slots.append(spent + supply * period // shares[source])
+            self._phases.append((spent + supply, period - shares[source]))
+
+    def _progress(self, source: int, turns: int) -> int:
+        """Turns per share, as a whole number fine enough to keep all such fractions apart."""
+        return turns * self._scale // self._shares[source]
 
     def release(self, source: int, turn: int) -> int:
-        return turn * self._period // self._shares[source]
+        spent, period = self._phases[bisect_right(self._ends, self._progress(source, turn))]
+        return spent + turn * period // self._shares[source]
 
     def deadline(self, source: int, turn: int) -> int:
-        return -(-(turn + 1) * self._period // self._shares[source])
+        spent, period = self._phases[bisect_left(self._ends, self._progress(source, turn + 1))]
+        return spent - (-(turn + 1) * period // self._shares[source])
+
+    def _has(self, source: int, turn: int) -> bool:
+        return self._supplies is None or turn < self._supplies[source]
+
+    def _phase_at(self, slot: int) -> tuple[int, int]:
+        return self._phases[bisect_left(self._end_slots, slot)]
 
     def _owed(self, slot: int) -> tuple[np.ndarray, np.ndarray]:
         """How many turns of each source are due before `slot`, and how many are released before it."""
+        spent, period = self._phase_at(slot)
         fits = (slot + 1) * self._period < 1 << 63
-        parts = np.array(self._shares, np.int64 if fits else object) * slot
-        return parts // self._period, -(-parts // self._period)
+        parts = np.array(self._shares, np.int64 if fits else object) * (slot - spent)
+        most = slot if self._supplies is None else np.array(self._supplies, parts.dtype)
+        return np.minimum(parts // period, most), np.minimum(-(-parts // period), most)
 
     def _spare_slots(self, due: np.ndarray, start: int, stop: int) -> Iterator[int]:
         """The slots that each source's first `due` turns leave free. None may lie before `start`."""
+        # A batch lies within one phase, or is the single slot in which phases end.
+        borders = {slot for end in self._end_slots for slot in (end, end + 1) if start < slot < stop}
         spare = 0
-        for low, high in pairwise([*range(start, stop, SLOTS_PER_BATCH), stop]):
+        for low, high in pairwise(sorted({*range(start, stop, SLOTS_PER_BATCH), *borders, stop})):
+            spent, period = self._phase_at(low)
             first, last = (np.minimum(self._owed(slot)[1], due).astype(np.int64) for slot in (low, high))
             counts = last - first
             turns = np.arange(counts.sum()) + np.repeat(last - counts.cumsum(), counts)
             shares = np.repeat(np.array(self._shares, due.dtype), counts)
-            releases = turns.astype(due.dtype) * self._period // shares
+            releases = np.minimum(spent + turns.astype(due.dtype) * period // shares, high - 1)
             released = first.sum() + np.bincount(releases.astype(np.int64) - low, minlength=high - low).cumsum()
             unfilled = np.maximum.accumulate(np.maximum(np.arange(low, high) + 1 - released, spare))
             yield from (low + np.flatnonzero(np.diff(unfilled, prepend=spare))).tolist()
@@ -77,7 +106,8 @@ class Schedule:
     def play(self, start: int, stop: int) -> Iterator[tuple[int, int, int, int, int]]:
         """The source, turn, release, deadline and slot, for each slot from `start` up to `stop`."""
         turns, ready = self.turns_before(start), []
-        waiting = sorted((self.release(source, turn), source) for source, turn in enumerate(turns))
+        coming = ((source, turn) for source, turn in enumerate(turns) if self._has(source, turn))
+        waiting = sorted((self.release(source, turn), source) for source, turn in coming)
         for slot in range(start, stop):
             while waiting and waiting[0][0] <= slot:
                 release, source = heapq.heappop(waiting)
@@ -85,4 +115,5 @@ class Schedule:
             deadline, source, release = heapq.heappop(ready)
             yield source, turns[source], release, deadline, slot
             turns[source] += 1
-            heapq.heappush(waiting, (self.release(source, turns[source]), source))
+            if self._has(source, turns[source]):
+                heapq.heappush(waiting, (self.release(source, turns[source]), source))

@@ -33,6 +33,15 @@ def earliest_deadline_first(weights, slots):
         done[chosen] += 1
 
 
+def fair_shares(weights, supplies, slots):
+    """So many slots divided by weight, with what a source cannot fill going to the others."""
+    shares, total = {}, sum(weights.values())
+    for name in sorted(weights, key=lambda name: supplies[name] / weights[name]):
+        shares[name] = min(slots * weights[name] / total, supplies[name])
+        slots, total = slots - shares[name], total - weights[name]
+    return shares
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
@@ -51,6 +60,27 @@ def test_a_schedule_can_begin_at_any_slot(shares, scale):
         assert next(Schedule(shares).play(slot, slot + 1))[:2] == (source, block)
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 20)), min_size=1, max_size=8), st.integers(0, 20))
+def test_the_others_take_over_the_share_of_a_source_that_runs_out(sources, digits):
+    shares = [share * 10**digits + number * digits for number, (share, _) in enumerate(sources)]
+    supplies, done = [supply for _, supply in sources], [0] * len(sources)
+    schedule = Schedule(shares, supplies)
+    for source, block, release, deadline, slot in schedule.play(0, sum(supplies)):
+        assert schedule.turns_before(slot) == done and block == done[source] and release <= slot < deadline
+        done[source] += 1
+        fair = fair_shares(dict(enumerate(map(Fraction, shares))), supplies, slot + 1)
+        assert all(abs(had - fair[number]) < 1 for number, had in enumerate(done))
+    assert done == supplies
+
+
+@pytest.mark.parametrize("sizes", [[30], [20, 20, 20], [1, 12, 14, 90]], ids=["one", "equal", "uneven"])
+def test_a_tempered_mix_loses_no_document(any_scale, sizes):
+    sources = [f"source {number}" for number, size in enumerate(sizes) for _ in range(size)]
+    table = documents(any_scale, [(doc_id, "x" * 5000, source) for doc_id, source in enumerate(sources)], SCHEMA)
+    assert sorted(row.doc_id for row in in_mix_order(table, tempered_mix(table)).collect()) == list(range(len(sources)))
+
+
 def test_a_long_mix_gives_every_source_exactly_its_blocks(spark):
     sizes = {"web": 170_003, "books": 60_001, "letters": 43} | {f"site {n}": 1 + n % 3 for n in range(3000)}
     rows = [(number, "x" * size, name) for number, (name, size) in enumerate(sizes.items())]
@@ -112,9 +142,23 @@ def test_an_empty_table(spark):
 
 def test_the_ready_made_job(spark, data_dir):
     pieces = queries.mix_sources(spark, str(data_dir / "sf0.01")).collect()
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()
+    by_source = grouped(stored, lambda row: row.source)
+    counts = {name: math.ceil(sum(len(row.text or "-") for row in own) / 8192) for name, own in by_source.items()}
+    assert {piece.slot for piece in pieces} == set(range(sum(counts.values())))
+    assert sum(piece.start == 0 for piece in pieces) == len(stored)
+    order = [source for _, source in sorted({(piece.slot, piece.source) for piece in pieces})]
+    assert Counter(order) == counts
+    for end in range(len(order)):
+        fair = fair_shares({name: math.sqrt(count) for name, count in counts.items()}, counts, end)
+        assert all(abs(order[:end].count(source) - share) < 1 for source, share in fair.items())
+
+
+def test_a_budget_mixes_part_of_the_corpus(spark, data_dir):
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    pieces = tempered_mix(stored, budget=0.8).collect()
     order = [source for _, source in sorted({(piece.slot, piece.source) for piece in pieces if piece.slot is not None})]
     assert {piece.slot for piece in pieces} == {None, *range(len(order))}
-    stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     assert sum(piece.start == 0 for piece in pieces) == stored.count()
     for source, share in Counter(order).items():
         assert all(abs(order[:end].count(source) - share * end / len(order)) < 1 for end in range(len(order)))

@@ -47,7 +47,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, sto
     assert_rows(((doc_id, text or "") for doc_id, text in cleaned), (row[:2] for row in expected_texts(filtered)))
     assert tables[1].where("n_chars != length(text)").isEmpty()
     assert {doc_id for doc_id, _ in distinct} == {class_id for _, class_id, *_ in expected_classes(cleaned)}
-    assert len(distinct) <= len(cleaned) - 20 and Counter(mixed) < Counter(distinct) < Counter(cleaned)
+    assert len(distinct) <= len(cleaned) - 20 and Counter(mixed) == Counter(distinct) < Counter(cleaned)
     pieces = ((row.doc_id, row.doc_tokens, row.start, row.length, row.tokens) for row in sequences)
     assert_rows(pieces, expected_pieces(mixed, 4096))
 
