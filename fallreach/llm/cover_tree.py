@@ -157,7 +157,8 @@ class _Descent:
 
     def _verify(self, points: slice, active: np.ndarray) -> None:
         scores = (self._asking[active] @ self._points[points].T).astype(np.int64)
-        row, column = np.nonzero((scores >= self._least_wanted(active)[:, None]) & (scores <= self._probes.high[active, None]))
+        low, high = self._least_wanted(active)[:, None], self._probes.high[active, None]
+        row, column = np.nonzero((low <= scores) & (scores <= high))
         probe, ids = active[row], self._tree.ids[points][column]
         alike = self._tree.labels[points][column] == self._probes.labels[probe]
         wanted = (alike == self._same_label) & (ids != self._probes.ids[probe])
@@ -180,7 +181,8 @@ class _Descent:
             children = tree.first_child[node] + np.arange(tree.children[node])
             lowest, highest = self._bounds(children, active)
             in_window = (highest >= self._least_wanted(active)) & (lowest <= high[active])
-            promise = np.where(in_window, np.minimum(highest, high[active]) / self._greatest[active], -np.inf).max(axis=1)
+            cosines = np.minimum(highest, high[active]) / self._greatest[active]
+            promise = cosines.max(axis=1, where=in_window, initial=-np.inf)
             for child, priority, inside, hope in zip(children, -promise, in_window, highest):
                 if inside.any():
                     heapq.heappush(queue, (priority, child, active[inside], hope[inside]))

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fallreach.llm.arrays import owners, ranges, to_numpy
@@ -28,7 +28,10 @@ COMPONENTS_PER_SHARD = 1 << 22
 _SCORE_LIMIT = 1 << 62
 
 _FEWEST_PER_SHARD = 1024
-_TREE = "shard long, " + ", ".join(f"{name} array<{'double' if name == 'radius' else 'long'}>" for name in CoverTree._fields)
+_TREE = "shard long, " + ", ".join(
+    f"{name} array<{'double' if name == 'radius' else 'long'}>" for name in CoverTree._fields
+)
+_FOUND = ("anchor_id", "window", "found_id", "score")
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Mining:
 
 
 def _candidates(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """One usable row per `vec_id`, with a number for its `label`, its integer `vector` and whether it is an `anchor`."""
+    """One usable row per `vec_id`: a number for its `label`, its integer `vector` and whether it is an `anchor`."""
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", scaled.alias("vector"), is_anchor.alias("anchor"))
     usable = rows.where(
@@ -75,21 +78,22 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _plant(width: int, leaf_size: int, shard: pa.Table) -> pa.Table:
-    tree = CoverTree.build(to_numpy(shard["vec_id"]), to_numpy(shard["label"]), _matrix(shard["vector"], width), leaf_size)
-    arrays = {name: pa.ListArray.from_arrays([0, values.size], values.ravel()) for name, values in tree._asdict().items()}
-    return pa.table({"shard": shard["shard"][:1], **arrays})
+    ids, labels = (to_numpy(shard[name]) for name in ("vec_id", "label"))
+    tree = CoverTree.build(ids, labels, _matrix(shard["vector"], width), leaf_size)
+    arrays = (pa.ListArray.from_arrays([0, values.size], values.ravel()) for values in tree)
+    return pa.table([shard["shard"][:1], *arrays], ["shard", *tree._fields])
 
 
 def _visit(width: int, count: int, same_label: bool, stored: pa.Table, anchors: pa.Table) -> pa.Table:
     if not len(stored) or not len(anchors):
-        return pa.table(dict.fromkeys(["anchor_id", "window", "found_id", "score"], np.empty(0, np.int64)))
+        return pa.table(dict.fromkeys(_FOUND, np.empty(0, np.int64)))
     tree = CoverTree(*(to_numpy(stored[name][0].values) for name in CoverTree._fields))
     tree = tree._replace(vectors=tree.vectors.reshape(len(tree.ids), width))
     windows = anchors["windows"].combine_chunks()
     anchor, (window, low, high) = owners(to_numpy(windows.value_lengths())), map(to_numpy, windows.flatten().flatten())
     ids, labels = (to_numpy(anchors[name])[anchor] for name in ("anchor_id", "label"))
     hits = tree.search(Probes(ids, labels, _matrix(anchors["vector"], width)[anchor], low, high), count, same_label)
-    return pa.table({"anchor_id": ids[hits.probe], "window": window[hits.probe], "found_id": hits.ids, "score": hits.scores})
+    return pa.table([ids[hits.probe], window[hits.probe], hits.ids, hits.scores], _FOUND)
 
 
 class _Forest:
@@ -102,22 +106,26 @@ class _Forest:
         busy = min(spark.sparkContext.defaultParallelism, count // _FEWEST_PER_SHARD)
         self._shards, self._blocks = max(-(-count // capacity), busy, 1), max(-(-4 * anchors // capacity), 1)
         self._tasks = shuffle_partitions(spark)
-        dealt = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(self._shards))).drop("anchor")
+        dealt = candidates.selectExpr("* EXCEPT (anchor)", f"pmod(xxhash64(vec_id), {self._shards}) AS shard")
         plant = partial(_plant, self._width, mining.leaf_size)
-        trees = dealt.repartition(self._tasks, "shard").groupBy("shard").applyInArrow(lambda shard: plant(shard), _TREE)
+        trees = self._grouped(dealt, "shard").applyInArrow(lambda shard: plant(shard), _TREE)
         self._trees = working_table(trees, "cover_trees")
 
-    def _tiles(self, rows: DataFrame):
-        return rows.repartition(self._tasks, "shard", "block").groupBy("shard", "block")
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """These groups are few bytes but much work, so their partitions are kept from being merged."""
+        return rows.repartition(self._tasks, *keys).groupBy(*keys)
 
     def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The first `count` rows, as `found_id`, `score` and `rank`, in each of the anchors' `windows`."""
         trees = self._trees.selectExpr("*", f"explode(sequence(0L, {self._blocks - 1})) AS block")
         visitors = anchors.selectExpr(
-            "*", f"pmod(xxhash64(anchor_id), {self._blocks}) AS block", f"explode(sequence(0L, {self._shards - 1})) AS shard"
+            "*",
+            f"pmod(xxhash64(anchor_id), {self._blocks}) AS block",
+            f"explode(sequence(0L, {self._shards - 1})) AS shard",
         )
-        visit, schema = partial(_visit, self._width, count, same_label), "anchor_id long, window long, found_id long, score long"
-        found = self._tiles(trees).cogroup(self._tiles(visitors)).applyInArrow(lambda tree, block: visit(tree, block), schema)
+        visits = self._grouped(trees, "shard", "block").cogroup(self._grouped(visitors, "shard", "block"))
+        visit = partial(_visit, self._width, count, same_label)
+        found = visits.applyInArrow(lambda tree, block: visit(tree, block), ",".join(f"{name} long" for name in _FOUND))
         return top_k(found, ["anchor_id", "window"], [F.desc("score"), "found_id"], count)
 
 
@@ -130,7 +138,8 @@ def _windows(positives: DataFrame, mining: Mining) -> DataFrame:
         f"bigint(ceil({percent} * {mining.least_percent})) AS low",
         f"bigint(floor({percent} * {mining.most_percent})) AS high",
     )
-    return bounded.where("low <= high").groupBy("anchor_id").agg(F.expr("collect_list(struct(window, low, high)) AS windows"))
+    gathered = F.expr("collect_list(struct(window, low, high)) AS windows")
+    return bounded.where("low <= high").groupBy("anchor_id").agg(gathered)
 
 
 def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()) -> DataFrame:
@@ -147,7 +156,8 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     empty window. Other columns are ignored. An empty table gives no rows.
     """
     candidates = working_table(_candidates(embeddings, is_anchor, mining.scale), "candidates")
-    forest, anchors = _Forest(candidates, mining), candidates.where("anchor").selectExpr("vec_id AS anchor_id", "label", "vector")
+    forest = _Forest(candidates, mining)
+    anchors = candidates.where("anchor").selectExpr("vec_id AS anchor_id", "label", "vector")
     any_score = F.expr(f"array(struct(0L AS window, {-_SCORE_LIMIT}L AS low, {_SCORE_LIMIT}L AS high))")
     positives = forest.best(anchors.withColumn("windows", any_score), mining.positives, same_label=True)
     positives = checkpoint(positives.selectExpr("anchor_id", "found_id AS positive_id", "score AS positive_score"))

@@ -8,7 +8,7 @@ passage of fewer than k tokens is never noticed. About 2 / (window + 1) of the h
 A text is handled within its row, in time proportional to its length, so fingerprinting never shuffles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,11 @@ from fallreach.operators.shapes import with_value
 from fallreach.operators.skew import join_lookup
 
 # Patterns for one token. Chinese and Japanese signs are words of their own, and an endless word is cut up.
-WORDS = r"[^\s⺀-鿿]{1,24}|\S"
+WORDS = r"[^\s\x{2E80}-\x{9FFF}]{1,24}|\S"
 CHARACTERS = r"\S"
 
 # Spark copies an array to lengthen it, so the hash is rolled along stretches of this many k-grams.
-_STRETCH = 24
+_STRETCH = 16
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,27 +76,39 @@ class Winnowing:
 
         return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch))
 
-    def selected(self, hashes: Column) -> Column:
-        """The `position` and `hash` of each window's rightmost minimum. Too few hashes form one short window."""
+    def _winners(self, fenced: Column) -> Column:
+        last = F.size(fenced) - 2
+
+        def wins(at: Column) -> Column:
+            before = F.when(fenced[at - 1] < fenced[at], 0)
+            after = F.when(fenced[at + 1] <= fenced[at], 0)
+            for step in range(2, self.window):
+                before = before.when(F.get(fenced, at - step) < fenced[at], step - 1)
+                after = after.when(fenced[at + step] <= fenced[at], step - 1)
+            reach = before.otherwise(self.window) + after.otherwise(self.window) + 1
+            return (reach >= self.window) | (reach >= last)
 
-        def rightmost_least(window: Column) -> Column:
-            return F.size(window) - F.array_position(F.reverse(window), F.array_min(window)).cast("int")
+        places = F.filter(F.sequence(F.lit(1), last), wins)
+        return F.transform(places, lambda at: F.struct((at - 1).alias("position"), fenced[at].alias("hash")))
 
-        def chosen(start: Column) -> Column:
-            return start + _given(F.slice(hashes, start + 1, self.window), rightmost_least)
+    def selected(self, hashes: Column) -> Column:
+        """The `position` and `hash` of each window's rightmost minimum. Too few hashes form one short window.
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.window, F.lit(0)))
-        positions = F.array_distinct(F.transform(starts, chosen))
-        return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
+        A hash wins some window if one fits between the nearest smaller hash on its left and the nearest that is
+        no greater on its right. Looking for those takes a few steps on average, whatever the window's size.
+        """
+        fence = F.array(F.lit(-(1 << 63)))
+        return _given(F.concat(fence, hashes, fence), self._winners)
 
     def fingerprint(self, text: Column) -> Column:
         """The `selected` hashes of a text that is not null, in order. Positions count tokens from 0."""
-        return _given(_given(self._token_hashes(text), self._gram_hashes), self.selected)
+        return self.selected(_given(self._token_hashes(text), self._gram_hashes))
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity, from 0 to 1, of the hashes in two fingerprints."""
-    return F.size(F.array_intersect(first["hash"], second["hash"])) / F.size(F.array_union(first["hash"], second["hash"]))
+    hashes = first["hash"], second["hash"]
+    return F.size(F.array_intersect(*hashes)) / F.size(F.array_union(*hashes))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -105,6 +117,13 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(entries, " ")
 
 
+def with_fingerprint(
+    rows: DataFrame, text: str = "text", name: str = "fingerprint", winnowing: Winnowing = Winnowing()
+) -> DataFrame:
+    """Add the fingerprint of a text column, computed once for each row; see `fingerprint_documents`."""
+    return with_value(rows, name, winnowing.fingerprint(whole_text(text)))
+
+
 def fingerprint_documents(documents: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """Each document's `doc_id` and `fingerprint`, an array of `position` and `hash`.
 
@@ -112,22 +131,7 @@ def fingerprint_documents(documents: DataFrame, winnowing: Winnowing = Winnowing
     tokens has one fingerprint, of all its tokens; null, empty and blank texts all have the same one.
     Every row is returned, also one that repeats or has a null id. An empty table gives no rows.
     """
-    texts = documents.select(doc_id(), whole_text())
-    return with_value(texts, "fingerprint", winnowing.fingerprint(F.col("text"))).drop("text")
-
-
-def compare_versions(documents: DataFrame, versions: Sequence[str], winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Measure how like each document the texts in its columns `versions` are.
-
-    Returns `doc_id`, `text` and `fingerprint`, and for each version NAME its text, `NAME_fingerprint` and
-    the `likeness` as `near_NAME`. Odd rows, and null versions, are treated as in `fingerprint_documents`.
-    """
-    rows = documents.select(doc_id(), whole_text(), *map(whole_text, versions))
-    rows = with_value(rows, "fingerprint", winnowing.fingerprint(F.col("text")))
-    for name in versions:
-        rows = with_value(rows, f"{name}_fingerprint", winnowing.fingerprint(F.col(name)))
-        rows = rows.withColumn(f"near_{name}", likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")))
-    return rows
+    return with_fingerprint(documents.select(doc_id(), "text"), winnowing=winnowing).drop("text")
 
 
 def locate_passages(passages: DataFrame, documents: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
