@@ -7,6 +7,7 @@ the rows of crowded keys are salted so that they spread over many tasks.
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,8 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
         return " + ".join(["16", *fields])
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, (T.MapType, T.VariantType)):
+        return f"48 + 2L * coalesce(octet_length(string({value})), 0)"
     if not isinstance(kind, T.ArrayType):
         return "8"
     if isinstance(kind.elementType, T.ArrayType):
@@ -68,6 +71,29 @@ def checkpoint_sized(
     return kept.drop("_bytes"), seen
 
 
+def _can_be_hashed(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_can_be_hashed(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return _can_be_hashed(kind.elementType)
+    return not isinstance(kind, (T.MapType, T.VariantType))
+
+
+def _hashable_parts(value: Column, kind: T.DataType) -> list[Column]:
+    if _can_be_hashed(kind):
+        # Spark's hashes skip nulls, and so would not tell which of two columns holds one.
+        return [value, value.isNull()]
+    if isinstance(kind, T.StructType):
+        return [part for field in kind for part in _hashable_parts(value[field.name], field.dataType)]
+    return [value.cast("string")]
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns of a row. Maps and variants, which Spark refuses to hash, count as their text."""
+    parts = (_hashable_parts(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    return F.xxhash64(*chain.from_iterable(parts))
+
+
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all cores, however few they are yet."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
@@ -97,7 +123,7 @@ def _with_salts(rows: DataFrame, keys: Sequence[str], own: dict[int, int], other
     table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(counts)))
     return rows.withColumn("_key", F.xxhash64(*keys)).join(table, "_key", "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_own, 1)")).alias("_own"),
+        F.pmod(content_hash(rows), F.expr("coalesce(_own, 1)")).alias("_own"),
         F.expr("explode(sequence(0L, coalesce(_other, 1) - 1)) AS _other"),
     )
 
