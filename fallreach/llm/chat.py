@@ -3,7 +3,7 @@
 A chat service that logs the whole history on every request leaves each dialogue in the logs once
 for every turn. Each message gets a rolling hash of the conversation up to it. A conversation whose
 last hash also occurs midway through another is only a snapshot of that one, and an anti-join
-removes it. Only digests take part in this; the texts are gathered once, for rendering.
+removes it. Only digests take part in this; the texts that stay are gathered once, for rendering.
 """
 
 from dataclasses import dataclass
@@ -16,12 +16,14 @@ from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.skew import join_lookup
 from fallreach.session import checkpoint
 
-MESSAGES_PER_PART = 512
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """How a message is written out, and whose messages the model learns from. The default is ChatML."""
+    """How a message is written out, and whose messages the model learns from. The default is ChatML.
+
+    A message must not be able to forge another. So where a role or text holds `before_role` or `end_of_message`,
+    `escape` is put after that marker's first character, and in a role it takes the place of `after_role`.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -29,22 +31,29 @@ class ChatTemplate:
     separator: str = "\n"
     trained_roles: tuple[str, ...] = ("assistant",)
     missing_role: str = "unknown"
+    escape: str = "\\"
+
+    def _defused(self, text: Column) -> Column:
+        for marker in filter(None, (self.before_role, self.end_of_message)):
+            text = F.replace(text, F.lit(marker), F.lit(marker[0] + self.escape + marker[1:]))
+        return text
 
     def _header(self, message: Column) -> Column:
-        role = F.coalesce(message["role"], F.lit(self.missing_role))
-        return F.concat(F.lit(self.before_role), role, F.lit(self.after_role))
+        role = self._defused(F.replace(message["role"], F.lit(self.after_role), F.lit(self.escape)))
+        return F.concat(F.lit(self.before_role), F.coalesce(role, F.lit(self.missing_role)), F.lit(self.after_role))
 
     def text(self, messages: Column) -> Column:
         """An array of messages, each with `role` and `text`, as one text."""
         ending = F.lit(self.end_of_message + self.separator)
-        return F.array_join(F.transform(messages, lambda one: F.concat(self._header(one), one["text"], ending)), "")
+        written = F.transform(messages, lambda one: F.concat(self._header(one), self._defused(one["text"]), ending))
+        return F.array_join(written, "")
 
     def trained_spans(self, messages: Column) -> Column:
         """Where in `text` the trained roles' messages and their end markers lie, in code points from 0."""
 
         def advance(state: Column, message: Column) -> Column:
             start = state["length"] + F.length(self._header(message))
-            end = start + F.length(message["text"]) + len(self.end_of_message)
+            end = start + F.length(self._defused(message["text"])) + len(self.end_of_message)
             longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
             spans = F.when(message["role"].isin(*self.trained_roles), longer).otherwise(state["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
@@ -94,16 +103,25 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return _maximal(_prefixes(_messages(conversations))).select("conversation.conv_id", "copies", "n_messages")
 
 
+def _in_parts(messages: DataFrame, prefixes: DataFrame, maximal: DataFrame, size: int | None) -> DataFrame:
+    """The messages of the `maximal` conversations, with their columns and the number of a `part`."""
+    if size is None:
+        return join_lookup(messages, maximal, ["conversation"]).withColumn("part", F.lit(0).cast("long"))
+    message = ["conversation", "place", "digest"]
+    numbered = prefixes.selectExpr(*message, f"(position - 1) DIV {size} AS part")
+    return join_lookup(messages, join_lookup(numbered, maximal, ["conversation"]), message)
+
+
 def format_conversations(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), messages_per_part: int = MESSAGES_PER_PART
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), messages_per_part: int | None = None
 ) -> DataFrame:
     """Render the conversations that are no prefix of a longer one; of equal ones, that with the smallest id.
 
     Takes one row per message: `conv_id`, `turn`, `role` and `text`. Conversations are compared by
     their roles and whole texts in order of turn, whatever the turn numbers are. Returns `conv_id`,
     `copies` (how many equal conversations were logged), `n_messages`, `part`, `text` and
-    `trained_spans`, the (start, end) ranges of the text to compute the loss on. A conversation is one
-    row, part 0, unless it has more than `messages_per_part` messages; then it continues in further parts.
+    `trained_spans`, the (start, end) ranges of the text to compute the loss on. A conversation of any
+    length is one row, part 0, unless the caller asks for parts of `messages_per_part` messages.
 
     A repeated row counts once. Different messages with the same turn all stay, ordered by role and
     then by digest. Null turns come last, a null text is empty, and a null role is written as the
@@ -112,16 +130,12 @@ def format_conversations(
     """
     messages = _messages(conversations)
     prefixes = _prefixes(messages)
-    part = f"(position - 1) DIV {messages_per_part} AS part"
-    overflow = prefixes.selectExpr("conversation", "place", "digest", part).where("part > 0")
     parts = (
-        join_lookup(messages, overflow, ["conversation", "place", "digest"], "left")
-        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
+        _in_parts(messages, prefixes, _maximal(prefixes), messages_per_part)
+        .groupBy("conversation", "copies", "n_messages", "part")
         .agg(F.sort_array(F.collect_set(F.struct("place", F.hex("digest"), "place.role", "text"))).alias("messages"))
     )
-    each_part = f"explode(sequence(0L, (n_messages - 1) DIV {messages_per_part})) AS part"
-    wanted = _maximal(prefixes).selectExpr("*", each_part)
-    return parts.join(wanted.hint("merge"), ["conversation", "part"]).select(
+    return parts.select(
         "conversation.conv_id",
         "copies",
         "n_messages",
