@@ -12,6 +12,9 @@ Survivors are passed on as clusters rather than as pairs, so only the texts of l
 ever shuffled, and a crowd of them never turns into a row per pair. Jaccard distance obeys the triangle
 inequality, so texts within half the allowed distance of one central text are certain to be linked.
 Where only the classes are wanted, texts that link to that central one need no comparing with each other.
+
+A cluster can also be large and thin, like a long chain of revisions. So a large one is divided into
+neighbourhoods, and a text is sent only to its own and to the few others in which it has a candidate.
 """
 
 import math
@@ -22,22 +25,25 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_texts
+from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_texts, to_numpy
 from fallreach.llm.columns import doc_id, keyed_rows, row_key, whole_text
 from fallreach.llm.shingles import SHINGLE_WORDS, ShingleSets
 from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_around_cores, linked_classes, spanning_links
 from fallreach.operators.components import with_components
 from fallreach.operators.ranking import top_k
-from fallreach.operators.skew import join_lookup
-from fallreach.session import checkpoint
+from fallreach.operators.skew import join_lookup, with_group_totals
+from fallreach.session import checkpoint, checkpoint_observed
 
 VALUES_PER_STEP = 32
 SHINGLES_PER_CHUNK = 1_000_000
 _ROWS_PER_STRIP = 64
 
+# A cluster of up to this many chunks is compared as a whole, which takes as many copies of each text.
+_CHUNKS_AS_A_WHOLE = 2
+
 
 @dataclass(frozen=True)
 class JaccardSearch:
@@ -134,11 +140,15 @@ def _by_signatures(pruner: Pruner, batch: pa.RecordBatch) -> Callable[[slice, sl
     return lambda left, right: pruner.connecting(signatures[left], signatures[right])
 
 
-def _by_texts(search: JaccardSearch, pruner: Pruner, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+def _by_texts(
+    search: JaccardSearch, pruner: Pruner, concerned: np.ufunc, batch: pa.RecordBatch
+) -> Callable[[slice, slice], np.ndarray]:
+    """Verify the pairs that are `concerned`, as judged by which of their two nodes are `at_home`."""
     signatures, sets = _signatures(batch), ShingleSets.of(batch["text"], search.shingle_words)
+    at_home = to_numpy(batch["at_home"])
 
     def linked(left: slice, right: slice) -> np.ndarray:
-        found = pruner.survivors(signatures[left], signatures[right])
+        found = pruner.survivors(signatures[left], signatures[right]) & concerned.outer(at_home[left], at_home[right])
         if found.any():
             shared = sets[left].overlaps(sets[right])[found]
             either = np.add.outer(sets.sizes[left], sets.sizes[right])[found] - shared
@@ -148,11 +158,16 @@ def _by_texts(search: JaccardSearch, pruner: Pruner, batch: pa.RecordBatch) -> C
     return linked
 
 
+def _in_buckets(nodes: DataFrame, search: JaccardSearch, *columns: str) -> DataFrame:
+    """Some `columns` of each node, with the `bucket` of each of its bands."""
+    width = 2 * search.band_width
+    bands = nodes.selectExpr("*", f"explode(sequence(0, {search.bands - 1})) AS band")
+    return bands.selectExpr(*columns, f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
+
+
 def _survivors(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
     """Prune the pairs in each bucket of nodes that agree in a band. Buckets with the same nodes count once."""
-    width = 2 * search.band_width
-    bands = nodes.selectExpr("node", "signature", f"explode(sequence(0, {search.bands - 1})) AS band")
-    bands = bands.selectExpr("node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
+    bands = _in_buckets(nodes, search, "node")
     shared = (
         bands.groupBy("bucket")
         .agg(*map(F.expr, ("count(*) AS size", "min(node) AS leader", "bit_xor(xxhash64(node)) AS checksum")))
@@ -166,25 +181,53 @@ def _survivors(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
     return compare_around_cores(join_lookup(bands, shared, ["bucket"]).join(signed, "node"), ["bucket"], prune, prune)
 
 
-def _verified(documents: DataFrame, nodes: DataFrame, search: JaccardSearch, core_similarity: float) -> DataFrame:
-    """The links within each cluster that survivors connect. Its best-connected node leads it.
+def _leader_and_chunks(search: JaccardSearch) -> list[Column]:
+    """Aggregates for a group of nodes: the best-connected one that is at home, and the chunks that all need."""
+    load = F.greatest(F.count("*") / search.members_per_chunk, F.sum("shingles") / SHINGLES_PER_CHUNK)
+    leader = F.expr("max_by(node, if(at_home, links, null)) AS leader")
+    return [leader, F.least(F.ceil(load), F.count("*")).alias("chunks")]
 
-    Nodes that reach `core_similarity` with their leader count as linked with each other.
+
+def _in_neighbourhoods(clustered: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Divide clusters into overlapping groups, each with a `leader` and `chunks` of its own.
+
+    A node is `at_home` with the best-connected node that it shares a bucket with, so a crowd stays together.
+    It also visits the better homes of the others in its buckets. Two candidates thus meet exactly once with
+    either of them at home.
     """
+    bucket, standing = ["leader", "bucket"], "struct(-links AS rank, xxhash64(node) AS lot, node) AS standing"
+    posted = checkpoint(_in_buckets(clustered, search, "node", "leader", standing))
+    home = F.min("best").over(Window.partitionBy("node")).alias("home")
+    homes = checkpoint(with_group_totals(posted, bucket, F.min("standing").alias("best")).select("node", *bucket, home))
+    hosts = homes.select(*bucket, F.col("home").alias("host")).distinct()
+    visits = join_lookup(homes, hosts, bucket).where("host <= home")
+    visits = visits.selectExpr("node", "host.node AS host", "host = home AS at_home").distinct()
+    members = checkpoint(clustered.drop("leader", "chunks", "at_home").join(visits.hint("merge"), "node"))
+    return with_group_totals(members, ["host"], *_leader_and_chunks(search)).drop("host")
+
+
+def _groups(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
+    """The nodes of each cluster that survivors connect, or of each neighbourhood of a large one."""
     survivors = _survivors(nodes, search)
-    partners = survivors.groupBy("node").agg(F.sum("links").alias("links"))
-    load = F.greatest(F.count("*") / search.members_per_chunk, F.sum("shingles") / SHINGLES_PER_CHUNK)
-    clustered = with_components(
-        checkpoint(nodes.join(partners.hint("merge"), "node")),
-        "node",
-        spanning_links(survivors),
-        F.max_by("node", "links").alias("leader"),
-        F.least(F.ceil(load), F.count("*")).alias("chunks"),
-    )
-    wanted = clustered.select("keeper.row_key", "node", "copies", "signature", "leader", "chunks")
+    partners = survivors.groupBy("node").agg(F.sum("links").alias("links"), F.lit(True).alias("at_home"))
+    linked = checkpoint(nodes.join(partners.hint("merge"), "node"))
+    clustered = with_components(linked, "node", spanning_links(survivors), *_leader_and_chunks(search))
+    is_large = F.col("chunks") > _CHUNKS_AS_A_WHOLE
+    clustered, seen = checkpoint_observed(clustered, large=F.count_if(is_large))
+    if not seen["large"]:
+        return clustered
+    return clustered.where(~is_large).unionByName(_in_neighbourhoods(clustered.where(is_large), search))
+
+
+def _verified(documents: DataFrame, nodes: DataFrame, search: JaccardSearch, core_similarity: float) -> DataFrame:
+    """The links within each group. Nodes that reach `core_similarity` with their leader count as linked."""
+    groups = _groups(nodes, search)
+    wanted = groups.select("keeper.row_key", "node", "copies", "signature", "leader", "chunks", "at_home")
     texts = join_lookup(documents.select(row_key(), whole_text()), wanted, ["row_key"]).drop("row_key")
-    tests = (partial(_by_texts, rule, Pruner(rule)) for rule in (search, replace(search, threshold=core_similarity)))
-    return compare_around_cores(texts.dropDuplicates(["node"]), ["leader"], *tests)
+    core = replace(search, threshold=core_similarity)
+    linked = partial(_by_texts, search, Pruner(search), np.logical_or)
+    in_core = partial(_by_texts, core, Pruner(core), np.logical_and)
+    return compare_around_cores(texts.dropDuplicates(["node", "leader"]), ["leader"], linked, in_core)
 
 
 def _classified(documents: DataFrame, search: JaccardSearch, count_links: bool) -> DataFrame:

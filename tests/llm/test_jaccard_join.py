@@ -74,6 +74,15 @@ def test_a_loose_crowd_is_dropped_without_comparing_its_pairs(spark, tile_places
     assert tile_places[-1] < 1.1 * len(rows)
 
 
+@pytest.mark.parametrize(("count", "step", "reach"), [(24_000, 4, 1), (3000, 1, 6)])
+def test_a_chain_of_revisions_sends_a_few_copies_of_each_text(spark, tile_places, count, step, reach):
+    rows = [(n, " ".join(f"w{at}" for at in range(step * n, step * n + 62))) for n in range(count)]
+    found = jaccard_classes(documents(spark, rows), JaccardSearch(members_per_chunk=100))
+    links = (min(n, reach) + min(count - 1 - n, reach) for n in range(count))
+    assert_rows(found.collect(), ((n, 0, own, count, n == 0) for n, own in enumerate(links)))
+    assert tile_places[-1] < 3.5 * count
+
+
 def test_crowds_with_a_fringe_keep_the_rows_that_brute_force_does(spark):
     rows = related_rows()[: -len(ODD_ROWS)]
     kept = drop_near_duplicates(documents(spark, rows), JaccardSearch(members_per_chunk=10))
