@@ -42,7 +42,7 @@ class WordBags:
     """How many `times` each distinct `word` is in each `text` of a batch, and the terms of those words."""
 
     def __init__(self, texts: pa.Array):
-        words = _plain_words(texts)
+        words = self._words = _plain_words(texts)
         self.texts, self.lengths, (self.text, self.word, self.times) = texts, words.counts, words.tally()
         length, forms = pc.utf8_length(words.vocabulary), [words.vocabulary]
         for size in STEM_LENGTHS:
@@ -66,6 +66,20 @@ class WordBags:
         """The root of each word's share of its text, scaled so that a text's only word has about 1."""
         return np.sqrt(self.times * _PADDING_WORDS / (self.lengths[self.text] + _PADDING_WORDS))
 
+    def heaviest_passages(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each text, the greatest weight of any of its passages; `weights` has one, not negative, for each word.
+
+        Passages are `width` words long and begin every half width, so they cover the whole text. A word counts
+        in one with the root of its number there. Whole weights give whole sums, which no order can change.
+        """
+        codes, stride, vocabulary = self._words.codes, width // 2, max(len(weights), 1)
+        at, counts = np.flatnonzero((weights > 0)[codes]), self.lengths // stride + 2
+        text = np.searchsorted(offsets(self.lengths), at, "right") - 1
+        passage = offsets(counts)[text] + (at - offsets(self.lengths)[text]) // stride
+        keys, times = np.unique(np.add.outer((0, 1), passage) * vocabulary + codes[at], return_counts=True)
+        totals = np.bincount(keys // vocabulary, np.rint(weights[keys % vocabulary] * np.sqrt(times)), counts.sum())
+        return np.maximum.reduceat(totals, offsets(counts)[:-1])
+
     def per_term(self, places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Add up a value of each word in each text by term. Returns text, term and sum, in that order."""
         terms, width = places[:, self.word], int(places.max(initial=0)) + 1

@@ -5,6 +5,8 @@
    voters merely echo each other.
 3. A linear classifier over words and stems is trained on the model's posterior labels. It can
    generalise to words that no voter knows, and it alone scores the documents.
+4. It weighs words by their share of a text, so clean text around an abusive passage would hide that. So its
+   weights are also summed in passages all along the text, and the worst of these can decide alone.
 """
 
 from collections.abc import Sequence
@@ -27,6 +29,7 @@ from fallreach.operators.skew import join_salted
 from fallreach.session import checkpoint
 
 MOST_TERMS = 1000
+PASSAGE_WORDS = 64
 
 # Votes are kept as the bits of one number.
 MOST_VOTERS = 63
@@ -41,10 +44,15 @@ _WEIGHT_STEP = 2.0**-30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's `intercept` and `weights` by term, and the `voters` and `label_model` that taught it."""
+    """The classifier's `intercept` and `weights` by term, and the `voters` and `label_model` that taught it.
+
+    The log-odds of a passage are `passage_intercept` plus `passage_slope` times the weight of its words.
+    """
 
     intercept: float
     weights: dict[str, float]
+    passage_intercept: float
+    passage_slope: float
     voters: tuple[Voter, ...]
     label_model: LabelModel
 
@@ -100,6 +108,26 @@ def _fit_classifier(examples: DataFrame, most_terms: int) -> tuple[float, dict[s
     return intercept, {term: float(weight) for term, weight in zip(terms, weights) if weight}
 
 
+def _evidence(weights: dict[str, float], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The summed weights of each whole text and of its worst passage, in which no word makes up for another."""
+    bags = WordBags(texts)
+    steps = np.array([*weights.values(), 0.0])[bags.places(list(weights))].sum(axis=0) / _WEIGHT_STEP
+    whole = np.bincount(bags.text, np.rint(steps[bags.word] * bags.prominence()), len(texts))
+    return whole * _WEIGHT_STEP, bags.heaviest_passages(steps.clip(0), PASSAGE_WORDS) * _WEIGHT_STEP
+
+
+def _worst_passages(weights: dict[str, float], batch: pa.RecordBatch) -> Columns:
+    return {"doc_id": batch["doc_id"], "label": batch["label"], "worst": _evidence(weights, batch["text"])[1]}
+
+
+def _fit_passages(examples: DataFrame, weights: dict[str, float]) -> tuple[float, float]:
+    """Learn how bad a text's worst passage must be. Long clean texts teach how bad one gets by chance."""
+    worst = map_texts(examples, partial(_worst_passages, weights), "doc_id long, label double, worst double")
+    table = worst.toArrow().sort_by("doc_id")
+    intercept, (slope,) = fit_lasso(table["worst"].to_numpy()[:, None], table["label"].to_numpy())
+    return intercept, float(slope)
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame | None = None,
@@ -125,22 +153,21 @@ def fit_toxicity(
     sample = training_examples(documents, labels, most_examples, unlabelled=True)
     teach = partial(_posterior_labels, voters, label_model)
     taught = checkpoint(map_texts(sample, teach, "doc_id long, text string, label double"))
-    return ToxicityModel(*_fit_classifier(taught, most_terms), voters, label_model)
+    intercept, weights = _fit_classifier(taught, most_terms)
+    return ToxicityModel(intercept, weights, *_fit_passages(taught, weights), voters, label_model)
 
 
-def _score(intercept: float, weights: dict[str, float], batch: pa.RecordBatch) -> Columns:
-    bags = WordBags(batch["text"])
-    per_word = np.array([*weights.values(), 0.0])[bags.places(list(weights))].sum(axis=0)
-    steps = np.bincount(bags.text, np.rint(per_word[bags.word] * bags.prominence() / _WEIGHT_STEP), len(batch))
-    return {"doc_id": batch["doc_id"], "score": sigmoid(intercept + steps * _WEIGHT_STEP)}
+def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
+    whole, worst = _evidence(model.weights, batch["text"])
+    log_odds = np.maximum(model.intercept + whole, model.passage_intercept + model.passage_slope * worst)
+    return {"doc_id": batch["doc_id"], "score": sigmoid(log_odds)}
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's `doc_id` and `score`, the chance that it is toxic, in one pass without a shuffle.
 
-    The score rests on the whole text, of any length, and on nothing else, so equal texts tie. A null or
-    empty text gets the score of the intercept alone. Repeated rows and null ids are scored like any
-    other. An empty table gives no rows.
+    The score is the higher of those of the whole text, of any length, and of its worst passage. It rests on
+    nothing else, so equal texts tie. A null or empty text scores like any without a telling word. Repeated
+    rows and null ids are scored like any other. An empty table gives no rows.
     """
-    texts = documents.select(doc_id(), whole_text())
-    return map_texts(texts, partial(_score, model.intercept, model.weights), "doc_id long, score double")
+    return map_texts(documents.select(doc_id(), whole_text()), partial(_score, model), "doc_id long, score double")

@@ -1,4 +1,4 @@
-"""The toxicity and quality scores, by held-out accuracy. The abuse and the junk are made up for the tests."""
+"""Toxicity and quality scores, by held-out accuracy and by plain loops. Abuse and junk are made up for the tests."""
 
 import random
 import zlib
@@ -14,6 +14,7 @@ from fallreach.llm.text_statistics import STATISTICS, text_statistics
 from fallreach.llm.toxicity import fit_toxicity, score_toxicity
 from fallreach.llm.voters import ENGLISH_VOTERS, Lexicon, cast_votes
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, prose, table
+from tests.llm.scores import plain_quality, plain_toxicity
 from tests.support.rows import mean
 
 LABELS = "doc_id long, label int"
@@ -78,9 +79,14 @@ def test_voters_alone_teach_a_word_that_none_of_them_knows(spark):
     long = prose(chance, 400_000)
     harmless = [texts[0], "Take out the trash.", long]
     abusive = ["You numpty, you utter numpty, you trash!", long + " stupid idiot scum" * 4000]
+    abusive += [f"{long[:100_000]} {rows[0][1]} {long[:cut]}" for cut in (0, 100_000)] + [f"{rows[4][1]} {long}"]
     scores = score_toxicity(documents(spark, enumerate(harmless + abusive)), model).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scores] == [False] * len(harmless) + [True] * len(abusive)
 
+    probes = [text for _, text in rows[:30] + ODD_ROWS] + abusive[2:4]
+    scores = score_toxicity(documents(spark, enumerate(probes)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([plain_toxicity(model, text or "") for text in probes])
+
 
 def test_votes():
     voters = [*ENGLISH_VOTERS, Lexicon("dense", ["grox*"], least_words=2, least_share=0.4)]
@@ -114,6 +120,10 @@ def test_good_documents_keep_their_columns_and_long_ones_are_read_to_the_end(spa
     probes = documents(spark, [(0, prose(chance, 90)), (1, long), (2, long + " ## $$" * 500_000)])
     assert_rows(keep_good_documents(probes, model).collect(), probes.where("doc_id < 2").collect())
 
+    texts = [row[1] for row in rows[:60] + ODD_ROWS] + [long]
+    scores = score_quality(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([plain_quality(model, text or "") for text in texts])
+
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_toxicity, score_toxicity), (fit_quality, score_quality)])
 def test_an_empty_table_and_a_single_class(spark, fit, score):
