@@ -180,6 +180,8 @@ def in_mix_order(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents that begin in a `mix` made of them, whole and with all their columns, in its order.
 
     A row comes once, where it first begins. Rows with the same id, text and source stay or go together.
+    Since documents stay whole, a source is never behind its blocks in the mix, but may be ahead of them by
+    the rest of its latest document. Use the mix's own pieces where that is too much.
     """
     places = (
         mix.where("start = 0 AND slot IS NOT NULL")

@@ -8,6 +8,7 @@ bucket. So nothing is padded or thrown away, and attention never crosses from on
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from fallreach.llm.arrays import Columns, PerWorker, binary_runs, map_partitions, offsets, owners, sliced
 from fallreach.llm.columns import doc_id, whole_text
 from fallreach.llm.tokenizing import IdEncoder
+from fallreach.operators.blocks import schema_with
+from fallreach.operators.skew import join_lookup
 from fallreach.session import working_table
 
 # Larger slices than usual, because each costs a pass over the encoder's remembered words.
@@ -25,7 +28,7 @@ _SLICE_BYTES = 4 << 20
 # A sequence id holds the bucket above this many bits, and the rank in the bucket below.
 _RANK_BITS = 48
 
-_PIECES = "doc_id long, doc_tokens long, start long, length long, tokens binary, bucket int, part int, place long"
+_PIECES = "doc_id long, doc_tokens long, start long, length long, tokens binary, bucket int, place long"
 
 
 def binary_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +62,11 @@ def _cut(encoder: PerWorker, end_id: int, longest: int, batches: Iterator[pa.Rec
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add each piece's `rank` in its bucket. One count per bucket and shuffle partition is broadcast."""
-    before = F.sum("count").over(Window.partitionBy("bucket").orderBy("part")) - F.col("count")
-    earlier = pieces.groupBy("bucket", "part").count().select("bucket", "part", before.alias("before"))
-    return pieces.join(F.broadcast(earlier), ["bucket", "part"]).withColumn("rank", F.expr("before + place"))
+    """Add each piece's `rank` in its bucket. Only one count per bucket and `part` is brought together."""
+    counts = pieces.groupBy("bucket", "part").agg(F.count("*").alias("count"), F.max("place").alias("last"))
+    shift = F.sum("count").over(Window.partitionBy("bucket").orderBy("part")) - 1 - F.col("last")
+    shifted = join_lookup(pieces, counts.select("bucket", "part", shift.alias("shift")), ["bucket", "part"])
+    return shifted.withColumn("rank", F.expr("place + shift"))
 
 
 def shuffled_order(seed: int = 0) -> list[Column]:
@@ -70,9 +74,21 @@ def shuffled_order(seed: int = 0) -> list[Column]:
     return [F.xxhash64(F.lit(seed), doc_id(), whole_text()), doc_id()]
 
 
-def stored_order() -> list[Column]:
-    """The order in which rows lie in the files that they are read from, taking files by name."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+def _as_stored(documents: DataFrame) -> DataFrame:
+    """The documents where they lie. A `part` is a split of a file, and files go by the numbers in their names."""
+    patterns = {"task": r"/part-(\d+)[^/]*$", "file": r"[-.]c(\d+)\.[^/-]*$"}
+    numbers = (
+        F.regexp_extract(F.input_file_name(), pattern, 1).try_cast("long").alias(name)
+        for name, pattern in patterns.items()
+    )
+    part = F.struct(*numbers, F.xxhash64(F.input_file_name()).alias("name"), F.input_file_block_start().alias("split"))
+    return documents.select(doc_id(), whole_text(), part.alias("part"))
+
+
+def _sorted(documents: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The documents in sorted ranges, each of which is a `part`."""
+    ranged = documents.select(doc_id(), whole_text(), F.struct(*order).alias("order")).repartitionByRange("order")
+    return ranged.sortWithinPartitions("order").select("doc_id", "text", F.spark_partition_id().alias("part"))
 
 
 def pack_sequences(
@@ -81,7 +97,7 @@ def pack_sequences(
     end_id: int,
     longest: int = 4096,
     batch_tokens: int = 1 << 19,
-    order: Sequence[Column] | None = None,
+    order: Sequence[Column] | Literal["stored"] | None = None,
 ) -> DataFrame:
     """Tokenize documents, end each with `end_id`, and cut them into sequences of power-of-two length.
 
@@ -90,6 +106,7 @@ def pack_sequences(
     log2 of the length; `sequence_id`, which is unique and counts up through a bucket; and `batch`.
     Every batch of a bucket but the last holds exactly `batch_tokens` tokens. Sequences are
     numbered in the documents' `order` (by default `shuffled_order()`), whatever the partitioning.
+    "stored" keeps the order in which Spark wrote the files that they are read from, and shuffles no text.
 
     A null or empty text gives one sequence, the end id alone. Texts of any length are packed whole.
     Every row is packed, so a repeated row or id gives its sequences again, and a null id stays null.
@@ -98,13 +115,9 @@ def pack_sequences(
     if longest < 1 or longest & (longest - 1) or batch_tokens < 1 or batch_tokens % longest:
         raise ValueError("longest must be a power of two that divides batch_tokens")
     encoder = PerWorker(documents.sparkSession, IdEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
-    ordered = (
-        documents.select(doc_id(), whole_text(), F.struct(*(order or shuffled_order())).alias("order"))
-        .repartitionByRange("order")
-        .sortWithinPartitions("order")
-        .select("doc_id", "text", F.spark_partition_id().alias("part"))
-    )
-    pieces = working_table(map_partitions(ordered, partial(_cut, encoder, end_id, longest), _PIECES), "sequences")
+    ordered = _as_stored(documents) if order == "stored" else _sorted(documents, order or shuffled_order())
+    schema = schema_with(ordered.select("part"), _PIECES)
+    pieces = working_table(map_partitions(ordered, partial(_cut, encoder, end_id, longest), schema), "sequences")
     return _ranked(pieces).selectExpr(
         "doc_id",
         "doc_tokens",

@@ -1,5 +1,7 @@
 """Score documents for quality with a sparse ensemble of rules over statistics of their text."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from fallreach.llm.rule_ensemble import RuleEnsemble
 from fallreach.llm.sampling import MOST_EXAMPLES, training_examples
 from fallreach.llm.text_statistics import STATISTICS, text_statistics
 
+log = logging.getLogger(__name__)
+
 
 def fit_quality(documents: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> RuleEnsemble:
     """Learn rules from at most `most_examples` of the documents that `labels` marks as good (1) or bad (0).
@@ -34,6 +38,12 @@ def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame, model: RuleEnsemble, least_score: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that score `least_score` or more."""
+    """The documents, with all their columns, that score `least_score` or more.
+
+    A model without rules cannot tell any two texts apart. It rejects none, rather than all, and a warning is logged.
+    """
+    if not model.rules:
+        log.warning("the quality model has no rules, so all documents stay; it needs labels of both classes")
+        return documents
     measured = documents.select(F.struct("*").alias("row"), text_statistics(whole_text()).alias("statistics"))
     return measured.where(model.probability(F.col("statistics")) >= least_score).select("row.*")

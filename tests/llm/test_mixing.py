@@ -128,6 +128,18 @@ def test_documents_come_back_whole_in_the_order_of_the_mix(any_scale):
     assert 0 < len(beginnings) < len(stored)
 
 
+def test_whole_documents_lead_their_share_by_less_than_a_block_and_a_document(spark):
+    rows = [(n, "x" * 400, "books") for n in range(6)] + [(10 + n, "x" * 3, "notes") for n in range(800)]
+    table = documents(spark, rows, SCHEMA)
+    mix = SourceBlocks(table, 10).interleave({"books": 1, "notes": 1})
+    begins = dict(mix.where("start = 0").select("doc_id", "slot").collect())
+    ordered = in_mix_order(table, mix).collect()
+    for slots in range(1, 481):
+        so_far = ordered[: sum(slot < slots for slot in begins.values())]
+        for source, longest in (("books", 400), ("notes", 3)):
+            assert -10 < sum(len(row.text) for row in so_far if row.source == source) - 5 * slots < 10 + longest
+
+
 def test_weights():
     assert whole_shares({"b": 0.3, "a": 0.45, "c": 0}) == {"a": 3, "b": 2}
     assert tempered_weights({"a": 10_000, "b": 400, "c": 1}, 601) == {"a": 500, "b": 100, "c": 1}

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,17 @@ def test_sequences_do_not_depend_on_the_partitioning(spark):
     assert_rows(*(pack_sequences(table.repartition(count), vocabulary_path(WORDS), 2).collect() for count in (1, 5)))
 
 
+def test_the_stored_order_follows_file_numbers_of_any_length(any_scale, tmp_path):
+    files = [(7, 0), (7, 999), (7, 1000), (20_000, 0), (99_999, 0), (100_000, 0)]
+    for place, (task, number) in enumerate(files):
+        ids = range(100 * place + 3 + place, 100 * place, -1)
+        name = f"part-{task:05d}-c0ffee12-c123-c{number:03d}.zstd.parquet"
+        pq.write_table(pa.table({"doc_id": ids, "text": [""] * len(ids)}), tmp_path / name)
+    packed = pack_sequences(any_scale.read.parquet(str(tmp_path)), vocabulary_path(WORDS), 2, order="stored")
+    stored = [doc_id for place in range(len(files)) for doc_id in range(100 * place + 3 + place, 100 * place, -1)]
+    assert sorted(packed.select("sequence_id", "doc_id").collect()) == list(enumerate(stored))
+
+
 def test_an_empty_table_and_impossible_lengths(spark):
     assert pack_sequences(documents(spark, []), vocabulary_path(WORDS), 2).collect() == []
     with pytest.raises(ValueError, match="power of two"):

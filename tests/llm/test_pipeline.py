@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, assert_rows, documents, prose, table
+from tests.llm.corpus import ODD_ROWS, assert_rows, documents, plain_rows, prose, table
 from tests.llm.test_classifiers import as_junk
 from tests.llm.test_jaccard_join import expected_classes
 from tests.llm.test_line_dedup import FOOTER, expected_texts
@@ -56,6 +56,25 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, sto
     assert in_bucket == [doc_id for (doc_id,) in in_mix if doc_id in in_bucket]
 
 
+def test_odd_rows_with_a_map_column_and_only_bad_labels_on_the_large_data_paths(scaled_out, tmp_path, stored_stages):
+    rows = [*plain_rows(12, longest=120_000), *[(50, f"A row that is stored very often.\n{FOOTER}")] * 40, *ODD_ROWS]
+    rows += [(60 + number, f"{FOOTER}\nnote {number}") for number in range(3)]
+    write_tables(scaled_out, tmp_path, rows, [(doc_id, 0) for doc_id in range(12)])
+    docs = scaled_out.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "map('from', source) AS meta")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.working_table(stage(scaled_out, docs, str(tmp_path)), name)
+
+    *tables, _ = stored_stages.values()
+    filtered, cleaned, distinct, mixed = (stage.select("doc_id", "text").collect() for stage in tables)
+    assert_rows(filtered, rows)
+    assert_rows(((doc_id, text or "") for doc_id, text in cleaned), (row[:2] for row in expected_texts(rows)))
+    assert {doc_id for doc_id, _ in distinct} == {class_id for _, class_id, *_ in expected_classes(cleaned)}
+    assert Counter(mixed) == Counter(set(distinct))
+    assert stored_stages["source_mix"].where("NOT meta['from'] <=> source").isEmpty()
+    pieces = docs.select("doc_id", "doc_tokens", "start", "length", "tokens").collect()
+    assert_rows(pieces, expected_pieces(mixed, 4096))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
