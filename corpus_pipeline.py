@@ -2,6 +2,8 @@
 
 Every stage takes a session, the documents that the stage before has kept, and the folder of input
 tables. Its result is written as Parquet to the shared folder, and the next stage reads it from there.
+In all stages a null text is empty, texts of any length are read whole, other columns may have any name,
+type or null, and an empty table gives no rows.
 """
 
 import argparse
@@ -16,29 +18,46 @@ from fallreach.sources.tables import Tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rules learnt from the labelled ones reject."""
+    """Drop the documents that rules learnt from the labelled ones reject.
+
+    Each row is judged by its text alone, so repeated rows stay or go together and a null id does not matter.
+    If the labels are absent or all of one class, nothing can be learnt and all documents stay.
+    """
     return quality.keep_good_documents(docs, quality.fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that three documents share only in the last of them."""
+    """Leave a long line that three documents share only in the one with the largest id.
+
+    Every row stays, even if it loses all its lines. Rows with the same id count as one document, as do all null ids.
+    """
     return line_dedup.cleaned_documents(line_dedup.drop_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id, a null one last.
+
+    A repeated row stays once at most. All empty and blank texts form one group.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order all documents so that every stretch follows the weights of the sources that have not run out."""
+    """Order all documents so that every stretch follows the weights of the sources that have not run out.
+
+    A document stays whole, so a source can be up to one block behind its share, and ahead of it by one block and
+    the rest of one document. Every row stays. A null source is a source too, and an empty text has the size 1.
+    """
     return mixing.in_mix_order(docs, mixing.tempered_mix(docs))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of token ids, numbered in the order of the mix."""
+    """Cut the documents into sequences of token ids, numbered in the order in which the mix has stored them.
+
+    Every row is packed, also one that repeats or has a null id. An empty text gives its end id alone.
+    """
     tokenizer = vocabulary_path(PACKING_TOKENIZER)
-    return with_checksums(packing.pack_sequences(docs, tokenizer, END_OF_DOCUMENT, order=packing.stored_order()))
+    return with_checksums(packing.pack_sequences(docs, tokenizer, END_OF_DOCUMENT, order="stored"))
 
 
 STAGES = [
