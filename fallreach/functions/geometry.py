@@ -141,7 +141,7 @@ def length(geom: str = "geom") -> Column:
 
 
 def area(geom: str = "geom") -> Column:
-    """The planar area of a polygon in its own units: shells minus holes.
+    """The planar area of a polygon in its own units: shells minus holes. It is 0 for any line or point.
 
     The shoelace sum multiplies only differences of coordinates. Products of raw map coordinates
     are near 1e13 and would cancel away the digits that matter.
@@ -149,7 +149,7 @@ def area(geom: str = "geom") -> Column:
     strip = "(ring[i].x - ring[0].x) * (ring[i + 1].y - ring[i - 1].y)"
     ring = f"if(ring_no = 0, 0.5D, -0.5D) * abs({_sum_along_ring(strip, 'size(ring) - 2')})"
     rings = f"flatten(transform({geom}.coords, m -> transform(m, (ring, ring_no) -> {ring})))"
-    return F.when(has_geometry(geom), F.expr(_sum(rings)))
+    return F.when(has_geometry(geom), F.expr(f"if({geom}.kind IN ({POINT}, {LINE}), 0D, {_sum(rings)})"))
 
 
 def without_repeats(path: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fallreach.functions.batches import Edges, Shapes, nest, record, run_starts
-from fallreach.functions.geometry import COORDS
+from fallreach.functions.geometry import COORDS, LINE, POINT
 from fallreach.functions.relations import edge_distance
 
 CENTRE_OF_AREA = StructType(
@@ -15,13 +15,7 @@ CENTRE_OF_AREA = StructType(
 )
 
 
-@F.arrow_udf(CENTRE_OF_AREA)
-def centre_of_area(polygon: pa.Array) -> pa.Array:
-    """A polygon's area and the centre of that area, which may lie outside the shape.
-
-    With area 0 the centroid is the centre of the bounding box.
-    """
-    shapes = Shapes(polygon)
+def _areas_and_centres(shapes: Shapes) -> np.ndarray:
     edges = shapes.edges()
     local, swept = shapes.fan(edges)
     signs, boxes = shapes.ring_signs(edges), shapes.boxes()
@@ -38,8 +32,43 @@ def centre_of_area(polygon: pa.Array) -> pa.Array:
         moment = total(swept * (ends + 3 * (origin[edges.ring] - low[edges.row])))
         offset = np.divide(moment, 3 * twice_area, out=(high - low) / 2, where=twice_area != 0)
         centre.append(low + offset)
-    area = np.where(np.isnan(boxes[0]), np.nan, twice_area / 2)
-    return record(area=area, centroid_x=centre[0], centroid_y=centre[1])
+    return np.array([np.where(np.isnan(boxes[0]), np.nan, twice_area / 2), *centre])
+
+
+@F.arrow_udf(CENTRE_OF_AREA)
+def centre_of_area(polygon: pa.Array) -> pa.Array:
+    """A polygon's area and the centre of that area, which may lie outside the shape.
+
+    With area 0 the centroid is the centre of the bounding box.
+    """
+    return record(**dict(zip(CENTRE_OF_AREA.names, _areas_and_centres(Shapes(polygon)))))
+
+
+def _centres_of_edges(edges: Edges, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of some edges, and the weighted mean of each one's midpoints; without weight, its first vertex."""
+    starts = run_starts(edges.row)
+    first, tails, heads = np.flatnonzero(starts), np.array(edges[2:4]), np.array(edges[4:])
+    origin = tails[:, first[np.cumsum(starts) - 1]]
+    moment = np.add.reduceat(weights * ((tails - origin) + (heads - origin)) / 2, first, axis=1)
+    total = np.add.reduceat(weights, first)
+    return edges.row[first], tails[:, first] + moment / np.where(total > 0, total, 1)
+
+
+@F.arrow_udf(CENTRE_OF_AREA)
+def centre_of_mass(geom: pa.Array) -> pa.Array:
+    """Any shape's area and centroid, by its dimension: a polygon's `centre_of_area`, and otherwise the area 0.
+
+    A line's centroid weighs its edges by their length, and is its first vertex if it has no length.
+    That of points is their mean.
+    """
+    shapes = Shapes(geom)
+    found, thin = _areas_and_centres(shapes), np.isin(shapes.kind, (POINT, LINE))
+    if thin[shapes.row].any():
+        edges = shapes.edges()
+        edges = edges.take(thin[edges.row])
+        rows, centres = _centres_of_edges(edges, np.where(shapes.kind[edges.row] == POINT, 1.0, edges.lengths()))
+        found[0, rows], found[1:, rows] = 0.0, centres
+    return record(**dict(zip(CENTRE_OF_AREA.names, found)))
 
 
 def _kept_vertices(shapes: Shapes, tolerance: float) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Exact tests and measures between the two shapes of a row.
 
-These compare every edge of one shape with the edges of the other. Spark interprets nested array
+These compare the edges of one shape with the edges of the other. Spark interprets nested array
 lambdas, so this one step runs on Arrow batches instead, after a grid join has found the pairs.
 Touching counts as meeting, a border belongs to its polygon, and inside follows the even-odd rule.
 """
@@ -22,6 +22,7 @@ from fallreach.functions.batches import (
     same_row_pairs,
     shape_pair,
 )
+from fallreach.functions.edge_trees import edges_within, has_many_pairs
 
 CLOSEST_POINT = StructType(
     [StructField(name, DoubleType()) for name in ("distance", "x", "y", "side")]
@@ -54,15 +55,25 @@ def _enclosed(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np
     return on_border | (crossings % 2 == 1)
 
 
+def _edges_in_touch(p: Edges, q: Edges, rows: int) -> Iterator[tuple[Edges, Edges]]:
+    """Yield, in bounded steps, the pairs of edges of the same batch row whose boxes meet."""
+    if (long := has_many_pairs(p, q, rows)).any():
+        long_p, long_q = p.take(long[p.row]), q.take(long[q.row])
+        for i, j in edges_within(long_p, long_q, np.zeros(rows)):
+            yield long_p.take(i), long_q.take(j)
+        p = p.take(~long[p.row])
+    p_box, q_box = p.boxes(), q.boxes()
+    for i, j in same_row_pairs(p.row, q.row):
+        close = np.flatnonzero(_boxes_meet(p_box, i, q_box, j))
+        yield p.take(i[close]), q.take(j[close])
+
+
 def _meeting(a: Shapes, a_edges: Edges, b: Shapes, b_edges: Edges) -> np.ndarray:
     met = np.zeros(a.size, bool)
     a_box, b_box = a.boxes(), b.boxes()
     p = a_edges.take(np.flatnonzero(_boxes_meet(a_edges.boxes(), ..., b_box, a_edges.row)))
     q = b_edges.take(np.flatnonzero(_boxes_meet(b_edges.boxes(), ..., a_box, b_edges.row)))
-    p_box, q_box = p.boxes(), q.boxes()
-    for i, j in same_row_pairs(p.row, q.row):
-        close = np.flatnonzero(_boxes_meet(p_box, i, q_box, j))
-        e, f = p.take(i[close]), q.take(j[close])
+    for e, f in _edges_in_touch(p, q, a.size):
         met[e.row[_contact(e, f) <= 0]] = True
 
     # Where no edges meet, each ring lies wholly inside the other shape or wholly outside it.
@@ -134,12 +145,29 @@ def crosses_itself(polygon: pa.Array) -> pa.Array:
     return pa.array(self_contacts(Shapes(polygon)) < 0)
 
 
+def _lower_by_trees(p: Edges, q: Edges, least: np.ndarray) -> None:
+    """Lower `least` to the distance between the eastward edges `p` and `q` of each of their rows."""
+    bound = least.copy()
+    for i, j in edges_within(p, q, bound):
+        e, f = p.take(i), q.take(j)
+        ends = ((edge, *end) for edge, other in ((e, f), (f, e)) for end in (other[2:4], other[4:]))
+        np.minimum.at(least, e.row, np.min([edge_distance(*end) for end in ends], axis=0))
+        np.minimum(bound, least, out=bound)
+
+
 @F.arrow_udf(DoubleType())
 def distance(first: pa.Array, second: pa.Array) -> pa.Array:
-    """The least distance between two shapes: 0 if they meet, null if either has no geometry."""
+    """The least distance between two shapes: 0 if they meet, null if either has no geometry.
+
+    Of long outlines, only the edges that could be nearest are compared; the result is the same.
+    """
     a, b = shape_pair(first, second)
     a_edges, b_edges = a.edges(), b.edges()
     least = np.where(_meeting(a, a_edges, b, b_edges), 0.0, np.inf)
+    if (long := has_many_pairs(a_edges, b_edges, a.size)).any():
+        apart = long & (least > 0)
+        _lower_by_trees(*(edges.take(apart[edges.row]).eastward() for edges in (a_edges, b_edges)), least)
+        a_edges, b_edges = (edges.take(~long[edges.row]) for edges in (a_edges, b_edges))
     for corners, edges in ((a, b_edges.eastward()), (b, a_edges.eastward())):
         for i, j in same_row_pairs(corners.row, edges.row):
             edge = edges.take(j)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import relations
-from fallreach.functions.outlines import centre_of_area
+from fallreach.functions.outlines import centre_of_mass
 from fallreach.operators.ranking import top_k
 from fallreach.operators.skew import join_lookup
 
@@ -30,23 +30,33 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(value)))
 
 
+def declared_crs(layer: DataFrame) -> int | None:
+    """The coordinate system that a layer's schema declares for all its shapes, if it does."""
+    return layer.schema["geom"].metadata.get("srid")
+
+
+def with_declared_crs(layer: DataFrame, srid: int) -> DataFrame:
+    """Declare in the schema which system the shapes are labelled with, so that joins need not look."""
+    return layer.withMetadata("geom", {"srid": srid})
+
+
 def points_from_lonlat(rows: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Turn a table into an EPSG:4326 point layer."""
-    return rows.withColumn("geom", G.point(lon, lat, G.LON_LAT))
+    return with_declared_crs(rows.withColumn("geom", G.point(lon, lat, G.LON_LAT)), G.LON_LAT)
 
 
 def set_crs(layer: DataFrame, srid: int) -> DataFrame:
     """Label a layer's coordinate system without moving anything."""
-    return layer.withColumn("geom", F.col("geom").withField("srid", F.lit(srid)))
+    return with_declared_crs(layer.withColumn("geom", F.col("geom").withField("srid", F.lit(srid))), srid)
 
 
 def reproject(layer: DataFrame, srid: int) -> DataFrame:
     """Convert a layer between EPSG:4326 and EPSG:3857."""
-    return with_value(layer, "geom", G.projected("geom", srid))
+    return with_declared_crs(with_value(layer, "geom", G.projected("geom", srid)), srid)
 
 
 def with_area(layer: DataFrame) -> DataFrame:
-    """Add `area`, in the layer's own units."""
+    """Add `area`, in the layer's own units. Lines and points have the area 0."""
     return with_value(layer, "area", G.area())
 
 
@@ -56,8 +66,8 @@ def with_length(layer: DataFrame) -> DataFrame:
 
 
 def with_centroid(layer: DataFrame) -> DataFrame:
-    """Add `area`, `centroid_x` and `centroid_y`."""
-    return with_fields(layer.drop("area", "centroid_x", "centroid_y"), centre_of_area("geom"))
+    """Add `area`, `centroid_x` and `centroid_y`: the centre of a polygon's area, a line's length or some points."""
+    return with_fields(layer.drop("area", "centroid_x", "centroid_y"), centre_of_mass("geom"))
 
 
 def centroids(layer: DataFrame, *columns: str | Column) -> DataFrame:

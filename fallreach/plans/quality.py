@@ -43,7 +43,7 @@ def layer_faults(layer: DataFrame) -> DataFrame:
             F.expr("max(geom.kind) AS kind"),
             *(F.expr(f"count_if({test}) AS {name}") for name, test in row_faults.items()),
         )
-        .withColumn("geom", F.struct("coords"))
+        .withColumn("geom", F.struct("kind", "coords"))
     )
     size = F.when(F.col("kind") == G.LINE, G.length()).otherwise(G.area())
     repeats = F.expr(f"exists(flatten(coords), ring -> size({G.without_repeats('ring')}) < size(ring))")

@@ -3,6 +3,7 @@
 import math
 import time
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from fallreach.functions import geometry as G
-from fallreach.functions import overlay, relations, spans
+from fallreach.functions import edge_trees, overlay, relations, spans
 from fallreach.functions.outlines import centre_of_area
 from fallreach.operators import shapes
 from tests.support.planar import Shape, cross
@@ -63,6 +64,32 @@ def test_meeting_and_distance(pairs):
     assert call(relations.distance, pairs) == pytest.approx([a.distance(b) for a, b in pairs])
 
 
+@thorough
+@given(batches_of(polygons | tangles | lines, polygons | tangles | lines | positions.map(Shape.line)))
+def test_trees_of_edges_change_no_distance(pairs):
+    with patch.object(edge_trees, "PAIRS_WORTH_A_TREE", 6):
+        by_trees = call(relations.distance, pairs)
+    assert by_trees == call(relations.distance, pairs)
+
+
+def long_pairs(vertices):
+    """Outlines apart, one in the other's hole, crossing, and beside a short line."""
+    island, shore = star(0, 0, 900, vertices, dent=0.99), star(0, 0, 1000, vertices, dent=0.99)
+    lake = Shape([[ring(-2000, -2000, 2000, 2000), shore.rings[0]]])
+    moved = (island.mapped(lambda x, y, far=far: (x + far, y + far / 3)) for far in (2500, 700))
+    return [(island, other) for other in (*moved, lake, Shape.line((950, 0), (2000, 30)))]
+
+
+def test_distances_of_long_outlines_are_exact_and_quick():
+    with patch.object(edge_trees, "PAIRS_WORTH_A_TREE", math.inf):
+        by_all_pairs = call(relations.distance, long_pairs(700))
+    assert call(relations.distance, long_pairs(700)) == by_all_pairs and by_all_pairs[1] == 0
+    for pair in long_pairs(8000):
+        shapes, started = [pa.array([shape.stored()], GEOMETRY) for shape in pair], time.thread_time()
+        relations.distance.func(*shapes)
+        assert time.thread_time() - started < 1
+
+
 @thorough
 @given(batches_of(polygons, positions))
 def test_holding(pairs):
@@ -149,6 +176,24 @@ def test_measures_by_hand_wherever_and_however_wound(spark):
     assert_same(measured.collect(), [(n, case[1], *case[1:]) for n, case in enumerate(cases)], tolerance=1e-9)
 
 
+def test_lines_and_points_have_no_area_and_centres_of_their_own(spark):
+    two_parts = Shape([[[(0, 0), (6, 0)]], [[(0, 8), (2, 8)]]], is_polygon=False)
+    two_points = Shape([[[(0, 0)]], [[(4, 2)]]], is_polygon=False).stored() | {"kind": G.POINT}
+    cases = [
+        (Shape.line((0, 0), (10, 0), (10, 10)), 0, 7.5, 2.5),
+        (Shape.line(*ring(0, 0, 4, 2)).mapped(on_map), 0, *on_map(2, 1)),
+        (COURTYARD, 96, 61 / 12, 61 / 12),
+        (two_parts, 0, 2.5, 2),
+        (Shape.line((3, 4), (3, 4)), 0, 3, 4),
+        (EMPTY | {"kind": G.LINE}, None, None, None),
+        (Shape.line((5, 6)), 0, 5, 6),
+        (two_points, 0, 2, 1),
+    ]
+    layer = frame(spark, "id int, geom shape", [(n, case[0]) for n, case in enumerate(cases)]).coalesce(1)
+    measured = shapes.with_centroid(layer).select("id", G.area(), "area", "centroid_x", "centroid_y")
+    assert_same(measured.collect(), [(n, case[1], *case[1:]) for n, case in enumerate(cases)], tolerance=1e-9)
+
+
 def test_shapes_without_geometry_meet_nothing(spark):
     pairs = frame(spark, "a shape, b shape", [(None, COURTYARD), (COURTYARD, EMPTY), (None, None)])
     answers = pairs.select(relations.meets("a", "b"), relations.distance("a", "b"), relations.common_area("a", "b"))
