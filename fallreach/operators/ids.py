@@ -1,23 +1,32 @@
 """Surrogate keys."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallreach.operators.skew import content_hash
 from fallreach.session import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def assign_ids(rows: DataFrame, name: str = "id", start: int = 1, where: str = "true") -> DataFrame:
-    """Number the rows from `start` without gaps, in no particular order and without a shuffle.
+def assign_ids(
+    rows: DataFrame, name: str = "id", start: int = 1, where: str = "true", order_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Number the rows from `start` without gaps; unless `order_by` is given, in no order and without a shuffle.
+
+    With `order_by` the numbers follow that order, and ties a hash of the whole row, so they are the same
+    under any partitioning. That takes a range shuffle, but never a single task.
 
     The rows are checkpointed with their place in their partition, so equal rows get different
     numbers and a retried task gives the same ones. Only one count per partition is collected.
     Rows that fail the SQL condition `where` stay, with a null number.
     """
+    if order_by:
+        rows = rows.orderBy(*order_by, content_hash(rows))
     placed = checkpoint(rows.withColumn(name, F.when(F.expr(where), F.monotonically_increasing_id())))
     partition = F.expr(f"int(shiftright({name}, {_PLACE_BITS}))")
     counts = dict(placed.dropna(subset=name).groupBy(partition).count().collect())

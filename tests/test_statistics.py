@@ -76,3 +76,14 @@ def test_k_means_counts_every_row_of_a_scattered_table(spark):
 def test_only_the_chosen_rows_are_numbered(spark):
     numbered = assign_ids(spark.range(0, 30, 1, 4).toDF("n"), where="n % 3 = 1").collect()
     assert [row.id for row in sorted(numbered)] == [n // 3 + 1 if n % 3 == 1 else None for n in range(30)]
+
+
+def test_ordered_ids_are_the_same_under_any_partitioning(any_scale):
+    tied = "if(id % 3 = 0, 7, nullif(id % 50, 1)) AS height"
+    rows = any_scale.range(300).selectExpr(tied, "map('n', id DIV 6) AS tags")
+    two, five = (
+        sorted(assign_ids(rows.repartition(count), order_by=[F.desc("height")]).collect(), key=lambda row: row.id)
+        for count in (2, 5)
+    )
+    heights = [-1 if row.height is None else row.height for row in two]
+    assert two == five and [row.id for row in two] == list(range(1, 301)) and heights == sorted(heights, reverse=True)
