@@ -20,6 +20,11 @@ LEVEL_BITS = 3
 SPAN_BITS = 5
 
 
+def cell_size_for(srid: int) -> float:
+    """The base cell width in a coordinate system's own units. EPSG numbers systems in degrees from 4000 to 4999."""
+    return CELL_SIZE[LON_LAT if 4000 <= srid < 5000 else WEB_MERCATOR]
+
+
 def cell_number(coordinate: str, cell_size: float) -> str:
     """SQL for a coordinate's base column or row; absurdly distant ones share the outermost."""
     return f"floor(least(greatest({coordinate} / {cell_size}D, -1e15D), 1e15D))"

@@ -5,23 +5,34 @@ cell that holds the south-west corner of the two boxes' overlap (Dittrich and Se
 only on the grid level of the larger box, so it appears once and no `distinct` is needed.
 """
 
-from typing import NamedTuple
+import copy
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid
-from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded
-from fallreach.session import Once, concurrently
+from fallreach.operators.skew import checkpoint_sized, content_hash, fits_broadcast, join_crowded, join_lookup
+from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently
 
 _EDGES = {"_west": "xmin", "_south": "ymin", "_east": "xmax", "_north": "ymax"}
+_HELPERS = ("_box", "_own", *_EDGES)
+
+# In the search for any one match, a cell with more candidates than this offers them in turns: first one,
+# and then each time so many times as many.
+CANDIDATES_AT_ONCE = 256
+_TURN_GROWTH = 16
 
 
 class _Census(NamedTuple):
     rows: DataFrame
     shifts: list[int]
     size: int
+    seen: dict
 
 
 class Boxed:
@@ -46,6 +57,13 @@ class Boxed:
         self.columns = [name for name in self._rows.columns if name != "_box"]
         self.prepare = Once(self._take_census)
 
+    def _metrics(self) -> dict[str, Column]:
+        """Further aggregates to find while the rows are measured."""
+        return {}
+
+    def _check(self, seen: dict) -> None:
+        """Refuse the rows, if the `_metrics` show a reason to."""
+
     def _take_census(self) -> _Census:
         ranges = (
             f"{grid.cell_number(f'_box.{edge}', self.cell_size)} AS {name}"
@@ -60,13 +78,22 @@ class Boxed:
             "(shiftright(_east, _own) - shiftright(_west, _own) + 1)"
             " * (shiftright(_north, _own) - shiftright(_south, _own) + 1)"
         )
-        stored, seen = checkpoint_sized(placed, cells, self._stored, levels=grid.levels_in_use("_own"))
-        return _Census(stored, grid.shifts_of(seen["levels"]), seen["size"])
+        stored, seen = checkpoint_sized(
+            placed, cells, self._stored, levels=grid.levels_in_use("_own"), **self._metrics()
+        )
+        self._check(seen)
+        return _Census(stored, grid.shifts_of(seen["levels"]), seen["size"], seen)
 
     @property
     def rows(self) -> DataFrame:
         """All the rows, read from storage."""
-        return self.prepare().rows.drop("_box", "_own", *_EDGES)
+        return self.prepare().rows.drop(*_HELPERS)
+
+    def derived(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """The prepared rows after a `change` that only filters or renames them, so that no new measuring is needed."""
+        side, census = copy.copy(self), self.prepare()._replace(rows=change(self.prepare().rows))
+        side.prepare, side.columns = lambda: census, census.rows.drop(*_HELPERS).columns
+        return side
 
 
 def _coarser_shifts(side: _Census, other: _Census) -> list[int]:
@@ -91,24 +118,64 @@ def _cells(side: _Census, other: _Census, name: str, columns: list[str]) -> Data
     )
 
 
+class _Grid:
+    """Two sides laid out on the same cells, as `left` and `right`."""
+
+    def __init__(self, left: Boxed, right: Boxed):
+        if left.cell_size != right.cell_size:
+            raise ValueError("both sides of a box join need the same cell size")
+        a, b = concurrently(left.spark, left.prepare, right.prepare)
+        self.left, self.right = _cells(a, b, "_left", left.columns), _cells(b, a, "_right", right.columns)
+        self._left_size = a.size * (1 + len(_coarser_shifts(a, b)))
+        self._right_size = b.size * (1 + len(_coarser_shifts(b, a)))
+
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join all, or some, of the two sides' rows."""
+        if not fits_broadcast(left.sparkSession, min(self._left_size, self._right_size)):
+            pairs = join_crowded(left, right, ["_cell"])
+        elif self._right_size <= self._left_size:
+            pairs = left.join(F.broadcast(right), "_cell")
+        else:
+            pairs = F.broadcast(left).join(right, "_cell")
+        owned = F.expr("(_left_claims | _right_claims) = 7")
+        helpers = ("_cell", "_left", "_left_claims", "_right", "_right_claims")
+        return pairs.where(owned & G.boxes_meet("_left", "_right")).drop(*helpers)
+
+
 def box_join(left: Boxed, right: Boxed) -> DataFrame:
     """Return every pair of rows whose boxes share a point, once, with the columns of both.
 
     The two sides need different column names and the same cell size.
     """
-    if left.cell_size != right.cell_size:
-        raise ValueError("both sides of a box join need the same cell size")
-    a, b = concurrently(left.spark, left.prepare, right.prepare)
-    left_cells = _cells(a, b, "_left", left.columns)
-    right_cells = _cells(b, a, "_right", right.columns)
-    left_size = a.size * (1 + len(_coarser_shifts(a, b)))
-    right_size = b.size * (1 + len(_coarser_shifts(b, a)))
-    if not fits_broadcast(left.spark, min(left_size, right_size)):
-        pairs = join_crowded(left_cells, right_cells, ["_cell"])
-    elif right_size <= left_size:
-        pairs = left_cells.join(F.broadcast(right_cells), "_cell")
-    else:
-        pairs = F.broadcast(left_cells).join(right_cells, "_cell")
-    owned = F.expr("(_left_claims | _right_claims) = 7")
-    helpers = ("_cell", "_left", "_left_claims", "_right", "_right_claims")
-    return pairs.where(owned & G.boxes_meet("_left", "_right")).drop(*helpers)
+    cells = _Grid(left, right)
+    return cells.pairs(cells.left, cells.right)
+
+
+def keys_with_match(left: Boxed, right: Boxed, key: str, test: Column) -> DataFrame:
+    """Each `key` of `left`, once, for which any pair of the `box_join` passes `test`.
+
+    Where `right` is crowded its rows take turns, and a key that has found a match sits out the later ones.
+    So two piles of n shapes that all meet make about n pairs, and no pair is ever tested twice.
+    """
+    cells = _Grid(left, right)
+
+    def matched(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        return cells.pairs(asking, offered).where(test).select(key).distinct()
+
+    def turn_of(rank: str) -> str:
+        return f"1 + floor(log({_TURN_GROWTH}, {rank}))"
+
+    drawn = cells.right.withColumn("_lot", content_hash(cells.right))
+    sizes = drawn.groupBy("_cell").agg(F.count("*").alias("_crowd"), F.min("_lot").alias("_first"))
+    crowds, crowded = checkpoint_counted(sizes.where(F.col("_crowd") > CANDIDATES_AT_ONCE))
+    if not crowded:
+        return matched(cells.left, cells.right)
+    own_turn = F.expr(f"if(_crowd IS NULL OR _lot = _first, 0, {turn_of('1 + pmod(_lot, _crowd)')}) AS _turn")
+    queued = checkpoint(join_lookup(drawn, crowds, ["_cell"], "left").select(*cells.right.columns, own_turn))
+    found = [checkpoint(matched(cells.left, queued.where("_turn = 0")))]
+    waiting = join_lookup(cells.left, crowds.selectExpr("_cell", f"{turn_of('_crowd')} AS _last_turn"), ["_cell"])
+    for turn in count(1):
+        waiting, remaining = checkpoint_counted(waiting.where(f"_last_turn >= {turn}").join(found[-1], key, "anti"))
+        if not remaining:
+            return reduce(DataFrame.union, found)
+        found.append(checkpoint(matched(waiting, queued.where(f"_turn = {turn}"))))

@@ -1,28 +1,94 @@
-"""Joins of two large layers on meeting or on distance, and the updates built on them."""
+"""Joins of two large layers on meeting or on distance, and the updates built on them.
 
-from collections.abc import Sequence
+The layers may be in different coordinate systems. A test is made in one system, `srid`, with grid cells
+that suit its units. Shapes in EPSG:4326 or EPSG:3857 are converted to it. A shape that cannot be, or has
+no label, raises `CoordinateSystemError`, so that it is never mistaken for one that meets nothing.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
-from fallreach.operators.box_join import Boxed, box_join
-from fallreach.operators.shapes import distinct_outlines, line_stretches, reproject, with_distance, with_value
-from fallreach.session import checkpoint
+from fallreach.functions.patches import PATCH_VERTICES
+from fallreach.operators.box_join import Boxed, box_join, keys_with_match
+from fallreach.operators.coordinate_systems import (
+    CONVERTIBLE,
+    CoordinateSystemError,
+    converted_where_possible,
+    coordinate_system,
+)
+from fallreach.operators.ranking import top_k
+from fallreach.operators.shapes import distinct_outlines, line_stretches, with_distance, with_value
+from fallreach.operators.zone_join import ZoneIndex
+from fallreach.session import checkpoint, concurrently
 
 JOIN_TYPES = ("inner", "left", "semi", "anti")
-_CELL_SIZE = grid.CELL_SIZE[G.WEB_MERCATOR]
 
+# A detailed polygon that spans more grid cells than this is vast: too many shapes would each get a copy of it.
+_VAST_CELLS = 8
+
+
+class JoinSide(Boxed):
+    """A layer prepared for any number of joins in `srid`, with its shapes in the column `shape`.
+
+    Boxes are grown by `margin`. The pass that measures the rows also checks their labels.
+    """
 
-def as_other(layer: DataFrame, cell_size: float = _CELL_SIZE) -> Boxed:
+    def __init__(
+        self,
+        layer: DataFrame,
+        srid: int,
+        cell_size: float | None = None,
+        shape: str = "geom",
+        margin: float | str = 0.0,
+        stored: bool = False,
+    ):
+        self.srid, self.shape = srid, shape
+        rows = converted_where_possible(layer, srid).withColumnRenamed("geom", shape)
+        super().__init__(rows, G.bounds(shape, margin), cell_size or grid.cell_size_for(srid), stored)
+
+    def _is_vast(self) -> Column:
+        wide = F.expr(f"{self.shape}.kind <=> {G.POLYGON} AND greatest(_east - _west, _north - _south) > {_VAST_CELLS}")
+        return wide & (G.vertex_count(self.shape) > PATCH_VERTICES) & F.lit(self.srid in CONVERTIBLE)
+
+    def _metrics(self) -> dict[str, Column]:
+        stray = f"if(_own IS NULL OR {self.shape}.srid = {self.srid}, null, coalesce({self.shape}.srid, 0))"
+        return {"stray": F.expr(f"min({stray})"), "vast": F.count_if(self._is_vast())}
+
+    def _check(self, seen: dict) -> None:
+        if seen["stray"] is not None:
+            raise CoordinateSystemError.between(seen["stray"], self.srid)
+
+    def with_prefix(self, prefix: str) -> "JoinSide":
+        """The same prepared rows with `prefix` before every column name, so that they can stand on the other side."""
+        side = self.derived(lambda rows: rows.withColumnsRenamed({name: prefix + name for name in self.columns}))
+        side.shape = prefix + self.shape
+        return side
+
+    def layer(self) -> DataFrame:
+        """The prepared rows, with their shapes named `geom`."""
+        return self.rows.withColumnRenamed(self.shape, "geom")
+
+    def vast_and_rest(self) -> tuple[ZoneIndex | None, "JoinSide"]:
+        """An index of the vast polygons, if there are any, and all other rows."""
+        if not self.prepare().seen["vast"]:
+            return None, self
+        vast = self.derived(lambda rows: rows.where(self._is_vast()))
+        return ZoneIndex(vast.layer(), self.srid), self.derived(lambda rows: rows.where(~self._is_vast()))
+
+
+def as_other(layer: DataFrame, srid: int = G.WEB_MERCATOR, cell_size: float | None = None) -> JoinSide:
     """Prepare a layer as the right side of any number of joins, its shape named `other_geom`."""
-    return Boxed(layer.withColumnRenamed("geom", "other_geom"), G.bounds("other_geom"), cell_size)
+    return JoinSide(layer, srid, cell_size, "other_geom")
 
 
-def obstacles(layer: DataFrame | Boxed, cell_size: float = _CELL_SIZE) -> Boxed:
+def obstacles(layer: DataFrame | JoinSide, srid: int = G.WEB_MERCATOR, cell_size: float | None = None) -> JoinSide:
     """Prepare a layer for joins that ask only whether, or how often, a shape meets it."""
-    return layer if isinstance(layer, Boxed) else as_other(distinct_outlines(layer), cell_size)
+    return layer if isinstance(layer, JoinSide) else as_other(distinct_outlines(layer), srid, cell_size)
 
 
 def as_stretches(lines: DataFrame) -> Boxed:
@@ -30,10 +96,41 @@ def as_stretches(lines: DataFrame) -> Boxed:
     return Boxed(line_stretches(lines).withColumnRenamed("geom", "other_geom"), "box")
 
 
-def meeting_pairs(left: DataFrame, right: Boxed, stored: bool = False) -> DataFrame:
+def _facing(layer: DataFrame, right: JoinSide, stored: bool) -> JoinSide:
+    return JoinSide(layer, right.srid, right.cell_size, stored=stored)
+
+
+def _meeting(left: JoinSide, right: JoinSide) -> DataFrame:
+    return box_join(left, right).where(relations.meets(left.shape, right.shape))
+
+
+def meeting_pairs(left: DataFrame, right: JoinSide, stored: bool = False) -> DataFrame:
     """One row per shape of `left`, which may be `stored` already, and prepared shape of `right` that share a point."""
-    candidates = box_join(Boxed(left, G.bounds(), right.cell_size, stored), right)
-    return candidates.where(relations.meets("geom", "other_geom"))
+    return _meeting(_facing(left, right, stored), right)
+
+
+def _sparing_the_vast(
+    left: JoinSide, right: JoinSide, ordinary: Callable[[JoinSide, JoinSide], DataFrame]
+) -> list[DataFrame]:
+    """Join in up to three parts: vast polygons are cut into patches, and the rest take the `ordinary` way."""
+    concurrently(left.spark, left.prepare, right.prepare)
+    (left_vast, left_rest), (right_vast, right_rest) = left.vast_and_rest(), right.vast_and_rest()
+    indexed = ((left_vast, right), (right_vast, left_rest))
+    patched = (partial(index.join, side.layer(), stored=True) for index, side in indexed if index)
+    return concurrently(left.spark, partial(ordinary, left_rest, right_rest), *patched)
+
+
+def meeting_attributes(left: JoinSide, right: JoinSide) -> DataFrame:
+    """The pairs that meet, without their shapes. So a country's border is not copied to every house inside it."""
+    columns = [name for side in (left, right) for name in side.columns if name != side.shape]
+    return reduce(DataFrame.union, (part.select(columns) for part in _sparing_the_vast(left, right, _meeting)))
+
+
+def meeting_keys(layer: DataFrame, right: JoinSide, key: str) -> DataFrame:
+    """Each `key` of a stored layer whose shape meets any in `right`, once. A crowd is left at the first hit."""
+    first_hits = partial(keys_with_match, key=key, test=relations.meets("geom", right.shape))
+    met, *more = _sparing_the_vast(_facing(layer.select(key, "geom"), right, stored=True), right, first_hits)
+    return reduce(DataFrame.union, (part.select(key) for part in more), met).distinct() if more else met
 
 
 def spatial_join(
@@ -41,61 +138,83 @@ def spatial_join(
     right: DataFrame,
     how: str = "inner",
     key: str = "id",
-    cell_size: float = _CELL_SIZE,
+    cell_size: float | None = None,
+    srid: int | None = None,
 ) -> DataFrame:
-    """Join two layers on their shapes sharing a point.
+    """Join two layers on their shapes sharing a point in `srid`, which is by default the left layer's system.
 
-    Column names other than `geom` must differ. An `inner` join also returns the right layer's shape,
-    as `other_geom`; the others need the left layer's unique `key`, and read that layer more than once.
-    For zones, `ZoneIndex` is faster.
+    Column names other than `geom` must differ. An `inner` join returns both shapes as they were tested, the
+    right one as `other_geom`. The others need the left layer's unique `key`, read that layer more than once
+    and leave its shapes as they are.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
+    srid = srid or coordinate_system(left)
+    if how in ("semi", "anti"):
+        return left.join(meeting_keys(left, obstacles(right, srid, cell_size), key), key, how)
+    others = as_other(right, srid, cell_size)
     if how == "inner":
-        return meeting_pairs(left, as_other(right, cell_size))
-    probe = left.select(key, "geom")
-    if how == "left":
-        # Spark can split a key with very many matches in an inner join, but not in an outer one.
-        matches = checkpoint(meeting_pairs(probe, as_other(right, cell_size)).drop("geom", "other_geom"))
-        alone = left.join(matches.select(key).distinct(), key, "anti")
-        return left.join(matches, key).unionByName(alone, allowMissingColumns=True)
-    met = meeting_pairs(probe, obstacles(right, cell_size), stored=True)
-    return left.join(met.select(key).distinct(), key, how)
+        return meeting_pairs(left, others)
+    # Spark can split a key with very many matches in an inner join, but not in an outer one.
+    matches = checkpoint(meeting_attributes(_facing(left.select(key, "geom"), others, stored=False), others))
+    alone = left.join(matches.select(key).distinct(), key, "anti")
+    return left.join(matches, key).unionByName(alone, allowMissingColumns=True)
 
 
 def distance_join(
-    left: DataFrame, right: DataFrame, radius: float | str = "height", cell_size: float = _CELL_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    radius: float | str = "height",
+    cell_size: float | None = None,
+    srid: int | None = None,
 ) -> DataFrame:
     """Pair shapes that are at most `radius` apart, adding `other_geom` and `distance`.
 
-    `radius` is a number or a column of `left`; a null, negative or non-finite one matches nothing.
+    `radius` is a number or a column of `left`; a null, negative or non-finite one matches nothing. Shapes and
+    distances come in `srid`. By default that is the left layer's system, but EPSG:3857 in place of EPSG:4326,
+    since a radius is rarely meant in degrees.
     """
+    if srid is None and (srid := coordinate_system(left)) == G.LON_LAT:
+        srid = G.WEB_MERCATOR
     usable = left.where(f"{radius} >= 0 AND {radius} < double('inf')")
-    pairs = box_join(Boxed(usable, G.bounds(margin=radius), cell_size), as_other(right, cell_size))
+    pairs = box_join(JoinSide(usable, srid, cell_size, margin=radius), as_other(right, srid, cell_size))
     return with_distance(pairs, "geom", "other_geom").where(f"distance <= {radius}")
 
 
 def overlapping_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair polygons that share area, adding `other_geom`, `other_area` and `common_area`.
+    """Pair EPSG:3857 polygons that share area, adding `other_geom`, `other_area` and `common_area`.
 
     Both layers need their `area`; the common area never exceeds either.
     """
     others = as_other(right.where("area > 0").withColumnRenamed("area", "other_area"))
-    pairs = box_join(Boxed(left.where("area > 0"), G.bounds()), others)
+    pairs = box_join(_facing(left.where("area > 0"), others, stored=False), others)
     shared = F.least(relations.common_area("geom", "other_geom"), "area", "other_area")
     return with_value(pairs, "common_area", shared).where("common_area > 0")
 
 
+def _one_per_key(values: DataFrame, keys: list[str], prefer: Sequence[Column | str]) -> DataFrame:
+    if prefer:
+        return top_k(values, keys, prefer, 1, "_rank")
+    refusal = F.raise_error(F.concat(F.lit("several rows give values for the key "), F.to_json(F.struct(*keys))))
+    return top_k(values, keys, keys, 2, "_rank").where(F.when(F.col("_rank") == 1, True).otherwise(refusal))
+
+
 def update_from(
-    target: DataFrame, values: DataFrame, key: str | Sequence[str], reset: bool = False
+    target: DataFrame,
+    values: DataFrame,
+    key: str | Sequence[str],
+    reset: bool = False,
+    prefer: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Write the other columns of `values` into `target` by `key`, nulls included.
+    """Write the other columns of `values` into `target` by `key`, nulls included. No row is ever doubled.
 
-    Rows without a match keep their old values, or lose them if `reset` is set.
+    Rows without a match, and so all with a null key, keep their old values, or lose them if `reset` is set.
+    If a key repeats in `values`, the row that sorts first by `prefer` counts; without that the job fails.
     """
     keys = [key] if isinstance(key, str) else list(key)
     names = [name for name in values.columns if name not in keys]
-    joined = target.join(values.select(*keys, F.struct(*names).alias("_new")), keys, "left")
+    keyed = reduce(DataFrame.where, map(F.isnotnull, keys), values)
+    joined = target.join(_one_per_key(keyed, keys, prefer).select(*keys, F.struct(*names).alias("_new")), keys, "left")
 
     def updated(name: str):
         new = F.col("_new")[name]
@@ -105,15 +224,15 @@ def update_from(
     return joined.withColumns({name: updated(name) for name in names}).drop("_new")
 
 
-def flag_overlap(layer: DataFrame, other: DataFrame | Boxed, flag: str = "osm", key: str = "id") -> DataFrame:
-    """Add `flag`: whether the row meets, in EPSG:3857, any feature of a layer or of its `obstacles`.
+def flag_overlap(
+    layer: DataFrame, other: DataFrame | JoinSide, flag: str = "osm", key: str = "id", srid: int = G.WEB_MERCATOR
+) -> DataFrame:
+    """Add `flag`: whether the row meets, in `srid`, any feature of a layer; or any of its prepared `obstacles`.
 
-    `layer` is read more than once, so it should be a scan or a checkpoint.
+    `layer` is read more than once, so it should be a scan or a checkpoint. Its shapes stay as they are.
     """
-    probe = reproject(layer.select(key, "geom"), G.WEB_MERCATOR)
-    met = meeting_pairs(probe, obstacles(other), stored=True).select(key).distinct()
-    flagged = layer.drop(flag).join(met.withColumn(flag, F.lit(True)), key, "left")
-    return flagged.fillna({flag: False})
+    met = meeting_keys(layer, obstacles(other, srid), key)
+    return layer.drop(flag).join(met.withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
 
 
 def transfer_attribute(
@@ -125,6 +244,5 @@ def transfer_attribute(
     `target` is read more than once, so it should be a scan or a checkpoint.
     """
     donors = distinct_outlines(source, F.min(key).alias("donor"), F.min_by(column, key).alias(column))
-    probe, donors = (reproject(side, srid) for side in (target.select(key, "geom"), donors))
-    pairs = meeting_pairs(probe, as_other(donors, grid.CELL_SIZE[srid]), stored=True)
+    pairs = meeting_pairs(target.select(key, "geom"), as_other(donors, srid), stored=True)
     return update_from(target, pairs.groupBy(key).agg(F.min_by(column, "donor").alias(column)), key)

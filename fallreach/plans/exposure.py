@@ -16,9 +16,9 @@ from fallreach.functions import relations
 from fallreach.functions.values import DISTANCE_FLOOR, floored, height_ratio, is_valid_height
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.ranking import top_k
-from fallreach.operators.shapes import first_copies, with_centroid, with_fields, with_start_xy
+from fallreach.operators.shapes import first_copies, with_centroid, with_declared_crs, with_fields, with_start_xy
 from fallreach.operators.skew import join_lookup
-from fallreach.operators.spatial_join import as_stretches, meeting_pairs, obstacles, update_from
+from fallreach.operators.spatial_join import JoinSide, as_stretches, meeting_pairs, obstacles, update_from
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
 from fallreach.session import Once, checkpoint, checkpoint_counted, checkpoint_observed, concurrently
 from fallreach.sources.layers import Layer
@@ -171,10 +171,11 @@ def floor_road_distance(roads: DataFrame, floor: float = DISTANCE_FLOOR) -> Data
 
 def connector_lines(points: DataFrame) -> DataFrame:
     """The sight line from each road point to its building's centroid."""
-    return points.select(*PAIR, G.segment("x", "y", "centroid_x", "centroid_y").alias("geom"))
+    lines = points.select(*PAIR, G.segment("x", "y", "centroid_x", "centroid_y").alias("geom"))
+    return with_declared_crs(lines, G.WEB_MERCATOR)
 
 
-def blocked_lines(lines: DataFrame, buildings: DataFrame | Boxed) -> DataFrame:
+def blocked_lines(lines: DataFrame, buildings: DataFrame | JoinSide) -> DataFrame:
     """The sight lines that meet more than one building of any height, with `building_count`.
 
     `lines` is read more than once. Only their ids and four coordinates are shuffled.
@@ -205,13 +206,13 @@ def prune_points(points: DataFrame, blocked: DataFrame, match: str = "coordinate
 
 
 def unobstructed_points(
-    points: DataFrame, buildings: DataFrame | Boxed, match: str = "coordinates"
+    points: DataFrame, buildings: DataFrame | JoinSide, match: str = "coordinates"
 ) -> DataFrame:
     """The road points that no other building shields. `points` is read twice."""
     return prune_points(points, blocked_lines(connector_lines(points), buildings), match)
 
 
-def remove_shielded(points: Layer, lines: Layer, buildings: DataFrame | Boxed) -> int:
+def remove_shielded(points: Layer, lines: Layer, buildings: DataFrame | JoinSide) -> int:
     """Take blocked lines and shielded points out of their stored layers; count the blocked lines.
 
     The points go first: if the job stops in between, the lines still show what is left to do.
@@ -259,8 +260,13 @@ class Exposure:
         concurrently(self.roads.sparkSession, self._points, self.obstacles.prepare)
         return connector_lines(self.points)
 
+    @cached_property
+    def blocked(self) -> DataFrame:
+        """The sight lines that meet more than one building."""
+        return blocked_lines(self.lines, self.obstacles)
+
     @cached_property
     def unobstructed(self) -> DataFrame:
         """The unshielded road points, with their `ratio`."""
-        blocked = blocked_lines(self.lines, self.obstacles)
+        blocked = self.blocked
         return checkpoint(exposure_ratio(prune_points(self.points, blocked, self._match)))

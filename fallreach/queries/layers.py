@@ -13,6 +13,7 @@ from fallreach.plans import quality
 from fallreach.plans.buildings import window_totals
 from fallreach.plans.city import STUDY_CITY, InputTables, create_city_tables
 from fallreach.plans.exposure import Exposure, blocked_lines, prune_points
+from fallreach.plans.overlaps import overlap_matrix
 from fallreach.plans.roads import filter_roads
 from fallreach.plans.zones import DISTRICT, NEIGHBOURHOOD, report_zones, select_zones
 from fallreach.session import checkpoint, checkpoint_observed, concurrently, fresh_folder
@@ -129,6 +130,16 @@ def layer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def cross_system_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the map layers line up, by joining every two as they are stored.
+
+    One row per ordered pair, tested in the first layer's own coordinate system: the pairs of features that
+    meet, and that layer's features with and without a partner. A shifted or mislabelled layer meets little.
+    """
+    tables = Tables(spark, folder)
+    return overlap_matrix({name: tables.layer(name) for name in LAYER_KEYS})
+
+
 def building_window_reads(spark: SparkSession, folder: str) -> DataFrame:
     """Store the buildings by location, and read each district's bounding box from that store.
 
