@@ -76,7 +76,7 @@ def _border(pieces: Edges, subject: int) -> Edges:
     return Edges(*pieces[:2], *ends).take((left == subject) | (left ^ pieces.ring == subject))
 
 
-def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By pointer doubling, the lowest edge that each leads to, and in how many steps."""
     lowest, steps = np.arange(len(following)), np.zeros(len(following), int)
     for stride in 1 << np.arange(len(following).bit_length()):
@@ -105,8 +105,8 @@ def _in_loops(border: Edges) -> Edges:
         following[edge[best]] = onward[best]
         return following
 
-    face = _cycles(choosing(-turn))[0]
-    loop, steps = _cycles(choosing(np.where(face[edge] == face[onward], turn, np.inf)))
+    face = cycles(choosing(-turn))[0]
+    loop, steps = cycles(choosing(np.where(face[edge] == face[onward], turn, np.inf)))
     order = np.lexsort((-steps, loop))
     return border.take(order)._replace(ring=np.cumsum(run_starts(loop[order])) - 1)
 
