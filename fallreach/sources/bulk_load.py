@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fallreach.functions.well_known import from_wkb, to_ewkb_hex
 from fallreach.sources import files
-from fallreach.sources.database import array_literal, postgis_types, quoted
+from fallreach.sources.database import array_literal, postgis_types
+from fallreach.sources.jdbc import quoted
 
 log = logging.getLogger(__name__)
 

@@ -1,57 +1,80 @@
-"""Append layers to a relational database over JDBC, and read them back.
+"""Layers as tables of a relational database: how they are laid out there, and reading any such table.
 
-Shapes are stored as well-known text that names their coordinate system, and lists as JSON text, so no
+Shapes are written as well-known text that names their coordinate system, and lists as JSON text, so no
 spatial or array support is needed. A PostGIS database gets true geometry and array columns instead.
-The database's JDBC jar must be on Spark's class path.
+The database's JDBC jar must be on Spark's class path. For writing, see `publication`.
 """
 
-import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from fallreach.functions.geometry import POINT, has_geometry
-from fallreach.functions.well_known import from_ewkt, from_wkb, to_ewkt
-from fallreach.operators.ids import assign_ids
-from fallreach.operators.shapes import with_value
-from fallreach.session import checkpoint, fresh_folder, is_local
-
-log = logging.getLogger(__name__)
+from fallreach.functions import geometry as G
+from fallreach.functions.well_known import from_ewkt, from_wkb, geometry_type, to_ewkt
+from fallreach.operators.shapes import declared_crs, with_value
+from fallreach.session import fresh_folder, is_local
+from fallreach.sources import jdbc
+from fallreach.sources.jdbc import Transaction, as_spelt, quoted, text_literal
+from fallreach.sources.layers import Layer
 
 URL_SETTING = "spark.fallreach.jdbcUrl"
 POSTGIS_SETTING = "spark.fallreach.jdbcPostgis"
 BATCH_SIZE = 5000
-WRITE_ATTEMPTS = 3
+
+# Where the Simple Features standard lists a database's geometry columns. PostGIS keeps this list by itself.
+GEOMETRY_COLUMNS = "geometry_columns"
+
+# The standard's names for types of shapes; the first allows all.
+ANY_SHAPE = "Geometry"
+SHAPE_TYPES = (ANY_SHAPE, "Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
 
 # SQL column types by Spark type. Everything else is stored as unlimited text.
 _COLUMN_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
+    "smallint": "SMALLINT",
+    "tinyint": "SMALLINT",
     "double": "DOUBLE PRECISION",
+    "float": "REAL",
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
 }
 
 
-def quoted(*parts: str | None) -> str:
-    """A name in standard SQL, from those of its parts that are given."""
-    return ".".join('"' + part.replace('"', '""') + '"' for part in parts if part)
+class GeometryColumn(NamedTuple):
+    """What a table declares about its shapes: one of the `SHAPE_TYPES`, and their system, or 0 for any."""
+
+    type: str
+    srid: int
+
+    @classmethod
+    def fitting(cls, layer: DataFrame) -> "GeometryColumn":
+        """The narrowest declaration that all shapes of a layer meet."""
+        shapes, label = layer.where(G.has_geometry()), F.expr("coalesce(geom.srid, 0)")
+        types, lowest, highest = shapes.agg(F.collect_set(geometry_type()), F.min(label), F.max(label)).first()
+        srid = (lowest if lowest == highest else 0) if types else declared_crs(layer)
+        return cls(as_spelt(types[0], SHAPE_TYPES) if len(types) == 1 else ANY_SHAPE, srid or 0)
+
+    def widened(self) -> "GeometryColumn":
+        """A declaration that later deliveries will meet too, whose lines or polygons may have several members."""
+        return self if self.type == "Point" else self._replace(type=ANY_SHAPE)
 
+    def is_broken(self) -> Column:
+        """True for a shape that does not meet the declaration."""
+        other_type = F.lit(self.type != ANY_SHAPE) & (geometry_type() != self.type.upper())
+        return G.has_geometry() & (other_type | F.lit(self.srid != 0) & ~F.col("geom.srid").eqNullSafe(self.srid))
 
-def _lists(listing: JavaObject, **wanted: str) -> bool:
-    """Tell whether a JDBC listing has a row with exactly these values; its own search takes `_` for any letter."""
-    while listing.next():
-        if all(listing.getString(column) == value for column, value in wanted.items()):
-            return True
-    return False
+    def __str__(self) -> str:
+        return f"GEOMETRY({self.type}, {self.srid})" if self.srid else "GEOMETRY"
 
 
 @dataclass(frozen=True)
@@ -68,52 +91,72 @@ class Database:
     postgis: bool = False
     schema: str | None = None
 
-    def qualified(self, table: str) -> str:
-        """A table's name, as SQL needs it."""
-        return quoted(self.schema, table)
-
-    @contextmanager
-    def _connection(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-    def create_if_absent(self, table: str, layer: DataFrame, required: Sequence[str] = ()) -> None:
-        """Create a table for a layer, by `table_definition`, and its schema if need be."""
-        with self._connection() as connection:
-            known, schema = connection.getMetaData(), self.schema or connection.getSchema()
-            if self.schema and not _lists(known.getSchemas(), TABLE_SCHEM=schema):
-                connection.createStatement().executeUpdate(f"CREATE SCHEMA {quoted(schema)}")
-            if not _lists(known.getTables(None, schema, table, None), TABLE_SCHEM=schema, TABLE_NAME=table):
-                connection.createStatement().executeUpdate(table_definition(self, table, layer, required))
-
-    def _number(self, query: str) -> int:
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1)
-
-    def last_id(self, table: str) -> int:
-        """The greatest key in a table; 0 if it is empty."""
-        return self._number(f'SELECT MAX("id") FROM {self.qualified(table)}')
-
-    def count(self, table: str, after_id: int = 0) -> int:
-        """The number of rows with keys above `after_id`."""
-        return self._number(f'SELECT COUNT(*) FROM {self.qualified(table)} WHERE "id" > {after_id}')
-
-    def read(self, table: str, after_id: int = 0) -> DataFrame:
-        """The rows of a table with keys above `after_id`, read in parallel by key range."""
-        bounds = (after_id, self.last_id(table) + 1, self.connections)
-        rows = self.spark.read.option("fetchsize", BATCH_SIZE).jdbc(
-            self.url, self.qualified(table), "id", *bounds, properties=self.properties
-        )
-        return rows.where(F.col("id") > after_id)
+    def transaction(self) -> AbstractContextManager[Transaction]:
+        """Connect for one transaction."""
+        return jdbc.transaction(self.spark, self.url, self.properties)
+
+    def find(self, transaction: Transaction, table: str) -> str | None:
+        """A table's name as SQL needs it, if the table exists."""
+        schema = transaction.schema(self.schema)
+        found = schema and as_spelt(table, transaction.tables(schema))
+        return quoted(schema, found) if found else None
+
+    def require(self, transaction: Transaction, table: str) -> str:
+        """Like `find`, but an absent table is an error."""
+        if not (found := self.find(transaction, table)):
+            raise LookupError(f"the database has no table {quoted(self.schema, table)}")
+        return found
+
+    def declaration(self, transaction: Transaction, table: str, column: str | None = None) -> GeometryColumn | None:
+        """What the database records about a table's first geometry column, or about a named one."""
+        listing = GEOMETRY_COLUMNS if self.postgis else self.find(transaction, GEOMETRY_COLUMNS)
+        if not (listing and (schema := transaction.schema(self.schema))):
+            return None
+        table = as_spelt(table, transaction.tables(schema)) or table
+        own = f"f_table_schema = {text_literal(schema)} AND f_table_name = {text_literal(table)}"
+        for name, kind, srid in transaction.rows(f"SELECT f_geometry_column, type, srid FROM {listing} WHERE {own}"):
+            if name.lower() == (column or name).lower():
+                return GeometryColumn(as_spelt(kind, SHAPE_TYPES) or kind, int(srid))
+        return None
+
+    def geometry_column(self, table: str, column: str | None = None) -> GeometryColumn | None:
+        """A table's `declaration` as of now."""
+        with self.transaction() as transaction:
+            return self.declaration(transaction, table, column)
+
+    def _key_ranges(self, transaction: Transaction, table: str, key: str) -> list[str]:
+        """Conditions that divide a table evenly among the connections, however its integer keys are spread.
+
+        Each cut is found by skipping on from the last one, so that all together walk the key's index once.
+        """
+        step, cuts = max(-(-transaction.number(f"SELECT COUNT(*) FROM {table}") // self.connections), 1), []
+        while len(cuts) < self.connections - 1:
+            rest = f"SELECT {key} FROM {table} WHERE {key} {f'> {cuts[-1]}' if cuts else 'IS NOT NULL'} ORDER BY {key}"
+            if (cut := transaction.number(f"{rest} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY")) is None:
+                break
+            cuts.append(cut)
+        if not cuts:
+            return ["1 = 1"]
+        between = (f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts))
+        return [f"{key} <= {cuts[0]} OR {key} IS NULL", *between, f"{key} > {cuts[-1]}"]
+
+    def read(self, table: str, key: str = "id") -> DataFrame:
+        """All rows of a table, with the types that it has; read in parallel if `key` holds integers."""
+        reader = self.spark.read.option("fetchsize", BATCH_SIZE)
+        with self.transaction() as transaction:
+            name = self.require(transaction, table)
+            whole = reader.jdbc(self.url, name, properties=self.properties)
+            key = _column(whole, key, table)
+            if not isinstance(whole.schema[key].dataType, IntegralType):
+                return whole
+            ranges = self._key_ranges(transaction, name, quoted(key))
+        return reader.jdbc(self.url, name, predicates=ranges, properties=self.properties)
+
+
+def _column(rows: DataFrame, name: str, table: str) -> str:
+    if not (found := as_spelt(name, rows.columns)):
+        raise LookupError(f"{table} has no column {name}, only {', '.join(rows.columns)}")
+    return found
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -140,20 +183,22 @@ def fresh_table_name(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:12]}"
 
 
-def _geometry_column(layer: DataFrame) -> str:
-    """The narrowest PostGIS type that later deliveries of such a layer will fit too."""
-    found = layer.where(has_geometry()).select("geom.kind", "geom.srid").distinct().take(2)
-    if len(found) != 1:
-        return "GEOMETRY"
-    return f"GEOMETRY({'Point' if found[0].kind == POINT else 'Geometry'}, {found[0].srid})"
+def _plain_type(kind: str) -> str | None:
+    return kind.upper() if kind.startswith("decimal") else _COLUMN_TYPES.get(kind)
 
 
-def postgis_types(layer: DataFrame, geometry: str | None = None) -> dict[str, str]:
-    """The PostGIS type of each column. That of the shapes is `geometry`, or else the narrowest that fits."""
-    types = {
-        name: "TEXT[]" if kind.startswith("array") else _COLUMN_TYPES.get(kind, "TEXT") for name, kind in layer.dtypes
-    }
-    return types | {"geom": geometry or _geometry_column(layer)}
+def postgis_types(layer: DataFrame, geometry: GeometryColumn | str | None = None) -> dict[str, str]:
+    """The PostGIS type of each column. That of any shapes is `geometry`, or else the narrowest that will last."""
+    types = {name: "TEXT[]" if kind.startswith("array") else _plain_type(kind) or "TEXT" for name, kind in layer.dtypes}
+    return types | {"geom": str(geometry or GeometryColumn.fitting(layer).widened())} if "geom" in types else types
+
+
+def column_types(database: Database, layer: DataFrame, geometry: GeometryColumn | None = None) -> dict[str, str]:
+    """The type that each column gets in this kind of database."""
+    if database.postgis:
+        return postgis_types(layer, geometry)
+    text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
+    return {name: _plain_type(kind) or text for name, kind in layer.dtypes}
 
 
 def array_literal(name: str) -> Column:
@@ -166,68 +211,74 @@ def array_literal(name: str) -> Column:
 
 
 def database_rows(database: Database, layer: DataFrame) -> DataFrame:
-    """A layer as it is sent, with shapes and lists as text and any `id` renamed to `source_id`."""
-    as_text = array_literal if database.postgis else F.to_json
-    lists = {name: as_text(name) for name, kind in layer.dtypes if kind.startswith("array")}
-    return layer.withColumnRenamed("id", "source_id").withColumns({**lists, "geom": to_ewkt()})
+    """A layer as it is sent, with shapes, lists and other nested values as text and any `id` renamed to `source_id`."""
 
+    def as_text(name: str, kind: str) -> Column:
+        if name == "geom":
+            return to_ewkt()
+        return array_literal(name) if database.postgis and kind.startswith("array") else F.to_json(name)
 
-def table_definition(database: Database, table: str, layer: DataFrame, required: Sequence[str] = ()) -> str:
+    nested = {name: as_text(name, kind) for name, kind in layer.dtypes if kind.startswith(("array", "map", "struct"))}
+    return layer.withColumnRenamed("id", "source_id").withColumns(nested)
+
+
+def table_definition(
+    database: Database,
+    table: str,
+    layer: DataFrame,
+    required: Sequence[str] = (),
+    geometry: GeometryColumn | None = None,
+) -> str:
     """The statement that creates a table for a layer's `database_rows`, with the primary key `id`.
 
     The `required` columns refuse null.
     """
-    layer = layer.withColumnRenamed("id", "source_id")
-    if database.postgis:
-        types = postgis_types(layer)
-    else:
-        text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
-        types = {name: _COLUMN_TYPES.get(kind, text) for name, kind in layer.dtypes}
+    types = column_types(database, layer.withColumnRenamed("id", "source_id"), geometry)
     declared = (f"{quoted(name)} {kind}{' NOT NULL' if name in required else ''}" for name, kind in types.items())
-    return f'CREATE TABLE {database.qualified(table)} ("id" BIGINT PRIMARY KEY, {", ".join(declared)})'
+    return f'CREATE TABLE {quoted(database.schema, table)} ("id" BIGINT PRIMARY KEY, {", ".join(declared)})'
 
 
-def write_layer_jdbc(
-    layer: DataFrame,
+def _decoded(rows: DataFrame) -> DataFrame:
+    """Turn `geom` into shapes, from well-known binary, from that in hexadecimal, or from well-known text."""
+    if dict(rows.dtypes)["geom"] == "binary":
+        return with_value(rows, "geom", from_wkb("geom"))
+    is_hexadecimal = F.col("geom").startswith("0")
+    forms = {"_binary": F.when(is_hexadecimal, F.unhex("geom")), "geom": F.when(~is_hexadecimal, F.col("geom"))}
+    either = F.coalesce(from_ewkt("geom"), from_wkb("_binary"))
+    return with_value(rows.withColumns(forms), "geom", either).drop("_binary")
+
+
+def read_layer_jdbc(
     database: Database,
     table: str,
-    batch_size: int = BATCH_SIZE,
-    required: Sequence[str] = (),
-    on_failure: Callable[[str], None] | None = None,
-) -> int:
-    """Append a layer to a table under new keys, creating it if absent; return the rows written.
-
-    Each partition is one transaction. If an executor is lost just after committing, Spark's retry
-    runs into the primary key, so a failed write is repeated for the rows that are still missing.
-    The reason for every failed write is logged and given to `on_failure`. If it keeps failing, the job fails.
+    lists: Sequence[str] = (),
+    key: str = "id",
+    geom_col: str = "geom",
+    srid: int | None = None,
+) -> DataFrame:
+    """Read any table with a key and a geometry column as a layer, naming them `id` and `geom`.
+
+    All other columns come with the types that the database gives them; those that bear one of the two
+    names get `source_` before it. `lists` names columns of text lists that `write_layer_jdbc` has stored.
+    Shapes are well-known binary or text, plain or extended. One that names no coordinate system gets
+    `srid`, or else the system that the database records for its column, or else stays unlabelled.
     """
-    database.create_if_absent(table, layer, required)
-    name, last_id = database.qualified(table), database.last_id(table)
-    rows = missing = assign_ids(database_rows(database, layer), start=last_id + 1)
-    options = {"batchsize": batch_size, "numPartitions": database.connections}
-    if database.postgis:
-        # Lets the server read text as the type of its column.
-        options["stringtype"] = "unspecified"
-    for attempt in range(1, WRITE_ATTEMPTS + 1):
-        try:
-            missing.write.options(**options).jdbc(database.url, name, "append", database.properties)
-            break
-        except Py4JJavaError as error:
-            reason = error.java_exception.toString().partition("\n")[0]
-            log.warning("write %d of %d to %s failed: %s", attempt, WRITE_ATTEMPTS, name, reason)
-            if on_failure:
-                on_failure(reason)
-            if attempt == WRITE_ATTEMPTS:
-                raise
-            missing = rows.join(checkpoint(database.read(table, last_id).select("id")), "id", "anti")
-    written = database.count(table, last_id)
-    log.info("wrote %d rows to %s", written, name)
-    return written
-
-
-def read_layer_jdbc(database: Database, table: str, lists: Sequence[str] = ()) -> DataFrame:
-    """Read a layer that `write_layer_jdbc` stored; `lists` names its columns of text lists."""
-    if database.postgis:
-        return database.read(table).withColumn("geom", F.unhex("geom")).withColumn("geom", from_wkb("geom"))
-    decoded = {name: F.from_json(name, "array<string>") for name in lists}
-    return with_value(database.read(table).withColumns(decoded), "geom", from_ewkt("geom"))
+    rows = database.read(table, key)
+    own = {_column(rows, key, table): "id", _column(rows, geom_col, table): "geom"}
+    displaced = {name: f"source_{name}" for name in rows.columns if name.lower() in own.values()}
+    rows = _decoded(rows.toDF(*((displaced | own).get(name, name) for name in rows.columns)))
+    if srid is None:
+        srid = (database.geometry_column(table, geom_col) or GeometryColumn(ANY_SHAPE, 0)).srid
+    labelled = F.col("geom").withField("srid", F.expr(f"coalesce(nullif(geom.srid, 0), {srid})"))
+    decoded = {} if database.postgis else {name: F.from_json(name, "array<string>") for name in lists}
+    return rows.withColumns({"geom": labelled, **decoded})
+
+
+def import_layer(
+    database: Database, schema: str, table: str, key: str, geom_col: str, srid: int | None, target: Layer
+) -> DataFrame:
+    """Make a table that any tool has left the content of the layer `target`, and return that as read back.
+
+    The table is only read; see `read_layer_jdbc`.
+    """
+    return target.replace(read_layer_jdbc(replace(database, schema=schema), table, (), key, geom_col, srid))

@@ -2,11 +2,20 @@
 
 import re
 import uuid
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
+from itertools import compress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's readers pass over names that begin like this.
+_HIDDEN = ("_", ".")
+
+_PROBES_AT_ONCE = 16
+
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -47,12 +56,42 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     found = (status.getPath().toString() for status in file_system.listStatus(hadoop_path))
-    return sorted(name for name in found if not name.rpartition("/")[2].startswith(("_", ".")))
+    return sorted(name for name in found if not name.rpartition("/")[2].startswith(_HIDDEN))
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """A full path in the form in which Spark reports a row's source file."""
-    return _hadoop_path(spark, path).toUri().toString()
+    """A path in full, in the form in which Spark reports a row's source file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return short_uri(file_system.makeQualified(hadoop_path).toUri().toString())
+
+
+def short_uri(full: str) -> str:
+    """A uri without the two slashes that stand for an empty host."""
+    return re.sub(r"^(\w+):///", r"\1:/", full)
+
+
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return False
+    listing = file_system.listStatusIterator(hadoop_path)
+    while listing.hasNext():
+        if not listing.next().getPath().getName().startswith(_HIDDEN):
+            return True
+    return False
+
+
+def holding_data(spark: SparkSession, paths: Collection[str]) -> set[str]:
+    """The paths that are a visible file, or a folder with one. Many are asked about at a time, and none is listed."""
+    with ThreadPoolExecutor(_PROBES_AT_ONCE) as pool:
+        return set(compress(paths, pool.map(partial(_holds_data, spark), paths)))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short text from a file in UTF-8."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,5 +1,7 @@
 """Stored layers, loads and runs: repeated, stopped half way, or failing."""
 
+import bz2
+import gzip
 import math
 from dataclasses import replace
 from datetime import date
@@ -15,7 +17,7 @@ from fallreach.functions.geometry import GEOMETRY
 from fallreach.operators.shapes import points_from_lonlat
 from fallreach.plans import conflation, edits, exposure
 from fallreach.plans.city import CityRun
-from fallreach.sources import database, footprints, keyed_layers, places, window_store
+from fallreach.sources import database, footprints, keyed_layers, places, publication, window_store
 from fallreach.sources.layers import Layer, LayerExistsError, read_layer, write_layer
 from fallreach.sources.tables import Tables
 from tests.support.rows import assert_same, box, frame, plan_of, ring
@@ -108,23 +110,22 @@ def test_places_are_filtered_in_the_scan_and_appended_under_new_ids(spark, table
 def test_every_attribute_survives_the_database(spark, tables):
     target, layer = database.embedded_database(spark), points_from_lonlat(places.clean_places(tables.places))
     rows = layer.collect()
-    assert [database.write_layer_jdbc(layer, target, "places", batch_size=50) for _ in range(2)] == [len(rows)] * 2
+    assert [publication.write_layer_jdbc(layer, target, "places", batch_size=50) for _ in range(2)] == [len(rows)] * 2
     assert_same(database.read_layer_jdbc(target, "places", places.LISTS).drop("id").collect(), rows * 2, tolerance=0)
 
 
 def test_a_database_write_that_breaks_off_is_completed_without_doubles(spark, monkeypatch):
     layer = spark.range(0, 40, 1, 4).selectExpr("id AS number", f"cast(null AS {GEOMETRY}) AS geom")
-    target, number_rows = database.embedded_database(spark), database.assign_ids
+    target, send = database.embedded_database(spark), publication.Publication._send
 
-    def commit_some_early(rows, start):
+    def commit_some_early(self, rows, staging):
         """Leave what a lost executor would: rows that are committed, but that Spark will send again."""
-        numbered = number_rows(rows, start=start)
-        numbered.where("number < 15").write.jdbc(target.url, '"numbers"', "append")
-        return numbered
+        rows.where("number < 15").write.jdbc(target.url, f'"{staging}"', "append")
+        send(self, rows, staging)
 
-    monkeypatch.setattr(database, "assign_ids", commit_some_early)
+    monkeypatch.setattr(publication.Publication, "_send", commit_some_early)
     failures = []
-    assert database.write_layer_jdbc(layer, target, "numbers", on_failure=failures.append) == 40
+    assert publication.write_layer_jdbc(layer, target, "numbers", on_failure=failures.append) == 40
     assert "duplicate key" in failures[0]
     assert sorted(row.number for row in target.read("numbers").collect()) == list(range(40))
 
@@ -145,7 +146,7 @@ def test_footprints_are_appended_to_a_table_in_a_schema(spark, tables, tmp_path)
     shapes = [(row.id, row.geom.srid, [len(path) for path in row.geom.coords[0]]) for row in stored.collect()]
     assert sorted(shapes) == [(1, 3857, [6001, 5]), (2, 3857, [6001, 5])]
     with pytest.raises(Py4JJavaError, match="NULL"):
-        database.write_layer_jdbc(stored.selectExpr("geom", "boolean(null) AS osm"), target, "found")
+        publication.write_layer_jdbc(stored.selectExpr("geom", "boolean(null) AS osm"), target, "found")
 
 
 def test_postgis_gets_geometry_and_array_columns(spark):
@@ -165,7 +166,7 @@ def test_postgis_gets_geometry_and_array_columns(spark):
 def test_a_refused_database_write_fails_the_job(spark):
     layer = spark.createDataFrame([(float("nan"), None)], f"height double, geom {GEOMETRY}")
     with pytest.raises(Py4JJavaError):
-        database.write_layer_jdbc(layer, database.embedded_database(spark), "refused")
+        publication.write_layer_jdbc(layer, database.embedded_database(spark), "refused")
 
 
 def test_a_manifest_keeps_odd_text(spark, tmp_path):
@@ -202,6 +203,21 @@ def test_a_footprint_load_survives_bad_files_and_a_stop(spark, tmp_path, monkeyp
     assert new_load().footprints.read().count() == 4
 
 
+def test_a_large_compressed_file_is_parsed_by_several_tasks(scaled_out, tmp_path):
+    # The files, and the one broken line in each, are made up for the test.
+    lines = [feature([ring(28, 39, 28 + n / 1e4, 39.1)]) for n in range(1, 800)] + ["broken"]
+    (tmp_path / "large.geojsonl.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    paths = {"large": str(tmp_path / "large.geojsonl.gz")}
+    for number in range(40):
+        ending, pack = [(".gz", gzip.compress), (".bz2", bz2.compress), ("", bytes)][number % 3]
+        (folder := tmp_path / f"tile={number}").mkdir()
+        (folder / f"part 0{ending}").write_bytes(pack("\n".join(lines[-3:]).encode()))
+        paths[f"small {number}"] = str(folder)
+    parsed = footprints.read_footprints(scaled_out, paths, large_bytes=2000).withColumn("task", F.spark_partition_id())
+    found = parsed.groupBy("url").agg(F.count("geom"), F.count("fault"), F.count_distinct("task"))
+    assert_same(found.collect(), [("large", 799, 1, 8), *((f"small {number}", 2, 1, 1) for number in range(40))])
+
+
 def test_a_window_read_opens_only_nearby_regions(spark, tmp_path):
     shapes = [
         (n, box(40_000 * n, 16_380, 40_000 * n + 9, 16_390)) for n in range(6)
