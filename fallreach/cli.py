@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fallreach import queries
 from fallreach.functions.geometry import WEB_MERCATOR
-from fallreach.plans.city import CityRun
+from fallreach.plans.city import CityRun, Settings
+from fallreach.plans.hexagons import RESOLUTION
+from fallreach.plans.publishing import Results, publish_results
+from fallreach.plans.roads import AS_WRITTEN, VEHICLE_ONLY
+from fallreach.plans.zones import FOUR_FACTOR, TWO_FACTOR
 from fallreach.session import build_session
 from fallreach.sources import footprints, places
-from fallreach.sources.layers import WRITE_MODES, read_layer, write_layer
+from fallreach.sources.database import Database, import_layer
+from fallreach.sources.layers import WRITE_MODES, Layer, read_layer, write_layer
+from fallreach.sources.stages import Stages
 from fallreach.sources.tables import Tables
 
 
@@ -43,10 +49,29 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _run_city(options: argparse.Namespace) -> None:
-    run = CityRun.of(Tables(build_session(), options.tables), options.name, options.output)
+    settings = Settings(
+        excluded=VEHICLE_ONLY if options.vehicle_roads else AS_WRITTEN,
+        weights=FOUR_FACTOR if options.four_factor else TWO_FACTOR,
+        resolution=options.resolution,
+    )
+    run = CityRun.of(Tables(build_session(), options.tables), options.name, options.output, settings)
     run.run()
-    for stage, count in run.row_counts.items():
-        print(f"{stage:22}{count:>14,}")
+    for stage, outcome in run.stages.outcomes.items():
+        print(f"{stage:22}{outcome}")
+
+
+def _import_table(options: argparse.Namespace) -> None:
+    source = Database(build_session(), options.url, postgis=options.postgis)
+    target = Layer(source.spark, options.output)
+    rows = import_layer(source, options.schema, options.table, options.key, options.geometry, options.srid, target)
+    print(f"{rows.count():,} rows imported")
+
+
+def _publish_city(options: argparse.Namespace) -> None:
+    target = Database(build_session(), options.url, postgis=options.postgis)
+    results = Results.stored(Stages(target.spark, options.folder))
+    for table, count in publish_results(results, target, options.schema).items():
+        print(f"{table:22}{count:,} rows")
 
 
 def _load_places(options: argparse.Namespace) -> None:
@@ -88,10 +113,28 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="store the result as a layer here, instead of showing its first rows")
     job.add_argument("--mode", choices=WRITE_MODES, default="create")
 
-    city = command("city", _run_city, "analyse one city, or continue a stopped analysis")
+    city = command("city", _run_city, "analyse one city, or continue or refresh its analysis")
     city.add_argument("name", help="the exact name of the city's zone")
     city.add_argument("--tables", required=True, help="the folder of input tables")
     city.add_argument("--output", required=True, help="the folder for the layers of all stages")
+    city.add_argument("--resolution", type=int, default=RESOLUTION, help="the H3 resolution of the hexagons")
+    city.add_argument("--vehicle-roads", action="store_true", help="leave out footways, cycleways and steps")
+    city.add_argument("--four-factor", action="store_true", help="let population and building area count in the score")
+
+    publish = command("publish", _publish_city, "publish a finished city analysis to a database, all or nothing")
+    publish.add_argument("folder", help="the output folder of the command city")
+
+    table = command("import-table", _import_table, "store a database table as a layer")
+    table.add_argument("table")
+    table.add_argument("--key", default="id", help="the table's key column")
+    table.add_argument("--geometry", default="geom", help="the table's geometry column")
+    table.add_argument("--srid", type=int, help="the coordinate system of shapes that name none")
+    table.add_argument("--output", required=True, help="the layer to create or replace")
+
+    for with_database in (publish, table):
+        with_database.add_argument("--url", required=True, help="the JDBC url of the database")
+        with_database.add_argument("--schema", help="by default that of the connection")
+        with_database.add_argument("--postgis", action="store_true", help="the database has PostGIS")
 
     place = command("load-places", _load_places, "append place files to a point layer")
     place.add_argument("files", help="a pattern of Parquet files")

@@ -1,8 +1,6 @@
-"""The whole analysis for one city, as stages that are stored and picked up again after a stop."""
+"""The whole analysis for one city, as stored stages that are picked up after a stop and refreshed after a change."""
 
-import hashlib
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,14 +11,14 @@ from fallreach.operators.ids import assign_ids
 from fallreach.operators.shapes import set_crs
 from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, exposure, hexagons
-from fallreach.plans.zones import select_zones, zone_report
+from fallreach.plans.roads import AS_WRITTEN
+from fallreach.plans.zones import TWO_FACTOR, select_zones, zone_report
 from fallreach.session import concurrently
 from fallreach.sources.catalog import Schema
 from fallreach.sources.layers import Layer
+from fallreach.sources.stages import Stages, Versioned, files_version
 from fallreach.sources.tables import Tables, require_columns
 
-log = logging.getLogger(__name__)
-
 STUDY_CITY = "İlvaren"
 
 
@@ -62,84 +60,144 @@ def create_city_tables(spark: SparkSession, inputs: InputTables, city: str, sche
     concurrently(spark, *(partial(store, table) for table in cuts))
 
 
+class Settings(NamedTuple):
+    """The choices of an analysis; see `road_points`, `prune_points`, `zone_report` and `hex_aggregate`."""
+
+    roads_per_building: int = exposure.ROADS_PER_BUILDING
+    excluded: Sequence[str] = AS_WRITTEN
+    match: str = "coordinates"
+    weights: Mapping[str, float] = TWO_FACTOR
+    resolution: int = hexagons.RESOLUTION
+
+
+# The inputs of a run, and the columns that each needs.
+_INPUT_COLUMNS = {
+    "zones": ("fid", "name", "admin_level", "population", "geom"),
+    "all_roads": ("id", "class", "highway", "tunnel", "bridge", "name", "geom"),
+    "all_buildings": ("id", "height", "geom"),
+    "all_heights": ("ogc_fid", "height", "geom"),
+}
+
+
+def _merged_buildings(updated: DataFrame, flagged: DataFrame) -> DataFrame:
+    return conflation.append_unmatched(updated, flagged.where("NOT osm"), "heights")
+
+
+def _numbered_lines(points: DataFrame) -> DataFrame:
+    return assign_ids(exposure.connector_lines(points), "line_id")
+
+
+def _blocked_lines(points: DataFrame, buildings: DataFrame) -> DataFrame:
+    return exposure.blocked_lines(exposure.connector_lines(points), buildings)
+
+
+def _profiled_roads(roads: DataFrame, points: DataFrame) -> DataFrame:
+    return exposure.floor_road_distance(exposure.road_profile(roads, points))
+
+
+def _zone_report(zones: DataFrame, *layers: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    return zone_report(set_crs(zones, LON_LAT), *layers, weights)
+
+
 class CityRun:
     """One city's analysis, with a stored layer per stage in `folder`.
 
-    A stage that is complete there is reused, and one that was cut short is done again, so calling
-    any method a second time, or from a new process, neither repeats work nor doubles rows.
+    A stage is reused if it is complete there and was made from the same inputs and settings. Otherwise it
+    is replaced, and so are the stages that read it. So a run always leaves the results of a fresh one, and
+    repeats no work that is still good. `stages.outcomes` tells what was redone, and why.
+
+    An input that is a plain DataFrame is read once more to see whether it has changed; a `Versioned` one is not.
+    A folder belongs to the city that was first analysed there.
     """
 
     def __init__(
         self,
-        zones: DataFrame,
-        roads: DataFrame,
-        buildings: DataFrame,
-        height_footprints: DataFrame,
+        zones: DataFrame | Versioned,
+        roads: DataFrame | Versioned,
+        buildings: DataFrame | Versioned,
+        height_footprints: DataFrame | Versioned,
         city: str,
         folder: str,
+        settings: Settings = Settings(),
     ):
-        require_columns(zones, "zones", ("fid", "name", "admin_level", "population", "geom"))
-        require_columns(roads, "roads", ("id", "class", "highway", "tunnel", "bridge", "name", "geom"))
-        require_columns(buildings, "buildings", ("id", "height", "geom"))
-        require_columns(height_footprints, "height footprints", ("ogc_fid", "height", "geom"))
-        self.spark, self.city, self.folder = zones.sparkSession, city, folder
-        self.row_counts: dict[str, int] = {}
-        self._zones, self._layers = set_crs(zones, LON_LAT), (roads, buildings, height_footprints)
+        inputs = zones, roads, buildings, height_footprints
+        layers = [given.rows if isinstance(given, Versioned) else given for given in inputs]
+        for layer, (name, columns) in zip(layers, _INPUT_COLUMNS.items()):
+            require_columns(layer, name.removeprefix("all_"), columns)
+        self.spark, self.city, self.settings = layers[0].sparkSession, city, settings
+        self.stages, self._cuts = Stages(self.spark, folder), _cuts(*layers, city)
+        # The cuts depend on the city's outline alone, so that new population figures redo only the report.
+        sources = dict(zip(_INPUT_COLUMNS, inputs), outline=select_zones(layers[0], city).select("geom"))
+        versioned = concurrently(self.spark, *(partial(Versioned.of, source) for source in sources.values()))
+        self._known: dict[str, Versioned] = dict(zip(sources, versioned))
 
     @classmethod
-    def of(cls, tables: Tables, city: str, folder: str) -> "CityRun":
-        """The run over a folder of input tables, whose stored columns are checked first."""
-        inputs = concurrently(tables.spark, *(partial(tables.as_stored, name) for name in InputTables()))
-        return cls(*inputs, city, folder)
+    def of(cls, tables: Tables, city: str, folder: str, settings: Settings = Settings()) -> "CityRun":
+        """The run over a folder of input tables. A table counts as changed if any of its files has."""
+
+        def stored(name: str) -> Versioned:
+            version = files_version(tables.spark, tables.path(name))
+            return Versioned(tables.as_stored(name), version)
+
+        inputs = concurrently(tables.spark, *(partial(stored, name) for name in InputTables()))
+        return cls(*inputs, city, folder, settings)
+
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The stored rows of each stage that this run has reached."""
+        return {stage: outcome.row_count for stage, outcome in self.stages.outcomes.items()}
 
     def layer(self, stage: str) -> Layer:
         """The stored result of a stage."""
-        return Layer(self.spark, f"{self.folder}/{stage}")
+        return self.stages.layer(stage)
 
-    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        layer, label = self.layer(name), hashlib.sha256(self.city.encode()).hexdigest()[:12]
-        reused = layer.exists()
-        if reused and label not in layer.labels():
-            raise ValueError(f"{layer.path} belongs to the analysis of another city")
-        self.row_counts[name] = layer.read().count() if reused else layer.write(compute(), label=label)
-        log.info("%s: %d rows%s", name, self.row_counts[name], " (reused)" if reused else "")
-        return layer.read()
+    def _stage(self, name: str, compute: Callable[..., DataFrame], *reads: str, **parameters: object) -> DataFrame:
+        """Bring a stage up to date, which `reads` some inputs and earlier stages."""
+        inputs = {source: self._known[source] for source in reads}
+        self._known[name] = self.stages.up_to_date(name, compute, inputs, parameters)
+        return self._known[name].rows
 
-    def _stages(self, **stages: Callable[[], DataFrame]) -> list[DataFrame]:
-        """Carry out stages that do not depend on one another side by side."""
-        return concurrently(self.spark, *(partial(self._stage, *stage) for stage in stages.items()))
+    def _cut(self, name: str) -> DataFrame:
+        return self._stage(name, lambda *_, city: self._cuts[name](), "outline", f"all_{name}", city=self.city)
 
     def extract(self) -> list[DataFrame]:
         """Store and return the city's roads, buildings and height footprints."""
-        return self._stages(**_cuts(self._zones, *self._layers, self.city))
+        if any(record["parameters"]["city"] != self.city for record in map(self.stages.record, self._cuts) if record):
+            raise ValueError(f"{self.stages.folder} belongs to the analysis of another city")
+        return concurrently(self.spark, *(partial(self._cut, name) for name in self._cuts))
 
     def conflate(self) -> DataFrame:
         """Store and return the merged buildings. The overlap flags are stored before anything is added."""
-        _, buildings, heights = self.extract()
-        flagged, updated = self._stages(
-            flagged_heights=lambda: flag_overlap(heights, buildings),
-            updated_buildings=lambda: conflation.take_heights(buildings, heights),
+        self.extract()
+        concurrently(
+            self.spark,
+            lambda: self._stage("flagged_heights", flag_overlap, "heights", "buildings"),
+            lambda: self._stage("updated_buildings", conflation.take_heights, "buildings", "heights"),
         )
-        unmatched = flagged.where("NOT osm")
-        return self._stage("merged_buildings", lambda: conflation.append_unmatched(updated, unmatched, "heights"))
+        return self._stage("merged_buildings", _merged_buildings, "updated_buildings", "flagged_heights")
 
     def run(self) -> DataFrame:
-        """Carry out every stage and return the stored zone report; `row_counts` is then filled."""
-        if select_zones(self._zones, self.city).isEmpty():
+        """Bring every stage up to date, side by side where they allow it, and return the stored zone report."""
+        if self._known["outline"].rows.isEmpty():
             raise ValueError(f"no zone is named {self.city!r}")
-        buildings, roads = self.conflate(), self.layer("roads").read()
-        points = self._stage("road_points", lambda: exposure.road_points(buildings, roads))
-        lines, blocked, profile = self._stages(
-            connector_lines=lambda: assign_ids(exposure.connector_lines(points), "line_id"),
-            blocked_lines=lambda: exposure.blocked_lines(exposure.connector_lines(points), buildings),
-            profiled_roads=lambda: exposure.floor_road_distance(exposure.road_profile(roads, points)),
+        stage, (k, excluded, match, weights, resolution) = self._stage, self.settings
+        self.conflate()
+        stage("road_points", exposure.road_points, "merged_buildings", "roads", k=k, excluded=excluded)
+        concurrently(
+            self.spark,
+            lambda: stage("connector_lines", _numbered_lines, "road_points"),
+            lambda: stage("blocked_lines", _blocked_lines, "road_points", "merged_buildings"),
+            lambda: stage("profiled_roads", _profiled_roads, "roads", "road_points"),
         )
-        clear, _ = self._stages(
-            unobstructed_points=lambda: exposure.prune_points(points, blocked),
-            unobstructed_lines=lambda: exposure.prune_lines(lines, blocked),
+        concurrently(
+            self.spark,
+            lambda: stage("unobstructed_points", exposure.prune_points, "road_points", "blocked_lines", match=match),
+            lambda: stage("unobstructed_lines", exposure.prune_lines, "connector_lines", "blocked_lines"),
         )
-        report, _ = self._stages(
-            zone_report=lambda: zone_report(self._zones, buildings, profile, clear),
-            hexagons=lambda: hexagons.hex_aggregate(clear),
+        reported = "zones", "merged_buildings", "profiled_roads", "unobstructed_points"
+        report, _ = concurrently(
+            self.spark,
+            lambda: stage("zone_report", _zone_report, *reported, weights=dict(weights)),
+            lambda: stage("hexagons", hexagons.hex_aggregate, "unobstructed_points", resolution=resolution),
         )
         return report

@@ -91,6 +91,10 @@ class Layer:
         """The labels of all completed writes."""
         return {write.label for write in self._writes() if write.label}
 
+    def last_label(self) -> str:
+        """The label of the latest completed write; empty if there is none."""
+        return next((write.label for write in self._writes()), "")
+
     def folders(self) -> list[str]:
         """The folders that make up the layer now, oldest first, for use by other tools."""
         return [write.folder for write in self._current()]
