@@ -5,11 +5,11 @@ its system in the metadata of its `geom` column, which survives filters, joins,
 So a join can usually be planned without a look at the rows. It checks their labels all the same.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.operators.shapes import declared_crs, with_declared_crs, with_value
+from fallreach.operators.shapes import declared_crs, reproject, with_declared_crs, with_value
 
 # The systems that can be converted into one another.
 CONVERTIBLE = (G.LON_LAT, G.WEB_MERCATOR)
@@ -38,6 +38,17 @@ def coordinate_system(layer: DataFrame) -> int:
     return lowest
 
 
+def stray_label(srid: int, shape: str = "geom") -> Column:
+    """The label of a shape that is not in `srid`, 0 if it has none; null for all others and for no geometry."""
+    label = F.expr(f"coalesce({shape}.srid, 0)")
+    return F.when((label != srid) & G.has_geometry(shape), label)
+
+
+def in_system(layer: DataFrame, srid: int) -> DataFrame:
+    """Like `reproject`, but at no cost for a layer that is declared to be in `srid` already."""
+    return layer if declared_crs(layer) == srid else reproject(layer, srid)
+
+
 def converted_where_possible(layer: DataFrame, srid: int) -> DataFrame:
     """Convert each shape to `srid` by its own label. One that cannot be converted stays, and keeps its label."""
     if declared_crs(layer) == srid or srid not in CONVERTIBLE:

@@ -20,6 +20,8 @@ from fallreach.operators.coordinate_systems import (
     CoordinateSystemError,
     converted_where_possible,
     coordinate_system,
+    in_system,
+    stray_label,
 )
 from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import distinct_outlines, line_stretches, with_distance, with_value
@@ -56,8 +58,7 @@ class JoinSide(Boxed):
         return wide & (G.vertex_count(self.shape) > PATCH_VERTICES) & F.lit(self.srid in CONVERTIBLE)
 
     def _metrics(self) -> dict[str, Column]:
-        stray = f"if(_own IS NULL OR {self.shape}.srid = {self.srid}, null, coalesce({self.shape}.srid, 0))"
-        return {"stray": F.expr(f"min({stray})"), "vast": F.count_if(self._is_vast())}
+        return {"stray": F.min(stray_label(self.srid, self.shape)), "vast": F.count_if(self._is_vast())}
 
     def _check(self, seen: dict) -> None:
         if seen["stray"] is not None:
@@ -92,8 +93,8 @@ def obstacles(layer: DataFrame | JoinSide, srid: int = G.WEB_MERCATOR, cell_size
 
 
 def as_stretches(lines: DataFrame) -> Boxed:
-    """Prepare lines for joins that look for a least distance; see `line_stretches`."""
-    return Boxed(line_stretches(lines).withColumnRenamed("geom", "other_geom"), "box")
+    """Prepare lines for joins that look for a least distance in EPSG:3857; see `line_stretches`."""
+    return Boxed(line_stretches(in_system(lines, G.WEB_MERCATOR)).withColumnRenamed("geom", "other_geom"), "box")
 
 
 def _facing(layer: DataFrame, right: JoinSide, stored: bool) -> JoinSide:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
+from fallreach.operators.coordinate_systems import CoordinateSystemError, stray_label
 from fallreach.operators.shapes import reproject, with_value
 from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded, join_salted
 from fallreach.session import checkpoint, checkpoint_observed, observed
@@ -35,11 +36,11 @@ class ZoneIndex:
     """A polygon layer for any number of joins, all in the coordinate system `srid`.
 
     Results hold the columns of the features and those of the zones other than `geom`, so pass only
-    the zone columns that are needed.
+    the zone columns that are needed. The zones are converted to `srid`; features in another system are refused.
     """
 
     def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR):
-        self._zones = reproject(zones, srid)
+        self._zones, self._srid = reproject(zones, srid), srid
         self._columns = [name for name in zones.columns if name != "geom"]
         self._cell_size = 2 * grid.CELL_SIZE[srid]
         self._margin = 0.75 * self._cell_size
@@ -109,11 +110,14 @@ class ZoneIndex:
     def _tiered(self, features: DataFrame, stored: bool) -> tuple[DataFrame, list[int]]:
         """The features near the zones, with their `_box` and `_tier`, and the tiers that occur."""
         boxed = with_value(features, "_box", G.bounds()).withColumn("_envelope", self._cuts([0])[0].envelope)
-        nearby = boxed.where(G.boxes_meet("_box", "_envelope")).drop("_envelope")
+        stray = stray_label(self._srid)
+        nearby = boxed.where(G.boxes_meet("_box", "_envelope") | stray.isNotNull()).drop("_envelope")
         excess = f"log2(greatest(_box.xmax - _box.xmin, _box.ymax - _box.ymin, {self._margin}D) / {self._margin}D)"
         tier = F.expr(f"int({grid.LEVEL_BITS} * ceil(least({excess}, {_LAST_TIER}) / {grid.LEVEL_BITS}))")
         measure = observed if stored else checkpoint_observed
-        tiered, seen = measure(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"))
+        tiered, seen = measure(nearby.withColumn("_tier", tier), tiers=grid.levels_in_use("_tier"), stray=F.min(stray))
+        if seen["stray"] is not None:
+            raise CoordinateSystemError.between(seen["stray"], self._srid)
         return tiered, grid.shifts_of(seen["tiers"])
 
     def candidates(self, features: DataFrame, stored: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
+from fallreach.operators.coordinate_systems import coordinate_system
 from fallreach.operators.ids import assign_ids, next_id
 from fallreach.operators.shapes import reproject, with_area
 from fallreach.operators.skew import join_lookup
@@ -20,9 +21,9 @@ def region_index(zones: DataFrame, name: str, srid: int = WEB_MERCATOR) -> ZoneI
     return zone_index(select_zones(zones, name), None, srid=srid)
 
 
-def extract_region(layer: DataFrame, zones: DataFrame, name: str, srid: int = WEB_MERCATOR) -> DataFrame:
-    """Keep, whole and once, the features of a layer in `srid` that meet any zone of this name."""
-    return region_index(zones, name, srid).keep_meeting(layer)
+def extract_region(layer: DataFrame, zones: DataFrame, name: str) -> DataFrame:
+    """Keep, whole and once, the features of a layer that meet any zone of this name, in the layer's own system."""
+    return region_index(zones, name, coordinate_system(layer)).keep_meeting(layer)
 
 
 def unmatched_footprints(candidates: DataFrame, base: DataFrame, key: str = "id") -> DataFrame:

@@ -1,6 +1,6 @@
 """The core analysis: which roads each building could fall on, and what stands in the way.
 
-All layers are in EPSG:3857, and heights are compared with its units unscaled.
+Layers are converted to EPSG:3857 if need be, and heights are compared with its units unscaled.
 """
 
 import logging
@@ -15,6 +15,7 @@ from fallreach.functions import geometry as G
 from fallreach.functions import relations
 from fallreach.functions.values import DISTANCE_FLOOR, floored, height_ratio, is_valid_height
 from fallreach.operators.box_join import Boxed, box_join
+from fallreach.operators.coordinate_systems import in_system
 from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import first_copies, with_centroid, with_declared_crs, with_fields, with_start_xy
 from fallreach.operators.skew import join_lookup
@@ -48,7 +49,7 @@ def _searching(buildings: DataFrame, reach: str, horizon: float) -> Boxed:
         greatest(box.ymax - centroid_y, centroid_y - box.ymin))"""
     full, near = f"{reach} + extent", f"double('{horizon}') + 2 * extent"
     searching = (
-        with_centroid(standing)
+        with_centroid(in_system(standing, G.WEB_MERCATOR))
         .withColumn("box", G.bounds())
         .selectExpr("*", f"{extent} AS extent")
         .selectExpr(*_BUILDING, "geom", f"least({full}, {near}) AS search", f"{full} > {near} AS narrowed")

@@ -9,6 +9,8 @@ from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.coordinate_systems import CoordinateSystemError, coordinate_system
 from fallreach.operators.shapes import declared_crs, reproject, set_crs
 from fallreach.operators.spatial_join import as_other, distance_join, flag_overlap, spatial_join, transfer_attribute
+from fallreach.plans.conflation import extract_region, region_index
+from fallreach.plans.exposure import roads_within_reach
 from fallreach.plans.overlaps import layer_overlap
 from fallreach.queries.layers import cross_system_overlaps
 from fallreach.sources.tables import Tables
@@ -82,6 +84,18 @@ def test_buildings_are_flagged_against_footprints_and_zones_in_degrees(spark, ci
     assert_same(built_up.collect(), [(zone.fid, bool(city.built.meeting(zone.shape))) for zone in city.zones])
 
 
+def test_a_city_is_cut_and_analysed_from_layers_in_degrees(spark):
+    zones = layer(spark, "fid", [(1, box(-50, -50, 25, 50))], WEB_MERCATOR).withColumn("name", F.lit("Centre"))
+    houses = layer(spark, "id", HOUSES, LON_LAT).withColumn("height", F.lit(6.0))
+    streets = layer(spark, "id", [(5, Shape.line((-9, -4), (15, -4)))], LON_LAT)
+    inside = extract_region(houses, zones, "Centre")
+    assert_same(inside.collect(), houses.where("id <= 2").collect())
+    reached = roads_within_reach(inside, streets).select("building_id", "road_id", "distance_to_road")
+    assert_same(reached.collect(), [(1, 5, 4)])
+    with pytest.raises(CoordinateSystemError):
+        region_index(zones, "Centre", WEB_MERCATOR).keep_meeting(houses)
+
+
 def test_cross_system_overlaps(run, city):
     in_degrees = {"admin_zones": city.zones, "height_footprints": city.heights}
     layers, expected = in_degrees | {"road_segments": city.roads, "buildings": city.buildings}, []
