@@ -1,6 +1,6 @@
 """A stored layer with one current row per key, into which newer versions are merged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from fallreach.operators.skew import join_lookup
 from fallreach.session import checkpoint, checkpoint_observed
 from fallreach.sources.layers import Layer
 
-# The layer is rewritten in one piece once it has this many sets of changes.
+# A layer never has more folders than this; beyond it, the latest are merged.
 MOST_CHANGE_SETS = 16
 
 BUCKETS = 1024
 
+# A folder with so few rows is always worth merging.
+_FEW_ROWS = 16
+
 
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(BUCKETS))
@@ -32,6 +35,23 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(narrowed, wanted, keys.columns).drop("_bucket")
 
 
+def merge_latest_folders(layer: Layer, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the folders of a layer that is often appended to few, at a cost that follows what was appended.
+
+    From the latest backwards, a folder is merged too unless it has over twice the rows gathered so far. So a
+    row is rewritten only a few times, and a large base only once the changes rival it.
+    """
+    folders = layer.folders()
+    if len(folders) <= MOST_CHANGE_SETS:
+        return
+    count, gathered = 2, layer.read(folders[-2:]).count()
+    for folder in reversed(folders[:-2]):
+        if (rows := layer.read([folder]).count()) > 2 * gathered + _FEW_ROWS:
+            break
+        count, gathered = count + 1, gathered + rows
+    layer.rewrite_latest(count, rewrite)
+
+
 def in_periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Divide a stored feed into deliveries for equal, consecutive periods; undated rows come first."""
     moment = F.expr(f"unix_seconds(timestamp({time}))")
@@ -45,11 +65,12 @@ class KeyedLayer:
 
     A merge appends only the rows that beat the stored ones, so it writes as much as it changes.
     It is atomic, and neither repeating nor reordering merges affects the outcome.
+    Rows are arranged for looking them up by all their keys, or by those that are named in `found_by`.
     """
 
-    def __init__(self, layer: Layer, keys: Sequence[str], version: Sequence[str]):
+    def __init__(self, layer: Layer, keys: Sequence[str], version: Sequence[str], found_by: Sequence[str] = ()):
         self.layer = layer
-        self._keys = list(keys)
+        self._keys, self._found_by = list(keys), list(found_by or keys)
         self._version = list(version)
 
     def read(self) -> DataFrame:
@@ -64,7 +85,7 @@ class KeyedLayer:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The current rows with the keys of some others. A few keys read little and shuffle less."""
-        return latest(rows_with_keys(self.layer.read(), rows.select(self._keys)), self._keys, self._version)
+        return latest(rows_with_keys(self.layer.read(), rows.select(self._found_by)), self._keys, self._version)
 
     def merge(self, rows: DataFrame) -> int:
         """Insert new keys and update outdated ones; return how many rows that changed."""
@@ -82,17 +103,19 @@ class KeyedLayer:
 
     def put(self, rows: DataFrame, label: str = "") -> int:
         """Store rows, one per key, that are known to be newer than the stored ones."""
-        written = self.layer.write(in_buckets(rows, self._keys), "append", label) or 0
-        if len(self.layer.folders()) > MOST_CHANGE_SETS:
-            self.layer.write(in_buckets(self.read(), self._keys), "replace")
+        written = self.layer.write(in_buckets(rows, self._found_by), "append", label) or 0
+        merge_latest_folders(self.layer, self._newest_only)
         return written
 
+    def _newest_only(self, rows: DataFrame) -> DataFrame:
+        return in_buckets(latest(rows, self._keys, self._version), self._found_by)
+
 
 class RevisedLayer:
     """A keyed layer in which the row that was stored last counts."""
 
-    def __init__(self, layer: Layer, keys: Sequence[str]):
-        self.layer, self._rows = layer, KeyedLayer(layer, keys, ["_revision"])
+    def __init__(self, layer: Layer, keys: Sequence[str], found_by: Sequence[str] = ()):
+        self.layer, self._rows = layer, KeyedLayer(layer, keys, ["_revision"], found_by)
 
     def read(self) -> DataFrame:
         """The current rows."""

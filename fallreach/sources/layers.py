@@ -4,13 +4,14 @@ Every write goes to a new numbered subfolder and counts only once Spark has mark
 The layer is its last complete `base` folder plus the `more` folders after it. So a write that
 fails leaves the earlier layer readable, a job may replace the layer that it is reading, and
 nothing is ever deleted. Parquet files that another tool has left at the path count as the first
-base. One job at a time may write to a layer.
+base. A `fromN` folder takes the place of the `more` folders from number N on, so that many small
+appends can be merged. One job at a time may write to a layer.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 WRITE_MODES = ("create", "create_if_absent", "append", "replace")
 
 # A write's folder is named NUMBER-KIND-TOKEN or NUMBER-KIND-TOKEN-LABEL.
-_WRITE_NAME = re.compile(r"(\d+)-(base|more)-\w+-?(.*)")
+_WRITE_NAME = re.compile(r"(\d+)-(base|more|from\d+)-\w+-?(.*)")
 
 # What a source begins with if it names a table or view of the catalog rather than a path.
 TABLE_PREFIX = "table:"
@@ -39,10 +40,17 @@ class LayerExistsError(FileExistsError):
 
 class _Write(NamedTuple):
     number: int
-    is_base: bool
+    kind: str
     label: str
     folder: str
 
+    @property
+    def first_number(self) -> int:
+        """The earliest write that this one stands for."""
+        if self.kind.startswith("from"):
+            return int(self.kind.removeprefix("from"))
+        return self.number if self.kind == "more" else 0
+
 
 class Layer:
     """The layer stored at `path`."""
@@ -57,26 +65,29 @@ class Layer:
         begun, foreign = [], []
         for path in files.data_files(self.spark, self.path):
             if parts := _WRITE_NAME.fullmatch(name := path.rpartition("/")[2]):
-                begun.append(_Write(int(parts[1]), parts[2] == "base", parts[3], f"{self.path}/{name}"))
+                begun.append(_Write(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}"))
             else:
                 foreign.append(path)
         return sorted(begun, reverse=True), foreign
 
+    def _begun(self) -> list[_Write]:
+        """The writes that were begun, the latest first. Other data counts as one before all of them."""
+        begun, foreign = self._listing()
+        return [*begun, _Write(0, "base", "", self.path)] if foreign else begun
+
+    def _is_complete(self, write: _Write) -> bool:
+        return write.folder == self.path or files.exists(self.spark, f"{write.folder}/_SUCCESS")
+
     def _writes(self, label: str | None = None) -> Iterator[_Write]:
         """The complete writes, the latest first. A folder is looked into only when its turn comes."""
-        begun, foreign = self._listing()
-        for write in begun:
-            if label in (None, write.label) and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
-                yield write
-        if foreign and label is None:
-            yield _Write(0, True, "", self.path)
+        return (write for write in self._begun() if label in (None, write.label) and self._is_complete(write))
 
     def _current(self) -> list[_Write]:
+        """The writes that make up the layer, oldest first. Superseded folders are not looked into."""
         current = []
-        for write in self._writes():
-            current.append(write)
-            if write.is_base:
-                break
+        for write in self._begun():
+            if (not current or write.number < current[-1].first_number) and self._is_complete(write):
+                current.append(write)
         return current[::-1]
 
     def exists(self) -> bool:
@@ -148,9 +159,17 @@ class Layer:
         appending = bool(last) and mode == "append"
         if appending and sorted(rows.dtypes) != sorted(self.read([last.folder]).dtypes):
             raise ValueError(f"the columns differ from those of the layer at {self.path}")
+        return self._store(rows, last.number + 1 if last else 1, "more" if appending else "base", label, partition_by)
+
+    def rewrite_latest(self, count: int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the last `count` of the `folders`, all at once, by one that holds what `rewrite` makes of them."""
+        current = self._current()
+        merged = current[-count:]
+        kind = "base" if merged == current else f"from{merged[0].first_number}"
+        self._store(rewrite(self.read([write.folder for write in merged])), current[-1].number + 1, kind)
 
-        number = last.number + 1 if last else 1
-        parts = (f"{number:06d}", "more" if appending else "base", uuid.uuid4().hex[:8], label)
+    def _store(self, rows: DataFrame, number: int, kind: str, label: str = "", partition_by: Sequence[str] = ()) -> int:
+        parts = (f"{number:06d}", kind, uuid.uuid4().hex[:8], label)
         counter = Observation()
         (
             rows.observe(counter, F.expr("count(*) AS rows"))

@@ -1,5 +1,7 @@
 """Jobs that follow the feed of building edits. Repeats and arrival order change no result."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fallreach.plans.edits import EDIT_ORDER, edit_events, snapshot_events
 from fallreach.plans.exposure import StreetMatcher, exposure_ratio
 from fallreach.plans.zones import NEIGHBOURHOOD, select_zones, zone_index
 from fallreach.session import checkpoint
-from fallreach.sources.keyed_layers import KeyedLayer, RevisedLayer, in_buckets, rows_with_keys
+from fallreach.sources.keyed_layers import KeyedLayer, RevisedLayer, in_buckets, merge_latest_folders, rows_with_keys
 from fallreach.streaming.jobs import StreamJob, first_sightings
 
 ALERT_RATIO = 5.0
@@ -129,7 +131,9 @@ class HeightJumps(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         new = checkpoint(batch).withColumn("batch", F.lit(number).cast("bigint"))
         arrived = new if number else new.unionByName(self._first_readings, allowMissingColumns=True)
-        self._readings.write(in_buckets(arrived, ["building_id"]), "append", str(number))
+        by_building = partial(in_buckets, keys=["building_id"])
+        self._readings.write(by_building(arrived), "append", str(number))
+        merge_latest_folders(self._readings, by_building)
         compared = scan_in_order(
             checkpoint(rows_with_keys(self._readings.read(), new.select("building_id"))),
             ["building_id"],

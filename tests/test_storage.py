@@ -88,6 +88,19 @@ def test_merges_commute_repeat_and_compact(spark, tmp_path, monkeypatch):
     assert len(table.layer.folders()) <= 2
 
 
+def test_small_changes_never_rewrite_the_base_until_they_rival_it(spark, tmp_path):
+    table = keyed_layers.RevisedLayer(Layer(spark, tmp_path), ["id"])
+    table.put(spark.range(1000).withColumn("value", F.lit(0)))
+    (base,) = table.layer.folders()
+    for number in range(1, 41):
+        table.put(spark.range(number % 30, number % 30 + 1, 1, 1).withColumn("value", F.lit(number)))
+        assert table.layer.folders()[0] == base and len(table.layer.folders()) <= keyed_layers.MOST_CHANGE_SETS
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), 0) | {n % 30: n for n in range(1, 41)}
+    while table.layer.folders()[0] == base:
+        table.put(spark.range(700, 1200).withColumn("value", F.lit(-1)))
+    assert table.layer.read().count() == 1200
+
+
 def test_place_deliveries_may_come_in_any_order_and_twice(spark, tables, tmp_path):
     at_once, in_turn = (places.place_table(spark, str(tmp_path / name)) for name in ("a", "b"))
     places.upsert_places(at_once, tables.places)
@@ -266,7 +279,7 @@ def test_cutting_out_a_region_shuffles_only_its_outline(tables):
     assert "SortMergeJoin" not in plan and all("_cell" in line for line in shuffles)
 
 
-def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path):
+def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path, monkeypatch):
     stored = edits.StoredProfile(tables.roads, str(tmp_path))
     stored.start_from(tables.buildings)
     early, late = keyed_layers.in_periods(tables.edits, "published_at", 2)
@@ -281,9 +294,10 @@ def test_a_profile_refreshed_in_late_and_repeated_batches(tables, city, tmp_path
         "edited_at": F.expr("timestamp'2100'"),
         "edit_type": F.lit("delete"),
     }
+    monkeypatch.setattr(keyed_layers.KeyedLayer, "read", lambda _: pytest.fail("a whole layer was read"))
     stored.refresh(late.limit(1).withColumns(last))
-    written = (rows.layer.read(rows.layer.folders()[-1:]).count() for rows in (stored.points, stored.profile))
-    assert list(written) == [1, 2]
+    layers = (rows.layer for rows in (stored.points, stored.beside, stored.profile))
+    assert [layer.read(layer.folders()[-1:]).count() for layer in layers] == [1, 2, 2]
 
 
 def test_history_gives_the_layer_at_any_moment(tables, city):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fallreach.queries import streams as jobs
+from fallreach.sources import keyed_layers
 from fallreach.sources.tables import Tables
 from fallreach.streaming.edits import ExposureAlerts, HeightJumps, ZoneBuildingStock
 from fallreach.streaming.footprints import FootprintTiles
@@ -156,3 +157,11 @@ def test_one_edit_writes_only_what_it_touches(spark, city, tmp_path):
     assert_same([(row.fid,) for row in zones], holding)
     assert [row.edit_id for row in verdicts] == [1]
     assert list(tmp_path.glob("jumps/progress/state/**/*.changelog")), "the state is not kept in RocksDB"
+
+
+def test_the_readings_of_many_batches_are_merged(spark, city, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_layers, "MOST_CHANGE_SETS", 2)
+    tables = Tables(spark, str(city.folder))
+    job = HeightJumps(tables.buildings, str(tmp_path))
+    assert_same(job.replay(tables, batches=5).collect(), height_jumps(city))
+    assert all(len(job.layer(name).folders()) <= 2 for name in ("readings", "verdicts"))
