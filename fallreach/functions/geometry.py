@@ -7,6 +7,8 @@ either way. A geometry that is null or has no vertex meets nothing and has null
 Functions take column names (or SQL fragments) and return columns.
 """
 
+from itertools import pairwise, starmap
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,12 @@ def segment(x1: str, y1: str, x2: str, y2: str, srid: int = WEB_MERCATOR) -> Col
     return line(f"array({_vertex(x1, y1)}, {_vertex(x2, y2)})", srid)
 
 
+def rectangle(box: str, srid: int = WEB_MERCATOR) -> Column:
+    """The polygon that fills a box."""
+    corners = ((f"{box}.x{x}", f"{box}.y{y}") for x, y in pairwise(("min", "min", "max", "max", "min", "min")))
+    return shape(POLYGON, srid, f"array(array(array({', '.join(starmap(_vertex, corners))})))")
+
+
 def vertices(geom: str = "geom") -> Column:
     """All vertices in stored order, closing and repeated ones included."""
     return F.expr(_vertices(geom))

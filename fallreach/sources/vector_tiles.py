@@ -6,13 +6,16 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
+from fallreach.functions.relations import meets
 from fallreach.functions.tile_encoding import BUFFER, EXTENT, encode_features, layer_head
-from fallreach.operators.skew import join_lookup, with_group_totals
-from fallreach.session import checkpoint
+from fallreach.functions.trimming import trimmed
+from fallreach.operators.shapes import with_value
+from fallreach.operators.skew import dealt_out, join_lookup, with_group_totals
+from fallreach.session import checkpoint, checkpoint_observed
 
 WORLD_WIDTH = 2 * math.pi * G.EARTH_RADIUS
 
@@ -22,6 +25,11 @@ FEATURES_PER_PART = 50_000
 # Values are rounded, so that unchanged data gives tiles that are equal byte for byte.
 VALUE_DECIMALS = 3
 
+_ZOOMS_PER_STEP = 3
+
+# SQL for half the world's width, and for that of a tile.
+_HALF, _WIDTH = f"{WORLD_WIDTH / 2}D", f"({WORLD_WIDTH}D / shiftleft(1L, zoom))"
+
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
 _SCHEMA = "zoom long, tile_x long, tile_y long, layer string, key string, part long, features long, data binary"
 
@@ -36,7 +44,7 @@ class TileLayer(NamedTuple):
     max_zoom: int
 
 
-def _at_zooms(layer: TileLayer) -> DataFrame:
+def _features(layer: TileLayer) -> DataFrame:
     return layer.rows.where(G.has_geometry()).select(
         F.lit(layer.name).alias("layer"),
         F.lit(layer.value).alias("key"),
@@ -44,38 +52,65 @@ def _at_zooms(layer: TileLayer) -> DataFrame:
         F.nanvl(F.round(F.col(layer.value).cast("double"), VALUE_DECIMALS), F.lit(None)).alias("value"),
         "geom",
         G.bounds().alias("box"),
-        F.expr(f"sequence({layer.min_zoom}, {layer.max_zoom}) AS zooms"),
+        F.lit(layer.min_zoom).alias("min_zoom"),
+        F.lit(layer.max_zoom).alias("max_zoom"),
     )
 
 
-def _in_tiles(features: DataFrame) -> DataFrame:
-    """Copy each feature to the tiles that its box reaches, buffer included."""
+def _in_tiles(features: DataFrame, zooms: str) -> DataFrame:
+    """Copy what lies in a tile to those inside it, at some further `zooms`, that its box reaches with their buffer."""
 
-    def tiles(low: str, high: str) -> str:
+    def tiles(axis: str, low: str, high: str) -> Column:
+        least, most = f"shiftleft({axis}, zoom - above)", f"shiftleft({axis} + 1, zoom - above) - 1"
         first, last = (
-            f"least(greatest(floor(({edge}) / width + ({slack}D)), 0), shiftleft(1L, zoom) - 1)"
+            f"least(greatest(floor(({edge}) / {_WIDTH} + ({slack}D)), {least}), {most})"
             for edge, slack in ((low, -BUFFER / EXTENT), (high, BUFFER / EXTENT))
         )
-        return f"explode(sequence({first}, {last}))"
+        return F.expr(f"explode(sequence({first}, {last}))")
 
-    half = f"{WORLD_WIDTH / 2}D"
     return (
-        features.selectExpr("*", "explode(zooms) AS zoom")
-        .selectExpr("*", f"{WORLD_WIDTH}D / shiftleft(1L, zoom) AS width")
-        .selectExpr("*", f"{tiles(f'{half} + box.xmin', f'{half} + box.xmax')} AS tile_x")
-        .selectExpr("*", f"{tiles(f'{half} - box.ymax', f'{half} - box.ymin')} AS tile_y")
-        .withColumn(
-            "geom",
-            G.map_vertices(
-                "geom",
-                f"(({half} + v.x) / width - tile_x) * {EXTENT}",
-                f"(({half} - v.y) / width - tile_y) * {EXTENT}",
-            ),
-        )
-        .select(*_TILE, "key", "id", "value", "geom")
+        features.withColumn("above", F.col("zoom"))
+        .withColumn("zoom", F.expr(f"explode({zooms})"))
+        .withColumn("tile_x", tiles("tile_x", f"{_HALF} + box.xmin", f"{_HALF} + box.xmax"))
+        .withColumn("tile_y", tiles("tile_y", f"{_HALF} - box.ymax", f"{_HALF} - box.ymin"))
+        .drop("above")
     )
 
 
+def _clipped(placed: DataFrame) -> DataFrame:
+    """Keep the features that meet their tile or its buffer, trimmed to that."""
+    west, north = f"(tile_x * {_WIDTH} - {_HALF})", f"({_HALF} - tile_y * {_WIDTH})"
+    window = G.box(west, f"{north} - {_WIDTH}", f"{west} + {_WIDTH}", north, f"{_WIDTH} * {BUFFER / EXTENT}D")
+    short = with_value(placed.withColumn("window", window), "geom", trimmed("geom", "window"))
+    return short.where(meets("geom", G.rectangle("window"))).withColumn("box", G.bounds()).drop("window")
+
+
+def placed_features(layers: Sequence[TileLayer]) -> DataFrame:
+    """One row for each feature and tile that it may show in, with as much of its shape as matters there.
+
+    A feature goes whole to the few tiles of its box for as long as it is no wider than a tile. From that zoom
+    on it descends a few zooms at a time, only into the tiles that it meets, and is trimmed on the way.
+    """
+    extent = "greatest(box.xmax - box.xmin, box.ymax - box.ymin, 1e-3D)"
+    fitting = f"int(greatest(least(log2({WORLD_WIDTH}D / {extent}), max_zoom), 0)) AS last_zoom"
+    world = "0 AS zoom", "0L AS tile_x", "0L AS tile_y"
+    features = reduce(DataFrame.union, map(_features, layers)).selectExpr("*", fitting, *world)
+    unfinished = {"unfinished": F.expr("count_if(last_zoom < max_zoom)")}
+    features, seen = checkpoint_observed(features, **unfinished)
+    steps = [_in_tiles(features, "sequence(least(min_zoom, last_zoom), last_zoom)")]
+    while seen["unfinished"]:
+        going = dealt_out(steps[-1].where("zoom = last_zoom AND zoom < max_zoom"), *_TILE, "id")
+        going = going.withColumn("last_zoom", F.expr(f"least(zoom + {_ZOOMS_PER_STEP}, max_zoom)"))
+        deeper, seen = checkpoint_observed(_clipped(_in_tiles(going, "sequence(zoom + 1, last_zoom)")), **unfinished)
+        steps.append(deeper)
+    return reduce(DataFrame.unionByName, steps).where("zoom >= min_zoom").select(*_TILE, "key", "id", "value", "geom")
+
+
+def _in_pixels(placed: DataFrame) -> DataFrame:
+    x, y = f"(({_HALF} + v.x) / width - tile_x) * {EXTENT}", f"(({_HALF} - v.y) / width - tile_y) * {EXTENT}"
+    return placed.withColumn("width", F.expr(_WIDTH)).withColumn("geom", G.map_vertices("geom", x, y)).drop("width")
+
+
 def _encode_part(features: pa.Table) -> pa.Table:
     (tile,) = features.select([*_TILE, "key", "part"]).slice(0, 1).to_pylist()
     data, drawn = encode_features(features.sort_by("id"), features["first_value"][0].as_py() or 0)
@@ -98,8 +133,7 @@ def vector_tiles(layers: Sequence[TileLayer], features_per_part: int = FEATURES_
     A tile file is the `data` of its rows, concatenated in order of layer and part; the parts of a
     layer are byte ranges of that one layer. A shape smaller than a pixel is not drawn at that zoom.
     """
-    placed = _in_tiles(checkpoint(reduce(DataFrame.union, map(_at_zooms, layers))))
-    dealt = _in_parts(placed, features_per_part)
+    dealt = _in_parts(_in_pixels(placed_features(layers)), features_per_part)
     bodies = checkpoint(dealt.groupBy(*_TILE, "part").applyInArrow(_encode_part, _SCHEMA))
     whole = ("min(part) AS first_part", "sum(features) AS drawn", "sum(octet_length(data)) AS body_bytes")
     headed = F.when(F.expr("part = first_part"), F.concat(layer_head("layer", "key", "body_bytes"), "data"))

@@ -1,6 +1,7 @@
 """GeoJSON, well-known text and binary, vector tiles, and outline repair."""
 
 import struct
+from itertools import product
 
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
@@ -16,11 +17,11 @@ from fallreach.sources.geojson import (
     write_road_features,
 )
 from fallreach.sources.layers import read_layer
-from fallreach.sources.vector_tiles import WORLD_WIDTH, TileLayer, vector_tiles
+from fallreach.sources.vector_tiles import WORLD_WIDTH, TileLayer, placed_features, vector_tiles
 from tests.support.formats import read_tile, write_wkb
 from tests.support.planar import Shape
-from tests.support.rows import box, frame, grouped, polygon, ring
-from tests.support.town import feature
+from tests.support.rows import assert_same, box, frame, grouped, polygon, ring
+from tests.support.town import feature, star
 
 SQUARE = [list(corner) for corner in ring(1, 1, 2, 2)]
 GOOD = feature([SQUARE])
@@ -157,6 +158,29 @@ def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
     assert sorted(sum(tiles[512, 512].values(), [])) == expected
 
 
+def test_large_shapes_reach_only_the_tiles_that_they_meet_and_stay_true_there(spark):
+    width = WORLD_WIDTH / 2**15
+    diagonal = Shape.line(*((n * width * 0.4 + 9, n * width * 0.41 + 5 * (n % 2)) for n in range(400)))
+    lagoon = Shape([[star(0, 0, radius * width, 600, dent=0.98).rings[0] for radius in (9, 5)], [ring(0, 0, 50, 50)]])
+    shapes = {"line": diagonal, "area": lagoon}
+    rows = {name: frame(spark, "id bigint, height double, geom shape", [(1, 2.0, shapes[name])]) for name in shapes}
+    placed = placed_features([TileLayer(name, rows[name], "height", 15, 15) for name in shapes]).collect()
+
+    def window(column, row):
+        west, north, buffer = (column - 2**14) * width, (2**14 - row) * width, width / 64
+        return box(west - buffer, north - width - buffer, west + width + buffer, north + buffer)
+
+    beside_line = ((2**14 + n, 2**14 - n - aside) for n in range(-2, 163) for aside in range(-3, 9))
+    candidates = {"line": beside_line, "area": product(range(2**14 - 11, 2**14 + 11), repeat=2)}
+    met = [(name, *tile) for name in shapes for tile in candidates[name] if shapes[name].meets(window(*tile))]
+    assert_same([(row.layer, row.tile_x, row.tile_y) for row in placed], met)
+    assert sum(name == "line" for name, *_ in met) < 400
+    for row in placed[::7]:
+        part, whole, tile = Shape.of(row.geom), shapes[row.layer], window(row.tile_x, row.tile_y)
+        measure = Shape.common_area if whole.is_polygon else Shape.length_inside
+        assert len(part.points) < 60 and measure(part, tile) == pytest.approx(measure(whole, tile))
+
+
 def test_repair_by_hand(spark):
     cases = [
         (0.9, box(0, 0, 10, 10), "kept", 100),
