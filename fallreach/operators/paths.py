@@ -17,6 +17,7 @@ from fallreach.operators.blocks import (
     block_count,
     block_vertices,
     in_blocks,
+    needed_blocks,
     numbered_ends,
     positions,
     schema_with,
@@ -84,15 +85,19 @@ def _settled_gates(links: DataFrame, gates: DataFrame, extend: np.ufunc) -> Data
     return gates
 
 
-def with_distances(links: DataFrame, starts: DataFrame, extend: np.ufunc = np.add) -> DataFrame:
+def with_distances(
+    links: DataFrame, starts: DataFrame, extend: np.ufunc = np.add, contracted: bool = False
+) -> DataFrame:
     """Add `distance1` and `distance2`: the cheapest way from any start to each end of a link.
 
     Links are travelled both ways at their `cost`; an infinite cost closes a link. `starts` holds
     vertices `x`, `y`. A distance is null where no path exists. With `extend=np.maximum` a path
-    costs as much as its dearest link, rather than the sum of them all.
+    costs as much as its dearest link, rather than the sum of them all. What is left of a
+    `contracted` graph is divided into no more blocks than its size demands.
     """
     links, size = checkpoint_counted(links)
-    links = in_blocks(links, block_count(links.sparkSession, size))
+    count = (needed_blocks if contracted else block_count)(links.sparkSession, size)
+    links = in_blocks(links, count)
     starts = starts.selectExpr("x", "y", "0D AS distance").distinct()
     gates = (
         block_vertices(links)
@@ -100,6 +105,7 @@ def with_distances(links: DataFrame, starts: DataFrame, extend: np.ufunc = np.ad
         .where("shared OR distance = 0")
         .selectExpr("block", "x", "y", "coalesce(distance, double('inf')) AS distance")
     )
-    gates = _settled_gates(links.select("block", *ENDS, "cost"), gates, extend)
+    if count > 1:
+        gates = _settled_gates(links.select("block", *ENDS, "cost"), gates, extend)
     schema = schema_with(links, "distance1 double, distance2 double")
     return solve_blocks(links, gates, partial(_link_distances, extend), schema).drop("block")

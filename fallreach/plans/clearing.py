@@ -3,7 +3,8 @@
 A segment's `work` is its length times its exposure. Everyone is routed along the path with the
 least work. The closed segments on those paths are ranked by their yield: the most residents per unit
 of work that they open the way to. Finally the plan is replayed on the whole network, so the gain
-reported for each step is exact.
+reported for each step is exact. For ranking and replay, each block first contracts its open roads, so
+that little more than the closed segments is left.
 """
 
 import heapq
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from fallreach.functions import geometry as G
 from fallreach.functions.values import is_finite
 from fallreach.operators.blocks import ENDS, in_blocks, needed_blocks, numbered_ends, positions, solve_blocks
+from fallreach.operators.contraction import contract_links, contract_routes
 from fallreach.operators.nearest import nearest_sites
 from fallreach.operators.paths import with_distances
 from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.shapes import line_edges
-from fallreach.operators.traffic import with_trips
 from fallreach.plans.network import entrances, next_links, with_closures
-from fallreach.session import Once, checkpoint, checkpoint_counted, checkpoint_observed, concurrently, reset_estimates
+from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently, reset_estimates
 
 # A unit of open road counts as this much work, which only breaks ties for the shorter drive.
 DRIVING_EFFORT = 1e-4
@@ -37,7 +38,7 @@ _RUNG = "floor(100 * ln(yield) + 0.5)"
 # A bundle is a set of links that are best cleared together: their residents, work and number.
 _BUNDLE = ["residents", "effort", "links"]
 _PLACE = ["road_id", "work", "distance", *ENDS]
-_YIELDS = ", ".join(["road_id bigint", *(f"{name} double" for name in (*_PLACE[1:], "yield", *_BUNDLE))])
+_YIELDS = ", ".join(["block int, road_id bigint", *(f"{name} double" for name in (*_PLACE[1:], "yield", *_BUNDLE))])
 
 
 def _residents_at_vertices(residents: DataFrame, segments: DataFrame) -> DataFrame:
@@ -70,12 +71,27 @@ def _bundle_block(links: pa.Table, arriving: pa.Table) -> pa.Table:
             own = [total + part for total, part in zip(own, heapq.heappop(bundles)[1:])]
         yields.append(own[0] / own[1])
         fewer, behind[end] = sorted((bundles, behind[end]), key=len)
-        for bundle in (*fewer, (-yields[-1], *own)):
+        for bundle in (*fewer, (-yields[-1], *own)) if own[0] else fewer:
             heapq.heappush(behind[end], bundle)
     leaving = [(vertices[at].real, vertices[at].imag, -rank, *rest) for at in behind for rank, *rest in behind[at]]
-    passed_on = pa.table(list(zip(*leaving)), [*_VERTEX, "yield", *_BUNDLE])
-    parts = links.select(_PLACE).append_column("yield", [yields]), passed_on
-    return pa.concat_tables(parts, promote_options="default")
+    passed_on = pa.table(list(np.reshape(leaving, (-1, 6)).T), [*_VERTEX, "yield", *_BUNDLE])
+    ranked = links.select(_PLACE).append_column("yield", [yields])
+    both = pa.concat_tables([ranked, passed_on], promote_options="default")
+    return both.append_column("block", pa.repeat(links["block"][0], len(both)))
+
+
+def _arriving_bundles(links: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Pass bundles from block to block, solving again only the blocks at which more links have turned up."""
+    stale, accounted, leaving = F.lit(True), {}, None
+    for step in count():
+        fresh = solve_blocks(links.where(stale), arriving.where(stale), _bundle_block, _YIELDS).where("links > 0")
+        leaving = reset_estimates(checkpoint(fresh if leaving is None else fresh.union(leaving.where(~stale))), step)
+        passed = leaving.groupBy(*_VERTEX, F.expr(_RUNG)).agg(*(F.sum(name).alias(name) for name in _BUNDLE))
+        arriving = checkpoint(passed.join(links.select("block", *_VERTEX), _VERTEX).select(arriving.columns))
+        before, accounted = accounted, dict(arriving.groupBy("block").sum("links").collect())
+        if before == accounted:
+            return arriving
+        stale = F.col("block").isin([block for block in accounted if accounted[block] != before.get(block)])
 
 
 def best_yields(routes: DataFrame) -> DataFrame:
@@ -84,23 +100,18 @@ def best_yields(routes: DataFrame) -> DataFrame:
     A link has the `residents` who set out on it and its segment's `work`, which is due where the
     segment is entered. Blocks pass their bundles on towards the hospitals until no more links turn up.
     Those on one rung travel as one, which changes no rung, so the blocks' borders leave no trace.
+    Links that nobody uses are left out.
     """
     ahead = routes.selectExpr("x1 AS x2", "y1 AS y2", "road_id", "0D AS paid")
     efforts = routes.join(ahead, ["x2", "y2", "road_id"], "left").selectExpr(
         *_PLACE, "residents", f"coalesce(paid, work) + {DRIVING_EFFORT}D AS effort", "1D AS links"
     )
     links, size = checkpoint_counted(efforts)
-    links = in_blocks(links, needed_blocks(links.sparkSession, size))
-    arriving, accounted = links.select("block", *_VERTEX, *_BUNDLE).limit(0), None
-    for step in count():
-        solved = checkpoint(solve_blocks(links, arriving, _bundle_block, _YIELDS)).withColumn("rung", F.expr(_RUNG))
-        passed = solved.where("links > 0").groupBy(*_VERTEX, "rung").agg(*(F.sum(name).alias(name) for name in _BUNDLE))
-        received = passed.join(links.select("block", *_VERTEX), _VERTEX)
-        arriving, seen = checkpoint_observed(received, links=F.sum("links"))
-        if seen["links"] == accounted:
-            break
-        arriving, accounted = reset_estimates(arriving, step), seen["links"]
-    return solved.where("links IS NULL").select(*_PLACE, "rung")
+    blocks = needed_blocks(links.sparkSession, size)
+    links = in_blocks(links, blocks)
+    arriving = links.select("block", *_VERTEX, *_BUNDLE).limit(0)
+    solved = solve_blocks(links, _arriving_bundles(links, arriving) if blocks > 1 else arriving, _bundle_block, _YIELDS)
+    return solved.where("links IS NULL AND yield > 0").selectExpr(*_PLACE, f"{_RUNG} AS rung")
 
 
 def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame, starts: DataFrame) -> DataFrame:
@@ -108,13 +119,12 @@ def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame, sta
 
     No link may rank above one that leads to it, so each takes the lowest rung on its way.
     """
-    sending = routes.join(homes, _VERTEX, "left").selectExpr(*routes.columns, "coalesce(residents, 0D) AS own_trips")
     work = F.when(F.col("closed"), G.length() * F.col("exposure")).otherwise(0.0)
     works = segments.select(F.expr("id AS road_id"), work.alias("work"))
-    used = with_trips(sending).where("trips > 0").join(works, "road_id").withColumnRenamed("own_trips", "residents")
-    ranked = best_yields(checkpoint(used)).withColumn("cost", F.expr("1e6D - rung"))
+    used, homes = contract_routes(routes.join(works, "road_id").withColumn("kept", F.col("work") > 0), homes)
+    ranked = best_yields(used.join(homes, _VERTEX, "left").fillna({"residents": 0.0}))
     closed = (
-        with_distances(ranked, starts, np.maximum)
+        with_distances(ranked.withColumn("cost", F.expr("1e6D - rung")), starts, np.maximum, contracted=True)
         .where("work > 0")
         .groupBy("road_id", "work")
         .agg(F.expr("min(distance1) AS rank"), F.expr("min(distance) AS distance"))
@@ -125,9 +135,9 @@ def _ordered_steps(segments: DataFrame, routes: DataFrame, homes: DataFrame, sta
 
 def _regained(links: DataFrame, steps: DataFrame, starts: DataFrame, homes: DataFrame) -> DataFrame:
     """The residents who get a route back at each `step`: that of the last clearing on their best path."""
-    opens_at = "if(closed, coalesce(double(step), double('inf')), 0D) AS cost"
+    opens_at = "if(kept, coalesce(double(step), double('inf')), 0D) AS cost"
     scheduled = links.join(steps, "road_id", "left").selectExpr("road_id", *ENDS, opens_at)
-    replay = with_distances(scheduled, starts, np.maximum)
+    replay = with_distances(scheduled, starts, np.maximum, contracted=True)
     ends = "inline(array(struct(x1, y1, distance1 AS step), struct(x2 AS x1, y2 AS y1, distance2 AS step)))"
     reopened = replay.selectExpr(ends).where("step > 0").distinct().join(homes, _VERTEX)
     return reopened.groupBy(F.expr("bigint(step) AS step")).agg(F.expr("sum(residents) AS residents_regained"))
@@ -139,12 +149,14 @@ def plan_road_clearing(profile: DataFrame, residents: DataFrame, hospitals: Data
     links = line_edges(segments, F.expr("id AS road_id"), "closed", "exposure").where("length > 0")
     efforts = links.selectExpr("road_id", *ENDS, f"length * if(closed, exposure, {DRIVING_EFFORT}D) AS cost")
     starts = Once(lambda: entrances(hospitals, segments))
-    routes, homes = concurrently(
+    homes = Once(lambda: _residents_at_vertices(residents, segments))
+    routes, (network, gathered) = concurrently(
         profile.sparkSession,
-        lambda: checkpoint(next_links(efforts, starts())),
-        lambda: _residents_at_vertices(residents, segments),
+        lambda: next_links(efforts, starts()),
+        lambda: contract_links(links.selectExpr("road_id", *ENDS, "closed AS kept"), homes(), starts()),
     )
-    steps = checkpoint(_ordered_steps(segments, routes, homes, starts()))
-    outcome = steps.join(_regained(links, steps, starts(), homes), "step", "left").fillna({"residents_regained": 0.0})
+    steps = checkpoint(_ordered_steps(segments, routes, homes(), starts()))
+    regained = _regained(network, steps, starts(), gathered)
+    outcome = steps.join(regained, "step", "left").fillna({"residents_regained": 0.0})
     totalled = scan_in_order(checkpoint(outcome), [], ["step"], running={"total_regained": F.col("residents_regained")})
     return totalled.select("step", "road_id", "work", "residents_regained", "total_work", "total_regained")
