@@ -11,6 +11,7 @@ from fallreach.functions.outlines import centre_of_area
 from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.shapes import centroids, reproject, with_value
 from fallreach.operators.skew import join_lookup
+from fallreach.operators.spatial_join import distance_join
 from fallreach.operators.zone_join import ZoneIndex
 from fallreach.plans.zones import (
     DISTRICT,
@@ -93,6 +94,14 @@ def zone_neighbours(zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_gaps(zones: DataFrame, limit: float) -> DataFrame:
+    """Every two zones of one level that lie at most `limit` EPSG:3857 units apart, with their least `distance`."""
+    others = zones.selectExpr("fid AS other_fid", "admin_level AS other_level", "geom")
+    pairs = distance_join(zones.select("admin_level", "fid", "geom"), others, limit)
+    peers = pairs.where("admin_level = other_level AND fid < other_fid")
+    return peers.select("admin_level", "fid", "other_fid", "distance")
+
+
 def score_hot_spots(report: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The local Moran statistic of the score (Anselin, 1995), over the given `zone_neighbours`."""
     scores, seen = checkpoint_observed(

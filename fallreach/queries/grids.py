@@ -1,8 +1,10 @@
 """Hexagon grids, heat maps and clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
+from fallreach.functions.well_known import to_wkt
 from fallreach.operators.shapes import with_fields
 from fallreach.plans import hexagons, surfaces
 from fallreach.plans.exposure import Exposure
@@ -44,6 +46,22 @@ def place_hex_cells(spark: SparkSession, folder: str) -> DataFrame:
     return hexagons.place_hex_cells(Tables(spark, folder).places)
 
 
+def world_place_hexagons(spark: SparkSession, folder: str, resolution: int = 2) -> DataFrame:
+    """Store a world map of where the place records lie, as H3 cells that any flat map can draw.
+
+    One row per cell with any record, and its outline. A cell across the antimeridian has two `members`, so that
+    it is not drawn as a band round the globe.
+    """
+    cells = hexagons.place_hexagons(Tables(spark, folder).places, resolution)
+    return fresh_layer(spark, "place-hexagons").replace(cells).select(
+        "hex",
+        "row_count",
+        F.expr("size(geom.coords) AS members"),
+        G.area().alias("square_degrees"),
+        to_wkt().alias("wkt"),
+    )
+
+
 def zone_hex_population(spark: SparkSession, folder: str) -> DataFrame:
     """Spread the neighbourhoods' populations over the H3 cells that cover them.
 

@@ -64,6 +64,15 @@ def zone_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return zone_scores.zone_neighbours(Tables(spark, folder).zones)
 
 
+def zone_gaps(spark: SparkSession, folder: str, limit: float = 500.0) -> DataFrame:
+    """Measure the gap between the outlines of nearby zones of the same level, from neighbourhoods to provinces.
+
+    One row per pair at most `limit` apart, the lower id first; 0 if they meet. These are the zones that can help each
+    other on foot, and a gap of a few units usually shows a border that was drawn twice.
+    """
+    return zone_scores.zone_gaps(Tables(spark, folder).zones, limit)
+
+
 def zone_score_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
     """Find where high scores cluster, and which neighbourhoods differ from their surroundings.
 

@@ -59,6 +59,14 @@ def test_place_hex_cells(run, city):
     assert_same(run(jobs.place_hex_cells), expected)
 
 
+def test_world_place_hexagons(run, city):
+    records = [row for row in city.records if 0 < abs(row.latitude or 0) <= 90 and 0 < abs(row.longitude or 0) <= 180]
+    cells = h3.encode(*np.array([(row.longitude, row.latitude) for row in records]).T, 2)
+    rows = run(jobs.world_place_hexagons)
+    assert_same([row[:2] for row in rows], Counter(f"{cell:x}" for cell in cells).items())
+    assert all(0 < row.square_degrees < 360 * 3 and row.members == row.wkt.count("))") for row in rows)
+
+
 def test_zone_hex_population(run, city):
     expected = []
     for zone in city.neighbourhoods.rows:
