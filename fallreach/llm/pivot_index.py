@@ -8,13 +8,17 @@ share enough. Candidates are verified by their exact cosine.
 A pair belongs to the list of the lowest-numbered pivot that the heads share, so it is counted once.
 Where very many vectors have the same nearest pivot, those within half the allowed angle of one of
 them form a crowd, whose pairs are certain to be linked and are only counted.
+
+Text embeddings often fill only a narrow cone. So pivots follow the data: they lie closer where the sample
+is dense, none is allowed to be near everything, and descriptions grow until trial pairs are found again.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +33,14 @@ from fallreach.operators.blocks import schema_with
 from fallreach.operators.skew import join_lookup
 from fallreach.session import checkpoint, checkpoint_counted
 
-# Pivots lie so many times as far apart as linked vectors can. Closer ones would split a crowd of
-# near copies at random.
-PIVOT_SPACING = 4
+# Pivots lie so many times as far apart as linked vectors can, and where one would stand for many sampled
+# vectors, the second number of times. Closer ones would split a crowd of near copies at random.
+PIVOT_SPACING, DENSE_SPACING = 4, 1.5
+_MANY_VECTORS = 16
+
+# Heads and descriptions grow, to so many times their length at most, until this share of trial pairs is found.
+_MOST_GROWTH = 4
+_TRIAL_RECALL = 0.97
 
 _VECTORS_PER_STEP = 512
 _LIST = ["scope", "pivot", "second"]
@@ -43,7 +52,7 @@ class PivotSearch:
 
     The pivots come from a sample of at most `most_pivots` distinct vectors. A vector is described by
     its `described_by` nearest, of which the first `head` choose its lists and `least_shared` must
-    also describe a candidate.
+    also describe a candidate. The first two are least sizes, which dense data may raise up to fourfold.
     """
 
     threshold: float = 0.98
@@ -77,34 +86,99 @@ def _wrapped(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return np.bincount(cells, values, len(sizes) * dimension).reshape(-1, dimension)
 
 
-def spaced_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """The rows of a sample of directions that lie well apart from all the earlier chosen ones."""
-    closest = math.cos(min(PIVOT_SPACING * math.acos(threshold), math.pi / 3))
-    pivots, count = np.empty_like(sample), 0
-    for direction in sample:
-        if not (pivots[:count] @ direction >= closest).any():
-            pivots[count], count = direction, count + 1
-    return pivots[:count]
+def _steps(directions: np.ndarray) -> list[np.ndarray]:
+    return np.split(directions, range(_VECTORS_PER_STEP, len(directions), _VECTORS_PER_STEP))
 
 
-def _fit_pivots(nodes: DataFrame, search: PivotSearch) -> np.ndarray:
-    sample = bounded_sample(nodes, ["digest"], search.most_pivots).select("vector").toArrow()["vector"].combine_chunks()
-    dimension = int(np.median(to_numpy(sample.value_lengths()))) if len(sample) else 1
-    return spaced_pivots(_wrapped(sample, dimension), search.threshold)
+def _with_spaced(chosen: np.ndarray, sample: np.ndarray, angle: float) -> np.ndarray:
+    """Add to some directions those of a sample that lie over `angle` from all the earlier chosen ones."""
+    closest = math.cos(min(angle, math.pi / 3))
+    for some in _steps(sample):
+        some = some[(some @ chosen.T < closest).all(axis=1)]
+        too_close, taken = some @ some.T >= closest, np.zeros(len(some), bool)
+        for place, rivals in enumerate(too_close):
+            taken[place] = not (rivals & taken).any()
+        chosen = np.concatenate([chosen, some[taken]])
+    return chosen
+
+
+def spaced_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Rows of a sample of directions that lie well apart, but less so where the sample is dense."""
+    pivots = _with_spaced(sample[:0], sample, PIVOT_SPACING * math.acos(threshold))
+    nearest = np.concatenate([nearest_pivots(some, pivots, 1)[:, 0] for some in _steps(sample)])
+    dense = sample[np.bincount(nearest)[nearest] > _MANY_VECTORS]
+    return _with_spaced(pivots, dense, DENSE_SPACING * math.acos(threshold))
 
 
-def nearest_pivots(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+def nearest_pivots(
+    directions: np.ndarray, pivots: np.ndarray, count: int, handicaps: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Each direction's `count` nearest pivots, in order. If pivots are too few, spare numbers follow them."""
-    distance = np.pad(-(directions @ pivots.T), [(0, 0), (0, max(count - len(pivots), 0))], constant_values=np.inf)
+    spare = [(0, 0), (0, max(count - len(pivots), 0))]
+    distance = np.pad(handicaps - directions @ pivots.T, spare, constant_values=np.inf)
     nearest = np.argpartition(distance, count - 1, axis=1)[:, :count]
     return np.take_along_axis(nearest, np.lexsort((nearest, np.take_along_axis(distance, nearest, 1))), 1)
 
 
-def _describe(pivots: Broadcast, search: PivotSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+class _Pivots(NamedTuple):
+    """Directions, and the `handicaps` that are taken off their cosines.
+
+    A pivot near the middle of a cone would be on nearly every vector's description. So each is handicapped
+    by its cosine to the last pivot of its own description, which makes all about equally popular.
+    """
+
+    directions: np.ndarray
+    handicaps: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, search: PivotSearch) -> "_Pivots":
+        pivots, last = spaced_pivots(sample, search.threshold), -search.described_by
+        if len(pivots) <= search.described_by:
+            return cls(pivots, np.zeros(len(pivots)))
+        handicaps = [np.partition(some @ pivots.T, last).take(last, axis=1) for some in _steps(pivots)]
+        return cls(pivots, np.concatenate(handicaps))
+
+    def nearest(self, directions: np.ndarray, count: int) -> np.ndarray:
+        return nearest_pivots(directions, self.directions, count, self.handicaps)
+
+
+def _lengthened(search: PivotSearch, pivots: _Pivots, sample: np.ndarray) -> PivotSearch:
+    """The search with descriptions that are long enough to find pairs right at the threshold in data like this.
+
+    A trial pair is a sampled vector and itself turned as the data varies. Its nearest pivot does not count,
+    since that is often the vector itself.
+    """
+    first = sample[-_VECTORS_PER_STEP:]
+    aside = np.roll(first, 1, axis=0) - np.roll(first, 2, axis=0)
+    aside -= first * (aside * first).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-12)
+    second = search.threshold * first + math.sqrt(1 - search.threshold**2) * aside
+    own, other = (pivots.nearest(side, search.described_by * _MOST_GROWTH + 1) for side in (first, second))
+
+    def shared(length: int) -> np.ndarray:
+        return (own[:, 1 : length + 1, None] == other[:, None, : length + 1]).sum(axis=(1, 2))
+
+    for head in range(search.head, search.head * _MOST_GROWTH + 1):
+        longer = replace(search, head=head, described_by=search.described_by * head // search.head)
+        found = (shared(longer.head) >= 2) & (shared(longer.described_by) >= search.least_shared)
+        if found.sum() >= _TRIAL_RECALL * len(found):
+            break
+    return longer
+
+
+def _fit_pivots(nodes: DataFrame, search: PivotSearch) -> tuple[_Pivots, PivotSearch]:
+    drawn = bounded_sample(nodes, ["digest"], search.most_pivots).select("vector").toArrow()["vector"].combine_chunks()
+    sample = _wrapped(drawn, int(np.median(to_numpy(drawn.value_lengths())))) if len(drawn) else np.zeros((0, 1))
+    pivots = _Pivots.fit(sample, search)
+    return pivots, _lengthened(search, pivots, sample)
+
+
+def _describe(arrays: Broadcast, search: PivotSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pivots = _Pivots(*arrays.value)
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             rows = batch[start : start + _VECTORS_PER_STEP]
-            nearest = nearest_pivots(_wrapped(rows["vector"], pivots.value.shape[1]), pivots.value, search.described_by)
+            nearest = pivots.nearest(_wrapped(rows["vector"], pivots.directions.shape[1]), search.described_by)
             yield dict(zip(rows.schema.names, rows.columns)) | {
                 "description": binary_runs(nearest.astype("<u2"), np.full(len(rows), search.described_by)),
                 "nearest": nearest[:, 0],
@@ -112,10 +186,10 @@ def _describe(pivots: Broadcast, search: PivotSearch, batches: Iterator[pa.Recor
             }
 
 
-def _described(nodes: DataFrame, pivots: np.ndarray, search: PivotSearch) -> DataFrame:
+def _described(nodes: DataFrame, pivots: _Pivots, search: PivotSearch) -> DataFrame:
     """The vectors with their `description`, its first or `nearest` pivot, and its `head` in order of number."""
     indexed = nodes.select("node", "copies", "scope", "vector")
-    describe = partial(_describe, nodes.sparkSession.sparkContext.broadcast(pivots), search)
+    describe = partial(_describe, nodes.sparkSession.sparkContext.broadcast(tuple(pivots)), search)
     schema = schema_with(indexed, "description binary, nearest int, head array<int>")
     return checkpoint(map_partitions(indexed, describe, schema))
 
@@ -195,11 +269,11 @@ def _links_in_crowds(described: DataFrame, search: PivotSearch) -> DataFrame:
 
 
 def _links(nodes: DataFrame, count: int, search: PivotSearch) -> DataFrame:
-    pivots = _fit_pivots(nodes, search)
+    pivots, search = _fit_pivots(nodes, search)
     described = _described(nodes, pivots, search)
     certain = _links_in_crowds(described, search)
     marked = described.join(certain.selectExpr("node", "root AS crowd").hint("merge"), "node", "left")
-    postings = _postings(marked, count / max(len(pivots), 1), search)
+    postings = _postings(marked, count / max(len(pivots.directions), 1), search)
     return checkpoint(compare_in_tiles(postings, _LIST, partial(_verified_candidates, search)).union(certain))
 
 

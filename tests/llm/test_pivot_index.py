@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fallreach.llm import queries
-from fallreach.llm.pivot_index import PivotSearch, near_duplicate_vectors, nearest_pivots
+from fallreach.llm.pivot_index import PivotSearch, _Pivots, near_duplicate_vectors, nearest_pivots
 from tests.llm.corpus import assert_rows, documents, table
 from tests.support.rows import components
 
@@ -63,6 +64,34 @@ def test_recall_of_the_ready_made_job_right_at_the_threshold(spark, tmp_path):
     assert len(linked) / 6000 > 0.99
 
 
+def in_a_cone(chance, count, dimension, cosine):
+    """Unit vectors whose pairs have about this cosine. Some lie nearer the axis than others."""
+    axis, aside = unit(chance.normal(size=dimension)), unit(chance.normal(size=(count, dimension)))
+    return unit(axis + aside * math.sqrt(1 / cosine - 1) * chance.uniform(0.85, 1.15, (count, 1)))
+
+
+@pytest.mark.parametrize(("dimension", "cosine", "size"), [(64, 0.9, 2000), (768, 0.8, 800)])
+def test_vectors_in_a_narrow_cone_cost_in_proportion_and_are_found(spark, tile_places, dimension, cosine, size):
+    for count in (size, 2 * size):
+        chance = np.random.default_rng(count)
+        base = in_a_cone(chance, count, dimension, cosine)
+        vectors = np.vstack([base, turned(chance, base[: count // 4], 0.98001)]).astype(np.float32)
+        rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+        linked = near_duplicate_vectors(spark.createDataFrame(rows)).where("n_links > 0").collect()
+        assert all((row.n_links, row.component_id) == (1, row.vec_id % count) for row in linked)
+        assert len(linked) > 0.9 * count / 2
+    assert tile_places[1] < 2.5 * tile_places[0]
+
+
+@pytest.mark.parametrize("dimension", [64, 768])
+@pytest.mark.parametrize("cosine", [0.8, 0.9])
+def test_no_pivot_of_several_cones_is_near_many_vectors(dimension, cosine):
+    chance = np.random.default_rng(4)
+    vectors = chance.permutation(np.vstack([in_a_cone(chance, 1500, dimension, cosine) for _ in range(2)]))
+    heads = _Pivots.fit(vectors[:1000], PivotSearch()).nearest(vectors[1000:], 6)
+    assert np.bincount(heads.ravel()).max() < 0.05 * len(heads)
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_places):
     chance = np.random.default_rng(3)
     centre = unit(chance.normal(size=(1, 64)))
