@@ -6,7 +6,8 @@ only if it lies on a splitter. The small trie of the splitters, the skeleton, is
 finishes all other nodes alone, and gives partial sums for the skeleton's, which one grouping reduces.
 
 Equal paths are ordered by id, so a common first turn or a crowd of copies spreads over many shards.
-Texts are never shuffled. A conversation's path is one value, of 24 bytes a message.
+Texts are never shuffled. A very long conversation is cut into legs, each a path of its own in the trie
+that hangs below the end of the leg before, so no conversation has to fit one task either.
 """
 
 import hashlib
@@ -24,17 +25,29 @@ from pyspark.sql import functions as F
 
 from fallreach.llm.arrays import Columns, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
 from fallreach.llm.columns import whole_text
+from fallreach.operators.blocks import schema_with
+from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.skew import join_lookup
-from fallreach.session import ROWS_PER_BLOCK, checkpoint_observed, setting, shuffle_partitions, working_table
+from fallreach.session import (
+    ROWS_PER_BLOCK,
+    checkpoint,
+    checkpoint_counted,
+    checkpoint_observed,
+    setting,
+    shuffle_partitions,
+    working_table,
+)
 
 # The splitters' paths take at most this many bytes together. Beyond that the longest are left out,
 # which joins their shards and changes no result.
 SKELETON_BYTES = 64 << 20
 
+MESSAGES_PER_LEG = 4096
+
 _SAMPLED_PER_SHARD = 32
 _DIGESTS_PER_BATCH = 10_000
 
-# One message of a path.
+# One node of a path. The first, the stem, stands for all messages before the leg and has no tokens.
 _STEP = np.dtype([("digest", "V16"), ("tokens", ">i8")])
 
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
@@ -43,6 +56,9 @@ _PARTS = (
     " n_convs long, n_children long, n_leaves long, saved_tokens long, ends array<long>"
 )
 
+# What the tries below a leg add to the sums of its last node, and but for the first, to those of all its nodes.
+_FROM_BELOW = ("children_below", "leaves_below", "saved_below")
+
 
 class PrefixTrie(NamedTuple):
     """A trie as two tables. A node is named by its smallest member's `conv_id` and its `depth`.
@@ -58,7 +74,7 @@ class PrefixTrie(NamedTuple):
 
 
 def _common_lengths(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each path but the first, how many messages it begins with in common with the one before."""
+    """For each path but the first, how many nodes it begins with in common with the one before."""
     starts, common = offsets(lengths)[:-1], np.minimum(lengths[:-1], lengths[1:])
     pair, place = owners(common), ranges(np.zeros_like(common), common)
     differs = steps[starts[pair] + place] != steps[starts[pair + 1] + place]
@@ -81,8 +97,8 @@ class Skeleton:
         self.splitters, self.nodes, count = sorted(splitters), [], 0
         steps, lengths = _unpacked(pa.array([path for path, _ in self.splitters], pa.binary()))
         along = np.empty(0, np.int64)
-        for length, common in zip(lengths, [-1, *_common_lengths(steps, lengths)]):
-            along = np.concatenate([along[: common + 1], count + np.arange(length - common)])
+        for length, common in zip(lengths, [0, *_common_lengths(steps, lengths)]):
+            along = np.concatenate([along[:common], count + np.arange(length - common)])
             count += length - common
             self.nodes.append(along)
 
@@ -90,21 +106,49 @@ class Skeleton:
         return bisect_left(self.splitters, (path, conv_id))
 
 
-def _paths(messages: DataFrame, ids: DataFrame | None, tokens: Column) -> DataFrame:
-    """Each conversation's `conv_id` and `path`."""
+def _steps(messages: DataFrame, ids: DataFrame | None, tokens: Column) -> DataFrame:
+    """Each `conv_id` with each `message`, which sorts in its place and holds its `step`; null for a mere id."""
     conv_id, role = F.col("conv_id").cast("long"), whole_text("role")
     digest = F.md5(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, whole_text()))
     step = F.unhex(F.concat(digest, F.lpad(F.hex(F.coalesce(tokens.cast("long"), F.lit(0))), 16, "0")))
     rows = messages.select(conv_id, F.struct("turn", role, step.alias("step")).alias("message"))
     if ids is not None:
-        rows = rows.unionByName(ids.select(conv_id), allowMissingColumns=True)
-    path = "unhex(array_join(transform(sort_array(collect_list(message)), one -> hex(one.step)), '')) AS path"
-    return rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr(path))
-
-
-def _skeleton(paths: DataFrame, count: int, shards: int) -> Skeleton:
-    """Take the last path of each range of a sample as a splitter."""
-    sample = paths.sample(min(1.0, _SAMPLED_PER_SHARD * shards / max(count, 1)), 0)
+        rows = rows.unionByName(ids.select(conv_id).distinct(), allowMissingColumns=True)
+    return rows.where("conv_id IS NOT NULL")
+
+
+def _in_legs(steps: DataFrame, length: int) -> DataFrame:
+    """Give each message the `base`, the depth at which its leg begins. A full leg is followed by another, if empty."""
+    distinct = checkpoint(steps.where("message IS NOT NULL").withColumn("copy", F.monotonically_increasing_id()))
+    numbered = scan_in_order(distinct, ["conv_id"], ["message", "copy"], running={"depth": F.lit(1)})
+    following = numbered.where(f"depth % {length} = 0").selectExpr("conv_id", "null AS message", "depth AS base")
+    return numbered.selectExpr("conv_id", "message", f"(depth - 1) DIV {length} * {length} AS base").union(following)
+
+
+def _paths(steps: DataFrame, length: int) -> DataFrame:
+    """Each leg's `conv_id`, `base` and `path`. A later leg's stem is a digest of running sums of the earlier legs."""
+
+    def legs(rows: DataFrame, stem: Column) -> DataFrame:
+        joined = F.expr("array_join(transform(sort_array(collect_list(message)), one -> hex(one.step)), '') AS steps")
+        path = F.unhex(F.concat(F.rpad(stem, 2 * _STEP.itemsize, "0"), "steps"))
+        return rows.groupBy("conv_id", "base").agg(joined).select("conv_id", "base", path.alias("path"))
+
+    sizes = steps.groupBy("conv_id").agg(F.count("message").alias("size"))
+    long, count = checkpoint_counted(sizes.where(F.col("size") >= length).drop("size"))
+    usual = join_lookup(steps, long, ["conv_id"], "anti") if count else steps
+    paths = legs(usual.withColumn("base", F.lit(0).cast("long")), F.lit(""))
+    if not count:
+        return paths
+    earlier = Window.partitionBy("conv_id").orderBy("base").rowsBetween(Window.unboundedPreceding, -1)
+    lanes = (F.sum(F.xxhash64(F.lit(lane), "base", "steps").cast("decimal(28)")).over(earlier) for lane in "ab")
+    stem = F.when(F.col("base") > 0, F.md5(F.concat_ws(" ", *lanes))).otherwise("")
+    return paths.union(legs(_in_legs(join_lookup(steps, long, ["conv_id"]), length), stem))
+
+
+def _skeleton(paths: DataFrame, visits: int, shards: int) -> Skeleton:
+    """Take the last path of each range of a sample as a splitter. Paths are drawn in proportion to their length."""
+    chance = F.length("path") * (_SAMPLED_PER_SHARD * shards / max(visits, 1) / _STEP.itemsize)
+    sample = paths.where(F.xxhash64("conv_id", "base") / 2.0**64 + 0.5 < chance)
     ranged = sample.repartitionByRange(shards, "path", "conv_id").withColumn("range", F.spark_partition_id())
     last = ranged.groupBy("range").agg(F.max(F.struct("path", "conv_id")).alias("last")).select("last.*")
     so_far = F.sum(F.length("path")).over(Window.orderBy(F.length("path"), "conv_id"))
@@ -115,70 +159,67 @@ def _skeleton(paths: DataFrame, count: int, shards: int) -> Skeleton:
 def _route(skeleton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         shards = list(map(skeleton.value.shard_of, batch["path"].to_pylist(), batch["conv_id"].to_pylist()))
-        yield {"shard": shards, "conv_id": batch["conv_id"], "path": batch["path"]}
+        yield dict(zip(batch.schema.names, batch.columns), shard=shards)
 
 
 class _Visits:
-    """Each visit of one of some sorted paths to a node: its `row` and `depth`, and its part in the node's sums.
+    """Each visit of one of some sorted legs to a node: its `row`, its `place` there, and its part in the node's sums.
 
-    What a path adds to a node follows from the path before it alone, so the sums of shards add up.
+    What a leg adds to a node follows from the path before it alone, so the sums of shards add up.
     """
 
-    def __init__(self, paths: pa.Array, before: bytes | None):
-        steps, lengths = _unpacked(pa.concat_arrays([pa.array([before or b""], paths.type), paths]))
+    def __init__(self, legs: pa.Table, before: bytes):
+        paths = legs["path"].combine_chunks()
+        steps, lengths = _unpacked(pa.concat_arrays([pa.array([before], paths.type), paths]))
         common = _common_lengths(steps, lengths)
-        if before is None:
-            common[0] = -1
-        branches, steps, lengths = common < lengths[:-1], steps[lengths[0] :], lengths[1:]
-        self.row, self.depth = owners(lengths + 1), ranges(np.zeros_like(lengths), lengths + 1)
-        self.tokens = np.zeros(len(self.row), np.int64)
-        self.tokens[self.depth > 0] = steps["tokens"]
-        self.opens, self.ends = self.depth > common[self.row], self.depth == lengths[self.row]
+        branches, self.tokens, lengths = common < lengths[:-1], steps["tokens"][lengths[0] :].astype(int), lengths[1:]
+        self.row, self.place = owners(lengths), ranges(np.zeros_like(lengths), lengths)
+        self.opens, self.is_last = self.place >= common[self.row], self.place + 1 == lengths[self.row]
         so_far = offsets(self.tokens)
-        shared_below = so_far[offsets(lengths + 1)[:-1] + common + 1][self.row] - so_far[:-1]
+        shared_onward = so_far[offsets(lengths)[:-1] + common][self.row] - so_far[:-1]
+        children, leaves, saved = (to_numpy(legs[name])[self.row] for name in _FROM_BELOW)
         self.sums = {
             "n_convs": np.ones_like(self.row),
-            "n_children": (self.depth >= common[self.row]) & ~self.ends,
-            "n_leaves": self.opens | branches[self.row],
-            "saved_tokens": np.where(self.opens, 0, shared_below),
+            "n_children": np.where(self.is_last, children, self.place + 1 >= common[self.row]),
+            "n_leaves": (self.opens | branches[self.row]) + leaves,
+            "saved_tokens": np.where(self.opens, 0, shared_onward) + saved,
         }
 
 
-def _shard_nodes(skeleton: Skeleton, members: pa.Table) -> pa.Table:
+def _shard_nodes(skeleton: Skeleton, leg_length: int, legs: pa.Table) -> pa.Table:
     """The nodes that one shard visits: finished, or in part if they have a `skeleton` number."""
-    members = members.sort_by([("path", "ascending"), ("conv_id", "ascending")])
-    shard = members["shard"][0].as_py()
-    visits = _Visits(members["path"].combine_chunks(), skeleton.splitters[shard - 1][0] if shard else None)
+    legs = legs.sort_by([("path", "ascending"), ("conv_id", "ascending")])
+    shard = legs["shard"][0].as_py()
+    visits = _Visits(legs, skeleton.splitters[shard - 1][0] if shard else b"")
 
-    # Taken by depth and then by row, the visits to a node are consecutive.
-    order = np.argsort(visits.depth, kind="stable")
+    # Taken by place and then by row, the visits to a node are consecutive.
+    order = np.argsort(visits.place, kind="stable")
     starts = np.flatnonzero((visits.opens | (visits.row == 0))[order])
     first, last = order[starts], order[np.append(starts[1:], len(order)) - 1]
     node_of = np.empty_like(order)
     node_of[order] = owners(np.diff(starts, append=len(order)))
-    depth, parent, visitors = visits.depth[first], node_of[first - 1], to_numpy(members["conv_id"])[visits.row[order]]
+    place, parent, visitors = visits.place[first], node_of[first - 1], to_numpy(legs["conv_id"])[visits.row[order]]
 
     number = np.full(len(starts), -1)
-    for splitter, on_it in ((shard - 1, ~visits.opens[first]), (shard, visits.row[last] == len(members) - 1)):
+    for splitter, on_it in ((shard - 1, ~visits.opens[first]), (shard, visits.row[last] == len(legs) - 1)):
         if 0 <= splitter < len(skeleton.nodes):
-            number[on_it] = skeleton.nodes[splitter][depth[on_it]]
+            number[on_it] = skeleton.nodes[splitter][place[on_it]]
 
     def total(parts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(parts[order], starts, dtype=np.int64)
 
-    smallest = np.minimum.reduceat(visitors, starts)
-    ends = pa.ListArray.from_arrays(offsets(total(visits.ends)).astype(np.int32), visitors[visits.ends[order]])
+    smallest, ending = np.minimum.reduceat(visitors, starts), visits.is_last & (visits.place < leg_length)
     return pa.table(
         {
             "shard": np.full(len(starts), shard, np.int32),
             "skeleton": pa.array(number, mask=number < 0),
-            "skeleton_parent": pa.array(number[parent], mask=(number[parent] < 0) | (depth == 0)),
+            "skeleton_parent": pa.array(number[parent], mask=(number[parent] < 0) | (place == 0)),
             "conv_id": smallest,
-            "depth": depth,
-            "parent_conv_id": pa.array(smallest[parent], mask=depth == 0),
+            "depth": to_numpy(legs["base"])[visits.row[first]] + place,
+            "parent_conv_id": pa.array(smallest[parent], mask=place == 0),
             "tokens": visits.tokens[first],
             **{name: total(visits.sums[name]) for name in _SUMS},
-            "ends": ends,
+            "ends": pa.ListArray.from_arrays(offsets(total(ending)).astype(np.int32), visitors[ending[order]]),
         }
     )
 
@@ -200,28 +241,49 @@ def _reduced(parts: DataFrame) -> PrefixTrie:
     return PrefixTrie(nodes, endings.where("size(ends) > 0").selectExpr("conv_id", "depth", "shard AS run", "ends"))
 
 
-def prefix_trie(messages: DataFrame, ids: DataFrame | None = None, tokens: Column | None = None) -> PrefixTrie:
+def _tries(legs: DataFrame, visits: int, leg_length: int) -> PrefixTrie:
+    """The tries below all the stems of some legs, which make so many `visits` together."""
+    spark = legs.sparkSession
+    shards = max(shuffle_partitions(spark), -(-visits // setting(spark, ROWS_PER_BLOCK)))
+    skeleton = spark.sparkContext.broadcast(_skeleton(legs, visits, shards))
+    routed = map_partitions(legs, partial(_route, skeleton), schema_with(legs, "shard int"))
+    parts = routed.groupBy("shard").applyInArrow(lambda own: _shard_nodes(skeleton.value, leg_length, own), _PARTS)
+    return _reduced(working_table(parts, "trie"))
+
+
+def _with_sums_below(paths: DataFrame, stems: DataFrame, leg_length: int) -> DataFrame:
+    """Pass the sums of each later trie up through the earlier legs of its smallest member, to all its ancestors."""
+    hanging = stems.selectExpr("conv_id", f"depth - {leg_length} AS base", "n_children", "n_leaves", "saved_tokens")
+    onward = Window.partitionBy("conv_id").orderBy(F.desc("base"))
+    sums = F.col("n_children"), F.sum(F.col("n_leaves") - 1).over(onward), F.sum("saved_tokens").over(onward)
+    summed = paths.join(hanging.hint("merge"), ["conv_id", "base"], "left").withColumns(dict(zip(_FROM_BELOW, sums)))
+    return checkpoint(summed.select(*paths.columns, *_FROM_BELOW).fillna(0))
+
+
+def prefix_trie(
+    messages: DataFrame, ids: DataFrame | None = None, tokens: Column | None = None, leg_length: int = MESSAGES_PER_LEG
+) -> PrefixTrie:
     """Build the trie in which each distinct sequence of first messages is a node, below a root of depth 0.
 
     Takes one row per message: `conv_id`, `turn`, `role` and `text`. Messages are equal if their roles and
     whole texts are. `ids` may list further `conv_id`s, which end at the root if they have no messages.
     `tokens` measures a message by its role and text; the default is the text's bytes in UTF-8.
+    Conversations may have any length, and `leg_length` affects only speed and memory.
 
     A null role or text is empty, and a null turn comes first. Every row is a message, even one that repeats;
     those with the same turn are ordered by role and then by digest. Rows with a null id belong to no
     conversation and are left out. Other columns are ignored. Without conversations there is not even a root.
     """
-    spark = messages.sparkSession
-    paths, seen = checkpoint_observed(
-        _paths(messages, ids, F.octet_length(whole_text()) if tokens is None else tokens),
-        count=F.count("*"),
-        visits=F.expr(f"coalesce(sum(1 + length(path) DIV {_STEP.itemsize}), 0)"),
-    )
-    shards = max(shuffle_partitions(spark), -(-seen["visits"] // setting(spark, ROWS_PER_BLOCK)))
-    skeleton = spark.sparkContext.broadcast(_skeleton(paths, seen["count"], shards))
-    routed = map_partitions(paths, partial(_route, skeleton), "shard int, conv_id long, path binary")
-    parts = routed.groupBy("shard").applyInArrow(lambda members: _shard_nodes(skeleton.value, members), _PARTS)
-    return _reduced(working_table(parts, "trie"))
+    steps = checkpoint(_steps(messages, ids, F.octet_length(whole_text()) if tokens is None else tokens))
+    visits = F.expr(f"length(path) DIV {_STEP.itemsize}")
+    counts = {"all": F.coalesce(F.sum(visits), F.lit(0)), "later": F.sum(F.when(F.col("base") > 0, visits))}
+    paths, seen = checkpoint_observed(_paths(steps, leg_length), **counts)
+    legs = paths.withColumns(dict.fromkeys(_FROM_BELOW, F.lit(0)))
+    if seen["later"]:
+        later = _tries(legs.where("base > 0"), seen["later"], leg_length)
+        legs = _with_sums_below(paths, later.nodes.where("parent_conv_id IS NULL"), leg_length)
+    nodes, endings = _tries(legs, seen["all"], leg_length)
+    return PrefixTrie(nodes.where("parent_conv_id IS NOT NULL OR depth = 0"), endings)
 
 
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

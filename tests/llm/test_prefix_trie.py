@@ -65,6 +65,23 @@ def test_nodes_and_endings_with_a_crowd_of_copies_over_several_shards(any_scale)
     assert max(len(run.ends) for run in runs) < len(conversations) / 5
 
 
+@pytest.mark.parametrize(("session", "leg_length"), [("spark", 1), ("scaled_out", 4)])
+def test_legs_of_any_length_give_the_same_trie(request, session, leg_length):
+    conversations, endless = random_conversations(4, 90), [("user", "again")] * 120
+    conversations |= {3000: endless[:40], 3001: endless, 3002: endless[:77] + [("user", "stop")] * 9, -99: endless[:8]}
+    trie = tries.prefix_trie(messages_of(request.getfixturevalue(session), conversations), leg_length=leg_length)
+    assert_rows(nodes_of(trie), expected_nodes(conversations))
+
+
+def test_a_conversation_with_most_of_the_rows_spreads_over_all_shards(spark, monkeypatch):
+    parts, reduce = [], tries._reduced
+    monkeypatch.setattr(tries, "_reduced", lambda own: parts.append(own) or reduce(own))
+    turns = "if(id < 60000, 0, id DIV 5) AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    trie = tries.prefix_trie(spark.range(90_000).selectExpr(*turns), leg_length=200)
+    assert trie.nodes.selectExpr("count(*)", "max(depth)", "max(n_leaves)").first() == (90_001, 60_000, 6001)
+    assert parts[-1].groupBy("shard").count().agg(F.max("count")).first()[0] < 90_000 / 4
+
+
 def test_odd_rows_and_long_conversations(spark):
     long_text, many = "word " * 200_000, [("user", str(number)) for number in range(300)]
     rows = [
