@@ -171,11 +171,12 @@ def keys_with_match(left: Boxed, right: Boxed, key: str, test: Column) -> DataFr
     if not crowded:
         return matched(cells.left, cells.right)
     own_turn = F.expr(f"if(_crowd IS NULL OR _lot = _first, 0, {turn_of('1 + pmod(_lot, _crowd)')}) AS _turn")
-    queued = checkpoint(join_lookup(drawn, crowds, ["_cell"], "left").select(*cells.right.columns, own_turn))
+    queued = join_lookup(drawn, crowds, ["_cell"], "left").select(*cells.right.columns, own_turn)
+    held_back = Once(lambda: checkpoint(queued.where("_turn > 0")))
     found = [checkpoint(matched(cells.left, queued.where("_turn = 0")))]
     waiting = join_lookup(cells.left, crowds.selectExpr("_cell", f"{turn_of('_crowd')} AS _last_turn"), ["_cell"])
     for turn in count(1):
         waiting, remaining = checkpoint_counted(waiting.where(f"_last_turn >= {turn}").join(found[-1], key, "anti"))
         if not remaining:
             return reduce(DataFrame.union, found)
-        found.append(checkpoint(matched(waiting, queued.where(f"_turn = {turn}"))))
+        found.append(checkpoint(matched(waiting, held_back().where(f"_turn = {turn}"))))

@@ -94,10 +94,10 @@ def zone_neighbours(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_gaps(zones: DataFrame, limit: float) -> DataFrame:
+def zone_gaps(zones: DataFrame, limit: float, cell_size: float = 4096.0) -> DataFrame:
     """Every two zones of one level that lie at most `limit` EPSG:3857 units apart, with their least `distance`."""
     others = zones.selectExpr("fid AS other_fid", "admin_level AS other_level", "geom")
-    pairs = distance_join(zones.select("admin_level", "fid", "geom"), others, limit)
+    pairs = distance_join(zones.select("admin_level", "fid", "geom"), others, limit, cell_size)
     peers = pairs.where("admin_level = other_level AND fid < other_fid")
     return peers.select("admin_level", "fid", "other_fid", "distance")
 
