@@ -30,6 +30,9 @@ from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently
 # A unit of open road counts as this much work, which only breaks ties for the shorter drive.
 DRIVING_EFFORT = 1e-4
 
+# In a yield, a link that needs no clearing counts as this much work: too little for their number to matter.
+LEAST_EFFORT = 1e-12
+
 _VERTEX = ["x1", "y1"]
 
 # Yields are compared on a ladder whose rungs are about 1% apart, and lie at no round number.
@@ -104,7 +107,7 @@ def best_yields(routes: DataFrame) -> DataFrame:
     """
     ahead = routes.selectExpr("x1 AS x2", "y1 AS y2", "road_id", "0D AS paid")
     efforts = routes.join(ahead, ["x2", "y2", "road_id"], "left").selectExpr(
-        *_PLACE, "residents", f"coalesce(paid, work) + {DRIVING_EFFORT}D AS effort", "1D AS links"
+        *_PLACE, "residents", f"coalesce(paid, work) + {LEAST_EFFORT}D AS effort", "1D AS links"
     )
     links, size = checkpoint_counted(efforts)
     blocks = needed_blocks(links.sparkSession, size)

@@ -16,7 +16,7 @@ from fallreach.operators.cut_links import cut_links
 from fallreach.operators.paths import with_distances
 from fallreach.operators.reachability import with_reached
 from fallreach.operators.traffic import with_trips
-from fallreach.plans.clearing import DRIVING_EFFORT, best_yields
+from fallreach.plans.clearing import LEAST_EFFORT, best_yields
 from tests.support.graphs import distances, without_way_round
 from tests.support.rows import assert_same, components
 
@@ -116,7 +116,7 @@ def test_yields_are_carried_across_block_borders(any_scale):
         """Whether some links that begin with this one serve enough residents for the rung."""
         surplus = Counter()
         for _, work, _, x1, y1, x2, y2, residents in reversed(rows[road:]):
-            surplus[x1, y1] += residents - math.exp((rung - 0.5) / 100) * (work + DRIVING_EFFORT)
+            surplus[x1, y1] += residents - math.exp((rung - 0.5) / 100) * (work + LEAST_EFFORT)
             surplus[x2, y2] += max(surplus[x1, y1], 0)
         return surplus[tree[road][0]] >= 0
 
