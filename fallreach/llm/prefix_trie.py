@@ -19,11 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallreach.llm.arrays import Columns, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
+from fallreach.llm.arrays import Columns, PerWorker, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
 from fallreach.llm.columns import whole_text
 from fallreach.operators.blocks import schema_with
 from fallreach.operators.ranking import scan_in_order
@@ -87,20 +86,24 @@ def _unpacked(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content.view(_STEP), sizes // _STEP.itemsize
 
 
-class Skeleton:
+class Skeleton(NamedTuple):
     """The trie of some `splitters`, which are (path, id) pairs. Shard s ends with splitter s.
 
     `nodes[s]` holds the numbers of the nodes along splitter s, from the root down.
     """
 
-    def __init__(self, splitters: list[tuple[bytes, int]]):
-        self.splitters, self.nodes, count = sorted(splitters), [], 0
-        steps, lengths = _unpacked(pa.array([path for path, _ in self.splitters], pa.binary()))
-        along = np.empty(0, np.int64)
+    splitters: list[tuple[bytes, int]]
+    nodes: list[np.ndarray]
+
+    @classmethod
+    def of(cls, splitters: list[tuple[bytes, int]]) -> "Skeleton":
+        skeleton, count, along = cls(sorted(splitters), []), 0, np.empty(0, np.int64)
+        steps, lengths = _unpacked(pa.array([path for path, _ in skeleton.splitters], pa.binary()))
         for length, common in zip(lengths, [0, *_common_lengths(steps, lengths)]):
             along = np.concatenate([along[:common], count + np.arange(length - common)])
             count += length - common
-            self.nodes.append(along)
+            skeleton.nodes.append(along)
+        return skeleton
 
     def shard_of(self, path: bytes, conv_id: int) -> int:
         return bisect_left(self.splitters, (path, conv_id))
@@ -153,12 +156,12 @@ def _skeleton(paths: DataFrame, visits: int, shards: int) -> Skeleton:
     last = ranged.groupBy("range").agg(F.max(F.struct("path", "conv_id")).alias("last")).select("last.*")
     so_far = F.sum(F.length("path")).over(Window.orderBy(F.length("path"), "conv_id"))
     affordable = last.withColumn("so_far", so_far).where(F.col("so_far") <= SKELETON_BYTES)
-    return Skeleton([(bytes(row.path), row.conv_id) for row in affordable.collect()])
+    return Skeleton.of([(bytes(row.path), row.conv_id) for row in affordable.collect()])
 
 
-def _route(skeleton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _route(skeleton: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        shards = list(map(skeleton.value.shard_of, batch["path"].to_pylist(), batch["conv_id"].to_pylist()))
+        shards = list(map(skeleton.get().shard_of, batch["path"].to_pylist(), batch["conv_id"].to_pylist()))
         yield dict(zip(batch.schema.names, batch.columns), shard=shards)
 
 
@@ -245,9 +248,9 @@ def _tries(legs: DataFrame, visits: int, leg_length: int) -> PrefixTrie:
     """The tries below all the stems of some legs, which make so many `visits` together."""
     spark = legs.sparkSession
     shards = max(shuffle_partitions(spark), -(-visits // setting(spark, ROWS_PER_BLOCK)))
-    skeleton = spark.sparkContext.broadcast(_skeleton(legs, visits, shards))
+    skeleton = PerWorker(spark, Skeleton, *_skeleton(legs, visits, shards))
     routed = map_partitions(legs, partial(_route, skeleton), schema_with(legs, "shard int"))
-    parts = routed.groupBy("shard").applyInArrow(lambda own: _shard_nodes(skeleton.value, leg_length, own), _PARTS)
+    parts = routed.groupBy("shard").applyInArrow(lambda own: _shard_nodes(skeleton.get(), leg_length, own), _PARTS)
     return _reduced(working_table(parts, "trie"))
 
 
