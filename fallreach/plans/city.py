@@ -12,8 +12,8 @@ from fallreach.operators.shapes import set_crs
 from fallreach.operators.spatial_join import flag_overlap
 from fallreach.plans import conflation, exposure, hexagons
 from fallreach.plans.roads import AS_WRITTEN
-from fallreach.plans.zones import TWO_FACTOR, select_zones, zone_report
-from fallreach.session import concurrently
+from fallreach.plans.zones import TWO_FACTOR, Indicators, select_zones
+from fallreach.session import Once, concurrently
 from fallreach.sources.catalog import Schema
 from fallreach.sources.layers import Layer
 from fallreach.sources.stages import Stages, Versioned, files_version
@@ -95,8 +95,10 @@ def _profiled_roads(roads: DataFrame, points: DataFrame) -> DataFrame:
     return exposure.floor_road_distance(exposure.road_profile(roads, points))
 
 
-def _zone_report(zones: DataFrame, *layers: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    return zone_report(set_crs(zones, LON_LAT), *layers, weights)
+def _zone_report(
+    indicators: Indicators, built: DataFrame, streets: DataFrame, points: DataFrame, weights: Mapping[str, float]
+) -> DataFrame:
+    return indicators.report(weights, lambda: built, lambda: streets, lambda: indicators.of_points(points))
 
 
 class CityRun:
@@ -126,7 +128,8 @@ class CityRun:
             require_columns(layer, name.removeprefix("all_"), columns)
         self.spark, self.city, self.settings = layers[0].sparkSession, city, settings
         self.stages, self._cuts = Stages(self.spark, folder), _cuts(*layers, city)
-        # The cuts depend on the city's outline alone, so that new population figures redo only the report.
+        self._indicators = Once(lambda: Indicators(set_crs(layers[0], LON_LAT)))
+        # The cuts depend on the city's outline alone, so that new population figures redo only the zones' stages.
         sources = dict(zip(_INPUT_COLUMNS, inputs), outline=select_zones(layers[0], city).select("geom"))
         versioned = concurrently(self.spark, *(partial(Versioned.of, source) for source in sources.values()))
         self._known: dict[str, Versioned] = dict(zip(sources, versioned))
@@ -176,28 +179,48 @@ class CityRun:
         )
         return self._stage("merged_buildings", _merged_buildings, "updated_buildings", "flagged_heights")
 
-    def run(self) -> DataFrame:
-        """Bring every stage up to date, side by side where they allow it, and return the stored zone report."""
-        if self._known["outline"].rows.isEmpty():
-            raise ValueError(f"no zone is named {self.city!r}")
-        stage, (k, excluded, match, weights, resolution) = self._stage, self.settings
-        self.conflate()
-        stage("road_points", exposure.road_points, "merged_buildings", "roads", k=k, excluded=excluded)
+    def _zone_stage(self, name: str, compute: Callable[..., DataFrame], *reads: str, **parameters: object) -> DataFrame:
+        """A stage that also reads the zones, through the `Indicators` that all such stages share."""
+
+        def with_indicators(_: DataFrame, *layers: DataFrame, **chosen: object) -> DataFrame:
+            return compute(self._indicators(), *layers, **chosen)
+
+        return self._stage(name, with_indicators, "zones", *reads, **parameters)
+
+    def _profile_roads(self) -> None:
+        self._stage("profiled_roads", _profiled_roads, "roads", "road_points")
+        self._zone_stage("zone_streets", Indicators.of_streets, "profiled_roads")
+
+    def _remove_shielded(self) -> None:
+        stage, match = self._stage, self.settings.match
         concurrently(
             self.spark,
             lambda: stage("connector_lines", _numbered_lines, "road_points"),
             lambda: stage("blocked_lines", _blocked_lines, "road_points", "merged_buildings"),
-            lambda: stage("profiled_roads", _profiled_roads, "roads", "road_points"),
         )
         concurrently(
             self.spark,
             lambda: stage("unobstructed_points", exposure.prune_points, "road_points", "blocked_lines", match=match),
             lambda: stage("unobstructed_lines", exposure.prune_lines, "connector_lines", "blocked_lines"),
         )
-        reported = "zones", "merged_buildings", "profiled_roads", "unobstructed_points"
+
+    def _analyse_streets(self) -> None:
+        k, excluded = self.settings.roads_per_building, self.settings.excluded
+        self._stage("road_points", exposure.road_points, "merged_buildings", "roads", k=k, excluded=excluded)
+        concurrently(self.spark, self._profile_roads, self._remove_shielded)
+
+    def run(self) -> DataFrame:
+        """Bring every stage up to date, side by side where they allow it, and return the stored zone report."""
+        if self._known["outline"].rows.isEmpty():
+            raise ValueError(f"no zone is named {self.city!r}")
+        self.conflate()
+        count_buildings = partial(self._zone_stage, "zone_buildings", Indicators.of_buildings, "merged_buildings")
+        concurrently(self.spark, self._analyse_streets, count_buildings)
+        weights, resolution = dict(self.settings.weights), self.settings.resolution
+        reported = "zone_buildings", "zone_streets", "unobstructed_points"
         report, _ = concurrently(
             self.spark,
-            lambda: stage("zone_report", _zone_report, *reported, weights=dict(weights)),
-            lambda: stage("hexagons", hexagons.hex_aggregate, "unobstructed_points", resolution=resolution),
+            lambda: self._zone_stage("zone_report", _zone_report, *reported, weights=weights),
+            lambda: self._stage("hexagons", hexagons.hex_aggregate, "unobstructed_points", resolution=resolution),
         )
         return report

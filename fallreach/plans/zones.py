@@ -118,7 +118,7 @@ def _stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-class _Indicators:
+class Indicators:
     """Works out the indicators that need a spatial join, side by side and on shared indexes.
 
     The layers are read more than once, so they should be scans or checkpoints.
@@ -164,7 +164,7 @@ def zone_report(
 
     `profile` holds the segments' averages over all road points, `points` only the unshielded ones.
     """
-    indicators = _Indicators(zones)
+    indicators = Indicators(zones)
     return indicators.report(
         weights,
         lambda: indicators.of_buildings(buildings),
@@ -175,7 +175,7 @@ def zone_report(
 
 def report_zones(zones: DataFrame, exposure: Exposure, weights: Mapping[str, float] = TWO_FACTOR) -> DataFrame:
     """The `zone_report` of an analysis, whose stages run while the buildings are being counted."""
-    indicators, averages = _Indicators(zones), ("avg_height", "avg_distance", "geom")
+    indicators, averages = Indicators(zones), ("avg_height", "avg_distance", "geom")
     return indicators.report(
         weights,
         lambda: checkpoint(indicators.of_buildings(exposure.buildings)),

@@ -10,7 +10,7 @@ from fallreach.functions.geometry import LON_LAT
 from fallreach.operators.shapes import reproject
 from fallreach.plans import exposure
 from fallreach.plans.roads import VEHICLE_ONLY, filter_roads
-from fallreach.plans.zones import report_zones
+from fallreach.plans.zones import report_zones, zone_report
 from fallreach.sources.layers import Layer
 from tests.support.city import reached_roads
 from tests.support.planar import Scan, Shape
@@ -97,6 +97,8 @@ def test_zone_indicators(spark, scene):
     columns = "fid", "building_area_area", "building_height_width", "num_of_points", "num_buildings"
     expected = [(1, 2130 / 384, 4.911765, 5, 3), (2, 10530 / 784, 2.245098, 4, 6), (3, None, None, 0, 0)]
     assert_same(report_zones(zones, scene).select(*columns).collect(), expected)
+    from_layers = zone_report(zones, scene.buildings, scene.profile, scene.unobstructed)
+    assert_same(from_layers.select(*columns).collect(), expected)
 
 
 def test_removing_shielded_points_twice_removes_nothing_more(spark, scene, tmp_path):
