@@ -269,5 +269,4 @@ class Exposure:
     @cached_property
     def unobstructed(self) -> DataFrame:
         """The unshielded road points, with their `ratio`."""
-        blocked = self.blocked
-        return checkpoint(exposure_ratio(prune_points(self.points, blocked, self._match)))
+        return checkpoint(exposure_ratio(prune_points(self.points, self.blocked, self._match)))
