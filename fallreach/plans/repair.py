@@ -1,17 +1,16 @@
 """Turn raw detected footprints into valid polygons that do not overlap one another."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
+from fallreach.functions.grid import z_order
 from fallreach.functions.overlay import SNAP, is_plainly_valid, rebuilt
 from fallreach.operators.ranking import latest
 from fallreach.operators.shapes import with_centroid, with_fields, with_value
 from fallreach.operators.spatial_join import overlapping_pairs
-from fallreach.session import checkpoint, checkpoint_counted, reset_estimates
+from fallreach.operators.suppression import suppressed
+from fallreach.session import checkpoint
 
 # Less area than this, in square map units, is not a building.
 LEAST_AREA = 1.0
@@ -40,19 +39,6 @@ def _without_piles(valid: DataFrame) -> DataFrame:
     return latest(described, ["likeness"], ["trust"]).select("id", "trust", "area", "geom")
 
 
-def _eliminated(conflicts: DataFrame) -> DataFrame:
-    """The `id` of each `loser` whose `winner` survives. Those that nothing beats any more are settled first."""
-    fallen = [conflicts.select("loser").limit(0)]
-    for step in count():
-        conflicts, left = checkpoint_counted(reset_estimates(conflicts, step))
-        if not left:
-            break
-        decided = conflicts.join(conflicts.selectExpr("loser AS winner").distinct(), "winner", "anti")
-        fallen.append(checkpoint(decided.select("loser").distinct()))
-        conflicts = conflicts.join(fallen[-1], "loser", "anti").join(fallen[-1].toDF("winner"), "winner", "anti")
-    return reduce(DataFrame.union, fallen).toDF("id")
-
-
 def _separated(valid: DataFrame) -> DataFrame:
     """Drop the less trusted of two views of a building; where others overlap, trim the smaller.
 
@@ -63,7 +49,8 @@ def _separated(valid: DataFrame) -> DataFrame:
     overlaps = overlapping_pairs(singles, others).where("(area, id) < (other_area AS area, other_id AS id)")
     overlaps = checkpoint(overlaps.drop("geom"))
     sides = ("if(trust < other_trust, id, other_id) AS loser", "if(trust < other_trust, other_id, id) AS winner")
-    doubles = _eliminated(overlaps.where(f"common_area > {SAME_BUILDING} * area").selectExpr(*sides))
+    place = z_order(*(f"other_geom.coords[0][0][0].{axis}" for axis in "xy")).alias("place")
+    doubles = suppressed(overlaps.where(f"common_area > {SAME_BUILDING} * area").select(*map(F.expr, sides), place))
     cutters = (
         overlaps.join(doubles.toDF("other_id"), "other_id", "anti")
         .groupBy("id")
