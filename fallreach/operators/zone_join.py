@@ -24,6 +24,8 @@ from fallreach.session import checkpoint, checkpoint_observed, observed
 # A tier is named by a bit shift, like a grid level: its cells and margin are 2**tier times the first's.
 _LAST_TIER = 45
 
+_KEYS = ["_tier", "_cell"]
+
 
 class _Patches(NamedTuple):
     rows: DataFrame
@@ -94,11 +96,11 @@ class ZoneIndex:
         spark, cuts = boxed.sparkSession, self._cuts(tiers)
         shifts = F.coalesce(*(F.when(F.col("_tier") == tier, F.lit(cut.shifts)) for tier, cut in zip(tiers, cuts)))
         keyed = boxed.withColumn("_shift", F.explode(shifts)).withColumn("_cell", self._cell("_shift"))
-        index, keys = reduce(DataFrame.union, (cut.rows for cut in cuts)), ["_tier", "_cell"]
+        index = reduce(DataFrame.union, (cut.rows for cut in cuts))
         if fits_broadcast(spark, sum(cut.size for cut in cuts)):
-            pairs = keyed.join(F.broadcast(index), keys)
+            pairs = keyed.join(F.broadcast(index), _KEYS)
         else:
-            pairs = join_crowded(keyed, index, keys)
+            pairs = join_crowded(keyed, index, _KEYS)
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -132,17 +134,28 @@ class ZoneIndex:
         """One row per feature and zone that meet, touching included."""
         return self.candidates(features, stored).where(relations.meets("geom", "zone_geom"))
 
+    def _around_by_broadcast(self, rows: DataFrame, index: DataFrame, shifts: list[int]) -> DataFrame:
+        """Add `_around`, the patches over each row's cell, by one lookup for each grid level."""
+        gathered, names = index.groupBy(_KEYS).agg(F.collect_list("zone_geom")), [f"_patches_{n}" for n in shifts]
+        for shift, name in zip(shifts, names):
+            level = F.broadcast(gathered.toDF(*_KEYS, name))
+            rows = rows.withColumn("_cell", self._cell(shift)).join(level, _KEYS, "left")
+        return rows.withColumn("_around", F.flatten(F.array_compact(F.array(*names))))
+
+    def _around_by_shuffle(self, rows: DataFrame, index: DataFrame, shifts: list[int]) -> DataFrame:
+        """The same for any number of patches. Only the occupied cells visit every level, so the rows move once."""
+        keyed = rows.withColumn("_cell", self._cell(shifts[0]))
+        occupied = keyed.select(*_KEYS, F.array(*map(self._cell, shifts)).alias("_above")).distinct()
+        visits = checkpoint(occupied.selectExpr("_tier", "_cell AS _finest", "explode(_above) AS _cell"))
+        gathered = join_crowded(visits, index, _KEYS).groupBy("_tier", "_finest").agg(F.collect_list("zone_geom"))
+        return join_salted(keyed, gathered.toDF(*_KEYS, "_around"), _KEYS)
+
     def keep_meeting(self, features: DataFrame, stored: bool = False) -> DataFrame:
         """The features that meet any zone, each once. A cell's patches are gathered, so no repeat arises."""
-        spark, keys, (rows, tiers) = features.sparkSession, ["_tier", "_cell"], self._tiered(features, stored)
+        rows, tiers = self._tiered(features, stored)
         cuts = self._cuts(tiers)
-        index = reduce(DataFrame.union, (cut.rows for cut in cuts)).groupBy(keys).agg(F.collect_list("zone_geom"))
-        found = {shift: f"_patches_{shift}" for cut in cuts for shift in cut.shifts}
-        for shift, name in found.items():
-            keyed, gathered = rows.withColumn("_cell", self._cell(shift)), index.toDF(*keys, name)
-            if fits_broadcast(spark, sum(cut.size for cut in cuts)):
-                rows = keyed.join(F.broadcast(gathered), keys, "left")
-            else:
-                rows = join_salted(checkpoint(keyed), gathered, keys, "left")
-        around = F.flatten(F.array_compact(F.array(*found.values())))
-        return rows.where(relations.meets_any("geom", around)).select(features.columns)
+        index = reduce(DataFrame.union, (cut.rows for cut in cuts)).select(*_KEYS, "zone_geom")
+        small = fits_broadcast(features.sparkSession, sum(cut.size for cut in cuts))
+        with_around = self._around_by_broadcast if small else self._around_by_shuffle
+        near = with_around(rows, index, sorted({shift for cut in cuts for shift in cut.shifts}))
+        return near.where(relations.meets_any("geom", "_around")).select(features.columns)
