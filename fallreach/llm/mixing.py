@@ -29,7 +29,8 @@ MOST_SOURCES = 100_000
 Weights = Mapping[str | None, float]
 
 _SLOT_ROW = pa.struct(
-    {"name": pa.string()} | dict.fromkeys(["number", "epoch", "release", "deadline", "slot"], pa.int64())
+    {"name": pa.string(), "weight": pa.float64()}
+    | dict.fromkeys(["number", "epoch", "release", "deadline", "slot"], pa.int64())
 )
 
 
@@ -114,7 +115,7 @@ class SourceBlocks:
             for source, turn, *times in schedule.play(slots * window // windows, slots * (window + 1) // windows):
                 epoch, block = divmod(turn, counts[source])
                 if epoch < epochs:
-                    yield names[source], block, epoch, *times
+                    yield names[source], schedule.weight(source, turn), block, epoch, *times
 
         def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for window in batch["id"].to_pylist() for row in filled(window))
@@ -129,7 +130,7 @@ class SourceBlocks:
         filled = self._slots(schedule, names, slots, epochs).hint("merge")
         placed = self._pieces().join(filled, F.expr("source <=> name AND block = number"), "left")
         piece = ["doc_id", "row_key", "source", "start", "length", "block", "offset"]
-        return placed.select(*piece, "epoch", "release", "deadline", "slot")
+        return placed.select(*piece, "epoch", "release", "deadline", "slot", "weight")
 
     def interleave(self, weights: Weights, slots: int | None = None, epochs: int = 1) -> DataFrame:
         """Give blocks their slots, so that each source's share of them follows `weights`.
@@ -139,9 +140,10 @@ class SourceBlocks:
         empty. Sources that have no documents are left out of the weights.
 
         Returns one row for each piece of a document in a block: `doc_id`, `row_key`, `source`; `start`
-        and `length` in the document; `block` and `offset` in it; `epoch`, `release`, `deadline` and
-        `slot`. The mix is the pieces by slot and offset. A piece that it does not reach, or whose
-        source has no weight, is listed once with the last four null. An empty table gives no rows.
+        and `length` in the document; `block` and `offset` in it; `epoch`, `release`, `deadline`, `slot`
+        and `weight`, the source's share of the slots at the block's release. The mix is the pieces by slot
+        and offset. A piece that it does not reach, or whose source has no weight, is listed once with
+        the last five null. An empty table gives no rows.
         """
         if epochs < 1:
             raise ValueError("epochs must be positive")
@@ -155,7 +157,8 @@ class SourceBlocks:
         """Like `interleave`, but every block of every source with a weight gets exactly one slot.
 
         When a source runs out, the others take over its share in proportion to their weights. So the
-        mix follows `weights` up to there, and ends with the sources that have most to spare.
+        mix follows `weights` up to there, and ends with the sources that have most to spare. The `weight`
+        of the pieces shows this: it rises whenever another source has run out.
         """
         shares = whole_shares({name: weight for name, weight in weights.items() if name in self.counts})
         supplies = [self.counts[name] for name in shares]

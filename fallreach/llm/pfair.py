@@ -45,6 +45,11 @@ class Schedule:
         spent, period = self._phases[bisect_left(self._ends, self._progress(source, turn + 1))]
         return spent - (-(turn + 1) * period // self._shares[source])
 
+    def weight(self, source: int, turn: int) -> float:
+        """The part of all slots that is the source's when this turn is released."""
+        _, period = self._phases[bisect_right(self._ends, self._progress(source, turn))]
+        return self._shares[source] / period
+
     def _has(self, source: int, turn: int) -> bool:
         return self._supplies is None or turn < self._supplies[source]
 

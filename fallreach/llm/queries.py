@@ -61,7 +61,10 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per piece of a document, with its slot in a mix that weighs sources by the root of their size."""
+    """One row per piece of a document, with its slot in a mix that weighs sources by the root of their size.
+
+    `weight` is the share that the piece's source has at that point, among the sources that are left.
+    """
     return mixing.tempered_mix(_table(spark, folder)).drop("row_key")
 
 

@@ -111,6 +111,19 @@ def test_blocks_get_the_slots_of_the_plain_schedule(any_scale):
     assert_rows(covered, ((doc_id, place) for doc_id, text, _ in rows for place in range(len(text or "-"))))
 
 
+def test_pieces_show_the_weight_that_is_in_force(any_scale):
+    rows = [(1, "x" * 20, "letters"), (2, "y" * 40, "books"), (3, "z" * 120, "web"), (4, "-", "unwanted")]
+    blocks = SourceBlocks(documents(any_scale, rows, SCHEMA), 10)
+    pieces = blocks.interleave_all({"letters": 1, "books": 1, "web": 2}).orderBy("block").collect()
+    weights = {source: [piece.weight for piece in own] for source, own in grouped(pieces, lambda p: p.source).items()}
+    assert weights == {
+        "letters": [1 / 4] * 2,
+        "books": [1 / 4] * 2 + [1 / 3] * 2,
+        "web": [1 / 2] * 4 + [2 / 3] * 4 + [1] * 4,
+        "unwanted": [None],
+    }
+
+
 def test_a_small_source_is_repeated_for_further_epochs(spark):
     rows = [(1, "x" * 30, "small"), (2, "y" * 900, "large")]
     mix = SourceBlocks(documents(spark, rows, SCHEMA), 10).interleave({"small": 1, "large": 2}, epochs=3)
