@@ -153,15 +153,19 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
 
 
 def _lead_and_lines(lead: pa.Array, line_lengths: pa.Array) -> pa.Array:
-    found = []
-    for lead_end, lengths in zip(lead.to_pylist(), line_lengths.to_pylist()):
-        sections, start = [("lead", 0, lead_end)] if lead_end else [], 0
-        for length in lengths:
-            if max(start, lead_end) < start + length:
-                sections.append(("paragraph", max(start, lead_end), start + length + 1))
-            start += length + 1
-        found.append(sections)
-    return pa.array(found, pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+    lead, lines, length = to_numpy(lead), to_numpy(line_lengths.value_lengths()), to_numpy(line_lengths.flatten())
+    document, first, so_far = owners(lines), offsets(lines)[:-1], offsets(length + 1)
+    end = so_far[1:] - so_far[first][document]
+    start = np.maximum(end - length - 1, lead[document])
+    # Each text's lead goes in front of its lines.
+    kept = np.insert(start < end - 1, first, lead > 0)
+    fields = {
+        "name": pa.array(["paragraph", "lead"]).take(np.insert(np.zeros_like(end), first, 1)[kept]),
+        "start": np.insert(start, first, 0)[kept],
+        "end": np.insert(end, first, lead)[kept],
+    }
+    sections = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets(kept)[offsets(lines + 1)].astype(np.int32), sections)
 
 
 def lead_and_paragraphs() -> Column:

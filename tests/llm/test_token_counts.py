@@ -1,6 +1,7 @@
 """Token attribution against the offsets that another tokenizer library gives for the same vocabulary."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -74,6 +75,20 @@ def test_lead_and_paragraphs(spark):
     assert [(row.name, text[row.start : row.end]) for row in found] == expected
 
 
+def sections_line_by_line(text):
+    sentence = re.match(r"[^\n]*?[.!?](?= |\n|\Z) *\n?", text)
+    lead = sentence.end() if sentence else 0
+    lines = re.compile(r"[^\n]+").finditer(text, lead)
+    return [("lead", 0, lead)] * bool(lead) + [("paragraph", line.start(), line.end() + 1) for line in lines]
+
+
+def test_sections_of_many_texts_in_one_batch(spark):
+    chance = random.Random(4)
+    texts = [None, "", "\n", *("".join(chance.choices("aé😀. \n", k=chance.randint(1, 14))) for _ in range(500))]
+    found = documents(spark, list(enumerate(texts))).coalesce(1).select("doc_id", lead_and_paragraphs())
+    assert dict(found.collect()) == {doc_id: sections_line_by_line(text or "") for doc_id, text in enumerate(texts)}
+
+
 def test_an_empty_table(spark):
     assert count(documents(spark, []), lead_and_paragraphs()).collect() == []
 
