@@ -5,6 +5,9 @@ described by its nearest pivots, and is posted to the inverted lists of the very
 Two vectors on a list are candidates if their heads share two pivots and their whole descriptions
 share enough. Candidates are verified by their exact cosine.
 
+A vector is on many lists, so these hold only its code: one byte for each component. The error of a code has
+a known bound, and the vector itself goes just to the lists where a candidate could still reach the threshold.
+
 A pair belongs to the list of the lowest-numbered pivot that the heads share, so it is counted once.
 Where very many vectors have the same nearest pivot, those within half the allowed angle of one of
 them form a crowd, whose pairs are certain to be linked and are only counted.
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fallreach.llm.arrays import Columns, binary_runs, flat_bytes, map_partitions, offsets, owners, ranges, to_numpy
 from fallreach.llm.sampling import bounded_sample
-from fallreach.llm.tiles import MEMBERS_PER_CHUNK, compare_in_tiles, core_links, linked_classes, with_core
+from fallreach.llm.tiles import MEMBERS_PER_CHUNK, Comparison, compare_in_tiles, core_links, linked_classes, with_core
 from fallreach.operators.blocks import schema_with
 from fallreach.operators.skew import join_lookup
 from fallreach.session import checkpoint, checkpoint_counted
@@ -43,6 +46,7 @@ _MOST_GROWTH = 4
 _TRIAL_RECALL = 0.97
 
 _VECTORS_PER_STEP = 512
+_NODE = ["node", "copies", "scope"]
 _LIST = ["scope", "pivot", "second"]
 
 
@@ -79,6 +83,13 @@ def _directions(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), sizes), sizes
 
 
+def _codes(vectors: pa.ListArray) -> pa.Array:
+    """Usable vectors as signed bytes, scaled so that the largest component is 127."""
+    values, sizes = _directions(vectors)
+    largest = np.repeat(np.maximum.reduceat(np.abs(values), offsets(sizes)[:-1]), sizes)
+    return binary_runs(np.rint(127 * values / largest).astype(np.int8), sizes)
+
+
 def _wrapped(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     """The directions as rows of one width. Components beyond it are added to the first ones."""
     values, sizes = _directions(vectors)
@@ -179,7 +190,8 @@ def _describe(arrays: Broadcast, search: PivotSearch, batches: Iterator[pa.Recor
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             rows = batch[start : start + _VECTORS_PER_STEP]
             nearest = pivots.nearest(_wrapped(rows["vector"], pivots.directions.shape[1]), search.described_by)
-            yield dict(zip(rows.schema.names, rows.columns)) | {
+            yield {name: rows[name] for name in _NODE} | {
+                "code": _codes(rows["vector"]),
                 "description": binary_runs(nearest.astype("<u2"), np.full(len(rows), search.described_by)),
                 "nearest": nearest[:, 0],
                 "head": pa.FixedSizeListArray.from_arrays(np.sort(nearest[:, : search.head]).ravel(), search.head),
@@ -187,15 +199,18 @@ def _describe(arrays: Broadcast, search: PivotSearch, batches: Iterator[pa.Recor
 
 
 def _described(nodes: DataFrame, pivots: _Pivots, search: PivotSearch) -> DataFrame:
-    """The vectors with their `description`, its first or `nearest` pivot, and its `head` in order of number."""
-    indexed = nodes.select("node", "copies", "scope", "vector")
+    """Each node's `code` and `description`, with its first or `nearest` pivot, and its `head` in order of number."""
     describe = partial(_describe, nodes.sparkSession.sparkContext.broadcast(tuple(pivots)), search)
-    schema = schema_with(indexed, "description binary, nearest int, head array<int>")
-    return checkpoint(map_partitions(indexed, describe, schema))
+    schema = schema_with(nodes.select(_NODE), "code binary, description binary, nearest int, head array<int>")
+    return checkpoint(map_partitions(nodes.select(*_NODE, "vector"), describe, schema))
+
+
+def _with_vectors(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_lookup(nodes.select("node", "vector"), rows, ["node"])
 
 
 def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> DataFrame:
-    """The vectors on each list of several, by `scope`, `pivot` and `second`. Its largest `crowd` is its core.
+    """One row for each node and list that it is on, by `scope`, `pivot` and `second`.
 
     Candidates share two pivots of their heads, so the highest-numbered needs no list. Where lists
     would outgrow a chunk on average, they are subdivided by the second, which changes no result.
@@ -205,7 +220,11 @@ def _postings(described: DataFrame, per_pivot: float, search: PivotSearch) -> Da
     else:
         keys = [(f"head[{first}]", "-1") for first in range(search.head - 1)]
     lists = ", ".join(f"struct({pivot} AS pivot, {second} AS second)" for pivot, second in keys)
-    posted = described.selectExpr("*", f"inline(array({lists}))").drop("nearest", "head")
+    return described.selectExpr("*", f"inline(array({lists}))").drop("nearest", "head")
+
+
+def _in_chunks(posted: DataFrame, search: PivotSearch) -> DataFrame:
+    """The postings of the lists that have several, ready for tiles. A list's largest `crowd` is its core."""
     parts, chunk = posted.groupBy(*_LIST, "crowd").count(), search.members_per_chunk
     sizes = parts.groupBy(_LIST).agg(
         F.expr("sum(count) AS size"), F.expr("max(struct(if(crowd IS NULL, 0, count) AS size, crowd)) AS main")
@@ -234,47 +253,76 @@ def _candidates(search: PivotSearch, left: np.ndarray, right: np.ndarray, pivot:
     return belongs & (shared(rank < search.described_by) >= search.least_shared)
 
 
-def _by_cosine(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
-    values, sizes = _directions(batch["vector"])
+def _as_matrices(values: np.ndarray, sizes: np.ndarray) -> Callable[[slice], np.ndarray]:
+    """For vectors laid end to end, a function that gives a run of equally long ones as rows."""
     bounds = offsets(sizes)
+    return lambda rows: values[bounds[rows.start] : bounds[rows.stop]].reshape(-1, sizes[rows.start])
 
-    def directions(rows: slice) -> np.ndarray:
-        return values[bounds[rows.start] : bounds[rows.stop]].reshape(-1, sizes[rows.start])
 
+def _by_cosine(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+    directions = _as_matrices(*_directions(batch["vector"]))
     return lambda left, right: directions(left) @ directions(right).T >= threshold
 
 
-def _verified_candidates(search: PivotSearch, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+def _by_codes(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+    """Passes every pair that `_by_cosine` does, and few more: rounding has moved no component by over a half."""
+    content, sizes = flat_bytes(batch["code"])
+    values = content.view(np.int8).astype(np.float64)
+    lengths = np.sqrt(np.add.reduceat(values**2, offsets(sizes)[:-1]))
+    turned = np.arcsin(np.minimum(np.sqrt(sizes) / 2 / lengths, 1))
+    directions = _as_matrices(values / np.repeat(lengths, sizes), sizes)
+
+    def possible(left: slice, right: slice) -> np.ndarray:
+        angle = math.acos(threshold) + turned[left].max() + turned[right].max()
+        return directions(left) @ directions(right).T >= math.cos(min(angle, math.pi))
+
+    return possible
+
+
+def _passing_candidates(
+    search: PivotSearch, test: Comparison, batch: pa.RecordBatch
+) -> Callable[[slice, slice], np.ndarray]:
     descriptions = flat_bytes(batch["description"])[0].view("<u2").reshape(len(batch), -1)
     pivot, second, crowd = (to_numpy(batch[name]) for name in ("pivot", "second", "crowd"))
-    verified = _by_cosine(search.threshold, batch)
+    passes = test(batch)
 
     def linked(left: slice, right: slice) -> np.ndarray:
         found = _candidates(search, descriptions[left], descriptions[right], pivot[left.start], second[left.start])
         found &= crowd[left, None] != crowd[right]
-        return found & verified(left, right) if found.any() else found
+        return found & passes(left, right) if found.any() else found
 
     return linked
 
 
-def _links_in_crowds(described: DataFrame, search: PivotSearch) -> DataFrame:
+def _links_in_crowds(described: DataFrame, nodes: DataFrame, search: PivotSearch) -> DataFrame:
     keys, chunks = ["scope", "nearest"], F.ceil(F.count("*") / search.members_per_chunk).alias("chunks")
     groups = described.groupBy(keys).agg(F.min("node").alias("leader"), chunks)
     crowded, count = checkpoint_counted(groups.where("chunks > 1"))
     if not count:
         return described.selectExpr("node", "node AS root", "0L AS links").limit(0)
     halfway = partial(_by_cosine, math.cos(math.acos(search.threshold) / 2))
-    members = join_lookup(described.select(*keys, "node", "copies", "vector"), crowded, keys)
-    return core_links(with_core(members, keys, halfway))
+    members = join_lookup(described.select(*keys, "node", "copies"), crowded, keys)
+    return core_links(with_core(_with_vectors(members, nodes), keys, halfway))
+
+
+def _promising(postings: DataFrame, search: PivotSearch) -> DataFrame:
+    """The postings with a candidate that the codes do not rule out. Equal hashes would only keep one too many."""
+    posting = F.xxhash64("node", "pivot", "second")
+    screen = partial(_passing_candidates, search, partial(_by_codes, search.threshold))
+    passed = compare_in_tiles(_in_chunks(postings, search).withColumn("node", posting), _LIST, screen)
+    named = postings.drop("code").withColumn("posting", posting)
+    return checkpoint(join_lookup(named, passed.selectExpr("node AS posting").distinct(), ["posting"]).drop("posting"))
 
 
 def _links(nodes: DataFrame, count: int, search: PivotSearch) -> DataFrame:
     pivots, search = _fit_pivots(nodes, search)
     described = _described(nodes, pivots, search)
-    certain = _links_in_crowds(described, search)
+    certain = _links_in_crowds(described, nodes, search)
     marked = described.join(certain.selectExpr("node", "root AS crowd").hint("merge"), "node", "left")
-    postings = _postings(marked, count / max(len(pivots.directions), 1), search)
-    return checkpoint(compare_in_tiles(postings, _LIST, partial(_verified_candidates, search)).union(certain))
+    postings = _promising(_postings(marked, count / max(len(pivots.directions), 1), search), search)
+    verify = partial(_passing_candidates, search, partial(_by_cosine, search.threshold))
+    verified = compare_in_tiles(_with_vectors(_in_chunks(postings, search), nodes), _LIST, verify)
+    return checkpoint(verified.union(certain))
 
 
 def _digested(embeddings: DataFrame, within: Column) -> DataFrame:
@@ -302,9 +350,10 @@ def near_duplicate_vectors(
     A vector links to nothing if it is null, empty or zero, has a null or non-finite component, or has a
     null in `within`. Vectors of different dimensions never link. Equal vectors always do, however many,
     and a repeated row counts as another vector. A null id is a component's id only if it has no other.
-    Other columns are ignored. An empty table gives no rows.
+    Other columns are ignored. An empty table gives no rows. The input is read more than once, so it should
+    be a stored table or a checkpoint.
     """
-    rows = checkpoint(_digested(embeddings, F.lit(0) if within is None else F.col(within)))
+    rows = _digested(embeddings, F.lit(0) if within is None else F.col(within))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "scope").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("keeper"), F.first("vector").alias("vector")
     )

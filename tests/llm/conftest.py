@@ -11,7 +11,7 @@ def tile_places(monkeypatch):
     places, compare = [], tiles._in_tiles
 
     def counted(members, *rest):
-        places.append(members.groupBy().sum("partners").first()[0])
+        places.append(members.groupBy().sum("partners").first()[0] or 0)
         return compare(members, *rest)
 
     monkeypatch.setattr(tiles, "_in_tiles", counted)

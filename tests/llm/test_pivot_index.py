@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fallreach.llm import queries
-from fallreach.llm.pivot_index import PivotSearch, _Pivots, near_duplicate_vectors, nearest_pivots
+from fallreach.llm.pivot_index import PivotSearch, _by_codes, _codes, _Pivots, near_duplicate_vectors, nearest_pivots
 from tests.llm.corpus import assert_rows, documents, table
 from tests.support.rows import components
 
@@ -80,7 +80,9 @@ def test_vectors_in_a_narrow_cone_cost_in_proportion_and_are_found(spark, tile_p
         linked = near_duplicate_vectors(spark.createDataFrame(rows)).where("n_links > 0").collect()
         assert all((row.n_links, row.component_id) == (1, row.vec_id % count) for row in linked)
         assert len(linked) > 0.9 * count / 2
-    assert tile_places[1] < 2.5 * tile_places[0]
+    codes, whole_vectors = tile_places[::2], tile_places[1::2]
+    assert codes[1] < 2.5 * codes[0] and whole_vectors[1] < 2.5 * whole_vectors[0]
+    assert whole_vectors[1] < len(vectors)
 
 
 @pytest.mark.parametrize("dimension", [64, 768])
@@ -98,7 +100,21 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_places
     vectors = np.vstack([turned(chance, centre[[0] * 4000], 0.9999), unit(chance.normal(size=(100, 64)))])
     found = near_duplicate_vectors(table(spark, as_rows(vectors, np.zeros(4100, int)), SCHEMA))
     assert dict(found.groupBy("n_links").count().collect()) == {3999: 4000, 0: 100}
-    assert tile_places[-1] < 6 * len(vectors)
+    assert sum(tile_places) < 6 * len(vectors)
+
+
+@pytest.mark.parametrize("dimension", [2, 3, 64, 768])
+@pytest.mark.parametrize("power", [1, 9], ids=["even", "spiky"])
+def test_codes_never_rule_out_a_pair_at_the_threshold(dimension, power):
+    first, aside = np.random.default_rng(dimension).normal(size=(2, 300, dimension)) ** power
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= first * (aside * first).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([first, 1e30 * (0.98 * first + math.sqrt(1 - 0.98**2) * aside), first + aside])
+    possible = _by_codes(0.98, pa.record_batch({"code": _codes(pa.array(list(vectors)))}))
+    for row in range(300):
+        assert possible(slice(row, row + 1), slice(300 + row, 301 + row)).all()
+        assert not possible(slice(row, row + 1), slice(600 + row, 601 + row)).any()
 
 
 def test_odd_vectors(spark):
