@@ -5,9 +5,11 @@ scores about as high is probably a positive with the wrong label. So each positi
 
 The candidates are dealt into shards of bounded size, and each shard becomes a stored `CoverTree`. Blocks
 of anchors visit all trees twice, for positives and then for negatives, and only each visit's few best
-rows are shuffled. Vectors are rounded to integers, so scores and ties are the same on every machine.
+rows are shuffled. Among many trees a few are scouted first: what they hold narrows the windows for the rest.
+Vectors are rounded to integers, so scores and ties are the same on every machine.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +29,9 @@ COMPONENTS_PER_SHARD = 1 << 22
 # Scores lie strictly between this number and its negative.
 _SCORE_LIMIT = 1 << 62
 
+# Among fewer trees than this, scouting costs more than it saves. It changes no result.
+FEWEST_TREES_TO_SCOUT = 16
+
 _FEWEST_PER_SHARD = 1024
 _TREE = "shard long, " + ", ".join(
     f"{name} array<{'double' if name == 'radius' else 'long'}>" for name in CoverTree._fields
@@ -96,6 +101,17 @@ def _visit(width: int, count: int, same_label: bool, stored: pa.Table, anchors:
     return pa.table([ids[hits.probe], window[hits.probe], hits.ids, hits.scores], _FOUND)
 
 
+def _leading(found: DataFrame, count: int) -> DataFrame:
+    return top_k(found, ["anchor_id", "window"], [F.desc("score"), "found_id"], count)
+
+
+def _narrowed(anchors: DataFrame, last: DataFrame) -> DataFrame:
+    """Raise each window that is full already to the score of its `last` row, which a tie can still displace."""
+    floors = last.groupBy("anchor_id").agg(F.expr("map_from_entries(collect_list(struct(window, score))) AS floors"))
+    raised = F.expr("transform(windows, w -> struct(w.window, greatest(w.low, floors[w.window]) AS low, w.high))")
+    return anchors.join(floors.hint("merge"), "anchor_id", "left").withColumn("windows", raised).drop("floors")
+
+
 class _Forest:
     """Cover trees over all candidates. Shards follow the ids, so a common label or vector crowds none of them."""
 
@@ -115,18 +131,31 @@ class _Forest:
         """These groups are few bytes but much work, so their partitions are kept from being merged."""
         return rows.repartition(self._tasks, *keys).groupBy(*keys)
 
-    def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """The first `count` rows, as `found_id`, `score` and `rank`, in each of the anchors' `windows`."""
-        trees = self._trees.selectExpr("*", f"explode(sequence(0L, {self._blocks - 1})) AS block")
+    def _found(self, shards: range, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+        """The first `count` rows of each of some shards in each of the anchors' `windows`."""
+        chosen = self._trees.where(F.col("shard").between(shards[0], shards[-1]))
+        trees = chosen.selectExpr("*", f"explode(sequence(0L, {self._blocks - 1})) AS block")
         visitors = anchors.selectExpr(
             "*",
             f"pmod(xxhash64(anchor_id), {self._blocks}) AS block",
-            f"explode(sequence(0L, {self._shards - 1})) AS shard",
+            f"explode(sequence({shards[0]}L, {shards[-1]})) AS shard",
         )
         visits = self._grouped(trees, "shard", "block").cogroup(self._grouped(visitors, "shard", "block"))
         visit = partial(_visit, self._width, count, same_label)
-        found = visits.applyInArrow(lambda tree, block: visit(tree, block), ",".join(f"{name} long" for name in _FOUND))
-        return top_k(found, ["anchor_id", "window"], [F.desc("score"), "found_id"], count)
+        return visits.applyInArrow(lambda tree, block: visit(tree, block), ",".join(f"{name} long" for name in _FOUND))
+
+    def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+        """The first `count` rows, as `found_id`, `score` and `rank`, in each of the anchors' `windows`.
+
+        Shards are alike, so once the square root of their number have been scouted, all the others together
+        have only about as many rows to add as those had.
+        """
+        shards, scouted = range(self._shards), math.isqrt(self._shards)
+        if len(shards) < FEWEST_TREES_TO_SCOUT:
+            return _leading(self._found(shards, anchors, count, same_label), count)
+        first = checkpoint(_leading(self._found(shards[:scouted], anchors, count, same_label), count))
+        narrowed = _narrowed(anchors, first.where(F.col("rank") == count))
+        return _leading(self._found(shards[scouted:], narrowed, count, same_label).union(first.select(*_FOUND)), count)
 
 
 def _windows(positives: DataFrame, mining: Mining) -> DataFrame:

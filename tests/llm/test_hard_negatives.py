@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fallreach.llm import hard_negatives
 from fallreach.llm.cover_tree import BASE, CoverTree, Probes, on_sphere
 from fallreach.llm.hard_negatives import Mining, mine_hard_negatives
 from tests.llm.corpus import assert_rows, documents
@@ -87,18 +88,34 @@ def test_nodes_above_and_below_the_window_are_skipped():
         assert len(hits.ids) == 2000 and hits.verified < 0.3 * 200 * len(vectors)
 
 
-def test_triples_from_many_shards_with_a_crowd_of_one_vector_and_label(spark):
+@pytest.mark.parametrize("vectors_per_shard", [150, 54], ids=["all trees at once", "scouted"])
+def test_triples_from_many_shards_with_a_crowd_of_one_vector_and_label(spark, vectors_per_shard):
     chance = np.random.default_rng(7)
     vectors, labels = clustered(7, 900, 10, 40) / 200, chance.integers(5, size=900)
     vectors[::3], labels[::3] = vectors[0], labels[0]
     rows = list(zip(range(-100, 800), vectors.tolist(), labels.tolist()))
-    mining = Mining(vectors_per_shard=150, leaf_size=6)
+    mining = Mining(vectors_per_shard=vectors_per_shard, leaf_size=6)
     triples = mine_hard_negatives(documents(spark, rows, SCHEMA), F.col("vec_id") % 10 == 0, mining)
     expected = list(expected_triples(rows, 10))
     assert_rows(triples.collect(), expected)
     assert len(expected) > 3000 and not {"Cartesian", "Broadcast"} & set(plan_of(triples).split())
 
 
+def test_scouting_leaves_the_other_trees_little_to_report(spark, monkeypatch):
+    chance, reported, leading = np.random.default_rng(8), [], hard_negatives._leading
+    rows = list(zip(range(6400), chance.normal(size=(6400, 8)).tolist(), chance.integers(3, size=6400).tolist()))
+
+    def counting(found, count):
+        reported.append(found.count())
+        return leading(found, count)
+
+    monkeypatch.setattr(hard_negatives, "_leading", counting)
+    mining, trees, anchors = Mining(least_percent=0, vectors_per_shard=100), 64, 16
+    triples = mine_hard_negatives(documents(spark, rows, SCHEMA), F.col("vec_id") % 400 == 0, mining)
+    assert_rows(triples.collect(), expected_triples(rows, 400, mining))
+    assert sum(reported) < 0.3 * trees * anchors * mining.positives * (1 + mining.negatives)
+
+
 def test_odd_rows(spark):
     usable = [
         *((0, [1.0, 0.0], 1), (1, [1.0, 0.5], 1), (2, [-1.0, 0.0], 1), (3, [0.0, 0.0], 1), (4, [], 2)),
