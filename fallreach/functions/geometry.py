@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 POINT, LINE, POLYGON = 1, 2, 3
 LON_LAT, WEB_MERCATOR = 4326, 3857
+WORLDWIDE = (LON_LAT, WEB_MERCATOR)
 EARTH_RADIUS = 6378137.0
 
 COORDS = "array<array<array<struct<x:double,y:double>>>>"

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.operators.shapes import declared_crs, reproject, with_declared_crs, with_value
+from fallreach.functions import utm
+from fallreach.operators.shapes import declared_crs, reproject
 
 # The systems that can be converted into one another.
-CONVERTIBLE = (G.LON_LAT, G.WEB_MERCATOR)
+CONVERTIBLE = utm.ZONES.union(G.WORLDWIDE)
 
 
 class CoordinateSystemError(ValueError):
@@ -53,5 +54,4 @@ def converted_where_possible(layer: DataFrame, srid: int) -> DataFrame:
     """Convert each shape to `srid` by its own label. One that cannot be converted stays, and keeps its label."""
     if declared_crs(layer) == srid or srid not in CONVERTIBLE:
         return layer
-    shape = F.when(F.col("geom.srid").isin(*CONVERTIBLE), G.projected("geom", srid)).otherwise(F.col("geom"))
-    return with_declared_crs(with_value(layer, "geom", shape), srid)
+    return reproject(layer, srid, strict=False)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.functions import relations
+from fallreach.functions import relations, utm
 from fallreach.functions.outlines import centre_of_mass
 from fallreach.operators.ranking import top_k
 from fallreach.operators.skew import join_lookup
@@ -50,9 +50,23 @@ def set_crs(layer: DataFrame, srid: int) -> DataFrame:
     return with_declared_crs(layer.withColumn("geom", F.col("geom").withField("srid", F.lit(srid))), srid)
 
 
-def reproject(layer: DataFrame, srid: int) -> DataFrame:
-    """Convert a layer between EPSG:4326 and EPSG:3857."""
-    return with_declared_crs(with_value(layer, "geom", G.projected("geom", srid)), srid)
+def _replacing(layer: DataFrame, chosen: Column, shape: Column) -> DataFrame:
+    return with_value(layer, "geom", F.when(chosen, shape).otherwise(F.col("geom")))
+
+
+def reproject(layer: DataFrame, srid: int, strict: bool = True) -> DataFrame:
+    """Convert each shape by its own label, among EPSG:4326, EPSG:3857 and the UTM zones on WGS 84.
+
+    A shape in any other system fails the job if `strict`. Otherwise it stays, and keeps its label.
+    """
+    label, into_zone = F.col("geom.srid"), srid in utm.ZONES
+    if declared_crs(layer) not in (*G.WORLDWIDE, srid):
+        layer = _replacing(layer, utm.is_zone(label) & (label != srid), utm.to_lonlat("geom"))
+    pending = ~label.eqNullSafe(srid) if strict else label.isin(*G.WORLDWIDE)
+    layer = _replacing(layer, pending, G.projected("geom", G.LON_LAT if into_zone else srid))
+    if into_zone:
+        layer = _replacing(layer, label == G.LON_LAT, utm.from_lonlat("geom", srid))
+    return with_declared_crs(layer, srid)
 
 
 def with_area(layer: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins of two large layers on meeting or on distance, and the updates built on them.
 
 The layers may be in different coordinate systems. A test is made in one system, `srid`, with grid cells
-that suit its units. Shapes in EPSG:4326 or EPSG:3857 are converted to it. A shape that cannot be, or has
-no label, raises `CoordinateSystemError`, so that it is never mistaken for one that meets nothing.
+that suit its units. Shapes in EPSG:4326, EPSG:3857 or a UTM zone are converted to it. A shape that cannot be,
+or has no label, raises `CoordinateSystemError`, so that it is never mistaken for one that meets nothing.
 """
 
 from collections.abc import Callable, Sequence

@@ -44,7 +44,7 @@ class ZoneIndex:
     def __init__(self, zones: DataFrame, srid: int = G.WEB_MERCATOR):
         self._zones, self._srid = reproject(zones, srid), srid
         self._columns = [name for name in zones.columns if name != "geom"]
-        self._cell_size = 2 * grid.CELL_SIZE[srid]
+        self._cell_size = 2 * grid.cell_size_for(srid)
         self._margin = 0.75 * self._cell_size
         self._tiers, self._cutting = {}, threading.Lock()
 

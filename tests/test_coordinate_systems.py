@@ -1,5 +1,6 @@
 """Joins of layers that are stored in different coordinate systems."""
 
+import math
 from itertools import permutations
 
 import pytest
@@ -14,24 +15,34 @@ from fallreach.plans.exposure import roads_within_reach
 from fallreach.plans.overlaps import layer_overlap
 from fallreach.queries.layers import cross_system_overlaps
 from fallreach.sources.tables import Tables
+from tests.support.ellipsoid import chord, to_zone, zone_at
 from tests.support.planar import Scan, Shape, to_lonlat
-from tests.support.rows import assert_same, box, frame
+from tests.support.rows import assert_same, box, frame, polygon
 from tests.support.town import EMPTY, on_map
 
-UTM_35_NORTH = 32635
+# The town's UTM zone and the next one, and a system on another datum, which cannot be converted.
+OWN_ZONE = zone_at(*to_lonlat(*on_map(0, 0)))
+NEXT_ZONE = OWN_ZONE + 1
+BRITISH_GRID = 27700
 
 HOUSES = [(1, box(0, 0, 10, 10)), (2, box(20, 0, 30, 10)), (3, box(500, 500, 510, 510))]
 SHEDS = [(7, box(5, 5, 22, 8)), (8, box(34, 0, 40, 10))]
 
 
 def layer(spark, key, rows, srid):
-    """Shapes near the town in EPSG:4326, or in map units under any other label. The schema declares nothing."""
-    move = (lambda x, y: to_lonlat(*on_map(x, y))) if srid == LON_LAT else on_map
+    """Shapes near the town in degrees or UTM, or in map units under any other label. The schema declares nothing."""
+
+    def move(x, y):
+        degrees = to_lonlat(*on_map(x, y))
+        if srid in (OWN_ZONE, NEXT_ZONE):
+            return to_zone(srid, *degrees)
+        return degrees if srid == LON_LAT else on_map(x, y)
+
     shapes = [(number, shape.mapped(move).stored(srid)) for number, shape in rows]
     return frame(spark, f"{key} int, geom shape", [*shapes, (98, None), (99, EMPTY | {"srid": 0})])
 
 
-@pytest.mark.parametrize("systems", [(LON_LAT, WEB_MERCATOR), (WEB_MERCATOR, LON_LAT), (UTM_35_NORTH, UTM_35_NORTH)])
+@pytest.mark.parametrize("systems", [(LON_LAT, WEB_MERCATOR), (WEB_MERCATOR, LON_LAT), (BRITISH_GRID, BRITISH_GRID)])
 def test_layers_are_joined_in_the_system_of_the_left_one(spark, systems):
     houses, sheds = layer(spark, "id", HOUSES, systems[0]), layer(spark, "shed", SHEDS, systems[1])
     pairs = spatial_join(houses, sheds).select("id", "shed", "other_geom.srid")
@@ -41,6 +52,23 @@ def test_layers_are_joined_in_the_system_of_the_left_one(spark, systems):
     assert_same(near.collect(), [(1, 7, 0), (2, 7, 0), (2, 8, 4)])
 
 
+@pytest.mark.parametrize("systems", [(OWN_ZONE, WEB_MERCATOR), (LON_LAT, OWN_ZONE), (NEXT_ZONE, OWN_ZONE)])
+def test_layers_in_utm_zones_are_joined_with_any_other(spark, systems):
+    houses, sheds = layer(spark, "id", HOUSES, systems[0]), layer(spark, "shed", SHEDS, systems[1])
+    pairs = spatial_join(houses, sheds).select("id", "shed", "other_geom.srid")
+    assert_same(pairs.collect(), [(1, 7, systems[0]), (2, 7, systems[0])])
+    metres = chord(to_lonlat(*on_map(30, 10)), to_lonlat(*on_map(34, 10)))
+    near = distance_join(houses, sheds, metres + 0.1, srid=OWN_ZONE).select("id", "shed", "distance")
+    assert_same(near.collect(), [(1, 7, 0), (2, 7, 0), (2, 8, metres)], 1e-3 * metres)
+
+
+def test_a_vast_outline_is_cut_into_patches_in_a_utm_zone_too(spark):
+    corners = [(9000 * math.cos(n / 80) - 8800, 9000 * math.sin(n / 80)) for n in range(500)]
+    province = layer(spark, "fid", [(1, polygon(*corners))], LON_LAT)
+    assert as_other(province, OWN_ZONE).vast_and_rest()[0] is not None
+    assert_same(layer_overlap(layer(spark, "id", HOUSES, OWN_ZONE), province).collect(), [(OWN_ZONE, 2, 2, 3)])
+
+
 def test_each_shape_is_converted_by_its_own_label(spark):
     houses = layer(spark, "id", HOUSES, WEB_MERCATOR)
     mixed = layer(spark, "shed", SHEDS, LON_LAT).union(layer(spark, "shed", HOUSES[2:], WEB_MERCATOR))
@@ -50,7 +78,7 @@ def test_each_shape_is_converted_by_its_own_label(spark):
         spatial_join(mixed, houses)
 
 
-@pytest.mark.parametrize(("srid", "reason"), [(0, "unknown"), (None, "unknown"), (UTM_35_NORTH, "cannot be compared")])
+@pytest.mark.parametrize(("srid", "reason"), [(0, "unknown"), (None, "unknown"), (BRITISH_GRID, "cannot be compared")])
 def test_a_system_that_cannot_be_converted_is_refused(spark, srid, reason):
     known, other = (layer(spark, "id", HOUSES, own).withColumn("height", F.lit(1)) for own in (WEB_MERCATOR, srid))
     for join in (spatial_join, flag_overlap, distance_join, transfer_attribute, layer_overlap):
@@ -84,10 +112,11 @@ def test_buildings_are_flagged_against_footprints_and_zones_in_degrees(spark, ci
     assert_same(built_up.collect(), [(zone.fid, bool(city.built.meeting(zone.shape))) for zone in city.zones])
 
 
-def test_a_city_is_cut_and_analysed_from_layers_in_degrees(spark):
+@pytest.mark.parametrize("srid", [LON_LAT, OWN_ZONE])
+def test_a_city_is_cut_and_analysed_from_layers_in_degrees_or_utm(spark, srid):
     zones = layer(spark, "fid", [(1, box(-50, -50, 25, 50))], WEB_MERCATOR).withColumn("name", F.lit("Centre"))
-    houses = layer(spark, "id", HOUSES, LON_LAT).withColumn("height", F.lit(6.0))
-    streets = layer(spark, "id", [(5, Shape.line((-9, -4), (15, -4)))], LON_LAT)
+    houses = layer(spark, "id", HOUSES, srid).withColumn("height", F.lit(6.0))
+    streets = layer(spark, "id", [(5, Shape.line((-9, -4), (15, -4)))], srid)
     inside = extract_region(houses, zones, "Centre")
     assert_same(inside.collect(), houses.where("id <= 2").collect())
     reached = roads_within_reach(inside, streets).select("building_id", "road_id", "distance_to_road")
