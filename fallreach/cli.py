@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fallreach import queries
 from fallreach.functions.geometry import WEB_MERCATOR
+from fallreach.operators.ground import in_local_zones
+from fallreach.operators.shapes import reproject
 from fallreach.plans.city import CityRun, Settings
 from fallreach.plans.hexagons import RESOLUTION
 from fallreach.plans.publishing import Results, publish_results
@@ -20,6 +22,7 @@ from fallreach.session import build_session
 from fallreach.sources import footprints, places
 from fallreach.sources.database import Database, import_layer
 from fallreach.sources.layers import WRITE_MODES, Layer, read_layer, write_layer
+from fallreach.sources.publication import synchronize_layer_jdbc
 from fallreach.sources.stages import Stages
 from fallreach.sources.tables import Tables
 
@@ -67,6 +70,18 @@ def _import_table(options: argparse.Namespace) -> None:
     print(f"{rows.count():,} rows imported")
 
 
+def _convert_layer(options: argparse.Namespace) -> None:
+    layer = read_layer(build_session(), options.layer, srid=options.srid)
+    converted = reproject(layer, options.to) if options.to else in_local_zones(layer)
+    print(f"{write_layer(converted, options.output):,} rows converted")
+
+
+def _sync_table(options: argparse.Namespace) -> None:
+    target = Database(build_session(), options.url, postgis=options.postgis, schema=options.schema)
+    difference = synchronize_layer_jdbc(read_layer(target.spark, options.layer), target, options.table)
+    print(", ".join(f"{count:,} {change}" for change, count in difference.counts.items()))
+
+
 def _publish_city(options: argparse.Namespace) -> None:
     target = Database(build_session(), options.url, postgis=options.postgis)
     results = Results.stored(Stages(target.spark, options.folder))
@@ -131,11 +146,21 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--srid", type=int, help="the coordinate system of shapes that name none")
     table.add_argument("--output", required=True, help="the layer to create or replace")
 
-    for with_database in (publish, table):
+    sync = command("sync-table", _sync_table, "make a database table equal to a layer, sending only what differs")
+    sync.add_argument("layer", help="a stored layer with the unique key id")
+    sync.add_argument("table")
+
+    for with_database in (publish, table, sync):
         with_database.add_argument("--url", required=True, help="the JDBC url of the database")
         with_database.add_argument("--schema", help="by default that of the connection")
         with_database.add_argument("--postgis", action="store_true", help="the database has PostGIS")
 
+    convert = command("convert", _convert_layer, "store a layer in another coordinate system")
+    convert.add_argument("layer")
+    convert.add_argument("--srid", type=int, help="the layer's own system, if its labels are missing or wrong")
+    convert.add_argument("--to", type=int, help="an EPSG code; by default each shape goes to its own UTM zone")
+    convert.add_argument("--output", required=True, help="the layer to create")
+
     place = command("load-places", _load_places, "append place files to a point layer")
     place.add_argument("files", help="a pattern of Parquet files")
     place.add_argument("--box", nargs=4, type=float, default=places.STUDY_BOX, metavar=("W", "S", "E", "N"))

@@ -1,5 +1,6 @@
 """Building neighbourhood and edit jobs against plain loops."""
 
+import math
 from datetime import UTC
 
 from fallreach.plans.buildings import fill_heights
@@ -77,6 +78,17 @@ def test_apply_building_edits(run, city):
     assert_same(run(jobs.apply_building_edits), expected)
 
 
+def test_sync_buildings_database(run, city):
+    def state(row):
+        height = row.height if row.height is not None and math.isfinite(row.height) else None
+        return row.building_type, height, len(row.shape.points) if row.shape else 0, row.geom and row.geom["coords"]
+
+    old, new = ({row.id: state(row) for row in version.buildings} for version in (city, city.edited))
+    changes = {key: "added" if key not in old else "kept" if old[key] == new[key] else "changed" for key in new}
+    removed = [(key, "removed", None, None, 0) for key in old.keys() - new.keys()]
+    assert_same(run(jobs.sync_buildings_database), [(key, changes[key], *new[key][:3]) for key in new] + removed)
+
+
 def test_building_history(run, city):
     events = {building.id: {None: (None, "create", building.height)} for building in city.buildings}
     for edit in city.ordered_edits:

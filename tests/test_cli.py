@@ -1,8 +1,9 @@
 """The command line."""
 
 from fallreach.cli import main
+from fallreach.operators.shapes import with_start_xy
 from fallreach.sources.layers import read_layer
-from tests.support.rows import ring
+from tests.support.rows import assert_same, ring
 from tests.support.town import feature
 
 
@@ -37,3 +38,11 @@ def test_dump_places(spark, city, tmp_path, capsys):
     main(["dump-places", str(city.folder / "places.parquet"), "--table", "venues", "--output", str(tmp_path)])
     assert capsys.readouterr().out == f"{len(city.clean_records):,} places written\n"
     assert '"venues"' in (tmp_path / "definition.sql").read_text()
+
+
+def test_convert_a_layer_to_utm_and_back(spark, city, tmp_path, capsys):
+    main(["convert", str(city.folder / "road_segments.parquet"), "--srid=3857", f"--output={tmp_path}/utm"])
+    main(["convert", f"{tmp_path}/utm", "--to=3857", f"--output={tmp_path}/map"])
+    assert capsys.readouterr().out == f"{len(city.roads):,} rows converted\n" * 2
+    starts = with_start_xy(read_layer(spark, f"{tmp_path}/map")).select("id", "x", "y").dropna()
+    assert_same(starts.collect(), [(road.id, *road.shape.points[0]) for road in city.roads if road.shape])
