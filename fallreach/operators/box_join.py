@@ -151,16 +151,20 @@ def box_join(left: Boxed, right: Boxed) -> DataFrame:
     return cells.pairs(cells.left, cells.right)
 
 
-def keys_with_match(left: Boxed, right: Boxed, key: str, test: Column) -> DataFrame:
-    """Each `key` of `left`, once, for which any pair of the `box_join` passes `test`.
+def keys_with_match(left: Boxed, right: Boxed, key: str, test: Column, enough: int = 1, weight: str = "1") -> DataFrame:
+    """Each `key` of `left`, once, for which `enough` pairs of the `box_join` pass `test`, each counted `weight` times.
 
-    Where `right` is crowded its rows take turns, and a key that has found a match sits out the later ones.
+    Where `right` is crowded its rows take turns, and a key that has found enough sits out the later ones.
     So two piles of n shapes that all meet make about n pairs, and no pair is ever tested twice.
     """
     cells = _Grid(left, right)
 
-    def matched(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        return cells.pairs(asking, offered).where(test).select(key).distinct()
+    def tally(asking: DataFrame, offered: DataFrame, *carried: DataFrame) -> DataFrame:
+        hits = cells.pairs(asking, offered).where(test).select(key, F.expr(f"bigint({weight}) AS _hits"))
+        return reduce(DataFrame.union, carried, hits).groupBy(key).agg(F.expr("sum(_hits) AS _hits"))
+
+    def matched(hits: DataFrame) -> DataFrame:
+        return hits.where(f"_hits >= {enough}").select(key)
 
     def turn_of(rank: str) -> str:
         return f"1 + floor(log({_TURN_GROWTH}, {rank}))"
@@ -169,14 +173,15 @@ def keys_with_match(left: Boxed, right: Boxed, key: str, test: Column) -> DataFr
     sizes = drawn.groupBy("_cell").agg(F.count("*").alias("_crowd"), F.min("_lot").alias("_first"))
     crowds, crowded = checkpoint_counted(sizes.where(F.col("_crowd") > CANDIDATES_AT_ONCE))
     if not crowded:
-        return matched(cells.left, cells.right)
+        return matched(tally(cells.left, cells.right))
     own_turn = F.expr(f"if(_crowd IS NULL OR _lot = _first, 0, {turn_of('1 + pmod(_lot, _crowd)')}) AS _turn")
     queued = join_lookup(drawn, crowds, ["_cell"], "left").select(*cells.right.columns, own_turn)
     held_back = Once(lambda: checkpoint(queued.where("_turn > 0")))
-    found = [checkpoint(matched(cells.left, queued.where("_turn = 0")))]
+    tallies = [checkpoint(tally(cells.left, queued.where("_turn = 0")))]
     waiting = join_lookup(cells.left, crowds.selectExpr("_cell", f"{turn_of('_crowd')} AS _last_turn"), ["_cell"])
     for turn in count(1):
-        waiting, remaining = checkpoint_counted(waiting.where(f"_last_turn >= {turn}").join(found[-1], key, "anti"))
+        done, short = matched(tallies[-1]), tallies[-1].where(f"_hits < {enough}")
+        waiting, remaining = checkpoint_counted(waiting.where(f"_last_turn >= {turn}").join(done, key, "anti"))
         if not remaining:
-            return reduce(DataFrame.union, found)
-        found.append(checkpoint(matched(waiting, held_back().where(f"_turn = {turn}"))))
+            return reduce(DataFrame.union, map(matched, tallies))
+        tallies.append(checkpoint(tally(waiting, held_back().where(f"_turn = {turn}"), short)))

@@ -134,6 +134,12 @@ def meeting_keys(layer: DataFrame, right: JoinSide, key: str) -> DataFrame:
     return reduce(DataFrame.union, (part.select(key) for part in more), met).distinct() if more else met
 
 
+def keys_meeting_several(layer: DataFrame, right: JoinSide, key: str, enough: int) -> DataFrame:
+    """Each unique `key` of a stored layer whose shape meets at least `enough` prepared `obstacles`, copies included."""
+    left = _facing(layer.select(key, "geom"), right, stored=True)
+    return keys_with_match(left, right, key, relations.meets("geom", right.shape), enough, "copies")
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,

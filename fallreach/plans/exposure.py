@@ -19,7 +19,14 @@ from fallreach.operators.coordinate_systems import in_system
 from fallreach.operators.ranking import top_k
 from fallreach.operators.shapes import first_copies, with_centroid, with_declared_crs, with_fields, with_start_xy
 from fallreach.operators.skew import join_lookup
-from fallreach.operators.spatial_join import JoinSide, as_stretches, meeting_pairs, obstacles, update_from
+from fallreach.operators.spatial_join import (
+    JoinSide,
+    as_stretches,
+    keys_meeting_several,
+    meeting_pairs,
+    obstacles,
+    update_from,
+)
 from fallreach.plans.roads import AS_WRITTEN, filter_roads
 from fallreach.session import Once, checkpoint, checkpoint_counted, checkpoint_observed, concurrently
 from fallreach.sources.layers import Layer
@@ -187,6 +194,13 @@ def blocked_lines(lines: DataFrame, buildings: DataFrame | JoinSide) -> DataFram
     return blocked.select(*lines.columns, "building_count")
 
 
+def shielded_lines(lines: DataFrame, buildings: DataFrame | JoinSide) -> DataFrame:
+    """The `blocked_lines` without their count. So a line in a pile of outlines is tested against only a few of them."""
+    named = lines.select(F.struct(*lines.drop("geom").columns, *G.line_ends()).alias("line"), "geom")
+    blocked = keys_meeting_several(named, obstacles(buildings), "line", 2).select("line.*")
+    return blocked.withColumn("geom", G.segment("start_x", "start_y", "end_x", "end_y")).select(lines.columns)
+
+
 def prune_lines(lines: DataFrame, blocked: DataFrame) -> DataFrame:
     """The sight lines that are not blocked."""
     return lines.join(blocked.select(PAIR), PAIR, "anti")
@@ -210,7 +224,7 @@ def unobstructed_points(
     points: DataFrame, buildings: DataFrame | JoinSide, match: str = "coordinates"
 ) -> DataFrame:
     """The road points that no other building shields. `points` is read twice."""
-    return prune_points(points, blocked_lines(connector_lines(points), buildings), match)
+    return prune_points(points, shielded_lines(connector_lines(points), buildings), match)
 
 
 def remove_shielded(points: Layer, lines: Layer, buildings: DataFrame | JoinSide) -> int:
@@ -218,7 +232,7 @@ def remove_shielded(points: Layer, lines: Layer, buildings: DataFrame | JoinSide
 
     The points go first: if the job stops in between, the lines still show what is left to do.
     """
-    blocked, count = checkpoint_counted(blocked_lines(lines.read(), buildings))
+    blocked, count = checkpoint_counted(shielded_lines(lines.read(), buildings))
     if count:
         points.write(prune_points(points.read(), blocked), "replace")
         lines.write(prune_lines(lines.read(), blocked), "replace")
@@ -269,4 +283,5 @@ class Exposure:
     @cached_property
     def unobstructed(self) -> DataFrame:
         """The unshielded road points, with their `ratio`."""
-        return checkpoint(exposure_ratio(prune_points(self.points, self.blocked, self._match)))
+        shielded = shielded_lines(self.lines, self.obstacles)
+        return checkpoint(exposure_ratio(prune_points(self.points, shielded, self._match)))
