@@ -1,5 +1,7 @@
 """Encode shapes as one layer of a vector map tile (the MVT format, version 2)."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,9 @@ from fallreach.functions.binary import fixed_width, from_sizes, gathered, joined
 # A tile's width in its own integer coordinates, and how far shapes are drawn beyond it.
 EXTENT, BUFFER = 4096, 64
 
+# Vertices drawn at a time. Drawing takes some forty times the memory of the coordinates themselves.
+VERTICES_PER_STEP = 1 << 14
+
 # Numbers that the tile format fixes: drawing commands, geometry types and message fields.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _LINESTRING, _POLYGON = 2, 3
@@ -85,21 +90,28 @@ def _drawing(shapes: Shapes, closed: bool) -> pa.Array:
     return gathered(_varints(words), edges.row[np.nonzero(used)[0]], shapes.size)
 
 
+def _drawing_in_steps(geom: pa.StructArray) -> tuple[pa.Array, bool]:
+    """The `_drawing` of any number of shapes, a few at a time, and whether they are polygons."""
+    shapes = Shapes(geom)
+    closed = bool(shapes.is_polygon().any())
+    vertices = np.cumsum(np.bincount(shapes.row, minlength=shapes.size))
+    steps = pairwise([*np.flatnonzero(run_starts(vertices // VERTICES_PER_STEP)), shapes.size])
+    return pa.concat_arrays([_drawing(Shapes(geom[start:stop]), closed) for start, stop in steps]), closed
+
+
 def encode_features(features: pa.Table, first_value: int) -> tuple[bytes, int]:
     """Encode rows of `id`, `value` and `geom` in tile coordinates; also count the drawn ones.
 
     The bytes are a part of a layer's body. They end with the part's distinct values, which are numbered
     from `first_value`, so the parts of a layer can be encoded apart and concatenated.
     """
-    shapes = Shapes(features["geom"].combine_chunks())
-    closed = bool(shapes.is_polygon().any())
-    drawing = _drawing(shapes, closed)
+    drawing, closed = _drawing_in_steps(features["geom"].combine_chunks())
     values = features["value"].combine_chunks().dictionary_encode()
     tags = joined(b"\0", _varints(numbers(values.indices.fill_null(0)) + first_value))
     encoded = joined(
         _number_field(_FEATURE_ID, features["id"].to_numpy()),
         _bytes_field(_FEATURE_TAGS, pc.if_else(values.is_valid(), tags, b"")),
-        _number_field(_FEATURE_TYPE, np.full(shapes.size, _POLYGON if closed else _LINESTRING)),
+        _number_field(_FEATURE_TYPE, np.full(len(features), _POLYGON if closed else _LINESTRING)),
         _bytes_field(_FEATURE_GEOMETRY, drawing),
     ).filter(numbers(pc.binary_length(drawing)) > 0)
     doubles = fixed_width(numbers(values.dictionary).astype("<f8"))

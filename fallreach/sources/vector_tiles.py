@@ -19,8 +19,9 @@ from fallreach.session import checkpoint, checkpoint_observed
 
 WORLD_WIDTH = 2 * math.pi * G.EARTH_RADIUS
 
-# A tile's layer with more features than this is encoded in several parts, by several tasks.
+# A tile's layer with more features or vertices than this is encoded in several parts, by several tasks.
 FEATURES_PER_PART = 50_000
+VERTICES_PER_PART = 3_000_000
 
 # Values are rounded, so that unchanged data gives tiles that are equal byte for byte.
 VALUE_DECIMALS = 3
@@ -117,9 +118,10 @@ def _encode_part(features: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([tile | {"features": drawn, "data": data}])
 
 
-def _in_parts(placed: DataFrame, features_per_part: int) -> DataFrame:
+def _in_parts(placed: DataFrame, features_per_part: int, vertices_per_part: int) -> DataFrame:
     """Give each feature its `part`, and in a crowded layer the number of that part's `first_value`."""
-    sizes = placed.groupBy(_TILE).agg(F.expr(f"ceil(count(*) / {features_per_part}) AS parts"))
+    load = F.greatest(F.count("*") / features_per_part, F.sum(G.vertex_count()) / vertices_per_part)
+    sizes = placed.groupBy(_TILE).agg(F.ceil(load).alias("parts"))
     dealt = join_lookup(placed, sizes.where("parts > 1"), _TILE, "left")
     dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))"))
     values = dealt.where("parts > 1").groupBy(*_TILE, "part").agg(F.expr("count(DISTINCT value) AS own"))
@@ -127,13 +129,15 @@ def _in_parts(placed: DataFrame, features_per_part: int) -> DataFrame:
     return join_lookup(dealt, values.select(*_TILE, "part", earlier.alias("first_value")), [*_TILE, "part"], "left")
 
 
-def vector_tiles(layers: Sequence[TileLayer], features_per_part: int = FEATURES_PER_PART) -> DataFrame:
+def vector_tiles(
+    layers: Sequence[TileLayer], features_per_part: int = FEATURES_PER_PART, vertices_per_part: int = VERTICES_PER_PART
+) -> DataFrame:
     """One row per tile, layer and part, with its number of `features` and its encoded `data`.
 
     A tile file is the `data` of its rows, concatenated in order of layer and part; the parts of a
     layer are byte ranges of that one layer. A shape smaller than a pixel is not drawn at that zoom.
     """
-    dealt = _in_parts(_in_pixels(placed_features(layers)), features_per_part)
+    dealt = _in_pixels(_in_parts(placed_features(layers), features_per_part, vertices_per_part))
     bodies = checkpoint(dealt.groupBy(*_TILE, "part").applyInArrow(_encode_part, _SCHEMA))
     whole = ("min(part) AS first_part", "sum(features) AS drawn", "sum(octet_length(data)) AS body_bytes")
     headed = F.when(F.expr("part = first_part"), F.concat(layer_head("layer", "key", "body_bytes"), "data"))

@@ -1,12 +1,14 @@
 """GeoJSON, well-known text and binary, vector tiles, and outline repair."""
 
 import struct
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
-from fallreach.functions import well_known
+from fallreach.functions import tile_encoding, well_known
 from fallreach.plans.repair import repair_footprints
 from fallreach.sources.exchange import encode_layer
 from fallreach.sources.geojson import (
@@ -158,6 +160,32 @@ def test_vector_tiles_decode_to_clipped_and_wound_shapes(spark):
     assert sorted(sum(tiles[512, 512].values(), [])) == expected
 
 
+def test_encoding_detailed_shapes_takes_little_more_memory_than_they_do(monkeypatch):
+    shapes = star(2000, 2000, 2500, 200), box(9, 9, 9.1, 9.1), star(99, 99, 80, 300)
+    outlines = [{field: shape.stored()[field] for field in ("kind", "srid", "coords")} for shape in shapes]
+    geom = pa.Table.from_pylist(outlines * 500).to_struct_array()
+    features = pa.table({"id": range(1500), "value": [n % 7 / 2 for n in range(1500)], "geom": geom})
+    tracemalloc.start()
+    try:
+        _, drawn = tile_encoding.encode_features(features, 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert drawn == 1000 and peak < 12 * features.nbytes
+
+    at_once = tile_encoding.encode_features(features[:9], 0)
+    monkeypatch.setattr(tile_encoding, "VERTICES_PER_STEP", 1)
+    assert tile_encoding.encode_features(features[:9], 0) == at_once
+
+
+def test_a_tile_of_few_but_detailed_shapes_is_encoded_in_parts(spark):
+    areas = [(n, n / 2, star(9e3, 9e3, 8e3, 99)) for n in range(12)]
+    layers = [TileLayer("areas", frame(spark, "id bigint, height double, geom shape", areas), "height", 10, 10)]
+    (whole,), parts = vector_tiles(layers).collect(), sorted(vector_tiles(layers, vertices_per_part=400).collect())
+    assert [row.part for row in parts] == [0, 1, 2]
+    assert sorted(read_tile(b"".join(row.data for row in parts))["areas"]) == read_tile(whole.data)["areas"]
+
+
 def test_large_shapes_reach_only_the_tiles_that_they_meet_and_stay_true_there(spark):
     width = WORLD_WIDTH / 2**15
     diagonal = Shape.line(*((n * width * 0.4 + 9, n * width * 0.41 + 5 * (n % 2)) for n in range(400)))
