@@ -1,11 +1,16 @@
 """Nearest-neighbour joins. Distances are compared at six decimals, with ties to the lower key."""
 
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fallreach.functions import geometry as G
+from fallreach.functions.batches import PAIRS_PER_STEP, numbers
 from fallreach.functions.values import rounded
 from fallreach.operators.box_join import Boxed, box_join
 from fallreach.operators.ranking import top_k
@@ -23,8 +28,14 @@ _SQUARES_PER_STEP = 64
 
 _TILE = ["tile_x", "tile_y"]
 
+# Neighbouring tiles have mostly the same candidates, so those are fetched once for a square sheet of tiles.
+_SHEET_SIZE = 16 * TILE_SIZE
+_SHEET = ["sheet_x", "sheet_y"]
+
+_FIRST_K = StructField("first_k", StructType([StructField(side, DoubleType()) for side in G.BOX_FIELDS]))
+
 # Sites this much farther than another may still tie with it after rounding.
-_SLACK = "1e-3D"
+_SLACK = 1e-3
 
 
 def _square(shift: int | str, x: str, y: str) -> str:
@@ -37,29 +48,48 @@ def _farthest_corner(box: str, x: str, y: str) -> str:
     return f"hypot(greatest({x} - {box}.xmin, {box}.xmax - {x}), greatest({y} - {box}.ymin, {box}.ymax - {y}))"
 
 
-def _promising(pairs: DataFrame, k: int) -> DataFrame:
-    """Of each tile's candidates, with a `box` of some `sites`, keep those that can matter to one of its points.
+def _promising(tiles: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Yield a few tiles at a time, each with a mask of the candidates that can matter to one of its points.
 
-    The best ones, in the box `first_k`, put k sites within a `bound` of the tile's centre. Away from the
-    centre, the difference of the squared distances to two sites changes by at most the tile's width
-    times their own distance along the axes. So a remote tile keeps no more than a near one does.
+    A candidate is a `box` of some `sites`. A tile's best ones, in the box `first_k`, put k sites within a
+    bound of its centre. Away from the centre, the difference of the squared distances to two sites changes by at
+    most the tile's width times their own distance along the axes. So a remote tile keeps no more than a near one.
     """
-    by_tile = Window.partitionBy(_TILE).orderBy("farthest")
-    before = F.sum("sites").over(by_tile.rowsBetween(Window.unboundedPreceding, 0)) - F.col("sites")
-
-    def of_best(extreme, value: str):
-        return extreme(F.when(F.col("best"), F.col(value))).over(Window.partitionBy(_TILE))
-
-    sides = (of_best(F.min if "min" in side else F.max, f"box.{side}").alias(side) for side in G.BOX_FIELDS)
-    gaps = (f"greatest(box.{v}min - tile_{v}, tile_{v} - box.{v}max, 0)" for v in "xy")
-    apart = " + ".join(f"greatest(box.{v}max - first_k.{v}min, first_k.{v}max - box.{v}min)" for v in "xy")
-    return (
-        pairs.withColumn("gap", F.hypot(*map(F.expr, gaps)))
-        .withColumn("farthest", F.expr(f"{_farthest_corner('box', *_TILE)} + {_SLACK}"))
-        .withColumn("best", before < k)
-        .withColumns({"bound": of_best(F.max, "farthest"), "first_k": F.struct(*sides)})
-        .where(f"gap <= bound + {TILE_SIZE * 2**0.5}D AND (gap - bound) * (gap + bound) <= {TILE_SIZE}D * ({apart})")
-    )
+    boxes = np.array([numbers(side) for side in candidates["box"].combine_chunks().flatten()])
+    low, high, sites = boxes[:2, None], boxes[2:, None], candidates["sites"].to_numpy()
+    step = max(PAIRS_PER_STEP // max(len(sites), 1), 1)
+    for start in range(0, len(tiles), step):
+        some = tiles.slice(start, step)
+        centre = np.array([some[axis].to_numpy() for axis in _TILE])[:, :, None]
+        gap = np.hypot(*np.maximum(low - centre, centre - high).clip(0))
+        farthest = np.hypot(*np.maximum(centre - low, high - centre)) + _SLACK
+        order = np.argsort(farthest)[:, :k]
+        best = np.cumsum(sites[order], 1) - sites[order] < k
+        bound = np.take_along_axis(farthest, order, 1).max(-1, keepdims=True, initial=0, where=best)
+        first_low = boxes[:2, order].min(-1, keepdims=True, initial=np.inf, where=best)
+        first_high = boxes[2:, order].max(-1, keepdims=True, initial=-np.inf, where=best)
+        apart = np.maximum(high - first_low, first_high - low).sum(0)
+        hopeless = (gap > bound + TILE_SIZE * 2**0.5) | ((gap - bound) * (gap + bound) > TILE_SIZE * apart)
+        first_k = pa.StructArray.from_arrays([*first_low[..., 0], *first_high[..., 0]], G.BOX_FIELDS)
+        yield some.select(_TILE).append_column("first_k", first_k), ~hopeless
+
+
+def _opened_squares(tiles: pa.Table, squares: pa.Table, k: int) -> pa.Table:
+    wanted = np.any([kept.any(0) for _, kept in _promising(tiles, squares, k)], 0)
+    return squares.select([*_SHEET, "square"]).filter(wanted)
+
+
+def _listed_sites(tiles: pa.Table, sites: pa.Table, k: int) -> pa.Table:
+    pairs = ((some, *np.nonzero(kept)) for some, kept in _promising(tiles, sites, k))
+    return pa.concat_tables(some.take(i).append_column("site", sites["site"].take(j)) for some, i, j in pairs)
+
+
+def _by_sheet(
+    tiles: DataFrame, candidates: DataFrame, choose: Callable[..., pa.Table], k: int, schema: StructType
+) -> DataFrame:
+    """Call `choose` with each sheet's tiles and candidates, so that their pairs are never shuffled or sorted."""
+    both = tiles.groupBy(_SHEET).cogroup(candidates.toDF(*candidates.columns).groupBy(_SHEET))
+    return both.applyInArrow(lambda own, offered: choose(own, offered, k), schema)
 
 
 def shortlists(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -74,14 +104,17 @@ def shortlists(tiles: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     counts = {str(shift): F.expr(f"count_if(shift = {shift})") for shift in _SHIFTS}
     stocked, seen = checkpoint_observed(stocked, **counts)
     first = min(shift for shift in _SHIFTS if seen[str(shift)] <= _SQUARES_PER_STEP)
-    opened = tiles.selectExpr(*_TILE, f"{_square(_SHIFTS[0], *_TILE)} AS parent")
+    tiles = checkpoint(tiles.selectExpr(*_TILE, *(f"floor(tile_{v} / {_SHEET_SIZE}D) AS sheet_{v}" for v in "xy")))
+    opened = tiles.select(_SHEET).distinct().withColumn("parent", F.expr(_square(_SHIFTS[0], *_SHEET)))
     for above, shift in pairwise([_SHIFTS[0], *(shift for shift in _SHIFTS[1:] if shift <= first)]):
         inside = stocked.where(f"shift = {shift}").withColumn("parent", F.expr(_square(above, "box.xmin", "box.ymin")))
-        pairs = join_lookup(checkpoint(opened), inside, ["parent"])
-        opened = _promising(pairs, k).selectExpr(*_TILE, "square AS parent")
+        offered = join_lookup(checkpoint(opened), inside, ["parent"]).select(*_SHEET, "square", "sites", "box")
+        opened = _by_sheet(tiles, offered, _opened_squares, k, offered.select(*_SHEET, "square").schema)
+        opened = opened.withColumnRenamed("square", "parent")
     singles = sites.selectExpr("struct(*) AS site", "1L AS sites", f"{_square(0, 'x', 'y')} AS parent")
-    pairs = join_lookup(checkpoint(opened), singles, ["parent"]).withColumn("box", G.box_around("site.x", "site.y"))
-    return _promising(pairs, k).select(*_TILE, "site", "first_k")
+    offered = join_lookup(checkpoint(opened), singles, ["parent"]).withColumn("box", G.box_around("site.x", "site.y"))
+    listed = StructType([*tiles.select(_TILE).schema, _FIRST_K, offered.schema["site"]])
+    return _by_sheet(tiles, offered.drop("parent"), _listed_sites, k, listed).select(*_TILE, "site", "first_k")
 
 
 def nearest_sites(
@@ -101,7 +134,7 @@ def nearest_sites(
     pairs = (
         join_lookup(tiled, shortlists(tiled.select(_TILE).distinct(), choosable, k), _TILE)
         .withColumn("distance", G.point_distance("x", "y", "site.x", "site.y"))
-        .where(f"distance <= {_farthest_corner('first_k', 'x', 'y')} + {_SLACK}")
+        .where(f"distance <= {_farthest_corner('first_k', 'x', 'y')} + {_SLACK}D")
         .select(point_key, f"site.{site_key}", "distance")
     )
     return top_k(pairs, [point_key], [rounded("distance"), site_key], k, "nearness")
