@@ -1,31 +1,66 @@
 """Check that layers line up, by counting how their features meet. A wrong label shows as hardly any matches."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallreach.operators.coordinate_systems import coordinate_system
+from fallreach.functions.grid import cell_size_for
+from fallreach.operators.coordinate_systems import converted_where_possible, coordinate_system
 from fallreach.operators.shapes import distinct_outlines
 from fallreach.operators.spatial_join import JoinSide, meeting_attributes
 from fallreach.session import checkpoint, concurrently
 
+# Zones share the join with houses, and a shape is copied to each of its cells. So cells are wider than usual.
+_CELL_FACTOR = 2
 
-def _outlines(layer: DataFrame, srid: int) -> JoinSide:
-    return JoinSide(distinct_outlines(layer).withColumn("outline", F.monotonically_increasing_id()), srid)
 
+def _outlines(layers: Sequence[DataFrame], numbers: range, srid: int) -> JoinSide:
+    """The different shapes of some of the layers as one side of a join, each with its layer's `number`."""
+    parts = (
+        converted_where_possible(distinct_outlines(layers[number]), srid).withColumn("number", F.lit(number))
+        for number in numbers
+    )
+    stacked = reduce(DataFrame.unionByName, parts).withColumn("outline", F.monotonically_increasing_id())
+    return JoinSide(stacked, srid, _CELL_FACTOR * cell_size_for(srid))
+
+
+def _counts(own: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame], srid: int) -> DataFrame:
+    """How each of the `own` layers meets every other layer, found by one join in `srid`.
 
-def _counts(layer: DataFrame, own: JoinSide, other: JoinSide) -> DataFrame:
-    concurrently(layer.sparkSession, own.prepare, other.prepare)
-    pairs = meeting_attributes(own, other.with_prefix("other_"))
-    partners = pairs.groupBy("outline", "copies").agg(F.expr("sum(other_copies) AS partners"))
-    return partners.selectExpr(
-        f"{own.srid} AS srid",
-        "coalesce(sum(copies * partners), 0) AS pair_count",
-        "coalesce(sum(copies), 0) AS matched",
-        f"{layer.count()}L - coalesce(sum(copies), 0) AS unmatched",
+    A layer is tested only against later ones, and a pair counts both ways. The largest comes first,
+    so that it stands on one side only, as the `foreign` layers do.
+    """
+    spark, sizes = next(iter(own.values())).sparkSession, {name: layer.count() for name, layer in own.items()}
+    names = [*sorted(own, key=sizes.get, reverse=True), *foreign]
+    layers = [{**own, **foreign}[name] for name in names]
+    left, right = _outlines(layers, range(len(own)), srid), _outlines(layers, range(1, len(layers)), srid)
+    concurrently(spark, left.prepare, right.prepare)
+    both_ways = """inline(array(
+        struct(number, other_number, outline, copies, other_copies),
+        struct(other_number AS number, number AS other_number, other_outline AS outline,
+            other_copies AS copies, copies AS other_copies)))"""
+    found = (
+        meeting_attributes(left, right.with_prefix("other_"))
+        .where("number < other_number")
+        .selectExpr(both_ways)
+        .where(F.col("number") < len(own))
+        .groupBy("number", "other_number", "outline", "copies")
+        .agg(F.expr("sum(other_copies) AS partners"))
+        .drop("outline")
+    )
+    nothing = spark.range(len(own) * len(names), numPartitions=1).selectExpr(
+        f"int(id DIV {len(names)}) AS number", f"int(id % {len(names)}) AS other_number", "0L", "0L"
+    )
+    totals = found.union(nothing.where("number != other_number")).groupBy("number", "other_number")
+    return totals.agg(F.expr("sum(copies * partners) AS pair_count"), F.expr("sum(copies) AS matched")).select(
+        F.get(F.lit(names), "number").alias("layer"),
+        F.get(F.lit(names), "other_number").alias("other_layer"),
+        F.lit(srid).alias("srid"),
+        "pair_count",
+        "matched",
+        (F.get(F.lit([sizes.get(name) for name in names]), "number") - F.col("matched")).alias("unmatched"),
     )
 
 
@@ -35,18 +70,16 @@ def layer_overlap(layer: DataFrame, other: DataFrame) -> DataFrame:
     `pair_count` counts the pairs of rows that meet, `matched` the rows of `layer` in any of them, and
     `unmatched` its other rows. Equal shapes are tested once, and counted as often as they occur.
     """
-    srid = coordinate_system(layer)
-    return _counts(layer, _outlines(layer, srid), _outlines(other, srid))
+    return _counts({"layer": layer}, {"other": other}, coordinate_system(layer)).drop("layer", "other_layer")
 
 
 def overlap_matrix(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """The `layer_overlap` of every `layer` with every `other_layer`. Each is prepared once for each system."""
+    """The `layer_overlap` of every `layer` with every `other_layer`, by one join for each system."""
     systems = {name: coordinate_system(layer) for name, layer in layers.items()}
-    sides = {(name, srid): _outlines(layer, srid) for name, layer in layers.items() for srid in set(systems.values())}
 
-    def compare(name: str, other: str) -> DataFrame:
-        counts = _counts(layers[name], sides[name, systems[name]], sides[other, systems[name]])
-        return checkpoint(counts.select(F.lit(name).alias("layer"), F.lit(other).alias("other_layer"), "*"))
+    def compare(srid: int) -> DataFrame:
+        own = {name: layer for name, layer in layers.items() if systems[name] == srid}
+        return checkpoint(_counts(own, {name: layer for name, layer in layers.items() if name not in own}, srid))
 
     spark = next(iter(layers.values())).sparkSession
-    return reduce(DataFrame.union, concurrently(spark, *(partial(compare, *pair) for pair in permutations(layers, 2))))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(compare, srid) for srid in set(systems.values()))))
