@@ -135,4 +135,5 @@ def split_by_length(roads: DataFrame, limit: float = PIECE_LENGTH) -> DataFrame:
         .withColumn("path", F.expr(G.without_repeats("path")))
         .withColumn("path", F.expr("if(size(path) > 1, path, path || path)"))
     )
-    return _as_road_layer(roads.drop("geom").join(parts, "id"))
+    # Attributes compress so well in Parquet that Spark would take a whole network's for small, and broadcast them.
+    return _as_road_layer(roads.drop("geom").join(parts.hint("merge"), "id"))

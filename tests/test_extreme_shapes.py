@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fallreach.functions.geometry import LON_LAT
+from fallreach.operators import ids
 from fallreach.operators.shapes import line_edges, reproject
 from fallreach.plans import exposure, hexagons, streets
 from fallreach.plans.debris import safe_ground
 from fallreach.plans.roads import split_at_junctions, split_by_length
 from tests.support.planar import Shape
-from tests.support.rows import assert_same, box, frame, polygon
+from tests.support.rows import assert_same, box, frame, plan_of, polygon
 
 BUILDINGS = "id bigint, height double, geom shape"
 
@@ -46,6 +47,15 @@ def test_no_edge_joins_the_members_of_a_line(spark):
         assert_same(edges.collect(), enumerate(expected, 1))
 
 
+def test_roads_are_split_without_passing_through_a_broadcast(spark, tmp_path, monkeypatch):
+    street_layer(spark, [Shape.line((0, n), (120, n)) for n in range(20)]).write.parquet(str(tmp_path / "roads"))
+    plans, store = [], ids.checkpoint
+    monkeypatch.setattr(ids, "checkpoint", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    pieces = split_by_length(spark.read.parquet(str(tmp_path / "roads"))).select("road_id", "piece_no", "name")
+    assert_same(pieces.collect(), [(n, piece, "Main Street") for n in range(20) for piece in (1, 2, 3)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_wild_height_is_paired_with_few_roads(spark, monkeypatch):
     roads = street_layer(spark, [Shape.line((100 * n, 0), (100 * n, 50)) for n in range(2000)])
     sizes, join = [], exposure.box_join
