@@ -25,6 +25,7 @@ from fallreach.session import checkpoint, checkpoint_observed, observed
 _LAST_TIER = 45
 
 _KEYS = ["_tier", "_cell"]
+_KEY_BYTES = 40
 
 
 class _Patches(NamedTuple):
@@ -32,6 +33,7 @@ class _Patches(NamedTuple):
     shifts: list[int]
     size: int
     envelope: Column
+    coarse_count: int
 
 
 class ZoneIndex:
@@ -76,11 +78,13 @@ class ZoneIndex:
                 for tier in missing:
                     metrics[f"levels_{tier}"] = grid.levels_in_use(f"if(_tier = {tier}, _level, null)")
                     metrics[f"size_{tier}"] = F.expr(f"coalesce(sum(if(_tier = {tier}, _bytes, 0)), 0)")
+                    metrics[f"coarse_{tier}"] = F.expr(f"count_if(_tier = {tier} AND _level > 0)")
                 rows, seen = checkpoint_sized(reduce(DataFrame.union, map(self._cut_zones, missing)), **metrics)
                 envelope = F.struct(*(F.lit(seen[side]).alias(side) for side in G.BOX_FIELDS))
                 for tier in missing:
                     shifts = grid.shifts_of(seen[f"levels_{tier}"])
-                    self._tiers[tier] = _Patches(rows.where(f"_tier = {tier}"), shifts, seen[f"size_{tier}"], envelope)
+                    size, coarse_count = seen[f"size_{tier}"], seen[f"coarse_{tier}"]
+                    self._tiers[tier] = _Patches(rows.where(f"_tier = {tier}"), shifts, size, envelope, coarse_count)
             return [self._tiers[tier] for tier in tiers]
 
     def _cell(self, shift: int | str) -> Column:
@@ -100,6 +104,11 @@ class ZoneIndex:
         if fits_broadcast(spark, sum(cut.size for cut in cuts)):
             pairs = keyed.join(F.broadcast(index), _KEYS)
         else:
+            # One vast zone brings several coarse levels. Only the rows near it need a shuffled copy for those.
+            coarse_count = sum(cut.coarse_count for cut in cuts)
+            if coarse_count and fits_broadcast(spark, _KEY_BYTES * coarse_count):
+                occupied = index.where("_level > 0").selectExpr(*_KEYS, "true AS _occupied").distinct()
+                keyed = keyed.join(F.broadcast(occupied), _KEYS, "left").where("_shift = 0 OR _occupied")
             pairs = join_crowded(keyed, index, _KEYS)
         return pairs.where(G.boxes_meet("_box", "_zone_box"))
 
