@@ -6,14 +6,17 @@ order: a dense city centre, or one vertex with millions of links, simply becomes
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fallreach.functions.grid import z_order
+from fallreach.operators.skew import fits_broadcast
 from fallreach.session import ROWS_PER_BLOCK, checkpoint, setting
 
 # A graph is always divided at least this often. Beyond that, idle cores are used only for blocks
@@ -61,6 +64,31 @@ def solve_blocks(
     return both.applyInArrow(lambda first, second: solve(first, second), schema)
 
 
+def solve_blocks_in_place(
+    links: DataFrame,
+    vertices: DataFrame,
+    vertex_count: int,
+    solve: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like `solve_blocks`, for loops: a few `vertices` are broadcast, so that no pass shuffles the links again.
+
+    `links` are whole blocks as `in_blocks` stored them, each in a partition of its own.
+    """
+    spark, names = links.sparkSession, StructType.fromDDL(schema).names
+    if not fits_broadcast(spark, 8 * len(vertices.columns) * vertex_count):
+        return solve_blocks(links, vertices, solve, schema)
+    sent = spark.sparkContext.broadcast(vertices.toArrow())
+
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := list(filter(len, batches)):
+            block = pa.Table.from_batches(filled)
+            own = sent.value.filter(pc.equal(sent.value["block"], block["block"][0]))
+            yield from solve(block, own).select(names).to_batches()
+
+    return links.mapInArrow(solve_partition, schema)
+
+
 def schema_with(rows: DataFrame, more: str) -> str:
     """The schema of `rows` followed by some more columns, as text."""
     return ", ".join([*(f"`{name}` {kind}" for name, kind in rows.dtypes), more])

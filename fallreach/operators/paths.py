@@ -22,6 +22,7 @@ from fallreach.operators.blocks import (
     positions,
     schema_with,
     solve_blocks,
+    solve_blocks_in_place,
 )
 from fallreach.session import checkpoint_counted, checkpoint_observed, reset_estimates
 
@@ -66,15 +67,17 @@ def _link_distances(extend: np.ufunc, links: pa.Table, gates: pa.Table) -> pa.Ta
 def _settled_gates(links: DataFrame, gates: DataFrame, extend: np.ufunc) -> DataFrame:
     """Pass distances between blocks, solving again only those whose gates have improved."""
     gates = gates.withColumn("improved", F.expr("distance = 0"))
+    woken = F.expr("collect_set(if(improved, block, null))")
     for step in steps():
-        gates, seen = checkpoint_observed(gates, blocks=F.expr("collect_set(if(improved, block, null))"))
+        gates, seen = checkpoint_observed(gates, blocks=woken, count=F.count("*"))
         gates = reset_estimates(gates.drop("improved"), step)
         if not seen["blocks"]:
             break
         stale = F.expr(f"block IN ({', '.join(map(str, seen['blocks']))})")
-        solved = solve_blocks(
+        solved = solve_blocks_in_place(
             links.where(stale),
             gates.where(stale),
+            seen["count"],
             partial(_gate_distances, extend),
             "block int, x double, y double, distance double",
         )

@@ -7,7 +7,8 @@ it has cells. Features too large for the margin use a coarser tier of patches, c
 """
 
 import threading
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
 from fallreach.functions.patches import patches
 from fallreach.operators.coordinate_systems import CoordinateSystemError, stray_label
+from fallreach.operators.pairing import Call, PairStep, pairs_in_tasks
 from fallreach.operators.shapes import reproject, with_value
 from fallreach.operators.skew import checkpoint_sized, fits_broadcast, join_crowded, join_salted
 from fallreach.session import checkpoint, checkpoint_observed, observed
@@ -27,6 +29,8 @@ _LAST_TIER = 45
 _KEYS = ["_tier", "_cell"]
 _KEY_BYTES = 40
 
+_BOX, _ZONE_BOX = ([f"{name}.{field}" for field in G.BOX_FIELDS] for name in ("_box", "_zone_box"))
+
 
 class _Patches(NamedTuple):
     rows: DataFrame
@@ -95,8 +99,11 @@ class ZoneIndex:
         )
         return F.expr(grid.cell_key(shift, column, row))
 
-    def _look_up(self, boxed: DataFrame, tiers: list[int]) -> DataFrame:
-        """Pair rows that have a `_box` and a `_tier` with that tier's patches around them."""
+    def _look_up(self, boxed: DataFrame, tiers: list[int], step: PairStep, box: Sequence[str] = _BOX) -> DataFrame:
+        """Pair rows that have a `_box` and a `_tier` with that tier's patches around them, and apply `step`.
+
+        `box` may name columns that equal the sides of `_box`, which then need not be shuffled.
+        """
         spark, cuts = boxed.sparkSession, self._cuts(tiers)
         shifts = F.coalesce(*(F.when(F.col("_tier") == tier, F.lit(cut.shifts)) for tier, cut in zip(tiers, cuts)))
         keyed = boxed.withColumn("_shift", F.explode(shifts)).withColumn("_cell", self._cell("_shift"))
@@ -109,14 +116,16 @@ class ZoneIndex:
             if coarse_count and fits_broadcast(spark, _KEY_BYTES * coarse_count):
                 occupied = index.where("_level > 0").selectExpr(*_KEYS, "true AS _occupied").distinct()
                 keyed = keyed.join(F.broadcast(occupied), _KEYS, "left").where("_shift = 0 OR _occupied")
+            if step.tests:
+                return join_crowded(keyed, index, _KEYS, partial(pairs_in_tasks, boxes=(box, _ZONE_BOX), step=step))
             pairs = join_crowded(keyed, index, _KEYS)
-        return pairs.where(G.boxes_meet("_box", "_zone_box"))
+        return step.applied(pairs.where(G.boxes_meet("_box", "_zone_box")))
 
     def locate(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and zone that holds it, border included."""
-        pairs = self._look_up(points.withColumns({"_box": G.box_around(x, y), "_tier": F.lit(0)}), [0])
-        inside = pairs.where(relations.holds("zone_geom", x, y))
-        return inside.select(*points.columns, *self._columns)
+        boxed = points.withColumns({"_box": G.box_around(x, y), "_tier": F.lit(0)})
+        inside = PairStep([*points.columns, *self._columns], [Call(relations.holds, ["zone_geom", x, y])])
+        return self._look_up(boxed, [0], inside, [x, y, x, y])
 
     def _tiered(self, features: DataFrame, stored: bool) -> tuple[DataFrame, list[int]]:
         """The features near the zones, with their `_box` and `_tier`, and the tiers that occur."""
@@ -137,7 +146,8 @@ class ZoneIndex:
         `zone_geom` equals the zone all over the feature's box, so it can stand in for the zone in
         any test or measure of what the two have in common.
         """
-        return self._look_up(*self._tiered(features, stored)).select(*features.columns, *self._columns, "zone_geom")
+        untested = PairStep([*features.columns, *self._columns, "zone_geom"])
+        return self._look_up(*self._tiered(features, stored), untested)
 
     def join(self, features: DataFrame, stored: bool = False) -> DataFrame:
         """One row per feature and zone that meet, touching included."""

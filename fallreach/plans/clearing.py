@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
 from fallreach.functions.values import is_finite
-from fallreach.operators.blocks import ENDS, in_blocks, needed_blocks, numbered_ends, positions, solve_blocks
+from fallreach.operators.blocks import (
+    ENDS,
+    in_blocks,
+    needed_blocks,
+    numbered_ends,
+    positions,
+    solve_blocks,
+    solve_blocks_in_place,
+)
 from fallreach.operators.contraction import contract_links, contract_routes
 from fallreach.operators.nearest import nearest_sites
 from fallreach.operators.paths import with_distances
 from fallreach.operators.ranking import scan_in_order
 from fallreach.operators.shapes import line_edges
+from fallreach.operators.skew import join_lookup
 from fallreach.plans.network import entrances, next_links, with_closures
 from fallreach.session import Once, checkpoint, checkpoint_counted, concurrently, reset_estimates
 
@@ -85,12 +94,14 @@ def _bundle_block(links: pa.Table, arriving: pa.Table) -> pa.Table:
 
 def _arriving_bundles(links: DataFrame, arriving: DataFrame) -> DataFrame:
     """Pass bundles from block to block, solving again only the blocks at which more links have turned up."""
-    stale, accounted, leaving = F.lit(True), {}, None
+    stale, accounted, leaving, size = F.lit(True), {}, None, 0
     for step in count():
-        fresh = solve_blocks(links.where(stale), arriving.where(stale), _bundle_block, _YIELDS).where("links > 0")
+        fresh = solve_blocks_in_place(links.where(stale), arriving.where(stale), size, _bundle_block, _YIELDS)
+        fresh = fresh.where("links > 0")
         leaving = reset_estimates(checkpoint(fresh if leaving is None else fresh.union(leaving.where(~stale))), step)
         passed = leaving.groupBy(*_VERTEX, F.expr(_RUNG)).agg(*(F.sum(name).alias(name) for name in _BUNDLE))
-        arriving = checkpoint(passed.join(links.select("block", *_VERTEX), _VERTEX).select(arriving.columns))
+        delivered = join_lookup(links.select("block", *_VERTEX), passed.select(*_VERTEX, *_BUNDLE), _VERTEX)
+        arriving, size = checkpoint_counted(delivered.select(arriving.columns))
         before, accounted = accounted, dict(arriving.groupBy("block").sum("links").collect())
         if before == accounted:
             return arriving
