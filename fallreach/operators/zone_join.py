@@ -153,6 +153,12 @@ class ZoneIndex:
         """One row per feature and zone that meet, touching included."""
         return self.candidates(features, stored).where(relations.meets("geom", "zone_geom"))
 
+    def join_values(self, features: DataFrame, stored: bool = False) -> DataFrame:
+        """The `join` without its shapes, which then need not be copied to every pair."""
+        columns = [*features.drop("geom").columns, *self._columns]
+        meeting = PairStep(columns, [Call(relations.meets, ["geom", "zone_geom"])])
+        return self._look_up(*self._tiered(features, stored), meeting)
+
     def _around_by_broadcast(self, rows: DataFrame, index: DataFrame, shifts: list[int]) -> DataFrame:
         """Add `_around`, the patches over each row's cell, by one lookup for each grid level."""
         gathered, names = index.groupBy(_KEYS).agg(F.collect_list("zone_geom")), [f"_patches_{n}" for n in shifts]

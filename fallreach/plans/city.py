@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fallreach.functions.geometry import LON_LAT, WEB_MERCATOR
 from fallreach.operators.ids import assign_ids
 from fallreach.operators.shapes import set_crs
-from fallreach.operators.spatial_join import flag_overlap
+from fallreach.operators.spatial_join import flag_overlap, obstacles
 from fallreach.plans import conflation, exposure, hexagons
 from fallreach.plans.roads import AS_WRITTEN
 from fallreach.plans.zones import TWO_FACTOR, Indicators, select_zones
@@ -79,6 +79,14 @@ _INPUT_COLUMNS = {
 }
 
 
+def _flagged_heights(heights: DataFrame, buildings: DataFrame) -> DataFrame:
+    return flag_overlap(heights, obstacles(buildings, stored=True))
+
+
+def _updated_buildings(buildings: DataFrame, heights: DataFrame) -> DataFrame:
+    return conflation.take_heights(buildings, heights, stored=True)
+
+
 def _merged_buildings(updated: DataFrame, flagged: DataFrame) -> DataFrame:
     return conflation.append_unmatched(updated, flagged.where("NOT osm"), "heights")
 
@@ -88,7 +96,7 @@ def _numbered_lines(points: DataFrame) -> DataFrame:
 
 
 def _blocked_lines(points: DataFrame, buildings: DataFrame) -> DataFrame:
-    return exposure.blocked_lines(exposure.connector_lines(points), buildings)
+    return exposure.blocked_lines(exposure.connector_lines(points), obstacles(buildings, stored=True))
 
 
 def _profiled_roads(roads: DataFrame, points: DataFrame) -> DataFrame:
@@ -174,8 +182,8 @@ class CityRun:
         self.extract()
         concurrently(
             self.spark,
-            lambda: self._stage("flagged_heights", flag_overlap, "heights", "buildings"),
-            lambda: self._stage("updated_buildings", conflation.take_heights, "buildings", "heights"),
+            lambda: self._stage("flagged_heights", _flagged_heights, "heights", "buildings"),
+            lambda: self._stage("updated_buildings", _updated_buildings, "buildings", "heights"),
         )
         return self._stage("merged_buildings", _merged_buildings, "updated_buildings", "flagged_heights")
 

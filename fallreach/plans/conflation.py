@@ -39,12 +39,13 @@ def append_unmatched(base: DataFrame, added: DataFrame, source: str) -> DataFram
     return base.unionByName(assign_ids(rows, start=next_id(base)), allowMissingColumns=True)
 
 
-def take_heights(buildings: DataFrame, footprints: DataFrame) -> DataFrame:
+def take_heights(buildings: DataFrame, footprints: DataFrame, stored: bool = False) -> DataFrame:
     """Give each building the height, even a null one, of the lowest-numbered footprint that meets it.
 
     The test is made in EPSG:4326. The rows are marked with the `source` "base" and their `source_id`.
+    Footprints that are `stored`, as a table or a checkpoint, may be read more than once.
     """
-    updated = transfer_attribute(buildings, footprints, "height", srid=LON_LAT)
+    updated = transfer_attribute(buildings, footprints, "height", srid=LON_LAT, stored=stored)
     return updated.selectExpr("*", "'base' AS source", "id AS source_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallreach.functions import geometry as G
-from fallreach.operators.shapes import centroids, with_area, with_value
+from fallreach.operators.shapes import centroids, with_value
 from fallreach.operators.spatial_join import update_from
 from fallreach.operators.zone_join import ZoneIndex
 from fallreach.plans.exposure import Exposure, floor_road_distance
@@ -87,14 +87,14 @@ def weighted_score(
 def zone_area_ratio(index: ZoneIndex, buildings: DataFrame) -> DataFrame:
     """The index's `zone_area` over the summed whole area of the buildings that meet the zone."""
     ratio = F.expr("try_divide(first(zone_area), sum(area)) AS building_area_area")
-    return with_area(index.join(buildings.select("geom"), stored=True)).groupBy("fid").agg(ratio)
+    return index.join_values(buildings.select(G.area().alias("area"), "geom"), stored=True).groupBy("fid").agg(ratio)
 
 
 def zone_height_width(index: ZoneIndex, profile: DataFrame) -> DataFrame:
     """The plain mean exposure of the profiled segments that meet each zone."""
     exposed = floor_road_distance(profile.where("avg_height IS NOT NULL AND avg_distance IS NOT NULL"))
     ratios = exposed.selectExpr("avg_height / avg_distance AS ratio", "geom")
-    return index.join(ratios, stored=True).groupBy("fid").agg(F.expr("avg(ratio) AS building_height_width"))
+    return index.join_values(ratios, stored=True).groupBy("fid").agg(F.expr("avg(ratio) AS building_height_width"))
 
 
 def zone_point_density(index: ZoneIndex, points: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def zone_point_count(lonlat_index: ZoneIndex, points: DataFrame) -> DataFrame:
 
 def zone_building_count(index: ZoneIndex, buildings: DataFrame) -> DataFrame:
     """The buildings whose centroid is in each zone."""
-    return index.locate(centroids(buildings)).groupBy("fid").agg(F.expr("count(*) AS num_buildings"))
+    return index.locate(checkpoint(centroids(buildings))).groupBy("fid").agg(F.expr("count(*) AS num_buildings"))
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:
