Stop cross_system_overlaps from queueing both shapes of every pair

Symptom: cross_system_overlaps spilled to disk once its layers were too large to broadcast.
Evidence: All spill was in the merge-join tasks, which read about 10 MB each and queued 150 to 230 MB of pairs, each with both shapes, for the Python test.
Fix: meeting_attributes tests pairs in the task that finds them and returns only their attributes; pairs within one layer are still dropped before their shapes are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1112 s, shuffle 4.19 -> 2.70 GB, spill 1.84 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 294 -> 302 MB; at 6 GB of input CPU 8100 -> 4977 s, shuffle 25.27 -> 16.33 GB, spill 9.14 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1682 -> 1262 s, shuffle 4.19 -> 2.70 GB, spill 1.86 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 294 -> 302 MB.

@@ -8,8 +8,11 @@ or has no label, raises `CoordinateSystemError`, so that it is never mistaken fo
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from fallreach.functions import geometry as G
 from fallreach.functions import grid, relations
@@ -133,8 +136,12 @@ def _facing(layer: DataFrame, right: JoinSide, stored: bool) -> JoinSide:
     return JoinSide(layer, right.srid, right.cell_size, stored=_is_ready(layer, right.srid, stored))
 
 
-def _meeting(left: JoinSide, right: JoinSide) -> DataFrame:
-    return box_join(left, right).where(relations.meets(left.shape, right.shape))
+def _meeting(left: JoinSide, right: JoinSide, step: PairStep | None = None) -> DataFrame:
+    """The pairs that meet; with a `step`, only what that wants of them. Its tests come before that of the shapes."""
+    meets = Call(relations.meets, [left.shape, right.shape])
+    if step is None:
+        return box_join(left, right).where(meets.column())
+    return box_join(left, right, step._replace(tests=[*step.tests, meets]))
 
 
 def meeting_pairs(left: DataFrame, right: JoinSide, stored: bool = False) -> DataFrame:
@@ -164,10 +171,22 @@ def _sparing_the_vast(
     return concurrently(left.spark, partial(ordinary, left_rest, right_rest), *patched)
 
 
-def meeting_attributes(left: JoinSide, right: JoinSide) -> DataFrame:
-    """The pairs that meet, without their shapes. So a country's border is not copied to every house inside it."""
+@F.arrow_udf(BooleanType())
+def _is_less(first: pa.Array, second: pa.Array) -> pa.Array:
+    return pc.less(first, second).fill_null(False)
+
+
+def meeting_attributes(left: JoinSide, right: JoinSide, rising: tuple[str, str] | None = None) -> DataFrame:
+    """The pairs that meet, without their shapes. So a zone's border is not copied to every house inside it.
+
+    If `rising` names two columns of whole numbers, only the pairs in which the first is lower are tested and returned.
+    """
     columns = [name for side in (left, right) for name in side.columns if name != side.shape]
-    return reduce(DataFrame.union, (part.select(columns) for part in _sparing_the_vast(left, right, _meeting)))
+    step = PairStep(columns, [Call(_is_less, rising)] if rising else [])
+    parts = _sparing_the_vast(left, right, partial(_meeting, step=step))
+    pairs = reduce(DataFrame.union, (part.select(columns) for part in parts))
+    # Spark moves this filter into the broadcast joins and those with vast polygons, ahead of their tests.
+    return pairs.where(F.col(rising[0]) < F.col(rising[1])) if rising else pairs
 
 
 def meeting_keys(layer: DataFrame, right: JoinSide, key: str) -> DataFrame:

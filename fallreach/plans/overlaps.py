@@ -42,8 +42,7 @@ def _counts(own: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame], srid
         struct(other_number AS number, number AS other_number, other_outline AS outline,
             other_copies AS copies, copies AS other_copies)))"""
     found = (
-        meeting_attributes(left, right.with_prefix("other_"))
-        .where("number < other_number")
+        meeting_attributes(left, right.with_prefix("other_"), rising=("number", "other_number"))
         .selectExpr(both_ways)
         .where(F.col("number") < len(own))
         .groupBy("number", "other_number", "outline", "copies")

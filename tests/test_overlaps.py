@@ -2,14 +2,33 @@
 
 from itertools import permutations, product
 
+import pytest
+
 from fallreach.functions.geometry import WEB_MERCATOR
 from fallreach.operators import box_join
+from fallreach.operators.spatial_join import JoinSide, as_other, meeting_attributes
 from fallreach.plans.overlaps import overlap_matrix
+from fallreach.session import BROADCAST_BYTES
 from tests.support.planar import Shape
-from tests.support.rows import assert_same, box, frame
+from tests.support.rows import assert_same, box, frame, plan_of
 from tests.support.town import star
 
 
+@pytest.fixture
+def shuffling(spark):
+    spark.conf.set(BROADCAST_BYTES, "0")
+    yield spark
+    spark.conf.unset(BROADCAST_BYTES)
+
+
+def expected_counts(shapes):
+    def counts(name, other):
+        partners = [sum(bool(a and b and a.meets(b)) for b in shapes[other]) for a in shapes[name]]
+        return name, other, WEB_MERCATOR, sum(partners), len(partners) - partners.count(0), partners.count(0)
+
+    return [counts(*pair) for pair in permutations(shapes, 2)]
+
+
 def test_the_largest_layer_is_laid_out_on_the_grid_once(spark, monkeypatch):
     houses = [box(x + 9, y + 9, x + 20, y + 20) for x, y in product(range(0, 640, 32), repeat=2)]
     shapes = {
@@ -21,10 +40,26 @@ def test_the_largest_layer_is_laid_out_on_the_grid_once(spark, monkeypatch):
     laid_out, cells = [], box_join._cells
     monkeypatch.setattr(box_join, "_cells", lambda *given: laid_out.append(cells(*given).count()) or cells(*given))
     found = overlap_matrix({name: frame(spark, "id int, geom shape", enumerate(own)) for name, own in shapes.items()})
+    assert_same(found.collect(), expected_counts(shapes))
+    assert len(houses) < sum(laid_out) < 1.2 * len(houses)
 
-    def counts(name, other):
-        partners = [sum(bool(a and b and a.meets(b)) for b in shapes[other]) for a in shapes[name]]
-        return name, other, WEB_MERCATOR, sum(partners), len(partners) - partners.count(0), partners.count(0)
 
-    assert_same(found.collect(), [counts(*pair) for pair in permutations(shapes, 2)])
-    assert len(houses) < sum(laid_out) < 1.2 * len(houses)
+def test_large_layers_are_paired_without_a_row_that_holds_both_shapes(shuffling):
+    houses = [(1, box(1, 1, 9, 9))] * 2 + [(None, box(90, 90, 99, 99)), (2, None), (3, box(0, -9, 5, -5))]
+    left = JoinSide(frame(shuffling, "id int, geom shape", houses), WEB_MERCATOR)
+    right = as_other(frame(shuffling, "zone int, geom shape", [(7, box(0, 0, 90, 90)), (None, box(9, 9, 20, 20))]))
+    pairs = meeting_attributes(left, right)
+    plan = plan_of(pairs)
+    assert "Join" not in plan and "ArrowEvalPython" not in plan
+    assert_same(pairs.collect(), [(1, 7), (1, 7), (1, None), (1, None), (None, 7)])
+
+
+def test_large_layers_count_copies_and_missing_shapes_but_no_pairs_within_a_layer(shuffling):
+    shapes = {
+        "roads": [Shape.line((1, 10), (2500, 10))] * 2 + [Shape.line((10, 1), (10, 99)), None],
+        "zones": [box(1, 1, 2100, 100), box(50, 50, 120, 120), box(-9e4, -9e4, 10, 10)],
+        "houses": [box(x, 10, x + 20, 60) for x in (0, 0, 15, 120, 2040, 3000)] + [None],
+        "lakes": [],
+    }
+    layers = {name: frame(shuffling, "id int, geom shape", product([None], own)) for name, own in shapes.items()}
+    assert_same(overlap_matrix(layers).collect(), expected_counts(shapes))
