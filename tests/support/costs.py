@@ -3,8 +3,7 @@
 import uuid
 
 
-def shuffled_rows(spark, step):
-    """Run a step, and return its result and the number of rows that its jobs wrote to shuffles."""
+def _with_stages(spark, step):
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -16,4 +15,16 @@ def shuffled_rows(spark, step):
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     known = filter(context.statusTracker().getStageInfo, stages)
-    return result, sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return result, [engine.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_rows(spark, step):
+    """Run a step, and return its result and the number of rows that its jobs wrote to shuffles."""
+    result, stages = _with_stages(spark, step)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def rows_read(spark, step):
+    """Run a step, and return its result and the number of rows that its jobs read from tables."""
+    result, stages = _with_stages(spark, step)
+    return result, sum(stage.inputRecords() for stage in stages)
